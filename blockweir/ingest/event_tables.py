@@ -1,0 +1,64 @@
+"""The typed table of one event: the envelope, then a named column for each parameter.
+
+Addresses and bytes are lower-case hex, flags are the text ``true`` or ``false``, and wide numbers are
+base-10 text. A ``uint8`` is an integer; should a log fill more of the word than an integer holds, the
+number is kept as text in the neighbouring ``<column>_overflow`` instead.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
+
+from blockweir.functions.events import POSITION
+from blockweir.sources.catalog import Event
+from blockweir.sources.schemas import ENVELOPE, TEXT, struct
+
+
+def event_schema(event: Event) -> StructType:
+    """The schema of the event's table, derived from its declared parameters."""
+    columns = dict(ENVELOPE)
+    for name, is_integer in _columns(event):
+        columns.update({name: IntegerType(), f"{name}_overflow": TEXT} if is_integer else {name: TEXT})
+    return struct(**columns)
+
+
+def to_event_table(decoded: DataFrame, event: Event) -> DataFrame:
+    """Spread the decoded ``values`` over the event's columns."""
+    values = F.col("values")
+    columns = []
+    for place, (name, is_integer) in enumerate(_columns(event)):
+        text = values[place]
+        if is_integer:
+            number = text.try_cast("int")
+            columns += [number.alias(name), F.when(number.isNull(), text).alias(f"{name}_overflow")]
+        else:
+            columns.append(text.alias(name))
+    return decoded.select(*ENVELOPE, *columns)
+
+
+def from_event_table(rows: DataFrame, event: Event) -> DataFrame:
+    """The inverse of ``to_event_table``, which gives the rows of all events one shape again."""
+    values = [
+        F.coalesce(F.col(name).cast("string"), f"{name}_overflow") if is_integer else name
+        for name, is_integer in _columns(event)
+    ]
+    return rows.select(
+        *ENVELOPE,
+        F.lit(event.table_name).alias("table_name"),
+        F.lit(event.name).alias("event_name"),
+        F.array(*values).alias("values"),
+    )
+
+
+def joined_values() -> Column:
+    """The decoded ``values`` as one comma-separated text, ``args``."""
+    return F.array_join("values", ",").alias("args")
+
+
+def event_listing(events: DataFrame) -> DataFrame:
+    """Decoded events of any mix of tables as one flat, readable list."""
+    return events.select("table_name", *POSITION, "block_hash", "block_timestamp", "tx_hash", "address", joined_values())
+
+
+def _columns(event: Event) -> list[tuple[str, bool]]:
+    return [(name, parameter.abi_type == "uint8") for name, parameter in zip(event.columns, event.parameters)]
