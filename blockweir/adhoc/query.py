@@ -9,7 +9,7 @@ from importlib.resources import files
 from importlib.resources.abc import Traversable
 
 from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from blockweir.adhoc.views import register_views
 from blockweir.errors import BrokenViewError, RefusedRequestError
@@ -24,20 +24,11 @@ _CREATE_VIEW = re.compile(r"CREATE\s+(?:OR\s+REPLACE\s+)?(?:TEMP(?:ORARY)?\s+)?V
 
 
 def run_sql(data: Dataset, query: str, views_folder: Traversable | None = None) -> DataFrame:
-    """The result of one read-only ``query``.
-
-    The ``*.sql`` files in ``views_folder`` hold ``CREATE VIEW`` statements. They are loaded in order of
-    file name as temporary views, so later ones can build on earlier ones.
-    """
-    entries = sorted(views_folder.iterdir(), key=lambda entry: entry.name) if views_folder else []
-    view_files = {entry.name: _statements(entry.read_text()) for entry in entries if entry.name.endswith(".sql")}
+    """The result of one read-only ``query``, which may use the views defined in ``views_folder``."""
     statements = _statements(query)
     if len(statements) != 1:
         raise RefusedRequestError("give exactly one query")
-
-    register_views(data, mentioned_in=" ".join(sum(view_files.values(), statements)))
-    for name, definitions in view_files.items():
-        _load_views(data.spark, name, definitions)
+    load_views(data, views_folder, for_query=statements[0])
     try:
         # Only a query can stand in parentheses, so anything that writes fails to parse and never runs.
         return data.spark.sql(f"({statements[0]})")
@@ -45,13 +36,26 @@ def run_sql(data: Dataset, query: str, views_folder: Traversable | None = None)
         raise RefusedRequestError(f"not a read-only query: {error}") from error
 
 
-def _load_views(spark: SparkSession, file_name: str, definitions: list[str]) -> None:
-    for definition in definitions:
-        opening = _CREATE_VIEW.match(definition)
+def load_views(data: Dataset, folder: Traversable | None, for_query: str = "") -> None:
+    """Register the views that ``folder`` defines, and whatever built-in ones they or ``for_query`` name.
+
+    The ``*.sql`` files hold ``CREATE VIEW`` statements. They are loaded in order of file name, as temporary
+    views, so later ones can build on earlier ones.
+    """
+    entries = sorted(folder.iterdir(), key=lambda entry: entry.name) if folder else []
+    definitions = [
+        (entry.name, statement)
+        for entry in entries
+        if entry.name.endswith(".sql")
+        for statement in _statements(entry.read_text())
+    ]
+    register_views(data, mentioned_in=" ".join([for_query, *(statement for _, statement in definitions)]))
+    for file_name, statement in definitions:
+        opening = _CREATE_VIEW.match(statement)
         if not opening:
             raise BrokenViewError(f"{file_name}: a view file may only hold CREATE VIEW statements")
         try:
-            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {definition[opening.end():]}")
+            data.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {statement[opening.end() :]}")
         except PySparkException as error:
             raise BrokenViewError(f"{file_name}: {error}") from error
 

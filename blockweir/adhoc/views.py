@@ -22,7 +22,7 @@ BUILT_IN_VIEWS: dict[str, Callable[[Dataset], DataFrame]] = {
     "epoch_totals": lambda data: epochs.epoch_totals(data.allocations, data.rewards, data.fees, data.curation),
     "dispute_outcomes": lambda data: disputes.dispute_outcomes(data.disputes),
     "escrow_ledger": lambda data: escrow.escrow_ledger(data.escrow),
-    "token_balances": lambda data: balances.holder_balances(data.transfers),
+    "holder_balances": lambda data: balances.holder_balances(data.transfers),
 }
 
 

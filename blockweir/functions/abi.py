@@ -1,86 +1,154 @@
-"""Validating and decoding the ``topics`` and ``data`` of a log.
+"""Validating and decoding the ``topics`` and ``data`` columns of a log, by the Ethereum ABI.
 
-The expressions are the same for every event. What differs is the *layout*, an array column with one
-struct per parameter, whose ``slot`` counts among the topics if ``is_indexed`` and among the words of
-``data`` otherwise.
+Indexed parameters fill the topics after the first; the others take one 32-byte word each from the start
+of ``data``. The word of a ``bytes`` parameter is an offset, where a length and then the content stand.
+
+Each function takes the layouts of many events, by the value of the log's ``table_name`` column, and
+gives one expression for all of them. Events share most of their layouts, so it stays small. It is
+assembled as SQL text from plain scalar functions, which Spark compiles; looping over a layout with
+array functions would be interpreted and several times slower.
 """
 
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blockweir.functions.uint256 import word_to_text
+WORD_DIGITS = 64
+
+# Spark's own base conversion stops at 64 bits. This parser, which ships with Spark, has no limit.
+_TO_BASE_10 = "java_method('org.apache.commons.lang3.math.NumberUtils', 'createBigInteger', concat('0x', {}))"
 
-LAYOUT_TYPE = "array<struct<param_name: string, abi_type: string, is_indexed: boolean, slot: int>>"
-WORD_BYTES = 32
 
-_TOPIC = r"\A0[xX][0-9a-fA-F]{64}\z"
-_HEX = r"\A0[xX][0-9a-fA-F]*+\z"
+@dataclass(frozen=True)
+class Field:
+    """Where a log holds one parameter: ``slot`` counts topics if it is indexed, and words otherwise."""
 
+    abi_type: str
+    is_indexed: bool
+    slot: int
 
-def topics_are_well_formed(topics: Column, topic_count: Column) -> Column:
-    """Whether there are exactly ``topic_count`` topics, each one a word. Never null."""
-    valid = (F.size(topics) == topic_count) & F.forall(topics, lambda topic: topic.rlike(_TOPIC))
-    return F.coalesce(valid, F.lit(False))
+    @property
+    def is_dynamic(self) -> bool:
+        """Whether the word points at content. That of indexed bytes does not: it is their hash."""
+        return self.abi_type == "bytes" and not self.is_indexed
 
 
-def data_is_well_formed(data: Column, word_count: Column, layout: Column) -> Column:
-    """Whether ``data`` is whole bytes of hex that hold all words and all variable-length content."""
-    digits = F.octet_length(data) - 2
+Layout = Sequence[Field]
 
-    def holds(byte_count: Column) -> Column:
-        return byte_count * 2 <= digits
 
-    def content_fits(parameter: Column) -> Column:
-        offset = _byte_count(_word(data, parameter["slot"] * WORD_BYTES))
-        start = offset + WORD_BYTES
-        fits = F.when(holds(start), holds(start + _byte_count(_word(data, offset))))
-        return F.when(is_dynamic(parameter), fits).otherwise(True)
+def layout_of(parameters: Iterable[tuple[str, bool]]) -> Layout:
+    """The fields of an event, from each parameter's ABI type and whether it is indexed."""
+    next_slot = {True: 1, False: 0}
+    layout = []
+    for abi_type, is_indexed in parameters:
+        layout.append(Field(abi_type, is_indexed, next_slot[is_indexed]))
+        next_slot[is_indexed] += 1
+    return layout
 
-    has_words = (digits % 2 == 0) & holds(word_count * WORD_BYTES) & data.rlike(_HEX)
-    return F.coalesce(F.when(has_words, F.forall(layout, content_fits)), F.lit(False))
 
+def topics_are_well_formed(layouts: Mapping[str, Layout]) -> Column:
+    """Whether the signature is followed by exactly one word per indexed parameter. Never null."""
 
-def is_dynamic(parameter: Column) -> Column:
-    """Whether a parameter's word points at content. Indexed bytes do not: their topic is a hash."""
-    return (parameter["abi_type"] == "bytes") & ~parameter["is_indexed"]
+    def indexed(layout: Layout) -> int:
+        return sum(field.is_indexed for field in layout)
 
+    conditions = [f"size(topics) = {_per_event(layouts, lambda layout: str(1 + indexed(layout)))}"]
+    for slot in range(1, 1 + max(map(indexed, layouts.values()), default=0)):
+        topic = f"get(topics, {slot})"
+        conditions.append(f"size(topics) <= {slot} OR {_digit_count(topic)} = {WORD_DIGITS} AND {_is_hex(topic)}")
+    return _all_hold(conditions)
 
-def parameter_word(parameter: Column, topics: Column, data: Column) -> Column:
-    """The 64 lower-case hex digits that a well-formed log holds for a parameter."""
-    slot = parameter["slot"]
-    in_topic = F.substring(F.get(topics, slot), 3, 2 * WORD_BYTES)
-    return F.lower(F.when(parameter["is_indexed"], in_topic).otherwise(_word(data, slot * WORD_BYTES)))
 
+def data_is_well_formed(layouts: Mapping[str, Layout]) -> Column:
+    """Whether ``data`` is whole bytes of hex that hold every word and all content. Never null."""
+    digits = _digit_count("data")
 
-def parameter_text(parameter: Column, word: Column, data: Column) -> Column:
-    """A parameter's value: base 10 for numbers, ``true`` or ``false``, and lower-case hex for the rest."""
-    abi_type = parameter["abi_type"]
-    prefix = F.lit("0x")
-    offset = _byte_count(word)
-    content = _bytes(data, offset + WORD_BYTES, _byte_count(_word(data, offset)))
-    return (
-        F.when(abi_type == "address", F.concat(prefix, F.substring(word, 25, 40)))
-        .when(abi_type.startswith("uint"), word_to_text(word))
-        .when(abi_type == "bool", (word != "0" * 64).cast("string"))
-        .when(is_dynamic(parameter), F.concat(prefix, F.lower(content)))
-        .otherwise(F.concat(prefix, word))
+    def word_digits(layout: Layout) -> str:
+        return str(WORD_DIGITS * sum(not field.is_indexed for field in layout))
+
+    def content_fits(layout: Layout) -> str:
+        extents = [_content_extent(field) for field in layout if field.is_dynamic]
+        return " AND ".join(f"{start} + {length} <= {digits}" for start, length in extents) or "true"
+
+    return _all_hold(
+        [
+            f"{digits} % 2 = 0",
+            f"{digits} >= {_per_event(layouts, word_digits)}",
+            f"if({_is_hex('data')}, {_per_event(layouts, content_fits)}, false)",
+        ]
     )
 
 
-def parameter_values(layout: Column, topics: Column, data: Column) -> Column:
-    """The text of every parameter of a well-formed log, in declared order."""
-    words = F.transform(layout, lambda parameter: parameter_word(parameter, topics, data))
-    return F.zip_with(layout, words, lambda parameter, word: parameter_text(parameter, word, data))
+def parameter_values(layouts: Mapping[str, Layout]) -> Column:
+    """The parameters of a well-formed log as an array of text, in declared order.
+
+    Numbers are in base 10 with all 256 bits, flags are ``true`` or ``false``, and the rest is lower-case hex.
+    """
+
+    def value_at(place: int) -> str:
+        return _per_event(layouts, lambda layout: _text(layout[place]) if place < len(layout) else "NULL")
+
+    values = ", ".join(map(value_at, range(max(map(len, layouts.values()), default=0))))
+    count = _per_event(layouts, lambda layout: str(len(layout)))
+    return F.expr(f"slice(CAST(array({values}) AS ARRAY<STRING>), 1, {count})")
+
+
+def _per_event(layouts: Mapping[str, Layout], expression: Callable[[Layout], str]) -> str:
+    """A choice by ``table_name``, with one branch for all events whose expressions are the same."""
+    tables_by_expression = defaultdict(list)
+    for name, layout in layouts.items():
+        tables_by_expression[expression(layout)].append(f"'{name}'")
+    *special, usual = sorted(tables_by_expression, key=lambda sql: len(tables_by_expression[sql])) or ["NULL"]
+    branches = " ".join(f"WHEN table_name IN ({', '.join(tables_by_expression[sql])}) THEN {sql}" for sql in special)
+    return f"CASE {branches} ELSE {usual} END" if special else usual
+
+
+def _text(field: Field) -> str:
+    if field.abi_type == "address":
+        return _as_hex(_word(field, last_digits=40))
+    if field.abi_type.startswith("uint"):
+        return _TO_BASE_10.format(_word(field))
+    if field.abi_type == "bool":
+        return f"if({_word(field)} = repeat('0', {WORD_DIGITS}), 'false', 'true')"
+    return _as_hex(_digits("data", *_content_extent(field)) if field.is_dynamic else _word(field))
+
+
+def _word(field: Field, last_digits: int = WORD_DIGITS) -> str:
+    text, end = (f"get(topics, {field.slot})", 1) if field.is_indexed else ("data", field.slot + 1)
+    return _digits(text, end * WORD_DIGITS - last_digits, last_digits)
+
+
+def _content_extent(field: Field) -> tuple[str, str]:
+    """After how many digits of ``data`` the content of a dynamic field starts, and how many it has."""
+    offset = _bytes_as_digits(_word(field))
+    return f"({offset} + {WORD_DIGITS})", _bytes_as_digits(_digits("data", offset, WORD_DIGITS))
+
+
+def _bytes_as_digits(word: str) -> str:
+    """Twice the number in a word, or null from 2^28 bytes on, which is beyond any block's capacity."""
+    return f"if(startswith({word}, repeat('0', 57)), 2 * CAST(conv(substr({word}, 58), 16, 10) AS INT), NULL)"
+
+
+def _digits(text: str, skipped: int | str, count: int | str) -> str:
+    # Bytes can be sliced directly, whereas text is walked character by character.
+    return f"string(substr(binary({text}), 3 + {skipped}, {count}))"
+
+
+def _digit_count(text: str) -> str:
+    return f"(octet_length({text}) - 2)"
 
 
-def _bytes(data: Column, offset: Column, count: Column) -> Column:
-    return F.substring(data, (offset * 2 + 3).try_cast("int"), (count * 2).try_cast("int"))
+def _is_hex(text: str) -> str:
+    digits = _digits(text, 0, _digit_count(text))
+    return f"(startswith({text}, '0x') OR startswith({text}, '0X')) AND unhex({digits}) IS NOT NULL"
 
 
-def _word(data: Column, offset: Column) -> Column:
-    return _bytes(data, offset, F.lit(WORD_BYTES))
+def _as_hex(digits: str) -> str:
+    return f"concat('0x', lower({digits}))"
 
 
-def _byte_count(word: Column) -> Column:
-    """A word as an offset or a length; null from 2^32 on, which no log is long enough for."""
-    return F.when(word.startswith("0" * 56), F.conv(F.substring(word, 57, 8), 16, 10).cast("long"))
+def _all_hold(conditions: Iterable[str]) -> Column:
+    return F.expr(f"coalesce({' AND '.join(f'({condition})' for condition in conditions)}, false)")

@@ -1,21 +1,11 @@
 """Small general-purpose expressions."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
 
-def any_of(conditions: Sequence[Column]) -> Column:
-    """Whether any condition holds, as a balanced tree that stays shallow however many there are."""
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else F.lit(False)
-    middle = len(conditions) // 2
-    return any_of(conditions[:middle]) | any_of(conditions[middle:])
-
-
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact integer division, rounded down."""
     return F.call_function("div", value - F.pmod(value, divisor), F.lit(divisor))

@@ -1,7 +1,6 @@
-"""Unsigned 256-bit numbers as base-10 text.
+"""Aggregates of unsigned 256-bit numbers that are held as base-10 text.
 
-Spark's widest number has 38 digits and these have up to 78, so arithmetic is done on limbs that
-are short enough to leave room for carries.
+Spark's widest number has 38 digits and these have up to 78, so they cannot simply be cast.
 """
 
 from decimal import Decimal
@@ -9,80 +8,40 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blockweir.functions.amounts import AMOUNT, total, zero
+from blockweir.functions.amounts import AMOUNT, total
 
-MAX_DIGITS = 78
-
-# Three limbs of 26 digits can each be multiplied by 2^32; four of 20 can each be summed over 10^18 rows.
-_CONVERSION_DIGITS = 26
-_SUM_DIGITS = 20
-
-
-def word_to_text(word: Column) -> Column:
-    """A word of 64 hex digits in base 10."""
-    # Token amounts fit in 120 bits, which need no limbs.
-    narrow = _hex_digits(word, F.lit(35), 15) * F.lit(Decimal(16**15)) + _hex_digits(word, F.lit(50), 15)
-    return F.when(word.startswith("0" * 34), narrow.cast("string")).otherwise(_wide_word_to_text(word))
+# Four limbs of 20 digits hold any value, and each of them can be summed over 10^18 rows.
+_LIMBS = 4
+_LIMB_DIGITS = 20
 
 
 def exceeds_amount(text: Column) -> Column:
     """Whether a number is 10^38 or more, and so too wide for amount arithmetic."""
-    return F.length(text) > AMOUNT.precision
+    return F.octet_length(text) > AMOUNT.precision
 
 
 def numeric_min(text: Column) -> Column:
     """The least number of a group, ignoring nulls."""
-    return _without_leading_zeros(F.min(F.lpad(text, MAX_DIGITS, "0")))
+    return F.min(_in_numeric_order(text))["digits"]
 
 
 def numeric_max(text: Column) -> Column:
     """The greatest number of a group, ignoring nulls."""
-    return _without_leading_zeros(F.max(F.lpad(text, MAX_DIGITS, "0")))
+    return F.max(_in_numeric_order(text))["digits"]
 
 
 def exact_sum(text: Column) -> Column:
-    """The sum of a group, which may itself exceed 256 bits."""
-    width = 4 * _SUM_DIGITS
-    padded = F.lpad(text, width, "0")
-    sums = [total(padded.substr(start, _SUM_DIGITS).cast(AMOUNT)) for start in range(1, width, _SUM_DIGITS)]
-    return _limbs_to_text(_carried([zero(), *sums], _SUM_DIGITS), _SUM_DIGITS)
-
-
-def _wide_word_to_text(word: Column) -> Column:
-    """Horner's rule, taking in 32 bits at a time."""
-    limb_count = MAX_DIGITS // _CONVERSION_DIGITS
-
-    def shift_in(limbs: Column, start: Column) -> Column:
-        *upper, lowest = (limbs[index] * F.lit(Decimal(2**32)) for index in range(limb_count))
-        return F.array(*_carried([*upper, lowest + _hex_digits(word, start, 8)], _CONVERSION_DIGITS))
-
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(64), F.lit(8)),
-        F.array_repeat(zero(), limb_count),
-        shift_in,
-        lambda limbs: _limbs_to_text([limbs[index] for index in range(limb_count)], _CONVERSION_DIGITS),
-    )
-
-
-def _hex_digits(word: Column, start: Column, count: int) -> Column:
-    return F.conv(F.substring(word, start, count), 16, 10).cast(AMOUNT)
-
-
-def _carried(limbs: list[Column], digits: int) -> list[Column]:
-    """Bring each limb below 10^digits by carrying into the one before it."""
-    base = F.lit(Decimal(10**digits))
-    carry = F.lit(0)
-    result = []
-    for limb in reversed(limbs):
-        value = limb + carry
-        result.insert(0, (value % base).cast(AMOUNT))
+    """The sum of a group, which may itself exceed 256 bits. Limbs are summed apart and carried at the end."""
+    padded = F.lpad(text, _LIMBS * _LIMB_DIGITS, "0")
+    base = F.lit(Decimal(10**_LIMB_DIGITS))
+    carry, pieces = F.lit(0), []
+    for limb in reversed(range(_LIMBS)):
+        value = total(padded.substr(1 + limb * _LIMB_DIGITS, _LIMB_DIGITS).cast(AMOUNT)) + carry
+        pieces.insert(0, F.lpad((value % base).cast("string"), _LIMB_DIGITS, "0"))
         carry = F.call_function("div", value, base)
-    return result
-
-
-def _limbs_to_text(limbs: list[Column], digits: int) -> Column:
-    return _without_leading_zeros(F.concat(*(F.lpad(limb.cast("string"), digits, "0") for limb in limbs)))
+    return F.regexp_replace(F.concat(carry.cast("string"), *pieces), "^0+(?=.)", "")
 
 
-def _without_leading_zeros(digits: Column) -> Column:
-    return F.regexp_replace(digits, "^0+(?=.)", "")
+def _in_numeric_order(text: Column) -> Column:
+    """Without leading zeros, the longer number is the greater, and equally long ones compare as text."""
+    return F.when(text.isNotNull(), F.struct(F.octet_length(text).alias("length"), text.alias("digits")))

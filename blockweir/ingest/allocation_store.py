@@ -12,7 +12,7 @@ from blockweir.sources.blocks import BlockRange, block_span
 from blockweir.sources.feed import Feed
 from blockweir.sources.schemas import ALLOCATIONS, FEES, LONG, REWARDS, TEXT, struct
 from blockweir.sources.scratch import materialized, scratch_folder
-from blockweir.sources.stored import BlockTable, KeyedTable
+from blockweir.sources.stored import BlockTable, KeyedTable, open_table, table_exists
 
 _SOURCES = (ALLOCATIONS, REWARDS, FEES)
 _MERGED_FEES = struct(block_number=LONG, log_index=LONG, allocation_id=TEXT, tokens=AMOUNT)
@@ -33,7 +33,7 @@ class AllocationStore:
 
     def is_built(self) -> bool:
         """Whether there is a state to merge into."""
-        return KeyedTable.exists(self._spark, self._path)
+        return table_exists(self._spark, self._path)
 
     def build(self, allocations: DataFrame, rewards: DataFrame, fees: DataFrame) -> None:
         """Store the state that history gives, and up to which block each history table was used."""
@@ -45,7 +45,7 @@ class AllocationStore:
 
     def merge(self, feed: Feed) -> None:
         """Apply the events above that history, writing only the allocations that they change."""
-        state = KeyedTable.open(self._spark, self._path)
+        state = open_table(self._spark, self._path)
         sealed = state.notes()
         tips = {table: BlockRange(first=sealed[table.name] + 1) for table in _SOURCES}
         with scratch_folder(self._spark, "allocations") as folder:
@@ -55,7 +55,8 @@ class AllocationStore:
 
             news = allocation_facts(allocations, rewards, fees).drop("fees")
             stored = materialized(state.read(among=news), f"{folder}/stored")
-            tip_fees = self._merged_fees.read(tips[FEES]).groupBy("allocation_id").agg(total("tokens").alias("tip_fees"))
+            listed_fees = self._merged_fees.read(tips[FEES])
+            tip_fees = listed_fees.groupBy("allocation_id").agg(total("tokens").alias("tip_fees"))
             merged = (
                 fold_allocation_facts(stored.unionByName(news, allowMissingColumns=True))
                 .join(tip_fees, "allocation_id", "left")
@@ -65,7 +66,7 @@ class AllocationStore:
 
     def read(self) -> DataFrame:
         """One row per allocation that has been created."""
-        state = KeyedTable.open(self._spark, self._path).read()
+        state = open_table(self._spark, self._path).read()
         return allocation_summaries(state.withColumn("fees", F.col("fees") + F.col("tip_fees")))
 
     def _list_fees(self, fees: DataFrame, blocks: BlockRange) -> None:

@@ -1,7 +1,6 @@
 """Validating listed logs and decoding their parameters, for all events in one pass."""
 
-from collections import Counter
-from typing import Any
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,29 +8,19 @@ from pyspark.sql import functions as F
 from blockweir.functions import abi
 from blockweir.functions.events import LOG_KEY
 from blockweir.ingest.routing import listed_logs
-from blockweir.sources.catalog import Catalog, Event
+from blockweir.sources.catalog import Catalog, Parameter
 from blockweir.sources.feed import Feed
 from blockweir.sources.inputs import literal_table
 from blockweir.sources.schemas import ENVELOPE
 
 
 def validated_logs(logs: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per listed log, with its ``layout`` and a ``reason``: ``bad_topics``, ``bad_data`` or null."""
-    layouts = literal_table(
-        logs.sparkSession,
-        map(_layout_row, catalog.listed),
-        f"table_name string, event_name string, topic_count int, word_count int, layout {abi.LAYOUT_TYPE}",
-    )
-    good_topics = abi.topics_are_well_formed(F.col("topics"), F.col("topic_count"))
-    good_data = abi.data_is_well_formed(F.col("data"), F.col("word_count"), F.col("layout"))
-    # Unlisted logs are dropped before the shuffle, and layouts are added only after it.
-    return (
-        listed_logs(logs, catalog)
-        .dropDuplicates(list(LOG_KEY))
-        .join(F.broadcast(layouts), "table_name")
-        .withColumn("reason", F.when(~good_topics, "bad_topics").when(~good_data, "bad_data"))
-        .drop("topic_count", "word_count")
+    """One row per listed log, with a ``reason``: ``bad_topics``, ``bad_data``, or null if it can be decoded."""
+    layouts = _layouts(catalog)
+    reason = F.when(~abi.topics_are_well_formed(layouts), "bad_topics").when(
+        ~abi.data_is_well_formed(layouts), "bad_data"
     )
+    return listed_logs(logs, catalog).dropDuplicates(list(LOG_KEY)).withColumn("reason", reason)
 
 
 def well_formed_logs(logs: DataFrame, catalog: Catalog) -> DataFrame:
@@ -40,7 +29,7 @@ def well_formed_logs(logs: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def triaged_logs(feed: Feed) -> DataFrame:
-    """Like ``validated_logs``, with ``block_timestamp`` and the further reasons ``no_header`` and ``orphaned``."""
+    """``validated_logs`` with ``block_timestamp`` and the further reasons ``no_header`` and ``orphaned``."""
     headers = feed.headers.select("block_number", F.col("block_hash").alias("canonical_hash"), "block_timestamp")
     canonical = F.col("canonical_hash")
     off_chain = F.when(canonical.isNull(), "no_header").when(canonical != F.col("block_hash"), "orphaned")
@@ -59,55 +48,56 @@ def accepted_logs(feed: Feed) -> DataFrame:
 
 def decoded_events(feed: Feed) -> DataFrame:
     """The accepted logs as envelope, ``table_name``, ``event_name`` and parameter ``values``."""
-    return accepted_logs(feed).select(*ENVELOPE, "table_name", "event_name", decoded_values().alias("values"))
-
-
-def decoded_values() -> Column:
-    """The parameters of a well-formed log as an array of text, in declared order."""
-    return abi.parameter_values(F.col("layout"), F.col("topics"), F.col("data"))
-
-
-def decoded_parameters(well_formed: DataFrame, wanted: Column) -> DataFrame:
-    """One row per parameter for which ``wanted``, a condition on its ``abi_type`` or ``param_name``, holds."""
-    parameter = F.col("parameter")
+    values = decoded_values(feed.catalog).alias("values")
+    return accepted_logs(feed).select(*ENVELOPE, "table_name", "event_name", values)
+
+
+def decoded_values(catalog: Catalog) -> Column:
+    """The parameters of a well-formed listed log as an array of text, in declared order."""
+    return abi.parameter_values(_layouts(catalog))
+
+
+def decoded_parameters(well_formed: DataFrame, catalog: Catalog, is_wanted: Callable[[Parameter], bool]) -> DataFrame:
+    """One row per wanted parameter of each log, with its place, declared name and type, and value."""
+    declared = literal_table(
+        well_formed.sparkSession,
+        (
+            (event.table_name, place, parameter.name, parameter.abi_type)
+            for event in catalog.listed
+            for place, parameter in enumerate(event.parameters)
+            if is_wanted(parameter)
+        ),
+        "table_name string, param_index int, param_name string, abi_type string",
+    )
     return (
-        well_formed.select("*", F.posexplode("layout").alias("param_index", "parameter"))
-        .select("*", "parameter.param_name", "parameter.abi_type")
-        .where(wanted)
-        .withColumn("word", abi.parameter_word(parameter, F.col("topics"), F.col("data")))
-        .withColumn("param_value", abi.parameter_text(parameter, F.col("word"), F.col("data")))
+        well_formed.select(*LOG_KEY, "table_name", decoded_values(catalog).alias("values"))
+        .select(*LOG_KEY, "table_name", F.posexplode("values").alias("param_index", "param_value"))
+        .join(F.broadcast(declared), ["table_name", "param_index"])
         .select(*LOG_KEY, "param_index", "table_name", "param_name", "abi_type", "param_value")
     )
 
 
 def static_parameters(logs: DataFrame, catalog: Catalog) -> DataFrame:
     """Every fixed-size parameter of every well-formed log, without losing a digit."""
-    return decoded_parameters(well_formed_logs(logs, catalog), F.col("abi_type") != "bytes")
+    return decoded_parameters(well_formed_logs(logs, catalog), catalog, lambda parameter: not _is_bytes(parameter))
 
 
 def dynamic_parameters(logs: DataFrame, catalog: Catalog) -> DataFrame:
     """Every ``bytes`` parameter of every well-formed log, whole and without padding."""
-    tables = [event.table_name for event in catalog.listed if any(p.abi_type == "bytes" for p in event.parameters)]
-    parameters = decoded_parameters(well_formed_logs(logs, catalog.only(tables)), F.col("abi_type") == "bytes")
+    catalog = catalog.only([event.table_name for event in catalog.listed if any(map(_is_bytes, event.parameters))])
     content = F.col("param_value")
     byte_length = ((F.octet_length(content) - 2) / 2).cast("long")
-    return parameters.select(
+    return decoded_parameters(well_formed_logs(logs, catalog), catalog, _is_bytes).select(
         *LOG_KEY, "param_name", "table_name", byte_length.alias("byte_length"), content.alias("content")
     )
 
 
-def _layout_row(event: Event) -> dict[str, Any]:
-    # The first topic is the signature, so indexed parameters start at slot 1.
-    used = Counter({"topics": 1, "words": 0})
-    layout = []
-    for parameter in event.parameters:
-        place = "topics" if parameter.is_indexed else "words"
-        layout.append((parameter.name, parameter.abi_type, parameter.is_indexed, used[place]))
-        used[place] += 1
+def _is_bytes(parameter: Parameter) -> bool:
+    return parameter.abi_type == "bytes"
+
+
+def _layouts(catalog: Catalog) -> dict[str, abi.Layout]:
     return {
-        "table_name": event.table_name,
-        "event_name": event.name,
-        "topic_count": used["topics"],
-        "word_count": used["words"],
-        "layout": layout,
+        event.table_name: abi.layout_of((p.abi_type, p.is_indexed) for p in event.parameters)
+        for event in catalog.listed
     }

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.functions.events import LOG_KEY
-from blockweir.ingest.event_tables import event_schema, from_event_table, to_event_table
-from blockweir.ingest.quarantine import QUARANTINE, decode_or_quarantine, quarantine_table
+from blockweir.ingest.event_tables import DECODED_SCHEMA, event_schema, from_event_table, to_event_table
+from blockweir.ingest.quarantine import QUARANTINE, decode_or_quarantine, quarantine_table, rejected_logs
 from blockweir.ingest.staging import DESTINATION, Staging
 from blockweir.operators.combine import union_all
 from blockweir.session import concurrently
-from blockweir.sources.blocks import ALL_BLOCKS, BlockRange, block_clusters
+from blockweir.sources.blocks import ALL_BLOCKS, NO_BLOCKS, BlockRange, block_clusters, block_span
 from blockweir.sources.catalog import Catalog, Event, configuration_rows
 from blockweir.sources.feed import Feed
 from blockweir.sources.inputs import literal_table
@@ -50,11 +50,8 @@ class EventStore:
         def read(event: Event) -> DataFrame:
             return from_event_table(self.table(event.table_name).read(blocks), event)
 
-        return union_all(concurrently(self.spark, read, catalog.listed))
-
-    def create_tables(self) -> None:
-        """Store every table that does not exist yet, so that an event that never fires can be queried too."""
-        concurrently(self.spark, lambda name: self.table(name).create(), _destinations(self.catalog))
+        tables = concurrently(self.spark, read, catalog.listed)
+        return union_all(tables) if tables else literal_table(self.spark, [], DECODED_SCHEMA)
 
     def backfill(self, logs: DataFrame, headers: DataFrame, blocks: BlockRange = ALL_BLOCKS) -> None:
         """Replace ``blocks`` in every table by what ``logs`` hold for them. Other blocks are left alone."""
@@ -75,13 +72,23 @@ class EventStore:
         """Store the logs that are not stored yet. Replaying logs, or a run that stopped halfway, is harmless."""
         self._add_new(Feed(logs, headers, self.catalog))
 
+    def retry_quarantine(self, headers: DataFrame) -> None:
+        """Judge again the logs that had no header yet: store those now accepted, and release them."""
+        is_waiting = (F.col("reason") == "no_header") & F.col("table_name").isin(_destinations(self.catalog))
+        blocks = block_span(self.quarantine.read().where(is_waiting))
+        if blocks == NO_BLOCKS:
+            return
+        held = self.quarantine.read(blocks)
+        feed = Feed(held.where(is_waiting).drop("table_name", "reason"), headers, self.catalog).within(blocks)
+        self._add_new(feed)
+        self.quarantine.replace(held.where(~is_waiting).unionByName(rejected_logs(feed)), blocks)
+
     def extend_allowlist(self, logs: DataFrame, headers: DataFrame, contract_alias: str, event_name: str) -> BlockTable:
         """Keep one more declared event from now on, and fill its table without touching any other."""
         name = event_table_name(contract_alias, event_name)
         self.catalog = self.catalog.allowing(contract_alias, event_name)
         self._add_new(Feed(logs, headers, self.catalog).only([name]))
-        addition = {"contract_alias": contract_alias, "event_name": event_name}
-        self._additions.upsert(literal_table(self.spark, [addition], _ADDITIONS))
+        self._additions.upsert(literal_table(self.spark, [(contract_alias, event_name)], _ADDITIONS))
         return self.table(name)
 
     def _add_new(self, feed: Feed) -> None:
@@ -91,7 +98,7 @@ class EventStore:
         names = _destinations(feed.catalog)
 
         def stored_keys(name: str) -> DataFrame:
-            return self.table(name).read(*ranges).select(*LOG_KEY, F.lit(name).alias(DESTINATION))
+            return self.table(name).read(*ranges).selectExpr(*LOG_KEY, f"'{name}' AS {DESTINATION}")
 
         stored = union_all(concurrently(self.spark, stored_keys, names))
         new = decode_or_quarantine(feed.within(*ranges)).join(stored, [*LOG_KEY, DESTINATION], "left_anti")

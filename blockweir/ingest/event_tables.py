@@ -7,12 +7,15 @@ number is kept as text in the neighbouring ``<column>_overflow`` instead.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from blockweir.functions.events import POSITION
 from blockweir.sources.catalog import Event
 from blockweir.sources.schemas import ENVELOPE, TEXT, struct
 
+# The one shape that the rows of all event tables have before they are spread over named columns.
+DECODED_SCHEMA = struct(**ENVELOPE, table_name=TEXT, event_name=TEXT, values=ArrayType(TEXT))
+
 
 def event_schema(event: Event) -> StructType:
     """The schema of the event's table, derived from its declared parameters."""
@@ -24,30 +27,25 @@ def event_schema(event: Event) -> StructType:
 
 def to_event_table(decoded: DataFrame, event: Event) -> DataFrame:
     """Spread the decoded ``values`` over the event's columns."""
-    values = F.col("values")
     columns = []
     for place, (name, is_integer) in enumerate(_columns(event)):
-        text = values[place]
+        text = f"values[{place}]"
         if is_integer:
-            number = text.try_cast("int")
-            columns += [number.alias(name), F.when(number.isNull(), text).alias(f"{name}_overflow")]
+            number = f"try_cast({text} AS INT)"
+            columns += [f"{number} AS `{name}`", f"if({number} IS NULL, {text}, NULL) AS {name}_overflow"]
         else:
-            columns.append(text.alias(name))
-    return decoded.select(*ENVELOPE, *columns)
+            columns.append(f"{text} AS `{name}`")
+    return decoded.selectExpr(*ENVELOPE, *columns)
 
 
 def from_event_table(rows: DataFrame, event: Event) -> DataFrame:
     """The inverse of ``to_event_table``, which gives the rows of all events one shape again."""
-    values = [
-        F.coalesce(F.col(name).cast("string"), f"{name}_overflow") if is_integer else name
+    values = ", ".join(
+        f"coalesce(string(`{name}`), {name}_overflow)" if is_integer else f"`{name}`"
         for name, is_integer in _columns(event)
-    ]
-    return rows.select(
-        *ENVELOPE,
-        F.lit(event.table_name).alias("table_name"),
-        F.lit(event.name).alias("event_name"),
-        F.array(*values).alias("values"),
     )
+    labels = f"'{event.table_name}' AS table_name", f"'{event.name}' AS event_name"
+    return rows.selectExpr(*ENVELOPE, *labels, f"CAST(array({values}) AS ARRAY<STRING>) AS values")
 
 
 def joined_values() -> Column:
@@ -57,7 +55,8 @@ def joined_values() -> Column:
 
 def event_listing(events: DataFrame) -> DataFrame:
     """Decoded events of any mix of tables as one flat, readable list."""
-    return events.select("table_name", *POSITION, "block_hash", "block_timestamp", "tx_hash", "address", joined_values())
+    rest_of_envelope = [name for name in ENVELOPE if name not in POSITION]
+    return events.select("table_name", *POSITION, *rest_of_envelope, joined_values())
 
 
 def _columns(event: Event) -> list[tuple[str, bool]]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.functions.amounts import amount, total
-from blockweir.functions.events import POSITION
+from blockweir.functions.events import POSITION, window_start
 from blockweir.ingest.staging import DESTINATION, Staging
 from blockweir.ingest.tip import as_history_rows, decoded_for
 from blockweir.operators.combine import union_all
@@ -45,9 +45,17 @@ class HistoryStore:
 
         def copy(table: HistoryTable) -> None:
             rows, stored = history[table], self.tables[table]
-            highest = rows.agg(F.max("block_number").alias("sealed_block"), F.max("seq").alias("last_seq"))
-            notes = highest.fillna(_NOTHING_SEALED).first().asDict()
-            stored.append(stored.clustered(rows), BlockRange(last=notes["sealed_block"]), notes)
+            task, bucket = F.col("task"), window_start(self._bucket_blocks)
+            profile = rows.withColumn("task", F.spark_partition_id()).agg(
+                F.max("block_number").alias("sealed_block"),
+                F.max("seq").alias("last_seq"),
+                F.approx_count_distinct(F.xxhash64(task, bucket)).alias("files"),
+                (F.approx_count_distinct(task) + F.approx_count_distinct(bucket)).alias("fewest_files"),
+            )
+            sealed_block, last_seq, files, fewest_files = profile.fillna(_NOTHING_SEALED).first()
+            # History usually lies in rough block order, and is then copied without a shuffle.
+            arranged = rows if files <= 2 * fewest_files else stored.clustered(rows)
+            stored.append(arranged, BlockRange(last=sealed_block), {"sealed_block": sealed_block, "last_seq": last_seq})
 
         concurrently(self.spark, copy, [table for table in history if not self.tables[table].version()])
 

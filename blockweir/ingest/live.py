@@ -46,10 +46,10 @@ class LiveDataset(Dataset):
         catalog = self._events.catalog if self._events else self.catalog
         return sorted({*super().event_table_names(), *(event.table_name for event in catalog.listed)})
 
-    def event_table(self, name: str, blocks: BlockRange = ALL_BLOCKS) -> DataFrame:
+    def event_table(self, name: str, blocks: BlockRange = ALL_BLOCKS, check_every_file: bool = False) -> DataFrame:
         """The rows of one event across history and tip."""
         if name in HISTORY_OF_EVENT_TABLE:
-            return super().event_table(name, blocks)
+            return super().event_table(name, blocks, check_every_file)
         event = (self._events.catalog if self._events else self.catalog).event(name)
         return to_event_table(self._decoded([name], blocks), event).select(entity_id().alias("entity_id"), "*")
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from blockweir.functions.events import window_start
 from blockweir.ingest.decoding import decoded_values, triaged_logs
 from blockweir.ingest.staging import DESTINATION
-from blockweir.sources.blocks import ALL_BLOCKS, BlockRange
+from blockweir.sources.blocks import ALL_BLOCKS, FETCH_WINDOW_BLOCKS, BlockRange
 from blockweir.sources.feed import Feed
 from blockweir.sources.schemas import ENVELOPE, LONG, TEXT, struct
 from blockweir.sources.stored import BUCKET_BLOCKS, BlockTable
@@ -30,10 +31,32 @@ def quarantine_table(spark: SparkSession, path: str, bucket_blocks: int = BUCKET
     return BlockTable(spark, path, QUARANTINE_SCHEMA, bucket_blocks)
 
 
+def rejected_logs(feed: Feed) -> DataFrame:
+    """The listed logs that are not accepted, as quarantine rows."""
+    return triaged_logs(feed).where(F.col("reason").isNotNull()).select(QUARANTINE_SCHEMA.names)
+
+
 def quarantine_rejects(feed: Feed, table: BlockTable, blocks: BlockRange = ALL_BLOCKS) -> None:
     """Validate ``blocks`` without storing any event, and make their rejects the table's rows there."""
-    rejects = triaged_logs(feed.within(blocks)).where(F.col("reason").isNotNull())
-    table.replace(table.clustered(rejects.select(QUARANTINE_SCHEMA.names)), blocks)
+    table.replace(table.clustered(rejected_logs(feed.within(blocks))), blocks)
+
+
+def refetch_plan(rejects: DataFrame, window_blocks: int = FETCH_WINDOW_BLOCKS) -> DataFrame:
+    """Per fetch window, the blocks to ask for again because logs came garbled or headers not at all.
+
+    Orphans need no refetch: they were delivered intact, and their block lost.
+    """
+    lacks_header = F.col("reason") == "no_header"
+    return (
+        rejects.where(F.col("reason") != "orphaned")
+        .groupBy(window_start(window_blocks).alias("window_start"))
+        .agg(
+            F.min("block_number").alias("first_block"),
+            F.max("block_number").alias("last_block"),
+            F.count_if(~lacks_header).alias("garbled_logs"),
+            F.count_distinct(F.when(lacks_header, F.col("block_number"))).alias("missing_headers"),
+        )
+    )
 
 
 def decode_or_quarantine(feed: Feed) -> DataFrame:
@@ -44,7 +67,7 @@ def decode_or_quarantine(feed: Feed) -> DataFrame:
         "table_name",
         "event_name",
         "reason",
-        F.when(accepted, decoded_values()).alias("values"),
+        F.when(accepted, decoded_values(feed.catalog)).alias("values"),
         F.when(~accepted, F.col("topics")).alias("topics"),
         F.when(~accepted, F.col("data")).alias("data"),
         F.when(accepted, F.col("table_name")).otherwise(QUARANTINE).alias(DESTINATION),

@@ -33,7 +33,7 @@ class UnfinalisedTip:
     def add_new(self, logs: DataFrame, catalog: Catalog) -> None:
         """Store the listed, well-formed logs that are not stored yet, without looking at headers."""
         blocks = block_span(logs)
-        decoded = well_formed_logs(logs, catalog).withColumn("values", decoded_values()).select(_SCHEMA.names)
+        decoded = well_formed_logs(logs, catalog).withColumn("values", decoded_values(catalog)).select(_SCHEMA.names)
         new = decoded.join(self.table.read(blocks), list(LOG_KEY), "left_anti")
         self.table.append(self.table.clustered(new), blocks)
 

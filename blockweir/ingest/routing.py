@@ -9,18 +9,18 @@ from blockweir.sources.inputs import literal_table
 
 
 def route_logs(logs: DataFrame, catalog: Catalog) -> DataFrame:
-    """Every delivered row with its ``table_name``, null unless it is listed, and a lower-case ``address``.
+    """Every delivered row with a lower-case ``address``, and ``table_name`` and ``event_name`` if listed.
 
     Signatures recur across contracts, so the address and the first topic decide together.
     """
     routes = literal_table(
         logs.sparkSession,
         (
-            {"emitter": c.address, "topic0": event.topic0, "start_block": c.start_block, "table_name": event.table_name}
-            for c in catalog.contracts
-            for event in c.listed
+            (contract.address, event.topic0, contract.start_block, event.table_name, event.name)
+            for contract in catalog.contracts
+            for event in contract.listed
         ),
-        "emitter string, topic0 string, start_block bigint, table_name string",
+        "emitter string, topic0 string, start_block bigint, table_name string, event_name string",
     )
     return (
         logs.join(F.broadcast(routes), _is_watched() & (_first_topic() == F.col("topic0")), "left")
@@ -51,15 +51,15 @@ def unlisted_event_census(logs: DataFrame, catalog: Catalog) -> DataFrame:
     spark = logs.sparkSession
     watched = literal_table(
         spark,
-        ({"contract_alias": c.alias, "emitter": c.address, "start_block": c.start_block} for c in catalog.contracts),
+        ((contract.alias, contract.address, contract.start_block) for contract in catalog.contracts),
         "contract_alias string, emitter string, start_block bigint",
     )
     declared = literal_table(
         spark,
         (
-            {"contract_alias": c.alias, "topic0": e.topic0, "event_name": e.name, "is_listed": e.name in c.allowlist}
-            for c in catalog.contracts
-            for e in c.declared
+            (contract.alias, event.topic0, event.name, event.name in contract.allowlist)
+            for contract in catalog.contracts
+            for event in contract.declared
         ),
         "contract_alias string, topic0 string, event_name string, is_listed boolean",
     )

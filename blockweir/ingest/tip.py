@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.functions.events import is_event
 from blockweir.ingest.decoding import decoded_events
 from blockweir.sources.blocks import BlockRange, block_span, in_blocks
 from blockweir.sources.catalog import Catalog
@@ -37,17 +36,13 @@ def as_history_rows(decoded: DataFrame, table: HistoryTable, catalog: Catalog) -
     """The decoded events of one family in the columns of its history table, except ``seq``."""
     events = catalog.only(table.event_tables).listed
     schema = table.schema
-    values = F.col("values")
 
-    def column(name: str) -> Column:
-        sources = [
-            F.when(is_event(event.name), values[event.columns.index(name)])
-            for event in events
-            if name in event.columns
-        ]
-        return F.coalesce(*sources, F.lit(None)).try_cast(schema[name].dataType).alias(name)
+    def column(name: str) -> str:
+        places = [f"WHEN '{event.name}' THEN {event.columns.index(name)}" for event in events if name in event.columns]
+        text = f"values[CASE event_name {' '.join(places)} END]" if places else "NULL"
+        return f"try_cast({text} AS {schema[name].dataType.simpleString()}) AS {name}"
 
-    return decoded.where(belongs_to(table)).select(*ENVELOPE, "event_name", *map(column, table.parameters))
+    return decoded.where(belongs_to(table)).selectExpr(*ENVELOPE, "event_name", *map(column, table.parameters))
 
 
 def with_tip(history: DataFrame, tip: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def train_pickup_model(curation: DataFrame, allocations: DataFrame, known: Block
     # One featureless example of each outcome is a weak prior, and keeps a short history trainable.
     prior = literal_table(
         curation.sparkSession,
-        ({"deployment_id": str(outcome), "values": [0.0] * len(FEATURES), "picked_up": outcome} for outcome in (False, True)),
+        ((str(outcome), [0.0] * len(FEATURES), outcome) for outcome in (False, True)),
         "deployment_id string, values array<double>, picked_up boolean",
     )
     labelled = materialized(examples).unionByName(prior).withColumn("label", F.col("picked_up").cast("double"))

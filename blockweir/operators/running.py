@@ -35,6 +35,12 @@ class Running:
     merge: Callable[[Column, Column], Column]  # the final result, from the first and the third
 
 
+@dataclass(frozen=True, eq=False)
+class _Cuts:
+    points: Column  # a constant, sorted array of structs: the hash of a key, then the order columns
+    key_hashes: list[int]
+
+
 def running_total(value: Column) -> Running:
     """The sum of ``value`` up to and including the row, with nulls as 0."""
     return Running(
@@ -62,28 +68,34 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **m
     ``order`` has to be unique within a key, and ``keys`` may be empty. ``rows`` is read several times
     and shuffled once, so materialize it if it is costly.
     """
-    slice_number = _slice_number(rows, keys, order)
+    key_hash = F.xxhash64(F.lit(0), *keys)
+    point = F.struct(key_hash.alias("key_hash"), *order)
+    cuts = _choose_cuts(rows.select(point.alias("point")))
     rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
-    if slice_number is None:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: measure.within(name, window) for name, measure in measures.items()})
 
-    # As a struct, the slice also joins where a key is null.
-    sliced = rows.withColumn(_SLICE, F.struct(*keys, slice_number.alias("_number")))
-    inside = Window.partitionBy(_SLICE).orderBy(*order)
-    partial = sliced.withColumns({name: measure.within(name, inside) for name, measure in measures.items()})
+    def windowed(frame: DataFrame, *partition: str) -> DataFrame:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        return frame.withColumns({name: measure.within(name, window) for name, measure in measures.items()})
+
+    if cuts is None:
+        return windowed(rows, *keys)
 
-    number = F.col(_SLICE)["_number"]
-    across = Window.partitionBy(*(F.col(_SLICE)[key] for key in keys)).orderBy(number)
+    across = Window.partitionBy(*keys).orderBy(_SLICE)
     carries = (
-        sliced.where(number.isNotNull())
-        .groupBy(_SLICE)
+        _with_slice(rows.where(key_hash.isin(set(cuts.key_hashes))), point, cuts)
+        .groupBy(*keys, _SLICE)
         .agg(*(measure.summary(name, F.struct(*order)).alias(name) for name, measure in measures.items()))
-        .select(_SLICE, *(m.carried(name, across).alias(f"_carried_{name}") for name, m in measures.items()))
+        .withColumns({name: measure.carried(name, across) for name, measure in measures.items()})
     )
-    merged = {name: m.merge(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()}
+    carries = carries.toDF(*(f"_carried_{name}" for name in carries.columns))
+    same_slice = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in (*keys, _SLICE)]
     # There are at most two carries per cut, and the number of cuts is set by the cluster, not by the data.
-    return partial.join(F.broadcast(carries), _SLICE, "left").withColumns(merged).select(rows.columns)
+    return (
+        windowed(_with_slice(rows, point, cuts), *keys, _SLICE)
+        .join(F.broadcast(carries), same_slice, "left")
+        .withColumns({name: m.merge(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()})
+        .select(rows.columns)
+    )
 
 
 def _neighbour(value: Column, offset_function: str, outermost: Callable[[str, Column], Column]) -> Running:
@@ -99,32 +111,31 @@ def _neighbour(value: Column, offset_function: str, outermost: Callable[[str, Co
     )
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that rises with ``order`` in large keys and is null in the others; None if no key is large."""
-    row_count = rows.count()
-    slice_rows = max(MIN_SLICE_ROWS, row_count // (SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+def _choose_cuts(points: DataFrame) -> _Cuts | None:
+    """Where to cut the large keys, or None if no key is large."""
+    row_count = points.count()
+    slice_rows = max(MIN_SLICE_ROWS, row_count // (SLICES_PER_PARTITION * shuffle_partitions(points.sparkSession)))
     if row_count <= 2 * slice_rows:
         return None
 
     # Probe a fixed number of rows per slice, as a range partitioner does, and cut a key after every so many.
     probes = min(_PROBES_PER_SLICE, slice_rows)
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    point = F.struct(key_hash.alias("_key"), *order)
     cuts = (
-        rows.select(point.alias("point"))
-        .sample(probes / slice_rows, seed=0)
-        .withColumn("place", F.row_number().over(Window.partitionBy("point._key").orderBy("point")))
+        points.sample(probes / slice_rows, seed=0)
+        .withColumn("place", F.row_number().over(Window.partitionBy("point.key_hash").orderBy("point")))
         .where(F.col("place") % probes == 0)
         .agg(F.sort_array(F.collect_list("point")).alias("cuts"))
     )
-    cut_keys, as_json = cuts.select("cuts._key", F.to_json("cuts")).first()
-    if not cut_keys:
-        return None
-
-    # Count the cuts at or before a row by binary search.
-    ordered = F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType)
-    steps = F.lit([1 << bit for bit in reversed(range(len(cut_keys).bit_length()))])
-    passed = F.aggregate(
-        steps, F.lit(0), lambda seen, step: seen + F.when(F.get(ordered, seen + step - 1) <= point, step).otherwise(0)
-    )
-    return F.when(key_hash.isin(set(cut_keys)), passed)
+    key_hashes, as_json = cuts.select("cuts.key_hash", F.to_json("cuts")).first()
+    return _Cuts(F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType), key_hashes) if key_hashes else None
+
+
+def _with_slice(rows: DataFrame, point: Column, cuts: _Cuts) -> DataFrame:
+    """Add the number of cuts at or before each row, found by binary search."""
+    passed = F.col(_SLICE)
+    rows = rows.withColumns({"_point": point, _SLICE: F.lit(0)})
+    for bit in reversed(range(len(cuts.key_hashes).bit_length())):
+        further = passed + (1 << bit)
+        is_past = F.get(cuts.points, further - 1) <= F.col("_point")
+        rows = rows.withColumn(_SLICE, F.when(is_past, further).otherwise(passed))
+    return rows.drop("_point")

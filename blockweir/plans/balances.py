@@ -65,7 +65,7 @@ def address_balances(transfers: DataFrame, addresses: DataFrame | str) -> DataFr
         if not _ADDRESS.fullmatch(address):
             raise RefusedRequestError(f"{addresses!r} is not an address")
         transfers = transfers.where((F.col("from_address") == address) | (F.col("to_address") == address))
-        addresses = literal_table(transfers.sparkSession, [{"address": address}], "address string")
+        addresses = literal_table(transfers.sparkSession, [(address,)], "address string")
     return (
         addresses.select(F.lower("address").alias("address"))
         .distinct()

@@ -28,7 +28,7 @@ def index_status(manifest: DataFrame, history: Mapping[HistoryTable, DataFrame])
     listed = literal_table(
         manifest.sparkSession,
         (
-            {"address": contract.address, "event_name": event, "table_name": event_table_name(contract.contract_alias, event)}
+            (contract.address, event, event_table_name(contract.contract_alias, event))
             for contract in configuration_rows(manifest)
             for event in contract.event_names
         ),
@@ -72,7 +72,7 @@ def entity_lookup(history: Mapping[HistoryTable, DataFrame], ids: DataFrame | st
     """
     if isinstance(ids, str):
         spark = next(iter(history.values())).sparkSession
-        ids = literal_table(spark, [{"entity_id": ids}], "entity_id string")
+        ids = literal_table(spark, [(ids,)], "entity_id string")
     requests = _parsed_ids(ids)
     near_requests = in_blocks(*block_clusters(requests, BUCKET_BLOCKS))
     events = union_all(

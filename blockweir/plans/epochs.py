@@ -72,6 +72,24 @@ def epoch_boundaries(allocations: DataFrame, rewards: DataFrame) -> DataFrame:
     )
 
 
+def epoch_coverage(allocations: DataFrame, rewards: DataFrame) -> DataFrame:
+    """How far each observed range can be trusted.
+
+    The epoch truly ended somewhere in its ``uncertain_blocks``, after its last sighting. The range also
+    holds the blocks of ``absorbed_epochs`` that were never seen. An epoch ``is_out_of_order`` if it was
+    still reported after the next one had begun.
+    """
+    end, last_seen = F.col("end_block"), F.col("last_seen")
+    next_epoch = F.lead("epoch").over(Window.orderBy("epoch"))
+    return epoch_boundaries(allocations, rewards).select(
+        "epoch",
+        F.greatest(end - F.col("start_block") + 1, F.lit(0)).alias("blocks"),
+        F.greatest(end - last_seen, F.lit(0)).alias("uncertain_blocks"),
+        or_zero(next_epoch - F.col("epoch") - 1).alias("absorbed_epochs"),
+        (last_seen > end).alias("is_out_of_order"),
+    )
+
+
 def assign_epochs(events: DataFrame, epochs: DataFrame) -> DataFrame:
     """Each event once for every epoch whose range holds its block; events outside all ranges are dropped."""
     ranges = epochs.select("epoch", "start_block", "end_block")

@@ -1,9 +1,11 @@
 """The port queue: deployments that somebody paid to have served and that no indexer is serving."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.functions.amounts import negated, ratio, total, whole_units
+from blockweir.functions.amounts import negated, or_zero, ratio, total, whole_units
 from blockweir.operators.joins import lookup, with_key_in
 from blockweir.operators.running import running_total, with_running
 from blockweir.plans.allocations import open_allocations
@@ -12,6 +14,7 @@ from blockweir.sources.scratch import materialized
 
 # Whole units of net signal. Most of the queue is dust; above this it is a list that a person can read.
 SHORTLIST_THRESHOLD = 1000
+CURVE_THRESHOLDS = (0, 1, 10, 100, 1000, 10_000, 100_000)
 
 
 def queued_deployments(curation: DataFrame, allocations: DataFrame) -> DataFrame:
@@ -42,6 +45,24 @@ def queue_shortlist(curation: DataFrame, allocations: DataFrame, threshold: int
     return ranked.select("deployment_id", "queue_rank", *queue_figures()).orderBy("queue_rank")
 
 
+def queue_threshold_curve(
+    curation: DataFrame, allocations: DataFrame, thresholds: Sequence[int] = CURVE_THRESHOLDS
+) -> DataFrame:
+    """For each threshold: the entries it keeps, how many of them have one curator, and their share of the signal."""
+    signal = F.col("net_signal")
+
+    def figures(threshold: int) -> Column:
+        is_kept = whole_units(signal) > threshold
+        return F.struct(
+            F.lit(threshold).cast("long").alias("threshold"),
+            F.count_if(is_kept).alias("entries"),
+            F.count_if(is_kept & (F.col("curators") == 1)).alias("single_curator_entries"),
+            ratio(F.sum(or_zero(F.when(is_kept, signal))), F.sum(signal)).alias("signal_share"),
+        )
+
+    return queued_deployments(curation, allocations).select(F.inline(F.array(*map(figures, thresholds))))
+
+
 def queued_holdings(curation: DataFrame, allocations: DataFrame) -> DataFrame:
     """The positive holdings in queued deployments, as ``deployment_id``, ``curator`` and ``holding``."""
     holdings = curator_positions(curation).select("deployment_id", "curator", F.col("net_signal").alias("holding"))

@@ -64,7 +64,8 @@ def _state_changes(curation: DataFrame, allocations: DataFrame) -> DataFrame:
     first_closes = allocations.where(is_close()).groupBy("allocation_id").agg(F.min("block_number").alias("closed"))
     opened, closed = F.col("block_number"), F.col("closed")
     both_ends = F.array(
-        *(F.struct(block.alias("block_number"), F.lit(step).alias("open")) for block, step in ((opened, 1), (closed, -1)))
+        F.struct(opened.alias("block_number"), F.lit(1).alias("open")),
+        F.struct(closed.alias("block_number"), F.lit(-1).alias("open")),
     )
     service = (
         lookup(allocations.where(is_creation()), first_closes, "allocation_id")

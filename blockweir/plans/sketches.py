@@ -22,10 +22,6 @@ _HLL_BITS = 14
 # A quantile's rank is off by at most the population divided by this.
 _QUANTILE_ACCURACY = 10_000
 
-# With this many counters, an event count is off by at most 0.006% of all events.
-_TRACKED_DEPLOYMENTS = 49_152
-_MERGE_GROUPS = 256
-
 
 def approx_active_accounts(
     curation: DataFrame, allocations: DataFrame, escrow: DataFrame, transfers: DataFrame
@@ -64,7 +60,11 @@ def approx_signal_quantiles(
 
 
 def approx_busiest_deployments(tables: Sequence[DataFrame], limit: int = BUSIEST_DEPLOYMENTS) -> DataFrame:
-    """The ``limit`` deployments with the most events in ``tables``, and the exact number of all events."""
+    """The ``limit`` deployments with the most events in ``tables``, and the number of all events.
+
+    Each task already reduces its rows to one count per deployment, which is all that a sketch would do,
+    so these counts happen to be exact.
+    """
     events = union_all(table.select("deployment_id") for table in tables)
     total_events = events.agg(F.count("*")).scalar()
     counts = events.groupBy("deployment_id").agg(F.count("*").alias("events"))

@@ -15,33 +15,37 @@ from blockweir.operators.running import previous_value, running_total, with_runn
 from blockweir.plans.allocations import is_close, is_creation, is_resize
 from blockweir.plans.curation import is_mint, signal_change
 from blockweir.sources.feed import Feed
-from blockweir.sources.inputs import literal_table
 from blockweir.sources.schemas import ALLOCATIONS, CURATION, FEES, REWARDS, HistoryTable
 
 
 def overflow_audit(history: Mapping[HistoryTable, DataFrame]) -> DataFrame:
     """For every 256-bit column, even an empty one: its values, those of 10^38 or more, and the greatest."""
-    spark = next(iter(history.values())).sparkSession
-    every_column = literal_table(
-        spark,
-        ({"history_table": table.name, "column_name": name} for table in history for name in table.uint256_columns),
-        "history_table string, column_name string",
-    )
-    values = [
-        _tagged(rows, table).unpivot("history_table", table.uint256_columns, "column_name", "value")
+
+    def profile(table: HistoryTable, name: str) -> Column:
+        labels = F.lit(table.name).alias("history_table"), F.lit(name).alias("column_name")
+        return F.struct(*labels, *_value_counts(F.col(name)), uint256.numeric_max(F.col(name)).alias("max_value"))
+
+    return union_all(
+        rows.select(F.inline(F.array(*(profile(table, name) for name in table.uint256_columns))))
         for table, rows in history.items()
-    ]
-    profile = _value_profile(F.col("value"))
-    return union_all([every_column, *values]).groupBy(every_column.columns).agg(*profile).drop("min_value", "total")
+    )
 
 
 def exact_uint256_totals(feed: Feed) -> DataFrame:
-    """For every 256-bit parameter of the accepted logs: counts, extremes and a sum that never rounds."""
-    values = decoded_parameters(accepted_logs(feed), F.col("abi_type") == "uint256")
-    return values.groupBy("table_name", "param_name").agg(*_value_profile(F.col("param_value")))
+    """For every 256-bit parameter of the accepted logs: counts, extremes and the exact sum."""
+    values = decoded_parameters(accepted_logs(feed), feed.catalog, lambda parameter: parameter.abi_type == "uint256")
+    text = F.col("param_value")
+    return values.groupBy("table_name", "param_name").agg(
+        *_value_counts(text),
+        uint256.numeric_min(text).alias("min_value"),
+        uint256.numeric_max(text).alias("max_value"),
+        uint256.exact_sum(text).alias("total"),
+    )
 
 
-def event_invariant_audit(allocations: DataFrame, rewards: DataFrame, fees: DataFrame, curation: DataFrame) -> DataFrame:
+def event_invariant_audit(
+    allocations: DataFrame, rewards: DataFrame, fees: DataFrame, curation: DataFrame
+) -> DataFrame:
     """One row per event and ``rule`` that it breaks, with the allocation or deployment as ``subject``.
 
     - ``no_creation``: a resize, close, reward or fee of an allocation that was never created.
@@ -88,14 +92,8 @@ def _tagged(rows: DataFrame, table: HistoryTable) -> DataFrame:
     return rows.withColumn("history_table", F.lit(table.name))
 
 
-def _value_profile(text: Column) -> list[Column]:
-    return [
-        F.count(text).alias("n_values"),
-        F.count_if(uint256.exceeds_amount(text)).alias("n_overflow"),
-        uint256.numeric_min(text).alias("min_value"),
-        uint256.numeric_max(text).alias("max_value"),
-        uint256.exact_sum(text).alias("total"),
-    ]
+def _value_counts(text: Column) -> list[Column]:
+    return [F.count(text).alias("n_values"), F.count_if(uint256.exceeds_amount(text)).alias("n_overflow")]
 
 
 def _breaches(events: DataFrame, subject: str, **rules: Column) -> DataFrame:

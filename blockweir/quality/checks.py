@@ -16,7 +16,6 @@ from blockweir.functions.amounts import whole_units
 from blockweir.plans.allocations import open_allocations
 from blockweir.plans.curation import deployment_signal
 from blockweir.plans.queue import SHORTLIST_THRESHOLD, queued_deployments
-from blockweir.session import concurrently
 from blockweir.sources.dataset import Dataset
 from blockweir.sources.inputs import literal_table
 
@@ -70,21 +69,14 @@ def run_checks(spark: SparkSession, checks: Mapping[str, Check], pins: Traversab
     a lost column and a missing file all show as failures; their cause is logged.
     """
 
-    def compare(name: str) -> list[dict]:
+    def compare(name: str) -> list[tuple]:
         expected = _attempt(name, lambda: _only_row(json.loads((pins / f"{name}.json").read_text())))
         actual = _attempt(name, lambda: measure(checks[name]))
-        return [
-            {
-                "check_name": name,
-                "measure": figure,
-                "actual": actual.get(figure),
-                "expected": expected.get(figure),
-                "passed": figure in actual and figure in expected and actual[figure] == expected[figure],
-            }
-            for figure in {**actual, **expected} or ["unavailable"]
-        ]
-
-    outcomes = [row for rows in concurrently(spark, compare, checks) for row in rows]
+        agreed = dict(actual.items() & expected.items())
+        figures = list({**actual, **expected}) or ["unavailable"]
+        return [(name, figure, actual.get(figure), expected.get(figure), figure in agreed) for figure in figures]
+
+    outcomes = [row for name in checks for row in compare(name)]
     schema = "check_name string, measure string, actual bigint, expected bigint, passed boolean"
     return literal_table(spark, outcomes, schema)
 

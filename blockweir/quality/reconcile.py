@@ -4,14 +4,14 @@ The two are never equally far along, so every comparison stops at the highest bl
 reached. The peer's ids come in any letter case, and its pages repeat entities in several versions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.functions import uint256
 from blockweir.functions.amounts import ratio
 from blockweir.functions.events import is_event, payment_id, window_start
 from blockweir.operators.combine import union_all
-from blockweir.plans.allocations import unclosed_creations
+from blockweir.plans.allocations import is_close, is_creation, unclosed_creations
 from blockweir.plans.epochs import epoch_observations
 from blockweir.plans.escrow import PAYMENTS
 from blockweir.sources.blocks import FETCH_WINDOW_BLOCKS
@@ -88,6 +88,34 @@ def peer_payment_diff(escrow: DataFrame, peer: DataFrame) -> DataFrame:
     )
 
 
+def peer_allocation_diff(allocations: DataFrame, peer: DataFrame) -> DataFrame:
+    """The very allocations that are ``only_ours``, ``only_theirs``, or differ in ``status`` or ``closed_block``."""
+    bound = F.lit(common_block(peer, allocations))
+    block, peer_close = F.col("block_number"), F.col("closed_block")
+    ours = allocations.where(block <= bound).select(
+        "allocation_id", is_creation().alias("is_ours"), F.when(is_close(), block).alias("our_close")
+    )
+    theirs = peer.where((block <= bound) & (F.col("entity_type") == "Allocation")).select(
+        F.lower("entity_id").alias("allocation_id"),
+        F.lit(True).alias("is_theirs"),
+        F.when(peer_close <= bound, peer_close).alias("their_close"),
+    )
+    we_have, they_have = (F.count_if(name) > 0 for name in ("is_ours", "is_theirs"))
+    our_close, their_close = F.min("our_close"), F.min("their_close")
+    issue = (
+        F.when(~they_have, F.when(we_have, "only_ours"))
+        .when(~we_have, "only_theirs")
+        .when(our_close.isNull() != their_close.isNull(), "status")
+        .when(our_close != their_close, "closed_block")
+    )
+    return (
+        union_all([ours, theirs])
+        .groupBy("allocation_id")
+        .agg(issue.alias("issue"), our_close.alias("our_closed_block"), their_close.alias("their_closed_block"))
+        .dropna(subset=["issue"])
+    )
+
+
 def _payments(escrow: DataFrame, peer: DataFrame) -> DataFrame:
     """The payment rows of both sides in one shape, up to their common block."""
     ours = escrow.select("event_name", payment_id(), "block_number", "tokens", F.lit(True))
@@ -97,5 +125,5 @@ def _payments(escrow: DataFrame, peer: DataFrame) -> DataFrame:
 
 
 def _with_gap(counts: DataFrame) -> DataFrame:
-    gap: Column = F.col("ours") - F.col("theirs")
+    gap = F.col("ours") - F.col("theirs")
     return counts.withColumns({"gap": gap, "relative_gap": ratio(gap, F.col("theirs"))})

@@ -22,7 +22,7 @@ def signed_net_flow(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def whole_units(spark: SparkSession, source: Source) -> DataFrame:
-    """The amounts of every curation event in whole units, rounded as the queue rounds them."""
+    """The amounts of every curation event in whole units, rounded as in the queue."""
     rounded = [amounts.whole_units(F.col(name)).alias(f"{name}_whole") for name in ("tokens", "signal")]
     return Dataset.of(spark, source).curation.select(*POSITION, *rounded)
 
@@ -50,7 +50,9 @@ def indexer_funding_hops(spark: SparkSession, source: Source) -> DataFrame:
     return curators.indexer_funding_hops(data.transfers, data.allocations, data.curation)
 
 
-def similar_curators(spark: SparkSession, source: Source, threshold: float = curators.SIMILARITY_THRESHOLD) -> DataFrame:
+def similar_curators(
+    spark: SparkSession, source: Source, threshold: float = curators.SIMILARITY_THRESHOLD
+) -> DataFrame:
     """Pairs of curators that signal nearly the same deployments."""
     return curators.similar_curators(Dataset.of(spark, source).curation, threshold)
 

@@ -15,6 +15,12 @@ def epoch_boundaries(spark: SparkSession, source: Source) -> DataFrame:
     return epochs.epoch_boundaries(data.allocations, data.rewards)
 
 
+def epoch_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """How far the observed range of each epoch can be trusted."""
+    data = Dataset.of(spark, source)
+    return epochs.epoch_coverage(data.allocations, data.rewards)
+
+
 def epoch_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Rewards, query fees and net curation flow of every observed epoch."""
     data = Dataset.of(spark, source)

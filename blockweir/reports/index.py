@@ -26,7 +26,7 @@ def event_table_scan(
     to_block: int = LAST_POSSIBLE_BLOCK,
 ) -> DataFrame:
     """One event table, with the entity id of each row."""
-    return Dataset.of(spark, source).event_table(table, BlockRange(from_block, to_block))
+    return Dataset.of(spark, source).event_table(table, BlockRange(from_block, to_block), check_every_file=True)
 
 
 def hot_sealed_union(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,7 +35,9 @@ def hot_sealed_union(spark: SparkSession, source: Source) -> DataFrame:
     return LiveDataset.of(spark, source).curation.select(*POSITION, *columns)
 
 
-def recent_rows(spark: SparkSession, source: Source, table: str | None = None, limit: int = browse.RECENT_ROWS) -> DataFrame:
+def recent_rows(
+    spark: SparkSession, source: Source, table: str | None = None, limit: int = browse.RECENT_ROWS
+) -> DataFrame:
     """The newest rows of an event table across tip and history; by default, of each escrow event."""
     data = LiveDataset.of(spark, source)
     if table is not None:
@@ -61,7 +63,9 @@ def approx_active_accounts(spark: SparkSession, source: Source) -> DataFrame:
     return sketches.approx_active_accounts(data.curation, data.allocations, data.escrow, data.transfers)
 
 
-def approx_busiest_deployments(spark: SparkSession, source: Source, limit: int = sketches.BUSIEST_DEPLOYMENTS) -> DataFrame:
+def approx_busiest_deployments(
+    spark: SparkSession, source: Source, limit: int = sketches.BUSIEST_DEPLOYMENTS
+) -> DataFrame:
     """The deployments that dominate the volume of events."""
     data = Dataset.of(spark, source)
     return sketches.approx_busiest_deployments([data.curation, data.allocations, data.rewards, data.fees], limit)

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockweir.functions.amounts import amounts_as_text
 from blockweir.functions.events import LOG_KEY, POSITION
-from blockweir.ingest import decoding, routing
+from blockweir.ingest import decoding, quarantine, routing
 from blockweir.ingest.event_store import EventStore
 from blockweir.ingest.event_tables import event_listing, joined_values
 from blockweir.ingest.history_store import HistoryStore
-from blockweir.ingest.quarantine import quarantine_rejects, quarantine_table
 from blockweir.ingest.reorg import UnfinalisedTip, with_remined_block
 from blockweir.ingest.windowed_backfill import WindowedBackfill
 from blockweir.sources.blocks import FETCH_WINDOW_BLOCKS
@@ -48,9 +47,14 @@ def decode_dynamic_bytes(spark: SparkSession, source: Source) -> DataFrame:
 
 def log_rejects(spark: SparkSession, source: Source, quarantine_path: str | None = None) -> DataFrame:
     """The listed logs that cannot be stored, each with its reason, as written to a quarantine table."""
-    quarantine = quarantine_table(spark, quarantine_path or scratch_path(spark, "quarantine"))
-    quarantine_rejects(Dataset.of(spark, source).feed, quarantine)
-    return quarantine.read().select(*LOG_KEY, "table_name", "tx_hash", "reason")
+    table = quarantine.quarantine_table(spark, quarantine_path or scratch_path(spark, "quarantine"))
+    quarantine.quarantine_rejects(Dataset.of(spark, source).feed, table)
+    return table.read().select(*LOG_KEY, "table_name", "tx_hash", "reason")
+
+
+def refetch_plan(spark: SparkSession, source: Source, window_blocks: int = FETCH_WINDOW_BLOCKS) -> DataFrame:
+    """The block ranges that the fetcher should ask for again."""
+    return quarantine.refetch_plan(quarantine.rejected_logs(Dataset.of(spark, source).feed), window_blocks)
 
 
 def backfill_event_tables(spark: SparkSession, source: Source) -> DataFrame:

@@ -64,6 +64,12 @@ def reconcile_counts(spark: SparkSession, source: Source) -> DataFrame:
     return reconcile.reconcile_counts(data.escrow, data.peer)
 
 
+def peer_allocation_diff(spark: SparkSession, source: Source) -> DataFrame:
+    """The very allocations on which a second index disagrees."""
+    data = Dataset.of(spark, source)
+    return reconcile.peer_allocation_diff(data.allocations, data.peer)
+
+
 def peer_payment_diff(spark: SparkSession, source: Source) -> DataFrame:
     """The very payments on which a second index disagrees."""
     data = Dataset.of(spark, source)

@@ -23,6 +23,12 @@ def port_queue_threshold(spark: SparkSession, source: Source, threshold: int = q
     return queue.queue_shortlist(data.curation, data.allocations, threshold)
 
 
+def queue_threshold_curve(spark: SparkSession, source: Source) -> DataFrame:
+    """How long the shortlist is, and how much of the queued signal it holds, at each power of ten."""
+    data = Dataset.of(spark, source)
+    return queue.queue_threshold_curve(data.curation, data.allocations)
+
+
 def port_queue_from_logs(
     spark: SparkSession, source: Source, threshold: int | None = None, quarantine_path: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ SELECT block_number,
        receiver,
        event_name,
        (
-           sum(tokens::HUGEINT * CASE WHEN event_name = 'Deposit' THEN 1 WHEN event_name LIKE '%Thaw' THEN 0 ELSE -1 END)
+           sum(tokens::HUGEINT * if(event_name = 'Deposit', 1, if(event_name LIKE '%Thaw', 0, -1)))
            OVER account
        )::VARCHAR AS balance,
        coalesce(

@@ -10,7 +10,8 @@ WITH judged AS (
            event_name = 'AllocationResized' AND old_tokens <> lag(
                if(event_name IN ('AllocationCreated', 'AllocationResized'), tokens, NULL) IGNORE NULLS
            ) OVER life AS resize_break,
-           tokens_rewards::HUGEINT - tokens_indexer_rewards::HUGEINT <> tokens_delegation_rewards::HUGEINT AS reward_split,
+           tokens_rewards::HUGEINT - tokens_indexer_rewards::HUGEINT
+               <> tokens_delegation_rewards::HUGEINT AS reward_split,
            event_name = 'Burned'
                AND sum(if(event_name = 'Burned', -1, 1) * signal::HUGEINT) OVER holding < 0 AS overdrawn_burn
     FROM {{all_history}}

@@ -1,6 +1,7 @@
 WITH wide_columns (history_table, names) AS (
     VALUES ('allocation_events', ['tokens', 'old_tokens', 'current_epoch']),
-           ('reward_events', ['tokens_rewards', 'tokens_indexer_rewards', 'tokens_delegation_rewards', 'current_epoch']),
+           ('reward_events',
+            ['tokens_rewards', 'tokens_indexer_rewards', 'tokens_delegation_rewards', 'current_epoch']),
            ('fee_events', ['tokens_collected', 'tokens_curators']),
            ('curation_events', ['tokens', 'signal', 'curation_tax']),
            ('dispute_events',

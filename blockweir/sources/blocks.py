@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.functions.basics import any_of
 from blockweir.functions.events import window_start
 
 LAST_POSSIBLE_BLOCK = 2**63 - 1
@@ -25,6 +24,10 @@ class BlockRange:
     def middle(self) -> int:
         return (self.first + self.last) // 2
 
+    def as_sql(self, column: str = "block_number", unit: int = 1) -> str:
+        """The range as a condition on a column that counts blocks in steps of ``unit``."""
+        return f"{column} >= {self.first // unit} AND {column} <= {self.last // unit}"
+
     def overlaps(self, other: "BlockRange") -> bool:
         """Whether the two ranges have a block in common."""
         return max(self.first, other.first) <= min(self.last, other.last)
@@ -45,7 +48,7 @@ def in_blocks(*ranges: BlockRange) -> Column:
     """Whether a row lies in any of ``ranges``, as a filter that reaches the Parquet scan."""
     if ALL_BLOCKS in ranges:
         return F.lit(True)
-    return any_of([F.col("block_number").between(blocks.first, blocks.last) for blocks in ranges])
+    return F.expr(" OR ".join(blocks.as_sql() for blocks in ranges))
 
 
 def block_span(rows: DataFrame) -> BlockRange:

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -119,20 +119,8 @@ class Catalog:
 
     def write(self, spark: SparkSession, folder: str) -> None:
         """Store the two tables that ``read`` takes. Neither may exist yet."""
-        manifest = [
-            {"contract_alias": c.alias, "address": c.address, "start_block": c.start_block, "event_names": c.allowlist}
-            for c in self.contracts
-        ]
-        events = [
-            {
-                "contract_alias": event.contract_alias,
-                "event_name": event.name,
-                "topic0": event.topic0,
-                "inputs": [(p.name, p.abi_type, p.is_indexed) for p in event.parameters],
-            }
-            for contract in self.contracts
-            for event in contract.declared
-        ]
+        manifest = [(c.alias, c.address, c.start_block, c.allowlist) for c in self.contracts]
+        events = [astuple(event) for contract in self.contracts for event in contract.declared]
         for name, rows in (("contract_manifest", manifest), ("abi_events", events)):
             literal_table(spark, rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
 

@@ -52,13 +52,13 @@ class Dataset:
         """The names that ``event_table`` accepts."""
         return list(HISTORY_OF_EVENT_TABLE)
 
-    def event_table(self, name: str, blocks: BlockRange = ALL_BLOCKS) -> DataFrame:
+    def event_table(self, name: str, blocks: BlockRange = ALL_BLOCKS, check_every_file: bool = False) -> DataFrame:
         """The rows of one event: ``entity_id``, the envelope and only its own parameters."""
         if name not in HISTORY_OF_EVENT_TABLE:
             raise RefusedRequestError(f"the sealed history has no event table {name!r}")
         table = HISTORY_OF_EVENT_TABLE[name]
         event = table.event_tables[name]
-        rows = self.history(table, check_every_file=True).where(is_event(event) & in_blocks(blocks))
+        rows = self.history(table, check_every_file).where(is_event(event) & in_blocks(blocks))
         return rows.select(entity_id().alias("entity_id"), *ENVELOPE, *table.events[event])
 
     @cached_property

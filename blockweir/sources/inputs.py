@@ -1,14 +1,13 @@
 """Reading input tables with their declared schemas."""
 
-from collections.abc import Iterable, Mapping
-from typing import Any
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from blockweir.errors import SchemaDriftError
 from blockweir.sources.files import Folder
@@ -17,19 +16,22 @@ from blockweir.sources.schemas import SCHEMAS
 # The checks that have passed, with the table's modification time, so that none is repeated for nothing.
 _verified: set[tuple[str, int, bool]] = set()
 
+_ABSENT = -(2**31)
+
 
 def read_input(spark: SparkSession, folder: str, name: str, check_every_file: bool = False) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, which may be one file or a folder of them.
 
-    Spark would silently read a missing column as nulls, so the stored schema is compared first: that of
-    one file, or with ``check_every_file`` the merged schema of all.
+    Spark would silently read a missing column as nulls, so the schema of one file is compared first. With
+    ``check_every_file``, so is the merged schema of all, and the scan fails at a file that lacks a column.
     """
-    path = f"{folder}/{name}.parquet"
+    path, schema = f"{folder}/{name}.parquet", SCHEMAS[name]
     check = path, Folder(spark, folder).modified_at(f"{name}.parquet"), check_every_file
     if check not in _verified:
-        require_schema(path, _stored_schema(spark, path, check_every_file) or SCHEMAS[name], SCHEMAS[name])
+        require_schema(path, _stored_schema(spark, path, check_every_file) or schema, schema)
         _verified.add(check)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = _guarded_scan(spark, path, schema) if check_every_file else spark.read.schema(schema).parquet(path)
+    return rows.selectExpr(*schema.names)
 
 
 def follow_input(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,10 +53,22 @@ def require_schema(subject: str, found: StructType, declared: StructType) -> Non
         )
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str | StructType) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows of configuration as part of the query plan itself, so that no Python worker is started."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _guarded_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Give an absent column a default that no event has, which tells it from a column of nulls."""
+    defaults = {field.name: f"CAST({_ABSENT} AS {field.dataType.simpleString()})" for field in schema}
+    marked = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": defaults[f.name]}) for f in schema]
+    absent = " ".join(f"WHEN {name} = {default} THEN '{name}'" for name, default in defaults.items())
+    complaint = f"_metadata.file_path || ' has drifted: it lacks ' || CASE {absent} END"
+    rows = spark.read.schema(StructType(marked)).parquet(path)
+    guarded = rows.where(f"assert_true(CASE {absent} END IS NULL, {complaint}) IS NULL")
+    return guarded.select(*(guarded[name].alias(name, metadata={"checked": True}) for name in defaults))
 
 
 def _stored_schema(spark: SparkSession, path: str, merged: bool) -> StructType | None:

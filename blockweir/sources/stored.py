@@ -9,7 +9,7 @@ overwritten or removed. A table has one writer at a time.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import Any, Self
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructType
 
 from blockweir.errors import ConfigurationError
-from blockweir.functions.basics import any_of, floor_div
-from blockweir.sources.blocks import ALL_BLOCKS, FETCH_WINDOW_BLOCKS, NO_BLOCKS, BlockRange, in_blocks
+from blockweir.sources.blocks import ALL_BLOCKS, FETCH_WINDOW_BLOCKS, NO_BLOCKS, BlockRange
 from blockweir.sources.files import Folder
 from blockweir.sources.inputs import literal_table, require_schema
 from blockweir.sources.schemas import LONG, TEXT, struct
@@ -65,19 +64,6 @@ class StoredTable:
         self._layout = layout
         self._versions = Folder(spark, f"{path}/_versions")
 
-    @staticmethod
-    def exists(spark: SparkSession, path: str) -> bool:
-        """Whether a table has been written at ``path``."""
-        return _newest_record(Folder(spark, f"{path}/_versions")) is not None
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Self:
-        """An existing table, with the schema that it was written with."""
-        record = _newest_record(Folder(spark, f"{path}/_versions"))
-        if record is None:
-            raise ConfigurationError(f"there is no table at {path}")
-        return cls(spark, path, StructType.fromJson(record["schema"]), **record["layout"])
-
     def version(self) -> int:
         """The number of writes so far."""
         return self._current().number
@@ -132,14 +118,11 @@ class BlockTable(StoredTable):
         ranges = ranges or (ALL_BLOCKS,)
         parts = [part for part in self._current().parts if any(map(part.blocks.overlaps, ranges))]
         rows = self._scan(parts, **{BUCKET: LONG})
-        trimmed = [(F.col(_PART) == part.name) & in_blocks(part.blocks) for part in parts if part.is_trimmed]
-        if trimmed:
-            whole = F.col(_PART).isin([part.name for part in parts if not part.is_trimmed])
-            rows = rows.where(any_of([whole, *trimmed]))
+        if any(part.is_trimmed for part in parts):
+            rows = rows.where(" OR ".join(f"{_PART} = '{part.name}' AND {part.blocks.as_sql()}" for part in parts))
         if ALL_BLOCKS not in ranges:
-            size = self.bucket_blocks
-            in_buckets = any_of([F.col(BUCKET).between(r.first // size, r.last // size) for r in ranges])
-            rows = rows.where(in_buckets & in_blocks(*ranges))
+            # A filter on blocks alone would not skip partition folders.
+            rows = rows.where(" OR ".join(f"{r.as_sql(BUCKET, self.bucket_blocks)} AND {r.as_sql()}" for r in ranges))
         return rows.drop(_PART, BUCKET)
 
     def create(self) -> None:
@@ -178,8 +161,7 @@ class BlockTable(StoredTable):
     def _write(self, rows: DataFrame, base: _Version, blocks: BlockRange) -> _Part:
         require_schema(f"the input for {self.path}", rows.schema, self.schema)
         part = self._new_part(base, blocks)
-        bucketed = rows.withColumn(BUCKET, floor_div(F.col("block_number"), self.bucket_blocks))
-        bucketed.sortWithinPartitions(BUCKET, "block_number").write.parquet(self._folder(part), partitionBy=BUCKET)
+        _with_bucket(rows, self.bucket_blocks).write.parquet(self._folder(part), partitionBy=BUCKET)
         return part
 
 
@@ -207,13 +189,17 @@ class KeyedTable(StoredTable):
         parts = [*base.parts, self._write(changes, base)]
         self._publish(base, parts, notes)
         if len(parts) >= MAX_KEYED_PARTS:
-            self.replace(self.read())
+            self.compact()
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the whole table."""
         base = self._current()
         self._publish(base, [self._write(rows, base)], notes)
 
+    def compact(self) -> None:
+        """Rewrite the table as one part."""
+        self.replace(self.read())
+
     def _write(self, rows: DataFrame, base: _Version) -> _Part:
         require_schema(f"the input for {self.path}", rows.drop(DELETED).schema, self.schema)
         part = self._new_part(base)
@@ -222,10 +208,27 @@ class KeyedTable(StoredTable):
         return part
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written at ``path``."""
+    return _newest_record(Folder(spark, f"{path}/_versions")) is not None
+
+
+def open_table(spark: SparkSession, path: str) -> BlockTable | KeyedTable:
+    """An existing table, with the schema that it was written with."""
+    record = _newest_record(Folder(spark, f"{path}/_versions"))
+    if record is None:
+        raise ConfigurationError(f"there is no table at {path}")
+    kind = KeyedTable if "keys" in record["layout"] else BlockTable
+    return kind(spark, path, StructType.fromJson(record["schema"]), **record["layout"])
+
+
 def clustered(rows: DataFrame, bucket_blocks: int, *columns: str) -> DataFrame:
     """Bring the rows of each block bucket together. Spark splits a bucket that is too large for one task."""
-    bucketed = rows.withColumn(BUCKET, floor_div(F.col("block_number"), bucket_blocks))
-    return bucketed.hint("rebalance", *columns, BUCKET).drop(BUCKET)
+    return _with_bucket(rows, bucket_blocks).hint("rebalance", *columns, BUCKET).drop(BUCKET)
+
+
+def _with_bucket(rows: DataFrame, bucket_blocks: int) -> DataFrame:
+    return rows.selectExpr("*", f"block_number DIV {bucket_blocks} AS {BUCKET}")
 
 
 def _outside(parts: Sequence[_Part], blocks: BlockRange) -> list[_Part]:

@@ -31,7 +31,7 @@ def follow_dispute_outcomes(disputes: DataFrame, folder: str, interval: str | No
 
 def _changes(outcomes: DataFrame) -> DataFrame:
     """Each new outcome, and for a decided one also the deletion of its undecided row, which wins."""
-    is_decided = F.col("resolution").isNotNull()
-    changes = outcomes.withColumn(DELETED, F.explode(F.when(is_decided, F.lit([False, True])).otherwise(F.lit([False]))))
+    flags = F.when(F.col("resolution").isNull(), F.lit([False])).otherwise(F.lit([False, True]))
+    changes = outcomes.withColumn(DELETED, F.explode(flags))
     keyed = changes.withColumn("resolution", F.when(~F.col(DELETED), F.col("resolution")))
     return top_per_key(keyed, _KEY, [F.desc(DELETED)], 1, "_rank").drop("_rank")

@@ -31,7 +31,6 @@ def follow_logs(logs: DataFrame, open_headers: OpenHeaders, store: EventStore, i
     Repeats are recognised against the stored tables rather than in streaming state. So state does not
     grow, a replay may come at any time, and logs that a backfill has stored are recognised too.
     """
-    store.create_tables()
     batches = writer(logs, f"{store.folder}/ingest", interval)
     return LiveView(batches.foreachBatch(lambda batch, _: store.add_new(batch, open_headers())).start(), store.events)
 

@@ -12,7 +12,9 @@ from blockweir.streaming.runtime import LiveView, fold_batch, writer
 from blockweir.streaming.views import signal_increments, sum_by_deployment
 
 
-def follow_port_queue(curation: DataFrame, allocations: DataFrame, folder: str, interval: str | None = None) -> LiveView:
+def follow_port_queue(
+    curation: DataFrame, allocations: DataFrame, folder: str, interval: str | None = None
+) -> LiveView:
     """Keep the queue current, adding deployments that lose their indexers and removing those that gain one.
 
     Each event becomes an increment of its deployment's figures. A batch adds its increments to the stored

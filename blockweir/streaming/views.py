@@ -45,7 +45,9 @@ def signal_increments(curation: DataFrame) -> DataFrame:
     A curator counts 1 the first time it is seen on a deployment. That keeps one small state entry per
     pair, spread over the cluster, instead of one ever-growing set for a popular deployment.
     """
-    amounts = curation.select("deployment_id", signal_change().alias("net_signal"), tokens_paid().alias("grt_signalled"))
+    amounts = curation.select(
+        "deployment_id", signal_change().alias("net_signal"), tokens_paid().alias("grt_signalled")
+    )
     newcomers = curation.where(is_mint()).select("deployment_id", "curator").dropDuplicates()
     return union_all([amounts, newcomers.select("deployment_id", F.lit(1).alias("curators"))])
 
