@@ -5,7 +5,7 @@ from functools import partial
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from blockweir.cli.common import (
     FAILED,
@@ -26,9 +26,9 @@ from blockweir.ingest.windowed_backfill import WINDOWS_PER_STEP, WindowedBackfil
 from blockweir.sources.blocks import FETCH_WINDOW_BLOCKS, LAST_POSSIBLE_BLOCK
 from blockweir.sources.catalog import Catalog
 from blockweir.sources.dataset import Dataset
-from blockweir.sources.inputs import follow_input, read_input
+from blockweir.sources.inputs import FILES_PER_BATCH, follow_input, read_input
 from blockweir.sources.project import catalog_changes, load_project
-from blockweir.sources.stored import open_table
+from blockweir.sources.stored import BlockTable, open_table
 from blockweir.streaming.disputes import follow_dispute_outcomes
 from blockweir.streaming.epochs import follow_epoch_totals
 from blockweir.streaming.ingest import follow_fetch_lag, follow_logs
@@ -75,7 +75,7 @@ def add_commands(commands: Any) -> None:
     parser = add_command(commands, follow, *folders)
     parser.add_argument("job", choices=["logs", "fetch_lag", *LIVE_VIEWS])
     parser.add_argument("--interval", help="such as '30 seconds'; without it the job stops when it has caught up")
-    parser.add_argument("--files-per-batch", type=int, metavar="N")
+    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
 
     add_command(commands, import_history, *folders)
     parser = add_command(commands, seal, *folders)
@@ -84,8 +84,8 @@ def add_commands(commands: Any) -> None:
     add_command(commands, roll_back, *folders, block_options, output_options)
     add_command(commands, merge_allocations, *folders, output_options)
 
-    for handler, options in ((show, [output_options]), (compact, [])):
-        add_command(commands, handler, *options).add_argument("table", help="the folder of a stored table")
+    for handler, options in ((show, output_options), (compact, block_options)):
+        add_command(commands, handler, options).add_argument("table", help="the folder of a stored table")
 
 
 def catalog(spark: SparkSession, args: Namespace) -> int:
@@ -128,7 +128,7 @@ def allow(spark: SparkSession, args: Namespace) -> None:
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Follow arriving files, and keep the event tables or a live view current."""
 
-    def stream(table: str):
+    def stream(table: str) -> DataFrame:
         return follow_input(spark, f"{args.data}/{table}.parquet", table, args.files_per_batch)
 
     open_headers = partial(read_input, spark, args.data, "block_headers")
@@ -183,7 +183,10 @@ def show(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a stored table into few files, and list the folders that it no longer uses."""
+    """Rewrite a stored table, or a range of its blocks, into few files, and list the folders it no longer uses."""
     table = open_table(spark, args.table)
-    table.compact()
+    if isinstance(table, BlockTable):
+        table.compact(chosen_blocks(args))
+    else:
+        table.compact()
     print("\n".join(table.unused_folders()))

@@ -11,7 +11,7 @@ from blockweir.ingest.quarantine import QUARANTINE, decode_or_quarantine, quaran
 from blockweir.ingest.staging import DESTINATION, Staging
 from blockweir.operators.combine import union_all
 from blockweir.session import concurrently
-from blockweir.sources.blocks import ALL_BLOCKS, NO_BLOCKS, BlockRange, block_clusters, block_span
+from blockweir.sources.blocks import ALL_BLOCKS, NO_BLOCKS, BlockRange, block_clusters, block_span, spanning
 from blockweir.sources.catalog import Catalog, Event, configuration_rows
 from blockweir.sources.feed import Feed
 from blockweir.sources.inputs import literal_table
@@ -94,7 +94,6 @@ class EventStore:
     def _add_new(self, feed: Feed) -> None:
         # Stored keys are read only around the delivered blocks, so one ancient replay stays cheap.
         ranges = block_clusters(feed.logs, self._bucket_blocks)
-        span = BlockRange(ranges[0].first, ranges[-1].last)
         names = _destinations(feed.catalog)
 
         def stored_keys(name: str) -> DataFrame:
@@ -110,7 +109,7 @@ class EventStore:
                 if rows is None:
                     self.table(name).create()
                 else:
-                    self.table(name).append(self._typed(rows, name), span)
+                    self.table(name).append(self._typed(rows, name), spanning(ranges))
 
             concurrently(self.spark, store, names)
 

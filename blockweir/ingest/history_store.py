@@ -9,11 +9,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from blockweir.errors import ConfigurationError
 from blockweir.functions.amounts import amount, total
 from blockweir.functions.events import POSITION, window_start
 from blockweir.ingest.staging import DESTINATION, Staging
 from blockweir.ingest.tip import as_history_rows, decoded_for
 from blockweir.operators.combine import union_all
+from blockweir.operators.running import running_total, with_running
 from blockweir.session import concurrently
 from blockweir.sources.blocks import LAST_POSSIBLE_BLOCK, BlockRange, block_clusters
 from blockweir.sources.catalog import Catalog
@@ -22,7 +24,7 @@ from blockweir.sources.schemas import HISTORY_TABLES, HistoryTable
 from blockweir.sources.scratch import scratch_folder, scratch_path
 from blockweir.sources.stored import BUCKET_BLOCKS, BlockTable
 
-_NOTHING_SEALED = {"sealed_block": -1, "last_seq": -1}
+_NOTHING_SEALED = {"sealed_block": -1, "last_seq": -1, "is_imported": False}
 
 
 class HistoryStore:
@@ -41,29 +43,19 @@ class HistoryStore:
         return {table: self._notes(table)["sealed_block"] for table in self.tables}
 
     def import_history(self, history: Mapping[HistoryTable, DataFrame]) -> None:
-        """Copy in existing history. A table that is already stored is left as it is."""
-
-        def copy(table: HistoryTable) -> None:
-            rows, stored = history[table], self.tables[table]
-            task, bucket = F.col("task"), window_start(self._bucket_blocks)
-            profile = rows.withColumn("task", F.spark_partition_id()).agg(
-                F.max("block_number").alias("sealed_block"),
-                F.max("seq").alias("last_seq"),
-                F.approx_count_distinct(F.xxhash64(task, bucket)).alias("files"),
-                (F.approx_count_distinct(task) + F.approx_count_distinct(bucket)).alias("fewest_files"),
-            )
-            sealed_block, last_seq, files, fewest_files = profile.fillna(_NOTHING_SEALED).first()
-            # History usually lies in rough block order, and is then copied without a shuffle.
-            arranged = rows if files <= 2 * fewest_files else stored.clustered(rows)
-            stored.append(arranged, BlockRange(last=sealed_block), {"sealed_block": sealed_block, "last_seq": last_seq})
-
-        concurrently(self.spark, copy, [table for table in history if not self.tables[table].version()])
+        """Copy in existing history, before anything is sealed. A table that was imported before is skipped."""
+        new = [table for table in history if not self._notes(table)["is_imported"]]
+        for table in new:
+            if self._notes(table) != _NOTHING_SEALED:
+                raise ConfigurationError(f"{self.tables[table].path} already has sealed events; import comes first")
+        concurrently(self.spark, lambda table: self._copy(history[table], self.tables[table]), new)
 
     def seal(self, feed: Feed, through_block: int = LAST_POSSIBLE_BLOCK) -> None:
         """Append each table's tip, up to ``through_block`` if later blocks may still be reorganised."""
         tips = {table: BlockRange(sealed + 1, through_block) for table, sealed in self.sealed_blocks().items()}
         with scratch_folder(self.spark, "seal") as folder:
             self._append(decoded_for(feed, tips), feed.catalog, f"{folder}/tips")
+        concurrently(self.spark, BlockTable.create, self.tables.values())
 
     def repair(self, feed: Feed) -> DataFrame:
         """Insert the accepted logs that fall within sealed blocks but are missing there, and return them."""
@@ -98,25 +90,33 @@ class HistoryStore:
     def _notes(self, table: HistoryTable) -> dict[str, int]:
         return {**_NOTHING_SEALED, **self.tables[table].notes()}
 
+    def _copy(self, rows: DataFrame, stored: BlockTable) -> None:
+        task, bucket = F.col("task"), window_start(self._bucket_blocks)
+        profile = rows.withColumn("task", F.spark_partition_id()).agg(
+            F.max("block_number"),
+            F.max("seq"),
+            F.approx_count_distinct(F.xxhash64(task, bucket)),
+            F.approx_count_distinct(task) + F.approx_count_distinct(bucket),
+        )
+        sealed_block, last_seq, files, files_if_sorted = profile.fillna(-1).first()
+        # History usually lies in rough block order, and then gives few enough files without a shuffle.
+        arranged = rows if files <= 2 * files_if_sorted else stored.clustered(rows)
+        notes = {"sealed_block": sealed_block, "last_seq": last_seq, "is_imported": True}
+        stored.append(arranged, BlockRange(last=sealed_block), notes)
+
     def _append(self, decoded: DataFrame, catalog: Catalog, staging_path: str) -> DataFrame:
         staging = Staging(decoded.withColumn(DESTINATION, F.col("history_table")), staging_path, self._bucket_blocks)
         staged = staging.all_rows().drop(DESTINATION)
-        extents = staged.groupBy("history_table").agg(
-            F.min("block_number"), F.max("block_number"), F.max("log_index") + 1
-        )
+        extents = staged.groupBy("history_table").agg(F.min("block_number"), F.max("block_number"), F.count("*"))
         tables = {table.name: table for table in self.tables}
 
         def append(extent: Row) -> None:
-            name, first, last, slots_per_block = extent
+            name, first, last, count = extent
             table, before = tables[name], self._notes(tables[name])
-            # Every position gets its own number above those in use, the same in each attempt of a task.
-            offset = (F.col("block_number") - first) * slots_per_block + F.col("log_index")
             rows = as_history_rows(staging.rows_for(name), table, catalog)
-            numbered = rows.select((offset + before["last_seq"] + 1).alias("seq"), "*")
-            after = {
-                "sealed_block": max(before["sealed_block"], last),
-                "last_seq": before["last_seq"] + (last - first + 1) * slots_per_block,
-            }
+            numbered = with_running(rows, [], POSITION, nth=running_total(F.lit(1)))
+            numbered = numbered.select((F.col("nth") + before["last_seq"]).alias("seq"), *rows.columns)
+            after = {"sealed_block": max(before["sealed_block"], last), "last_seq": before["last_seq"] + count}
             self.tables[table].append(numbered, BlockRange(first, last), after)
 
         concurrently(self.spark, append, extents.collect())

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blockweir.errors import ConfigurationError
 from blockweir.functions.events import entity_id
 from blockweir.ingest.decoding import decoded_events
 from blockweir.ingest.event_store import EventStore
@@ -12,8 +13,10 @@ from blockweir.ingest.event_tables import to_event_table
 from blockweir.ingest.history_store import HistoryStore
 from blockweir.ingest.tip import as_history_rows, unsealed_blocks, with_tip
 from blockweir.sources.blocks import ALL_BLOCKS, BlockRange
+from blockweir.sources.catalog import Catalog
 from blockweir.sources.dataset import Dataset
 from blockweir.sources.schemas import HISTORY_OF_EVENT_TABLE, HistoryTable
+from blockweir.sources.stored import BlockTable
 
 
 class LiveDataset(Dataset):
@@ -32,10 +35,14 @@ class LiveDataset(Dataset):
         self._history_store = history_store
         self._event_store = event_store
 
+    @cached_property
+    def catalog(self) -> Catalog:
+        return self._events.catalog if self._events else Catalog.read(self.spark, self.folder)
+
     def history(self, table: HistoryTable, check_every_file: bool = False) -> DataFrame:
         """The sealed and the hot events of one family, told apart by ``tier``."""
         if self._history_store:
-            sealed = HistoryStore(self.spark, self._history_store).tables[table].read()
+            sealed = _existing(HistoryStore(self.spark, self._history_store).tables[table]).read()
         else:
             sealed = super().history(table, check_every_file)
         tip = self._decoded(table.event_tables, unsealed_blocks(sealed))
@@ -43,21 +50,31 @@ class LiveDataset(Dataset):
 
     def event_table_names(self) -> list[str]:
         """The event tables of history, and those of allowlisted events that are never sealed."""
-        catalog = self._events.catalog if self._events else self.catalog
-        return sorted({*super().event_table_names(), *(event.table_name for event in catalog.listed)})
+        return sorted({*super().event_table_names(), *(event.table_name for event in self.catalog.listed)})
 
     def event_table(self, name: str, blocks: BlockRange = ALL_BLOCKS, check_every_file: bool = False) -> DataFrame:
         """The rows of one event across history and tip."""
         if name in HISTORY_OF_EVENT_TABLE:
             return super().event_table(name, blocks, check_every_file)
-        event = (self._events.catalog if self._events else self.catalog).event(name)
+        event = self.catalog.event(name)
         return to_event_table(self._decoded([name], blocks), event).select(entity_id().alias("entity_id"), "*")
 
     @cached_property
     def _events(self) -> EventStore | None:
-        return EventStore(self.spark, self._event_store, self.catalog) if self._event_store else None
+        if not self._event_store:
+            return None
+        store = EventStore(self.spark, self._event_store, Catalog.read(self.spark, self.folder))
+        _existing(store.quarantine)
+        return store
 
     def _decoded(self, names: Collection[str], blocks: BlockRange) -> DataFrame:
         if self._events:
             return self._events.events(names, blocks)
         return decoded_events(self.feed.only(names).within(blocks))
+
+
+def _existing(table: BlockTable) -> BlockTable:
+    """A mistyped store would otherwise read as one without events, and give plausible, wrong results."""
+    if not table.version():
+        raise ConfigurationError(f"there is no table at {table.path}")
+    return table

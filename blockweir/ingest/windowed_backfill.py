@@ -19,13 +19,14 @@ WINDOWS_PER_STEP = 128
 # The list of windows is held in memory. It grows with the length of the chain, not with the logs.
 MAX_WINDOWS = 1_000_000
 
-_PROGRESS = struct(window_start=LONG, logs=LONG, skipped=LONG)
+_PROGRESS = struct(window_start=LONG, deliveries=LONG, logs=LONG, skipped=LONG)
 
 
 class WindowedBackfill:
     """Backfills an event store window by window, recording each window once all its tables are written.
 
-    A window that a stop left half-written has no record, so it is done again, which replaces it.
+    A window that a stop left half-written has no record, so it is done again, which replaces it. So is a
+    window for which more logs have been delivered since it was recorded.
     """
 
     def __init__(
@@ -70,8 +71,9 @@ class WindowedBackfill:
         )
 
     def _windows(self) -> list[tuple[int, bool]]:
-        windows = self._logs.select(self._window).distinct().join(self._progress.read(), "window_start", "full")
-        rows = windows.select("window_start", F.col("logs").isNotNull()).take(MAX_WINDOWS + 1)
+        """The start of every known window, ascending, and whether it is finished."""
+        windows = self._logs.groupBy(self._window).count().join(self._progress.read(), "window_start", "full")
+        rows = windows.fillna(0).select("window_start", F.col("count") <= F.col("deliveries")).take(MAX_WINDOWS + 1)
         if len(rows) > MAX_WINDOWS:
             raise ConfigurationError(f"the logs span over {MAX_WINDOWS} windows; choose longer ones")
         return sorted(map(tuple, rows))
@@ -86,8 +88,12 @@ class WindowedBackfill:
     def _census(self, blocks: BlockRange) -> DataFrame:
         return (
             route_logs(self._logs.where(in_blocks(blocks)), self._store.catalog)
-            .select(*LOG_KEY, F.col("table_name").isNull().alias("is_skipped"))
-            .distinct()
+            .groupBy(*LOG_KEY, F.col("table_name").isNull().alias("is_skipped"))
+            .count()
             .groupBy(self._window)
-            .agg(F.count("*").alias("logs"), F.count_if("is_skipped").alias("skipped"))
+            .agg(
+                F.sum("count").alias("deliveries"),
+                F.count("*").alias("logs"),
+                F.count_if("is_skipped").alias("skipped"),
+            )
         )

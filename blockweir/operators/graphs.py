@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.functions.events import POSITION, position
+from blockweir.operators.combine import union_all
 from blockweir.operators.joins import lookup
 from blockweir.sources.scratch import materialized, scratch_folder
 
+# A search writes only what each step improved, and folds that together this often to keep its plan small.
+_STEPS_PER_FOLD = 8
+
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """``node`` and ``component``, the lowest node connected to it, for both ends of every link.
@@ -45,28 +49,38 @@ def earliest_arrivals(moves: DataFrame, source: str, target: str, origins: DataF
     earliest arrival by a path of any length. Origins have 0 and null. Each step extends only the nodes
     whose arrival has just improved, and the search runs until none does.
     """
-    spark = moves.sparkSession
     before_everything = F.struct(*(F.lit(-1).cast("long").alias(name) for name in POSITION))
-    with scratch_folder(spark, "arrivals") as folder:
+    with scratch_folder(moves.sparkSession, "arrivals") as folder:
         edges = moves.select(F.col(source).alias("node"), F.col(target).alias("next"), position().alias("at"))
         edges = materialized(edges, f"{folder}/edges")
         frontier = origins.select("node", before_everything.alias("arrival")).distinct()
+        steps: list[DataFrame] = []
         for hops in count():
-            frontier = materialized(frontier, f"{folder}/reached/hops={hops}")
-            reached = spark.read.schema(frontier.schema).parquet(f"{folder}/reached")
+            frontier = materialized(frontier.withColumn("hops", F.lit(hops)), f"{folder}/frontier-{hops}")
+            steps.append(frontier)
             if frontier.isEmpty():
                 break
-            offers = edges.join(frontier, "node").where(F.col("at") > F.col("arrival"))
-            frontier = (
-                offers.select(F.col("next").alias("node"), F.col("at").alias("offer"))
-                .unionByName(reached, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.min("offer").alias("offer"), F.min("arrival").alias("known"))
-                .where(F.col("known").isNull() | (F.col("offer") < F.col("known")))
-                .select("node", F.col("offer").alias("arrival"))
-            )
-        first_block = F.nullif(F.min("arrival.block_number"), F.lit(-1))
-        return materialized(reached.groupBy("node").agg(F.min("hops").alias("hops"), first_block.alias("first_block")))
+            if len(steps) > _STEPS_PER_FOLD:
+                steps = [materialized(_best_arrivals(union_all(steps)), f"{folder}/reached-{hops}")]
+            frontier = _improved_arrivals(edges, frontier, union_all(steps))
+        first_block = F.nullif("arrival.block_number", F.lit(-1)).alias("first_block")
+        return materialized(_best_arrivals(union_all(steps)).select("node", "hops", first_block))
+
+
+def _improved_arrivals(edges: DataFrame, frontier: DataFrame, reached: DataFrame) -> DataFrame:
+    """The nodes that one more move from ``frontier`` reaches for the first time, or earlier than before."""
+    moves = edges.join(frontier, "node").where(F.col("at") > F.col("arrival"))
+    return (
+        union_all([moves.select(F.col("next").alias("node"), F.col("at").alias("offer")), reached])
+        .groupBy("node")
+        .agg(F.min("offer").alias("offer"), F.min("arrival").alias("known"))
+        .where(F.col("known").isNull() | (F.col("offer") < F.col("known")))
+        .select("node", F.col("offer").alias("arrival"))
+    )
+
+
+def _best_arrivals(reached: DataFrame) -> DataFrame:
+    return reached.groupBy("node").agg(F.min("arrival").alias("arrival"), F.min("hops").alias("hops"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

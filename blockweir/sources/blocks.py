@@ -1,5 +1,6 @@
 """Ranges of blocks."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +52,11 @@ def in_blocks(*ranges: BlockRange) -> Column:
     return F.expr(" OR ".join(blocks.as_sql() for blocks in ranges))
 
 
+def spanning(ranges: Sequence[BlockRange]) -> BlockRange:
+    """The shortest range that holds all of ``ranges``."""
+    return BlockRange(min(blocks.first for blocks in ranges), max(blocks.last for blocks in ranges))
+
+
 def block_span(rows: DataFrame) -> BlockRange:
     """From the lowest to the highest block of ``rows``, or ``NO_BLOCKS``."""
     first, last = rows.agg(F.min("block_number"), F.max("block_number")).first()
@@ -58,7 +64,10 @@ def block_span(rows: DataFrame) -> BlockRange:
 
 
 def block_clusters(rows: DataFrame, gap: int) -> list[BlockRange]:
-    """Ascending ranges that hold all ``rows`` and leave out empty stretches of over ``gap`` blocks."""
+    """Ascending ranges that hold all ``rows`` and leave out empty stretches of over ``gap`` blocks.
+
+    Their number is bounded by the length of the chain over ``gap``, however many rows there are.
+    """
     spans = rows.groupBy(window_start(gap)).agg(F.min("block_number"), F.max("block_number"))
     clusters: list[BlockRange] = []
     for _, first, last in sorted(spans.collect()):

@@ -23,12 +23,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._fs.exists(self._as_path(self._root, name))
+
     def modified_at(self, name: str) -> int:
         """When an entry last changed, in milliseconds."""
-        entry = self._as_path(self._root, name)
-        if not self._fs.exists(entry):
+        if not self.has(name):
             raise FileNotFoundError(f"{self.path}/{name}")
-        return self._fs.getFileStatus(entry).getModificationTime()
+        return self._fs.getFileStatus(self._as_path(self._root, name)).getModificationTime()
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""

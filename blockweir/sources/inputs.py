@@ -13,6 +13,9 @@ from blockweir.errors import SchemaDriftError
 from blockweir.sources.files import Folder
 from blockweir.sources.schemas import SCHEMAS
 
+# A stream that starts on a long backlog works through it in batches of this size.
+FILES_PER_BATCH = 1000
+
 # The checks that have passed, with the table's modification time, so that none is repeated for nothing.
 _verified: set[tuple[str, int, bool]] = set()
 
@@ -34,14 +37,11 @@ def read_input(spark: SparkSession, folder: str, name: str, check_every_file: bo
     return rows.selectExpr(*schema.names)
 
 
-def follow_input(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def follow_input(spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files arriving in ``path``, as a stream with the declared schema of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
     # By default Spark skips a file that is dated over a week before the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+    return reader.schema(SCHEMAS[name]).parquet(path)
 
 
 def require_schema(subject: str, found: StructType, declared: StructType) -> None:

@@ -7,6 +7,7 @@ overwritten or removed. A table has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -93,10 +94,10 @@ class StoredTable:
     def _folder(self, part: _Part) -> str:
         return f"{self.path}/{_PART}={part.name}"
 
-    def _publish(self, base: _Version, parts: Sequence[_Part], notes: Mapping[str, Any] | None) -> None:
+    def _publish(self, base: _Version, parts: Sequence[_Part], notes: Mapping[str, Any] | None = None) -> None:
         version = _Version(base.number + 1, parts, {**base.notes, **(notes or {})})
         record = {**asdict(version), "layout": self._layout, "schema": self.schema.jsonValue()}
-        self._versions.publish_text(f"{version.number:010d}.json", json.dumps(record))
+        self._versions.publish_text(_record_name(version.number), json.dumps(record))
 
     def _scan(self, parts: Sequence[_Part], **extra_columns: DataType) -> DataFrame:
         schema = StructType([*self.schema, *struct(**extra_columns, **{_PART: TEXT})])
@@ -118,8 +119,10 @@ class BlockTable(StoredTable):
         ranges = ranges or (ALL_BLOCKS,)
         parts = [part for part in self._current().parts if any(map(part.blocks.overlaps, ranges))]
         rows = self._scan(parts, **{BUCKET: LONG})
-        if any(part.is_trimmed for part in parts):
-            rows = rows.where(" OR ".join(f"{_PART} = '{part.name}' AND {part.blocks.as_sql()}" for part in parts))
+        trimmed = [part for part in parts if part.is_trimmed]
+        if trimmed:
+            still_counts = " OR ".join(f"{_PART} = '{part.name}' AND {part.blocks.as_sql()}" for part in trimmed)
+            rows = rows.where(~F.col(_PART).isin([part.name for part in trimmed]) | F.expr(still_counts))
         if ALL_BLOCKS not in ranges:
             # A filter on blocks alone would not skip partition folders.
             rows = rows.where(" OR ".join(f"{r.as_sql(BUCKET, self.bucket_blocks)} AND {r.as_sql()}" for r in ranges))
@@ -131,7 +134,7 @@ class BlockTable(StoredTable):
         if base.number == 0:
             part = self._new_part(base, NO_BLOCKS)
             literal_table(self.spark, [], self.schema).write.parquet(f"{self._folder(part)}/{BUCKET}=0")
-            self._publish(base, [part], None)
+            self._publish(base, [part])
 
     def append(self, rows: DataFrame, blocks: BlockRange, notes: Mapping[str, Any] | None = None) -> None:
         """Add ``rows``, all of which lie in ``blocks``."""
@@ -147,8 +150,9 @@ class BlockTable(StoredTable):
         """Leave no row in ``blocks``."""
         self.create()
         base = self._current()
-        if _outside(base.parts, blocks) != base.parts:
-            self._publish(base, _outside(base.parts, blocks), None)
+        kept = _outside(base.parts, blocks)
+        if kept != base.parts:
+            self._publish(base, kept)
 
     def compact(self, blocks: BlockRange = ALL_BLOCKS) -> None:
         """Rewrite ``blocks`` into few files, after many small appends."""
@@ -239,6 +243,16 @@ def _outside(parts: Sequence[_Part], blocks: BlockRange) -> list[_Part]:
     ]
 
 
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _newest_record(versions: Folder) -> dict[str, Any] | None:
-    names = [name for name in versions.names() if name.endswith(".json")]
-    return json.loads(versions.read_text(names[-1])) if names else None
+    """Records are numbered without gaps, so a search finds the last without listing a stream's many thousands."""
+    beyond = 1
+    while versions.has(_record_name(beyond)):
+        beyond *= 2
+    if beyond == 1:
+        return None
+    first_unused = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not versions.has(_record_name(n)))
+    return json.loads(versions.read_text(_record_name(first_unused - 1)))

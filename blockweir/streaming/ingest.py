@@ -9,16 +9,16 @@ from blockweir.functions.amounts import total
 from blockweir.functions.events import LOG_KEY
 from blockweir.ingest.event_store import EventStore
 from blockweir.ingest.routing import attach_block_timestamps
-from blockweir.operators.combine import union_all
-from blockweir.sources.blocks import block_clusters, in_blocks
-from blockweir.sources.schemas import LONG, struct
+from blockweir.sources.blocks import block_clusters, in_blocks, spanning
+from blockweir.sources.schemas import LONG, TEXT, struct
 from blockweir.sources.scratch import materialized, scratch_folder
-from blockweir.sources.stored import BUCKET_BLOCKS, KeyedTable
-from blockweir.streaming.runtime import LiveView, fold_batch, writer
+from blockweir.sources.stored import BUCKET_BLOCKS, BlockTable, KeyedTable
+from blockweir.streaming.runtime import LiveView, batch_note, fold_batch, has_batch, writer
 
 LATE_AFTER_SECONDS = 600
 
 _SECONDS_PER_HOUR = 3600
+_SEEN = struct(hour_start=LONG, block_number=LONG, block_hash=TEXT, log_index=LONG, batch_id=LONG)
 _HOURLY = struct(hour_start=LONG, deliveries=LONG, logs=LONG, head_block=LONG, late_logs=LONG, max_lag_seconds=LONG)
 
 # Headers are opened anew for each batch, so that those written while the job runs are seen.
@@ -36,33 +36,47 @@ def follow_logs(logs: DataFrame, open_headers: OpenHeaders, store: EventStore, i
 
 
 def follow_fetch_lag(logs: DataFrame, open_headers: OpenHeaders, folder: str, interval: str | None = None) -> LiveView:
-    """Keep, per UTC hour of fetching, the deliveries, distinct and late logs, worst lag and highest block."""
+    """Keep, per UTC hour of fetching, the deliveries, distinct and late logs, worst lag and highest block.
+
+    The logs seen so far are listed in a table, of which a batch reads only the blocks around its own.
+    """
     spark = logs.sparkSession
-    deliveries = logs.select(*LOG_KEY, F.unix_seconds("fetched_at").alias("fetched"))
-    deliveries = deliveries.withColumn("hour_start", F.col("fetched") - F.pmod("fetched", _SECONDS_PER_HOUR))
-    first_deliveries = deliveries.dropDuplicates(["hour_start", *LOG_KEY])
-    arrivals = union_all([deliveries.withColumn("deliveries", F.lit(1)), first_deliveries.withColumn("logs", F.lit(1))])
+    seen = BlockTable(spark, f"{folder}/seen", _SEEN)
     result = KeyedTable(spark, f"{folder}/result", _HOURLY, ["hour_start"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = [total(name).alias(name) for name in ("deliveries", "logs")]
-        per_fetch = batch.groupBy("hour_start", "fetched", "block_number", "block_hash").agg(*counts)
+        ranges = block_clusters(batch, BUCKET_BLOCKS)
+        earlier = seen.read(*ranges).where(F.col("batch_id") < batch_id)
         with scratch_folder(spark, "lag") as scratch:
-            fetches = materialized(per_fetch, f"{scratch}/fetches")
-            headers = open_headers().where(in_blocks(*block_clusters(fetches, BUCKET_BLOCKS)))
-            fold_batch(result, _lag_figures(attach_block_timestamps(fetches, headers)), batch_id, _by_hour)
-
-    return LiveView(writer(arrivals, folder, interval).foreachBatch(apply).start(), result.read)
+            fetches = materialized(_fetches(batch, earlier), f"{scratch}/fetches")
+            if not has_batch(seen, batch_id):
+                new = fetches.where("is_new").withColumn("batch_id", F.lit(batch_id).cast("long"))
+                seen.append(new.select(_SEEN.names), spanning(ranges), batch_note(batch_id))
+            timed = attach_block_timestamps(fetches, open_headers().where(in_blocks(*ranges)))
+            fold_batch(result, _lag_figures(timed), batch_id, _by_hour)
+
+    return LiveView(writer(logs, folder, interval).foreachBatch(apply).start(), result.read)
+
+
+def _fetches(deliveries: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One row per hour and log, which ``is_new`` unless an earlier batch had it."""
+    second = F.unix_seconds("fetched_at")
+    return (
+        deliveries.groupBy((second - F.pmod(second, _SECONDS_PER_HOUR)).alias("hour_start"), *LOG_KEY)
+        .agg(F.count("*").alias("deliveries"), F.min(second).alias("fetched"))
+        .join(earlier, ["hour_start", *LOG_KEY], "left")
+        .withColumn("is_new", F.col("batch_id").isNull())
+    )
 
 
 def _lag_figures(fetches: DataFrame) -> DataFrame:
-    lag = F.col("fetched") - F.col("block_timestamp")
+    lag, is_new = F.col("fetched") - F.col("block_timestamp"), F.col("is_new")
     return fetches.select(
         "hour_start",
         "deliveries",
-        "logs",
+        is_new.cast("long").alias("logs"),
         F.col("block_number").alias("head_block"),
-        F.when(lag > LATE_AFTER_SECONDS, F.col("logs")).alias("late_logs"),
+        (is_new & (lag > LATE_AFTER_SECONDS)).cast("long").alias("late_logs"),
         lag.alias("max_lag_seconds"),
     )
 

@@ -92,6 +92,9 @@ def test_a_windowed_backfill_skips_finished_windows_and_redoes_half_written_ones
     assert sorted(store.events(blocks=BlockRange(0, 9)).inputFiles()) == sorted(first_files)
     assert backfill.pending() == []
 
+    chain.logged("Transfer", 31)
+    assert WindowedBackfill(store, chain.dataset().logs, data.headers, window_blocks=10).pending() == [30]
+
 
 def test_extending_the_allowlist_touches_no_other_table_and_is_remembered(chain, folder):
     chain.logged("Transfer", 1)
@@ -158,6 +161,19 @@ def test_sealing_can_be_stopped_and_repeated(spark, overlapping, folder):
     assert [store.sealed_blocks()[table] for table in (TRANSFERS, CURATION, FEES)] == [30, 3, -1]
 
 
+def test_history_cannot_be_imported_underneath_sealed_events(spark, overlapping, folder):
+    store = HistoryStore(spark, folder)
+    store.seal(overlapping.feed)
+    with pytest.raises(ConfigurationError, match="import comes first"):
+        store.import_history({TRANSFERS: overlapping.transfers})
+
+
+@pytest.mark.parametrize("option", ["history_store", "event_store"])
+def test_a_store_that_does_not_exist_is_not_read_as_empty(spark, overlapping, folder, option):
+    with pytest.raises(ConfigurationError, match="no table"):
+        LiveDataset(spark, overlapping.folder, **{option: folder}).history(TRANSFERS)
+
+
 def test_repair_inserts_only_what_is_missing_within_sealed_blocks(spark, overlapping, folder):
     store = HistoryStore(spark, folder)
     store.import_history({TRANSFERS: overlapping.transfers})

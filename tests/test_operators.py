@@ -151,6 +151,7 @@ def test_arrivals_equal_walking_every_path(spark):
     moves = [(random.randrange(25), random.randrange(25), 100 + index // 3, index % 3) for index in range(70)]
     # 51 is one late hop away, but only the early detour through 50 reaches it in time to go on to 52.
     moves += [(0, 51, 90, 0), (0, 50, 0, 0), (50, 51, 0, 1), (51, 52, 5, 0), (52, 53, 4, 0), (52, 0, 6, 0)]
+    moves += [(source, target, 200, index) for index, (source, target) in enumerate(pairwise([1, *range(60, 80)]))]
     endings = defaultdict(list)
 
     def walk(node, hops, arrival):

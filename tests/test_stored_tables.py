@@ -67,6 +67,14 @@ def test_compacting_keeps_the_rows_and_frees_the_old_parts(spark, table, rows):
     assert len(table.unused_folders()) == 3
 
 
+def test_the_newest_of_many_versions_is_found(table, rows):
+    table.append(rows(range(40), "a"), ALL_BLOCKS)
+    for block in range(35):
+        table.clear(BlockRange(block, block))
+        assert table.version() == block + 2
+    assert notes_by_block(table) == "aaaaa"
+
+
 def test_another_schema_or_layout_is_refused(spark, table, rows):
     table.create()
     with pytest.raises(SchemaDriftError):
