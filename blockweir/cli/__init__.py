@@ -1,6 +1,7 @@
 """The command line."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -29,6 +30,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("blockweir").setLevel(logging.INFO)
     try:
         return args.run(spark or build_session(), args) or 0
     except (BlockweirError, AnalysisException, FileNotFoundError, FileExistsError) as error:

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blockweir.errors import RefusedRequestError
 from blockweir.ingest.live import LiveDataset
 from blockweir.sources.blocks import LAST_POSSIBLE_BLOCK, BlockRange
 from blockweir.sources.dataset import Dataset
@@ -67,6 +68,8 @@ def open_dataset(spark: SparkSession, args: Namespace) -> Dataset:
 
 def chosen_blocks(args: Namespace) -> BlockRange:
     """The range that the options ask for."""
+    if not 0 <= args.from_block <= args.to_block:
+        raise RefusedRequestError(f"there are no blocks from {args.from_block} to {args.to_block}")
     return BlockRange(args.from_block, args.to_block)
 
 

@@ -11,7 +11,7 @@ from blockweir.ingest.quarantine import QUARANTINE, decode_or_quarantine, quaran
 from blockweir.ingest.staging import DESTINATION, Staging
 from blockweir.operators.combine import union_all
 from blockweir.session import concurrently
-from blockweir.sources.blocks import ALL_BLOCKS, NO_BLOCKS, BlockRange, block_clusters, block_span, spanning
+from blockweir.sources.blocks import ALL_BLOCKS, NO_BLOCKS, BlockRange, block_clusters, block_span, in_blocks, spanning
 from blockweir.sources.catalog import Catalog, Event, configuration_rows
 from blockweir.sources.feed import Feed
 from blockweir.sources.inputs import literal_table
@@ -75,7 +75,9 @@ class EventStore:
     def retry_quarantine(self, headers: DataFrame) -> None:
         """Judge again the logs that had no header yet: store those now accepted, and release them."""
         is_waiting = (F.col("reason") == "no_header") & F.col("table_name").isin(_destinations(self.catalog))
-        blocks = block_span(self.quarantine.read().where(is_waiting))
+        waiting = self.quarantine.read().where(is_waiting)
+        nearby_headers = headers.where(in_blocks(*block_clusters(waiting, self._bucket_blocks)))
+        blocks = block_span(nearby_headers.join(waiting, "block_number", "left_semi"))
         if blocks == NO_BLOCKS:
             return
         held = self.quarantine.read(blocks)

@@ -1,5 +1,6 @@
 """A long backfill that can be stopped and resumed."""
 
+import logging
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -21,6 +22,8 @@ MAX_WINDOWS = 1_000_000
 
 _PROGRESS = struct(window_start=LONG, deliveries=LONG, logs=LONG, skipped=LONG)
 
+_log = logging.getLogger(__name__)
+
 
 class WindowedBackfill:
     """Backfills an event store window by window, recording each window once all its tables are written.
@@ -56,6 +59,7 @@ class WindowedBackfill:
             blocks = BlockRange(starts[0], starts[-1] + self._window_blocks - 1)
             self._store.backfill(self._logs, self._headers, blocks)
             self._progress.upsert(self._census(blocks))
+            _log.info("finished %d windows, blocks %d to %d", len(starts), blocks.first, blocks.last)
             max_windows -= len(starts)
 
     def summary(self) -> DataFrame:

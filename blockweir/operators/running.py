@@ -35,12 +35,6 @@ class Running:
     merge: Callable[[Column, Column], Column]  # the final result, from the first and the third
 
 
-@dataclass(frozen=True, eq=False)
-class _Cuts:
-    points: Column  # a constant, sorted array of structs: the hash of a key, then the order columns
-    key_hashes: list[int]
-
-
 def running_total(value: Column) -> Running:
     """The sum of ``value`` up to and including the row, with nulls as 0."""
     return Running(
@@ -68,21 +62,21 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **m
     ``order`` has to be unique within a key, and ``keys`` may be empty. ``rows`` is read several times
     and shuffled once, so materialize it if it is costly.
     """
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    point = F.struct(key_hash.alias("key_hash"), *order)
-    cuts = _choose_cuts(rows.select(point.alias("point")))
+    slices = _plan_slices(rows, keys, order)
     rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
 
     def windowed(frame: DataFrame, *partition: str) -> DataFrame:
         window = Window.partitionBy(*partition).orderBy(*order)
         return frame.withColumns({name: measure.within(name, window) for name, measure in measures.items()})
 
-    if cuts is None:
+    if slices is None:
         return windowed(rows, *keys)
 
+    is_large, slice_number = slices
+    sliced = rows.withColumn(_SLICE, F.when(is_large, slice_number))
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     carries = (
-        _with_slice(rows.where(key_hash.isin(set(cuts.key_hashes))), point, cuts)
+        sliced.where(is_large)
         .groupBy(*keys, _SLICE)
         .agg(*(measure.summary(name, F.struct(*order)).alias(name) for name, measure in measures.items()))
         .withColumns({name: measure.carried(name, across) for name, measure in measures.items()})
@@ -91,7 +85,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **m
     same_slice = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in (*keys, _SLICE)]
     # There are at most two carries per cut, and the number of cuts is set by the cluster, not by the data.
     return (
-        windowed(_with_slice(rows, point, cuts), *keys, _SLICE)
+        windowed(sliced, *keys, _SLICE)
         .join(F.broadcast(carries), same_slice, "left")
         .withColumns({name: m.merge(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()})
         .select(rows.columns)
@@ -111,31 +105,36 @@ def _neighbour(value: Column, offset_function: str, outermost: Callable[[str, Co
     )
 
 
-def _choose_cuts(points: DataFrame) -> _Cuts | None:
-    """Where to cut the large keys, or None if no key is large."""
-    row_count = points.count()
-    slice_rows = max(MIN_SLICE_ROWS, row_count // (SLICES_PER_PARTITION * shuffle_partitions(points.sparkSession)))
+def _plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column] | None:
+    """Whether a row's key is large, and its slice within a large key. None if no key is large."""
+    row_count = rows.count()
+    slice_rows = max(MIN_SLICE_ROWS, row_count // (SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
     if row_count <= 2 * slice_rows:
         return None
 
     # Probe a fixed number of rows per slice, as a range partitioner does, and cut a key after every so many.
     probes = min(_PROBES_PER_SLICE, slice_rows)
+    key_hash = F.xxhash64(F.lit(0), *keys)
+    point = F.struct(key_hash.alias("key_hash"), *order)
     cuts = (
-        points.sample(probes / slice_rows, seed=0)
+        rows.select(point.alias("point"))
+        .sample(probes / slice_rows, seed=0)
         .withColumn("place", F.row_number().over(Window.partitionBy("point.key_hash").orderBy("point")))
         .where(F.col("place") % probes == 0)
         .agg(F.sort_array(F.collect_list("point")).alias("cuts"))
     )
-    key_hashes, as_json = cuts.select("cuts.key_hash", F.to_json("cuts")).first()
-    return _Cuts(F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType), key_hashes) if key_hashes else None
-
-
-def _with_slice(rows: DataFrame, point: Column, cuts: _Cuts) -> DataFrame:
-    """Add the number of cuts at or before each row, found by binary search."""
-    passed = F.col(_SLICE)
-    rows = rows.withColumns({"_point": point, _SLICE: F.lit(0)})
-    for bit in reversed(range(len(cuts.key_hashes).bit_length())):
-        further = passed + (1 << bit)
-        is_past = F.get(cuts.points, further - 1) <= F.col("_point")
-        rows = rows.withColumn(_SLICE, F.when(is_past, further).otherwise(passed))
-    return rows.drop("_point")
+    cut_keys, as_json = cuts.select("cuts.key_hash", F.to_json("cuts")).first()
+    if not cut_keys:
+        return None
+    # As a constant, the cuts stay the same when a task is run again.
+    fixed_cuts = F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType)
+    return key_hash.isin(set(cut_keys)), _count_up_to(point, fixed_cuts, len(cut_keys))
+
+
+def _count_up_to(value: Column, ascending: Column, length: int) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(length.bit_length()))]), F.lit(0), advance)

@@ -28,7 +28,7 @@ def similar_sets(rows: DataFrame, owner: str, item: str, threshold: float, min_s
     members = rows.select(F.col(owner).alias("owner"), F.col(item).alias("item")).dropna().distinct()
     owners = materialized(_owners_by_set(members, min_size))
     distinct_sets = owners.where(F.col("owner") == F.col("set"))
-    items = materialized(members.join(distinct_sets, "owner").select("set", "size", "item"))
+    items = materialized(members.join(distinct_sets, "owner").select("set", "size", "bitmap", "item"))
 
     bound = Fraction(str(threshold))
     similar = _verified(_candidates(items, bound), items, bound)
@@ -44,8 +44,15 @@ def _owners_by_set(members: DataFrame, min_size: int) -> DataFrame:
     # Two 60-bit pieces of SHA-256, combined without regard to order, tell sets apart.
     digest = F.sha2(F.col("item").cast("string"), 256)
     pieces = [F.bit_xor(F.conv(digest.substr(start, 15), 16, 10).cast("long")) for start in (1, 16)]
-    sets = members.groupBy("owner").agg(F.count("*").alias("size"), F.array(*pieces).alias("fingerprint"))
-    sets = sets.where(F.col("size") >= min_size)
+    sets = (
+        members.groupBy("owner")
+        .agg(
+            F.count("*").alias("size"),
+            F.array(*pieces).alias("fingerprint"),
+            F.bit_or(F.expr("shiftleft(1L, pmod(hash(item), 64))")).alias("bitmap"),
+        )
+        .where(F.col("size") >= min_size)
+    )
     identity = ["size", "fingerprint"]
     lowest = sets.groupBy(identity).agg(F.min("owner").alias("set"), F.count("*").alias("copies"))
     return lookup(sets, lowest, identity).drop("fingerprint")
@@ -65,7 +72,7 @@ def _candidates(items: DataFrame, bound: Fraction) -> DataFrame:
     prefixes = materialized(
         ranked.withColumn("rest", F.col("size") - F.col("rank") + 1)
         .where((F.col("popularity") > 1) & _at_least(F.col("rest"), bound, F.col("size")))
-        .select("item", F.struct("size", "set", "rest").alias("entry"))
+        .select("item", F.struct("size", "set", "rest", "bitmap").alias("entry"))
     )
     share_of_both = bound / (1 + bound)
     as_small = prefixes.where(_at_least(F.col("entry.rest"), 2 * share_of_both, F.col("entry.size")))
@@ -73,8 +80,11 @@ def _candidates(items: DataFrame, bound: Fraction) -> DataFrame:
         as_small.withColumnRenamed("entry", "small"), prefixes.withColumnRenamed("entry", "large"), "item"
     )
     both_sizes = F.col("small.size") + F.col("large.size")
+    # Each item sets one of 64 bits, so a bit in which two sets differ proves an item that only one has.
+    unshared = F.bit_count(F.col("small.bitmap").bitwiseXOR(F.col("large.bitmap")))
     return (
-        meetings.where(F.col("small") < F.col("large"))
+        meetings.where(_at_least(both_sizes - unshared, 2 * share_of_both, both_sizes))
+        .where(F.col("small") < F.col("large"))
         .where(_at_least(F.least("small.rest", "large.rest"), share_of_both, both_sizes))
         .select(F.col("small.set").alias("small"), F.col("large.set").alias("large"), both_sizes.alias("both_sizes"))
         .distinct()

@@ -157,15 +157,15 @@ def signal_at_allocation(allocations: DataFrame, curation: DataFrame) -> DataFra
     # An as-of join: both kinds of event share one timeline per deployment, and the openings read it.
     openings = allocations.where(is_creation()).select(*POSITION, "allocation_id", "deployment_id")
     changes = curation.select(*POSITION, "deployment_id", signal_change().alias("change"))
-    is_opening = F.col("allocation_id").isNotNull()
+    is_change = F.col("allocation_id").isNull()
     timeline = with_running(
-        union_all([openings, changes]),
+        union_all([openings, changes]).withColumn("is_change", is_change),
         ["deployment_id"],
-        POSITION,
+        [*POSITION, "is_change"],
         net_signal=running_total(F.col("change")),
-        last_curation_block=previous_value(F.when(~is_opening, F.col("block_number"))),
+        last_curation_block=previous_value(F.when(is_change, F.col("block_number"))),
     )
-    return timeline.where(is_opening).drop("change")
+    return timeline.where(~is_change).drop("change", "is_change")
 
 
 def stale_allocations(allocations: DataFrame, rewards: DataFrame, days: int = STALE_AFTER_DAYS) -> DataFrame:

@@ -12,7 +12,7 @@ from blockweir.plans.allocations import open_allocations
 from blockweir.plans.curation import curator_positions, signalled_deployments
 from blockweir.sources.scratch import materialized
 
-# Whole units of net signal. Most of the queue is dust; above this it is a list that a person can read.
+# In whole units of net signal. Most entries hold next to nothing, and the shortlist leaves those out.
 SHORTLIST_THRESHOLD = 1000
 CURVE_THRESHOLDS = (0, 1, 10, 100, 1000, 10_000, 100_000)
 

@@ -25,13 +25,14 @@ _ABSENT = -(2**31)
 def read_input(spark: SparkSession, folder: str, name: str, check_every_file: bool = False) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, which may be one file or a folder of them.
 
-    Spark would silently read a missing column as nulls, so the schema of one file is compared first. With
-    ``check_every_file``, so is the merged schema of all, and the scan fails at a file that lacks a column.
+    Spark would silently read a missing column as nulls, so one file is first checked for the declared
+    columns; further ones are ignored. With ``check_every_file``, any difference in any file is refused.
     """
     path, schema = f"{folder}/{name}.parquet", SCHEMAS[name]
     check = path, Folder(spark, folder).modified_at(f"{name}.parquet"), check_every_file
     if check not in _verified:
-        require_schema(path, _stored_schema(spark, path, check_every_file) or schema, schema)
+        stored = _stored_schema(spark, path, merged=check_every_file) or schema
+        require_schema(path, [field for field in stored if check_every_file or field.name in schema.names], schema)
         _verified.add(check)
     rows = _guarded_scan(spark, path, schema) if check_every_file else spark.read.schema(schema).parquet(path)
     return rows.selectExpr(*schema.names)
@@ -44,7 +45,7 @@ def follow_input(spark: SparkSession, path: str, name: str, files_per_batch: int
     return reader.schema(SCHEMAS[name]).parquet(path)
 
 
-def require_schema(subject: str, found: StructType, declared: StructType) -> None:
+def require_schema(subject: str, found: Iterable[StructField], declared: StructType) -> None:
     """Refuse missing, surplus and retyped columns. Their order does not matter."""
     have, want = ({field.simpleString() for field in schema} for schema in (found, declared))
     if have != want:
@@ -68,6 +69,7 @@ def _guarded_scan(spark: SparkSession, path: str, schema: StructType) -> DataFra
     complaint = f"_metadata.file_path || ' has drifted: it lacks ' || CASE {absent} END"
     rows = spark.read.schema(StructType(marked)).parquet(path)
     guarded = rows.where(f"assert_true(CASE {absent} END IS NULL, {complaint}) IS NULL")
+    # Replacing the metadata keeps the default out of whatever is written from these rows.
     return guarded.select(*(guarded[name].alias(name, metadata={"checked": True}) for name in defaults))
 
 

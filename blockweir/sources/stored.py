@@ -7,6 +7,7 @@ overwritten or removed. A table has one writer at a time.
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -33,6 +34,8 @@ BUCKET = "block_bucket"
 DELETED = "is_deleted"
 _PART = "part"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Part:
@@ -98,6 +101,7 @@ class StoredTable:
         version = _Version(base.number + 1, parts, {**base.notes, **(notes or {})})
         record = {**asdict(version), "layout": self._layout, "schema": self.schema.jsonValue()}
         self._versions.publish_text(_record_name(version.number), json.dumps(record))
+        _log.info("%s is at version %d %s", self.path, version.number, notes or "")
 
     def _scan(self, parts: Sequence[_Part], **extra_columns: DataType) -> DataFrame:
         schema = StructType([*self.schema, *struct(**extra_columns, **{_PART: TEXT})])

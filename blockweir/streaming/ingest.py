@@ -29,10 +29,16 @@ def follow_logs(logs: DataFrame, open_headers: OpenHeaders, store: EventStore, i
     """Add arriving logs to the event tables or the quarantine, each once.
 
     Repeats are recognised against the stored tables rather than in streaming state. So state does not
-    grow, a replay may come at any time, and logs that a backfill has stored are recognised too.
+    grow, a replay may come at any time, and logs that a backfill has stored are recognised too. A log that
+    comes before its header waits in the quarantine, and is stored with the first batch after the header.
     """
-    batches = writer(logs, f"{store.folder}/ingest", interval)
-    return LiveView(batches.foreachBatch(lambda batch, _: store.add_new(batch, open_headers())).start(), store.events)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        headers = open_headers()
+        store.retry_quarantine(headers)
+        store.add_new(batch, headers)
+
+    return LiveView(writer(logs, f"{store.folder}/ingest", interval).foreachBatch(apply).start(), store.events)
 
 
 def follow_fetch_lag(logs: DataFrame, open_headers: OpenHeaders, folder: str, interval: str | None = None) -> LiveView:

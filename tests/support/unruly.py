@@ -57,6 +57,8 @@ def fill_unruly(chain: Chain, seed: int) -> Chain:
             for _ in range(random.randrange(3)):
                 chain.sealed("EscrowCollected", block, tx=block, tokens=values["tokens_collected"], **paid)
 
+    _plant_rare_cases(chain)
+
     for _ in range(300):
         _, event, values = _draw_event(random)
         if random.random() < 0.1:
@@ -73,6 +75,16 @@ def fill_unruly(chain: Chain, seed: int) -> Chain:
     return chain
 
 
+def _plant_rare_cases(chain: Chain) -> None:
+    """What chance alone hardly ever gives: look-alike curators, and allocations idle for just about 28 days."""
+    for curator, deployments in {20: [1, 2, 3], 21: [1, 2, 3], 22: [1, 2, 3, 4, 5], 23: [1, 2, 6]}.items():
+        for deployment in deployments:
+            chain.sealed("Signalled", 500, curator=curator, deployment_id=deployment, signal=UNIT)
+    now, limit = 250_000 * 30, 28 * 86_400
+    for number, (deployment, idle) in enumerate([(50, 0), (50, limit + 1), (51, limit), (52, 2 * limit - 1)]):
+        chain.sealed("AllocationCreated", 500, time=now - idle, allocation_id=100 + number, deployment_id=deployment)
+
+
 def _draw_event(random: Random) -> tuple[HistoryTable, str, dict]:
     table = random.choice(HISTORY_TABLES)
     event = random.choice([*table.events, *{"Signalled", "AllocationClosed"} & table.events.keys()])

@@ -51,6 +51,8 @@ def test_lookups_and_refusals(run, data, tmp_path):
     assert "AllocationCreated" in run("entity", "--data", data, "--id", "000000000005-000001")
     assert "escrow__thaw: entity_id string" in run("tables", "--data", data)
     assert "not an entity id" in run("entity", "--data", data, "--id", "5-1", status=2)
+    backwards = "--from-block", 9, "--to-block", 1
+    assert "no blocks" in run("backfill", "--data", data, "--store", tmp_path, *backwards, status=2)
     assert "read-only" in run("sql", "--data", data, "DROP VIEW port_queue", status=2)
     assert "curation_events" in run("report", "port_queue", "--data", tmp_path / "nowhere", status=2)
 

@@ -57,6 +57,13 @@ def test_a_running_total_spreads_a_hot_key_over_the_tasks(spark, monkeypatch):
     assert largest_partition_share(with_running(rows, ["key"], ["id"], n=running_total(F.lit(1)))) < 0.33
 
 
+def test_a_running_total_can_be_planned_with_thousands_of_slices(spark, monkeypatch):
+    monkeypatch.setattr(running, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(running, "SLICES_PER_PARTITION", 2500)
+    numbered = with_running(spark.range(40_000), [], ["id"], n=running_total(F.lit(1)))
+    assert numbered.where("n = id + 1").count() == 40_000
+
+
 ENDS = st.none() | st.integers(-40, 40)
 
 

@@ -8,11 +8,12 @@ from blockweir.operators import running
 from blockweir.reports import all_reports
 from blockweir.reports.sql import has_sql, sql_for
 from tests.support.chain import Chain
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, run_duckdb
 from tests.support.sessions import NO_BROADCAST, sample_folder, session_with
 from tests.support.unruly import fill_unruly
 
 REPORTS = all_reports()
+UNRULY_SEED = 1
 
 # Settings that no result may depend on.
 UNUSUAL_SESSION = NO_BROADCAST | {
@@ -31,7 +32,7 @@ def comparisons(request, spark, tmp_path_factory):
         if request.param == "unruly":
             patch.setattr(running, "MIN_SLICE_ROWS", 2)
             patch.setattr(running, "SLICES_PER_PARTITION", 100)
-            spark, folder = session_with(spark, UNUSUAL_SESSION), fill_unruly(chain, seed=1).dataset().folder
+            spark, folder = session_with(spark, UNUSUAL_SESSION), fill_unruly(chain, UNRULY_SEED).dataset().folder
         elif request.param == "empty":
             folder = chain.dataset().folder
         elif sample_folder(request.param).exists():
@@ -55,3 +56,8 @@ def test_report_equals_its_sql(comparisons, name):
 @pytest.mark.parametrize("name", [name for name in REPORTS if not has_sql(name)])
 def test_estimate_or_model_is_empty_without_events(spark, chain, name):
     assert REPORTS[name](spark, chain.dataset()).collect() == []
+
+
+def test_the_unruly_chain_gives_every_comparison_some_rows(chain):
+    folder = fill_unruly(chain, UNRULY_SEED).dataset().folder
+    assert [name for name in REPORTS if has_sql(name) and not run_duckdb(folder, sql_for(name))[1]] == []

@@ -61,10 +61,11 @@ def test_a_drifted_file_is_refused(spark, chain, tmp_path, drift, sound_files):
         event_table_scan(spark, str(folder.parent), "token__transfer").collect()
 
 
-def test_an_input_may_be_a_partitioned_or_still_empty_folder(spark, chain, tmp_path):
+def test_an_input_may_have_further_columns_partitions_or_no_files_yet(spark, chain, tmp_path):
     chain.sealed("Transfer")
     transfers = chain.dataset().transfers
-    transfers.selectExpr("*", "'monday' AS day").write.parquet(f"{tmp_path}/token_transfers.parquet", partitionBy="day")
+    annotated = transfers.selectExpr("*", "'monday' AS day", "'fetcher 2' AS source")
+    annotated.write.parquet(f"{tmp_path}/token_transfers.parquet", partitionBy="day")
     (tmp_path / "fee_events.parquet").mkdir()
     data = Dataset(spark, str(tmp_path))
     assert data.transfers.collect() == transfers.collect()

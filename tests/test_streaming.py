@@ -143,3 +143,17 @@ def test_ingest_stores_each_log_once_despite_a_backfill_a_stop_and_a_full_replay
     folder = chain.dataset().folder
     assert_matches_sql(event_listing(run()), folder, sql_for("backfill_event_tables"))
     assert_matches_sql(store.quarantine.read().drop("address", "topics", "data"), folder, sql_for("log_rejects"))
+
+
+def test_a_log_that_outruns_its_header_is_stored_with_a_later_batch(spark, chain, tmp_path):
+    inbox = Inbox(spark, chain, tmp_path / "inbox", ["raw_logs"])
+    store = EventStore(spark, str(tmp_path / "store"), chain.dataset().catalog.only(["token__transfer"]))
+
+    def stored_after(log):
+        inbox.send("raw_logs", [log])
+        view = follow_logs(*inbox.streams(), lambda: chain.dataset().headers, store)
+        return rows_of(view.caught_up(), "block_number"), store.quarantine.read().count()
+
+    assert stored_after(chain.logged("Transfer", 1, header=False)) == ([], 1)
+    chain.header(1)
+    assert stored_after(chain.logged("Transfer", 2)) == ([(1,), (2,)], 0)
