@@ -6,7 +6,7 @@ of ``data``. The word of a ``bytes`` parameter is an offset, where a length and
 Each function takes the layouts of many events, by the value of the log's ``table_name`` column, and
 gives one expression for all of them. Events share most of their layouts, so it stays small. It is
 assembled as SQL text from plain scalar functions, which Spark compiles; looping over a layout with
-array functions would be interpreted and several times slower.
+array functions would be interpreted, and slower.
 """
 
 from collections import defaultdict

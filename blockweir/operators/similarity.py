@@ -40,7 +40,10 @@ def similar_sets(rows: DataFrame, owner: str, item: str, threshold: float, min_s
 
 
 def _owners_by_set(members: DataFrame, min_size: int) -> DataFrame:
-    """Each owner with its set's ``size``, and as ``set`` the lowest of the ``copies`` owners of that set."""
+    """Each owner with the ``size`` and ``bitmap`` of its set.
+
+    A set is named, in the column ``set``, after the lowest of its owners, of which it has ``copies``.
+    """
     # Two 60-bit pieces of SHA-256, combined without regard to order, tell sets apart.
     digest = F.sha2(F.col("item").cast("string"), 256)
     pieces = [F.bit_xor(F.conv(digest.substr(start, 15), 16, 10).cast("long")) for start in (1, 16)]
@@ -59,6 +62,7 @@ def _owners_by_set(members: DataFrame, min_size: int) -> DataFrame:
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
+    """``part >= share * whole`` in integers, so that a pair exactly on the threshold is never lost."""
     return part * share.denominator >= whole * share.numerator
 
 
@@ -74,6 +78,8 @@ def _candidates(items: DataFrame, bound: Fraction) -> DataFrame:
         .where((F.col("popularity") > 1) & _at_least(F.col("rest"), bound, F.col("size")))
         .select("item", F.struct("size", "set", "rest", "bitmap").alias("entry"))
     )
+    # Two sets reach the bound if they share this much of the sum of their sizes. That sum is at least twice
+    # the smaller set, so an even shorter prefix of that one is enough.
     share_of_both = bound / (1 + bound)
     as_small = prefixes.where(_at_least(F.col("entry.rest"), 2 * share_of_both, F.col("entry.size")))
     meetings = tiled_join(

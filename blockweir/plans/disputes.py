@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from blockweir.functions.amounts import amount, or_zero, total
 from blockweir.functions.events import POSITION, at_position, is_event, label_of_event, position
 from blockweir.operators.graphs import connected_components
-from blockweir.operators.joins import lookup, with_key_not_in
+from blockweir.operators.joins import lookup, with_key_in, with_key_not_in
+from blockweir.sources.scratch import materialized
 
 # Labels by event name. The standard view knows neither legacy disputes nor cancellations.
 STANDARD_KINDS = {"IndexingDisputeCreated": "Indexing", "QueryDisputeCreated": "Query"}
@@ -87,13 +88,18 @@ def dispute_full_lifecycle(disputes: DataFrame) -> DataFrame:
 
 def disputed_proofs(disputes: DataFrame, rewards: DataFrame) -> DataFrame:
     """For each indexing dispute, the rewards claimed with its proof and how many allocations posted it."""
-    claims = rewards.groupBy("poi", "allocation_id").agg(
-        F.count("*").alias("claims"),
-        total(amount("tokens_rewards")).alias("rewards_at_stake"),
-        F.min("block_number").alias("first_claim_block"),
+    raised = disputes.where(is_event("IndexingDisputeCreated"))
+    # Few proofs are ever disputed, so the other rewards are dropped before anything is aggregated.
+    claims = materialized(
+        with_key_in(rewards, raised, "poi")
+        .groupBy("poi", "allocation_id")
+        .agg(
+            F.count("*").alias("claims"),
+            total(amount("tokens_rewards")).alias("rewards_at_stake"),
+            F.min("block_number").alias("first_claim_block"),
+        )
     )
     reuse = claims.groupBy("poi").agg(F.count("*").alias("proof_allocations"))
-    raised = disputes.where(is_event("IndexingDisputeCreated"))
     return lookup(lookup(raised, claims, ["poi", "allocation_id"]), reuse, "poi").select(
         *POSITION,
         "dispute_id",

@@ -62,8 +62,8 @@ def approx_signal_quantiles(
 def approx_busiest_deployments(tables: Sequence[DataFrame], limit: int = BUSIEST_DEPLOYMENTS) -> DataFrame:
     """The ``limit`` deployments with the most events in ``tables``, and the number of all events.
 
-    Each task already reduces its rows to one count per deployment, which is all that a sketch would do,
-    so these counts happen to be exact.
+    Estimates would do, but the counts are exact. Each task reduces its rows to one count per deployment
+    anyway, and a frequent-items sketch names too few deployments when none of them stands out.
     """
     events = union_all(table.select("deployment_id") for table in tables)
     total_events = events.agg(F.count("*")).scalar()

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Only hex digits ever change case, so there is no need to load Unicode's case tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A batch of ingest compiles more classes than the default cache holds, and would do so every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Balances and signal never expire, so streaming state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

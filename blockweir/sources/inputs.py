@@ -19,6 +19,7 @@ FILES_PER_BATCH = 1000
 # The checks that have passed, with the table's modification time, so that none is repeated for nothing.
 _verified: set[tuple[str, int, bool]] = set()
 
+# No column of an event can hold this value, as a number or as text.
 _ABSENT = -(2**31)
 
 

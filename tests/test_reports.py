@@ -28,7 +28,7 @@ UNUSUAL_SESSION = NO_BROADCAST | {
 def comparisons(request, spark, tmp_path_factory):
     """The comparison of every selected report on one set of tables. They are small, so several run at once."""
     chain = Chain(spark, tmp_path_factory.mktemp("chain"))
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
         if request.param == "unruly":
             patch.setattr(running, "MIN_SLICE_ROWS", 2)
             patch.setattr(running, "SLICES_PER_PARTITION", 100)
