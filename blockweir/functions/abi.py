@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 WORD_DIGITS = 64
 
+# No block has room for this many bytes, so any greater offset or length is just as far out of range.
+_BEYOND_ANY_LOG = 2**28
+
 # Spark's own base conversion stops at 64 bits. This parser, which ships with Spark, has no limit.
 _TO_BASE_10 = "java_method('org.apache.commons.lang3.math.NumberUtils', 'createBigInteger', concat('0x', {}))"
 
@@ -58,13 +61,15 @@ def topics_are_well_formed(layouts: Mapping[str, Layout]) -> Column:
     conditions = [f"size(topics) = {_per_event(layouts, lambda layout: str(1 + indexed(layout)))}"]
     for slot in range(1, 1 + max(map(indexed, layouts.values()), default=0)):
         topic = f"get(topics, {slot})"
-        conditions.append(f"size(topics) <= {slot} OR {_digit_count(topic)} = {WORD_DIGITS} AND {_is_hex(topic)}")
+        is_word = f"upper({topic}) = '0X' || hex(unhex(substr({topic}, -{WORD_DIGITS})))"
+        conditions.append(f"size(topics) <= {slot} OR {is_word}")
     return _all_hold(conditions)
 
 
 def data_is_well_formed(layouts: Mapping[str, Layout]) -> Column:
     """Whether ``data`` is whole bytes of hex that hold every word and all content. Never null."""
-    digits = _digit_count("data")
+    digits = "(octet_length(data) - 2)"
+    is_hex = f"substr(data, 1, 2) IN ('0x', '0X') AND unhex({_digits('data', 0, digits)}) IS NOT NULL"
 
     def word_digits(layout: Layout) -> str:
         return str(WORD_DIGITS * sum(not field.is_indexed for field in layout))
@@ -77,7 +82,7 @@ def data_is_well_formed(layouts: Mapping[str, Layout]) -> Column:
         [
             f"{digits} % 2 = 0",
             f"{digits} >= {_per_event(layouts, word_digits)}",
-            f"if({_is_hex('data')}, {_per_event(layouts, content_fits)}, false)",
+            f"if({is_hex}, {_per_event(layouts, content_fits)}, false)",
         ]
     )
 
@@ -128,8 +133,9 @@ def _content_extent(field: Field) -> tuple[str, str]:
 
 
 def _bytes_as_digits(word: str) -> str:
-    """Twice the number in a word, or null from 2^28 bytes on, which is beyond any block's capacity."""
-    return f"if(startswith({word}, repeat('0', 57)), 2 * CAST(conv(substr({word}, 58), 16, 10) AS INT), NULL)"
+    """Twice the number in a word, which counts as ``_BEYOND_ANY_LOG`` from eight significant digits on."""
+    leading_digits = f"'0' || substr(trim(LEADING '0' FROM {word}), 1, 8)"
+    return f"2 * int(least(bigint(conv({leading_digits}, 16, 10)), {_BEYOND_ANY_LOG}))"
 
 
 def _digits(text: str, skipped: int | str, count: int | str) -> str:
@@ -137,15 +143,6 @@ def _digits(text: str, skipped: int | str, count: int | str) -> str:
     return f"string(substr(binary({text}), 3 + {skipped}, {count}))"
 
 
-def _digit_count(text: str) -> str:
-    return f"(octet_length({text}) - 2)"
-
-
-def _is_hex(text: str) -> str:
-    digits = _digits(text, 0, _digit_count(text))
-    return f"(startswith({text}, '0x') OR startswith({text}, '0X')) AND unhex({digits}) IS NOT NULL"
-
-
 def _as_hex(digits: str) -> str:
     return f"concat('0x', lower({digits}))"
 

@@ -62,6 +62,10 @@ def test_each_reject_gets_the_first_reason_that_applies(chain):
         ("bad_topics", lambda topics, data: {"topics": [*topics[:-1], None]}),
         ("bad_topics", lambda topics, data: {"topics": [*topics[:-1], word(0)[:-2]]}),
         ("bad_topics", lambda topics, data: {"topics": [*topics[:-1], word(0)[:-1] + "\n"]}),
+        ("bad_topics", lambda topics, data: {"topics": [*topics[:-1], word(0)[:-1]]}),
+        ("bad_topics", lambda topics, data: {"topics": [*topics[:-1], word(0) + "00"]}),
+        ("bad_topics", lambda topics, data: {"topics": [*topics[:-1], "0x"]}),
+        ("bad_topics", lambda topics, data: {"topics": [*topics[:-1], ""]}),
         ("bad_topics", lambda topics, data: {"topics": [*topics[:-1], "00" + word(0)[2:]]}),
         ("bad_data", lambda topics, data: {"data": None, "block_hash": word(666)}),
         ("bad_data", lambda topics, data: {"data": ""}),

@@ -72,6 +72,14 @@ def test_filters_reach_the_scan(plan_of, name, arguments, pushed):
     assert pushed in plan_of(name, **arguments)
 
 
+@pytest.mark.parametrize("name", ["decode_events", "refetch_plan"])
+def test_validating_logs_stays_small_enough_for_the_jvm_to_compile(spark, capsys, name):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    all_reports()[name](session, str(sample_folder("sf0.001"))).explain("codegen")
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, method_sizes)) < 8000
+
+
 def test_the_queue_reads_only_the_columns_that_it_needs(plan_of):
     read = re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (\S+)", plan_of("port_queue"))))
     assert set(read) == {"event_name", "deployment_id", "allocation_id", "curator", "tokens", "signal"}
