@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from blockweir.adhoc.query import run_sql
 from blockweir.adhoc.views import relations
 from blockweir.cli.common import add_command, emit, open_dataset, output_options, source_options
+from blockweir.errors import RefusedRequestError
 from blockweir.models.pickup import score_queue, train_pickup_model
 from blockweir.plans.browse import entity_lookup
 from blockweir.reports import Report, all_reports
@@ -34,7 +35,7 @@ def add_commands(commands: Any) -> None:
     parser.add_argument("query", help="one query in Spark SQL")
     parser.add_argument("--views", type=Path, metavar="FOLDER", help="your own view files")
 
-    add_command(commands, tables, source_options)
+    add_command(commands, tables, source_options).add_argument("name", nargs="?", help="a table or view")
 
     wanted = add_command(commands, entity, source_options, output_options).add_mutually_exclusive_group(required=True)
     wanted.add_argument("--id", help="an entity id such as 000380000000-000012")
@@ -57,9 +58,14 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def tables(spark: SparkSession, args: Namespace) -> None:
-    """List every table and view that SQL can name, with its columns."""
-    for name, relation in relations(open_dataset(spark, args)).items():
-        print(f"{name}: {', '.join(' '.join(column) for column in relation().dtypes)}")
+    """List every table and view that SQL can name, or the columns of one."""
+    known = relations(open_dataset(spark, args))
+    if args.name is None:
+        print("\n".join(known))
+    elif args.name in known:
+        print("\n".join(f"{name} {data_type}" for name, data_type in known[args.name]().dtypes))
+    else:
+        raise RefusedRequestError(f"there is no table or view {args.name!r}")
 
 
 def entity(spark: SparkSession, args: Namespace) -> None:

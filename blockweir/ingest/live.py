@@ -48,6 +48,11 @@ class LiveDataset(Dataset):
         tip = self._decoded(table.event_tables, unsealed_blocks(sealed))
         return with_tip(sealed, as_history_rows(tip, table, self.catalog))
 
+    def all_events(self) -> list[DataFrame]:
+        """The live history tables, and the allowlisted events that none of them has a place for."""
+        never_sealed = [name for name in self.event_table_names() if name not in HISTORY_OF_EVENT_TABLE]
+        return [*super().all_events(), self._decoded(never_sealed, ALL_BLOCKS)]
+
     def event_table_names(self) -> list[str]:
         """The event tables of history, and those of allowlisted events that are never sealed."""
         return sorted({*super().event_table_names(), *(event.table_name for event in self.catalog.listed)})

@@ -1,6 +1,6 @@
 """Looking at the index itself: its coverage, the newest rows, events by id."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ RECENT_ROWS = 100
 _ENTITY_ID = r"\A([0-9]{12,})-([0-9]{6,})\z"
 
 
-def index_status(manifest: DataFrame, history: Mapping[HistoryTable, DataFrame]) -> DataFrame:
-    """The rows and blocks that history has of each allowlisted event, including those that never fired."""
+def index_status(manifest: DataFrame, events: Iterable[DataFrame]) -> DataFrame:
+    """The rows and blocks that ``events`` hold of each allowlisted event, including those that never fired."""
     listed = literal_table(
         manifest.sparkSession,
         (
@@ -35,7 +35,7 @@ def index_status(manifest: DataFrame, history: Mapping[HistoryTable, DataFrame])
         "address string, event_name string, table_name string",
     )
     coverage = (
-        union_all(rows.select("address", "event_name", "block_number") for rows in history.values())
+        union_all(rows.select("address", "event_name", "block_number") for rows in events)
         .groupBy("address", "event_name")
         .agg(
             F.count("*").alias("n_rows"),

@@ -15,7 +15,7 @@ from blockweir.sources.dataset import Dataset, Source
 def index_status(spark: SparkSession, source: Source) -> DataFrame:
     """The coverage of every event table, including the empty ones."""
     data = Dataset.of(spark, source)
-    return browse.index_status(data.manifest, data.all_history())
+    return browse.index_status(data.manifest, data.all_events())
 
 
 def event_table_scan(

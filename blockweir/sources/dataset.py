@@ -48,6 +48,10 @@ class Dataset:
         """Every history table."""
         return {table: self.history(table) for table in HISTORY_TABLES}
 
+    def all_events(self) -> list[DataFrame]:
+        """Tables that together hold every indexed event once, with its envelope and ``event_name``."""
+        return list(self.all_history().values())
+
     def event_table_names(self) -> list[str]:
         """The names that ``event_table`` accepts."""
         return list(HISTORY_OF_EVENT_TABLE)

@@ -49,7 +49,9 @@ def test_reports_take_their_own_options_and_can_be_live(spark, run, data, tmp_pa
 
 def test_lookups_and_refusals(run, data, tmp_path):
     assert "AllocationCreated" in run("entity", "--data", data, "--id", "000000000005-000001")
-    assert "escrow__thaw: entity_id string" in run("tables", "--data", data)
+    assert "escrow__thaw\n" in run("tables", "--data", data)
+    assert "net_signal bigint" in run("tables", "--data", data, "port_queue")
+    assert "no table or view" in run("tables", "--data", data, "escrow__melt", status=2)
     assert "not an entity id" in run("entity", "--data", data, "--id", "5-1", status=2)
     backwards = "--from-block", 9, "--to-block", 1
     assert "no blocks" in run("backfill", "--data", data, "--store", tmp_path, *backwards, status=2)
@@ -91,6 +93,21 @@ def test_following_files(run, chain, data, tmp_path):
     assert queued(run("show", store / "live/deployment_signal/result")) == [1]
 
 
+def test_a_project_can_start_from_raw_logs_alone(spark, run, chain, tmp_path):
+    inbox, store = tmp_path / "inbox", tmp_path / "store"
+    for block, tokens in ((1, 5), (20, 7)):
+        chain.logged("Transfer", block, to_address=3, tokens=tokens)["address"] = address(10)
+    for name in ("raw_logs", "block_headers"):
+        write_table(inbox / f"{name}.parquet" / "first.parquet", name, chain.tables[name])
+
+    run("catalog", write_project(tmp_path, 'events = ["Transfer"]'), "--data", inbox)
+    run("seal", "--data", inbox, "--store", store, "--through-block", 10)
+    run("follow", "logs", "--data", inbox, "--store", store)
+    sources = "--data", inbox, "--history-from", store, "--tip-from", store
+    run("report", "top_balances", *sources, "--output", tmp_path / "out")
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(address(3), 1, "12")]
+
+
 def test_checks_fail_when_a_figure_moves_or_a_view_breaks(run, data, tmp_path):
     checks, views = tmp_path / "checks", tmp_path / "views"
     for file, text in (

@@ -9,6 +9,7 @@ from blockweir.ingest.history_store import HistoryStore
 from blockweir.ingest.live import LiveDataset
 from blockweir.ingest.reorg import UnfinalisedTip, with_remined_block
 from blockweir.ingest.windowed_backfill import WindowedBackfill
+from blockweir.reports.index import index_status
 from blockweir.reports.queue import port_queue_from_logs
 from blockweir.sources.blocks import BlockRange
 from blockweir.sources.schemas import CURATION, ESCROW, FEES, TRANSFERS
@@ -195,6 +196,14 @@ def test_the_live_table_is_the_same_from_raw_logs_and_from_the_stores(spark, ove
     assert rows_of(from_stores, "tokens", "tier") == [("1", "sealed"), ("3", "sealed"), ("4", "sealed"), ("5", "hot")]
 
 
+def test_the_live_status_also_counts_events_that_are_never_sealed(spark, chain):
+    chain.sealed("Transfer", 1)
+    chain.logged("Transfer", 2)
+    chain.logged("Approval", 1)
+    status = index_status(spark, LiveDataset(spark, chain.dataset().folder)).where("n_rows > 0")
+    assert rows_of(status) == [("token__approval", 1, 1, 1), ("token__transfer", 2, 1, 2)]
+
+
 def test_a_rollback_deletes_orphans_once_and_spares_their_canonical_twins(spark, chain, folder):
     orphan = chain.logged("Transfer", 5, tx=77)
     orphan["block_hash"] = word(666)
