@@ -27,6 +27,7 @@ from blockweir.sources.blocks import FETCH_WINDOW_BLOCKS, LAST_POSSIBLE_BLOCK
 from blockweir.sources.catalog import Catalog
 from blockweir.sources.dataset import Dataset
 from blockweir.sources.inputs import FILES_PER_BATCH, follow_input, read_input
+from blockweir.sources.node_responses import read_header_responses, read_log_responses
 from blockweir.sources.project import catalog_changes, load_project
 from blockweir.sources.stored import BlockTable, open_table
 from blockweir.streaming.disputes import follow_dispute_outcomes
@@ -40,6 +41,8 @@ from blockweir.streaming.views import (
     follow_token_balances,
 )
 
+RESPONSE_READERS = {"raw_logs": read_log_responses, "block_headers": read_header_responses}
+
 # Each live view with the tables that it follows.
 LIVE_VIEWS = {
     "allocation_states": (follow_allocation_states, ["allocation_events", "reward_events", "fee_events"]),
@@ -60,6 +63,10 @@ def add_commands(commands: Any) -> None:
     parser.add_argument("manifest", type=Path, help="TOML file that lists the contracts and their ABI files")
     parser.add_argument("--compare", action="store_true", help="only list how the stored catalog differs")
 
+    parser = add_command(commands, import_responses, data_option)
+    parser.add_argument("table", choices=RESPONSE_READERS)
+    parser.add_argument("responses", help="a file or folder with one JSON-RPC response on each line")
+
     add_command(commands, backfill, *folders, block_options)
 
     parser = add_command(commands, backfill_windows, *folders)
@@ -99,6 +106,11 @@ def catalog(spark: SparkSession, args: Namespace) -> int:
     return FAILED if changes else 0
 
 
+def import_responses(spark: SparkSession, args: Namespace) -> None:
+    """Append a node's saved responses to the raw logs or the block headers."""
+    RESPONSE_READERS[args.table](spark, args.responses).write.parquet(f"{args.data}/{args.table}.parquet", "append")
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Decode a range of blocks into the event tables and the quarantine, replacing that range."""
     data = Dataset(spark, args.data)

@@ -1,7 +1,8 @@
 """Validating and decoding the ``topics`` and ``data`` columns of a log, by the Ethereum ABI.
 
 Indexed parameters fill the topics after the first; the others take one 32-byte word each from the start
-of ``data``. The word of a ``bytes`` parameter is an offset, where a length and then the content stand.
+of ``data``. The word of a ``bytes`` or ``string`` parameter is an offset, where a length and then the
+content stand.
 
 Each function takes the layouts of many events, by the value of the log's ``table_name`` column, and
 gives one expression for all of them. Events share most of their layouts, so it stays small. It is
@@ -35,8 +36,8 @@ class Field:
 
     @property
     def is_dynamic(self) -> bool:
-        """Whether the word points at content. That of indexed bytes does not: it is their hash."""
-        return self.abi_type == "bytes" and not self.is_indexed
+        """Whether the word points at content. That of an indexed parameter never does: it is the content's hash."""
+        return self.abi_type in ("bytes", "string") and not self.is_indexed
 
 
 Layout = Sequence[Field]
@@ -90,7 +91,8 @@ def data_is_well_formed(layouts: Mapping[str, Layout]) -> Column:
 def parameter_values(layouts: Mapping[str, Layout]) -> Column:
     """The parameters of a well-formed log as an array of text, in declared order.
 
-    Numbers are in base 10 with all 256 bits, flags are ``true`` or ``false``, and the rest is lower-case hex.
+    Numbers are in base 10 with all 256 bits, flags are ``true`` or ``false``, strings are themselves, and
+    the rest is lower-case hex.
     """
 
     def value_at(place: int) -> str:
@@ -118,7 +120,12 @@ def _text(field: Field) -> str:
         return _TO_BASE_10.format(_word(field))
     if field.abi_type == "bool":
         return f"if({_word(field)} = repeat('0', {WORD_DIGITS}), 'false', 'true')"
-    return _as_hex(_digits("data", *_content_extent(field)) if field.is_dynamic else _word(field))
+    if field.is_dynamic:
+        content = _digits("data", *_content_extent(field))
+        return f"make_valid_utf8(string(unhex({content})))" if field.abi_type == "string" else _as_hex(content)
+    size = field.abi_type.removeprefix("bytes")
+    is_short = size.isdigit() and 2 * int(size) < WORD_DIGITS
+    return _as_hex(f"left({_word(field)}, {2 * int(size)})" if is_short else _word(field))
 
 
 def _word(field: Field, last_digits: int = WORD_DIGITS) -> str:

@@ -28,7 +28,7 @@ COLUMN_NAMES = {
     "to": "to_address",
 }
 
-_DECODABLE_TYPE = re.compile(r"address|bool|bytes|bytes32|uint\d+")
+_DECODABLE_TYPE = re.compile(r"address|bool|string|bytes\d*|uint\d+")
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 

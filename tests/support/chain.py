@@ -70,7 +70,7 @@ class Chain:
         in_data = [(kind, value) for _, kind, is_indexed, value in parameters if not is_indexed]
         head, tail = "", ""
         for kind, value in in_data:
-            if kind == "bytes":
+            if kind in ("bytes", "string"):
                 head += f"{32 * len(in_data) + len(tail) // 2:064x}"
                 tail += f"{len(value):064x}{value.hex()}{'00' * (-len(value) % 32)}"
             else:

@@ -34,18 +34,21 @@ def test_bytes_of_any_length_decode_whole_and_unpadded(chain):
 
 def test_any_declared_layout_decodes(chain):
     kinds = [("bool", False), ("uint64", True), ("bytes", False), ("bytes", True), ("bytes", False), ("bool", True)]
+    kinds += [("string", False), ("string", False), ("bytes4", False), ("string", True)]
     inputs = [
         {"param_name": name, "abi_type": kind, "is_indexed": is_indexed}
-        for name, (kind, is_indexed) in zip("abcdef", kinds)
+        for name, (kind, is_indexed) in zip("abcdefghij", kinds)
     ]
     for number, (event, declared) in enumerate({"Mixed": inputs, "Paused": []}.items()):
         row = {"contract_alias": "token", "event_name": event, "topic0": word(number), "inputs": declared}
         chain.tables["abi_events"].append(row)
         chain.contract("token")["event_names"].append(event)
-    chain.logged("Mixed", a=2**200, b=7, c=b"\x01", d=0xCD, e=b"\x02\x03", f=0)
+    texts = {"g": "Größe".encode(), "h": b"\xff", "i": 0xCAFE0001 << 224, "j": 5}
+    chain.logged("Mixed", a=2**200, b=7, c=b"\x01", d=0xCD, e=b"\x02\x03", f=0, **texts)
     chain.logged("Paused")
+    as_text = ["Größe", "\N{REPLACEMENT CHARACTER}", "0xcafe0001", word(5)]
     assert rows_of(decoded_events(chain.dataset().feed), "table_name", "values") == [
-        ("token__mixed", ["true", "7", "0x01", word(0xCD), "0x0203", "false"]),
+        ("token__mixed", ["true", "7", "0x01", word(0xCD), "0x0203", "false", *as_text]),
         ("token__paused", []),
     ]
 

@@ -6,6 +6,7 @@ import pytest
 
 from blockweir.reports import all_reports
 from tests.support.chain import address
+from tests.support.compare import assert_same_rows
 from tests.support.sessions import NO_BROADCAST, physical_plan, sample_folder, session_with
 
 
@@ -83,3 +84,15 @@ def test_validating_logs_stays_small_enough_for_the_jvm_to_compile(spark, capsys
 def test_the_queue_reads_only_the_columns_that_it_needs(plan_of):
     read = re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (\S+)", plan_of("port_queue"))))
     assert set(read) == {"event_name", "deployment_id", "allocation_id", "curator", "tokens", "signal"}
+
+
+@pytest.mark.parametrize("name", ["unserved_spells", "linked_dispute_groups", "curator_segments"])
+def test_a_result_rests_on_nothing_that_only_an_executor_holds(spark, name):
+    result = all_reports()[name](spark, str(sample_folder("sf0.001")))
+    before = result.collect()
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result.collect(), before)
