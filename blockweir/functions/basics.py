@@ -1,6 +1,6 @@
 """Small general-purpose expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
@@ -19,3 +19,11 @@ def utc_day(seconds: Column) -> Column:
 def text_bool(text: Column) -> Column:
     """The stored text ``true`` or ``false`` as a boolean; anything else is unknown."""
     return F.when(text == "true", True).when(text == "false", False)
+
+
+def spare_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column: ``name``, lengthened until no column of ``frames`` has it."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

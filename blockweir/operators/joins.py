@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.functions.basics import floor_div
+from blockweir.functions.basics import floor_div, spare_name
 from blockweir.session import shuffle_partitions
 
 # A range join broadcasts its intervals up to this many binned rows, and shuffles them beyond.
@@ -25,8 +25,9 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: str | Sequence[str], how: st
     changes no result and gives the facts the shuffle of their own that is needed.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, facts))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    key_hash = spare_name("_key_hash", rows, facts)
+    left, right = (side.withColumn(key_hash, F.hash(*keys)) for side in (rows, facts))
+    return left.join(right, [*keys, key_hash], how).drop(key_hash)
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

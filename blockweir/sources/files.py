@@ -17,6 +17,11 @@ class Folder:
         self._root = self._as_path(path)
         self._fs = self._root.getFileSystem(context._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._fs.exists(self._root):
@@ -42,12 +47,16 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """Publish a UTF-8 file."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         draft = self._as_path(self._root, f".{uuid4().hex}.draft")
         target = self._as_path(self._root, name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
