@@ -1,0 +1,234 @@
+"""Byte-level byte-pair encoding and decoding with a given vocabulary.
+
+A word starts as single bytes. An array holds the boundaries between its parts, and a second one the
+rank of merging each part with the next. The lowest rank is found by a scan, its boundary is deleted, and
+the two ranks beside it are looked up again, until no neighbours can merge.
+"""
+
+import heapq
+import json
+import os
+import re
+import struct
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blockweir.errors import ConfigurationError
+from blockweir.llm.frames import text_or_empty
+from blockweir.llm.workers import column_function
+
+DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+
+# Scanning takes quadratic time, so longer words find their lowest rank in a heap.
+SHORT_WORD_BYTES = 256
+
+# How byte-level vocabularies split a text into words.
+_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Such a space always begins a word, so the text on either side of it can be encoded on its own.
+_LEADING_SPACE = re.compile(r" (?=\S)")
+_NO_MERGE = 2**30
+_MEMO_ENTRIES = 400_000
+_MEMO_KEY_LENGTH = 40
+
+Ranks = dict[tuple[bytes, bytes], int]
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The id of every token, the rank of every merge, and the special tokens that are never split."""
+
+    ids: dict[bytes, int]
+    ranks: Ranks
+    special: dict[str, int]
+
+    @classmethod
+    def load(cls, path: str | Path | None = None) -> "Vocabulary":
+        """Read a byte-level BPE file of the ``tokenizers`` format, by default the one in ``$TOKENIZER_DIR``."""
+        if path is None and "TOKENIZER_DIR" not in os.environ:
+            raise ConfigurationError("give the path of a vocabulary, or set TOKENIZER_DIR")
+        path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+        spec = json.loads(path.read_text(encoding="utf-8"))
+        if not _is_plain_byte_level(spec):
+            raise ConfigurationError(f"{path} is not a plain byte-level BPE vocabulary")
+        model, byte_of = spec["model"], _byte_alphabet()
+
+        def as_bytes(token: str) -> bytes:
+            return token.translate(byte_of).encode("latin-1")
+
+        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        return cls(
+            {as_bytes(token): number for token, number in model["vocab"].items()},
+            {(as_bytes(left), as_bytes(right)): rank for rank, (left, right) in enumerate(merges)},
+            {token["content"]: token["id"] for token in spec["added_tokens"]},
+        )
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
+    """``docs`` with the token ids of each whole text, as an array in ``ids_column``.
+
+    Nothing is added, cut or padded. The text of a special token becomes that token. Null and empty texts
+    give no ids, and texts and words of any length are encoded whole. Among equal ranks the leftmost pair
+    merges first. Each row is encoded by itself, without a shuffle, so repeated rows stay and an empty table
+    gives no rows. Other columns pass through, null or not, except that one named ``ids_column`` is replaced.
+    """
+    codec = docs.sparkSession.sparkContext.broadcast(Codec(vocabulary))
+    to_ids = column_function(docs.sparkSession, lambda texts: codec.value.encode_batch(texts), "array<int>")
+    return docs.withColumn(ids_column, to_ids(text_or_empty(text_column)))
+
+
+def decode(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
+    """``docs`` with the text of each array of token ids in ``text_column``, special tokens included.
+
+    A null or empty array gives empty text. Null and unknown ids are skipped, and bytes that are not UTF-8
+    become replacement characters. Rows and other columns are treated as in :func:`encode`.
+    """
+    codec = docs.sparkSession.sparkContext.broadcast(Codec(vocabulary))
+    to_text = column_function(docs.sparkSession, lambda ids: codec.value.decode_batch(ids), "string")
+    return docs.withColumn(text_column, to_text(F.coalesce(ids_column, F.array())))
+
+
+class Codec:
+    """A vocabulary at work in one Python process, which remembers the ids of the words it has seen."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        longest_first = sorted(vocabulary.special, key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        """One list of ids per text."""
+        encoded = [self._text_ids(text) for text in texts.to_pylist()]
+        offsets = np.cumsum([0, *(len(ids) // 4 for ids in encoded)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
+
+    def decode_batch(self, id_lists: pa.Array) -> pa.Array:
+        """One text per list of ids."""
+        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        unknown = len(self._tokens) - 1
+        tokens = self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        offsets = pc.subtract(id_lists.offsets, id_lists.offsets[0])
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+    def _text_ids(self, text: str) -> bytes:
+        """Ids travel as packed 32-bit integers, which join far faster than lists."""
+        ids = []
+        for place, part in enumerate(self._special.split(text)):
+            if place % 2:
+                ids.append(struct.pack("<i", self.vocabulary.special[part]))
+            else:
+                chunks = iter(_LEADING_SPACE.split(part))
+                ids.append(self._chunk_ids(next(chunks)))
+                ids.extend(map(self._after_space.__getitem__, chunks))
+        return b"".join(ids)
+
+    def _chunk_ids(self, chunk: str) -> bytes:
+        return b"".join(map(self._known_words.__getitem__, _WORDS.findall(chunk)))
+
+    def _word_ids(self, word: str) -> bytes:
+        data = word.encode()
+        merge = merge_by_scan if len(data) <= SHORT_WORD_BYTES else merge_by_heap
+        ids = [self.vocabulary.ids[data[start:end]] for start, end in pairwise(merge(data, self.vocabulary.ranks))]
+        return struct.pack(f"<{len(ids)}i", *ids)
+
+    @cached_property
+    def _after_space(self) -> "_Memo":
+        return _Memo(lambda chunk: self._chunk_ids(f" {chunk}"))
+
+    @cached_property
+    def _known_words(self) -> "_Memo":
+        return _Memo(self._word_ids)
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        """The bytes of each id, followed by an empty entry that stands for unknown ids."""
+        by_id = {number: token for token, number in self.vocabulary.ids.items()}
+        by_id |= {number: token.encode() for token, number in self.vocabulary.special.items()}
+        return pa.array([by_id.get(number, b"") for number in range(max(by_id) + 2)], pa.binary())
+
+
+def merge_by_scan(word: bytes, merges: Ranks) -> list[int]:
+    """The boundaries of the word's tokens, from 0 to its length."""
+    bounds = list(range(len(word) + 1))
+
+    def rank_at(part: int) -> int:
+        start, middle, end = bounds[part : part + 3]
+        return merges.get((word[start:middle], word[middle:end]), _NO_MERGE)
+
+    ranks = [rank_at(part) for part in range(len(word) - 1)]
+    while ranks and (lowest := min(ranks)) != _NO_MERGE:
+        part = ranks.index(lowest)
+        del bounds[part + 1], ranks[part]
+        if part < len(ranks):
+            ranks[part] = rank_at(part)
+        if part:
+            ranks[part - 1] = rank_at(part - 1)
+    return bounds
+
+
+def merge_by_heap(word: bytes, merges: Ranks) -> list[int]:
+    """The same boundaries as :func:`merge_by_scan`, in time that suits a word of a million bytes."""
+    size = len(word)
+    following: list[int | None] = list(range(1, size + 2))
+    preceding = list(range(-1, size))
+
+    def rank_at(start: int) -> int:
+        if start < 0 or (middle := following[start]) is None or middle >= size:
+            return _NO_MERGE
+        return merges.get((word[start:middle], word[middle : following[middle]]), _NO_MERGE)
+
+    waiting = sorted((rank_at(start), start) for start in range(size - 1))
+    while waiting and waiting[0][0] != _NO_MERGE:
+        rank, start = heapq.heappop(waiting)
+        if rank == rank_at(start):
+            deleted = following[start]
+            following[start], following[deleted] = following[deleted], None
+            preceding[following[start]] = start
+            for neighbour in (preceding[start], start):
+                heapq.heappush(waiting, (rank_at(neighbour), neighbour))
+    return [bound for bound in range(size + 1) if following[bound] is not None]
+
+
+class _Memo(dict):
+    """Results for short keys, forgotten all at once when there are too many."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        value = self._compute(key)
+        # A key that spans a line break is two words, and such pairs seldom come again.
+        if len(key) <= _MEMO_KEY_LENGTH and "\n" not in key.strip():
+            if len(self) >= _MEMO_ENTRIES:
+                self.clear()
+            self[key] = value
+        return value
+
+
+def _is_plain_byte_level(spec: dict) -> bool:
+    model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
+    extras = [
+        spec.get("normalizer"),
+        splitter.get("add_prefix_space"),
+        not splitter.get("use_regex", True),
+        *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
+        *(token.get(name) for token in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip")),
+    ]
+    return model.get("type", "BPE") == "BPE" and splitter.get("type") == "ByteLevel" and not any(extras)
+
+
+def _byte_alphabet() -> dict[int, int]:
+    """The byte behind each stand-in character: bytes that do not print are written from U+0100 on."""
+    unprintable = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    return dict(enumerate(unprintable, start=0x100))
