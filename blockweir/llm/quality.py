@@ -1,5 +1,7 @@
 """Judging documents by two fixed rules and a learned decision list, with Spark's own functions alone."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ def learn_quality_rules(
 def text_statistics(text: Column) -> Column:
     """A struct of counts over a text that is not null. Words are split at ASCII white space.
 
-    - ``n_words``, ``word_chars`` (their code points) and ``n_distinct_words``
+    - ``n_words``, and ``word_chars``: their code points
     - ``n_symbols``: characters among ``#*$%&|<>``
     - ``n_lines`` that have a word, and ``n_dup_lines``: those of them that equal an earlier line
     - ``n_repeat_words``: words inside a run of three that occurs twice or more, the first time included
@@ -76,43 +78,63 @@ def text_statistics(text: Column) -> Column:
     """
 
     def counts(parts: Column) -> Column:
-        whole, words, lines = parts["text"], parts["words"], parts["lines"]
+        words, lines, marks = parts["words"], parts["lines"], parts["marks"]
         figures = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(whole, F.lit(_SYMBOLS)),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.regexp_count(marks, F.lit(_SYMBOLS)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(words) > 3, _repeat_words(words)).otherwise(0),
+            "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
-            "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_capitals": F.regexp_count(whole, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(whole, F.lit(rf"[^\p{{L}}{_WHITE_SPACE}]")),
+            "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
+            "n_non_letters": F.regexp_count(marks, F.lit(r"\P{L}")),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in figures.items()))
 
     def split(whole: Column) -> Column:
-        words = F.regexp_extract_all(whole, F.lit(f"[^{_WHITE_SPACE}]+"), 0)
+        words = F.array_remove(F.split(whole, f"[{_WHITE_SPACE}]"), "")
         lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(f"[^{_WHITE_SPACE}]"))
-        return F.struct(whole.alias("text"), words.alias("words"), lines.alias("lines"))
+        # One pass leaves the few characters that are worth classifying.
+        marks = F.regexp_replace(whole, f"[a-z{_WHITE_SPACE}]+", "")
+        return F.struct(words.alias("words"), lines.alias("lines"), marks.alias("marks"))
 
     return let(let(text, split), counts)
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting the runs of three words puts equal ones side by side. Their positions are then counted once each."""
+    """Sorting puts equal runs of three words side by side.
+
+    Sorting text is slow, so all runs are first sorted as one number each, a hash above the position. Only
+    those that share their hash are then sorted and compared as text.
+    """
+
+    def run_at(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
+
+    def as_number(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*run_at(at)), 32).bitwiseOR(at)
+
+    def as_text(number: Column) -> Column:
+        at = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *run_at(at)).alias("run"), at.alias("at"))
+
+    starts = F.when(F.size(words) >= 3, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array())
+    suspects = _with_an_equal(F.transform(starts, as_number), lambda number: F.shiftright(number, 32))
+    repeated = _with_an_equal(F.transform(F.array_distinct(suspects), as_text), lambda entry: entry["run"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2)))))
+
 
-    def run_at(at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("run"), at.alias("at"))
+def _with_an_equal(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose ``key``, a leading part of their order, occurs more than once. Some are listed twice."""
 
-    def covered_words(runs: Column) -> Column:
-        def with_previous(place: Column) -> Column:
-            return F.array(*(runs[each]["at"] + step for each in (place - 1, place) for step in range(3)))
+    def equal_neighbours(ordered: Column) -> Column:
+        def pair(value: Column, place: Column) -> Column:
+            previous = F.get(ordered, place - 1)
+            return F.when(key(value) == key(previous), F.array(previous, value)).otherwise(F.array())
 
-        places = F.sequence(F.lit(1), F.size(runs) - 1)
-        repeated = F.filter(places, lambda place: runs[place]["run"] == runs[place - 1]["run"])
-        return F.size(F.array_distinct(F.flatten(F.transform(repeated, with_previous))))
+        return F.flatten(F.transform(ordered, pair))
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), run_at)), covered_words)
+    return let(F.sort_array(values), equal_neighbours)
 
 
 def _features(counts: Column | DataFrame) -> dict[str, Column]:
@@ -127,7 +149,6 @@ def _features(counts: Column | DataFrame) -> dict[str, Column]:
         "words_per_line": per("n_words", "n_lines"),
         "dup_line_share": per("n_dup_lines", "n_lines"),
         "repeat_word_share": per("n_repeat_words", "n_words"),
-        "distinct_word_share": per("n_distinct_words", "n_words"),
         "capital_share": per("n_capitals", "word_chars"),
         "non_letter_share": per("n_non_letters", "word_chars"),
     }
