@@ -77,16 +77,18 @@ def multi_sequence(
 def fit_multi_index(sample: np.ndarray, row_count: int, min_cosine: float, target_recall: float) -> MultiIndex:
     """An index for ``row_count`` unit vectors like those of ``sample``, which has at least one.
 
-    The margin has to reach ``target_recall`` twice: on sample vectors paired with a copy that is turned away
+    The margin has to reach ``target_recall`` twice: on held-out vectors paired with a copy that is turned away
     as far as ``min_cosine`` allows, and on the true pairs that an exact search finds in the sample.
     """
     random = np.random.default_rng(0)
     codewords = max(1, min(math.ceil(math.sqrt(row_count / CELL_ROWS)), len(sample) // _ROWS_PER_CODEWORD))
     link_distance = math.sqrt(2 - 2 * min_cosine)
-    halves = np.hsplit(sample, [sample.shape[1] // 2])
+    # A codebook suits the vectors that it was fitted on too well, so others calibrate the margin.
+    fitted, held_out = sample[len(sample) // 4 :], sample[: max(1, len(sample) // 4)]
+    halves = np.hsplit(fitted, [sample.shape[1] // 2])
     index = MultiIndex(tuple(_codebook(half, codewords, link_distance / 2, random) for half in halves), margin=0.0)
 
-    chosen = sample[random.integers(len(sample), size=_CALIBRATION_PAIRS)]
+    chosen = held_out[random.integers(len(held_out), size=_CALIBRATION_PAIRS)]
     pair_sets = [(chosen, _turned(chosen, min_cosine, random)), _farthest_true_pairs(sample, min_cosine)]
     needed = [index.margins_needed(one, other) for one, other in pair_sets if len(one)]
     return replace(index, margin=max(float(np.quantile(own, target_recall, method="higher")) for own in needed))
