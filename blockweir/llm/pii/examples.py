@@ -73,6 +73,8 @@ _HARMLESS = [
     "%###.####",
     "%######",
     "17###########",
+    "#" * 24,
+    "#" * 60,
     "978-#-###-#####-#",
     "20##-0%-1# 1#:2#:3#",
     "1#:2#:3#",
