@@ -117,7 +117,8 @@ def _tiled_visits(placed: DataFrame, tile_rows: int) -> DataFrame:
     own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
     as_resident = F.when(at_home, F.sequence(own_row * columns, (own_row + 1) * columns - 1)).otherwise(F.array())
     as_visitor = F.sequence(own_column, rows * columns - 1, columns)
-    tiled = lookup(visits, grids, "place", "inner").withColumn("tile", F.explode(F.array_union(as_resident, as_visitor)))
+    own_tiles = F.array_union(as_resident, as_visitor)
+    tiled = lookup(visits, grids, "place", "inner").withColumn("tile", F.explode(own_tiles))
     is_resident = at_home & (F.call_function("div", "tile", columns) == own_row)
     is_visitor = F.col("tile") % columns == own_column
     roles = is_resident.alias("is_resident"), is_visitor.alias("is_visitor")

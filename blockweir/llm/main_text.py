@@ -26,6 +26,7 @@ _MENU_LINK_DENSITY = 0.5
 
 # Elements that are a paragraph or a part of the text's flow, and so never its container.
 _FLOW = HEADINGS | frozenset("address blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
+_LANDMARKS = frozenset("article h1 main".split())
 _LINK_HOLDERS = frozenset("div dl ol section table ul".split())
 _CONTENT_NAME = re.compile(r"(?<![a-z])(article|body|content|entry|main|post|story)(?![a-z])")
 _COMMENTS_NAME = re.compile(r"comment|disqus|repl(y|ies)|respond")
@@ -129,7 +130,7 @@ def _is_named_content(element: Element) -> bool:
 def _furniture(elements: list[Element], blocks: list[Block]) -> set[int]:
     """The elements that look like furniture and are neither an article's own header nor a frame around the page."""
     prose = _totals(elements, [(each.owner, _points(each)) for each in blocks if elements[each.owner].tag == "p"])
-    landmarks = _totals(elements, [(at, 1) for at, each in enumerate(elements) if each.tag in ("article", "h1", "main")])
+    landmarks = _totals(elements, [(at, 1) for at, each in enumerate(elements) if each.tag in _LANDMARKS])
     in_article = _with_descendants(elements, {at for at, each in enumerate(elements) if each.tag == "article"})
 
     def is_exempt(at: int, element: Element) -> bool:

@@ -29,12 +29,13 @@ from blockweir.sources.scratch import materialized, scratch_folder
 END_OF_DOCUMENT_ID = 0
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+_URL_RULES_SQL = f"(VALUES {', '.join(map(str, URL_RULES.items()))}) AS given (rule, verdict)"
 
 # What :func:`url_verdicts` returns, in DuckDB SQL that tries every rule on every URL.
 URL_VERDICTS_SQL = f"""
 WITH rules AS (
     SELECT rule, verdict, split_part(rule, '/', 1) AS rule_host, rule[strpos(rule, '/'):] AS rule_path
-    FROM (VALUES {", ".join(map(str, URL_RULES.items()))}) AS given (rule, verdict)
+    FROM {_URL_RULES_SQL}
 ), urls AS (
     SELECT page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
@@ -80,8 +81,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether ``URL_RULES`` allow each page, and by which rule. A page that no rule fits is allowed."""
-    given = [F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in URL_RULES.items()]
-    rules = spark.range(1, numPartitions=1).select(F.inline(F.array(*given)))
+    rules = spark.sql(f"SELECT * FROM {_URL_RULES_SQL}")
     return judge_urls(read_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -66,8 +66,8 @@ def resolve_revisits(records: DataFrame, *names: str) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
     originals = records.where(~is_revisit).groupBy(F.col("record_id").alias(key))
     originals = originals.agg(F.first(F.struct(*names)).alias("original"))
-    pointing = records.drop("original").withColumn(key, F.when(is_revisit, F.col("refers_to")).otherwise(F.col("record_id")))
-    return lookup(pointing, originals, key).drop(key)
+    original_id = F.when(is_revisit, F.col("refers_to")).otherwise(F.col("record_id"))
+    return lookup(records.drop("original").withColumn(key, original_id), originals, key).drop(key)
 
 
 def _fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,7 +77,9 @@ def write_warc(
         return materialized(archives, f"{folder}/{MANIFEST}")
 
 
-def _write_archive(batches: Iterable[pa.RecordBatch], folder: str, compress: bool, date: str) -> Iterator[pa.RecordBatch]:
+def _write_archive(
+    batches: Iterable[pa.RecordBatch], folder: str, compress: bool, date: str
+) -> Iterator[pa.RecordBatch]:
     captures = (capture for batch in batches for capture in batch.to_pylist())
     if (first := next(captures, None)) is None:
         return

@@ -67,8 +67,8 @@ def test_scan_and_heap_agree_also_on_ties(vocabulary):
 def test_sample_digests(spark, library):
     def expected(row: dict) -> tuple:
         ids = library.encode(row["text"], add_special_tokens=False).ids
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()))
-        return row["doc_id"], len(ids), *digests
+        hashed = struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()
+        return row["doc_id"], len(ids), *(hashlib.sha256(data).hexdigest() for data in hashed)
 
     result = token_round_trip(spark, str(sample_folder("sf0.001")))
     assert rows_of(result) == sorted(map(expected, sample_rows("documents")))

@@ -16,6 +16,7 @@ from tests.support.sessions import sample_folder
 ONE, TWO, OTHER = (prose(seed, 60, words_per_line=10).replace("\n", ", ") for seed in range(3))
 LINKS = "".join(f'<li><a href="/{number}">Section number {number}, and more</a>' for number in range(12))
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
+MARKUP = ["<a href>", *"</a> <p> </p> <div> </div> <li> <td> <nav> <br> <![x <!-- < & text,".split()]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><aside>{OTHER}</aside>",
@@ -43,7 +44,7 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "A&B <p> bold é\nx"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a\thref> </a> <td> <![x <!-- < & text, <nav> <br>".split(" "))))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -44,9 +44,9 @@ def gapless_loads(placed: list[tuple[int, int, int]]) -> list[int]:
 @given(st.lists(st.integers(1, 20), max_size=80))
 def test_the_plan_is_best_fit_decreasing(lengths):
     placed = [
-        (slots.first_sequence + n // slots.per_sequence, slots.offset + n % slots.per_sequence * slots.length, slots.length)
-        for slots in plan_slots(Counter(lengths), 20)
-        for n in range(slots.pieces)
+        (first_sequence + n // per_sequence, offset + n % per_sequence * length, length)
+        for length, _, pieces, first_sequence, per_sequence, offset in plan_slots(Counter(lengths), 20)
+        for n in range(pieces)
     ]
     assert gapless_loads(placed) == best_fit_loads(lengths, 20)
 
@@ -62,7 +62,8 @@ def test_sample_pieces_and_sequences(spark):
         ids = [*library.encode(row["text"], add_special_tokens=False).ids, 0]
         for piece, end in enumerate(sorted(range(len(ids), 0, -2048))):
             own = ids[max(0, end - 2048) : end]
-            expected.append((row["doc_id"], piece, end - len(own), len(own), zlib.crc32(struct.pack(f"<{len(own)}I", *own))))
+            checksum = zlib.crc32(struct.pack(f"<{len(own)}I", *own))
+            expected.append((row["doc_id"], piece, end - len(own), len(own), checksum))
     result = packed_pieces(spark, str(sample_folder("sf0.001"))).collect()
     assert sorted(row[:5] for row in result) == sorted(expected)
     loads = gapless_loads([(row.sequence_id, row.offset, row.length) for row in result])

@@ -82,7 +82,8 @@ def test_sample_groups_equal_those_of_all_pairs(spark):
 
 def test_odd_rows_leave_one_document_per_group(spark):
     one, two, three, four = (prose(seed, 200) for seed in range(4))
-    rows = [(1, None), (2, ""), (3, " \n"), (4, one), (4, one), (5, one), (None, one), (6, two), (6, three), (None, four)]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, one), (4, one), (5, one), (None, one)]
+    rows += [(6, two), (6, three), (None, four)]
     docs = with_extras(table(spark, rows), "_key", "kept", "fingerprint")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
