@@ -9,9 +9,9 @@ from importlib.resources import files
 from importlib.resources.abc import Traversable
 
 from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from blockweir.adhoc.views import register_views
+from blockweir.adhoc.views import in_session, view_scope
 from blockweir.errors import BrokenViewError, RefusedRequestError
 from blockweir.sources.dataset import Dataset
 
@@ -28,19 +28,19 @@ def run_sql(data: Dataset, query: str, views_folder: Traversable | None = None)
     statements = _statements(query)
     if len(statements) != 1:
         raise RefusedRequestError("give exactly one query")
-    load_views(data, views_folder, for_query=statements[0])
+    scope = load_views(data, views_folder, for_query=statements[0])
     try:
         # Only a query can stand in parentheses, so anything that writes fails to parse and never runs.
-        return data.spark.sql(f"({statements[0]})")
+        return in_session(scope.sql(f"({statements[0]})"), data.spark)
     except ParseException as error:
         raise RefusedRequestError(f"not a read-only query: {error}") from error
 
 
-def load_views(data: Dataset, folder: Traversable | None, for_query: str = "") -> None:
-    """Register the views that ``folder`` defines, and whatever built-in ones they or ``for_query`` name.
+def load_views(data: Dataset, folder: Traversable | None, for_query: str = "") -> SparkSession:
+    """A new session with the views that ``folder`` defines, and whatever built-in ones they or ``for_query`` name.
 
     The ``*.sql`` files hold ``CREATE VIEW`` statements. They are loaded in order of file name, as temporary
-    views, so later ones can build on earlier ones.
+    views, so later ones can build on earlier ones. The caller's session neither gains views nor lends its own.
     """
     entries = sorted(folder.iterdir(), key=lambda entry: entry.name) if folder else []
     definitions = [
@@ -49,15 +49,16 @@ def load_views(data: Dataset, folder: Traversable | None, for_query: str = "") -
         if entry.name.endswith(".sql")
         for statement in _statements(entry.read_text())
     ]
-    register_views(data, mentioned_in=" ".join([for_query, *(statement for _, statement in definitions)]))
+    scope = view_scope(data, mentioned_in=" ".join([for_query, *(statement for _, statement in definitions)]))
     for file_name, statement in definitions:
         opening = _CREATE_VIEW.match(statement)
         if not opening:
             raise BrokenViewError(f"{file_name}: a view file may only hold CREATE VIEW statements")
         try:
-            data.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {statement[opening.end() :]}")
+            scope.sql(f"CREATE OR REPLACE TEMPORARY VIEW {statement[opening.end() :]}")
         except PySparkException as error:
             raise BrokenViewError(f"{file_name}: {error}") from error
+    return scope
 
 
 def _statements(text: str) -> list[str]:

@@ -3,12 +3,15 @@
 import re
 from collections.abc import Callable
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from blockweir.errors import RefusedRequestError
 from blockweir.plans import allocations, balances, curation, disputes, epochs, escrow, queue
+from blockweir.plans.browse import MARKS
 from blockweir.sources.dataset import Dataset
-from blockweir.sources.schemas import HISTORY_TABLES
+from blockweir.sources.schemas import HISTORY_OF_EVENT_TABLE, HISTORY_TABLES
 
 BUILT_IN_VIEWS: dict[str, Callable[[Dataset], DataFrame]] = {
     "deployment_signal": lambda data: curation.deployment_signal(data.curation),
@@ -19,7 +22,7 @@ BUILT_IN_VIEWS: dict[str, Callable[[Dataset], DataFrame]] = {
         data.allocations, data.rewards, data.fees, data.curation
     ),
     "epoch_boundaries": lambda data: epochs.epoch_boundaries(data.allocations, data.rewards),
-    "epoch_totals": lambda data: epochs.epoch_totals(data.allocations, data.rewards, data.fees, data.curation),
+    "epoch_totals": lambda data: epochs.lazy_epoch_totals(data.allocations, data.rewards, data.fees, data.curation),
     "dispute_outcomes": lambda data: disputes.dispute_outcomes(data.disputes),
     "escrow_ledger": lambda data: escrow.escrow_ledger(data.escrow),
     "holder_balances": lambda data: balances.holder_balances(data.transfers),
@@ -35,9 +38,36 @@ def relations(data: Dataset) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def register_views(data: Dataset, mentioned_in: str | None = None) -> None:
-    """Make the relations temporary views of the session: all, or those whose name occurs in a SQL text."""
-    words = None if mentioned_in is None else set(re.findall(r"\w+", mentioned_in.lower()))
+def marked_columns(data: Dataset, name: str) -> list[tuple[str, str, str | None]]:
+    """The name, type and mark of each column of a relation. Views have no marks, as they cast for themselves."""
+    known = relations(data)
+    if name not in known:
+        raise RefusedRequestError(f"there is no table or view {name!r}")
+    histories = {table.name: table for table in HISTORY_TABLES} | HISTORY_OF_EVENT_TABLE
+    abi_types = dict(histories[name].parameters) if name in histories else {}
+    if name not in histories and name not in BUILT_IN_VIEWS:
+        event = data.catalog.event(name)
+        abi_types = {column: parameter.abi_type for column, parameter in zip(event.columns, event.parameters)}
+    return [(column, data_type, MARKS.get(abi_types.get(column))) for column, data_type in known[name]().dtypes]
+
+
+def view_scope(data: Dataset, mentioned_in: str) -> SparkSession:
+    """A session with the caller's settings whose only views are the relations that a SQL text names."""
+    scope = data.spark.newSession()
+    for key, value in data.spark.conf.getAll.items() - scope.conf.getAll.items():
+        scope.conf.set(key, value)
+    words = set(re.findall(r"\w+", mentioned_in.lower()))
     for name, relation in relations(data).items():
-        if words is None or name.lower() in words:
-            relation().createOrReplaceTempView(name)
+        if name.lower() in words:
+            in_session(relation(), scope).createTempView(name)
+    return scope
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan as a DataFrame of another session."""
+    name = f"blockweir_{uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -12,6 +13,10 @@ from blockweir.cli import checking, loading, querying
 from blockweir.cli.common import REFUSED
 from blockweir.errors import BlockweirError
 from blockweir.session import build_session
+from blockweir.sources.scratch import scratch_scope
+
+# The commands that need no writable folder.
+_READ_ONLY = (querying.sql, querying.tables)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -19,7 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="blockweir",
         description="Decode, store and analyse a staking protocol's event logs.",
-        epilog="The exit status is 0 on success, 1 if a check or comparison fails, and 2 if the request is refused.",
+        epilog="Exit status: 0 on success, 1 if a check, comparison or import fails, 2 if the request is refused.",
     )
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for group in (querying, loading, checking):
@@ -32,8 +37,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("blockweir").setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        return args.run(spark or build_session(), args) or 0
+        with nullcontext() if args.run in _READ_ONLY else scratch_scope(spark):
+            return args.run(spark, args) or 0
     except (BlockweirError, AnalysisException, FileNotFoundError, FileExistsError) as error:
         print(f"blockweir: {type(error).__name__}: {error}", file=sys.stderr)
         return REFUSED

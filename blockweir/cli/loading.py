@@ -19,21 +19,22 @@ from blockweir.cli.common import (
 )
 from blockweir.ingest.allocation_store import AllocationStore
 from blockweir.ingest.event_store import EventStore
-from blockweir.ingest.event_tables import event_listing
 from blockweir.ingest.history_store import HistoryStore
 from blockweir.ingest.reorg import UnfinalisedTip, with_remined_block
-from blockweir.ingest.windowed_backfill import WINDOWS_PER_STEP, WindowedBackfill
+from blockweir.ingest.response_import import ResponseImport
+from blockweir.ingest.windowed_backfill import WindowedBackfill
 from blockweir.sources.blocks import FETCH_WINDOW_BLOCKS, LAST_POSSIBLE_BLOCK
 from blockweir.sources.catalog import Catalog
 from blockweir.sources.dataset import Dataset
+from blockweir.sources.event_tables import event_listing
 from blockweir.sources.inputs import FILES_PER_BATCH, follow_input, read_input
-from blockweir.sources.node_responses import read_header_responses, read_log_responses
+from blockweir.sources.node_responses import RESULT_TYPES
 from blockweir.sources.project import catalog_changes, load_project
 from blockweir.sources.stored import BlockTable, open_table
 from blockweir.streaming.disputes import follow_dispute_outcomes
 from blockweir.streaming.epochs import follow_epoch_totals
 from blockweir.streaming.ingest import follow_fetch_lag, follow_logs
-from blockweir.streaming.queue import follow_port_queue
+from blockweir.streaming.queue import follow_logs_to_queue, follow_port_queue
 from blockweir.streaming.views import (
     follow_allocation_states,
     follow_deployment_signal,
@@ -41,8 +42,6 @@ from blockweir.streaming.views import (
     follow_token_balances,
 )
 
-RESPONSE_READERS = {"raw_logs": read_log_responses, "block_headers": read_header_responses}
-
 # Each live view with the tables that it follows.
 LIVE_VIEWS = {
     "allocation_states": (follow_allocation_states, ["allocation_events", "reward_events", "fee_events"]),
@@ -63,15 +62,15 @@ def add_commands(commands: Any) -> None:
     parser.add_argument("manifest", type=Path, help="TOML file that lists the contracts and their ABI files")
     parser.add_argument("--compare", action="store_true", help="only list how the stored catalog differs")
 
-    parser = add_command(commands, import_responses, data_option)
-    parser.add_argument("table", choices=RESPONSE_READERS)
+    parser = add_command(commands, import_responses, data_option, output_options)
+    parser.add_argument("table", choices=RESULT_TYPES)
     parser.add_argument("responses", help="a file or folder with one JSON-RPC response on each line")
 
     add_command(commands, backfill, *folders, block_options)
 
     parser = add_command(commands, backfill_windows, *folders)
     parser.add_argument("--window", type=int, default=FETCH_WINDOW_BLOCKS, metavar="BLOCKS")
-    parser.add_argument("--windows-per-step", type=int, default=WINDOWS_PER_STEP, metavar="N")
+    parser.add_argument("--windows-per-step", type=int, metavar="N", help="default: about a month of blocks")
 
     add_command(commands, retry_quarantine, *folders)
 
@@ -79,8 +78,13 @@ def add_commands(commands: Any) -> None:
     parser.add_argument("contract_alias")
     parser.add_argument("event_name")
 
+    parser = add_command(commands, upgrade, *folders)
+    parser.add_argument("contract_alias")
+    parser.add_argument("manifest", type=Path, help="TOML file with the contract's new ABI file and allowlist")
+    parser.add_argument("--at-block", type=int, required=True, metavar="N", help="first block of the new interface")
+
     parser = add_command(commands, follow, *folders)
-    parser.add_argument("job", choices=["logs", "fetch_lag", *LIVE_VIEWS])
+    parser.add_argument("job", choices=["logs", "logs_to_queue", "fetch_lag", *LIVE_VIEWS])
     parser.add_argument("--interval", help="such as '30 seconds'; without it the job stops when it has caught up")
     parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
 
@@ -106,9 +110,14 @@ def catalog(spark: SparkSession, args: Namespace) -> int:
     return FAILED if changes else 0
 
 
-def import_responses(spark: SparkSession, args: Namespace) -> None:
-    """Append a node's saved responses to the raw logs or the block headers."""
-    RESPONSE_READERS[args.table](spark, args.responses).write.parquet(f"{args.data}/{args.table}.parquet", "append")
+def import_responses(spark: SparkSession, args: Namespace) -> int:
+    """Append a node's new response files to the raw logs or the block headers, and list the responses that failed."""
+    job = ResponseImport(spark, args.data, args.table)
+    job.run(args.responses)
+    if job.quarantine().isEmpty():
+        return 0
+    emit(job.quarantine(), args)
+    return FAILED
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -137,6 +146,16 @@ def allow(spark: SparkSession, args: Namespace) -> None:
     store.extend_allowlist(data.logs, data.headers, args.contract_alias, args.event_name)
 
 
+def upgrade(spark: SparkSession, args: Namespace) -> None:
+    """Decode a contract by a new interface from a block on, list what changes, and backfill just the new tables."""
+    data = Dataset(spark, args.data)
+    store = EventStore(spark, args.store, data.catalog)
+    (new,) = load_project(args.manifest).versions(args.contract_alias)
+    changes = store.upgrade(args.contract_alias, new.declared, new.allowlist, args.at_block)
+    store.add_new(data.logs, data.headers, [name for name, change in changes.items() if change in ("added", "changed")])
+    print("\n".join(f"{change} {name}" for name, change in changes.items()))
+
+
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Follow arriving files, and keep the event tables or a live view current."""
 
@@ -148,6 +167,8 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     if args.job == "logs":
         store = EventStore(spark, args.store, Catalog.read(spark, args.data))
         view = follow_logs(stream("raw_logs"), open_headers, store, args.interval)
+    elif args.job == "logs_to_queue":
+        view = follow_logs_to_queue(stream("raw_logs"), open_headers, Dataset(spark, args.data), folder, args.interval)
     elif args.job == "fetch_lag":
         view = follow_fetch_lag(stream("raw_logs"), open_headers, folder, args.interval)
     else:

@@ -9,9 +9,8 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import SparkSession
 
 from blockweir.adhoc.query import run_sql
-from blockweir.adhoc.views import relations
+from blockweir.adhoc.views import marked_columns, relations
 from blockweir.cli.common import add_command, emit, open_dataset, output_options, source_options
-from blockweir.errors import RefusedRequestError
 from blockweir.models.pickup import score_queue, train_pickup_model
 from blockweir.plans.browse import entity_lookup
 from blockweir.reports import Report, all_reports
@@ -58,20 +57,19 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def tables(spark: SparkSession, args: Namespace) -> None:
-    """List every table and view that SQL can name, or the columns of one."""
-    known = relations(open_dataset(spark, args))
+    """List every table and view that SQL can name, or the columns of one, marking those that need a cast."""
+    data = open_dataset(spark, args)
     if args.name is None:
-        print("\n".join(known))
-    elif args.name in known:
-        print("\n".join(f"{name} {data_type}" for name, data_type in known[args.name]().dtypes))
+        print("\n".join(relations(data)))
     else:
-        raise RefusedRequestError(f"there is no table or view {args.name!r}")
+        print("\n".join(" ".join(filter(None, column)) for column in marked_columns(data, args.name)))
 
 
 def entity(spark: SparkSession, args: Namespace) -> None:
     """Fetch events by entity id."""
     ids = spark.read.text(args.ids_from).toDF("entity_id") if args.ids_from else args.id
-    emit(entity_lookup(open_dataset(spark, args).all_history(), ids), args)
+    data = open_dataset(spark, args)
+    emit(entity_lookup(data.all_history(), ids, data.unsealable_events()), args)
 
 
 def train_pickup(spark: SparkSession, args: Namespace) -> None:

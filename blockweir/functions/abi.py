@@ -7,7 +7,7 @@ content stand.
 Each function takes the layouts of many events, by the value of the log's ``table_name`` column, and
 gives one expression for all of them. Events share most of their layouts, so it stays small. It is
 assembled as SQL text from plain scalar functions, which Spark compiles; looping over a layout with
-array functions would be interpreted, and slower.
+array functions would be interpreted, and slower. Only a number of over 120 bits takes such a loop.
 """
 
 from collections import defaultdict
@@ -22,8 +22,10 @@ WORD_DIGITS = 64
 # No block has room for this many bytes, so any greater offset or length is just as far out of range.
 _BEYOND_ANY_LOG = 2**28
 
-# Spark's own base conversion stops at 64 bits. This parser, which ships with Spark, has no limit.
-_TO_BASE_10 = "java_method('org.apache.commons.lang3.math.NumberUtils', 'createBigInteger', concat('0x', {}))"
+# A number of up to 30 hex digits fits a decimal, and either half of it the 64 bits that Spark converts.
+_NARROW_DIGITS = 30
+# Wider ones are built in three limbs of this many decimal digits, which leaves room to shift them by 32 bits.
+_LIMB_DIGITS = 26
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,7 @@ def _text(field: Field) -> str:
     if field.abi_type == "address":
         return _as_hex(_word(field, last_digits=40))
     if field.abi_type.startswith("uint"):
-        return _TO_BASE_10.format(_word(field))
+        return _base_10(field)
     if field.abi_type == "bool":
         return f"if({_word(field)} = repeat('0', {WORD_DIGITS}), 'false', 'true')"
     if field.is_dynamic:
@@ -128,6 +130,30 @@ def _text(field: Field) -> str:
     return _as_hex(f"left({_word(field)}, {2 * int(size)})" if is_short else _word(field))
 
 
+def _base_10(field: Field) -> str:
+    half = _NARROW_DIGITS // 2
+    high, low = f"left({_word(field, _NARROW_DIGITS)}, {half})", _word(field, half)
+    narrow = f"string(bigint(conv({high}, 16, 10)) * {16**half}BD + bigint(conv({low}, 16, 10)))"
+    is_narrow = f"startswith({_word(field)}, '{'0' * (WORD_DIGITS - _NARROW_DIGITS)}')"
+    return f"if({is_narrow}, {narrow}, {_wide_base_10(_word(field))})"
+
+
+def _wide_base_10(word: str) -> str:
+    """Horner's rule over eight hex digits at a time. A limb's overflow is carried up in the following step."""
+    base, shift = f"{10**_LIMB_DIGITS}BD", f"{16**8}BD"
+    next_digits = f"bigint(conv(substr({word}, digit, 8), 16, 10))"
+    low, middle = f"limbs[0] % {base}", f"(limbs[1] + limbs[0] DIV {base})"
+    high, middle = f"(limbs[2] + {middle} DIV {base})", f"{middle} % {base}"
+    return f"""aggregate(
+        sequence(1, {WORD_DIGITS}, 8),
+        array_repeat(CAST(0 AS DECIMAL(38, 0)), 3),
+        (limbs, digit) -> array({low} * {shift} + {next_digits}, {middle} * {shift}, {high} * {shift}),
+        limbs -> trim(LEADING '0' FROM concat(
+            string({high}), lpad(string({middle}), {_LIMB_DIGITS}, '0'), lpad(string({low}), {_LIMB_DIGITS}, '0')
+        ))
+    )"""
+
+
 def _word(field: Field, last_digits: int = WORD_DIGITS) -> str:
     text, end = (f"get(topics, {field.slot})", 1) if field.is_indexed else ("data", field.slot + 1)
     return _digits(text, end * WORD_DIGITS - last_digits, last_digits)

@@ -3,33 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockweir.functions.amounts import AMOUNT, amount, or_zero, total, zero
-from blockweir.functions.events import POSITION
+from blockweir.functions.amounts import AMOUNT
+from blockweir.functions.events import LOG_KEY, window_start
+from blockweir.ingest.journal import Journal, step_note, steps_in
 from blockweir.ingest.tip import as_history_rows, decoded_for
 from blockweir.plans.allocations import allocation_facts, allocation_summaries, fold_allocation_facts
 from blockweir.session import concurrently
-from blockweir.sources.blocks import BlockRange, block_span
+from blockweir.sources.blocks import FETCH_WINDOW_BLOCKS, BlockRange, block_clusters, block_span
+from blockweir.sources.catalog import Catalog
 from blockweir.sources.feed import Feed
-from blockweir.sources.schemas import ALLOCATIONS, FEES, LONG, REWARDS, TEXT, struct
+from blockweir.sources.schemas import ALLOCATIONS, FEES, LONG, REWARDS, struct
 from blockweir.sources.scratch import materialized, scratch_folder
-from blockweir.sources.stored import BlockTable, KeyedTable, open_table, table_exists
+from blockweir.sources.stored import BUCKET_BLOCKS, KeyedTable, open_table, table_exists
 
 _SOURCES = (ALLOCATIONS, REWARDS, FEES)
-_MERGED_FEES = struct(block_number=LONG, log_index=LONG, allocation_id=TEXT, tokens=AMOUNT)
+_WINDOWS = struct(block_number=LONG, checksum=AMOUNT)
 
 
 class AllocationStore:
     """The state of every allocation, under ``<folder>/allocation_states``.
 
-    Merging an event twice cannot change which creation is the first or which resize the latest, but it
-    would double a sum. So fees from the tip are also listed by position, and summed from that list.
-    Tips may therefore overlap, repeat or come out of order.
+    Events pass through a journal, so tips may overlap, repeat or come out of order and no fee counts twice.
+    A checksum of each window's log and header keys shows where something has arrived since the last merge,
+    and only the blocks around those windows are decoded.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._path = f"{folder}/allocation_states"
-        self._merged_fees = BlockTable(spark, f"{folder}/allocation_merged_fees", _MERGED_FEES)
+        self._journal = Journal(spark, f"{folder}/allocation_journal")
+        self._windows = KeyedTable(spark, f"{folder}/allocation_windows", _WINDOWS, ["block_number"], key_buckets=1)
 
     def is_built(self) -> bool:
         """Whether there is a state to merge into."""
@@ -39,36 +42,41 @@ class AllocationStore:
         """Store the state that history gives, and up to which block each history table was used."""
         history = (allocations, rewards, fees)
         spans = concurrently(self._spark, block_span, history)
-        state = fold_allocation_facts(allocation_facts(*history)).withColumn("tip_fees", zero())
-        notes = {table.name: span.last for table, span in zip(_SOURCES, spans)}
+        state = fold_allocation_facts(allocation_facts(*history))
+        notes = {table.name: span.last for table, span in zip(_SOURCES, spans)} | step_note(0)
         KeyedTable(self._spark, self._path, state.schema, ["allocation_id"]).replace(state, notes)
 
     def merge(self, feed: Feed) -> None:
-        """Apply the events above that history, writing only the allocations that they change."""
+        """Apply the events above that history, writing only the allocations that they concern."""
         state = open_table(self._spark, self._path)
         sealed = state.notes()
         tips = {table: BlockRange(first=sealed[table.name] + 1) for table in _SOURCES}
+        self._apply_last_step(state, feed.catalog)
         with scratch_folder(self._spark, "allocations") as folder:
-            decoded = materialized(decoded_for(feed, tips), f"{folder}/tip")
-            allocations, rewards, fees = (as_history_rows(decoded, table, feed.catalog) for table in _SOURCES)
-            self._list_fees(fees, tips[FEES])
-
-            news = allocation_facts(allocations, rewards, fees).drop("fees")
-            stored = materialized(state.read(among=news), f"{folder}/stored")
-            listed_fees = self._merged_fees.read(tips[FEES])
-            tip_fees = listed_fees.groupBy("allocation_id").agg(total("tokens").alias("tip_fees"))
-            merged = (
-                fold_allocation_facts(stored.unionByName(news, allowMissingColumns=True))
-                .join(tip_fees, "allocation_id", "left")
-                .withColumn("tip_fees", or_zero("tip_fees"))
-            )
-            state.upsert(merged.subtract(stored))
+            changed = _checksums(feed.within(*tips.values())).subtract(self._windows.read())
+            changed = materialized(changed, f"{folder}/windows")
+            starts = block_clusters(changed, BUCKET_BLOCKS)
+            ranges = [BlockRange(each.first, each.last + FETCH_WINDOW_BLOCKS - 1) for each in starts]
+            if not changed.isEmpty():
+                self._journal.record(decoded_for(feed.within(*ranges), tips), ranges)
+                self._apply_last_step(state, feed.catalog)
+                self._windows.upsert(changed)
 
     def read(self) -> DataFrame:
         """One row per allocation that has been created."""
-        state = open_table(self._spark, self._path).read()
-        return allocation_summaries(state.withColumn("fees", F.col("fees") + F.col("tip_fees")))
+        return allocation_summaries(open_table(self._spark, self._path).read())
+
+    def _apply_last_step(self, state: KeyedTable, catalog: Catalog) -> None:
+        step, events = self._journal.last_step()
+        if steps_in(state) < step:
+            news = allocation_facts(*(as_history_rows(events, table, catalog) for table in _SOURCES))
+            facts = state.read(among=news).unionByName(news, allowMissingColumns=True)
+            state.upsert(fold_allocation_facts(facts), step_note(step))
+
 
-    def _list_fees(self, fees: DataFrame, blocks: BlockRange) -> None:
-        rows = fees.select(*POSITION, "allocation_id", amount("tokens_collected").alias("tokens"))
-        self._merged_fees.append(rows.join(self._merged_fees.read(blocks), list(POSITION), "left_anti"), blocks)
+def _checksums(feed: Feed) -> DataFrame:
+    """By its first block, a number for each fetch window that changes when a log or a header arrives there."""
+    window = window_start(FETCH_WINDOW_BLOCKS).alias("block_number")
+    logs = feed.logs.select(window, F.xxhash64(*LOG_KEY).alias("hash"))
+    headers = feed.headers.select(window, F.xxhash64("block_number", "block_hash").alias("hash"))
+    return logs.union(headers).groupBy("block_number").agg(F.sum(F.col("hash").cast(AMOUNT)).alias("checksum"))

@@ -14,13 +14,21 @@ from blockweir.sources.inputs import literal_table
 from blockweir.sources.schemas import ENVELOPE
 
 
-def validated_logs(logs: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per listed log, with a ``reason``: ``bad_topics``, ``bad_data``, or null if it can be decoded."""
+def damage(catalog: Catalog) -> Column:
+    """What is wrong with a listed log: ``bad_topics``, ``bad_data``, or null if it can be decoded."""
     layouts = _layouts(catalog)
-    reason = F.when(~abi.topics_are_well_formed(layouts), "bad_topics").when(
-        ~abi.data_is_well_formed(layouts), "bad_data"
-    )
-    return listed_logs(logs, catalog).dropDuplicates(list(LOG_KEY)).withColumn("reason", reason)
+    bad_topics, bad_data = ~abi.topics_are_well_formed(layouts), ~abi.data_is_well_formed(layouts)
+    return F.when(bad_topics, "bad_topics").when(bad_data, "bad_data")
+
+
+def validated_logs(logs: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per listed log, with its ``damage`` as the ``reason``.
+
+    The logs are shuffled by block alone, so that dropping repeats and joining headers share one shuffle
+    and one sort. The chain bounds the size of a block.
+    """
+    by_block = listed_logs(logs, catalog).repartition("block_number")
+    return by_block.dropDuplicates(list(LOG_KEY)).withColumn("reason", damage(catalog))
 
 
 def well_formed_logs(logs: DataFrame, catalog: Catalog) -> DataFrame:
@@ -35,7 +43,7 @@ def triaged_logs(feed: Feed) -> DataFrame:
     off_chain = F.when(canonical.isNull(), "no_header").when(canonical != F.col("block_hash"), "orphaned")
     return (
         validated_logs(feed.logs, feed.catalog)
-        .join(headers.distinct(), "block_number", "left")
+        .join(headers.repartition("block_number").distinct(), "block_number", "left")
         .withColumn("reason", F.coalesce("reason", off_chain))
         .drop("canonical_hash")
     )
@@ -59,20 +67,25 @@ def decoded_values(catalog: Catalog) -> Column:
 
 def decoded_parameters(well_formed: DataFrame, catalog: Catalog, is_wanted: Callable[[Parameter], bool]) -> DataFrame:
     """One row per wanted parameter of each log, with its place, declared name and type, and value."""
+    wanted = {
+        event.table_name: [(index, each) for index, each in enumerate(event.parameters) if is_wanted(each)]
+        for event in catalog.listed
+    }
     declared = literal_table(
         well_formed.sparkSession,
         (
-            (event.table_name, place, parameter.name, parameter.abi_type)
-            for event in catalog.listed
-            for place, parameter in enumerate(event.parameters)
-            if is_wanted(parameter)
+            (table_name, place, index, parameter.name, parameter.abi_type)
+            for table_name, parameters in wanted.items()
+            for place, (index, parameter) in enumerate(parameters)
         ),
-        "table_name string, param_index int, param_name string, abi_type string",
+        "table_name string, place int, param_index int, param_name string, abi_type string",
     )
+    fields = {name: [layout[index] for index, _ in wanted[name]] for name, layout in _layouts(catalog).items()}
     return (
-        well_formed.select(*LOG_KEY, "table_name", decoded_values(catalog).alias("values"))
-        .select(*LOG_KEY, "table_name", F.posexplode("values").alias("param_index", "param_value"))
-        .join(F.broadcast(declared), ["table_name", "param_index"])
+        well_formed.select(*LOG_KEY, "table_name", abi.parameter_values(fields).alias("values"))
+        # A plain explode would first filter out empty arrays, and decode every log a second time to do so.
+        .select(*LOG_KEY, "table_name", F.posexplode_outer("values").alias("place", "param_value"))
+        .join(F.broadcast(declared), ["table_name", "place"])
         .select(*LOG_KEY, "param_index", "table_name", "param_name", "abi_type", "param_value")
     )
 

@@ -1,29 +1,31 @@
 """One stored table per allowlisted event, and a quarantine. Every listed log ends in one of them."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.functions.events import LOG_KEY
-from blockweir.ingest.event_tables import DECODED_SCHEMA, event_schema, from_event_table, to_event_table
 from blockweir.ingest.quarantine import QUARANTINE, decode_or_quarantine, quarantine_table, rejected_logs
 from blockweir.ingest.staging import DESTINATION, Staging
 from blockweir.operators.combine import union_all
 from blockweir.session import concurrently
-from blockweir.sources.blocks import ALL_BLOCKS, NO_BLOCKS, BlockRange, block_clusters, block_span, in_blocks, spanning
-from blockweir.sources.catalog import Catalog, Event, configuration_rows
+from blockweir.sources.blocks import ALL_BLOCKS, NO_BLOCKS, BlockRange, block_clusters, spanning
+from blockweir.sources.catalog import Catalog, Contract, Event, configuration_rows, event_changes
+from blockweir.sources.event_tables import DECODED_SCHEMA, event_schema, from_event_table, to_event_table
 from blockweir.sources.feed import Feed
 from blockweir.sources.inputs import literal_table
-from blockweir.sources.schemas import TEXT, event_table_name, struct
+from blockweir.sources.schemas import LONG, TEXT, event_table_name, struct
 from blockweir.sources.scratch import scratch_folder
 from blockweir.sources.stored import BUCKET_BLOCKS, BlockTable, KeyedTable
 
 _ADDITIONS = struct(contract_alias=TEXT, event_name=TEXT)
+_INTERFACES = struct(contract_alias=TEXT, version=LONG, start_block=LONG, end_block=LONG, contract=TEXT)
 
 
 class EventStore:
-    """The tables under ``folder`` for a catalog's allowlist and the events that were added to it since."""
+    """The tables under ``folder`` for a catalog, as the upgrades and allowlist additions there have changed it."""
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog, bucket_blocks: int = BUCKET_BLOCKS):
         self.spark = spark
@@ -31,10 +33,12 @@ class EventStore:
         self.catalog = catalog
         self.quarantine = quarantine_table(spark, f"{folder}/{QUARANTINE}", bucket_blocks)
         self._bucket_blocks = bucket_blocks
+        self._interfaces = KeyedTable(spark, f"{folder}/interfaces", _INTERFACES, ["contract_alias", "version"])
+        if self._interfaces.version():
+            recorded = sorted(configuration_rows(self._interfaces.read()))
+            self.catalog = catalog.with_versions([Contract.from_json(row.contract) for row in recorded])
         self._additions = KeyedTable(spark, f"{folder}/allowlist_additions", _ADDITIONS, _ADDITIONS.names)
-        if self._additions.version():
-            for contract_alias, event_name in configuration_rows(self._additions.read()):
-                self.catalog = self.catalog.allowing(contract_alias, event_name)
+        self.catalog = self._with_additions(self.catalog)
 
     def table(self, name: str) -> BlockTable:
         """The event table of that name, or the quarantine."""
@@ -43,12 +47,14 @@ class EventStore:
         schema = event_schema(self.catalog.event(name))
         return BlockTable(self.spark, f"{self.folder}/events/{name}", schema, self._bucket_blocks)
 
-    def events(self, names: Collection[str] | None = None, blocks: BlockRange = ALL_BLOCKS) -> DataFrame:
+    def events(
+        self, names: Collection[str] | None = None, blocks: BlockRange = ALL_BLOCKS, *more_blocks: BlockRange
+    ) -> DataFrame:
         """The rows of the named event tables, or of all, in the one shape that ``decoded_events`` has."""
         catalog = self.catalog if names is None else self.catalog.only(names)
 
         def read(event: Event) -> DataFrame:
-            return from_event_table(self.table(event.table_name).read(blocks), event)
+            return from_event_table(self.table(event.table_name).read(blocks, *more_blocks), event)
 
         tables = concurrently(self.spark, read, catalog.listed)
         return union_all(tables) if tables else literal_table(self.spark, [], DECODED_SCHEMA)
@@ -68,22 +74,48 @@ class EventStore:
 
             concurrently(self.spark, store, _destinations(self.catalog))
 
-    def add_new(self, logs: DataFrame, headers: DataFrame) -> None:
-        """Store the logs that are not stored yet. Replaying logs, or a run that stopped halfway, is harmless."""
-        self._add_new(Feed(logs, headers, self.catalog))
+    def add_new(self, logs: DataFrame, headers: DataFrame, names: Collection[str] | None = None) -> list[BlockRange]:
+        """Store the logs that are not stored yet, of all event tables or of some, and return ranges that hold them.
+
+        Replaying logs, or a run that stopped halfway, is harmless.
+        """
+        feed = Feed(logs, headers, self.catalog)
+        return self._add_new(feed if names is None else feed.only(names))
+
+    def retry_quarantine(self, headers: DataFrame) -> list[BlockRange]:
+        """Judge again the logs that had no header yet, and return ranges that hold those which are now stored.
 
-    def retry_quarantine(self, headers: DataFrame) -> None:
-        """Judge again the logs that had no header yet: store those now accepted, and release them."""
+        The quarantine is read only around the blocks of ``headers``, and rewritten only where one of them helps.
+        """
         is_waiting = (F.col("reason") == "no_header") & F.col("table_name").isin(_destinations(self.catalog))
-        waiting = self.quarantine.read().where(is_waiting)
-        nearby_headers = headers.where(in_blocks(*block_clusters(waiting, self._bucket_blocks)))
-        blocks = block_span(nearby_headers.join(waiting, "block_number", "left_semi"))
-        if blocks == NO_BLOCKS:
-            return
-        held = self.quarantine.read(blocks)
-        feed = Feed(held.where(is_waiting).drop("table_name", "reason"), headers, self.catalog).within(blocks)
-        self._add_new(feed)
-        self.quarantine.replace(held.where(~is_waiting).unionByName(rejected_logs(feed)), blocks)
+        waiting = self.quarantine.read(*block_clusters(headers, self._bucket_blocks)).where(is_waiting)
+        answered = block_clusters(waiting.join(headers, "block_number", "left_semi"), self._bucket_blocks)
+        if answered == [NO_BLOCKS]:
+            return []
+        feed = Feed(waiting.drop("table_name", "reason"), headers, self.catalog)
+        self._add_new(feed.within(*answered))
+        for blocks in answered:
+            others = self.quarantine.read(blocks).where(~is_waiting)
+            self.quarantine.replace(others.unionByName(rejected_logs(feed.within(blocks))), blocks)
+        return answered
+
+    def upgrade(
+        self, contract_alias: str, declared: Iterable[Event], allowlist: Iterable[str], block: int
+    ) -> dict[str, str]:
+        """Decode a contract by a new interface from ``block`` on, and return what that does to each table.
+
+        Both versions are recorded, so older blocks are always decoded as before. Stored rows are not touched,
+        and the tables of events that went stay readable. Taking on an upgrade twice changes nothing.
+        """
+        catalog = self.catalog.upgraded(contract_alias, declared, allowlist, block)
+        versions = catalog.versions(contract_alias)
+        if catalog != self.catalog:
+            rows = [(contract_alias, n, v.start_block, v.end_block, v.to_json()) for n, v in enumerate(versions)]
+            self._interfaces.upsert(literal_table(self.spark, rows, _INTERFACES))
+            self.catalog = self._with_additions(catalog)
+        changes = next(event_changes(old, new) for old, new in pairwise(versions) if new.start_block == block)
+        concurrently(self.spark, lambda name: self.table(name).create(), changes)
+        return changes
 
     def extend_allowlist(self, logs: DataFrame, headers: DataFrame, contract_alias: str, event_name: str) -> BlockTable:
         """Keep one more declared event from now on, and fill its table without touching any other."""
@@ -93,7 +125,13 @@ class EventStore:
         self._additions.upsert(literal_table(self.spark, [(contract_alias, event_name)], _ADDITIONS))
         return self.table(name)
 
-    def _add_new(self, feed: Feed) -> None:
+    def _with_additions(self, catalog: Catalog) -> Catalog:
+        if self._additions.version():
+            for contract_alias, event_name in configuration_rows(self._additions.read()):
+                catalog = catalog.allowing(contract_alias, event_name)
+        return catalog
+
+    def _add_new(self, feed: Feed) -> list[BlockRange]:
         # Stored keys are read only around the delivered blocks, so one ancient replay stays cheap.
         ranges = block_clusters(feed.logs, self._bucket_blocks)
         names = _destinations(feed.catalog)
@@ -114,6 +152,7 @@ class EventStore:
                     self.table(name).append(self._typed(rows, name), spanning(ranges))
 
             concurrently(self.spark, store, names)
+        return ranges
 
     def _typed(self, staged: DataFrame, name: str) -> DataFrame:
         if name == QUARANTINE:

@@ -1,0 +1,51 @@
+"""Handing every event to a stored sum exactly once, however often it is offered and wherever a job stops.
+
+New events are first recorded under the number of a step. A table that takes the step in notes that number
+with the same write. A job finishes the last step before it records another, and so repeats exactly the
+writes that a stop left out, with exactly the same events.
+"""
+
+from collections.abc import Sequence
+from dataclasses import astuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from blockweir.functions.events import POSITION
+from blockweir.sources.blocks import NO_BLOCKS, BlockRange, spanning
+from blockweir.sources.schemas import ENVELOPE, LONG, TEXT, struct
+from blockweir.sources.stored import BlockTable, StoredTable
+
+_SCHEMA = struct(**ENVELOPE, table_name=TEXT, event_name=TEXT, values=ArrayType(TEXT), step=LONG)
+
+
+class Journal:
+    """Decoded events, each with the step, from 1, in which it was new."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = BlockTable(spark, path, _SCHEMA)
+
+    def record(self, events: DataFrame, ranges: Sequence[BlockRange]) -> None:
+        """Make a step of the ``events``, all within ``ranges``, that no earlier step has."""
+        step = max(steps_in(self._table), 0) + 1
+        new = events.join(self._table.read(*ranges).select(*POSITION), list(POSITION), "left_anti")
+        rows = new.withColumn("step", F.lit(step).cast(LONG)).select(_SCHEMA.names)
+        notes = {**step_note(step), "ranges": [astuple(blocks) for blocks in ranges]}
+        self._table.append(self._table.clustered(rows), spanning(ranges), notes)
+
+    def last_step(self) -> tuple[int, DataFrame]:
+        """The number of the last step and its events: 0 and none while there is no step."""
+        notes = self._table.notes()
+        step, ranges = notes.get("step", 0), [BlockRange(*ends) for ends in notes.get("ranges", [])]
+        return step, self._table.read(NO_BLOCKS, *ranges).where(F.col("step") == step).drop("step")
+
+
+def step_note(step: int) -> dict[str, int]:
+    """The note to publish with the rows of a step. Sealed history counts as step 0."""
+    return {"step": step}
+
+
+def steps_in(table: StoredTable) -> int:
+    """The last step that a table has taken in, or -1."""
+    return table.notes().get("step", -1)

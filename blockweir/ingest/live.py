@@ -6,16 +6,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from blockweir.errors import ConfigurationError
-from blockweir.functions.events import entity_id
+from blockweir.functions.events import POSITION, is_event
 from blockweir.ingest.decoding import decoded_events
 from blockweir.ingest.event_store import EventStore
-from blockweir.ingest.event_tables import to_event_table
 from blockweir.ingest.history_store import HistoryStore
+from blockweir.ingest.routing import listed_logs
 from blockweir.ingest.tip import as_history_rows, unsealed_blocks, with_tip
+from blockweir.operators.combine import union_all
 from blockweir.sources.blocks import ALL_BLOCKS, BlockRange
 from blockweir.sources.catalog import Catalog
 from blockweir.sources.dataset import Dataset
-from blockweir.sources.schemas import HISTORY_OF_EVENT_TABLE, HistoryTable
+from blockweir.sources.schemas import HISTORY_OF_EVENT_TABLE, HISTORY_TABLES, HistoryTable
 from blockweir.sources.stored import BlockTable
 
 
@@ -41,10 +42,7 @@ class LiveDataset(Dataset):
 
     def history(self, table: HistoryTable, check_every_file: bool = False) -> DataFrame:
         """The sealed and the hot events of one family, told apart by ``tier``."""
-        if self._history_store:
-            sealed = _existing(HistoryStore(self.spark, self._history_store).tables[table]).read()
-        else:
-            sealed = super().history(table, check_every_file)
+        sealed = self._sealed(table, check_every_file)
         tip = self._decoded(table.event_tables, unsealed_blocks(sealed))
         return with_tip(sealed, as_history_rows(tip, table, self.catalog))
 
@@ -53,16 +51,23 @@ class LiveDataset(Dataset):
         never_sealed = [name for name in self.event_table_names() if name not in HISTORY_OF_EVENT_TABLE]
         return [*super().all_events(), self._decoded(never_sealed, ALL_BLOCKS)]
 
-    def event_table_names(self) -> list[str]:
-        """The event tables of history, and those of allowlisted events that are never sealed."""
-        return sorted({*super().event_table_names(), *(event.table_name for event in self.catalog.listed)})
+    def possible_positions(self, names: Collection[str]) -> DataFrame:
+        """``event_name`` and position of every live event of some tables, and of some logs that make none.
+
+        No payload is read, so repeated, damaged and orphaned logs are among them.
+        """
+        columns = "event_name", *POSITION
+        hot = self._events.events(names) if self._events else listed_logs(self.logs, self.catalog.only(names))
+        frames = [hot.select(*columns)]
+        for table in HISTORY_TABLES:
+            if events := [event for name, event in table.event_tables.items() if name in names]:
+                frames.append(self._sealed(table).where(is_event(*events)).select(*columns))
+        return union_all(frames)
 
-    def event_table(self, name: str, blocks: BlockRange = ALL_BLOCKS, check_every_file: bool = False) -> DataFrame:
-        """The rows of one event across history and tip."""
-        if name in HISTORY_OF_EVENT_TABLE:
-            return super().event_table(name, blocks, check_every_file)
-        event = self.catalog.event(name)
-        return to_event_table(self._decoded([name], blocks), event).select(entity_id().alias("entity_id"), "*")
+    def _sealed(self, table: HistoryTable, check_every_file: bool = False) -> DataFrame:
+        if self._history_store:
+            return _existing(HistoryStore(self.spark, self._history_store).tables[table]).read()
+        return super().history(table, check_every_file)
 
     @cached_property
     def _events(self) -> EventStore | None:

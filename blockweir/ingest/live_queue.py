@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.ingest.quarantine import decode_or_quarantine
-from blockweir.ingest.tip import as_history_rows, unsealed_blocks, with_tip
+from blockweir.ingest.tip import as_history_rows, owning_table, unsealed_blocks, with_tip
 from blockweir.plans.queue import port_queue
-from blockweir.sources.blocks import ALL_BLOCKS, in_blocks
+from blockweir.session import concurrently
+from blockweir.sources.blocks import ALL_BLOCKS
 from blockweir.sources.feed import Feed
 from blockweir.sources.schemas import ALLOCATIONS, CURATION, HistoryTable
 from blockweir.sources.scratch import materialized
 from blockweir.sources.stored import BlockTable
 
+# The event tables that the queue depends on.
+QUEUE_TABLES = [*CURATION.event_tables, *ALLOCATIONS.event_tables]
+
 
 def live_port_queue(
     curation: DataFrame, allocations: DataFrame, feed: Feed, quarantine: BlockTable, threshold: int | None = None
@@ -21,13 +25,15 @@ def live_port_queue(
     The curation and allocation logs that could not be used become the content of ``quarantine``, so
     that a surprising entry can be traced to a close that was garbled or has no header yet.
     """
-    listed = materialized(decode_or_quarantine(feed.only([*CURATION.event_tables, *ALLOCATIONS.event_tables])))
+    histories = {CURATION: curation, ALLOCATIONS: allocations}
+    tips = dict(zip(histories, concurrently(curation.sparkSession, unsealed_blocks, histories.values())))
     accepted = F.col("reason").isNull()
+    listed = decode_or_quarantine(feed.only(QUEUE_TABLES))
+    listed = materialized(listed.where(~accepted | owning_table(tips).isNotNull()))
     quarantine.replace(quarantine.clustered(listed.where(~accepted).select(quarantine.schema.names)), ALL_BLOCKS)
 
     def live(history: DataFrame, table: HistoryTable) -> DataFrame:
-        tip = listed.where(accepted & in_blocks(unsealed_blocks(history)))
-        return with_tip(history, as_history_rows(tip, table, feed.catalog))
+        return with_tip(history, as_history_rows(listed.where(accepted), table, feed.catalog))
 
     queue = port_queue(live(curation, CURATION), live(allocations, ALLOCATIONS))
     return queue if threshold is None else queue.where(F.col("net_signal") > threshold)

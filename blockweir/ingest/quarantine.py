@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from blockweir.functions.events import window_start
-from blockweir.ingest.decoding import decoded_values, triaged_logs
+from blockweir.functions.events import LOG_KEY, window_start
+from blockweir.ingest.decoding import damage, decoded_values, triaged_logs
+from blockweir.ingest.routing import route_logs, watched_logs
 from blockweir.ingest.staging import DESTINATION
 from blockweir.sources.blocks import ALL_BLOCKS, FETCH_WINDOW_BLOCKS, BlockRange
 from blockweir.sources.feed import Feed
@@ -41,20 +42,31 @@ def quarantine_rejects(feed: Feed, table: BlockTable, blocks: BlockRange = ALL_B
     table.replace(table.clustered(rejected_logs(feed.within(blocks))), blocks)
 
 
-def refetch_plan(rejects: DataFrame, window_blocks: int = FETCH_WINDOW_BLOCKS) -> DataFrame:
+def refetch_plan(feed: Feed, window_blocks: int = FETCH_WINDOW_BLOCKS) -> DataFrame:
     """Per fetch window, the blocks to ask for again because logs came garbled or headers not at all.
 
-    Orphans need no refetch: they were delivered intact, and their block lost.
+    Every log of a watched contract counts, since one whose first topic is damaged may have been of any event.
+    A block can have both faults. Intact orphans need no refetch: their block lost.
     """
-    lacks_header = F.col("reason") == "no_header"
+    has_signature = F.coalesce(F.get("topics", 0).rlike(r"(?i)\A0x[0-9a-f]{64}\z"), F.lit(False))
+    is_garbled = F.when(F.col("table_name").isNull(), ~has_signature).otherwise(damage(feed.catalog).isNotNull())
+    garbled_log = F.when(is_garbled, F.struct(*LOG_KEY))
+    blocks = (
+        route_logs(watched_logs(feed.logs, feed.catalog), feed.catalog)
+        .groupBy("block_number")
+        .agg(F.size(F.collect_set(garbled_log)).alias("garbled_logs"))
+    )
+    headers = feed.headers.groupBy("block_number").agg(F.count("*").alias("headers"))
+    lacks_header = F.col("headers").isNull()
     return (
-        rejects.where(F.col("reason") != "orphaned")
+        blocks.join(headers, "block_number", "left")
+        .where(lacks_header | (F.col("garbled_logs") > 0))
         .groupBy(window_start(window_blocks).alias("window_start"))
         .agg(
             F.min("block_number").alias("first_block"),
             F.max("block_number").alias("last_block"),
-            F.count_if(~lacks_header).alias("garbled_logs"),
-            F.count_distinct(F.when(lacks_header, F.col("block_number"))).alias("missing_headers"),
+            F.sum("garbled_logs").alias("garbled_logs"),
+            F.count_if(lacks_header).alias("missing_headers"),
         )
     )
 

@@ -1,0 +1,110 @@
+"""A stored queue of unserved deployments that starts from sealed history and takes in the tip step by step."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
+
+from blockweir.functions.amounts import AMOUNT
+from blockweir.ingest.journal import Journal, step_note, steps_in
+from blockweir.ingest.tip import as_history_rows, owning_table, unsealed_blocks
+from blockweir.operators.combine import union_all
+from blockweir.plans.allocations import is_close, is_creation
+from blockweir.plans.curation import is_mint, signal_amounts, sum_by_deployment
+from blockweir.plans.queue import queue_changes
+from blockweir.sources.blocks import BlockRange
+from blockweir.sources.catalog import Catalog
+from blockweir.sources.schemas import ALLOCATIONS, CURATION, LONG, TEXT, struct
+from blockweir.sources.scratch import materialized, scratch_folder
+from blockweir.sources.stored import KeyedTable
+
+_ALLOCATION = struct(allocation_id=TEXT, deployments=ArrayType(TEXT), is_closed=BooleanType())
+_CURATOR = struct(deployment_id=TEXT, curator=TEXT)
+_DEPLOYMENT = struct(deployment_id=TEXT, net_signal=AMOUNT, grt_signalled=AMOUNT, curators=LONG, open_allocations=LONG)
+_ENTRY = struct(deployment_id=TEXT, net_signal=LONG, grt_signalled=LONG, curators=LONG)
+
+
+class QueueStore:
+    """The queue, in ``<folder>/result``, and what it is derived from.
+
+    A step reads and writes only the allocations, curators and deployments that its events concern.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog):
+        self._spark = spark
+        self._catalog = catalog
+        self._journal = Journal(spark, f"{folder}/journal")
+        self._allocations = KeyedTable(spark, f"{folder}/allocations", _ALLOCATION, ["allocation_id"])
+        self._curators = KeyedTable(spark, f"{folder}/curators", _CURATOR, _CURATOR.names)
+        self._deployments = KeyedTable(spark, f"{folder}/deployments", _DEPLOYMENT, ["deployment_id"])
+        self._result = KeyedTable(spark, f"{folder}/result", _ENTRY, ["deployment_id"])
+
+    def start(self, curation: DataFrame, allocations: DataFrame) -> None:
+        """Take in sealed history, unless an earlier run has, and finish whatever a stop left undone."""
+        if self._is_due(0):
+            histories = {CURATION: curation, ALLOCATIONS: allocations}
+            tips = {table.name: unsealed_blocks(rows).first for table, rows in histories.items()}
+            self._apply(0, curation, allocations, tips)
+        self._apply_last_step()
+
+    def add(self, events: DataFrame, ranges: Sequence[BlockRange]) -> None:
+        """Take in the decoded ``events``, all within ``ranges``, that lie above history and are new."""
+        notes = self._deployments.notes()
+        tips = {table: BlockRange(first=notes[table.name]) for table in (CURATION, ALLOCATIONS)}
+        self._apply_last_step()
+        self._journal.record(events.where(owning_table(tips).isNotNull()), ranges)
+        self._apply_last_step()
+
+    def read(self) -> DataFrame:
+        """The queue as it stands, in no order."""
+        return self._result.read()
+
+    def _is_due(self, step: int) -> bool:
+        return steps_in(self._curators) < step
+
+    def _apply_last_step(self) -> None:
+        step, events = self._journal.last_step()
+        if self._is_due(step):
+            self._apply(step, *(as_history_rows(events, table, self._catalog) for table in (CURATION, ALLOCATIONS)), {})
+
+    def _apply(self, step: int, curation: DataFrame, allocations: DataFrame, notes: dict[str, int]) -> None:
+        """The increments depend on the stored allocations and curators, so those two are written last."""
+        notes = notes | step_note(step)
+        mints = curation.where(is_mint()).select(_CURATOR.names)
+        news = allocations.where(is_creation() | is_close()).select(
+            "allocation_id",
+            F.when(is_creation(), F.array("deployment_id")).alias("deployments"),
+            is_close().alias("is_closed"),
+        )
+
+        def write(table: KeyedTable, rows: DataFrame) -> None:
+            if steps_in(table) < step:
+                table.upsert(rows, notes)
+
+        with scratch_folder(self._spark, "queue") as folder:
+            newcomers = mints.subtract(self._curators.read(among=mints))
+            before = self._allocations.read(among=news)
+            after = _fold_allocations(before.unionByName(news))
+            increments = [
+                signal_amounts(curation),
+                newcomers.select("deployment_id", F.lit(1).alias("curators")),
+                _open_allocations(before, -1),
+                _open_allocations(after, 1),
+            ]
+            touched = materialized(sum_by_deployment(union_all(increments)), f"{folder}/increments")
+            write(self._deployments, sum_by_deployment(self._deployments.read(among=touched).unionByName(touched)))
+            write(self._result, queue_changes(self._deployments.read(among=touched)))
+            write(self._allocations, after)
+            write(self._curators, newcomers)
+
+
+def _fold_allocations(facts: DataFrame) -> DataFrame:
+    """Per id, the deployments that it was created on and whether any close has come, in whichever order."""
+    deployments = F.array_distinct(F.flatten(F.collect_set("deployments"))).alias("deployments")
+    return facts.groupBy("allocation_id").agg(deployments, F.bool_or("is_closed").alias("is_closed"))
+
+
+def _open_allocations(states: DataFrame, weight: int) -> DataFrame:
+    deployment = F.explode("deployments").alias("deployment_id")
+    return states.where("NOT is_closed").select(deployment, F.lit(weight).alias("open_allocations"))

@@ -16,19 +16,29 @@ def route_logs(logs: DataFrame, catalog: Catalog) -> DataFrame:
     routes = literal_table(
         logs.sparkSession,
         (
-            (contract.address, event.topic0, contract.start_block, event.table_name, event.name)
+            (contract.address, event.topic0, contract.start_block, contract.end_block, event.table_name, event.name)
             for contract in catalog.contracts
             for event in contract.listed
         ),
-        "emitter string, topic0 string, start_block bigint, table_name string, event_name string",
+        "emitter string, topic0 string, start_block bigint, end_block bigint, table_name string, event_name string",
     )
     return (
         logs.join(F.broadcast(routes), _is_watched() & (_first_topic() == F.col("topic0")), "left")
         .withColumn("address", F.lower("address"))
-        .drop("emitter", "topic0", "start_block")
+        .drop("emitter", "topic0", "start_block", "end_block")
     )
 
 
+def watched_logs(logs: DataFrame, catalog: Catalog) -> DataFrame:
+    """The delivered rows of watched contracts, with ``contract_alias`` and its ``version``'s place in the catalog."""
+    watched = literal_table(
+        logs.sparkSession,
+        ((place, c.alias, c.address, c.start_block, c.end_block) for place, c in enumerate(catalog.contracts)),
+        "version int, contract_alias string, emitter string, start_block bigint, end_block bigint",
+    )
+    return logs.join(F.broadcast(watched), _is_watched()).drop("emitter", "start_block", "end_block")
+
+
 def listed_logs(logs: DataFrame, catalog: Catalog) -> DataFrame:
     """The delivered rows that are listed, repeats included."""
     return route_logs(logs, catalog).where(F.col("table_name").isNotNull())
@@ -48,25 +58,19 @@ def attach_block_timestamps(logs: DataFrame, headers: DataFrame) -> DataFrame:
 
 def unlisted_event_census(logs: DataFrame, catalog: Catalog) -> DataFrame:
     """What watched contracts emit beyond their allowlists. A topic without a name suggests an upgrade."""
-    spark = logs.sparkSession
-    watched = literal_table(
-        spark,
-        ((contract.alias, contract.address, contract.start_block) for contract in catalog.contracts),
-        "contract_alias string, emitter string, start_block bigint",
-    )
     declared = literal_table(
-        spark,
+        logs.sparkSession,
         (
-            (contract.alias, event.topic0, event.name, event.name in contract.allowlist)
-            for contract in catalog.contracts
+            (version, event.topic0, event.name, event.name in contract.allowlist)
+            for version, contract in enumerate(catalog.contracts)
             for event in contract.declared
         ),
-        "contract_alias string, topic0 string, event_name string, is_listed boolean",
+        "version int, topic0 string, event_name string, is_listed boolean",
     )
     return (
-        logs.join(F.broadcast(watched), _is_watched())
+        watched_logs(logs, catalog)
         .withColumn("topic0", F.coalesce(_first_topic(), F.lit("none")))
-        .join(F.broadcast(declared), ["contract_alias", "topic0"], "left")
+        .join(F.broadcast(declared), ["version", "topic0"], "left")
         .where(~F.col("is_listed").eqNullSafe(True))
         .groupBy("contract_alias", "topic0", "event_name")
         .agg(
@@ -78,7 +82,8 @@ def unlisted_event_census(logs: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _is_watched() -> Column:
-    return (F.lower("address") == F.col("emitter")) & (F.col("block_number") >= F.col("start_block"))
+    in_force = F.col("block_number").between(F.col("start_block"), F.col("end_block"))
+    return (F.lower("address") == F.col("emitter")) & in_force
 
 
 def _first_topic() -> Column:

@@ -22,14 +22,18 @@ def belongs_to(table: HistoryTable) -> Column:
     return F.col("table_name").isin(*table.event_tables)
 
 
+def owning_table(blocks_by_table: Mapping[HistoryTable, BlockRange]) -> Column:
+    """The name of a listed log's history table if the log lies in that table's range of blocks, else null."""
+    return F.coalesce(
+        *(F.when(belongs_to(table) & in_blocks(blocks), table.name) for table, blocks in blocks_by_table.items())
+    )
+
+
 def decoded_for(feed: Feed, blocks_by_table: Mapping[HistoryTable, BlockRange]) -> DataFrame:
     """Decode, in one pass, each family's events within its own range of blocks, adding ``history_table``."""
     names = [name for table in blocks_by_table for name in table.event_tables]
-    owner = F.coalesce(
-        *(F.when(belongs_to(table) & in_blocks(blocks), table.name) for table, blocks in blocks_by_table.items())
-    )
     decoded = decoded_events(feed.only(names).within(*blocks_by_table.values()))
-    return decoded.withColumn("history_table", owner).where(F.col("history_table").isNotNull())
+    return decoded.withColumn("history_table", owning_table(blocks_by_table)).dropna(subset="history_table")
 
 
 def as_history_rows(decoded: DataFrame, table: HistoryTable, catalog: Catalog) -> DataFrame:

@@ -1,8 +1,7 @@
 """A long backfill that can be stopped and resumed."""
 
 import logging
-from collections.abc import Iterator
-from itertools import groupby
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +10,10 @@ from blockweir.errors import ConfigurationError
 from blockweir.functions.events import LOG_KEY, window_start
 from blockweir.ingest.event_store import EventStore
 from blockweir.ingest.routing import route_logs
-from blockweir.sources.blocks import FETCH_WINDOW_BLOCKS, BlockRange, in_blocks
+from blockweir.sources.blocks import FETCH_WINDOW_BLOCKS, LAST_POSSIBLE_BLOCK, BlockRange, in_blocks
 from blockweir.sources.schemas import LONG, struct
-from blockweir.sources.stored import KeyedTable
-
-WINDOWS_PER_STEP = 128
-
-# The list of windows is held in memory. It grows with the length of the chain, not with the logs.
-MAX_WINDOWS = 1_000_000
+from blockweir.sources.scratch import materialized, scratch_folder
+from blockweir.sources.stored import BUCKET_BLOCKS, KeyedTable
 
 _PROGRESS = struct(window_start=LONG, deliveries=LONG, logs=LONG, skipped=LONG)
 
@@ -46,21 +41,26 @@ class WindowedBackfill:
             store.spark, f"{store.folder}/backfill_progress/{window_blocks}", _PROGRESS, ["window_start"]
         )
 
-    def pending(self) -> list[int]:
-        """The first block of every window that holds a log and is not finished."""
-        return [start for start, is_finished in self._windows() if not is_finished]
-
-    def run(self, windows_per_step: int = WINDOWS_PER_STEP, max_windows: int = MAX_WINDOWS) -> None:
-        """Finish the pending windows in order, stopping early once ``max_windows`` of them are done."""
-        for step in self._steps(windows_per_step):
-            starts = step[:max_windows]
-            if not starts:
-                return
-            blocks = BlockRange(starts[0], starts[-1] + self._window_blocks - 1)
-            self._store.backfill(self._logs, self._headers, blocks)
-            self._progress.upsert(self._census(blocks))
-            _log.info("finished %d windows, blocks %d to %d", len(starts), blocks.first, blocks.last)
-            max_windows -= len(starts)
+    def pending(self) -> DataFrame:
+        """The ``window_start`` of every window that holds a log and is not finished."""
+        return self._windows().where("NOT is_finished").select("window_start")
+
+    def run(self, windows_per_step: int | None = None, max_windows: int | None = None) -> None:
+        """Finish the pending windows in order, or only the first ``max_windows`` of them.
+
+        Neighbouring pending windows are done together, so that each Spark job is worth starting: by default
+        as many as fill one partition folder of the event tables.
+        """
+        windows_per_step = windows_per_step or max(1, BUCKET_BLOCKS // self._window_blocks)
+        remaining, from_block = math.inf if max_windows is None else max_windows, 0
+        with scratch_folder(self._store.spark, "windows") as folder:
+            windows = materialized(self._windows(), f"{folder}/all")
+            while remaining and (step := self._next_step(windows, from_block, min(windows_per_step, remaining))):
+                blocks, count = step
+                self._store.backfill(self._logs, self._headers, blocks)
+                self._progress.upsert(self._census(blocks))
+                _log.info("finished %d windows, blocks %d to %d", count, blocks.first, blocks.last)
+                remaining, from_block = remaining - count, blocks.last + 1
 
     def summary(self) -> DataFrame:
         """For each finished window, its ``logs`` and how many were ``stored``, ``rejected`` and ``skipped``."""
@@ -74,20 +74,22 @@ class WindowedBackfill:
             .select("window_start", "logs", "stored", "rejected", "skipped")
         )
 
-    def _windows(self) -> list[tuple[int, bool]]:
-        """The start of every known window, ascending, and whether it is finished."""
+    def _windows(self) -> DataFrame:
+        """The ``window_start`` of every known window, and whether it ``is_finished``."""
         windows = self._logs.groupBy(self._window).count().join(self._progress.read(), "window_start", "full")
-        rows = windows.fillna(0).select("window_start", F.col("count") <= F.col("deliveries")).take(MAX_WINDOWS + 1)
-        if len(rows) > MAX_WINDOWS:
-            raise ConfigurationError(f"the logs span over {MAX_WINDOWS} windows; choose longer ones")
-        return sorted(map(tuple, rows))
-
-    def _steps(self, windows_per_step: int) -> Iterator[list[int]]:
-        """Neighbouring pending windows are done together, so that each Spark job is worth starting."""
-        for is_finished, group in groupby(self._windows(), key=lambda window: window[1]):
-            starts = [] if is_finished else [start for start, _ in group]
-            for index in range(0, len(starts), windows_per_step):
-                yield starts[index : index + windows_per_step]
+        return windows.fillna(0).select("window_start", (F.col("count") <= F.col("deliveries")).alias("is_finished"))
+
+    def _next_step(self, windows: DataFrame, from_block: int, most: int) -> tuple[BlockRange, int] | None:
+        """The blocks and the number of the next pending windows, up to ``most`` or to a finished one."""
+        start = F.col("window_start")
+        pending = windows.where(~F.col("is_finished") & (start >= from_block))
+        first = pending.agg(F.min(start)).first()[0]
+        if first is None:
+            return None
+        next_finished = windows.where(F.col("is_finished") & (start > first)).agg(F.min(start)).scalar()
+        step = pending.where(start < F.coalesce(next_finished, F.lit(LAST_POSSIBLE_BLOCK))).orderBy(start).limit(most)
+        last, count = step.agg(F.max(start), F.count("*")).first()
+        return BlockRange(first, last + self._window_blocks - 1), count
 
     def _census(self, blocks: BlockRange) -> DataFrame:
         return (

@@ -1,7 +1,8 @@
 """How likely a queue entry's signal is real demand rather than one owner or a script.
 
-There are no labels to learn this from, so the score is a stated rule. Wallets that fund one another
-count as one *owner*. Each owner of a deployment is a piece of evidence worth at most one half, reduced
+The score is a stated rule that never sees a label, so analysts' reviews are an independent test of it.
+Wallets that fund one another count as one *owner*. Each owner of a deployment is a piece of evidence worth
+at most one half, reduced
 
 - if its holding is small,
 - by the share of its mints there that repeat a shape seen on many deployments,
@@ -12,7 +13,7 @@ The score is the chance that at least one piece of evidence holds. One owner the
 above 0.5, and only independent owners push an entry towards 1.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockweir.functions.amounts import ratio, total, units, whole_units
@@ -22,6 +23,7 @@ from blockweir.plans.curators import SCRIPTED_DEPLOYMENTS, SHAPE, curator_owners
 from blockweir.plans.queue import queued_holdings
 from blockweir.sources.scratch import materialized
 
+INDEPENDENT = "independent"
 MAX_EVIDENCE = 0.5
 
 # Each of these halves an owner's evidence: a holding of so many whole units, and backing so many others.
@@ -75,6 +77,28 @@ def genuine_demand_score(curation: DataFrame, allocations: DataFrame, transfers:
     )
 
 
+def agreement_with_reviews(scores: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per verdict, the number of scored ``entries``, their ``mean_score`` and how well the score tells them apart.
+
+    A deployment's latest review with a verdict counts. ``separation`` is the chance that an independent entry
+    scores above one with this verdict, ties counting half: 0.5 is no better than guessing, and 1 is perfect.
+    """
+    latest = F.max(F.struct("reviewed_at", "review_id", "verdict"))["verdict"]
+    verdicts = reviews.dropna(subset="verdict").groupBy("deployment_id").agg(latest.alias("verdict"))
+    counts = scores.join(verdicts, "deployment_id").groupBy("verdict", "score").count()
+    # Scores have six decimals, which bounds the rows of these windows.
+    independent = F.sum(F.when(F.col("verdict") == INDEPENDENT, F.col("count")).otherwise(0))
+    by_score = Window.orderBy(F.desc("score"))
+    above = independent.over(by_score) - independent.over(by_score.rangeBetween(0, 0)) / 2
+    ranked = counts.withColumn("beaten", F.try_divide(above, independent.over(Window.partitionBy())))
+
+    def mean(name: str) -> Column:
+        return F.round(F.sum(F.col(name) * F.col("count")) / F.sum("count"), 6)
+
+    figures = F.sum("count").alias("entries"), mean("score").alias("mean_score"), mean("beaten").alias("separation")
+    return ranked.groupBy("verdict").agg(*figures)
+
+
 def _wallets(curation: DataFrame, allocations: DataFrame, transfers: DataFrame) -> DataFrame:
     """Each curator's ``owner``, and whether it is an indexer or was paid by one."""
     indexers = allocations.select(F.col("indexer").alias("from_address"))

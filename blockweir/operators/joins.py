@@ -37,7 +37,7 @@ def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 def with_key_not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` does not occur in ``others``. Nulls in ``others`` exclude nothing."""
-    return lookup(rows, others.select(key).distinct(), key, "left_anti")
+    return rows.join(others.select(key), key, "left_anti")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -89,3 +89,23 @@ def range_join(
         binned = F.broadcast(binned)
     inside = point.between(F.coalesce(start, point), F.coalesce(end, point))
     return points.join(binned, (bin_of(point) == F.col("_bin")) & inside, how).drop("_bin")
+
+
+def lazy_range_join(points: DataFrame, intervals: DataFrame, at: str, low: str, high: str) -> DataFrame:
+    """An inner ``range_join`` with closed intervals that starts no job while it is planned.
+
+    The bins are as long as the mean interval, which a subquery finds when the join runs. Adaptive execution
+    decides whether to broadcast them.
+    """
+    point, start, end = F.col(at), F.col(low), F.col(high)
+    intervals = intervals.where(start <= end)
+
+    def bin_of(value: Column) -> Column:
+        return F.call_function("div", value, "_width")
+
+    def with_width(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_width", intervals.agg(F.ceil(F.avg(end.cast("double") - start + 1))).scalar())
+
+    binned = with_width(intervals).withColumn("_bin", F.explode(F.sequence(bin_of(start), bin_of(end)))).drop("_width")
+    pairs = with_width(points).withColumn("_bin", bin_of(point)).join(binned, "_bin")
+    return pairs.where(point.between(start, end)).drop("_bin", "_width")

@@ -111,7 +111,7 @@ def allocation_states(allocations: DataFrame, rewards: DataFrame, fees: DataFram
     )
     activity = fold_allocation_facts(allocation_facts(allocations.where(is_resize()), rewards, fees))
     rows = created.drop("force_closed").join(closes, "allocation_id", "left")
-    rows = lookup(rows, activity.select("allocation_id", "resize", "reward", "fees"), "allocation_id")
+    rows = rows.join(activity.select("allocation_id", "resize", "reward", "fees"), "allocation_id", "left")
     return lookup(rows, deployment_token_flow(curation), "deployment_id").select(
         F.col("allocation_id").alias("id"),
         "indexer",

@@ -1,18 +1,20 @@
 """Looking at the index itself: its coverage, the newest rows, events by id."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockweir.errors import RefusedRequestError
-from blockweir.functions.events import POSITION
+from blockweir.functions.events import POSITION, entity_id, is_event, position
 from blockweir.operators.combine import union_all
 from blockweir.operators.ranking import newest_first, top_per_key, top_rows
 from blockweir.plans.allocations import unclosed_creations
 from blockweir.plans.disputes import unresolved_disputes
 from blockweir.sources.blocks import block_clusters, in_blocks
-from blockweir.sources.catalog import configuration_rows
+from blockweir.sources.catalog import Catalog, Event, configuration_rows
 from blockweir.sources.inputs import literal_table
 from blockweir.sources.schemas import HistoryTable, event_table_name
 from blockweir.sources.scratch import materialized
@@ -20,6 +22,9 @@ from blockweir.sources.stored import BUCKET_BLOCKS
 
 RECENT_ROWS = 100
 
+# The ABI types whose text misleads in SQL: one sums and compares wrongly unless cast, the other is no boolean.
+MARKS = {"uint256": "big_int", "bool": "text_bool"}
+
 _ENTITY_ID = r"\A([0-9]{12,})-([0-9]{6,})\z"
 
 
@@ -46,6 +51,57 @@ def index_status(manifest: DataFrame, events: Iterable[DataFrame]) -> DataFrame:
     return listed.join(coverage, ["address", "event_name"], "left").fillna({"n_rows": 0}).drop("address", "event_name")
 
 
+def table_catalog(catalog: Catalog, events: Iterable[DataFrame]) -> DataFrame:
+    """Each parameter of each allowlisted event with its ``MARKS``, and the event's rows and newest entity id."""
+    events = union_all(rows.select("address", "event_name", *POSITION) for rows in events)
+    parameters = literal_table(
+        events.sparkSession,
+        (
+            (event.table_name, place, parameter.name, parameter.abi_type)
+            for event in catalog.listed
+            for place, parameter in enumerate(event.parameters)
+        ),
+        "table_name string, param_index int, param_name string, abi_type string",
+    )
+    in_force = literal_table(
+        events.sparkSession,
+        ((c.address, e.name, c.start_block, c.end_block, e.table_name) for c in catalog.contracts for e in c.listed),
+        "address string, event_name string, start_block bigint, end_block bigint, table_name string",
+    )
+    # History may reach back before a contract's start block, and then belongs to its first version.
+    is_first = F.lag("end_block").over(Window.partitionBy("address", "event_name").orderBy("end_block")).isNull()
+    in_force = in_force.withColumn("start_block", F.when(is_first, 0).otherwise(F.col("start_block")))
+    coverage = (
+        events.join(F.broadcast(in_force), ["address", "event_name"])
+        .where("block_number BETWEEN start_block AND end_block")
+        .groupBy("table_name")
+        .agg(F.count("*").alias("n_rows"), F.max(position()).alias("newest"))
+        .select("table_name", "n_rows", "newest.*")
+        .select("table_name", "n_rows", entity_id().alias("newest_id"))
+    )
+    marked = parameters.withColumns({mark: F.col("abi_type") == abi_type for abi_type, mark in MARKS.items()})
+    return marked.join(coverage, "table_name", "left").fillna({"n_rows": 0})
+
+
+def from_recent_blocks(events: DataFrame, possible_positions: DataFrame, limit: int) -> DataFrame:
+    """``events`` from late enough blocks on to hold the ``limit`` newest of each ``event_name``.
+
+    ``possible_positions`` has the name and position of every event, and may have more. It proposes a block
+    for each name, and the proposal is widened until ``events`` bear it out, so nothing is ever missed.
+    """
+    looked_at = 2 * max(limit, 1)
+    while True:
+        newest = top_per_key(possible_positions, ["event_name"], newest_first(), looked_at, "_rank")
+        proposals = newest.groupBy("event_name").agg(F.min("block_number"), F.count("*")).collect()
+        late_enough = (is_event(name) & (F.col("block_number") >= block) for name, block, _ in proposals)
+        recent = events.where(reduce(or_, late_enough, F.lit(False)))
+        cut_short = [name for name, _, count in proposals if count == looked_at]
+        found = dict(recent.groupBy("event_name").count().collect()) if cut_short else {}
+        if all(found.get(name, 0) >= limit for name in cut_short):
+            return recent
+        looked_at *= 8
+
+
 def recent_rows(events: DataFrame, limit: int = RECENT_ROWS) -> DataFrame:
     """The ``limit`` newest events, numbered from 1 as ``recency``."""
     return top_rows(events, newest_first(), limit, "recency")
@@ -65,26 +121,32 @@ def unclosed_entities(allocations: DataFrame, disputes: DataFrame) -> DataFrame:
     )
 
 
-def entity_lookup(history: Mapping[HistoryTable, DataFrame], ids: DataFrame | str) -> DataFrame:
+def entity_lookup(
+    history: Mapping[HistoryTable, DataFrame], ids: DataFrame | str, others: Mapping[Event, DataFrame] | None = None
+) -> DataFrame:
     """The event behind one entity id, or behind each ``entity_id`` of a table, with its parameters as JSON.
 
-    An id that finds nothing has ``none`` as its ``history_table``. A malformed id is refused.
+    An id that finds nothing has ``none`` as its ``history_table``. An event of ``others``, the event
+    tables outside history, has the name of its own table there. A malformed id is refused.
     """
     if isinstance(ids, str):
         spark = next(iter(history.values())).sparkSession
         ids = literal_table(spark, [(ids,)], "entity_id string")
     requests = _parsed_ids(ids)
     near_requests = in_blocks(*block_clusters(requests, BUCKET_BLOCKS))
+    tables = [(table.name, table.parameters, rows) for table, rows in history.items()]
+    for event, rows in (others or {}).items():
+        tables.append((event.table_name, event.columns, rows.withColumn("event_name", F.lit(event.name))))
     events = union_all(
         rows.where(near_requests).select(
             *POSITION,
-            F.lit(table.name).alias("history_table"),
+            F.lit(name).alias("history_table"),
             "event_name",
             "tx_hash",
             "block_timestamp",
-            F.to_json(F.struct(*table.parameters)).alias("payload"),
+            F.to_json(F.struct(*parameters)).alias("payload"),
         )
-        for table, rows in history.items()
+        for name, parameters, rows in tables
     )
     # Few requests are broadcast into the scans, so that only their events are rendered and shuffled.
     found = events.join(requests, list(POSITION), "left_semi")

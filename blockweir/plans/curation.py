@@ -46,6 +46,17 @@ def deployment_signal(curation: DataFrame) -> DataFrame:
     )
 
 
+def signal_amounts(curation: DataFrame) -> DataFrame:
+    """What each event adds to the ``net_signal`` and ``grt_signalled`` of its deployment."""
+    return curation.select("deployment_id", signal_change().alias("net_signal"), tokens_paid().alias("grt_signalled"))
+
+
+def sum_by_deployment(increments: DataFrame) -> DataFrame:
+    """Sum every other column per ``deployment_id``."""
+    figures = [total(name).alias(name) for name in increments.columns if name != "deployment_id"]
+    return increments.groupBy("deployment_id").agg(*figures)
+
+
 def signalled_deployments(curation: DataFrame) -> DataFrame:
     """The rows of ``deployment_signal`` that still carry signal, however little."""
     return deployment_signal(curation).where(F.col("net_signal") > 0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blockweir.functions.amounts import amount, or_zero, ratio, total
 from blockweir.functions.events import POSITION
 from blockweir.operators.combine import union_all
-from blockweir.operators.joins import lookup, range_join
+from blockweir.operators.joins import lazy_range_join, lookup, range_join
 from blockweir.operators.ranking import latest_per_key, top_per_key
 from blockweir.plans.allocations import is_close, is_creation
 from blockweir.plans.curation import token_change
@@ -115,9 +115,9 @@ def sum_flows(flows: DataFrame, by: str) -> DataFrame:
     return flows.groupBy(by).agg(*(total(name).alias(name) for name in FLOW_TOTALS))
 
 
-def with_flow_totals(epochs: DataFrame, flows: DataFrame) -> DataFrame:
-    """Add to each epoch the flows within its range."""
-    per_epoch = sum_flows(assign_epochs(flows, epochs), "epoch")
+def with_flow_totals(epochs: DataFrame, assigned_flows: DataFrame) -> DataFrame:
+    """Add to each epoch the totals of the flows that were assigned to it."""
+    per_epoch = sum_flows(assigned_flows, "epoch")
     return epochs.join(per_epoch, "epoch", "left").withColumns({name: or_zero(name) for name in FLOW_TOTALS})
 
 
@@ -130,7 +130,15 @@ def as_epoch_totals(epochs: DataFrame) -> DataFrame:
 def epoch_totals(allocations: DataFrame, rewards: DataFrame, fees: DataFrame, curation: DataFrame) -> DataFrame:
     """Rewards, query fees and net curation flow (not a running total) of every observed epoch."""
     epochs = materialized(fold_observations(epoch_observations(allocations, rewards)))
-    return as_epoch_totals(with_flow_totals(epochs, block_flows(fees, curation)))
+    return as_epoch_totals(with_flow_totals(epochs, assign_epochs(block_flows(fees, curation), epochs)))
+
+
+def lazy_epoch_totals(allocations: DataFrame, rewards: DataFrame, fees: DataFrame, curation: DataFrame) -> DataFrame:
+    """``epoch_totals`` as one plan that writes nothing and runs only when asked, as a SQL view should."""
+    epochs = fold_observations(epoch_observations(allocations, rewards))
+    ranges = epochs.select("epoch", "start_block", "end_block")
+    assigned = lazy_range_join(block_flows(fees, curation), ranges, "block_number", "start_block", "end_block")
+    return as_epoch_totals(with_flow_totals(epochs, assigned))
 
 
 def epoch_periods(allocations: DataFrame, rewards: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reports on the index itself."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blockweir.adhoc.query import EXAMPLE_VIEWS, run_sql
 from blockweir.functions.amounts import amounts_as_text
@@ -10,6 +11,7 @@ from blockweir.plans import browse, sketches
 from blockweir.plans.escrow import ACCOUNT
 from blockweir.sources.blocks import LAST_POSSIBLE_BLOCK, BlockRange
 from blockweir.sources.dataset import Dataset, Source
+from blockweir.sources.schemas import ESCROW
 
 
 def index_status(spark: SparkSession, source: Source) -> DataFrame:
@@ -18,6 +20,12 @@ def index_status(spark: SparkSession, source: Source) -> DataFrame:
     return browse.index_status(data.manifest, data.all_events())
 
 
+def live_table_catalog(spark: SparkSession, source: Source) -> DataFrame:
+    """The parameters of every event table, marked where SQL must cast them, with its rows over history and tip."""
+    data = LiveDataset.of(spark, source)
+    return browse.table_catalog(data.catalog, data.all_events())
+
+
 def event_table_scan(
     spark: SparkSession,
     source: Source,
@@ -41,8 +49,11 @@ def recent_rows(
     """The newest rows of an event table across tip and history; by default, of each escrow event."""
     data = LiveDataset.of(spark, source)
     if table is not None:
-        return browse.recent_rows(data.event_table(table), limit)
-    newest = browse.recent_rows_per_event(data.escrow, limit)
+        events = data.event_table(table).withColumn("event_name", F.lit(table))
+        positions = data.possible_positions([table]).withColumn("event_name", F.lit(table))
+        return browse.recent_rows(browse.from_recent_blocks(events, positions, limit).drop("event_name"), limit)
+    recent = browse.from_recent_blocks(data.escrow, data.possible_positions(ESCROW.event_tables), limit)
+    newest = browse.recent_rows_per_event(recent, limit)
     return newest.select("event_name", "recency", *POSITION, "block_timestamp", "tx_hash", *ACCOUNT, "tokens")
 
 

@@ -6,12 +6,12 @@ from blockweir.functions.amounts import amounts_as_text
 from blockweir.functions.events import LOG_KEY, POSITION
 from blockweir.ingest import decoding, quarantine, routing
 from blockweir.ingest.event_store import EventStore
-from blockweir.ingest.event_tables import event_listing, joined_values
 from blockweir.ingest.history_store import HistoryStore
 from blockweir.ingest.reorg import UnfinalisedTip, with_remined_block
 from blockweir.ingest.windowed_backfill import WindowedBackfill
 from blockweir.sources.blocks import FETCH_WINDOW_BLOCKS
 from blockweir.sources.dataset import Dataset, Source
+from blockweir.sources.event_tables import event_listing, joined_values
 from blockweir.sources.scratch import scratch_path
 
 
@@ -54,7 +54,7 @@ def log_rejects(spark: SparkSession, source: Source, quarantine_path: str | None
 
 def refetch_plan(spark: SparkSession, source: Source, window_blocks: int = FETCH_WINDOW_BLOCKS) -> DataFrame:
     """The block ranges that the fetcher should ask for again."""
-    return quarantine.refetch_plan(quarantine.rejected_logs(Dataset.of(spark, source).feed), window_blocks)
+    return quarantine.refetch_plan(Dataset.of(spark, source).feed, window_blocks)
 
 
 def backfill_event_tables(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,7 +70,7 @@ def backfill_resume(spark: SparkSession, source: Source, window_blocks: int = FE
     data = Dataset.of(spark, source)
     store = _new_event_store(data)
     first_run = WindowedBackfill(store, data.logs, data.headers, window_blocks)
-    first_run.run(max_windows=len(first_run.pending()) // 2)
+    first_run.run(max_windows=first_run.pending().count() // 2)
     second_run = WindowedBackfill(store, data.logs, data.headers, window_blocks)
     second_run.run()
     return second_run.summary()

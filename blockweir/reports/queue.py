@@ -73,3 +73,9 @@ def genuine_demand_score(spark: SparkSession, source: Source) -> DataFrame:
     """How likely each queue entry's signal is real demand rather than one owner or a script."""
     data = Dataset.of(spark, source)
     return demand.genuine_demand_score(data.curation, data.allocations, data.transfers)
+
+
+def demand_score_agreement(spark: SparkSession, source: Source) -> DataFrame:
+    """How well the demand score tells the entries that analysts found independent from owners' and scripts'."""
+    data = Dataset.of(spark, source)
+    return demand.agreement_with_reviews(genuine_demand_score(spark, data), data.reviews)

@@ -1,13 +1,15 @@
 """The catalog: which contracts are watched, what events they declare, and which of those are kept."""
 
+import json
 import re
 from collections import Counter
-from collections.abc import Collection
-from dataclasses import astuple, dataclass, replace
+from collections.abc import Collection, Iterable
+from dataclasses import asdict, astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from blockweir.errors import ConfigurationError, RefusedRequestError
+from blockweir.sources.blocks import LAST_POSSIBLE_BLOCK
 from blockweir.sources.inputs import literal_table, read_input
 from blockweir.sources.schemas import ENVELOPE, SCHEMAS, event_table_name, snake_case
 
@@ -43,16 +45,23 @@ class Parameter:
 
 @dataclass(frozen=True)
 class Event:
-    """An event that a contract declares."""
+    """An event that a contract declares. If an upgrade changed its parameters, it has a table from that block on."""
 
     contract_alias: str
     name: str
     topic0: str
     parameters: tuple[Parameter, ...]
+    changed_at: int | None = None
 
     @property
     def table_name(self) -> str:
-        return event_table_name(self.contract_alias, self.name)
+        name = event_table_name(self.contract_alias, self.name)
+        return name if self.changed_at is None else f"{name}_from_{self.changed_at}"
+
+    @property
+    def declaration(self) -> tuple:
+        """The event as a row of ``abi_events``."""
+        return self.contract_alias, self.name, self.topic0, [astuple(parameter) for parameter in self.parameters]
 
     @property
     def columns(self) -> list[str]:
@@ -67,13 +76,28 @@ class Event:
 
 @dataclass(frozen=True)
 class Contract:
-    """A watched address, with its interface and the names of the events to keep."""
+    """A watched address, with the interface in force over some blocks and the names of the events to keep."""
 
     alias: str
     address: str
     start_block: int
     declared: tuple[Event, ...]
     allowlist: tuple[str, ...]
+    end_block: int = LAST_POSSIBLE_BLOCK
+
+    @classmethod
+    def from_json(cls, text: str) -> "Contract":
+        """The inverse of ``to_json``."""
+        fields = json.loads(text)
+        declared = tuple(
+            Event(**event | {"parameters": tuple(Parameter(**each) for each in event["parameters"])})
+            for event in fields["declared"]
+        )
+        return cls(**fields | {"declared": declared, "allowlist": tuple(fields["allowlist"])})
+
+    def to_json(self) -> str:
+        """The whole contract as text, for a store to record."""
+        return json.dumps(asdict(self))
 
     @property
     def listed(self) -> list[Event]:
@@ -82,7 +106,7 @@ class Contract:
 
 @dataclass(frozen=True)
 class Catalog:
-    """All watched contracts. A catalog that could not be decoded is refused when it is made."""
+    """All watched contracts, an upgraded one once per version. One that could not be decoded is refused."""
 
     contracts: tuple[Contract, ...]
 
@@ -119,15 +143,24 @@ class Catalog:
 
     def write(self, spark: SparkSession, folder: str) -> None:
         """Store the two tables that ``read`` takes. Neither may exist yet."""
+        if len({contract.alias for contract in self.contracts}) < len(self.contracts):
+            raise ConfigurationError("the catalog tables hold one version of each contract; a store records upgrades")
         manifest = [(c.alias, c.address, c.start_block, c.allowlist) for c in self.contracts]
-        events = [astuple(event) for contract in self.contracts for event in contract.declared]
+        events = [event.declaration for contract in self.contracts for event in contract.declared]
         for name, rows in (("contract_manifest", manifest), ("abi_events", events)):
             literal_table(spark, rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
 
     @property
     def listed(self) -> list[Event]:
-        """Every allowlisted event."""
-        return [event for contract in self.contracts for event in contract.listed]
+        """Every event that is allowlisted in some version, once."""
+        return list(dict.fromkeys(event for contract in self.contracts for event in contract.listed))
+
+    def versions(self, contract_alias: str) -> list[Contract]:
+        """The versions of one contract, oldest first."""
+        versions = [contract for contract in self.contracts if contract.alias == contract_alias]
+        if not versions:
+            raise ConfigurationError(f"no contract has the alias {contract_alias!r}")
+        return sorted(versions, key=lambda version: (version.start_block, version.end_block))
 
     def event(self, table_name: str) -> Event:
         """The allowlisted event that is stored under ``table_name``."""
@@ -146,18 +179,54 @@ class Catalog:
         )
 
     def allowing(self, contract_alias: str, event_name: str) -> "Catalog":
-        """The catalog with one more event on a contract's allowlist."""
-        if contract_alias not in {contract.alias for contract in self.contracts}:
-            raise ConfigurationError(f"no contract has the alias {contract_alias!r}")
+        """The catalog with one more event on the allowlist of every version of a contract that declares it."""
+        declaring = [each for each in self.versions(contract_alias) if event_name in {e.name for e in each.declared}]
+        if not declaring:
+            raise ConfigurationError(f"{contract_alias} does not declare {event_name}")
         return Catalog(
             tuple(
                 replace(contract, allowlist=(*contract.allowlist, event_name))
-                if contract.alias == contract_alias and event_name not in contract.allowlist
+                if contract in declaring and event_name not in contract.allowlist
                 else contract
                 for contract in self.contracts
             )
         )
 
+    def with_versions(self, versions: Collection[Contract]) -> "Catalog":
+        """The catalog with ``versions`` in place of whatever it holds under their aliases."""
+        aliases = {version.alias for version in versions}
+        return Catalog((*(contract for contract in self.contracts if contract.alias not in aliases), *versions))
+
+    def upgraded(
+        self, contract_alias: str, declared: Iterable[Event], allowlist: Iterable[str], block: int
+    ) -> "Catalog":
+        """The catalog with a new interface in force from ``block`` on. An upgrade that it has changes nothing."""
+        versions = self.versions(contract_alias)
+        known = [event for version in versions for event in version.declared]
+
+        def with_its_table(event: Event) -> Event:
+            namesakes = [earlier for earlier in known if earlier.name == event.name]
+            unchanged = (earlier for earlier in namesakes if earlier.declaration == event.declaration)
+            return next(unchanged, replace(event, changed_at=block if namesakes else None))
+
+        *older, current = versions
+        declared = tuple(map(with_its_table, declared))
+        new = replace(current, start_block=block, declared=declared, allowlist=tuple(allowlist))
+        if any(each.start_block == block and set(each.declared) == set(new.declared) for each in versions[1:]):
+            return self
+        if block < current.start_block or older and block == current.start_block:
+            raise ConfigurationError(f"{contract_alias} already has an interface from block {current.start_block} on")
+        return self.with_versions([*older, replace(current, end_block=block - 1), new])
+
+
+def event_changes(old: Contract, new: Contract) -> dict[str, str]:
+    """By table name, whether each listed event is ``kept``, ``added``, ``removed`` or ``changed`` in its parameters."""
+    changes = {event.table_name: "removed" for event in old.listed}
+    for event in new.listed:
+        was_listed = event.name in old.allowlist
+        changes[event.table_name] = "kept" if event in old.listed else "changed" if was_listed else "added"
+    return changes
+
 
 def configuration_rows(table: DataFrame) -> list[Row]:
     """The rows of a manifest or interface table, refusing one that is too large to be configuration."""

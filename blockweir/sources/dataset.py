@@ -1,5 +1,6 @@
 """A folder of input tables."""
 
+from collections.abc import Collection
 from functools import cached_property
 from typing import Self
 
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from blockweir.errors import RefusedRequestError
 from blockweir.functions.events import entity_id, is_event
 from blockweir.sources.blocks import ALL_BLOCKS, BlockRange, in_blocks
-from blockweir.sources.catalog import Catalog
+from blockweir.sources.catalog import Catalog, Event
+from blockweir.sources.event_tables import DECODED_SCHEMA, to_event_table
 from blockweir.sources.feed import Feed
-from blockweir.sources.inputs import read_input
+from blockweir.sources.files import Folder
+from blockweir.sources.inputs import literal_table, read_input
 from blockweir.sources.schemas import (
     ALLOCATIONS,
     CURATION,
@@ -53,13 +56,26 @@ class Dataset:
         return list(self.all_history().values())
 
     def event_table_names(self) -> list[str]:
-        """The names that ``event_table`` accepts."""
-        return list(HISTORY_OF_EVENT_TABLE)
+        """The names that ``event_table`` accepts: those of history, and every one that the catalog allows."""
+        has_catalog = Folder(self.spark, self.folder).has("contract_manifest.parquet")
+        listed = [event.table_name for event in self.catalog.listed] if has_catalog else []
+        return sorted({*HISTORY_OF_EVENT_TABLE, *listed})
+
+    def unsealable_events(self) -> dict[Event, DataFrame]:
+        """The allowlisted events that no history table has a place for, each with its event table."""
+        names = [name for name in self.event_table_names() if name not in HISTORY_OF_EVENT_TABLE]
+        return {self.catalog.event(name): self.event_table(name) for name in names}
 
     def event_table(self, name: str, blocks: BlockRange = ALL_BLOCKS, check_every_file: bool = False) -> DataFrame:
-        """The rows of one event: ``entity_id``, the envelope and only its own parameters."""
+        """The rows of one event: ``entity_id``, the envelope and only its own parameters.
+
+        An allowlisted event that history has no place for has its columns, but no sealed rows.
+        """
         if name not in HISTORY_OF_EVENT_TABLE:
-            raise RefusedRequestError(f"the sealed history has no event table {name!r}")
+            if name not in self.event_table_names():
+                raise RefusedRequestError(f"there is no event table {name!r}")
+            rows = to_event_table(self._decoded([name], blocks), self.catalog.event(name))
+            return rows.select(entity_id().alias("entity_id"), "*")
         table = HISTORY_OF_EVENT_TABLE[name]
         event = table.event_tables[name]
         rows = self.history(table, check_every_file).where(is_event(event) & in_blocks(blocks))
@@ -97,6 +113,10 @@ class Dataset:
     def peer(self) -> DataFrame:
         return read_input(self.spark, self.folder, "peer_entities")
 
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return read_input(self.spark, self.folder, "signal_reviews")
+
     @cached_property
     def logs(self) -> DataFrame:
         return read_input(self.spark, self.folder, "raw_logs")
@@ -117,6 +137,10 @@ class Dataset:
     def feed(self) -> Feed:
         return Feed(self.logs, self.headers, self.catalog)
 
+    def _decoded(self, names: Collection[str], blocks: BlockRange) -> DataFrame:
+        """The events of some tables that are not sealed. A sealed dataset sees none."""
+        return literal_table(self.spark, [], DECODED_SCHEMA)
+
 
 # Where a report finds its tables: a folder, or a dataset that has already been set up.
 Source = str | Dataset

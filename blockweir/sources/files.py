@@ -28,6 +28,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         return self._fs.exists(self._as_path(self._root, name))
@@ -62,6 +66,12 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def hand_over(self, name: str, target: "Folder") -> None:
+        """Move a staged entry into ``target``, where it appears whole. An existing one is never replaced."""
+        self._fs.mkdirs(target._root)
+        if target.has(name) or not self._fs.rename(self._as_path(self._root, name), self._as_path(target._root, name)):
+            raise FileExistsError(f"{target.path}/{name}")
+
     @contextmanager
     def temporary_child(self, label: str) -> Iterator[str]:
         """Make a uniquely named subfolder, and remove that subfolder again on leaving."""

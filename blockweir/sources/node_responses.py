@@ -1,8 +1,7 @@
-"""Raw logs and block headers from a node's saved JSON-RPC responses, one response on each line.
+"""Raw logs and block headers from a node's saved JSON-RPC responses, one response or batch on each line."""
 
-A line that is not JSON, or holds an error instead of a result, fails the read: skipping it would leave a
-silent gap in history.
-"""
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,38 +12,60 @@ _LOG = """struct<
 >"""
 _BLOCK = "struct<number: string, hash: string, timestamp: string>"
 
+# What the node answers for each table: to ``eth_getLogs``, and to ``eth_getBlockByNumber`` for a final block.
+RESULT_TYPES = {"raw_logs": f"array<{_LOG}>", "block_headers": _BLOCK}
 
-def read_log_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Responses to ``eth_getLogs`` as rows of ``raw_logs``, fetched when their file was written."""
-    responses = _results(spark, path, f"array<{_LOG}>")
-    return responses.select(F.inline("result"), "fetched_at").select(
-        _quantity("blockNumber").alias("block_number"),
-        F.lower("blockHash").alias("block_hash"),
-        F.lower("transactionHash").alias("tx_hash"),
-        _quantity("logIndex").alias("log_index"),
-        "address",
-        "topics",
-        "data",
-        "fetched_at",
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+_DETAIL_CHARS = 200
+
+
+def read_responses(spark: SparkSession, table: str, files: Sequence[str]) -> DataFrame:
+    """One row per response in ``files``: its ``file``, and either its ``rows`` for ``table`` or a ``reason``.
+
+    The reason is ``unreadable`` for a line that is not the expected JSON, ``error_response``, ``no_result``,
+    or ``incomplete`` if a row lacks its position. ``detail`` has the node's message or the start of the line.
+    Logs count as fetched when their file was written.
+    """
+    schema = f"result {RESULT_TYPES[table]}, error string, unparsed string"
+    literal_paths = [_GLOB_SIGN.sub(r"\\\g<0>", file) for file in files]
+    responses = spark.read.json(literal_paths, schema, columnNameOfCorruptRecord="unparsed")
+    if table == "raw_logs":
+        rows, required = F.transform("result", _as_log), ["block_number", "block_hash", "log_index"]
+    else:
+        rows, required = F.array(_as_header(F.col("result"))), ["block_number", "block_hash", "block_timestamp"]
+    reason = (
+        F.when(F.col("unparsed").isNotNull(), "unreadable")
+        .when(F.col("error").isNotNull(), "error_response")
+        .when(F.col("result").isNull(), "no_result")
+        .when(F.exists(rows, lambda row: F.greatest(*(row[name].isNull() for name in required))), "incomplete")
+    )
+    return responses.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.when(reason.isNull(), rows).alias("rows"),
+        reason.alias("reason"),
+        F.substring(F.coalesce("unparsed", "error"), 1, _DETAIL_CHARS).alias("detail"),
     )
 
 
-def read_header_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Responses to ``eth_getBlockByNumber`` as rows of ``block_headers``. Ask only for blocks that are final."""
-    return _results(spark, path, _BLOCK).select(
-        _quantity("result.number").alias("block_number"),
-        F.lower("result.hash").alias("block_hash"),
-        _quantity("result.timestamp").alias("block_timestamp"),
+def _as_log(log: Column) -> Column:
+    return F.struct(
+        _quantity(log["blockNumber"]).alias("block_number"),
+        F.lower(log["blockHash"]).alias("block_hash"),
+        F.lower(log["transactionHash"]).alias("tx_hash"),
+        _quantity(log["logIndex"]).alias("log_index"),
+        *(log[name].alias(name) for name in ("address", "topics", "data")),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
     )
 
 
-def _results(spark: SparkSession, path: str, result_type: str) -> DataFrame:
-    failure = F.raise_error(F.concat("_metadata.file_path", F.lit(" holds a response without a result")))
-    return spark.read.json(path, schema=f"result {result_type}", mode="FAILFAST").select(
-        F.coalesce("result", failure).alias("result"), F.col("_metadata.file_modification_time").alias("fetched_at")
+def _as_header(block: Column) -> Column:
+    return F.struct(
+        _quantity(block["number"]).alias("block_number"),
+        F.lower(block["hash"]).alias("block_hash"),
+        _quantity(block["timestamp"]).alias("block_timestamp"),
     )
 
 
-def _quantity(name: str) -> Column:
-    """A number that the node wrote as ``0x`` and hex digits."""
-    return F.conv(F.substr(name, F.lit(3)), 16, 10).cast("long")
+def _quantity(text: Column) -> Column:
+    """A number that the node wrote as ``0x`` and hex digits, or null if it is none."""
+    return F.when(text.rlike(r"(?i)\A0x0*[0-9a-f]{1,15}\z"), F.conv(F.substr(text, F.lit(3)), 16, 10).cast("long"))

@@ -245,6 +245,8 @@ SCHEMAS = {
         fetched_at=TimestampType(),
     ),
     "block_headers": struct(block_number=LONG, block_hash=TEXT, block_timestamp=LONG),
+    "header_receipts": struct(block_number=LONG, block_hash=TEXT, block_timestamp=LONG, received_at=TimestampType()),
+    "signal_reviews": struct(review_id=LONG, deployment_id=TEXT, verdict=TEXT, reviewed_at=TimestampType()),
     "peer_entities": struct(
         entity_id=TEXT,
         entity_type=TEXT,

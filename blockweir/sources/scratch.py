@@ -1,7 +1,8 @@
 """Intermediate tables, kept in the cluster's shared folder so that losing an executor loses nothing."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from blockweir.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The folders of the open scopes, innermost last.
+_scopes: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
@@ -26,12 +30,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path for data that has to outlive the call, such as the source of a returned DataFrame."""
-    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_working_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
     """A new folder that lasts for one ``with`` block."""
-    return Folder(spark, _application_folder(spark)).temporary_child(label)
+    return Folder(spark, _working_folder(spark)).temporary_child(label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, all scratch data that the application wrote inside the block.
+
+    This keeps a long session from filling the shared folder. DataFrames made inside must be used inside.
+    """
+    with scratch_folder(spark, "scope") as folder:
+        _scopes.append(folder)
+        try:
+            yield
+        finally:
+            _scopes.remove(folder)
 
 
 def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -46,5 +64,5 @@ def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _application_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/blockweir-{spark.sparkContext.applicationId}"
+def _working_folder(spark: SparkSession) -> str:
+    return _scopes[-1] if _scopes else f"{shared_folder(spark)}/blockweir-{spark.sparkContext.applicationId}"

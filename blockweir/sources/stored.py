@@ -4,22 +4,25 @@ Every write is an ordinary Parquet write to a new folder, ``<table>/part=<name>`
 when a small record that lists the table's current parts appears in ``<table>/_versions``. So a
 half-written part is never read, a job may read the table that it is rewriting, and no file is ever
 overwritten or removed. A table has one writer at a time.
+
+Small parts are merged as they pile up, but never into a part that is larger than they are together. So
+a table has few parts, and a write costs about as much as its own rows, however large the table is.
 """
 
 import json
 import logging
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructType
 
 from blockweir.errors import ConfigurationError
-from blockweir.sources.blocks import ALL_BLOCKS, FETCH_WINDOW_BLOCKS, NO_BLOCKS, BlockRange
+from blockweir.sources.blocks import ALL_BLOCKS, FETCH_WINDOW_BLOCKS, NO_BLOCKS, BlockRange, spanning
 from blockweir.sources.files import Folder
 from blockweir.sources.inputs import literal_table, require_schema
 from blockweir.sources.schemas import LONG, TEXT, struct
@@ -27,12 +30,14 @@ from blockweir.sources.schemas import LONG, TEXT, struct
 # About a month of blocks per partition folder.
 BUCKET_BLOCKS = 128 * FETCH_WINDOW_BLOCKS
 
-# A keyed table is rewritten once it has this many parts, which bounds the merging that a read does.
-MAX_KEYED_PARTS = 16
+PARTS_PER_MERGE = 16
 
 BUCKET = "block_bucket"
+KEY_BUCKET = "key_bucket"
 DELETED = "is_deleted"
 _PART = "part"
+# Rows in block order gain nothing from being merged beyond this size.
+_FULL_PART_BYTES = 1 << 30
 
 _log = logging.getLogger(__name__)
 
@@ -45,6 +50,7 @@ class _Part:
     first: int = ALL_BLOCKS.first
     last: int = ALL_BLOCKS.last
     is_trimmed: bool = False  # whether the folder also holds blocks that were replaced since
+    size: int = 0
 
     @property
     def blocks(self) -> BlockRange:
@@ -97,6 +103,9 @@ class StoredTable:
     def _folder(self, part: _Part) -> str:
         return f"{self.path}/{_PART}={part.name}"
 
+    def _sized(self, part: _Part) -> _Part:
+        return replace(part, size=Folder(self.spark, self._folder(part)).size())
+
     def _publish(self, base: _Version, parts: Sequence[_Part], notes: Mapping[str, Any] | None = None) -> None:
         version = _Version(base.number + 1, parts, {**base.notes, **(notes or {})})
         record = {**asdict(version), "layout": self._layout, "schema": self.schema.jsonValue()}
@@ -121,16 +130,11 @@ class BlockTable(StoredTable):
     def read(self, *ranges: BlockRange) -> DataFrame:
         """The rows in any of ``ranges``, or all rows. Later writes do not change the returned DataFrame."""
         ranges = ranges or (ALL_BLOCKS,)
-        parts = [part for part in self._current().parts if any(map(part.blocks.overlaps, ranges))]
-        rows = self._scan(parts, **{BUCKET: LONG})
-        trimmed = [part for part in parts if part.is_trimmed]
-        if trimmed:
-            still_counts = " OR ".join(f"{_PART} = '{part.name}' AND {part.blocks.as_sql()}" for part in trimmed)
-            rows = rows.where(~F.col(_PART).isin([part.name for part in trimmed]) | F.expr(still_counts))
+        rows = self._rows_of([part for part in self._current().parts if any(map(part.blocks.overlaps, ranges))])
         if ALL_BLOCKS not in ranges:
             # A filter on blocks alone would not skip partition folders.
             rows = rows.where(" OR ".join(f"{r.as_sql(BUCKET, self.bucket_blocks)} AND {r.as_sql()}" for r in ranges))
-        return rows.drop(_PART, BUCKET)
+        return rows.drop(BUCKET)
 
     def create(self) -> None:
         """Store the table with no rows, unless it exists."""
@@ -143,7 +147,13 @@ class BlockTable(StoredTable):
     def append(self, rows: DataFrame, blocks: BlockRange, notes: Mapping[str, Any] | None = None) -> None:
         """Add ``rows``, all of which lie in ``blocks``."""
         base = self._current()
-        self._publish(base, [*base.parts, self._write(rows, base, blocks)], notes)
+        parts = [*base.parts, self._write(rows, base, blocks)]
+        open_parts = [part for part in parts if part.size < _FULL_PART_BYTES]
+        if due := _due_for_merging(sorted(open_parts, key=lambda part: -part.size)):
+            rows = self.clustered(self._rows_of(due).drop(BUCKET))
+            span = spanning([part.blocks for part in due if part.blocks != NO_BLOCKS] or [NO_BLOCKS])
+            parts = [*(part for part in parts if part not in due), self._write(rows, base, span)]
+        self._publish(base, parts, notes)
 
     def replace(self, rows: DataFrame, blocks: BlockRange, notes: Mapping[str, Any] | None = None) -> None:
         """Make ``rows``, all of which lie in ``blocks``, the only rows there. No other block is rewritten."""
@@ -166,38 +176,50 @@ class BlockTable(StoredTable):
         """Shuffle scattered rows by partition folder, so that writing them gives files of a good size."""
         return clustered(rows, self.bucket_blocks)
 
+    def _rows_of(self, parts: Sequence[_Part]) -> DataFrame:
+        rows = self._scan(parts, **{BUCKET: LONG})
+        if trimmed := [part for part in parts if part.is_trimmed]:
+            still_counts = " OR ".join(f"{_PART} = '{part.name}' AND {part.blocks.as_sql()}" for part in trimmed)
+            rows = rows.where(~F.col(_PART).isin([part.name for part in trimmed]) | F.expr(still_counts))
+        return rows.drop(_PART)
+
     def _write(self, rows: DataFrame, base: _Version, blocks: BlockRange) -> _Part:
         require_schema(f"the input for {self.path}", rows.schema, self.schema)
         part = self._new_part(base, blocks)
         _with_bucket(rows, self.bucket_blocks).write.parquet(self._folder(part), partitionBy=BUCKET)
-        return part
+        return self._sized(part)
 
 
 class KeyedTable(StoredTable):
-    """One row per key. An update writes only the changed rows, and the newest part wins on reading."""
+    """One row per key. An update writes only the changed rows, and the newest part wins on reading.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        super().__init__(spark, path, schema, keys=list(keys))
+    Parts are partitioned by a hash of the key, into one bucket per core of the cluster that first wrote the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], key_buckets: int = 0):
+        written = _newest_record(Folder(spark, f"{path}/_versions")) or {"layout": {}}
         self.keys = list(keys)
+        self.key_buckets = key_buckets or written["layout"].get("key_buckets", spark.sparkContext.defaultParallelism)
+        super().__init__(spark, path, schema, keys=self.keys, key_buckets=self.key_buckets)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now, optionally only those whose key is in ``among``."""
+        """The rows as they are now, optionally only those whose key is in ``among``, from their buckets alone."""
         parts = self._current().parts
-        rows = self._scan(parts, **{DELETED: BooleanType()})
-        if among is not None:
-            rows = rows.join(among.select(self.keys).distinct(), self.keys, "left_semi")
-        if len(parts) > 1:
-            age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc(_PART)))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.where(~F.col(DELETED)).select(self.schema.names)
+        rows = self._changes_in(parts)
+        if among is not None and parts:
+            buckets = among.agg(F.collect_set(self._bucket())).first()[0]
+            rows = rows.where(F.col(KEY_BUCKET).isin(buckets)).join(among.select(self.keys), self.keys, "left_semi")
+        return self._newest(rows, parts).where(~F.col(DELETED)).drop(DELETED)
 
     def upsert(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Insert or update one row per key. Rows whose optional ``is_deleted`` column is true remove it."""
         base = self._current()
         parts = [*base.parts, self._write(changes, base)]
+        if due := _due_for_merging(parts):
+            older, merged = parts[: -len(due)], self._newest(self._changes_in(due), due)
+            # A deletion has to stay for as long as an older part may hold its key.
+            parts = [*older, self._write(merged if older else merged.where(~F.col(DELETED)), base)]
         self._publish(base, parts, notes)
-        if len(parts) >= MAX_KEYED_PARTS:
-            self.compact()
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -208,12 +230,26 @@ class KeyedTable(StoredTable):
         """Rewrite the table as one part."""
         self.replace(self.read())
 
+    def _bucket(self) -> Column:
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), self.key_buckets)
+
+    def _changes_in(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._scan(parts, **{DELETED: BooleanType(), KEY_BUCKET: LONG})
+
+    def _newest(self, changes: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+        if len(parts) > 1:
+            age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc(_PART)))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
+        return changes.select(*self.schema.names, DELETED)
+
     def _write(self, rows: DataFrame, base: _Version) -> _Part:
         require_schema(f"the input for {self.path}", rows.drop(DELETED).schema, self.schema)
         part = self._new_part(base)
         marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        marked.write.parquet(self._folder(part))
-        return part
+        bucketed = marked.withColumn(KEY_BUCKET, self._bucket()).hint("rebalance", KEY_BUCKET)
+        bucketed.write.parquet(self._folder(part), partitionBy=KEY_BUCKET)
+        return self._sized(part)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -239,9 +275,19 @@ def _with_bucket(rows: DataFrame, bucket_blocks: int) -> DataFrame:
     return rows.selectExpr("*", f"block_number DIV {bucket_blocks} AS {BUCKET}")
 
 
+def _due_for_merging(parts: list[_Part]) -> list[_Part]:
+    """The parts from the first that is no larger than all after it together, once there are enough of them."""
+    remaining = sum(part.size for part in parts)
+    for first, part in enumerate(parts):
+        remaining -= part.size
+        if part.size <= remaining:
+            return parts[first:] if len(parts) - first >= PARTS_PER_MERGE else []
+    return []
+
+
 def _outside(parts: Sequence[_Part], blocks: BlockRange) -> list[_Part]:
     return [
-        _Part(part.name, rest.first, rest.last, is_trimmed=part.is_trimmed or rest != part.blocks)
+        replace(part, first=rest.first, last=rest.last, is_trimmed=part.is_trimmed or rest != part.blocks)
         for part in parts
         for rest in part.blocks.without(blocks)
     ]

@@ -9,7 +9,7 @@ from blockweir.functions.amounts import total
 from blockweir.functions.events import LOG_KEY
 from blockweir.ingest.event_store import EventStore
 from blockweir.ingest.routing import attach_block_timestamps
-from blockweir.sources.blocks import block_clusters, in_blocks, spanning
+from blockweir.sources.blocks import BlockRange, block_clusters, in_blocks, spanning
 from blockweir.sources.schemas import LONG, TEXT, struct
 from blockweir.sources.scratch import materialized, scratch_folder
 from blockweir.sources.stored import BUCKET_BLOCKS, BlockTable, KeyedTable
@@ -25,6 +25,27 @@ _HOURLY = struct(hour_start=LONG, deliveries=LONG, logs=LONG, head_block=LONG, l
 OpenHeaders = Callable[[], DataFrame]
 
 
+class LogIntake:
+    """Stores batches of logs, and retries the quarantine against the header files that came in between."""
+
+    def __init__(self, store: EventStore, open_headers: OpenHeaders):
+        self._store = store
+        self._open_headers = open_headers
+        self._known_files: set[str] = set()
+
+    def add(self, logs: DataFrame) -> list[BlockRange]:
+        """Store a batch, and return ranges that hold every event which this added."""
+        headers = self._open_headers()
+        files = set(headers.inputFiles())
+        released = []
+        if not self._known_files:
+            released = self._store.retry_quarantine(headers) if self._store.quarantine.version() else []
+        elif new_files := sorted(files - self._known_files):
+            released = self._store.retry_quarantine(self._store.spark.read.schema(headers.schema).parquet(*new_files))
+        self._known_files = files
+        return [*released, *self._store.add_new(logs, headers)]
+
+
 def follow_logs(logs: DataFrame, open_headers: OpenHeaders, store: EventStore, interval: str | None = None) -> LiveView:
     """Add arriving logs to the event tables or the quarantine, each once.
 
@@ -32,11 +53,10 @@ def follow_logs(logs: DataFrame, open_headers: OpenHeaders, store: EventStore, i
     grow, a replay may come at any time, and logs that a backfill has stored are recognised too. A log that
     comes before its header waits in the quarantine, and is stored with the first batch after the header.
     """
+    intake = LogIntake(store, open_headers)
 
     def apply(batch: DataFrame, _: int) -> None:
-        headers = open_headers()
-        store.retry_quarantine(headers)
-        store.add_new(batch, headers)
+        intake.add(batch)
 
     return LiveView(writer(logs, f"{store.folder}/ingest", interval).foreachBatch(apply).start(), store.events)
 

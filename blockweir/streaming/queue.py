@@ -3,13 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockweir.ingest.event_store import EventStore
+from blockweir.ingest.live_queue import QUEUE_TABLES
+from blockweir.ingest.queue_store import QueueStore
 from blockweir.operators.combine import union_all
 from blockweir.plans.allocations import is_close, is_creation
-from blockweir.plans.queue import queue_figures
+from blockweir.plans.curation import sum_by_deployment
+from blockweir.plans.queue import queue_changes, queue_figures
+from blockweir.sources.blocks import ALL_BLOCKS
+from blockweir.sources.dataset import Dataset
 from blockweir.sources.scratch import materialized, scratch_folder
-from blockweir.sources.stored import DELETED, KeyedTable
+from blockweir.sources.stored import KeyedTable
+from blockweir.streaming.ingest import LogIntake, OpenHeaders
 from blockweir.streaming.runtime import LiveView, fold_batch, writer
-from blockweir.streaming.views import signal_increments, sum_by_deployment
+from blockweir.streaming.views import signal_increments
+
+
+def follow_logs_to_queue(
+    logs: DataFrame, open_headers: OpenHeaders, sealed: Dataset, folder: str, interval: str | None = None
+) -> LiveView:
+    """Start from sealed history, and keep the queue current from arriving raw logs.
+
+    The curation and allocation logs go to event tables and a quarantine under ``folder``, each once. The
+    queue then takes the events that are new to it from those tables, around the blocks of the batch.
+    """
+    store = EventStore(sealed.spark, folder, sealed.catalog.only(QUEUE_TABLES))
+    queue = QueueStore(sealed.spark, folder, store.catalog)
+    queue.start(sealed.curation, sealed.allocations)
+    if store.quarantine.version():
+        # A stop may have fallen between releasing a quarantined log and counting it.
+        queue.add(store.events(), [ALL_BLOCKS])
+    intake = LogIntake(store, open_headers)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        ranges = intake.add(batch)
+        queue.add(store.events(QUEUE_TABLES, *ranges), ranges)
+
+    return LiveView(writer(logs, folder, interval).foreachBatch(apply).start(), queue.read)
 
 
 def follow_port_queue(
@@ -26,13 +56,12 @@ def follow_port_queue(
     key = ["deployment_id"]
     figures = KeyedTable(spark, f"{folder}/deployments", sums.schema, key)
     result = KeyedTable(spark, f"{folder}/result", sums.select(*key, *queue_figures()).schema, key)
-    is_queued = (F.col("net_signal") > 0) & (F.col("open_allocations") == 0)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_folder(spark, "queue") as scratch:
             touched = materialized(sum_by_deployment(batch), f"{scratch}/increments")
             fold_batch(figures, touched, batch_id, sum_by_deployment)
-            result.upsert(figures.read(among=touched).select(*key, *queue_figures(), (~is_queued).alias(DELETED)))
+            result.upsert(queue_changes(figures.read(among=touched)))
 
     return LiveView(writer(increments, folder, interval).foreachBatch(apply).start(), result.read)
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.functions.amounts import total
 from blockweir.operators.combine import union_all
 from blockweir.plans.allocations import allocation_facts, allocation_summaries, fold_allocation_facts
 from blockweir.plans.balances import holder_balances
-from blockweir.plans.curation import is_mint, signal_change, tokens_paid
+from blockweir.plans.curation import is_mint, signal_amounts, sum_by_deployment
 from blockweir.plans.escrow import escrow_ledger
 from blockweir.streaming.runtime import LiveView, keep_aggregate, writer
 
@@ -45,14 +44,5 @@ def signal_increments(curation: DataFrame) -> DataFrame:
     A curator counts 1 the first time it is seen on a deployment. That keeps one small state entry per
     pair, spread over the cluster, instead of one ever-growing set for a popular deployment.
     """
-    amounts = curation.select(
-        "deployment_id", signal_change().alias("net_signal"), tokens_paid().alias("grt_signalled")
-    )
     newcomers = curation.where(is_mint()).select("deployment_id", "curator").dropDuplicates()
-    return union_all([amounts, newcomers.select("deployment_id", F.lit(1).alias("curators"))])
-
-
-def sum_by_deployment(increments: DataFrame) -> DataFrame:
-    """Sum every other column per ``deployment_id``."""
-    figures = [total(name).alias(name) for name in increments.columns if name != "deployment_id"]
-    return increments.groupBy("deployment_id").agg(*figures)
+    return union_all([signal_amounts(curation), newcomers.select("deployment_id", F.lit(1).alias("curators"))])
