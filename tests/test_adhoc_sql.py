@@ -6,10 +6,13 @@ from blockweir.adhoc.query import run_sql
 from blockweir.adhoc.views import BUILT_IN_VIEWS
 from blockweir.errors import BrokenViewError, RefusedRequestError
 from blockweir.ingest.live import LiveDataset
+from blockweir.reports.index import event_table_scan, index_status
 from blockweir.reports.sql import sql_for
+from blockweir.sources import scratch
 from blockweir.sources.dataset import Dataset
-from tests.support.compare import assert_matches_sql
-from tests.support.sessions import sample_folder
+from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.sessions import sample_folder, session_with
+from tests.support.unruly import fill_unruly
 
 
 @pytest.fixture
@@ -45,6 +48,40 @@ def test_view_files_load_in_order_of_name_and_build_on_each_other(data, views):
     assert run_sql(data, "SELECT * FROM large ORDER BY n DESC; -- all", views).collect() == [(100, ";--"), (20, ";--")]
 
 
+def test_no_view_outlives_its_call_or_touches_those_of_the_caller(spark, data, views, tmp_path):
+    (views / "10-base.sql").write_text("CREATE VIEW base AS TABLE escrow__deposit")
+    other_views = tmp_path / "other"
+    other_views.mkdir()
+    (other_views / "10-needs-base.sql").write_text("CREATE VIEW counted AS SELECT count(*) AS n FROM base")
+    session = session_with(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"})
+    session.range(7).createTempView("base")
+    data = Dataset(session, data.folder)
+
+    result = run_sql(data, "SELECT count(*) AS n, current_timezone() AS n FROM base", views)
+    with pytest.raises(BrokenViewError, match="10-needs-base.sql"):
+        run_sql(data, "TABLE counted", other_views)
+    assert result.collect() == [(3, "Asia/Tokyo")] and result.sparkSession is session
+    assert session.table("base").count() == 7 and not session.catalog.tableExists("escrow__deposit")
+
+
+def test_every_listed_table_can_be_scanned_and_queried(spark, data):
+    counts = dict(rows_of(index_status(spark, data), "table_name", "n_rows"))
+    query = " UNION ALL ".join(f"SELECT '{name}', count(entity_id) FROM {name}" for name in counts)
+    assert len(counts) == 25 and dict(run_sql(data, query).collect()) == counts
+    assert all(event_table_scan(spark, data, name).columns[0] == "entity_id" for name in counts)
+    assert event_table_scan(spark, data, "epochs__epoch_run").dtypes[-2:] == [("epoch", "string"), ("caller", "string")]
+
+
+def test_naming_a_view_writes_nothing(data, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", None)
+    assert all(run_sql(data, f"TABLE {name}").columns for name in BUILT_IN_VIEWS)
+
+
+def test_the_lazy_epoch_totals_bear_epochs_that_go_backwards(chain):
+    data = fill_unruly(chain, seed=1).dataset()
+    assert_matches_sql(run_sql(data, "TABLE epoch_totals"), data.folder, sql_for("epoch_totals"))
+
+
 def test_live_sql_sees_the_tip_and_the_events_that_are_never_sealed(spark, data):
     query = "WITH d AS (TABLE escrow__deposit) SELECT epoch, (SELECT count(*) FROM d) FROM epochs__epoch_run"
     assert run_sql(LiveDataset(spark, data.folder), query).collect() == [("9", 4)]

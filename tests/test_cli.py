@@ -59,6 +59,28 @@ def test_lookups_and_refusals(run, data, tmp_path):
     assert "curation_events" in run("report", "port_queue", "--data", tmp_path / "nowhere", status=2)
 
 
+def test_tables_outside_history_are_marked_and_searched(run, chain):
+    chain.logged("EpochRun", 7, epoch=1234)
+    data = chain.dataset().folder
+    assert "epoch string big_int\ncaller string\n" in run("tables", "--data", data, "epochs__epoch_run")
+    assert "force_closed string text_bool" in run("tables", "--data", data, "subgraph_service__allocation_closed")
+    assert '{"epoch":"1234"' in run("entity", "--data", data, "--live", "--id", "000000000007-000000")
+
+
+def test_an_upgrade_backfills_only_its_new_table(run, chain, tmp_path):
+    for block in (4, 5):
+        chain.logged("Transfer", block, tokens=7000 + block)
+    chain.tables["contract_manifest"] = [chain.contract("token") | {"event_names": ["Approval"]}]
+    chain.tables["abi_events"] = [row for row in chain.tables["abi_events"] if row["event_name"] == "Approval"]
+    folders = "--data", chain.dataset().folder, "--store", tmp_path / "store"
+    run("backfill", *folders)
+    changes = run("upgrade", *folders, "token", write_project(tmp_path, 'events = ["Transfer"]'), "--at-block", 5)
+    assert "removed token__approval\nadded token__transfer" in changes
+    shown = run("show", tmp_path / "store/events/token__transfer")
+    assert "|7005" in shown and "|7004" not in shown
+    assert len(list((tmp_path / "store/events/token__approval/_versions").glob("*.json"))) == 1
+
+
 def test_the_life_of_a_store(run, data, tmp_path):
     store = tmp_path / "store"
     folders = "--data", data, "--store", store

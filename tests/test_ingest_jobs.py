@@ -1,6 +1,7 @@
 """The batch jobs: what they store, and that repeating or interrupting them does no harm."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from blockweir.errors import ConfigurationError
 from blockweir.ingest.allocation_store import AllocationStore
@@ -9,7 +10,7 @@ from blockweir.ingest.history_store import HistoryStore
 from blockweir.ingest.live import LiveDataset
 from blockweir.ingest.reorg import UnfinalisedTip, with_remined_block
 from blockweir.ingest.windowed_backfill import WindowedBackfill
-from blockweir.reports.index import index_status
+from blockweir.reports.index import index_status, recent_rows
 from blockweir.reports.queue import port_queue_from_logs
 from blockweir.sources.blocks import BlockRange
 from blockweir.sources.schemas import CURATION, ESCROW, FEES, TRANSFERS
@@ -86,15 +87,33 @@ def test_a_windowed_backfill_skips_finished_windows_and_redoes_half_written_ones
     first_files = store.events(blocks=BlockRange(0, 9)).inputFiles()
     with stopped_at(stop):
         backfill.run(windows_per_step=1)
-    assert backfill.pending() == [10, 30, 40]
+    assert rows_of(backfill.pending()) == [(10,), (30,), (40,)]
 
     backfill.run(windows_per_step=2)
     assert rows_of(backfill.summary()) == [(0, 2, 2, 0, 0), (10, 3, 2, 1, 0), (30, 2, 2, 0, 0), (40, 1, 0, 0, 1)]
     assert sorted(store.events(blocks=BlockRange(0, 9)).inputFiles()) == sorted(first_files)
-    assert backfill.pending() == []
+    assert rows_of(backfill.pending()) == []
 
     chain.logged("Transfer", 31)
-    assert WindowedBackfill(store, chain.dataset().logs, data.headers, window_blocks=10).pending() == [30]
+    assert rows_of(WindowedBackfill(store, chain.dataset().logs, data.headers, window_blocks=10).pending()) == [(30,)]
+
+
+def test_over_a_million_windows_are_planned_without_fetching_them(spark, chain, folder, monkeypatch):
+    chain.logged("Transfer", 0)
+    data = chain.dataset()
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(1_100_000 * 320 - 1), F.lit(320).cast("long")))
+    logs = data.logs.withColumn("block_number", blocks)
+    backfill = WindowedBackfill(small_store(data, folder), logs, data.headers, window_blocks=320)
+    collect = type(data.logs).collect
+
+    def collect_a_few(rows):
+        fetched = collect(rows)
+        assert len(fetched) <= 1
+        return fetched
+
+    monkeypatch.setattr(type(data.logs), "collect", collect_a_few)
+    backfill.run(max_windows=40_000)
+    assert backfill.pending().agg(F.count("*"), F.min("window_start")).first() == (1_060_000, 40_000 * 320)
 
 
 def test_extending_the_allowlist_touches_no_other_table_and_is_remembered(chain, folder):
@@ -248,6 +267,34 @@ def test_merging_overlapping_and_late_tips_counts_each_fee_once(spark, chain, fo
         ]
 
 
+def test_a_merge_decodes_only_where_something_has_arrived(spark, chain, folder):
+    chain.sealed("AllocationCreated", 1)
+    merged = chain.logged("QueryFeesCollected", 5, tokens_collected=1)
+    chain.logged("QueryFeesCollected", 400_000_000, tokens_collected=2, header=False)
+    data = chain.dataset()
+    store = AllocationStore(spark, folder)
+    store.build(data.allocations, data.rewards, data.fees)
+    for _ in range(2):
+        store.merge(data.feed)
+    chain.header(400_000_000)
+    store.merge(chain.dataset().feed)
+
+    notes = open_table(spark, f"{folder}/allocation_journal").notes()
+    assert notes["step"] == 2 and all(first > merged["block_number"] for first, _ in notes["ranges"])
+    assert rows_of(store.read(), "query_fees_collected") == [(3,)]
+
+
+def test_recent_rows_look_past_any_number_of_unusable_logs(spark, chain):
+    chain.sealed("Deposit", 1)
+    chain.logged("Deposit", 2)
+    for block in range(3, 60):
+        chain.logged("Deposit", block, header=False)
+    assert rows_of(recent_rows(spark, chain.dataset(), "escrow__deposit", limit=2), "recency", "block_number") == [
+        (1, 2),
+        (2, 1),
+    ]
+
+
 def test_the_live_queue_takes_a_threshold_and_quarantines_its_own_rejects(spark, chain, folder):
     for deployment in (1, 2, 3):
         chain.sealed("Signalled", 1, deployment_id=deployment, signal=deployment * 10 * UNIT)

@@ -4,14 +4,16 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
-from blockweir.models.demand import genuine_demand_score
+from blockweir.models.demand import agreement_with_reviews, genuine_demand_score
 from blockweir.models.pickup import backtest_pickup_model, score_queue, train_pickup_model
 from blockweir.models.reward_rate import reward_rate_model
 from blockweir.models.segments import BEHAVIOUR, curator_segments
 from blockweir.plans.queue import port_queue
+from blockweir.reports.queue import demand_score_agreement
 from blockweir.reports.sql import sql_for
 from blockweir.sources.blocks import BlockRange, block_span
 from blockweir.sources.dataset import Dataset
+from blockweir.sources.inputs import literal_table
 from tests.support.chain import UNIT, address, word
 from tests.support.compare import rows_of, run_duckdb
 from tests.support.sessions import sample_folder, session_with
@@ -134,3 +136,20 @@ def test_every_queue_entry_gets_a_demand_score(chain):
     allocations = data.allocations.where("block_number < 30000")
     scores = genuine_demand_score(data.curation, allocations, data.transfers).where("score BETWEEN 0 AND 1")
     assert rows_of(scores, "deployment_id") == rows_of(port_queue(data.curation, allocations), "deployment_id") != []
+
+
+def test_agreement_uses_the_latest_verdict_and_counts_ties_half(spark):
+    scores = literal_table(spark, zip("abcde", [0.9, 0.4, 0.4, 0.1, 0.7]), "deployment_id string, score double")
+    verdicts = zip("abbcdd", ["independent", "script", "independent", "script", "script", None])
+    reviews = literal_table(
+        spark,
+        [(number, *verdict, 0) for number, verdict in enumerate(verdicts)],
+        "review_id long, deployment_id string, verdict string, reviewed_at long",
+    )
+    agreement = rows_of(agreement_with_reviews(scores, reviews))
+    assert agreement == [("independent", 2, 0.65, 0.5), ("script", 2, 0.25, 0.875)]
+
+
+def test_the_demand_score_agrees_with_reviews_that_it_never_saw(spark):
+    separation = dict(rows_of(demand_score_agreement(spark, str(sample_folder("sf0.1"))), "verdict", "separation"))
+    assert min(separation["one_owner"], separation["script"]) >= 0.7

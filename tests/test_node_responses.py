@@ -3,13 +3,12 @@
 import json
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from blockweir.cli import main
+from blockweir.ingest.response_import import ResponseImport
 from blockweir.sources.dataset import Dataset
-from blockweir.sources.node_responses import read_header_responses, read_log_responses
 from tests.support.compare import rows_of
+from tests.support.failures import stopped_at
 
 
 def write_responses(path, results) -> str:
@@ -37,16 +36,44 @@ def test_responses_import_as_logs_and_headers(spark, chain, tmp_path):
     deliveries = [("raw_logs", [logs[:1], []]), ("raw_logs", [logs[1:]]), ("block_headers", blocks)]
     for number, (table, results) in enumerate(deliveries):
         path = write_responses(tmp_path / f"{number}.jsonl", results)
-        assert main(["import-responses", table, path, "--data", folder], spark) == 0
+        for _ in range(2):
+            assert main(["import-responses", table, path, "--data", folder], spark) == 0
 
     imported, original = Dataset(spark, folder), chain.dataset()
     assert rows_of(imported.logs.drop("fetched_at")) == rows_of(original.logs.drop("fetched_at"))
     assert rows_of(imported.headers) == rows_of(original.headers)
 
 
-@pytest.mark.parametrize("read", [read_log_responses, read_header_responses])
-@pytest.mark.parametrize("line", ['{"error": {"code": -32005}}', '{"result": null}', '{"result": '])
-def test_a_failed_or_cut_response_is_not_skipped(spark, tmp_path, read, line):
-    (tmp_path / "responses.jsonl").write_text(line)
-    with pytest.raises((PySparkException, Py4JJavaError), match="responses.jsonl"):
-        read(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize(("table", "incomplete"), [("raw_logs", "[{}]"), ("block_headers", '{"number": "12"}')])
+def test_failed_and_cut_responses_are_quarantined_and_fail_the_command(spark, tmp_path, table, incomplete):
+    lines = {
+        "error_response": '{"error": {"code": -32005}}',
+        "incomplete": f'{{"result": {incomplete}}}',
+        "no_result": '{"result": null}',
+        "unreadable": '{"result": ',
+    }
+    (tmp_path / "inbox").mkdir()
+    for reason, line in lines.items():
+        (tmp_path / "inbox" / reason).write_text(line)
+    assert main(["import-responses", table, f"{tmp_path}/inbox", "--data", f"{tmp_path}/data"], spark) == 1
+    failures = rows_of(ResponseImport(spark, f"{tmp_path}/data", table).quarantine(), "file", "reason")
+    assert [(file.rpartition("/")[2], reason) for file, reason in failures] == list(zip(lines, lines))
+
+
+def test_a_stopped_import_loses_and_repeats_nothing(spark, chain, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "data")
+    inbox.mkdir()
+    for block in (1, 2, 3):
+        write_responses(inbox / f"range [{block}].jsonl", [[as_node_log(chain.logged("Transfer", block))] * 2, []])
+    (inbox / "unfinished.jsonl").write_text('{"result": [')
+    job = ResponseImport(spark, folder)
+    for after_publishing in (False, True):
+        with stopped_at("imports/raw_logs/files", after_publishing):
+            job.run(str(inbox), files_per_batch=2)
+    job.run(str(inbox), files_per_batch=1)
+    assert rows_of(job.quarantine(), "reason") == [("unreadable",)]
+
+    write_responses(inbox / "unfinished.jsonl", [[as_node_log(chain.logged("Transfer", 4))]])
+    job.run(str(inbox))
+    assert [block for (block,) in rows_of(Dataset(spark, folder).logs, "block_number")] == [1, 1, 2, 2, 3, 3, 4]
+    assert (rows_of(job.files(), "rows"), job.quarantine().count()) == ([(1,), (2,), (2,), (2,)], 0)

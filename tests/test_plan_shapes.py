@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from blockweir.ingest.decoding import decoded_events
+from blockweir.ingest.live import LiveDataset
 from blockweir.reports import all_reports
 from tests.support.chain import address
 from tests.support.compare import assert_same_rows
@@ -11,10 +13,14 @@ from tests.support.sessions import NO_BROADCAST, physical_plan, sample_folder, s
 
 
 @pytest.fixture(scope="module")
-def plan_of(spark):
+def sample(spark):
     session = session_with(spark, NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "2000"})
-    folder = str(sample_folder("sf0.001"))
-    return lambda name, **arguments: physical_plan(all_reports()[name](session, folder, **arguments))
+    return LiveDataset(session, str(sample_folder("sf0.001")))
+
+
+@pytest.fixture(scope="module")
+def plan_of(sample):
+    return lambda name, **arguments: physical_plan(all_reports()[name](sample.spark, sample.folder, **arguments))
 
 
 @pytest.mark.parametrize(
@@ -81,6 +87,31 @@ def test_validating_logs_stays_small_enough_for_the_jvm_to_compile(spark, capsys
     assert max(map(int, method_sizes)) < 8000
 
 
+def test_raw_logs_are_shuffled_and_sorted_once_and_decoded_without_reflection(sample):
+    plan = physical_plan(decoded_events(sample.feed))
+    assert re.findall(r"- Exchange hashpartitioning\((\w+)#\w+, \d+\)", plan) == ["block_number"] * 2
+    assert plan.count("- Exchange ") == plan.count("- Sort ") == 2
+    assert not re.search("java_method|reflect", plan)
+
+
+def test_a_filter_on_a_live_table_reaches_the_raw_logs(sample):
+    plan = physical_plan(sample.event_table("escrow__deposit").where("block_number = 999999999"))
+    assert "EqualTo(block_number,999999999)" in next(line for line in plan.splitlines() if "raw_logs" in line)
+
+
+def test_allocations_are_not_reshuffled_between_joins_on_their_id(plan_of):
+    keys = re.findall(r"- Exchange hashpartitioning\((\w+)#", plan_of("allocation_states"))
+    assert keys.count("allocation_id") == len(["creations", "closes", "activity"])
+
+
+def test_the_payload_of_recent_rows_is_read_only_from_their_blocks(spark, chain):
+    for block in range(100, 130):
+        chain.logged("Deposit", block)
+    session = session_with(spark, {"spark.sql.maxMetadataStringLength": "2000"})
+    plan = physical_plan(all_reports()["recent_rows"](session, chain.dataset().folder, limit=2))
+    assert "GreaterThanOrEqual(block_number,126)" in next(line for line in plan.splitlines() if "raw_logs" in line)
+
+
 def test_the_queue_reads_only_the_columns_that_it_needs(plan_of):
     read = re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (\S+)", plan_of("port_queue"))))
     assert set(read) == {"event_name", "deployment_id", "allocation_id", "curator", "tokens", "signal"}

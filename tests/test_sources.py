@@ -16,7 +16,7 @@ from blockweir.sources.dataset import Dataset
 from blockweir.sources.inputs import literal_table
 from blockweir.sources.project import catalog_changes, load_project
 from blockweir.sources.schemas import HISTORY_TABLES, snake_case
-from blockweir.sources.scratch import scratch_folder, scratch_path, shared_folder
+from blockweir.sources.scratch import scratch_folder, scratch_path, scratch_scope, shared_folder
 from blockweir.sources.signatures import topic_of
 from tests.support.chain import address
 from tests.support.compare import rows_of
@@ -135,6 +135,13 @@ def test_scratch_data_goes_to_the_configured_folder_and_only_its_own_is_removed(
     assert not Path(folder).exists()
 
 
+def test_a_scope_removes_what_was_written_inside_it(spark):
+    with scratch_scope(spark):
+        inside = Path(scratch_path(spark, "inside").removeprefix("file:"))
+        inside.mkdir()
+    assert not inside.exists() and inside.parent not in Path(scratch_path(spark, "after").removeprefix("file:")).parents
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

@@ -1,5 +1,7 @@
 """Stored tables: replacing, updating, and being stopped halfway."""
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -88,7 +90,7 @@ def test_another_schema_or_layout_is_refused(spark, table, rows):
 
 
 def test_a_keyed_table_updates_deletes_and_compacts_itself(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_KEYED_PARTS", 4)
+    monkeypatch.setattr(stored, "PARTS_PER_MERGE", 4)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["block_number"])
     assert table.read().collect() == []
     table.upsert(rows([1, 2, 3], "a"))
@@ -99,3 +101,30 @@ def test_a_keyed_table_updates_deletes_and_compacts_itself(spark, rows, tmp_path
     table.upsert(rows([1], "d").withColumn("is_deleted", F.lit(True)))
     assert rows_of(table.read()) == [(2, "b"), (3, "c"), (4, "b")]
     assert len(table.unused_folders()) == 4
+
+
+def test_a_one_key_batch_reads_one_bucket_and_never_rewrites_the_table(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "PARTS_PER_MERGE", 3)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["block_number"], key_buckets=8)
+    table.replace(rows(range(20_000), "a"))
+    base_files = set(table.read().inputFiles())
+    table.upsert(rows([7], "gone").withColumn("is_deleted", F.lit(True)))
+    for note in "bcdef":
+        table.upsert(rows([5], note))
+
+    found = table.read(among=rows([5], "?"))
+    assert found.collect() == [(5, "f")]
+    assert re.search(r"PartitionFilters: \[[^\]]*key_bucket#\w+ = \d", physical_plan(found))
+    assert base_files < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 8 + 4
+    assert open_table(spark, table.path).read().count() == 19_999
+
+
+def test_parts_stay_few_over_many_appends(table, rows, monkeypatch):
+    monkeypatch.setattr(stored, "PARTS_PER_MERGE", 3)
+    table.create()
+    table.append(rows([0, 1], "x"), BlockRange(0, 1))
+    table.clear(BlockRange(0, 0))
+    for block in range(2, 20):
+        table.append(rows([block], "a"), BlockRange(block, block))
+        assert len({file.split("/")[-3] for file in table.read().inputFiles()}) <= 4
+    assert notes_by_block(table) == "x" + "a" * 18

@@ -6,13 +6,14 @@ from random import Random
 import pytest
 
 from blockweir.ingest.event_store import EventStore
-from blockweir.ingest.event_tables import event_listing
 from blockweir.reports.sql import sql_for
+from blockweir.sources.event_tables import event_listing
 from blockweir.sources.inputs import follow_input
+from blockweir.sources.stored import open_table
 from blockweir.streaming.disputes import follow_dispute_outcomes
 from blockweir.streaming.epochs import follow_epoch_totals
 from blockweir.streaming.ingest import follow_fetch_lag, follow_logs
-from blockweir.streaming.queue import follow_port_queue
+from blockweir.streaming.queue import follow_logs_to_queue, follow_port_queue
 from blockweir.streaming.views import (
     follow_allocation_states,
     follow_deployment_signal,
@@ -85,7 +86,13 @@ def test_a_live_view_equals_the_batch_view_of_what_has_arrived(spark, chain, tmp
     inbox.deliver(0.3)
     assert_matches_sql(run(), chain.dataset().folder, sql_for(name))
     inbox.deliver(0.6)
-    if follow is not follow_escrow_ledger:
+    if follow is follow_escrow_ledger:
+        # The file sink publishes for itself, so a stop is staged by taking back its last log entries.
+        for logs in (["checkpoint/commits", "result/_spark_metadata"], ["checkpoint/commits"]):
+            run()
+            for entry in (entry for log in logs for entry in (tmp_path / "job" / log).glob("*1*")):
+                entry.unlink()
+    else:
         for after_publishing in (False, True):
             with stopped_at("job/result", after_publishing):
                 run()
@@ -145,6 +152,31 @@ def test_ingest_stores_each_log_once_despite_a_backfill_a_stop_and_a_full_replay
     assert_matches_sql(store.quarantine.read().drop("address", "topics", "data"), folder, sql_for("log_rejects"))
 
 
+def test_raw_logs_reach_the_stored_queue_despite_shuffling_stops_and_a_replay(spark, chain, tmp_path):
+    fill_unruly(chain, seed=2)
+    for deployment in (60, 61, 62):
+        chain.logged("Signalled", 300_000, deployment_id=deployment, signal=UNIT)
+        chain.logged("AllocationCreated", 301_000, allocation_id=deployment, deployment_id=deployment)
+    for allocation in (60, 61):
+        chain.logged("AllocationClosed", 302_000, allocation_id=allocation)
+    inbox = Inbox(spark, chain, tmp_path / "inbox", ["raw_logs"])
+    data = chain.dataset()
+
+    def run():
+        return follow_logs_to_queue(*inbox.streams(), lambda: data.headers, data, str(tmp_path / "job")).caught_up()
+
+    inbox.deliver(0.5)
+    assert_matches_sql(run(), chain.dataset().folder, sql_for("port_queue_from_logs"))
+    inbox.deliver(1)
+    for table, after_publishing in (("curation__burned", True), ("job/deployments", True), ("job/curators", False)):
+        with stopped_at(table, after_publishing):
+            run()
+    inbox.send("raw_logs", chain.tables["raw_logs"])
+    run()
+    stored = open_table(spark, str(tmp_path / "job/result")).read()
+    assert_matches_sql(stored, chain.dataset().folder, sql_for("port_queue_from_logs"))
+
+
 def test_a_log_that_outruns_its_header_is_stored_with_a_later_batch(spark, chain, tmp_path):
     inbox = Inbox(spark, chain, tmp_path / "inbox", ["raw_logs"])
     store = EventStore(spark, str(tmp_path / "store"), chain.dataset().catalog.only(["token__transfer"]))
