@@ -6,6 +6,7 @@ is kept, together with those of its siblings that look like more of the same.
 """
 
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _LONG_PARAGRAPH_CHARS = 80
 _CONTENT_BONUS = 25
+_POST_WEIGHT = 0.1
+_SIGNATURE_CHARS = 60
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 10
 _PROSE_LINK_DENSITY = 0.25
@@ -27,6 +30,7 @@ _MENU_LINK_DENSITY = 0.5
 # Elements that are a paragraph or a part of the text's flow, and so never its container.
 _FLOW = HEADINGS | frozenset("address blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
 _LANDMARKS = frozenset("article h1 main".split())
+_POST_TAGS = frozenset("article div li".split())
 _LINK_HOLDERS = frozenset("div dl ol section table ul".split())
 _CONTENT_NAME = re.compile(r"(?<![a-z])(article|body|content|entry|main|post|story)(?![a-z])")
 _COMMENTS_NAME = re.compile(r"comment|disqus|repl(y|ies)|respond")
@@ -57,8 +61,8 @@ def main_text(html: str) -> str:
         return ""
     best = tree.best_container()
     kept = _with_descendants(elements, {best, *tree.siblings_like(best)})
-    menus = {at for at in kept if elements[at].parent in kept and tree.is_menu(at)}
-    return "\n".join(block.text for block in _outside(elements, blocks, menus) if block.owner in kept)
+    clutter = {at for at in kept if elements[at].parent in kept and tree.is_clutter(at)}
+    return "\n".join(block.text for block in _outside(elements, blocks, clutter) if block.owner in kept)
 
 
 class _ScoredTree:
@@ -67,26 +71,29 @@ class _ScoredTree:
         self.chars = _totals(elements, [(block.owner, len(block.text)) for block in blocks])
         link_chars = _totals(elements, [(block.owner, block.link_chars) for block in blocks])
         self.link_density = [links / max(chars, 1) for links, chars in zip(link_chars, self.chars)]
+        self.posts = _with_descendants(elements, _signed_posts(elements, blocks))
 
         containers = [0] * len(elements)
         for at, element in enumerate(elements):
             containers[at] = containers[element.parent] if element.tag in _FLOW else at
         points = [0.0] * len(elements)
         for block in blocks:
-            at, earned = containers[block.owner], _points(block)
+            at, earned = containers[block.owner], _points(block) * (_POST_WEIGHT if block.owner in self.posts else 1)
             for share in _SHARES:
                 points[at] += share * earned
                 if at == 0:
                     break
                 at = containers[elements[at].parent]
-        self.scores = [
-            (own + _CONTENT_BONUS * (own > 0 and _is_named_content(element))) * (1 - density)
-            for own, element, density in zip(points, elements, self.link_density)
-        ]
+        holds_paragraphs = {containers[block.owner] for block in blocks}
+        for at, element in enumerate(elements):
+            is_declared = element.tag == "article" or at in holds_paragraphs and _is_named_content(element)
+            points[at] += _CONTENT_BONUS * (is_declared and points[at] > 0 and at not in self.posts)
+        self.scores = [own * (1 - density) for own, density in zip(points, self.link_density)]
+        self.top = self.scores.index(max(self.scores))
 
     def best_container(self) -> int:
-        """The highest score, widened to the article or table that it is a part of, and to bare wrappers."""
-        best = at = self.scores.index(max(self.scores))
+        """The highest score, widened to the article that it is a part of, or else to bare wrappers."""
+        best = at = self.top
         while at > 0 and self.elements[best].tag != "article":
             at = self.elements[at].parent
             if self.elements[at].tag == "article" or self.chars[at] == self.chars[best]:
@@ -94,24 +101,57 @@ class _ScoredTree:
         return best
 
     def siblings_like(self, best: int) -> list[int]:
-        """The siblings that score well, are built like the best, or are its headings and loose prose."""
+        """The siblings that are built like the best, score well, or are its headings and loose prose.
+
+        An ``article`` element says for itself where it ends, so only its title and its twins may join it.
+        """
         model = self.elements[best]
-        least_score = max(_SIBLING_POINTS, _SIBLING_SHARE * self.scores[best])
+        least_score = max(_SIBLING_POINTS, _SIBLING_SHARE * self.scores[self.top])
+        parents = {element.parent for element in self.elements}
 
         def belongs(at: int, sibling: Element) -> bool:
-            if self.link_density[at] >= _PROSE_LINK_DENSITY:
-                return False
-            if sibling.tag in HEADINGS:
-                return at < best or model.tag != "article"
-            if sibling.tag in _FLOW or sibling.tag == "table":
-                return self.chars[at] >= _LONG_PARAGRAPH_CHARS or model.parent > 0 and model.tag != "article"
             is_twin = (sibling.tag, sibling.classes) == (model.tag, model.classes)
-            return self.scores[at] >= least_score or is_twin and bool(model.classes or model.tag == "section")
-
-        return [at for at, each in enumerate(self.elements) if each.parent == model.parent and belongs(at, each)]
-
-    def is_menu(self, at: int) -> bool:
-        return self.elements[at].tag in _LINK_HOLDERS and self.link_density[at] > _MENU_LINK_DENSITY
+            if not self.chars[at] or self.link_density[at] >= _PROSE_LINK_DENSITY or self.is_clutter(at):
+                return False
+            if is_twin and (model.classes or model.tag == "section"):
+                return True
+            if model.tag == "article" or sibling.tag in HEADINGS:
+                return sibling.tag in HEADINGS and (at < best or model.tag != "article")
+            if sibling.tag in _FLOW or sibling.tag == "table" or is_twin and parents.isdisjoint([at, best]):
+                return model.parent > 0 or self.chars[at] >= _LONG_PARAGRAPH_CHARS
+            return self.scores[at] >= least_score
+
+        kept = [at for at, each in enumerate(self.elements) if each.parent == model.parent and belongs(at, each)]
+        # A last heading heads something that was left out.
+        while kept and kept[-1] > best and self.elements[kept[-1]].tag in HEADINGS:
+            kept.pop()
+        return kept
+
+    def is_clutter(self, at: int) -> bool:
+        """Whether an element is a list of links, or a reader's post on a page that has more to it than posts."""
+        is_menu = self.elements[at].tag in _LINK_HOLDERS and self.link_density[at] > _MENU_LINK_DENSITY
+        return is_menu or at in self.posts and self.top not in self.posts
+
+
+def _signed_posts(elements: list[Element], blocks: list[Block]) -> set[int]:
+    """Reader comments by their build: like siblings that each open with a short line which is not prose."""
+    openings: dict[int, Block] = {}
+    for block in blocks:
+        at = block.owner
+        while at > 0 and at not in openings:
+            openings[at], at = block, elements[at].parent
+    block_counts = _totals(elements, [(block.owner, 1) for block in blocks])
+
+    def is_signed(at: int) -> bool:
+        owner, text, link_chars = openings[at]
+        is_prose = not link_chars and (elements[owner].tag in _FLOW or text.endswith((".", "!", "?")))
+        return block_counts[at] > 1 and len(text) <= _SIGNATURE_CHARS and not is_prose
+
+    like_siblings = defaultdict(list)
+    for at in openings:
+        if elements[at].tag in _POST_TAGS:
+            like_siblings[elements[at].parent, elements[at].tag, elements[at].classes].append(at)
+    return {at for group in like_siblings.values() if len(group) > 1 and all(map(is_signed, group)) for at in group}
 
 
 def _points(block: Block) -> float:

@@ -55,7 +55,7 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A run of text between two block boundaries, with its white space reduced to single spaces."""
+    """A run of text between block boundaries or line breaks, with its white space reduced to single spaces."""
 
     owner: int
     text: str
@@ -90,11 +90,10 @@ class _PageParser(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
-        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            self._line_break()
+        if tag == "br" and not self._stack[-1].is_muted:
+            self.end_block()
         elif tag in _BLOCKS:
             self.end_block()
             while (last := self.elements[self._stack[-1].owner].tag) == "p" or last in _CLOSED_BY.get(tag, ()):
@@ -118,7 +117,6 @@ class _PageParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].is_muted:
             self._parts.append(data)
-            self._after_break = self._after_break and data.isspace()
             if self._stack[-1].is_link:
                 self._link_chars += len(data.strip())
 
@@ -132,14 +130,6 @@ class _PageParser(HTMLParser):
                 self.blocks.append(Block(self._stack[-1].owner, text, min(self._link_chars, len(text))))
             self._parts, self._link_chars = [], 0
 
-    def _line_break(self) -> None:
-        """One break is white space. Two in a row are how some pages write a new paragraph."""
-        if not self._stack[-1].is_muted:
-            if self._after_break:
-                self.end_block()
-            self._parts.append(" ")
-            self._after_break = True
-
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         _, owner, is_muted, is_link = self._stack[-1]
         is_muted = is_muted or tag in _NEVER_CONTENT or _is_hidden(attributes)

@@ -16,6 +16,7 @@ from tests.support.sessions import sample_folder
 ONE, TWO, OTHER = (prose(seed, 60, words_per_line=10).replace("\n", ", ") for seed in range(3))
 LINKS = "".join(f'<li><a href="/{number}">Section number {number}, and more</a>' for number in range(12))
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
+POST = f'<div class="c"><div><a href="/u">ada</a> 3 May</div><div class="content"><p>{OTHER}</p></div></div>'
 MARKUP = ["<a href>", *"</a> <p> </p> <div> </div> <li> <td> <nav> <br> <![x <!-- < & text,".split()]
 
 LAYOUTS = {
@@ -25,6 +26,10 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>All rights reserved.</table>",
     "long comments": f'<main><div>{BODY}</div><div id="comments">{f"<article><p>{OTHER}</article>" * 9}</div></main>',
     "headed comments": f"<div>{BODY}</div><section><h3>3 Comments</h3>{f'<p>{OTHER}</p>' * 3}</section>",
+    "signed comments": f'<div class="a">{BODY}</div><h3>Stimmen</h3><div class="b">{POST * 9}</div>',
+    "inner comments": f"<article>{BODY}<div>{POST * 2}</div></article>",
+    "bare blocks": f"<div><h1>Title</h1><div>{ONE}</div><div>Short.</div><div>{TWO}</div></div><p>© Us</p>",
+    "loose notice": f"<p>{OTHER}</p><article>{BODY}</article><div><p>{OTHER}</p><p>{OTHER}</p></div>",
     "sections": f"<article><header><h1>Title</h1></header><section><p>{ONE}</section><div>Short.</div>{TWO}</article>",
     "siblings": f'<div><h1>Title</h1><div class="a"><p>{ONE}</div><div class="a">Short.</div><p>{TWO}</div>',
     "inner furniture": f'<article><h1>Title</h1><p>{ONE}<span class="ad">Buy</span><div class="promo">{OTHER}</div>'
@@ -41,7 +46,7 @@ def test_the_article_is_found_in_every_layout(layout):
 
 def test_references_white_space_and_inline_markup():
     page = '<title>No</title><script>"</p><p>no"</script><p> A&amp;B\n\t&lt;p&gt; <b>bo</b>ld<br>&#233; <!-- no --><p>x'
-    assert main_text(page) == "A&B <p> bold é\nx"
+    assert main_text(page) == "A&B <p> bold\né\nx"
 
 
 @given(st.lists(st.sampled_from(MARKUP)))
