@@ -18,7 +18,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 _NUMERIC_STRETCH = re.compile(r"[0-9][0-9 ()./-]{6,}")
 _DOT = r"(?:\.| dot | ?[\[(]dot[\])] ?)"
-_MAILBOX = re.compile(rf"(?<![\w.%+-])[\w.%+-]++(?: ?@ ?| at | ?[\[(]at[\])] ?)[\w-]++(?:{_DOT}[\w-]++){{1,5}}")
+_MAILBOX = re.compile(rf"(?<![\w.%+-])[\w.%+-]++(?: ?@ ?| at | ?[\[(]at[\])] ?)[\w-]++(?:{_DOT}[\w-]++){{1,5}}+(?!@)")
 _MAILBOX_SIGNS = ("@", "[at]", "(at)", " dot ", "[dot]", "(dot)")
 _HEX_ADDRESS = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
 _IBAN = re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b")

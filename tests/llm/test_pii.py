@@ -59,6 +59,7 @@ def test_base_spans_equal_the_plain_patterns(text):
         ('api_key = "9f8a7c6b5d4e3f2a1b0c9d8e7f6a5b4c" # made up', ["9f8a7c6b5d4e3f2a1b0c9d8e7f6a5b4c"]),
         ("cards 4111111111111111 5555555555554444 both", ["4111111111111111", "5555555555554444"]),
         ("Fixed in commit 9f8a7c6b5d4e3f2a1b0c9d8e7f6a5b4c3d2e1f0a, published 2021-03-12.", []),
+        ("Reach us at ada.b@example.org today.", ["ada.b@example.org"]),
         ("Order 7301948265019382 left at 12:30:45.", []),
         ("From 1914-1918 it grew to 8 336 817, or by 3.14159265 percent. Note: nothing else.", []),
     ],
