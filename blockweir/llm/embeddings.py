@@ -1,6 +1,8 @@
 """Near-duplicate embeddings: an inverted multi-index brings near vectors together, and exact cosines link them."""
 
+from collections.abc import Iterable, Iterator
 from functools import partial
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from blockweir.errors import ConfigurationError
 from blockweir.llm.frames import bounded_sample
 from blockweir.llm.groups import Forest, with_group_minimum
 from blockweir.llm.multi_index import MultiIndex, fit_multi_index
-from blockweir.llm.workers import column_function
+from blockweir.llm.workers import column_function, map_batches
 from blockweir.operators.joins import lookup
 from blockweir.sources.scratch import materialized, scratch_folder
 
@@ -20,6 +22,7 @@ MIN_COSINE = 0.98
 TARGET_RECALL = 0.999
 SAMPLE_ROWS = 32_768
 TILE_ROWS = 1024
+RECALL_QUERIES = 4096
 
 
 def embedding_groups(
@@ -48,12 +51,9 @@ def embedding_groups(
     if not (0 < min_cosine < 1 and 0 < target_recall <= 1):
         raise ConfigurationError("min_cosine must be above 0 and below 1, and target_recall above 0 and at most 1")
     spark = vectors.sparkSession
-    label = F.col(label_column) if label_column else F.lit(0)
-    rows = vectors.select(F.col(id_column).alias("id"), label.alias("label"), F.col(vector_column).alias("vector"))
-    rows = rows.withColumn("node", _digest("label", "vector"))
-    is_finite = F.forall("vector", lambda part: F.abs(part) < float("inf"))
+    rows = _keyed(vectors, id_column, vector_column, label_column)
     distinct = (
-        rows.where(F.col("label").isNotNull() & is_finite & F.exists("vector", lambda part: part != 0))
+        rows.where(_is_usable())
         .groupBy("node", "label")
         .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("component_id"))
     )
@@ -80,6 +80,53 @@ def embedding_groups(
     )
 
 
+def link_recall(
+    vectors: DataFrame,
+    groups: DataFrame,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    label_column: str | None = "label",
+    min_cosine: float = MIN_COSINE,
+    query_rows: int = RECALL_QUERIES,
+) -> float | None:
+    """The mean share of a vector's true links that ``groups`` found, by an exact search. Ids must be unique.
+
+    At most ``query_rows`` vectors are each compared with all rows, in one pass. None if none of them has a link.
+    """
+    rows = _keyed(vectors, id_column, vector_column, label_column).where(_is_usable())
+    rows = rows.select("id", F.xxhash64("label", F.size("vector")).alias("kind"), "vector")
+    found = groups.select(F.col(id_column).alias("id"), "n_links")
+    queries = found.join(F.broadcast(bounded_sample(rows, query_rows, "id")), "id").toArrow().combine_chunks()
+    if not len(queries):
+        return None
+    search = partial(_exact_matches, queries=queries, min_cosine=min_cosine)
+    matches = map_batches(rows, search, "query long, rows long")
+    true_links = matches.groupBy("query").agg((F.sum("rows") - 1).alias("links")).where("links > 0").collect()
+    return fmean(queries["n_links"][query].as_py() / links for query, links in true_links) if true_links else None
+
+
+def _exact_matches(batches: Iterable[pa.RecordBatch], queries: pa.Table, min_cosine: float) -> Iterator[pa.RecordBatch]:
+    """For each query, how many rows of the partition it links with, itself included."""
+    width = pc.max(pc.list_value_length(queries["vector"])).as_py()
+    units, kinds = _unit_rows(queries["vector"].chunk(0), width), queries["kind"].to_numpy()[:, None]
+    counts = np.zeros(len(queries), np.int64)
+    for block in (batch.slice(start, TILE_ROWS) for batch in batches for start in range(0, len(batch), TILE_ROWS)):
+        is_near = units @ _unit_rows(block["vector"], width).T >= min_cosine
+        counts += (is_near & (kinds == block["kind"].to_numpy())).sum(axis=1)
+    yield pa.record_batch({"query": counts.nonzero()[0], "rows": counts[counts > 0]})
+
+
+def _keyed(vectors: DataFrame, id_column: str, vector_column: str, label_column: str | None) -> DataFrame:
+    label = F.col(label_column) if label_column else F.lit(0)
+    rows = vectors.select(F.col(id_column).alias("id"), label.alias("label"), F.col(vector_column).alias("vector"))
+    return rows.withColumn("node", _digest("label", "vector"))
+
+
+def _is_usable() -> Column:
+    is_finite = F.forall("vector", lambda part: F.abs(part) < float("inf"))
+    return F.col("label").isNotNull() & is_finite & F.exists("vector", lambda part: part != 0)
+
+
 def _digest(*names: str) -> Column:
     """128 bits that stand for the values, so that joins need not carry whole vectors."""
     return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), *names)), 16, "0") for seed in (0, 1))))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from blockweir.errors import ConfigurationError
-from blockweir.llm.embeddings import embedding_groups
+from blockweir.llm.embeddings import embedding_groups, link_recall
 from blockweir.llm.multi_index import fit_multi_index, multi_sequence
 from tests.llm.corpus import smallest_reachable, table, with_extras
 from tests.support.compare import rows_of
@@ -50,6 +50,14 @@ def test_links_and_groups_against_all_pairs(spark):
     assert (components == [lowest[number] for number in ids]).mean() >= 0.995
 
 
+def test_recall_is_measured_against_an_exact_search(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [9.0, 0.1], 0), (3, [1.0, 0.0], 0), (4, [1.0, 0.0], 1), (5, [0.0, 1.0], 0)]
+    vectors = table(spark, rows, VECTORS)
+    one_link_of_three = table(spark, [(1, 1), (2, 0), (3, 1), (4, 0), (5, 0)], "vec_id long, n_links long")
+    assert link_recall(vectors, one_link_of_three) == pytest.approx(1 / 3)
+    assert link_recall(vectors.where("vec_id > 3"), one_link_of_three) is None
+
+
 def test_odd_rows(spark):
     same, nan, inf = [1.0, 2.0, 3.0], float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0, 0.0], [1.0, None, 3.0], [nan, 2.0, 3.0], [inf, 2.0, 3.0]] * 2
