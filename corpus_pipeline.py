@@ -6,6 +6,9 @@ it kept, and the corpus folder. All but the last return the columns that they we
 included. Every stage turns an empty table into an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from blockweir.llm.quality import drop_low_quality, learn_quality_rules
 from blockweir.llm.queries import END_OF_DOCUMENT_ID, read_table
 from blockweir.llm.repeats import remove_repeats
 from blockweir.llm.simhash import drop_near_duplicates
+from blockweir.session import build_session
 from blockweir.sources.scratch import materialized, scratch_folder
 
 
@@ -74,3 +78,16 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the training sequences of a corpus folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args(argv)
+    packing.assemble(run(build_session(), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
