@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from blockweir.functions.events import LOG_KEY
 from blockweir.ingest.decoding import decoded_values, well_formed_logs
 from blockweir.operators.joins import lookup, with_key_in
-from blockweir.sources.blocks import NO_BLOCKS, block_span
+from blockweir.sources.blocks import NO_BLOCKS, block_clusters, block_span
 from blockweir.sources.catalog import Catalog
 from blockweir.sources.schemas import LONG, TEXT, struct
 from blockweir.sources.scratch import materialized
@@ -49,10 +49,9 @@ class UnfinalisedTip:
             .join(winners, "block_number")
             .where(F.col("block_hash") != F.col("canonical_hash"))
         )
-        blocks = block_span(orphans)
-        if blocks != NO_BLOCKS:
-            survivors = self.table.read(blocks).join(orphans, list(LOG_KEY), "left_anti")
-            self.table.replace(survivors, blocks)
+        for blocks in block_clusters(orphans, self.table.bucket_blocks):
+            if blocks != NO_BLOCKS:
+                self.table.replace(self.table.read(blocks).join(orphans, list(LOG_KEY), "left_anti"), blocks)
         return orphans
 
 

@@ -7,11 +7,23 @@ from pyspark.sql import functions as F
 
 from blockweir.functions.events import POSITION
 from blockweir.session import shuffle_partitions
+from blockweir.sources.scratch import materialized
+
+# Up to this many top rows are numbered by one task, and more in ranges of the order.
+MAX_ONE_TASK_ROWS = 100_000
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows by ``order``, numbered from 1 in the column ``rank``."""
-    return rows.orderBy(*order).limit(limit).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    if limit <= MAX_ONE_TASK_ROWS:
+        return rows.orderBy(*order).limit(limit).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    ranged = materialized(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    starts = ranged.groupBy("_range").count().select("_range", rows_before.alias(rank)).where(F.col(rank) < limit)
+    number = F.col(rank) + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    # There is at most one start per shuffle partition.
+    numbered = ranged.join(F.broadcast(starts), "_range").withColumn(rank, number).drop("_range")
+    return numbered.where(F.col(rank) <= limit).withColumn(rank, F.col(rank).cast("int")).orderBy(rank)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, rank: str) -> DataFrame:

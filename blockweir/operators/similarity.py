@@ -100,7 +100,7 @@ def _candidates(items: DataFrame, bound: Fraction) -> DataFrame:
 def _verified(candidates: DataFrame, items: DataFrame, bound: Fraction) -> DataFrame:
     """The candidates that reach the bound, with the sizes of their intersection and union."""
     return (
-        candidates.join(items.select(F.col("set").alias("small"), "item"), "small")
+        tiled_join(candidates, items.select(F.col("set").alias("small"), "item"), "small")
         .join(items.select(F.col("set").alias("large"), "item"), ["large", "item"])
         .groupBy("small", "large", "both_sizes")
         .agg(F.count("*").alias("shared"))

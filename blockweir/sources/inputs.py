@@ -21,6 +21,7 @@ _verified: set[tuple[str, int, bool]] = set()
 
 # No column of an event can hold this value, as a number or as text.
 _ABSENT = -(2**31)
+_ROW_SELECTORS = ("block_number", "event_name")
 
 
 def read_input(spark: SparkSession, folder: str, name: str, check_every_file: bool = False) -> DataFrame:
@@ -63,15 +64,23 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
 
 
 def _guarded_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Give an absent column a default that no event has, which tells it from a column of nulls."""
+    """Give an absent column a default that no event has, which tells it from a column of nulls.
+
+    Most columns are checked as they are used, so that unused ones are never read. Those that select rows are
+    checked by a filter instead, so that conditions on them still reach the files.
+    """
     defaults = {field.name: f"CAST({_ABSENT} AS {field.dataType.simpleString()})" for field in schema}
     marked = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": defaults[f.name]}) for f in schema]
-    absent = " ".join(f"WHEN {name} = {default} THEN '{name}'" for name, default in defaults.items())
-    complaint = f"_metadata.file_path || ' has drifted: it lacks ' || CASE {absent} END"
     rows = spark.read.schema(StructType(marked)).parquet(path)
-    guarded = rows.where(f"assert_true(CASE {absent} END IS NULL, {complaint}) IS NULL")
-    # Replacing the metadata keeps the default out of whatever is written from these rows.
-    return guarded.select(*(guarded[name].alias(name, metadata={"checked": True}) for name in defaults))
+    columns = []
+    for name, default in defaults.items():
+        complaint = f"raise_error(_metadata.file_path || ' has drifted: it lacks {name}')"
+        if name in _ROW_SELECTORS:
+            rows = rows.where(f"if({name} = {default}, {complaint}, true)")
+        value = name if name in _ROW_SELECTORS else f"if({name} = {default}, {complaint}, {name})"
+        # Replacing the metadata keeps the default out of whatever is written from these rows.
+        columns.append(F.expr(value).alias(name, metadata={"checked": True}))
+    return rows.select(*columns)
 
 
 def _stored_schema(spark: SparkSession, path: str, merged: bool) -> StructType | None:

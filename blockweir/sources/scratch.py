@@ -28,6 +28,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder."""
+    return f"{shared_folder(spark)}/blockweir-{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path for data that has to outlive the call, such as the source of a returned DataFrame."""
     return f"{_working_folder(spark)}/{label}-{uuid4().hex}"
@@ -65,4 +70,4 @@ def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def _working_folder(spark: SparkSession) -> str:
-    return _scopes[-1] if _scopes else f"{shared_folder(spark)}/blockweir-{spark.sparkContext.applicationId}"
+    return _scopes[-1] if _scopes else application_folder(spark)

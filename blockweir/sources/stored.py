@@ -207,8 +207,8 @@ class KeyedTable(StoredTable):
         parts = self._current().parts
         rows = self._changes_in(parts)
         if among is not None and parts:
-            buckets = among.agg(F.collect_set(self._bucket())).first()[0]
-            rows = rows.where(F.col(KEY_BUCKET).isin(buckets)).join(among.select(self.keys), self.keys, "left_semi")
+            rows = rows.where(F.col(KEY_BUCKET).isin(among.agg(F.collect_set(self._bucket())).first()[0]))
+            rows = rows.join(among.select(self.keys).distinct(), self.keys, "left_semi")
         return self._newest(rows, parts).where(~F.col(DELETED)).drop(DELETED)
 
     def upsert(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:

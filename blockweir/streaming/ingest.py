@@ -1,6 +1,7 @@
 """Following the raw logs: storing their events, and watching the health of the fetcher."""
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ class LogIntake:
     def add(self, logs: DataFrame) -> list[BlockRange]:
         """Store a batch, and return ranges that hold every event which this added."""
         headers = self._open_headers()
-        files = set(headers.inputFiles())
+        files = set(map(unquote, headers.inputFiles()))
         released = []
         if not self._known_files:
             released = self._store.retry_quarantine(headers) if self._store.quarantine.version() else []

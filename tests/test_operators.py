@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from blockweir.errors import ConfigurationError, SchemaDriftError
-from blockweir.operators import joins, running
+from blockweir.operators import joins, ranking, running
 from blockweir.operators.combine import row_diff
 from blockweir.operators.graphs import connected_components, earliest_arrivals
 from blockweir.operators.joins import lookup, range_join, tiled_join, with_key_not_in
@@ -196,3 +196,9 @@ def test_similar_sets_equal_comparing_every_pair(spark, threshold):
 def test_a_similarity_threshold_of_zero_is_refused(spark):
     with pytest.raises(ConfigurationError):
         similar_sets(spark.range(1), "id", "id", 0)
+
+
+def test_many_top_rows_are_numbered_across_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_ONE_TASK_ROWS", 10)
+    rows = session_with(spark, UNMERGED_PARTITIONS).range(1000)
+    assert ranking.top_rows(rows, [F.desc("id")], 300, "rank").collect() == [(1000 - n, n) for n in range(1, 301)]

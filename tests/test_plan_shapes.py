@@ -112,6 +112,11 @@ def test_the_payload_of_recent_rows_is_read_only_from_their_blocks(spark, chain)
     assert "GreaterThanOrEqual(block_number,126)" in next(line for line in plan.splitlines() if "raw_logs" in line)
 
 
+def test_checking_for_drift_reads_no_unused_column(sample):
+    plan = physical_plan(all_reports()["event_table_scan"](sample.spark, sample.folder).select("tokens"))
+    assert "ReadSchema: struct<block_number:bigint,event_name:string,tokens:string>" in plan
+
+
 def test_the_queue_reads_only_the_columns_that_it_needs(plan_of):
     read = re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (\S+)", plan_of("port_queue"))))
     assert set(read) == {"event_name", "deployment_id", "allocation_id", "curator", "tokens", "signal"}
