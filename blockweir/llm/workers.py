@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 
 import blockweir
 from blockweir.sources.files import Folder
-from blockweir.sources.scratch import scratch_path
+from blockweir.sources.scratch import application_folder
 
 BATCH_BYTES = 4 << 20
 
@@ -48,9 +48,10 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
     if spark.sparkContext not in _supplied:
-        folder = Folder(spark, scratch_path(spark, "library"))
-        folder.publish_bytes(_ARCHIVE_NAME, _zipped_library())
-        spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE_NAME}")
+        folder = Folder(spark, application_folder(spark))
+        if not folder.has(_ARCHIVE_NAME):
+            folder.publish_bytes(_ARCHIVE_NAME, _zipped_library())
+        spark.sparkContext.addPyFile(f"{folder.uri}/{_ARCHIVE_NAME}")
         _supplied.add(spark.sparkContext)
 
 
