@@ -32,7 +32,7 @@ class AllocationStore:
         self._spark = spark
         self._path = f"{folder}/allocation_states"
         self._journal = Journal(spark, f"{folder}/allocation_journal")
-        self._windows = KeyedTable(spark, f"{folder}/allocation_windows", _WINDOWS, ["block_number"], key_buckets=1)
+        self._windows = KeyedTable(spark, f"{folder}/allocation_windows", _WINDOWS, ["block_number"])
 
     def is_built(self) -> bool:
         """Whether there is a state to merge into."""

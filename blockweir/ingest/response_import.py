@@ -30,7 +30,7 @@ class ResponseImport:
         self._table = table
         self._target = Folder(spark, f"{folder}/{table}.parquet")
         self._records = f"{folder}/imports/{table}"
-        self._files = KeyedTable(spark, f"{self._records}/files", _FILES, ["file"], key_buckets=1)
+        self._files = KeyedTable(spark, f"{self._records}/files", _FILES, ["file"])
 
     def run(self, responses: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Import the files at or under ``responses`` that are new.

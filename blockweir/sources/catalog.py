@@ -9,6 +9,7 @@ from dataclasses import asdict, astuple, dataclass, replace
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from blockweir.errors import ConfigurationError, RefusedRequestError
+from blockweir.session import concurrently
 from blockweir.sources.blocks import LAST_POSSIBLE_BLOCK
 from blockweir.sources.inputs import literal_table, read_input
 from blockweir.sources.schemas import ENVELOPE, SCHEMAS, event_table_name, snake_case
@@ -128,16 +129,19 @@ class Catalog:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Catalog":
         """From the tables ``contract_manifest`` and ``abi_events`` in ``folder``."""
+
+        def rows_of(name: str) -> list[Row]:
+            return configuration_rows(read_input(spark, folder, name))
+
+        manifest, interfaces = concurrently(spark, rows_of, ["contract_manifest", "abi_events"])
         declared: dict[str, list[Event]] = {}
-        for row in configuration_rows(read_input(spark, folder, "abi_events")):
+        for row in interfaces:
             parameters = tuple(Parameter(p.param_name or "", p.abi_type, bool(p.is_indexed)) for p in row.inputs)
             event = Event(row.contract_alias, row.event_name, row.topic0.lower(), parameters)
             declared.setdefault(row.contract_alias, []).append(event)
         contracts = [
             Contract(alias, address.lower(), start_block, tuple(declared.get(alias, ())), tuple(allowlist))
-            for alias, address, start_block, allowlist in configuration_rows(
-                read_input(spark, folder, "contract_manifest")
-            )
+            for alias, address, start_block, allowlist in manifest
         ]
         return cls(tuple(contracts))
 

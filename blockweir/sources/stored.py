@@ -30,8 +30,12 @@ from blockweir.sources.schemas import LONG, TEXT, struct
 # About a month of blocks per partition folder.
 BUCKET_BLOCKS = 128 * FETCH_WINDOW_BLOCKS
 
+KEY_BUCKETS = 4096
 PARTS_PER_MERGE = 16
 
+# Up to this size, reading a keyed table whole is quicker than finding out which buckets are needed.
+SMALL_TABLE_BYTES = 8 << 20
+
 BUCKET = "block_bucket"
 KEY_BUCKET = "key_bucket"
 DELETED = "is_deleted"
@@ -193,21 +197,21 @@ class BlockTable(StoredTable):
 class KeyedTable(StoredTable):
     """One row per key. An update writes only the changed rows, and the newest part wins on reading.
 
-    Parts are partitioned by a hash of the key, into one bucket per core of the cluster that first wrote the table.
+    Rows are clustered by a bucket of their key's hash, so Parquet's own statistics skip the other buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], key_buckets: int = 0):
-        written = _newest_record(Folder(spark, f"{path}/_versions")) or {"layout": {}}
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+        super().__init__(spark, path, schema, keys=list(keys))
         self.keys = list(keys)
-        self.key_buckets = key_buckets or written["layout"].get("key_buckets", spark.sparkContext.defaultParallelism)
-        super().__init__(spark, path, schema, keys=self.keys, key_buckets=self.key_buckets)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now, optionally only those whose key is in ``among``, from their buckets alone."""
+        """The rows as they are now, optionally only those whose key is in ``among``."""
         parts = self._current().parts
         rows = self._changes_in(parts)
-        if among is not None and parts:
-            rows = rows.where(F.col(KEY_BUCKET).isin(among.agg(F.collect_set(self._bucket())).first()[0]))
+        if among is not None:
+            if sum(part.size for part in parts) > SMALL_TABLE_BYTES:
+                buckets = among.agg(F.array_join(F.collect_set(self._bucket().cast(TEXT)), ", ")).first()[0]
+                rows = rows.where(f"{KEY_BUCKET} IN ({buckets or 'NULL'}) OR {KEY_BUCKET} IS NULL")
             rows = rows.join(among.select(self.keys).distinct(), self.keys, "left_semi")
         return self._newest(rows, parts).where(~F.col(DELETED)).drop(DELETED)
 
@@ -232,7 +236,7 @@ class KeyedTable(StoredTable):
 
     def _bucket(self) -> Column:
         keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
-        return F.pmod(F.xxhash64(*keys), self.key_buckets)
+        return F.pmod(F.xxhash64(*keys), KEY_BUCKETS)
 
     def _changes_in(self, parts: Sequence[_Part]) -> DataFrame:
         return self._scan(parts, **{DELETED: BooleanType(), KEY_BUCKET: LONG})
@@ -248,7 +252,7 @@ class KeyedTable(StoredTable):
         part = self._new_part(base)
         marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         bucketed = marked.withColumn(KEY_BUCKET, self._bucket()).hint("rebalance", KEY_BUCKET)
-        bucketed.write.parquet(self._folder(part), partitionBy=KEY_BUCKET)
+        bucketed.sortWithinPartitions(KEY_BUCKET).write.parquet(self._folder(part))
         return self._sized(part)
 
 

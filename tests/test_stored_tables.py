@@ -1,7 +1,5 @@
 """Stored tables: replacing, updating, and being stopped halfway."""
 
-import re
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from blockweir.sources.inputs import literal_table
 from blockweir.sources.schemas import LONG, TEXT, struct
 from blockweir.sources.stored import BlockTable, KeyedTable, open_table
 from tests.support.compare import rows_of
-from tests.support.sessions import physical_plan
+from tests.support.sessions import physical_plan, session_with
 
 SCHEMA = struct(block_number=LONG, note=TEXT)
 
@@ -105,18 +103,21 @@ def test_a_keyed_table_updates_deletes_and_compacts_itself(spark, rows, tmp_path
 
 def test_a_one_key_batch_reads_one_bucket_and_never_rewrites_the_table(spark, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "PARTS_PER_MERGE", 3)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["block_number"], key_buckets=8)
-    table.replace(rows(range(20_000), "a"))
+    monkeypatch.setattr(stored, "SMALL_TABLE_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["block_number"])
+    table.replace(spark.range(1_000_000).selectExpr("id AS block_number", "'a' AS note"))
     base_files = set(table.read().inputFiles())
     table.upsert(rows([7], "gone").withColumn("is_deleted", F.lit(True)))
     for note in "bcdef":
         table.upsert(rows([5], note))
+    assert base_files < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= len(base_files) + 3
+    assert table.read().count() == 999_999
 
-    found = table.read(among=rows([5], "?"))
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    found = open_table(session, table.path).read(among=rows([5], "?"))
     assert found.collect() == [(5, "f")]
-    assert re.search(r"PartitionFilters: \[[^\]]*key_bucket#\w+ = \d", physical_plan(found))
-    assert base_files < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 8 + 4
-    assert open_table(spark, table.path).read().count() == 19_999
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 50_000 * len(base_files) < 1_000_000
 
 
 def test_parts_stay_few_over_many_appends(table, rows, monkeypatch):
