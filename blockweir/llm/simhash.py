@@ -59,11 +59,12 @@ def drop_near_duplicates(
 
     Of rows that repeat an id and a text, one stays.
     """
-    key = spare_name("_key", docs)
     groups = _groups(docs, id_column, text_column, shingle_words, max_distance)
-    kept = groups.where("kept").select(F.col("key").alias(key))
-    keyed = docs.withColumn(key, document_key(id_column, text_column))
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    # On plain columns, unlike on a struct, dropping the repeats reuses the shuffle of the join.
+    parts = {spare_name(f"_{part}", docs): part for part in groups.schema["key"].dataType.names}
+    kept = groups.where("kept").select("key.*").toDF(*parts)
+    keyed = docs.withColumns({name: document_key(id_column, text_column)[part] for name, part in parts.items()})
+    return keyed.join(kept, list(parts), "left_semi").dropDuplicates(list(parts)).drop(*parts)
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
