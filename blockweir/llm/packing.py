@@ -23,6 +23,8 @@ SEQUENCE_TOKENS = 2048
 # The plan is broadcast up to this many rows, and joined by a shuffle beyond.
 MAX_BROADCAST_SLOTS = 500_000
 
+_LOTS_PER_PARTITION = 16
+
 
 class Slots(NamedTuple):
     """Room for ``pieces`` pieces of one length: ``per_sequence`` from ``offset`` on, in consecutive sequences."""
@@ -131,11 +133,11 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
 def _ranked_within_length(pieces: DataFrame, order: str) -> DataFrame:
     """Replace the hash in ``order`` by a rank from 0 among the pieces of the same length.
 
-    Full pieces alone can be a third of all, so each length is dealt into as many lots as there are shuffle
-    partitions. A lot is numbered on its own, starting after the lots before it.
+    Full pieces alone can be a third of all, so each length is dealt into several lots for every shuffle
+    partition. A lot is numbered on its own, starting after the lots before it.
     """
     lot, before = spare_name("_lot", pieces), spare_name("_before", pieces)
-    number = F.pmod(order, F.lit(shuffle_partitions(pieces.sparkSession))).alias("number")
+    number = F.pmod(order, F.lit(_LOTS_PER_PARTITION * shuffle_partitions(pieces.sparkSession))).alias("number")
     dealt = pieces.withColumn(lot, F.struct("length", number))
     through = F.sum("count").over(Window.partitionBy(F.col(lot)["length"]).orderBy(F.col(lot)["number"]))
     starts = dealt.groupBy(lot).count().select(lot, (through - F.col("count")).alias(before))
