@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blockweir.llm.pii.features import IMPERSONAL_CUES, PERSONAL_CUES
 from blockweir.llm.pii.patterns import iban_remainder, passes_luhn
 from blockweir.llm.workers import column_function
+from blockweir.sources.scratch import materialized
 
 EXAMPLE_ROWS = 6_000
 
@@ -98,7 +99,7 @@ def made_up_examples(spark: SparkSession, rows: int = EXAMPLE_ROWS, seed: int =
         return pa.array([_example(Random(f"{seed}/{number}")) for number in numbers.to_pylist()], _EXAMPLE)
 
     make = column_function(spark, examples, _EXAMPLE)
-    return spark.range(rows).select(make("id").alias("example")).select("example.*")
+    return materialized(spark.range(rows).select(make("id").alias("example")).select("example.*"))
 
 
 def _example(random: Random) -> tuple[str, list[tuple[int, int]]]:

@@ -17,7 +17,7 @@ import blockweir
 from blockweir.sources.files import Folder
 from blockweir.sources.scratch import application_folder
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE_NAME = "blockweir-workers.zip"
