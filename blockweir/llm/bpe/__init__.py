@@ -1,6 +1,6 @@
 """Byte-level byte-pair encoding and decoding with a given vocabulary."""
 
-from blockweir.llm.bpe.codec import decode, encode
+from blockweir.llm.bpe.codec import decode, decoded, encode
 from blockweir.llm.bpe.vocabulary import Vocabulary
 
-__all__ = ["Vocabulary", "decode", "encode"]
+__all__ = ["Vocabulary", "decode", "decoded", "encode"]

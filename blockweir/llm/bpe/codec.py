@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.llm.bpe.merging import Merger
@@ -35,9 +35,13 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids", tex
     A null or empty array gives empty text. Null and unknown ids are skipped, and bytes that are not UTF-8
     become replacement characters. Rows and other columns are treated as in :func:`encode`.
     """
-    decoder = docs.sparkSession.sparkContext.broadcast(Decoder(vocabulary))
-    to_text = column_function(docs.sparkSession, lambda ids: decoder.value(ids), "string")
-    return docs.withColumn(text_column, to_text(F.coalesce(ids_column, F.array())))
+    return docs.withColumn(text_column, decoded(docs.sparkSession, F.col(ids_column), vocabulary))
+
+
+def decoded(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
+    """:func:`decode` as a column, which shares a Python worker with others of the same projection."""
+    decoder = spark.sparkContext.broadcast(Decoder(vocabulary))
+    return column_function(spark, lambda id_lists: decoder.value(id_lists), "string")(F.coalesce(ids, F.array()))
 
 
 class Encoder:

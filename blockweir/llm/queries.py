@@ -70,12 +70,11 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and the SHA-256 of its ids and of the text decoded from them."""
     vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary).select("doc_id", "ids")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode(read_table(spark, folder, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         column_function(spark, _sha256_of_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2(bpe.decoded(spark, F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
 
 
