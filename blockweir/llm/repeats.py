@@ -101,21 +101,22 @@ def _hash_units(batches: Iterable[pa.RecordBatch], unit: str, passage_words: int
     for batch in batches:
         batch = batch.take(pc.sort_indices(batch["key"], [("id", "ascending"), ("text_hash", "ascending")]))
         keys = batch["key"].to_pylist()
-        earliest: dict[bytes, tuple[int, int, int]] = {}
+        earlier: set[bytes] = set()
         digests, places, outranked = [], [], []
         for row, text in enumerate(batch["text"].to_pylist()):
             if row and keys[row] == keys[row - 1]:
                 continue
             words, ranges = _units(text, unit, passage_words)
+            own_stops: dict[bytes, int] = {}
             for first, stop in ranges:
                 digest = xxh3_128_digest(b" ".join(words[first:stop]))
-                place = (row, first, stop)
-                winner = earliest.setdefault(digest, place)
+                earliest_stop = own_stops.setdefault(digest, stop)
                 # In periodic text a stretch can overlap its own first occurrence, which has to stay whole.
-                if winner is place or winner[0] != row or winner[2] <= first:
+                if not first < earliest_stop < stop:
                     digests.append(digest)
-                    places += place
-                    outranked.append(winner is not place)
+                    places += row, first, stop
+                    outranked.append(earliest_stop < stop or digest in earlier)
+            earlier.update(own_stops)
         high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
         rows, firsts, stops = np.array(places, np.int32).reshape(-1, 3).T
         columns = [*batch["key"].take(rows).flatten(), high, low, firsts, stops, np.array(outranked, bool)]
