@@ -12,7 +12,8 @@ GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 _PLAIN_MAGIC = b"WARC/1."
 _GZIP_MAGIC = b"\x1f\x8b\x08"
-_HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:(?:[\w.-]+:|[ \t])[^\r\n]*\r\n)*+)")
+# Bounding the lines keeps a payload of endless header lines from being read again for each of them.
+_HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:(?:[\w.-]+:|[ \t])[^\r\n]*\r\n){0,500}+)")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 _READ_AHEAD_BYTES = 1 << 20
 _STEP_BYTES = 1 << 13

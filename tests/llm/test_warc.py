@@ -60,7 +60,8 @@ def test_records_quoted_inside_payloads_are_rejected(spark, tmp_path, split_byte
     for suffix, wrap in ((".warc", bytes), (".warc.gz", stored_member)):
         # Made-up traps: whole chains of records, and one that ends exactly where its container does.
         quoted = b"".join(wrap(record("quoted", b"x" * size)) for size in range(0, 400, 40))
-        blocks = [b"", quoted, b"WARC/1.1\r\n", record("quoted", b"y" * 900)[:-4], b"z" * 2500, quoted, b"end"]
+        blocks = [b"", quoted, b"WARC/1.1\r\n", record("quoted", b"y" * 900)[:-4], b"z" * 2500, quoted]
+        blocks += [b"field: WARC/1.0\r\n" * 600, b"end"]
         own = [(f"{suffix}/{place}", block) for place, block in enumerate(blocks)]
         (tmp_path / f"crawl{suffix}").write_bytes(b"".join(wrap(record(*each)) for each in own))
         expected += own
