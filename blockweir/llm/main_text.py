@@ -128,7 +128,7 @@ class _ScoredTree:
         return kept
 
     def is_clutter(self, at: int) -> bool:
-        """Whether an element is a list of links, or a reader's post on a page that has more to it than posts."""
+        """Whether an element is a list of links, or a reader's post, unless the best text itself lies in one."""
         is_menu = self.elements[at].tag in _LINK_HOLDERS and self.link_density[at] > _MENU_LINK_DENSITY
         return is_menu or at in self.posts and self.top not in self.posts
 

@@ -3,9 +3,10 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from blockweir.llm.markup import tokens
+
 # Groups of HTML elements, by how they are laid out and closed.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
@@ -63,8 +64,11 @@ class Block(NamedTuple):
 
 
 class _Open(NamedTuple):
+    """An open element. Text inside a muted one is dropped, and markup inside a sealed one affects nothing outside."""
+
     tag: str
     owner: int
+    is_sealed: bool
     is_muted: bool
     is_link: bool
 
@@ -74,75 +78,80 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
 
     Text that is never content, such as scripts, navigation and hidden elements, is left out here.
     """
-    parser = _PageParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    return parser.elements, parser.blocks
+    builder = _TreeBuilder()
+    for token in tokens(html):
+        if isinstance(token, str):
+            builder.add_text(token)
+        elif token.attributes is None:
+            builder.close(token.name)
+        else:
+            builder.open(*token)
+    builder.end_block()
+    return builder.elements, builder.blocks
 
 
-class _PageParser(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.elements = [Element("body", -1)]
         self.blocks: list[Block] = []
-        self._stack = [_Open("", 0, is_muted=False, is_link=False)]
+        self._stack = [_Open("", 0, is_sealed=False, is_muted=False, is_link=False)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br" and not self._stack[-1].is_muted:
-            self.end_block()
-        elif tag in _BLOCKS:
-            self.end_block()
-            while (last := self.elements[self._stack[-1].owner].tag) == "p" or last in _CLOSED_BY.get(tag, ()):
-                self.handle_endtag(last)
-        elif tag == "a":
-            self.handle_endtag("a")
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
+        if not self._stack[-1].is_sealed:
+            self._close_implied(tag)
         if tag not in _VOID and tag not in ("html", "head", "body"):
-            self._push(tag, {name: value or "" for name, value in attrs})
+            self._push(tag, attributes)
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
+    def close(self, tag: str) -> None:
+        if tag in _BLOCKS and not self._stack[-1].is_sealed:
             self.end_block()
         while self._open_tags[tag]:
-            if self._stack[-1].tag in _BLOCKS:
+            if self._stack[-1].tag in _BLOCKS and not self._stack[-1].is_sealed:
                 self.end_block()
             closed = self._stack.pop().tag
             self._open_tags[closed] -= 1
             if closed == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self._stack[-1].is_muted:
             self._parts.append(data)
             if self._stack[-1].is_link:
                 self._link_chars += len(data.strip())
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, as browsers do. The base class gives up on keywords it does not know."""
-        return self.parse_bogus_comment(i, report)
-
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 self.blocks.append(Block(self._stack[-1].owner, text, min(self._link_chars, len(text))))
             self._parts, self._link_chars = [], 0
 
+    def _close_implied(self, tag: str) -> None:
+        if tag == "br":
+            self.end_block()
+        elif tag in _BLOCKS:
+            self.end_block()
+            while (last := self.elements[self._stack[-1].owner].tag) == "p" or last in _CLOSED_BY.get(tag, ()):
+                self.close(last)
+        elif tag == "a":
+            self.close("a")
+
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        _, owner, is_muted, is_link = self._stack[-1]
-        is_muted = is_muted or tag in _NEVER_CONTENT or _is_hidden(attributes)
+        _, owner, is_sealed, is_muted, is_link = self._stack[-1]
+        is_sealed = is_sealed or tag in _NEVER_CONTENT
+        is_muted = is_muted or is_sealed or _is_hidden(attributes)
         classes, names = attributes.get("class", ""), ""
         if not is_muted and (classes or "id" in attributes):
             names = _STATE_NAME.sub("", _CAMEL_HUMP.sub("-", f"{classes} {attributes.get('id', '')}").lower())
         is_furniture = tag in ("form", "header") or bool(names and _FURNITURE_NAME.search(names))
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and not is_sealed:
             self.elements.append(Element(tag, owner, classes, names, is_furniture))
             owner = len(self.elements) - 1
         else:
             is_muted = is_muted or is_furniture and not (self._open_tags["pre"] or self._open_tags["code"])
-        self._stack.append(_Open(tag, owner, is_muted, is_link or tag == "a" and "href" in attributes))
+        self._stack.append(_Open(tag, owner, is_sealed, is_muted, is_link or tag == "a" and "href" in attributes))
         self._open_tags[tag] += 1
 
 

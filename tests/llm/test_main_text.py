@@ -47,6 +47,7 @@ def test_the_article_is_found_in_every_layout(layout):
 def test_references_white_space_and_inline_markup():
     page = '<title>No</title><script>"</p><p>no"</script><p> A&amp;B\n\t&lt;p&gt; <b>bo</b>ld<br>&#233; <!-- no --><p>x'
     assert main_text(page) == "A&B <p> bold\né\nx"
+    assert main_text("<p>one <noscript><div><p>no</p></div></noscript>line</p>") == "one line"
 
 
 @given(st.lists(st.sampled_from(MARKUP)))
@@ -55,6 +56,11 @@ def test_any_markup_gives_trimmed_lines(pieces):
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", '<a b="', "<!--", "<script>", "</i>"])
+def test_endless_unclosed_markup_is_read_once(unclosed):
+    assert main_text(f"<p>&#{'0' * 5000}65;&#{'1' * 5000};</p>{unclosed * 200_000}") == "A\N{REPLACEMENT CHARACTER}"
+
+
 def test_sample_pages_give_their_articles(spark):
     def expected(row: dict) -> tuple:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1])
