@@ -34,7 +34,9 @@ def add_commands(commands: Any) -> None:
     parser.add_argument("query", help="one query in Spark SQL")
     parser.add_argument("--views", type=Path, metavar="FOLDER", help="your own view files")
 
-    add_command(commands, tables, source_options).add_argument("name", nargs="?", help="a table or view")
+    parser = add_command(commands, tables, source_options)
+    parser.add_argument("name", nargs="?", help="a table or view")
+    parser.add_argument("--columns", action="store_true", help="list the columns of each")
 
     wanted = add_command(commands, entity, source_options, output_options).add_mutually_exclusive_group(required=True)
     wanted.add_argument("--id", help="an entity id such as 000380000000-000012")
@@ -59,10 +61,14 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 def tables(spark: SparkSession, args: Namespace) -> None:
     """List every table and view that SQL can name, or the columns of one, marking those that need a cast."""
     data = open_dataset(spark, args)
-    if args.name is None:
-        print("\n".join(relations(data)))
+
+    def columns(name: str) -> list[str]:
+        return [" ".join(filter(None, column)) for column in marked_columns(data, name)]
+
+    if args.name:
+        print("\n".join(columns(args.name)))
     else:
-        print("\n".join(" ".join(filter(None, column)) for column in marked_columns(data, args.name)))
+        print("\n".join(f"{name}: {', '.join(columns(name))}" if args.columns else name for name in relations(data)))
 
 
 def entity(spark: SparkSession, args: Namespace) -> None:

@@ -63,7 +63,7 @@ def test_tables_outside_history_are_marked_and_searched(run, chain):
     chain.logged("EpochRun", 7, epoch=1234)
     data = chain.dataset().folder
     assert "epoch string big_int\ncaller string\n" in run("tables", "--data", data, "epochs__epoch_run")
-    assert "force_closed string text_bool" in run("tables", "--data", data, "subgraph_service__allocation_closed")
+    assert "force_closed string text_bool" in run("tables", "--data", data, "--columns")
     assert '{"epoch":"1234"' in run("entity", "--data", data, "--live", "--id", "000000000007-000000")
 
 
