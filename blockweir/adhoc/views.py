@@ -55,7 +55,8 @@ def view_scope(data: Dataset, mentioned_in: str) -> SparkSession:
     """A session with the caller's settings whose only views are the relations that a SQL text names."""
     scope = data.spark.newSession()
     for key, value in data.spark.conf.getAll.items() - scope.conf.getAll.items():
-        scope.conf.set(key, value)
+        if scope.conf.isModifiable(key):
+            scope.conf.set(key, value)
     words = set(re.findall(r"\w+", mentioned_in.lower()))
     for name, relation in relations(data).items():
         if name.lower() in words:

@@ -26,14 +26,18 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self._table = BlockTable(spark, path, _SCHEMA)
 
-    def record(self, events: DataFrame, ranges: Sequence[BlockRange]) -> None:
+    def record(self, events: DataFrame, ranges: Sequence[BlockRange], source_version: int = 0) -> None:
         """Make a step of the ``events``, all within ``ranges``, that no earlier step has."""
         step = max(steps_in(self._table), 0) + 1
         new = events.join(self._table.read(*ranges).select(*POSITION), list(POSITION), "left_anti")
         rows = new.withColumn("step", F.lit(step).cast(LONG)).select(_SCHEMA.names)
-        notes = {**step_note(step), "ranges": [astuple(blocks) for blocks in ranges]}
+        notes = {**step_note(step), "ranges": [astuple(blocks) for blocks in ranges], "source_version": source_version}
         self._table.append(self._table.clustered(rows), spanning(ranges), notes)
 
+    def source_version(self) -> int:
+        """The version of the events' source that was given with the last step, or 0."""
+        return self._table.notes().get("source_version", 0)
+
     def last_step(self) -> tuple[int, DataFrame]:
         """The number of the last step and its events: 0 and none while there is no step."""
         notes = self._table.notes()

@@ -34,7 +34,7 @@ class QueueStore:
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog):
         self._spark = spark
         self._catalog = catalog
-        self._journal = Journal(spark, f"{folder}/journal")
+        self.journal = Journal(spark, f"{folder}/journal")
         self._allocations = KeyedTable(spark, f"{folder}/allocations", _ALLOCATION, ["allocation_id"])
         self._curators = KeyedTable(spark, f"{folder}/curators", _CURATOR, _CURATOR.names)
         self._deployments = KeyedTable(spark, f"{folder}/deployments", _DEPLOYMENT, ["deployment_id"])
@@ -48,12 +48,12 @@ class QueueStore:
             self._apply(0, curation, allocations, tips)
         self._apply_last_step()
 
-    def add(self, events: DataFrame, ranges: Sequence[BlockRange]) -> None:
+    def add(self, events: DataFrame, ranges: Sequence[BlockRange], source_version: int = 0) -> None:
         """Take in the decoded ``events``, all within ``ranges``, that lie above history and are new."""
         notes = self._deployments.notes()
         tips = {table: BlockRange(first=notes[table.name]) for table in (CURATION, ALLOCATIONS)}
         self._apply_last_step()
-        self._journal.record(events.where(owning_table(tips).isNotNull()), ranges)
+        self.journal.record(events.where(owning_table(tips).isNotNull()), ranges, source_version)
         self._apply_last_step()
 
     def read(self) -> DataFrame:
@@ -64,7 +64,7 @@ class QueueStore:
         return steps_in(self._curators) < step
 
     def _apply_last_step(self) -> None:
-        step, events = self._journal.last_step()
+        step, events = self.journal.last_step()
         if self._is_due(step):
             self._apply(step, *(as_history_rows(events, table, self._catalog) for table in (CURATION, ALLOCATIONS)), {})
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.errors import RefusedRequestError
@@ -53,7 +53,7 @@ def index_status(manifest: DataFrame, events: Iterable[DataFrame]) -> DataFrame:
 
 def table_catalog(catalog: Catalog, events: Iterable[DataFrame]) -> DataFrame:
     """Each parameter of each allowlisted event with its ``MARKS``, and the event's rows and newest entity id."""
-    events = union_all(rows.select("address", "event_name", *POSITION) for rows in events)
+    events = union_all(rows.select("table_name", *POSITION) for rows in events)
     parameters = literal_table(
         events.sparkSession,
         (
@@ -63,18 +63,8 @@ def table_catalog(catalog: Catalog, events: Iterable[DataFrame]) -> DataFrame:
         ),
         "table_name string, param_index int, param_name string, abi_type string",
     )
-    in_force = literal_table(
-        events.sparkSession,
-        ((c.address, e.name, c.start_block, c.end_block, e.table_name) for c in catalog.contracts for e in c.listed),
-        "address string, event_name string, start_block bigint, end_block bigint, table_name string",
-    )
-    # History may reach back before a contract's start block, and then belongs to its first version.
-    is_first = F.lag("end_block").over(Window.partitionBy("address", "event_name").orderBy("end_block")).isNull()
-    in_force = in_force.withColumn("start_block", F.when(is_first, 0).otherwise(F.col("start_block")))
     coverage = (
-        events.join(F.broadcast(in_force), ["address", "event_name"])
-        .where("block_number BETWEEN start_block AND end_block")
-        .groupBy("table_name")
+        events.groupBy("table_name")
         .agg(F.count("*").alias("n_rows"), F.max(position()).alias("newest"))
         .select("table_name", "n_rows", "newest.*")
         .select("table_name", "n_rows", entity_id().alias("newest_id"))

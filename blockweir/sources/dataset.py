@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from blockweir.errors import RefusedRequestError
-from blockweir.functions.events import entity_id, is_event
+from blockweir.functions.events import entity_id, is_event, label_of_event
 from blockweir.sources.blocks import ALL_BLOCKS, BlockRange, in_blocks
 from blockweir.sources.catalog import Catalog, Event
 from blockweir.sources.event_tables import DECODED_SCHEMA, to_event_table
@@ -52,8 +52,11 @@ class Dataset:
         return {table: self.history(table) for table in HISTORY_TABLES}
 
     def all_events(self) -> list[DataFrame]:
-        """Tables that together hold every indexed event once, with its envelope and ``event_name``."""
-        return list(self.all_history().values())
+        """Tables that together hold every indexed event once, with its envelope, ``event_name`` and ``table_name``."""
+        return [
+            rows.withColumn("table_name", label_of_event({event: name for name, event in table.event_tables.items()}))
+            for table, rows in self.all_history().items()
+        ]
 
     def event_table_names(self) -> list[str]:
         """The names that ``event_table`` accepts: those of history, and every one that the catalog allows."""

@@ -10,7 +10,7 @@ from blockweir.operators.combine import union_all
 from blockweir.plans.allocations import is_close, is_creation
 from blockweir.plans.curation import sum_by_deployment
 from blockweir.plans.queue import queue_changes, queue_figures
-from blockweir.sources.blocks import ALL_BLOCKS
+from blockweir.sources.blocks import ALL_BLOCKS, BlockRange
 from blockweir.sources.dataset import Dataset
 from blockweir.sources.scratch import materialized, scratch_folder
 from blockweir.sources.stored import KeyedTable
@@ -30,15 +30,17 @@ def follow_logs_to_queue(
     store = EventStore(sealed.spark, folder, sealed.catalog.only(QUEUE_TABLES))
     queue = QueueStore(sealed.spark, folder, store.catalog)
     queue.start(sealed.curation, sealed.allocations)
-    if store.quarantine.version():
-        # A stop may have fallen between releasing a quarantined log and counting it.
-        queue.add(store.events(), [ALL_BLOCKS])
     intake = LogIntake(store, open_headers)
 
+    def count_events(*ranges: BlockRange) -> None:
+        queue.add(store.events(QUEUE_TABLES, *ranges), ranges, store.quarantine.version())
+
     def apply(batch: DataFrame, _: int) -> None:
-        ranges = intake.add(batch)
-        queue.add(store.events(QUEUE_TABLES, *ranges), ranges)
+        count_events(*intake.add(batch))
 
+    if queue.journal.source_version() != store.quarantine.version():
+        # A stop may have fallen between releasing a quarantined log, of any block, and counting it.
+        count_events(ALL_BLOCKS)
     return LiveView(writer(logs, folder, interval).foreachBatch(apply).start(), queue.read)
 
 

@@ -189,3 +189,25 @@ def test_a_log_that_outruns_its_header_is_stored_with_a_later_batch(spark, chain
     assert stored_after(chain.logged("Transfer", 1, header=False)) == ([], 1)
     chain.header(1)
     assert stored_after(chain.logged("Transfer", 2)) == ([(1,), (2,)], 0)
+
+
+def test_a_released_log_reaches_the_queue_despite_a_stop_right_after_its_release(spark, chain, tmp_path):
+    inbox = Inbox(spark, chain, tmp_path / "inbox", ["raw_logs"])
+    sealed = chain.dataset()
+
+    def start(interval=None):
+        folder = str(tmp_path / "job")
+        return follow_logs_to_queue(*inbox.streams(), lambda: chain.dataset().headers, sealed, folder, interval)
+
+    view = start("100 milliseconds")
+    try:
+        inbox.send("raw_logs", [chain.logged("Signalled", 1, deployment_id=1, signal=UNIT, header=False)])
+        view.query.processAllAvailable()
+        assert view.read().collect() == []
+        chain.header(1)
+        with stopped_at("job/quarantine", after_publishing=True):
+            inbox.send("raw_logs", [chain.logged("Signalled", 400_000_000, deployment_id=2, signal=UNIT)])
+            view.query.processAllAvailable()
+    finally:
+        view.query.stop()
+    assert rows_of(start().caught_up(), "deployment_id") == [(word(1),), (word(2),)]
