@@ -5,6 +5,8 @@ list of slots whose size depends on the sequence length, not on the corpus. Each
 slot by its rank among the pieces of its length.
 """
 
+import json
+import math
 from bisect import bisect_left, insort
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -96,7 +98,8 @@ def pack(
         "sequence_id": planned.first_sequence + F.call_function("div", place, planned.per_sequence),
         "offset": planned.offset + place % planned.per_sequence * planned.length,
     }
-    return _ranked_within_length(pieces, rank).join(slots, fits).withColumns(position).drop(rank, slot)
+    ranked = _ranked_within_length(pieces, rank, histogram)
+    return ranked.join(slots, fits).withColumns(position).drop(rank, slot)
 
 
 def assemble(placed: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -130,15 +133,20 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-def _ranked_within_length(pieces: DataFrame, order: str) -> DataFrame:
+def _ranked_within_length(pieces: DataFrame, order: str, histogram: Mapping[int, int]) -> DataFrame:
     """Replace the hash in ``order`` by a rank from 0 among the pieces of the same length.
 
-    Full pieces alone can be a third of all, so each length is dealt into several lots for every shuffle
-    partition. A lot is numbered on its own, starting after the lots before it.
+    Full pieces alone can be a third of all, so each length is dealt into lots, as many as its share of the
+    pieces or of the tokens calls for. A lot is numbered on its own, starting after the lots before it.
     """
     lot, before = spare_name("_lot", pieces), spare_name("_before", pieces)
-    number = F.pmod(order, F.lit(_LOTS_PER_PARTITION * shuffle_partitions(pieces.sparkSession))).alias("number")
-    dealt = pieces.withColumn(lot, F.struct("length", number))
+    all_lots = _LOTS_PER_PARTITION * shuffle_partitions(pieces.sparkSession)
+    all_pieces, all_tokens = sum(histogram.values()), sum(length * count for length, count in histogram.items())
+    lots_by_length = [1] * (max(histogram, default=0) + 1)
+    for length, count in histogram.items():
+        lots_by_length[length] = math.ceil(all_lots * count * max(1 / all_pieces, length / all_tokens))
+    lots = F.from_json(F.lit(json.dumps(lots_by_length)), "array<int>")[F.col("length")]
+    dealt = pieces.withColumn(lot, F.struct("length", F.pmod(order, lots).alias("number")))
     through = F.sum("count").over(Window.partitionBy(F.col(lot)["length"]).orderBy(F.col(lot)["number"]))
     starts = dealt.groupBy(lot).count().select(lot, (through - F.col("count")).alias(before))
     numbered = dealt.withColumn(order, F.row_number().over(Window.partitionBy(lot).orderBy(order)))
