@@ -30,6 +30,12 @@ def record_index(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
     Where a file's chain breaks off before its end, a last row with a null ``length`` marks the place.
     Empty files and folders give no rows. The result does not depend on ``split_bytes``.
     """
+    splits = entered_splits(spark, folder, split_bytes)
+    return map_batches(splits, verified_records, "path string, offset long, length long")
+
+
+def entered_splits(spark: SparkSession, folder: str, split_bytes: int) -> DataFrame:
+    """Each split that the true chain enters, with its candidates and the ``offset`` of that entry."""
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     files = listing.load(folder).select("path", F.col("length").alias("size")).where("size > 0")
     per_file = F.ceil(F.col("size") / split_bytes)
@@ -43,8 +49,22 @@ def record_index(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
 
     entries = _reached_entries(candidates, hops=most_splits - 1)
     entries = entries.select("path", (F.col("offset") - F.col("offset") % split_bytes).alias("start"), "offset")
-    entered = candidates.drop("exits").repartition(tasks, "path", "start").join(entries, ["path", "start"])
-    return map_batches(entered, _verify, "path string, offset long, length long")
+    return candidates.drop("exits").repartition(tasks, "path", "start").join(entries, ["path", "start"])
+
+
+def verified_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The index rows of some ``entered_splits``: the candidates that are reached from each true entry."""
+    for batch in batches:
+        for split in batch.to_pylist():
+            offsets, successors = (np.array(split[name], np.int64) for name in ("offsets", "successors"))
+            reached = offsets == split["offset"]
+            for pointers in _doubled_pointers(offsets, successors):
+                reached[pointers[reached]] = True
+            starts, lengths = offsets[reached].tolist(), (successors - offsets)[reached].tolist()
+            if (end := successors[reached].max(initial=split["offset"])) < split["stop"]:
+                starts, lengths = [*starts, end], [*lengths, None]
+            columns = [pa.repeat(split["path"], len(starts)), pa.array(starts), pa.array(lengths, pa.int64())]
+            yield pa.record_batch(columns, names=["path", "offset", "length"])
 
 
 def _reached_entries(candidates: DataFrame, hops: int) -> DataFrame:
@@ -80,21 +100,6 @@ def _propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield result
 
 
-def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the candidates of each split that are reached from its true entry."""
-    for batch in batches:
-        for split in batch.to_pylist():
-            offsets, successors = (np.array(split[name], np.int64) for name in ("offsets", "successors"))
-            reached = offsets == split["offset"]
-            for pointers in _doubled_pointers(offsets, successors):
-                reached[pointers[reached]] = True
-            starts, lengths = offsets[reached].tolist(), (successors - offsets)[reached].tolist()
-            if (end := successors[reached].max(initial=split["offset"])) < split["stop"]:
-                starts, lengths = [*starts, end], [*lengths, None]
-            columns = [pa.repeat(split["path"], len(starts)), pa.array(starts), pa.array(lengths, pa.int64())]
-            yield pa.record_batch(columns, names=["path", "offset", "length"])
-
-
 def _doubled_pointers(offsets: np.ndarray, successors: np.ndarray) -> Iterator[np.ndarray]:
     """For each candidate the one that is 1, 2, 4 and so on steps ahead, staying on the last of its chain."""
     pointers = np.where(np.isin(successors, offsets), np.searchsorted(offsets, successors), np.arange(len(offsets)))

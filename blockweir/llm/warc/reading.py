@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blockweir.functions.basics import spare_name
 from blockweir.llm.warc.archive import Archive
-from blockweir.llm.warc.boundaries import SPLIT_BYTES, record_index
+from blockweir.llm.warc.boundaries import SPLIT_BYTES, entered_splits, verified_records
 from blockweir.llm.workers import BATCH_BYTES, map_batches
 from blockweir.operators.joins import lookup
 
@@ -40,21 +40,19 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES,
     that is cut off or damaged fails the job, naming the place; with ``strict`` off, its records up to that
     place are returned. Empty files and folders give no rows.
     """
-    index = record_index(spark, folder, split_bytes)
-    damage = F.raise_error(F.format_string("%s is damaged at offset %d", "path", "offset"))
-    return read_records(index.withColumn("length", F.coalesce("length", damage)) if strict else index.dropna())
+    splits = entered_splits(spark, folder, split_bytes)
+    return _with_field_columns(map_batches(splits, lambda batches: _fetch(verified_records(batches), strict), _RECORD))
 
 
-def read_records(index: DataFrame) -> DataFrame:
-    """The records at the ``path``, ``offset`` and ``length`` of each row.
+def read_records(index: DataFrame, strict: bool = True) -> DataFrame:
+    """The records at the ``path``, ``offset`` and ``length`` of each row of a ``record_index``.
 
     Returns ``path``, ``offset``, ``headers`` by lower-case name, ``http_head`` and ``payload``, and from the
     headers ``record_type``, ``record_id``, ``url`` and ``refers_to``. The payload of an HTTP message is its
     body as archived. Other records have their whole block as the payload and a null ``http_head``.
     """
-    schema = "path string, offset long, headers map<string, string>, http_head string, payload binary"
-    records = map_batches(index.select("path", "offset", "length"), _fetch, schema)
-    return records.withColumns({name: F.col("headers")[field] for name, field in _FIELD_COLUMNS.items()})
+    places = index.select("path", "offset", "length")
+    return _with_field_columns(map_batches(places, lambda batches: _fetch(batches, strict), _RECORD))
 
 
 def resolve_revisits(records: DataFrame, *names: str) -> DataFrame:
@@ -70,10 +68,21 @@ def resolve_revisits(records: DataFrame, *names: str) -> DataFrame:
     return lookup(records.drop("original").withColumn(key, original_id), originals, key).drop(key)
 
 
-def _fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    places = (place for batch in batches for place in batch.to_pylist())
+def _with_field_columns(records: DataFrame) -> DataFrame:
+    return records.withColumns({name: F.col("headers")[field] for name, field in _FIELD_COLUMNS.items()})
+
+
+def _undamaged(batches: Iterable[pa.RecordBatch], strict: bool) -> Iterator[dict]:
+    for place in (place for batch in batches for place in batch.to_pylist()):
+        if place["length"] is not None:
+            yield place
+        elif strict:
+            raise ValueError(f"{place['path']} is damaged at offset {place['offset']}")
+
+
+def _fetch(batches: Iterable[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for path, own_places in groupby(places, itemgetter("path")):
+    for path, own_places in groupby(_undamaged(batches, strict), itemgetter("path")):
         with closing(Archive(path)) as archive:
             for place in own_places:
                 for fields, block in archive.records(place["offset"], place["length"]):

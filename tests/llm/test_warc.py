@@ -9,7 +9,7 @@ import pytest
 
 from blockweir.errors import ConfigurationError
 from blockweir.llm.queries import archive_round_trip
-from blockweir.llm.warc import read_warc, write_warc
+from blockweir.llm.warc import read_records, read_warc, record_index, write_warc
 from tests.llm.corpus import prose, sample_rows, table, with_extras
 from tests.support.compare import rows_of
 
@@ -76,6 +76,9 @@ def test_a_cut_off_file_is_never_read_silently(spark, tmp_path):
     with pytest.raises(Exception, match=f"cut.warc is damaged at offset {len(first)}"):
         read_warc(spark, str(tmp_path)).collect()
     assert rows_of(read_warc(spark, str(tmp_path), strict=False), "payload") == [(b"whole",)]
+    index = record_index(spark, str(tmp_path))
+    assert rows_of(index, "offset", "length") == [(0, len(first)), (len(first), None)]
+    assert rows_of(read_records(index.where("offset = 0")), "payload") == [(b"whole",)]
 
 
 def test_empty_table(spark, tmp_path):
