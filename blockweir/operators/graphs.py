@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blockweir.functions.events import POSITION, position
 from blockweir.operators.combine import union_all
-from blockweir.operators.joins import lookup
+from blockweir.operators.joins import lookup, repeated_join
 from blockweir.sources.scratch import materialized, scratch_folder
 
 # A search writes only what each step improved, and folds that together this often to keep its plan small.
@@ -47,12 +47,11 @@ def earliest_arrivals(moves: DataFrame, source: str, target: str, origins: DataF
 
     Returns every reached ``node`` with the fewest ``hops`` that reach it and its ``first_block``, the
     earliest arrival by a path of any length. Origins have 0 and null. Each step extends only the nodes
-    whose arrival has just improved, and the search runs until none does.
+    whose arrival has just improved, and the search runs until none does. The moves are shuffled once in all.
     """
     before_everything = F.struct(*(F.lit(-1).cast("long").alias(name) for name in POSITION))
-    with scratch_folder(moves.sparkSession, "arrivals") as folder:
-        edges = moves.select(F.col(source).alias("node"), F.col(target).alias("next"), position().alias("at"))
-        edges = materialized(edges, f"{folder}/edges")
+    edges = moves.select(F.col(source).alias("node"), F.col(target).alias("next"), position().alias("at"))
+    with scratch_folder(moves.sparkSession, "arrivals") as folder, repeated_join(edges, "node") as edges_from:
         frontier = origins.select("node", before_everything.alias("arrival")).distinct()
         steps: list[DataFrame] = []
         for hops in count():
@@ -62,14 +61,14 @@ def earliest_arrivals(moves: DataFrame, source: str, target: str, origins: DataF
                 break
             if len(steps) > _STEPS_PER_FOLD:
                 steps = [materialized(_best_arrivals(union_all(steps)), f"{folder}/reached-{hops}")]
-            frontier = _improved_arrivals(edges, frontier, union_all(steps))
+            frontier = _improved_arrivals(edges_from(frontier), union_all(steps))
         first_block = F.nullif("arrival.block_number", F.lit(-1)).alias("first_block")
         return materialized(_best_arrivals(union_all(steps)).select("node", "hops", first_block))
 
 
-def _improved_arrivals(edges: DataFrame, frontier: DataFrame, reached: DataFrame) -> DataFrame:
-    """The nodes that one more move from ``frontier`` reaches for the first time, or earlier than before."""
-    moves = edges.join(frontier, "node").where(F.col("at") > F.col("arrival"))
+def _improved_arrivals(frontier_edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """The nodes that one more move from the frontier reaches for the first time, or earlier than before."""
+    moves = frontier_edges.where(F.col("at") > F.col("arrival"))
     return (
         union_all([moves.select(F.col("next").alias("node"), F.col("at").alias("offer")), reached])
         .groupBy("node")

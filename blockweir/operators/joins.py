@@ -1,13 +1,16 @@
 """Joins that stay spread over the cluster when one key holds much of the data."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.functions.basics import floor_div, spare_name
 from blockweir.session import shuffle_partitions
+from blockweir.sources.scratch import materialized, scratch_folder
 
 # A range join broadcasts its intervals up to this many binned rows, and shuffles them beyond.
 MAX_BROADCAST_BINS = 200_000
@@ -54,6 +57,36 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return spread.join(copied.drop("_tiles"), [key, "_tile"]).drop("_tile")
 
 
+@contextmanager
+def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins ``rows`` to one table after another, while they are shuffled and sorted only once.
+
+    A key with over half a partition's share of the rows is dealt into tiles. There are fewer such keys than twice
+    the partitions, so their list is broadcast. The arranged rows stay on the executors' disks until the block
+    ends, and lost ones are rebuilt from a written copy. The results must be used inside the block.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    with scratch_folder(rows.sparkSession, "repeated-join") as folder:
+        rows = materialized(rows, f"{folder}/rows")
+        tile_rows = max(TILE_ROWS, math.ceil(rows.count() / (2 * partitions)))
+        hot = rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles")).where(F.col("_tiles") > 1)
+        hot = F.broadcast(materialized(hot, f"{folder}/hot"))
+        tiles = F.coalesce("_tiles", F.lit(1))
+
+        def with_tile(side: DataFrame, tile: Column) -> DataFrame:
+            return side.join(hot, key, "left").withColumn("_tile", tile).drop("_tiles")
+
+        dealt = with_tile(rows, F.pmod(F.xxhash64(*rows.columns), tiles)).repartition(partitions, key, "_tile")
+        arranged = dealt.sortWithinPartitions(key, "_tile").persist(StorageLevel.DISK_ONLY)
+        every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+        try:
+            # Spark knows how cached rows are partitioned only once it has computed them.
+            arranged.count()
+            yield lambda other: arranged.join(with_tile(other, every_tile), [key, "_tile"]).drop("_tile")
+        finally:
+            arranged.unpersist()
+
+
 def range_join(
     points: DataFrame, intervals: DataFrame, at: str, low: str, high: str, how: str = "inner"
 ) -> DataFrame:

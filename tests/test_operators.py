@@ -13,7 +13,7 @@ from blockweir.errors import ConfigurationError, SchemaDriftError
 from blockweir.operators import joins, ranking, running
 from blockweir.operators.combine import row_diff
 from blockweir.operators.graphs import connected_components, earliest_arrivals
-from blockweir.operators.joins import lookup, range_join, tiled_join, with_key_not_in
+from blockweir.operators.joins import lookup, range_join, repeated_join, tiled_join, with_key_not_in
 from blockweir.operators.ranking import top_per_key
 from blockweir.operators.running import next_value, previous_value, running_total, with_running
 from blockweir.operators.similarity import similar_sets
@@ -153,6 +153,31 @@ def test_components_equal_merging_sets(spark):
     assert dict(connected_components(frame, "a", "b").collect()) == {node: min(group) for node, group in groups.items()}
 
 
+def test_a_repeated_join_shuffles_only_the_new_side_and_spreads_a_hot_key(spark):
+    session = session_with(spark, NO_BROADCAST | UNMERGED_PARTITIONS)
+    key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") > 1, F.col("id"))
+    rows = session.range(20_000).select(key.alias("key"), "id")
+    cached_before = session.sparkContext._jsc.getPersistentRDDs().size()
+    with repeated_join(rows, "key") as joined_to:
+        for keys in ([0, 3, 4, None], [0, 0, 5]):
+            other = literal_table(session, enumerate(keys), "place int, key bigint")
+            joined = joined_to(other)
+            assert_same_rows(joined.collect(), rows.join(other, "key").collect())
+            above_cached_rows = physical_plan(joined).split("InMemoryTableScan")[0]
+            assert "Join" in above_cached_rows and not any(s in above_cached_rows for s in ("Exchange", "- Sort "))
+            assert largest_partition_share(joined) < 0.5
+    assert session.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
+
+
+def test_a_repeated_join_rebuilds_what_an_executor_lost(spark):
+    with repeated_join(spark.range(100), "id") as joined_to:
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().removeRdd(cached)
+        assert rows_of(joined_to(spark.range(98, 200))) == [(98,), (99,)]
+
+
 def test_arrivals_equal_walking_every_path(spark):
     random = Random(3)
     moves = [(random.randrange(25), random.randrange(25), 100 + index // 3, index % 3) for index in range(70)]
