@@ -94,10 +94,10 @@ def _compiled(rules: DataFrame) -> DataFrame:
     host = F.coalesce(F.nullif(_ascii_lower(given_host), F.lit("")), F.lit("*"))
     rest = F.substr(body, F.length(given_host) + 1)
     pattern = F.concat(
-        F.lit(r"(?s)^(?:[^/?]*\.)?"),
-        _as_pattern(host, wildcard="[^/?]*"),
-        F.lit("(?![^/?])"),
-        _as_pattern(rest, wildcard=".*"),
+        F.lit(r"(?s)^(?>(?:[^/?]*\.)?"),
+        _as_pattern(host, any_character="[^/?]"),
+        F.lit("(?![^/?]))"),
+        _as_pattern(rest, any_character="."),
         F.when(is_closed, r"\z").otherwise(""),
     )
     spelled_out = F.concat(host, F.lit("/"), rest, F.when(is_closed, "").otherwise("*"))
@@ -106,8 +106,14 @@ def _compiled(rules: DataFrame) -> DataFrame:
     return distinct.withColumns({"pattern": pattern, "tokens": tokens})
 
 
-def _as_pattern(text: Column, wildcard: str) -> Column:
-    return F.regexp_replace(F.regexp_replace(text, r"[\p{Punct}&&[^*]]", r"\\$0"), r"\*+", wildcard)
+def _as_pattern(text: Column, any_character: str) -> Column:
+    """Text between two wildcards is matched at its first place only.
+
+    No later place could do better, and trying them all would multiply the time by the URL's length for each wildcard.
+    """
+    escaped = F.regexp_replace(text, r"[\p{Punct}&&[^*]]", r"\\$0")
+    settled = F.regexp_replace(escaped, r"\*++([^*]++)(?=\*)", f"(?>{any_character}{{0,}}?$1)")
+    return F.regexp_replace(settled, r"\*+", f"{any_character}*")
 
 
 def _ascii_lower(text: Column) -> Column:

@@ -1,5 +1,8 @@
 """URL rules, against trying every rule on every URL."""
 
+from fnmatch import fnmatchcase
+from itertools import product
+
 import duckdb
 import pytest
 
@@ -66,6 +69,30 @@ def test_wildcards_ends_and_ties(spark, monkeypatch, max_broadcast_bytes):
     assert rows_of(result, "url", "rule", "verdict", "_key_hash") == sorted((*row, "_key_hash") for row in expected)
 
 
+def test_every_short_wildcard_rule_fits_what_a_shell_pattern_fits(spark):
+    def spellings(alphabet: str, longest: int) -> list[str]:
+        return ["".join(signs) for length in range(1, longest + 1) for signs in product(alphabet, repeat=length)]
+
+    def fits_host(host: str, pattern: str) -> bool:
+        return fnmatchcase(host, pattern) or fnmatchcase(host, f"*.{pattern}")
+
+    cases = list(product(spellings("a.", 5), spellings("a.*", 5)))
+    fits = {(f"h/{text}", f"h/{pattern}$"): fnmatchcase(text, pattern) for text, pattern in cases}
+    fits |= {(f"i/{text}", f"i/{pattern}"): fnmatchcase(text, f"{pattern}*") for text, pattern in cases}
+    fits |= {(f"{text}/p", f"{pattern}/p"): fits_host(text, pattern) for text, pattern in cases}
+    addresses = table(spark, {(address,) for address, _ in fits}, "address string")
+    rules = table(spark, {(rule, "block") for _, rule in fits}, RULES)
+    found = candidate_rules(addresses, rules).where("regexp_like(address, pattern)")
+    assert rows_of(found, "address", "rule") == sorted(filter(fits.get, fits))
+
+
+def test_many_wildcards_do_not_stall_on_a_long_url(spark):
+    rules = table(spark, [("/*a*a*a*a*z", "block"), ("*b*b*b*y/", "block")], RULES)
+    long = f"http://{'b' * 5_000}.org/{'a' * 100_000}"
+    pages = table(spark, [(1, long), (2, f"{long}z")], PAGES)
+    assert rows_of(judge_urls(pages, rules), "page_id", "verdict") == [(1, "allow"), (2, "block")]
+
+
 def test_only_rules_filed_under_a_token_of_the_url_are_tried(spark):
     addresses = table(spark, [(f"www.site{n}.com/news/",) for n in range(200)], "address string")
     rules = table(spark, [(f"site{n}.com/news/", "block") for n in range(100, 400)], RULES)
