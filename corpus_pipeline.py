@@ -19,8 +19,9 @@ from blockweir.llm.quality import drop_low_quality, learn_quality_rules
 from blockweir.llm.queries import END_OF_DOCUMENT_ID, read_table
 from blockweir.llm.repeats import remove_repeats
 from blockweir.llm.simhash import drop_near_duplicates
+from blockweir.llm.stages import run_stages
 from blockweir.session import build_session
-from blockweir.sources.scratch import materialized, scratch_folder
+from blockweir.sources.scratch import materialized, scratch_folder, scratch_scope
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,13 +81,24 @@ def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _run_and_report(spark: SparkSession, corpus: str, work: str) -> DataFrame:
+    """What :func:`run` returns, with each stage's result kept under ``work`` and its size printed."""
+    for result in run_stages(spark, STAGES, corpus, work):
+        print(f"{result.name}: {result.rows:,} rows in {result.path}", flush=True)
+    return spark.read.parquet(result.path)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Write the training sequences of a corpus folder."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--work", help="a folder that keeps each stage's result, so that a stopped run can go on")
     args = parser.parse_args(argv)
-    packing.assemble(run(build_session(), args.corpus)).write.parquet(args.output)
+    spark = build_session()
+    with scratch_scope(spark):
+        pieces = _run_and_report(spark, args.corpus, args.work) if args.work else run(spark, args.corpus)
+        packing.assemble(pieces).write.parquet(args.output)
 
 
 if __name__ == "__main__":
