@@ -30,6 +30,19 @@ def test_every_decision_reaches_the_sequences(spark, tmp_path):
     assert rows_of(decode(pieces, Vocabulary.load()), "doc_id", "text") == [(d, f"{t}!") for d, t in expected.items()]
 
 
+def test_the_command_reuses_the_stages_in_its_work_folder(spark, tmp_path, capsys):
+    rows = [(1, prose(1, 100)), (2, prose(1, 100)), (3, prose(3, 100)), (4, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    reports = []
+    for output in ("first", "second"):
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/{output}", "--work", f"{tmp_path}/work"])
+        reports.append(capsys.readouterr().out.splitlines())
+        assert [sorted(row.doc_ids) for row in spark.read.parquet(f"{tmp_path}/{output}").collect()] == [[1, 3]]
+    assert reports[0] == reports[1]
+    assert [int(line.split()[1]) for line in reports[0]] == [3, 2, 2, 2, 2]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
