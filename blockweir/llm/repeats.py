@@ -27,7 +27,6 @@ from blockweir.functions.basics import spare_name
 from blockweir.llm.frames import document_key, text_or_empty
 from blockweir.llm.workers import column_function, map_batches
 
-MIN_WORDS = 20
 PASSAGE_WORDS = 50
 
 _SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
@@ -40,7 +39,7 @@ def remove_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     unit: str = "line",
-    min_words: int = MIN_WORDS,
+    min_words: int = 1,
     passage_words: int | None = PASSAGE_WORDS,
     cuts_column: str = "removed",
 ) -> DataFrame:
@@ -48,8 +47,8 @@ def remove_repeats(
 
     ``unit`` is ``line``, or ``paragraph`` for text between blank lines. Units are compared without regard
     to case, Unicode composition and the amount of white space. The occurrence with the smallest id, and
-    then the smallest offset, stays. Adjacent repeats make one cut, provided that they have ``min_words``
-    words together: shorter ones are mostly headings and stock phrases, and 1 removes those too. Any
+    then the smallest offset, stays. Every other goes, however short, and adjacent repeats make one cut. A
+    caller who wants to keep headings and stock phrases can spare cuts of under ``min_words`` words. Any
     repeated passage of ``passage_words`` words is hit wherever it starts, though up to a third as many
     words may remain at either end; None compares whole units only. Offsets count code points, the end
     excluded.

@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+import corpus_pipeline
 from blockweir.errors import ConfigurationError
 from blockweir.llm.queries import repeated_text
 from blockweir.llm.repeats import remove_repeats
@@ -44,11 +45,22 @@ def test_paragraphs_are_compared_whole(spark):
     assert rows_of(remove_repeats(docs, unit="paragraph", min_words=1), "text")[1] == ("a b\nx",)
 
 
-def test_short_lines_go_only_as_a_long_run(spark):
+def test_short_lines_are_spared_only_on_request(spark):
     shared, own = prose(1, 24, words_per_line=6), prose(2, 40)
     heading = shared.split("\n")[0]
     docs = table(spark, [(1, shared), (2, f"{own}\n{shared}"), (3, f"{heading}\n{prose(3, 40)}")])
-    assert rows_of(remove_repeats(docs), "doc_id", "text") == [(1, shared), (2, own), (3, f"{heading}\n{prose(3, 40)}")]
+    spared = remove_repeats(docs, min_words=20)
+    assert rows_of(spared, "doc_id", "text") == [(1, shared), (2, own), (3, f"{heading}\n{prose(3, 40)}")]
+    assert rows_of(remove_repeats(docs), "doc_id", "text") == [(1, shared), (2, own), (3, prose(3, 40))]
+
+
+def test_the_query_and_the_stage_cut_short_lines_that_stand_alone(spark, tmp_path):
+    rows = [(doc, f"Menu\n{prose(doc, 40)}\nAll rights reserved") for doc in range(3)]
+    docs = table(spark, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [rows[0], (1, prose(1, 40)), (2, prose(2, 40))]
+    assert rows_of(repeated_text(spark, str(tmp_path)), "doc_id", "text") == expected
+    assert rows_of(corpus_pipeline.cut_repeats(spark, docs, ""), "doc_id", "text") == expected
 
 
 def test_passages_inside_lines_are_cut_and_nothing_else(spark):
