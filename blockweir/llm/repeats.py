@@ -5,13 +5,16 @@ occurrence of each stays, and the others are cut out of their documents.
 
 A passage that was pasted into the middle of a line changes that line's digest. To catch it as well, some
 stretches of words count as units too. They are picked by their content alone, so that two copies of a
-long passage always share one (Schleimer et al., "Winnowing", 2003).
+long passage always share one (Schleimer et al., "Winnowing", 2003). Each such seed is compared together
+with its margins, the words on either side that the next seed may fail to cover. Where the occurrences of a
+seed differ in a margin, a second pass grows it into that one word by word, to the true end of each match.
 """
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -20,7 +23,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from blockweir.errors import ConfigurationError
 from blockweir.functions.basics import spare_name
@@ -33,6 +36,21 @@ _SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
 _WORD = re.compile(r"[^\x20\x09-\x0d]+")
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
 
+# What is known of a unit, or of a seed with one margin: nothing yet, that it occurs earlier, or that the seed
+# has to be grown. A whole unit stands where a seed's right side does, and its left side is absent.
+_UNDECIDED, _LATER, _TO_GROW, _ABSENT = range(4)
+
+# The 64-bit digests and the numbers in the rows of either pass. Ranges count from ``start``, so they compress well.
+_UNIT_COLUMNS = ("core", "left", "right"), ("start", "before", "after", "left_state", "right_state")
+_STEP_COLUMNS = ("high", "low"), ("first", "stop", "state")
+
+
+class _Seeds(NamedTuple):
+    """The words in a seed and in each of its margins. A seed and one margin make a passage."""
+
+    length: int
+    margin: int
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -49,9 +67,9 @@ def remove_repeats(
     to case, Unicode composition and the amount of white space. The occurrence with the smallest id, and
     then the smallest offset, stays. Every other goes, however short, and adjacent repeats make one cut. A
     caller who wants to keep headings and stock phrases can spare cuts of under ``min_words`` words. Any
-    repeated passage of ``passage_words`` words is hit wherever it starts, though up to a third as many
-    words may remain at either end; None compares whole units only. Offsets count code points, the end
-    excluded.
+    repeated passage of ``passage_words`` words is cut from end to end wherever it starts, and so is a match
+    of two thirds as many if it holds a seed; None compares whole units only. Offsets count code points, the
+    end excluded.
 
     A null text stays null, and like an empty or blank one has no cuts. A text that is all repeats becomes
     empty. Texts of any length count whole. Rows that repeat an id and a text are one document and get equal
@@ -64,76 +82,176 @@ def remove_repeats(
         raise ConfigurationError("a passage needs at least two words")
     key, repeats, cut = (spare_name(name, docs) for name in ("_key", "_repeats", "_cut"))
     keyed = docs.withColumn(key, document_key(id_column, text_column))
+    seeds = _Seeds(passage_words - passage_words // 3, passage_words // 3) if passage_words else None
+    # Both joins then read the same columns of a plain corpus, and share one shuffle of its texts.
+    key_and_text = document_key(id_column, text_column), text_or_empty(text_column)
     units = map_batches(
-        keyed.select(key, text_or_empty(text_column)).toDF("key", "text"),
-        partial(_hash_units, unit=unit, passage_words=passage_words),
-        "id long, text_hash long, high long, low long, first int, stop int, outranked boolean",
+        docs.select(*key_and_text).toDF("key", "text"),
+        partial(_hash_units, unit=unit, seeds=seeds),
+        _row_type(*_UNIT_COLUMNS),
+    )
+    grown = map_batches(
+        keyed.join(_matches(units).toDF(key, repeats), key).select(*key_and_text, repeats).toDF("key", "text", "found"),
+        partial(_grow_matches, unit=unit, seeds=seeds),
+        _row_type(*_STEP_COLUMNS),
     )
     apply_cuts = column_function(docs.sparkSession, partial(_cut_texts, min_words=min_words), _CUT)
     # Only the texts that hold a repeat are sent to Python a second time.
     affected_text = F.when(F.col(repeats).isNotNull(), text_or_empty(text_column))
     return (
-        keyed.join(_later_occurrences(units).toDF(key, repeats), key, "left")
+        keyed.join(_later_occurrences(grown).toDF(key, repeats), key, "left")
         .withColumn(cut, apply_cuts(affected_text, repeats))
         .withColumns({text_column: F.coalesce(F.col(cut)["text"], text_column), cuts_column: F.col(cut)["removed"]})
         .drop(key, repeats, cut)
     )
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """Per document key, the word ranges of the units that occur earlier somewhere.
+def _matches(units: DataFrame) -> DataFrame:
+    """Per document key, the units that occur earlier somewhere, and the seeds that occur with other margins.
 
-    A unit that is outranked inside its own batch has lost already and is dealt out by its document. Only one
-    occurrence per batch meets the others of its digest, so a line that is everywhere makes no large group.
+    A unit that was decided inside its own batch is dealt out by its document. At most three occurrences per
+    batch meet the others of their digest, so a line or passage that is everywhere makes no large group.
     """
-    salt = F.when(F.col("outranked"), F.hash("id", "text_hash"))
-    rank = F.rank().over(Window.partitionBy("high", "low", salt).orderBy("id", "text_hash", "first"))
+    decided = (F.col("left_state") != _UNDECIDED) & (F.col("right_state") != _UNDECIDED)
+    salt = F.when(decided, F.col("id").bitwiseXOR(F.col("text_hash")))
+    salt = salt.when(F.col("left_state") == _ABSENT, F.col("right"))
+    in_order = Window.partitionBy("core", salt).orderBy("id", "text_hash", "start")
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    states = {
+        f"{side}_state": F.when(F.col(f"{side}_state") != _UNDECIDED, F.col(f"{side}_state"))
+        .when(F.min(side).over(group) != F.max(side).over(group), _TO_GROW)
+        .when(F.rank().over(in_order) > 1, _LATER)
+        for side in ("left", "right")
+    }
+    return (
+        units.withColumns(states)
+        .where(F.col("left_state").isin(_LATER, _TO_GROW) | F.col("right_state").isin(_LATER, _TO_GROW))
+        .groupBy(F.struct("id", "text_hash"))
+        .agg(F.collect_set(F.struct("start", "before", "after", *states)))
+    )
+
+
+def _later_occurrences(units: DataFrame) -> DataFrame:
+    """Per document key, the word ranges that occur earlier somewhere. One occurrence per batch meets the others."""
+    outranked = F.col("state") == _LATER
+    salt = F.when(outranked, F.hash("id", "text_hash"))
+    rank = F.rank().over(Window.partitionBy("high", "low", salt).orderBy("id", "text_hash", "stop"))
     return (
         units.withColumn("rank", rank)
-        .where(F.col("outranked") | (F.col("rank") > 1))
+        .where(outranked | (F.col("rank") > 1))
         .groupBy(F.struct("id", "text_hash"))
         .agg(F.collect_set(F.struct("first", "stop")))
     )
 
 
-def _hash_units(batches: Iterable[pa.RecordBatch], unit: str, passage_words: int | None) -> Iterator[pa.RecordBatch]:
+def _hash_units(batches: Iterable[pa.RecordBatch], unit: str, seeds: _Seeds | None) -> Iterator[pa.RecordBatch]:
+    """One row for each unit and each seed, with what its own batch can tell of it."""
     for batch in batches:
-        batch = batch.take(pc.sort_indices(batch["key"], [("id", "ascending"), ("text_hash", "ascending")]))
-        keys = batch["key"].to_pylist()
         earlier: set[bytes] = set()
-        digests, places, outranked = [], [], []
-        for row, text in enumerate(batch["text"].to_pylist()):
-            if row and keys[row] == keys[row - 1]:
-                continue
-            words, ranges = _units(text, unit, passage_words)
-            own_stops: dict[bytes, int] = {}
+        lefts: dict[bytes, set[bytes]] = {}
+        rights: dict[bytes, set[bytes]] = {}
+        digests, places = [], []
+        for row, words, ranges in _documents(batch, unit):
             for first, stop in ranges:
                 digest = xxh3_128_digest(b" ".join(words[first:stop]))
-                earliest_stop = own_stops.setdefault(digest, stop)
-                # In periodic text a stretch can overlap its own first occurrence, which has to stay whole.
-                if not first < earliest_stop < stop:
-                    digests.append(digest)
-                    places += row, first, stop
-                    outranked.append(earliest_stop < stop or digest in earlier)
-            earlier.update(own_stops)
-        high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-        rows, firsts, stops = np.array(places, np.int32).reshape(-1, 3).T
-        columns = [*batch["key"].take(rows).flatten(), high, low, firsts, stops, np.array(outranked, bool)]
-        yield pa.record_batch(columns, names=["id", "text_hash", "high", "low", "first", "stop", "outranked"])
-
-
-def _units(text: str, unit: str, passage_words: int | None) -> tuple[list[bytes], list[tuple[int, int]]]:
-    """The normalised words of a text, and its units as ascending ranges of them."""
-    words: list[bytes] = []
-    ranges = set()
-    for part in _SEPARATORS[unit].split(unicodedata.normalize("NFC", text.casefold()).encode()):
-        if own := part.split():
-            ranges.add((len(words), len(words) + len(own)))
-            words += own
-    if passage_words is not None and len(words) >= passage_words:
-        length = passage_words - passage_words // 3
-        ranges.update((first, first + length) for first in _winnowed_starts(words, length, passage_words))
-    return words, sorted(ranges)
+                digests += digest[:8], bytes(8), digest[8:]
+                places += row, first, 0, stop - first, _ABSENT, _LATER if digest in earlier else _UNDECIDED
+                earlier.add(digest)
+            for core, left, right, start, before, after in _hashed_seeds(words, seeds):
+                digests += core, left, right
+                places += row, start, before, after, _note_margin(lefts, core, left), _note_margin(rights, core, right)
+        yield _rows(batch, digests, places, *_UNIT_COLUMNS)
+
+
+def _hashed_seeds(words: list[bytes], seeds: _Seeds | None) -> Iterator[tuple[bytes, bytes, bytes, int, int, int]]:
+    """Each seed's digests, alone and with either margin, its start, and the words it can cut before and after that."""
+    if seeds is None or len(words) < sum(seeds):
+        return
+    length, margin = seeds
+    own_starts: dict[bytes, int] = {}
+    for start in _winnowed_starts(words, length, length + margin):
+        first, end, stop = max(start - margin, 0), start + length, min(start + length + margin, len(words))
+        core = xxh3_64_digest(b" ".join(words[start:end]))
+        left, right = xxh3_64_digest(b" ".join(words[first:end]), 1), xxh3_64_digest(b" ".join(words[start:stop]), 1)
+        # In periodic text a seed can overlap its own first occurrence, which it must not cut.
+        if (earliest := own_starts.setdefault(core, start)) < start:
+            first = max(first, earliest + length)
+        yield core, left, right, start, start - first, stop - start
+
+
+def _note_margin(seen: dict[bytes, set[bytes]], core: bytes, margin: bytes) -> int:
+    """The state of one side of a seed. Two margins are enough to show the other batches that they differ."""
+    known = seen.setdefault(core, set())
+    if margin in known:
+        return _LATER
+    known.add(margin)
+    return _UNDECIDED if len(known) <= 2 else _TO_GROW
+
+
+def _grow_matches(batches: Iterable[pa.RecordBatch], unit: str, seeds: _Seeds | None) -> Iterator[pa.RecordBatch]:
+    """The runs that are known to occur earlier, and one row for each step by which a match may go on."""
+    for batch in batches:
+        earlier: set[bytes] = set()
+        digests, places = [], []
+        for row, words, _ in _documents(batch, unit):
+            later = []
+            for match in sorted(batch["found"][row].as_py(), key=lambda each: each["start"]):
+                start, lowest = match["start"], match["start"] - match["before"]
+                if match["left_state"] == _LATER:
+                    later.append({"first": lowest, "stop": start + seeds.length})
+                if match["right_state"] == _LATER:
+                    later.append({"first": max(start, lowest), "stop": start + match["after"]})
+                for first, stop in _steps(match, len(words), seeds):
+                    # With the seed's place in its digest, a range grown from two seeds is no repeat of itself.
+                    digest = xxh3_128_digest(b" ".join(words[first:stop]), start - first)
+                    if digest in earlier:
+                        later.append({"first": max(first, lowest), "stop": stop})
+                    else:
+                        earlier.add(digest)
+                        digests.append(digest)
+                        places += row, max(first, lowest), stop, _UNDECIDED
+            for first, stop in _merged(later):
+                digests.append(bytes(16))
+                places += row, first, stop, _LATER
+        yield _rows(batch, digests, places, *_STEP_COLUMNS)
+
+
+def _steps(match: dict[str, int], word_count: int, seeds: _Seeds | None) -> Iterator[tuple[int, int]]:
+    """The ranges of a seed with more and more words of each margin into which it has to be grown."""
+    start = match["start"]
+    if match["left_state"] == _TO_GROW:
+        yield from ((first, start + seeds.length) for first in range(max(start - seeds.margin, 0), start))
+    if match["right_state"] == _TO_GROW:
+        yield from ((start, stop) for stop in range(start + seeds.length, min(start + sum(seeds), word_count) + 1))
+
+
+def _documents(batch: pa.RecordBatch, unit: str) -> Iterator[tuple[int, list[bytes], list[tuple[int, int]]]]:
+    """Each document once, earliest first: its row, its normalised words, and its units as ranges of them."""
+    keys, previous = batch["key"].to_pylist(), None
+    for row in pc.sort_indices(batch["key"], [("id", "ascending"), ("text_hash", "ascending")]).to_pylist():
+        if keys[row] == previous:
+            continue
+        previous, words, ranges = keys[row], [], []
+        text = unicodedata.normalize("NFC", batch["text"][row].as_py().casefold())
+        for part in _SEPARATORS[unit].split(text.encode()):
+            if own := part.split():
+                ranges.append((len(words), len(words) + len(own)))
+                words += own
+        yield row, words, ranges
+
+
+def _row_type(hashes: Sequence[str], numbers: Sequence[str]) -> pa.StructType:
+    return pa.struct(dict.fromkeys(["id", "text_hash", *hashes], pa.int64()) | dict.fromkeys(numbers, pa.int32()))
+
+
+def _rows(
+    batch: pa.RecordBatch, digests: list[bytes], places: list[int], hashes: Sequence[str], numbers: Sequence[str]
+) -> pa.RecordBatch:
+    """Per result, ``digests`` holds 8 bytes for each of ``hashes``, and ``places`` its row and its ``numbers``."""
+    hash_columns = np.frombuffer(b"".join(digests), np.int64).reshape(-1, len(hashes)).T
+    rows, *number_columns = np.array(places, np.int32).reshape(-1, len(numbers) + 1).T
+    columns = [*batch["key"].take(rows).flatten(), *hash_columns, *number_columns]
+    return pa.record_batch(columns, names=["id", "text_hash", *hashes, *numbers])
 
 
 def _winnowed_starts(words: list[bytes], length: int, passage_words: int) -> list[int]:

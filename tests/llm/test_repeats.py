@@ -10,7 +10,7 @@ from blockweir.llm.queries import repeated_text
 from blockweir.llm.repeats import remove_repeats
 from tests.llm.corpus import prose, sample_rows, table, with_extras
 from tests.support.compare import rows_of
-from tests.support.sessions import sample_folder
+from tests.support.sessions import sample_folder, session_with
 
 
 def windows(text: str, size: int = 50) -> set[tuple[str, ...]]:
@@ -75,6 +75,37 @@ def test_passages_inside_lines_are_cut_and_nothing_else(spark):
         assert (passage in text) == (doc < 20) == (not cuts)
 
 
+def test_a_pasted_passage_is_cut_from_end_to_end(spark):
+    def words(name: str, count: int) -> list[str]:
+        return [f"{name}.{at}" for at in range(count)]
+
+    rows, expected = [], []
+    for doc in range(90):
+        before, after = words(f"a{doc}", doc % 23), words(f"b{doc}", doc % 19)
+        rows.append((doc, " ".join(before + words(f"p{doc % 10}", 50 + doc % 10 * 13) + after)))
+        expected.append(rows[-1] if doc < 10 else (doc, " ".join(before + after)))
+    docs = table(spark, Random(0).sample(rows, len(rows)))
+    assert rows_of(remove_repeats(docs), "doc_id", "text") == expected
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "10000"])
+def test_a_match_grows_as_far_as_any_earlier_occurrence_agrees(spark, batch_rows):
+    # Each text wraps the one before it in two more words, so the earliest is not the longest match.
+    rows = [(doc, " ".join(f"w{at}" for at in range(-doc, 50 + doc))) for doc in range(25)]
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    expected = [rows[0], *((doc, f"w{-doc} w{49 + doc}") for doc in range(1, 25))]
+    assert rows_of(remove_repeats(table(session, rows[::-1])), "doc_id", "text") == expected
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "10000"])
+def test_periodic_text_keeps_its_beginning_and_no_tail(spark, batch_rows):
+    period = prose(1, 60, words_per_line=60)
+    rows = [(1, " ".join(["ha"] * 200)), (2, f"own {'ha ' * 90}end"), (3, " ".join([period] * 4))]
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    expected = [(1, " ".join(["ha"] * 34)), (2, "own end"), (3, period)]
+    assert rows_of(remove_repeats(table(session, rows)), "doc_id", "text") == expected
+
+
 def test_no_long_passage_of_the_sample_is_left_twice(spark):
     originals = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
     seen: set[tuple[str, ...]] = set()
