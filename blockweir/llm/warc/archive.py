@@ -12,8 +12,10 @@ GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 _PLAIN_MAGIC = b"WARC/1."
 _GZIP_MAGIC = b"\x1f\x8b\x08"
-# Bounding the lines keeps a payload of endless header lines from being read again for each of them.
-_HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:(?:[\w.-]+:|[ \t])[^\r\n]*\r\n){0,500}+)")
+_VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
+_VERSION_BYTES = len(_VERSION_LINES[0])
+_FIELDS = re.compile(rb"(?:(?:[\w.-]+:|[ \t])[^\r\n]*\r\n)*+")
+_LENGTH_FIELD = re.compile(rb"^content-length:", re.IGNORECASE | re.MULTILINE)
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 _READ_AHEAD_BYTES = 1 << 20
 _STEP_BYTES = 1 << 13
@@ -43,33 +45,55 @@ class Archive:
     def candidates(self, start: int, stop: int) -> Iterator[tuple[int, int]]:
         """(offset, successor) of all that looks like a whole record and begins in the range, also inside payloads."""
         magic = _GZIP_MAGIC if self._compressed else _PLAIN_MAGIC
-        end_of = self._member_end if self._compressed else self._record_end
-        for match in re.finditer(re.escape(magic), self._read(start, stop - start + len(magic) - 1)):
-            if successor := end_of(start + match.start()):
-                yield start + match.start(), successor
+        matches = re.finditer(re.escape(magic), self._read(start, stop - start + len(magic) - 1))
+        offsets = [start + match.start() for match in matches]
+        successors = map(self._member_end, offsets) if self._compressed else self._record_ends(offsets)
+        return ((offset, successor) for offset, successor in zip(offsets, successors) if successor)
 
     def records(self, offset: int, length: int) -> Iterator[tuple[dict[str, str], bytes]]:
         """The header fields, by lower-case name, and the block of each record in a verified range."""
         data = self._read(offset, length)
         data, at = zlib.decompress(data, GZIP_FORMAT) if self._compressed else data, 0
         while at < len(data):
-            head = _HEAD.match(data, at)
+            head = data.startswith(_VERSION_LINES, at) and _FIELDS.match(data, at + _VERSION_BYTES)
             if not head or not (parsed := _parse_head(head)):
                 raise ValueError(f"the gzip member at offset {offset} holds a broken record")
             fields, block_start, block_end = parsed
             yield fields, data[block_start:block_end]
             at = block_end + len(END_OF_RECORD)
 
-    def _record_end(self, offset: int) -> int | None:
-        wanted = _STEP_BYTES
-        # The head is whole once a full line follows its last field.
-        while (head := _HEAD.match(data := self._read(offset, wanted))) and data.find(b"\n", head.end()) < 0:
-            if len(data) < wanted:
-                return None
-            wanted *= 8
-        if not head or not (parsed := _parse_head(head)):
+    def _record_ends(self, offsets: list[int]) -> Iterator[int | None]:
+        """For each of the ascending offsets, the end of the record that starts there. A head may be of any length.
+
+        Heads that start within one run of header lines end together and go by its last length field. So the run
+        is read once, however many of its lines look like the start of a record.
+        """
+        head_end, length_at, end = 0, -1, None
+        for offset in offsets:
+            is_start = self._read(offset, _VERSION_BYTES) in _VERSION_LINES
+            if is_start and offset >= head_end:
+                length_at, head_end = self._scan_fields(offset + _VERSION_BYTES)
+                end = self._record_end(length_at, head_end) if offset < length_at else None
+            yield end if is_start and offset < length_at else None
+
+    def _scan_fields(self, offset: int) -> tuple[int, int]:
+        """Of the header lines from ``offset`` on: where the last length field starts, or -1, and where they end."""
+        length_at, wanted = -1, _STEP_BYTES
+        while True:
+            data = self._read(offset, wanted)
+            size = _FIELDS.match(data).end()
+            for field in _LENGTH_FIELD.finditer(data, 0, size):
+                length_at = offset + field.start()
+            offset += size
+            # The head is whole once a full line follows its last field.
+            if data.find(b"\n", size) >= 0 or len(data) < wanted:
+                return length_at, offset
+            wanted = _STEP_BYTES if size else wanted * 8
+
+    def _record_end(self, length_at: int, head_end: int) -> int | None:
+        if not (parsed := _parse_head(_FIELDS.match(self._read(length_at, head_end + 2 - length_at)))):
             return None
-        end = offset + parsed[2]
+        end = length_at + parsed[2]
         return end + len(END_OF_RECORD) if self._read(end, len(END_OF_RECORD)) == END_OF_RECORD else None
 
     def _member_end(self, offset: int) -> int | None:
@@ -93,7 +117,7 @@ class Archive:
 
 def _parse_head(head: re.Match[bytes]) -> tuple[dict[str, str], int, int] | None:
     """The fields, and where the block starts and ends. None without a blank line or a valid length."""
-    lines = _FOLDED_LINE.sub(" ", head[1].decode(errors="replace")).split("\r\n")[:-1]
+    lines = _FOLDED_LINE.sub(" ", head[0].decode(errors="replace")).split("\r\n")[:-1]
     fields = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
     length = fields.get("content-length", "")
     if not head.string.startswith(b"\r\n", head.end()) or not re.fullmatch("[0-9]{1,18}", length):

@@ -3,13 +3,16 @@
 import gzip
 import hashlib
 from base64 import b32encode
+from contextlib import closing
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from blockweir.errors import ConfigurationError
 from blockweir.llm.queries import archive_round_trip
 from blockweir.llm.warc import read_records, read_warc, record_index, write_warc
+from blockweir.llm.warc.archive import Archive
 from tests.llm.corpus import prose, sample_rows, table, with_extras
 from tests.support.compare import rows_of
 
@@ -69,6 +72,28 @@ def test_records_quoted_inside_payloads_are_rejected(spark, tmp_path, split_byte
     assert rows_of(read_warc(spark, str(tmp_path), split_bytes), "url", "payload") == sorted(expected)
 
 
+@pytest.mark.parametrize("split_bytes", [9000, 1 << 20])
+def test_a_head_may_have_any_number_of_lines(spark, tmp_path, split_bytes):
+    # Made-up heads: many fields before the length, and one field of many folded lines after it.
+    fields = b"".join(b"Field-%d: WARC/1.0\r\n" % number for number in range(1500))
+    many = record("many", b"one").replace(b"content-length", fields + b"content-length")
+    folded = record("folded", b"two").replace(b"\r\n\r\n", b"\r\nNote:" + b"\r\n more" * 1500 + b"\r\n\r\n", 1)
+    for suffix, wrap in ((".warc", bytes), (".warc.gz", stored_member)):
+        (tmp_path / f"long{suffix}").write_bytes(b"".join(map(wrap, [many, folded, record("last", b"three")])))
+    result = read_warc(spark, str(tmp_path), split_bytes).selectExpr("url", "payload", "size(headers)")
+    assert rows_of(result) == sorted([("many", b"one", 1503), ("folded", b"two", 4), ("last", b"three", 3)] * 2)
+
+
+def test_a_run_of_header_lines_is_not_read_again_for_each_line(tmp_path, monkeypatch):
+    # A made-up trap: every line of the payload looks like the start of a record.
+    data = record("trap", b"field: WARC/1.0\r\n" * 5000)
+    (tmp_path / "trap.warc").write_bytes(data)
+    with closing(Archive(f"{tmp_path}/trap.warc")) as archive:
+        monkeypatch.setattr(archive, "_read", read := Mock(wraps=archive._read))
+        assert list(archive.candidates(0, len(data))) == [(0, len(data))]
+    assert sum(call.args[1] for call in read.call_args_list) < 4 * len(data)
+
+
 def test_a_cut_off_file_is_never_read_silently(spark, tmp_path):
     first = record("a" * 20_000, b"whole")
     # Deliberately cut off for the test.
