@@ -11,6 +11,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+ARROW_BATCH_BYTES = 2 << 20
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,6 +22,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # A batch of ingest compiles more classes than the default cache holds, and would do so every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Texts go to Python in small batches, which keeps the memory of its workers low.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(ARROW_BATCH_BYTES),
     # Balances and signal never expire, so streaming state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
