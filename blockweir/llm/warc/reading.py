@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from blockweir.functions.basics import spare_name
 from blockweir.llm.warc.archive import Archive
 from blockweir.llm.warc.boundaries import SPLIT_BYTES, entered_splits, verified_records
-from blockweir.llm.workers import BATCH_BYTES, map_batches
+from blockweir.llm.workers import map_batches
 from blockweir.operators.joins import lookup
+from blockweir.session import ARROW_BATCH_BYTES
 
 # The header fields that also get a column of their own.
 _FIELD_COLUMNS = {
@@ -88,7 +89,7 @@ def _fetch(batches: Iterable[pa.RecordBatch], strict: bool) -> Iterator[pa.Recor
                 for fields, block in archive.records(place["offset"], place["length"]):
                     rows.append((path, place["offset"], fields, *_head_and_payload(fields, block)))
                     size += place["length"] + len(block)
-                    if size >= BATCH_BYTES:
+                    if size >= ARROW_BATCH_BYTES:
                         yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD))
                         rows, size = [], 0
     yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD))
