@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from blockweir.llm.calibration import sigmoid
+
 TREES = 80
 DEPTH = 6
 LEARNING_RATE = 0.3
@@ -35,11 +37,6 @@ def log_odds(trees: list[Tree], features: np.ndarray) -> np.ndarray:
     return sum(tree.predict(features) for tree in trees)
 
 
-def sigmoid(scores: np.ndarray) -> np.ndarray:
-    """Log odds as probabilities."""
-    return (1 + np.tanh(scores / 2)) / 2
-
-
 def fit_trees(features: np.ndarray, labels: np.ndarray) -> list[Tree]:
     """Newton boosting of the logistic loss, with each split chosen from a histogram of the gradients."""
     cuts = np.array([_cuts(column) for column in features.T])

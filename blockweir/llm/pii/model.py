@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.errors import ConfigurationError
+from blockweir.llm.calibration import platt_line, sigmoid
 from blockweir.llm.frames import bounded_sample, text_or_empty
-from blockweir.llm.pii.boosting import Tree, fit_trees, log_odds, sigmoid
+from blockweir.llm.pii.boosting import Tree, fit_trees, log_odds
 from blockweir.llm.pii.features import features_of
 from blockweir.llm.pii.patterns import CANDIDATE_KINDS, Span, candidate_spans
 from blockweir.llm.workers import column_function
@@ -19,7 +20,6 @@ SAMPLE_ROWS = 40_000
 MISS_COST = 2.0
 
 _THRESHOLD_CHOICES = np.linspace(0.05, 0.95, 19)
-_NEWTON_STEPS = 30
 _CANDIDATES = pa.list_(pa.struct({"kind": pa.string(), "features": pa.list_(pa.float32()), "label": pa.bool_()}))
 
 
@@ -61,7 +61,7 @@ def fit_span_model(examples: DataFrame, sample_rows: int = SAMPLE_ROWS, miss_cos
     trees = fit_trees(features[~held_out], labels[~held_out])
 
     scores, kinds, labels = log_odds(trees, features[held_out]), kinds[held_out], labels[held_out]
-    slope, intercept = _calibration(scores, labels)
+    slope, intercept = platt_line(scores, labels)
     chances = sigmoid(slope * scores + intercept)
     thresholds = {
         kind: _cheapest_threshold(chances[kinds == kind], labels[kinds == kind], miss_cost) for kind in CANDIDATE_KINDS
@@ -84,17 +84,6 @@ def _is_among(span: Span, truth: list[dict[str, int]]) -> bool:
     return any(span.start == true["start"] and 0 <= span.end - true["end"] <= 1 for true in truth)
 
 
-def _calibration(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: a logistic regression on the score, with targets kept just short of certainty."""
-    targets = np.where(labels, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
-    design, line = np.column_stack([scores, np.ones(len(scores))]), np.zeros(2)
-    for _ in range(_NEWTON_STEPS):
-        chances = sigmoid(design @ line)
-        curvature = design.T @ (design * (chances * (1 - chances))[:, None]) + 1e-6 * np.eye(2)
-        line += np.linalg.solve(curvature, design.T @ (targets - chances))
-    return float(line[0]), float(line[1])
-
-
 def _cheapest_threshold(chances: np.ndarray, labels: np.ndarray, miss_cost: float) -> float:
     """Among equally cheap thresholds, the nearest to the one that perfect calibration would call for."""
 

@@ -21,12 +21,14 @@ from blockweir.llm.pii.patterns import BASE_KINDS
 from blockweir.llm.quality import judge_quality, learn_quality_rules
 from blockweir.llm.repeats import remove_repeats
 from blockweir.llm.simhash import near_duplicate_groups
+from blockweir.llm.toxicity import fit_toxicity_model, score_toxicity
 from blockweir.llm.url_rules import judge_urls
 from blockweir.llm.warc import read_warc, resolve_revisits, write_warc
 from blockweir.llm.workers import column_function
 from blockweir.sources.scratch import materialized, scratch_folder
 
 END_OF_DOCUMENT_ID = 0
+TOXIC_FROM_SCORE = 0.7
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 _URL_RULES_SQL = f"(VALUES {', '.join(map(str, URL_RULES.items()))}) AS given (rule, verdict)"
@@ -151,6 +153,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and its toxic passages. The labels of a third are ``held_out``."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "passages"
+    )
+
+
 def _sha256_of_ids(id_lists: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(ids).hexdigest() for ids in _as_little_endian(id_lists)], pa.string())
 
