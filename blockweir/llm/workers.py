@@ -18,6 +18,7 @@ from blockweir.session import ARROW_BATCH_BYTES
 from blockweir.sources.files import Folder
 from blockweir.sources.scratch import application_folder
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE_NAME = "blockweir-workers.zip"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -29,13 +30,8 @@ def column_function(
 
     It is declared nondeterministic only so that Spark does not run it again for each use of its result.
     """
-
-    def in_small_batches(*arrays):
-        batch = pa.record_batch(list(arrays), names=[str(place) for place in range(len(arrays))])
-        return pa.concat_arrays([function(*small.columns) for small in _small_batches([batch])])
-
     prepare_workers(spark)
-    return F.arrow_udf(in_small_batches, _spark_type(returns)).asNondeterministic()
+    return F.arrow_udf(lambda *arrays: function(*arrays), _spark_type(returns)).asNondeterministic()
 
 
 def map_batches(
@@ -43,11 +39,17 @@ def map_batches(
 ) -> DataFrame:
     """Pass each partition of ``rows`` through ``function`` as a stream of Arrow batches."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(_small_batches(batches)), _spark_type(row))
+    return rows.mapInArrow(function, _spark_type(row))
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Send the library to the executors, once."""
+    """Send the library to the executors once.
+
+    A session from ``build_session``, or any other with a limit on the bytes of a batch, is left as it is. One
+    without gets the same limit, as Spark's default makes the executors hold hundreds of megabytes more.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(ARROW_BATCH_BYTES))
     if spark.sparkContext not in _supplied:
         folder = Folder(spark, application_folder(spark))
         if not folder.has(_ARCHIVE_NAME):
@@ -56,15 +58,6 @@ def prepare_workers(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
-def _small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Working on a batch takes many times its size, so those of a session with a higher limit are halved."""
-    for batch in batches:
-        if batch.nbytes <= 2 * ARROW_BATCH_BYTES or len(batch) == 1:
-            yield batch
-        else:
-            yield from _small_batches([batch.slice(0, len(batch) // 2), batch.slice(len(batch) // 2)])
-
-
 def _spark_type(given: str | pa.DataType) -> str | DataType:
     return given if isinstance(given, str) else from_arrow_type(given)
 
