@@ -1,22 +1,27 @@
 """Validating and decoding the ``topics`` and ``data`` columns of a log, by the Ethereum ABI.
 
-Indexed parameters fill the topics after the first; the others take one 32-byte word each from the start
-of ``data``. The word of a ``bytes`` or ``string`` parameter is an offset, where a length and then the
-content stand.
+Indexed parameters fill the topics after the first; the others take their 32-byte words from the start
+of ``data``. The word of a parameter whose size varies is an offset, where its length and then its
+content stand. The members of a tuple and the elements of an array are laid out in the same way again.
 
 Each function takes the layouts of many events, by the value of the log's ``table_name`` column, and
 gives one expression for all of them. Events share most of their layouts, so it stays small. It is
 assembled as SQL text from plain scalar functions, which Spark compiles; looping over a layout with
-array functions would be interpreted, and slower. Only a number of over 120 bits takes such a loop.
+array functions would be interpreted, and slower. Only arrays, tuples, negative numbers and those of over
+120 bits take such a loop.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from blockweir.functions.abi_types import AbiType, abi_type
+
 WORD_DIGITS = 64
 
 # No block has room for this many bytes, so any greater offset or length is just as far out of range.
@@ -26,21 +31,21 @@ _BEYOND_ANY_LOG = 2**28
 _NARROW_DIGITS = 30
 # Wider ones are built in three limbs of this many decimal digits, which leaves room to shift them by 32 bits.
 _LIMB_DIGITS = 26
+_HEX_DIGITS = "0123456789abcdef"
+_DATA_DIGITS = "(octet_length(data) - 2)"
+
+# The SQL for so many last digits of some word.
+_Word = Callable[[int], str]
 
 
 @dataclass(frozen=True)
 class Field:
     """Where a log holds one parameter: ``slot`` counts topics if it is indexed, and words otherwise."""
 
-    abi_type: str
+    kind: AbiType
     is_indexed: bool
     slot: int
 
-    @property
-    def is_dynamic(self) -> bool:
-        """Whether the word points at content. That of an indexed parameter never does: it is the content's hash."""
-        return self.abi_type in ("bytes", "string") and not self.is_indexed
-
 
 Layout = Sequence[Field]
 
@@ -49,9 +54,13 @@ def layout_of(parameters: Iterable[tuple[str, bool]]) -> Layout:
     """The fields of an event, from each parameter's ABI type and whether it is indexed."""
     next_slot = {True: 1, False: 0}
     layout = []
-    for abi_type, is_indexed in parameters:
-        layout.append(Field(abi_type, is_indexed, next_slot[is_indexed]))
-        next_slot[is_indexed] += 1
+    for name, is_indexed in parameters:
+        kind = abi_type(name)
+        # The topic of anything but a plain word is only a hash of its content.
+        if is_indexed and (kind.is_dynamic or kind.is_composite):
+            kind = abi_type("bytes32")
+        layout.append(Field(kind, is_indexed, next_slot[is_indexed]))
+        next_slot[is_indexed] += kind.words
     return layout
 
 
@@ -70,16 +79,24 @@ def topics_are_well_formed(layouts: Mapping[str, Layout]) -> Column:
 
 
 def data_is_well_formed(layouts: Mapping[str, Layout]) -> Column:
-    """Whether ``data`` is whole bytes of hex that hold every word and all content. Never null."""
-    digits = "(octet_length(data) - 2)"
+    """Whether ``data`` is whole bytes of hex that hold every word and all content. Never null.
+
+    The parts of an array or tuple must not add up to more than all of ``data``. Offsets that point at the same
+    content again and again could otherwise make a small log decode to gigabytes.
+    """
+    digits = _DATA_DIGITS
     is_hex = f"substr(data, 1, 2) IN ('0x', '0X') AND unhex({_digits('data', 0, digits)}) IS NOT NULL"
 
     def word_digits(layout: Layout) -> str:
-        return str(WORD_DIGITS * sum(not field.is_indexed for field in layout))
+        return str(WORD_DIGITS * sum(field.kind.words for field in layout if not field.is_indexed))
+
+    def fits(field: Field) -> str:
+        at = _bytes_as_digits(_word(field))
+        needed = _size(field.kind, at) if field.kind.is_composite else " + ".join(_content_extent(at))
+        return f"{needed} <= {digits}"
 
     def content_fits(layout: Layout) -> str:
-        extents = [_content_extent(field) for field in layout if field.is_dynamic]
-        return " AND ".join(f"{start} + {length} <= {digits}" for start, length in extents) or "true"
+        return " AND ".join(fits(field) for field in layout if field.kind.is_dynamic) or "true"
 
     return _all_hold(
         [
@@ -94,7 +111,7 @@ def parameter_values(layouts: Mapping[str, Layout]) -> Column:
     """The parameters of a well-formed log as an array of text, in declared order.
 
     Numbers are in base 10 with all 256 bits, flags are ``true`` or ``false``, strings are themselves, and
-    the rest is lower-case hex.
+    the rest is lower-case hex. An array or a tuple is a JSON array of such texts, which ``from_json`` can take apart.
     """
 
     def value_at(place: int) -> str:
@@ -116,26 +133,120 @@ def _per_event(layouts: Mapping[str, Layout], expression: Callable[[Layout], str
 
 
 def _text(field: Field) -> str:
-    if field.abi_type == "address":
-        return _as_hex(_word(field, last_digits=40))
-    if field.abi_type.startswith("uint"):
-        return _base_10(field)
-    if field.abi_type == "bool":
-        return f"if({_word(field)} = repeat('0', {WORD_DIGITS}), 'false', 'true')"
-    if field.is_dynamic:
-        content = _digits("data", *_content_extent(field))
-        return f"make_valid_utf8(string(unhex({content})))" if field.abi_type == "string" else _as_hex(content)
-    size = field.abi_type.removeprefix("bytes")
-    is_short = size.isdigit() and 2 * int(size) < WORD_DIGITS
-    return _as_hex(f"left({_word(field)}, {2 * int(size)})" if is_short else _word(field))
-
-
-def _base_10(field: Field) -> str:
+    if field.kind.is_dynamic:
+        return _text_at(field.kind, _bytes_as_digits(_word(field)))
+    if field.kind.is_composite:
+        return _text_at(field.kind, str(field.slot * WORD_DIGITS))
+    return _word_as_text(field.kind.name, partial(_word, field))
+
+
+def _text_at(kind: AbiType, at: str) -> str:
+    """The value that starts after ``at`` digits of ``data``."""
+
+    def as_json(part: AbiType, start: str) -> str:
+        text = _text_at(part, start)
+        return text if part.is_composite else f"trim(BOTH '[]' FROM to_json(array({text})))"
+
+    if kind.is_composite:
+        return _with_start(kind, at, lambda start: f"'[' || array_join({_parts(kind, start, as_json)}, ',') || ']'")
+    if kind.is_dynamic:
+        content = _digits("data", *_content_extent(at))
+        return f"make_valid_utf8(string(unhex({content})))" if kind.name == "string" else _as_hex(content)
+    return _word_as_text(kind.name, lambda digits: _digits("data", f"{at} + {WORD_DIGITS - digits}", digits))
+
+
+def _size(kind: AbiType, at: str) -> str:
+    """The digits that a dynamic value takes with all its parts. Null if one lies outside ``data``, or all exceed it."""
+
+    def content(start: str) -> str:
+        first, length = _content_extent(start)
+        return f"if({first} + {length} <= {_DATA_DIGITS}, bigint({WORD_DIGITS} + {length}), NULL)"
+
+    def members(start: str) -> str:
+        heads = WORD_DIGITS * sum(member.words for member in kind.members)
+        tails = " + ".join(_size(*placed) for placed in _placed_members(kind, start) if placed[0].is_dynamic)
+        return f"if({start} + {heads} <= {_DATA_DIGITS}, {heads} + {tails}, NULL)"
+
+    def elements(start: str) -> str:
+        first, count, places, place, element_at = _placed_elements(kind, start)
+        total = heads = f"bigint({count}) * {WORD_DIGITS * kind.element.words}"
+        if kind.element.is_dynamic:
+            step = f"if(taken <= {_DATA_DIGITS}, taken + {_size(kind.element, element_at)}, NULL)"
+            total = f"aggregate({places}, {heads}, (taken, {place}) -> {step})"
+        return f"if({first} + {heads} <= {_DATA_DIGITS}, {total}, NULL)"
+
+    measure = members if kind.members else elements if kind.element else content
+    return _with_start(kind, at, lambda start: f"if({start} < {_DATA_DIGITS}, {measure(start)}, NULL)")
+
+
+def _parts(kind: AbiType, start: str, expression: Callable[[AbiType, str], str]) -> str:
+    """An array with ``expression`` of the type and the start of each member or element."""
+    if kind.members:
+        return f"array({', '.join(expression(*placed) for placed in _placed_members(kind, start))})"
+    _, _, places, place, element_at = _placed_elements(kind, start)
+    return f"transform({places}, {place} -> {expression(kind.element, element_at)})"
+
+
+def _placed_members(kind: AbiType, start: str) -> list[tuple[AbiType, str]]:
+    words_before = accumulate((member.words for member in kind.members), initial=0)
+    return [(member, _start_of(member, start, str(words))) for member, words in zip(kind.members, words_before)]
+
+
+def _placed_elements(kind: AbiType, start: str) -> tuple[str, str, str, str, str]:
+    """Where an array's elements begin, their number, their places, a variable for one, and where that one starts."""
+    first, count = start, str(kind.length)
+    if kind.length is None:
+        first, digits = _content_extent(start)
+        count = f"({digits} DIV 2)"
+    place = f"place_{len(kind.name)}"
+    places = f"slice(sequence(0, int({count})), 1, int({count}))"
+    return first, count, places, place, _start_of(kind.element, first, f"{place} * {kind.element.words}")
+
+
+def _start_of(part: AbiType, first: str, words_before: str) -> str:
+    """A part stands in its own place, unless an offset does, which counts from the ``first`` part's place."""
+    own_place = f"({first} + {words_before} * {WORD_DIGITS})"
+    return f"({first} + {_bytes_as_digits(_digits('data', own_place, WORD_DIGITS))})" if part.is_dynamic else own_place
+
+
+def _with_start(kind: AbiType, at: str, body: Callable[[str], str]) -> str:
+    # A type's name is longer than those of its parts, so nested values get different variables.
+    return _let(f"start_{len(kind.name)}", at, body)
+
+
+def _let(variable: str, value: str, body: Callable[[str], str]) -> str:
+    return f"transform(array({value}), {variable} -> {body(variable)})[0]"
+
+
+def _word_as_text(name: str, word: _Word) -> str:
+    whole = word(WORD_DIGITS)
+    if name == "address":
+        return _as_hex(word(40))
+    if name.startswith("uint"):
+        return _base_10(word)
+    if name.startswith("int"):
+        return f"if(left({whole}, 1) < '8', {_base_10(word)}, '-' || {_negated_base_10(whole)})"
+    if name == "bool":
+        return f"if({whole} = repeat('0', {WORD_DIGITS}), 'false', 'true')"
+    digits = 2 * int(name.removeprefix("bytes"))
+    return _as_hex(f"left({whole}, {digits})" if digits < WORD_DIGITS else whole)
+
+
+def _negated_base_10(word: str) -> str:
+    """Two's complement digit by digit: final zeros stay, the digit before them is taken from 16, the others from 15."""
+    digits = f"trim(TRAILING '0' FROM lower({word}))"
+    leading = f"translate(left({digits}, length({digits}) - 1), '{_HEX_DIGITS}', '{_HEX_DIGITS[::-1]}')"
+    last = f"translate(right({digits}, 1), '{_HEX_DIGITS[1:]}', '{_HEX_DIGITS[:0:-1]}')"
+    negated = f"rpad({leading} || {last}, {WORD_DIGITS}, '0')"
+    return _let("negated", negated, lambda own: _base_10(lambda count: f"right({own}, {count})"))
+
+
+def _base_10(word: _Word) -> str:
     half = _NARROW_DIGITS // 2
-    high, low = f"left({_word(field, _NARROW_DIGITS)}, {half})", _word(field, half)
+    high, low = f"left({word(_NARROW_DIGITS)}, {half})", word(half)
     narrow = f"string(bigint(conv({high}, 16, 10)) * {16**half}BD + bigint(conv({low}, 16, 10)))"
-    is_narrow = f"startswith({_word(field)}, '{'0' * (WORD_DIGITS - _NARROW_DIGITS)}')"
-    return f"if({is_narrow}, {narrow}, {_wide_base_10(_word(field))})"
+    is_narrow = f"startswith({word(WORD_DIGITS)}, '{'0' * (WORD_DIGITS - _NARROW_DIGITS)}')"
+    return f"if({is_narrow}, {narrow}, {_wide_base_10(word(WORD_DIGITS))})"
 
 
 def _wide_base_10(word: str) -> str:
@@ -159,10 +270,9 @@ def _word(field: Field, last_digits: int = WORD_DIGITS) -> str:
     return _digits(text, end * WORD_DIGITS - last_digits, last_digits)
 
 
-def _content_extent(field: Field) -> tuple[str, str]:
-    """After how many digits of ``data`` the content of a dynamic field starts, and how many it has."""
-    offset = _bytes_as_digits(_word(field))
-    return f"({offset} + {WORD_DIGITS})", _bytes_as_digits(_digits("data", offset, WORD_DIGITS))
+def _content_extent(at: str) -> tuple[str, str]:
+    """For a length word after ``at`` digits of ``data``: after how many the content starts, and how many it has."""
+    return f"({at} + {WORD_DIGITS})", _bytes_as_digits(_digits("data", at, WORD_DIGITS))
 
 
 def _bytes_as_digits(word: str) -> str:
