@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blockweir.errors import RefusedRequestError
 from blockweir.ingest.live import LiveDataset
 from blockweir.sources.blocks import LAST_POSSIBLE_BLOCK, BlockRange
+from blockweir.sources.bucketed import BucketedDataset
 from blockweir.sources.dataset import Dataset
 
 FAILED = 1
@@ -44,6 +45,7 @@ def source_options(parser: ArgumentParser) -> None:
     parser.add_argument("--live", action="store_true", help="include the tip as well as sealed history")
     parser.add_argument("--history-from", metavar="STORE", help="read history from this store; implies --live")
     parser.add_argument("--tip-from", metavar="STORE", help="read the tip from this store; implies --live")
+    parser.add_argument("--buckets-from", metavar="STORE", help="read sealed allocations from their bucketed copy")
 
 
 def block_options(parser: ArgumentParser) -> None:
@@ -62,8 +64,10 @@ def output_options(parser: ArgumentParser) -> None:
 def open_dataset(spark: SparkSession, args: Namespace) -> Dataset:
     """The sealed or the live tables, as the options ask."""
     if args.live or args.history_from or args.tip_from:
+        if args.buckets_from:
+            raise RefusedRequestError("a bucketed copy holds sealed history only, and cannot be read live")
         return LiveDataset(spark, args.data, args.history_from, args.tip_from)
-    return Dataset(spark, args.data)
+    return BucketedDataset(spark, args.data, args.buckets_from) if args.buckets_from else Dataset(spark, args.data)
 
 
 def chosen_blocks(args: Namespace) -> BlockRange:

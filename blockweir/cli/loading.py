@@ -1,7 +1,6 @@
 """Commands that write and maintain a store. Each of them is safe to run again."""
 
 from argparse import Namespace
-from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -17,41 +16,27 @@ from blockweir.cli.common import (
     output_options,
     store_option,
 )
+from blockweir.errors import ConfigurationError
 from blockweir.ingest.allocation_store import AllocationStore
 from blockweir.ingest.event_store import EventStore
 from blockweir.ingest.history_store import HistoryStore
+from blockweir.ingest.quarantine import QUARANTINE
 from blockweir.ingest.reorg import UnfinalisedTip, with_remined_block
 from blockweir.ingest.response_import import ResponseImport
 from blockweir.ingest.windowed_backfill import WindowedBackfill
 from blockweir.sources.blocks import FETCH_WINDOW_BLOCKS, LAST_POSSIBLE_BLOCK
+from blockweir.sources.bucketed import write_buckets
 from blockweir.sources.catalog import Catalog
 from blockweir.sources.dataset import Dataset
 from blockweir.sources.event_tables import event_listing
-from blockweir.sources.inputs import FILES_PER_BATCH, follow_input, read_input
+from blockweir.sources.inputs import FILES_PER_BATCH
 from blockweir.sources.node_responses import RESULT_TYPES
 from blockweir.sources.project import catalog_changes, load_project
-from blockweir.sources.stored import BlockTable, open_table
-from blockweir.streaming.disputes import follow_dispute_outcomes
-from blockweir.streaming.epochs import follow_epoch_totals
-from blockweir.streaming.ingest import follow_fetch_lag, follow_logs
-from blockweir.streaming.queue import follow_logs_to_queue, follow_port_queue
-from blockweir.streaming.views import (
-    follow_allocation_states,
-    follow_deployment_signal,
-    follow_escrow_ledger,
-    follow_token_balances,
-)
-
-# Each live view with the tables that it follows.
-LIVE_VIEWS = {
-    "allocation_states": (follow_allocation_states, ["allocation_events", "reward_events", "fee_events"]),
-    "deployment_signal": (follow_deployment_signal, ["curation_events"]),
-    "dispute_outcomes": (follow_dispute_outcomes, ["dispute_events"]),
-    "epoch_totals": (follow_epoch_totals, ["allocation_events", "reward_events", "fee_events", "curation_events"]),
-    "escrow_ledger": (follow_escrow_ledger, ["escrow_events"]),
-    "port_queue": (follow_port_queue, ["curation_events", "allocation_events"]),
-    "token_balances": (follow_token_balances, ["token_transfers"]),
-}
+from blockweir.sources.stored import BlockTable, open_table, read_stored
+from blockweir.streaming.fetch_lag import follow_fetch_lag
+from blockweir.streaming.ingest import follow_logs
+from blockweir.streaming.live import MAIN_VIEWS, VIEWS, follow_logs_to_queue, follow_logs_to_views, read_view
+from blockweir.streaming.runtime import Job
 
 
 def add_commands(commands: Any) -> None:
@@ -84,7 +69,8 @@ def add_commands(commands: Any) -> None:
     parser.add_argument("--at-block", type=int, required=True, metavar="N", help="first block of the new interface")
 
     parser = add_command(commands, follow, *folders)
-    parser.add_argument("job", choices=["logs", "logs_to_queue", "fetch_lag", *LIVE_VIEWS])
+    parser.add_argument("job", choices=["logs", "logs_to_views", "logs_to_queue", "fetch_lag", *VIEWS])
+    parser.add_argument("--views", nargs="+", choices=VIEWS, default=MAIN_VIEWS, help="those of logs_to_views")
     parser.add_argument("--interval", help="such as '30 seconds'; without it the job stops when it has caught up")
     parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
 
@@ -95,6 +81,16 @@ def add_commands(commands: Any) -> None:
     add_command(commands, roll_back, *folders, block_options, output_options)
     add_command(commands, merge_allocations, *folders, output_options)
 
+    parser = add_command(commands, bucket_history, *folders)
+    parser.add_argument("--buckets", type=int, metavar="N", help="default: one per shuffle partition")
+
+    parser = add_command(commands, events, *folders, block_options, output_options)
+    parser.add_argument("table", help=f"the name of an event table, or {QUARANTINE}")
+
+    parser = add_command(commands, view, store_option, output_options)
+    parser.add_argument("name", choices=VIEWS)
+    parser.add_argument("--job", choices=["logs_to_views", "logs_to_queue"], default="logs_to_views")
+
     for handler, options in ((show, output_options), (compact, block_options)):
         add_command(commands, handler, options).add_argument("table", help="the folder of a stored table")
 
@@ -121,9 +117,10 @@ def import_responses(spark: SparkSession, args: Namespace) -> int:
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Decode a range of blocks into the event tables and the quarantine, replacing that range."""
+    """Decode a range of blocks into the event tables and the quarantine, replacing that range, and print counts."""
     data = Dataset(spark, args.data)
-    EventStore(spark, args.store, data.catalog).backfill(data.logs, data.headers, chosen_blocks(args))
+    report = EventStore(spark, args.store, data.catalog).backfill(data.logs, data.headers, chosen_blocks(args))
+    print("\n".join(f"{measure} {subject}: {count:,}" for measure, subject, count in report.rows()))
 
 
 def backfill_windows(spark: SparkSession, args: Namespace) -> None:
@@ -157,24 +154,24 @@ def upgrade(spark: SparkSession, args: Namespace) -> None:
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
-    """Follow arriving files, and keep the event tables or a live view current."""
+    """Follow arriving files, and keep the event tables or live views current."""
+    data = Dataset(spark, args.data)
 
     def stream(table: str) -> DataFrame:
-        return follow_input(spark, f"{args.data}/{table}.parquet", table, args.files_per_batch)
-
-    open_headers = partial(read_input, spark, args.data, "block_headers")
-    folder = f"{args.store}/live/{args.job}"
-    if args.job == "logs":
-        store = EventStore(spark, args.store, Catalog.read(spark, args.data))
-        view = follow_logs(stream("raw_logs"), open_headers, store, args.interval)
-    elif args.job == "logs_to_queue":
-        view = follow_logs_to_queue(stream("raw_logs"), open_headers, Dataset(spark, args.data), folder, args.interval)
-    elif args.job == "fetch_lag":
-        view = follow_fetch_lag(stream("raw_logs"), open_headers, folder, args.interval)
-    else:
-        start, tables = LIVE_VIEWS[args.job]
-        view = start(*map(stream, tables), folder, args.interval)
-    view.query.awaitTermination()
+        return data.follow(table, args.files_per_batch)
+
+    with Job(f"{args.store}/live/{args.job}", args.interval) as job:
+        if args.job == "logs":
+            follow_logs(stream("raw_logs"), data, EventStore(spark, args.store, data.catalog), job)
+        elif args.job == "logs_to_views":
+            follow_logs_to_views(stream("raw_logs"), data, job, args.views)
+        elif args.job == "logs_to_queue":
+            follow_logs_to_queue(stream("raw_logs"), data, job)
+        elif args.job == "fetch_lag":
+            follow_fetch_lag(stream("raw_logs"), stream("block_headers"), job)
+        else:
+            VIEWS[args.job].follow(*(stream(table.name) for table in VIEWS[args.job].tables), job)
+        job.run()
 
 
 def import_history(spark: SparkSession, args: Namespace) -> None:
@@ -210,16 +207,32 @@ def merge_allocations(spark: SparkSession, args: Namespace) -> None:
     emit(store.read(), args)
 
 
+def bucket_history(spark: SparkSession, args: Namespace) -> None:
+    """Copy the allocation, reward and fee history into buckets by allocation, so that their joins need no shuffle."""
+    write_buckets(Dataset(spark, args.data), args.store, args.buckets)
+
+
+def events(spark: SparkSession, args: Namespace) -> None:
+    """Print or export the stored rows of one event table, or of the quarantine."""
+    store, blocks = EventStore(spark, args.store, Catalog.read(spark, args.data)), chosen_blocks(args)
+    if not store.exists():
+        raise ConfigurationError(f"there is no table of events under {args.store}")
+    emit(store.quarantine(blocks) if args.table == QUARANTINE else store.table(args.table, blocks), args)
+
+
+def view(spark: SparkSession, args: Namespace) -> None:
+    """Print or export a view that is kept current from the raw logs."""
+    emit(read_view(spark, f"{args.store}/live/{args.job}", args.name), args)
+
+
 def show(spark: SparkSession, args: Namespace) -> None:
     """Print or export the current rows of a stored table."""
-    emit(open_table(spark, args.table).read(), args)
+    emit(read_stored(spark, args.table), args)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a stored table, or a range of its blocks, into few files, and list the folders it no longer uses."""
+    """Rewrite a range of a stored table's blocks into few files, and list the folders it no longer uses."""
     table = open_table(spark, args.table)
     if isinstance(table, BlockTable):
-        table.compact(chosen_blocks(args))
-    else:
-        table.compact()
+        table.replace(table.clustered(table.read(chosen_blocks(args))), chosen_blocks(args))
     print("\n".join(table.unused_folders()))

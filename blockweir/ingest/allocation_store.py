@@ -3,27 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockweir.functions.amounts import AMOUNT
-from blockweir.functions.events import LOG_KEY, window_start
-from blockweir.ingest.journal import Journal, step_note, steps_in
+from blockweir.functions.amounts import AMOUNT, amount, or_zero, total
+from blockweir.functions.events import LOG_KEY, POSITION, window_start
 from blockweir.ingest.tip import as_history_rows, decoded_for
+from blockweir.operators.combine import upserted
+from blockweir.operators.joins import with_key_in
 from blockweir.plans.allocations import allocation_facts, allocation_summaries, fold_allocation_facts
 from blockweir.session import concurrently
-from blockweir.sources.blocks import FETCH_WINDOW_BLOCKS, BlockRange, block_clusters, block_span
-from blockweir.sources.catalog import Catalog
+from blockweir.sources.blocks import BUCKET_BLOCKS, FETCH_WINDOW_BLOCKS, BlockRange, block_clusters, block_span
 from blockweir.sources.feed import Feed
-from blockweir.sources.schemas import ALLOCATIONS, FEES, LONG, REWARDS, struct
+from blockweir.sources.schemas import ALLOCATIONS, FEES, LONG, REWARDS, TEXT, struct
 from blockweir.sources.scratch import materialized, scratch_folder
-from blockweir.sources.stored import BUCKET_BLOCKS, KeyedTable, open_table, table_exists
+from blockweir.sources.stored import Snapshot, open_table, table_exists
 
 _SOURCES = (ALLOCATIONS, REWARDS, FEES)
 _WINDOWS = struct(block_number=LONG, checksum=AMOUNT)
+_TIP_FEES = struct(block_number=LONG, log_index=LONG, allocation_id=TEXT, tip_fees=AMOUNT)
 
 
 class AllocationStore:
     """The state of every allocation, under ``<folder>/allocation_states``.
 
-    Events pass through a journal, so tips may overlap, repeat or come out of order and no fee counts twice.
+    Tips may overlap, repeat or come out of order, and a merge that stopped is simply run again. Meeting a first or
+    a latest event twice changes nothing. A sum would change, so the tip's fees are kept as a set and summed anew.
     A checksum of each window's log and header keys shows where something has arrived since the last merge,
     and only the blocks around those windows are decoded.
     """
@@ -31,8 +33,8 @@ class AllocationStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._path = f"{folder}/allocation_states"
-        self._journal = Journal(spark, f"{folder}/allocation_journal")
-        self._windows = KeyedTable(spark, f"{folder}/allocation_windows", _WINDOWS, ["block_number"])
+        self._tip_fees = Snapshot(spark, f"{folder}/allocation_tip_fees", _TIP_FEES)
+        self._windows = Snapshot(spark, f"{folder}/allocation_windows", _WINDOWS)
 
     def is_built(self) -> bool:
         """Whether there is a state to merge into."""
@@ -42,36 +44,42 @@ class AllocationStore:
         """Store the state that history gives, and up to which block each history table was used."""
         history = (allocations, rewards, fees)
         spans = concurrently(self._spark, block_span, history)
-        state = fold_allocation_facts(allocation_facts(*history))
-        notes = {table.name: span.last for table, span in zip(_SOURCES, spans)} | step_note(0)
-        KeyedTable(self._spark, self._path, state.schema, ["allocation_id"]).replace(state, notes)
+        for merged in (self._windows, self._tip_fees):
+            if merged.version():
+                merged.replace(merged.read().limit(0))
+        state = fold_allocation_facts(allocation_facts(*history)).withColumn("tip_fees", F.lit(None).cast(AMOUNT))
+        notes = {table.name: span.last for table, span in zip(_SOURCES, spans)}
+        Snapshot(self._spark, self._path, state.schema).replace(state, notes)
 
-    def merge(self, feed: Feed) -> None:
-        """Apply the events above that history, writing only the allocations that they concern."""
+    def merge(self, feed: Feed) -> list[BlockRange]:
+        """Apply the events above that history, and return the ranges that had to be decoded for it."""
         state = open_table(self._spark, self._path)
         sealed = state.notes()
         tips = {table: BlockRange(first=sealed[table.name] + 1) for table in _SOURCES}
-        self._apply_last_step(state, feed.catalog)
         with scratch_folder(self._spark, "allocations") as folder:
-            changed = _checksums(feed.within(*tips.values())).subtract(self._windows.read())
-            changed = materialized(changed, f"{folder}/windows")
-            starts = block_clusters(changed, BUCKET_BLOCKS)
-            ranges = [BlockRange(each.first, each.last + FETCH_WINDOW_BLOCKS - 1) for each in starts]
-            if not changed.isEmpty():
-                self._journal.record(decoded_for(feed.within(*ranges), tips), ranges)
-                self._apply_last_step(state, feed.catalog)
-                self._windows.upsert(changed)
+            windows = _checksums(feed.within(*tips.values())).subtract(self._windows.read())
+            windows = materialized(windows, f"{folder}/windows")
+            if windows.isEmpty():
+                return []
+            ranges = [blocks.widened_to(FETCH_WINDOW_BLOCKS) for blocks in block_clusters(windows, BUCKET_BLOCKS)]
+            events = materialized(decoded_for(feed.within(*ranges), tips), f"{folder}/events")
+            allocations, rewards, fees = (as_history_rows(events, table, feed.catalog) for table in _SOURCES)
+            new_fees = fees.select(*POSITION, "allocation_id", amount("tokens_collected").alias("tip_fees"))
+            self._tip_fees.replace(upserted(self._tip_fees.read(), new_fees, *POSITION))
+            changed = self._refolded(state.read(), allocation_facts(allocations, rewards, fees).drop("fees"))
+            state.replace(upserted(state.read(), materialized(changed, f"{folder}/changed"), "allocation_id"))
+            self._windows.replace(upserted(self._windows.read(), windows, "block_number"))
+        return ranges
 
     def read(self) -> DataFrame:
         """One row per allocation that has been created."""
-        return allocation_summaries(open_table(self._spark, self._path).read())
+        state = open_table(self._spark, self._path).read()
+        return allocation_summaries(state.withColumn("fees", F.col("fees") + or_zero("tip_fees")))
 
-    def _apply_last_step(self, state: KeyedTable, catalog: Catalog) -> None:
-        step, events = self._journal.last_step()
-        if steps_in(state) < step:
-            news = allocation_facts(*(as_history_rows(events, table, catalog) for table in _SOURCES))
-            facts = state.read(among=news).unionByName(news, allowMissingColumns=True)
-            state.upsert(fold_allocation_facts(facts), step_note(step))
+    def _refolded(self, state: DataFrame, news: DataFrame) -> DataFrame:
+        facts = with_key_in(state, news, "allocation_id").unionByName(news, allowMissingColumns=True)
+        fees = with_key_in(self._tip_fees.read(), news, "allocation_id").groupBy("allocation_id")
+        return fold_allocation_facts(facts).join(fees.agg(total("tip_fees").alias("tip_fees")), "allocation_id", "left")
 
 
 def _checksums(feed: Feed) -> DataFrame:

@@ -38,15 +38,21 @@ def well_formed_logs(logs: DataFrame, catalog: Catalog) -> DataFrame:
 
 def triaged_logs(feed: Feed) -> DataFrame:
     """``validated_logs`` with ``block_timestamp`` and the further reasons ``no_header`` and ``orphaned``."""
-    headers = feed.headers.select("block_number", F.col("block_hash").alias("canonical_hash"), "block_timestamp")
+    validated = validated_logs(feed.logs, feed.catalog)
+    return judged_by_header(validated.join(canonical_headers(feed.headers), "block_number", "left"))
+
+
+def canonical_headers(headers: DataFrame) -> DataFrame:
+    """Each block's ``canonical_hash`` and ``block_timestamp``, once."""
+    named = headers.select("block_number", F.col("block_hash").alias("canonical_hash"), "block_timestamp")
+    return named.repartition("block_number").distinct()
+
+
+def judged_by_header(logs: DataFrame) -> DataFrame:
+    """Give a log that has no ``reason`` yet one if its ``canonical_hash`` is missing, or is not that of its block."""
     canonical = F.col("canonical_hash")
     off_chain = F.when(canonical.isNull(), "no_header").when(canonical != F.col("block_hash"), "orphaned")
-    return (
-        validated_logs(feed.logs, feed.catalog)
-        .join(headers.repartition("block_number").distinct(), "block_number", "left")
-        .withColumn("reason", F.coalesce("reason", off_chain))
-        .drop("canonical_hash")
-    )
+    return logs.withColumn("reason", F.coalesce("reason", off_chain)).drop("canonical_hash")
 
 
 def accepted_logs(feed: Feed) -> DataFrame:

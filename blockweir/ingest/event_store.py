@@ -1,24 +1,39 @@
-"""One stored table per allowlisted event, and a quarantine. Every listed log ends in one of them."""
+"""A table for each allowlisted event, and a quarantine. Every listed log ends in one of them.
+
+They are the partitions of one Parquet table, so a load decodes and writes each log once, and takes effect for all
+of them together. Batch jobs write under ``events``. The ingest stream has a file sink of its own with the same
+layout, ``streamed_events``. Readers see both, and a log that both hold once.
+"""
 
 from collections.abc import Collection, Iterable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.functions.events import LOG_KEY
-from blockweir.ingest.quarantine import QUARANTINE, decode_or_quarantine, quarantine_table, rejected_logs
-from blockweir.ingest.staging import DESTINATION, Staging
-from blockweir.operators.combine import union_all
-from blockweir.session import concurrently
-from blockweir.sources.blocks import ALL_BLOCKS, NO_BLOCKS, BlockRange, block_clusters, spanning
+from blockweir.ingest.decoding import canonical_headers, judged_by_header, triaged_logs
+from blockweir.ingest.load_report import LoadReport, load_metrics
+from blockweir.ingest.quarantine import NO_HEADER, QUARANTINE, stored_rows, unreleased_logs, with_releases
+from blockweir.sources.blocks import (
+    ALL_BLOCKS,
+    BUCKET,
+    BUCKET_BLOCKS,
+    NO_BLOCKS,
+    BlockRange,
+    block_clusters,
+    block_span,
+    in_blocks,
+    in_buckets,
+    spanning,
+)
 from blockweir.sources.catalog import Catalog, Contract, Event, configuration_rows, event_changes
-from blockweir.sources.event_tables import DECODED_SCHEMA, event_schema, from_event_table, to_event_table
+from blockweir.sources.event_tables import gather_values, stored_event_table, stored_schema
 from blockweir.sources.feed import Feed
 from blockweir.sources.inputs import literal_table
 from blockweir.sources.schemas import LONG, TEXT, event_table_name, struct
-from blockweir.sources.scratch import scratch_folder
-from blockweir.sources.stored import BUCKET_BLOCKS, BlockTable, KeyedTable
+from blockweir.sources.scratch import materialized, scratch_folder
+from blockweir.sources.stored import BlockTable, Snapshot, is_file_sink
 
 _ADDITIONS = struct(contract_alias=TEXT, event_name=TEXT)
 _INTERFACES = struct(contract_alias=TEXT, version=LONG, start_block=LONG, end_block=LONG, contract=TEXT)
@@ -31,73 +46,60 @@ class EventStore:
         self.spark = spark
         self.folder = folder
         self.catalog = catalog
-        self.quarantine = quarantine_table(spark, f"{folder}/{QUARANTINE}", bucket_blocks)
-        self._bucket_blocks = bucket_blocks
-        self._interfaces = KeyedTable(spark, f"{folder}/interfaces", _INTERFACES, ["contract_alias", "version"])
+        self.bucket_blocks = bucket_blocks
+        self.sink_path = f"{folder}/streamed_events"
+        self._interfaces = Snapshot(spark, f"{folder}/interfaces", _INTERFACES)
         if self._interfaces.version():
             recorded = sorted(configuration_rows(self._interfaces.read()))
             self.catalog = catalog.with_versions([Contract.from_json(row.contract) for row in recorded])
-        self._additions = KeyedTable(spark, f"{folder}/allowlist_additions", _ADDITIONS, _ADDITIONS.names)
+        self._additions = Snapshot(spark, f"{folder}/allowlist_additions", _ADDITIONS)
         self.catalog = self._with_additions(self.catalog)
 
-    def table(self, name: str) -> BlockTable:
-        """The event table of that name, or the quarantine."""
-        if name == QUARANTINE:
-            return self.quarantine
-        schema = event_schema(self.catalog.event(name))
-        return BlockTable(self.spark, f"{self.folder}/events/{name}", schema, self._bucket_blocks)
+    def exists(self) -> bool:
+        """Whether any job has written here."""
+        return self._loaded().version() > 0 or is_file_sink(self.spark, self.sink_path)
+
+    def table(self, name: str, blocks: BlockRange = ALL_BLOCKS) -> DataFrame:
+        """The typed table of one event. That of an event which never fired has its columns too."""
+        return stored_event_table(self._each_once([name], blocks), self.catalog.event(name))
 
-    def events(
-        self, names: Collection[str] | None = None, blocks: BlockRange = ALL_BLOCKS, *more_blocks: BlockRange
-    ) -> DataFrame:
+    def events(self, names: Collection[str] | None = None, blocks: BlockRange = ALL_BLOCKS) -> DataFrame:
         """The rows of the named event tables, or of all, in the one shape that ``decoded_events`` has."""
         catalog = self.catalog if names is None else self.catalog.only(names)
-
-        def read(event: Event) -> DataFrame:
-            return from_event_table(self.table(event.table_name).read(blocks, *more_blocks), event)
-
-        tables = concurrently(self.spark, read, catalog.listed)
-        return union_all(tables) if tables else literal_table(self.spark, [], DECODED_SCHEMA)
-
-    def backfill(self, logs: DataFrame, headers: DataFrame, blocks: BlockRange = ALL_BLOCKS) -> None:
-        """Replace ``blocks`` in every table by what ``logs`` hold for them. Other blocks are left alone."""
-        listed = decode_or_quarantine(Feed(logs, headers, self.catalog).within(blocks))
-        with scratch_folder(self.spark, "backfill") as folder:
-            staging = Staging(listed, f"{folder}/logs", self._bucket_blocks)
-
-            def store(name: str) -> None:
-                rows = staging.rows_for(name)
-                if rows is None:
-                    self.table(name).clear(blocks)
-                else:
-                    self.table(name).replace(self._typed(rows, name), blocks)
-
-            concurrently(self.spark, store, _destinations(self.catalog))
-
-    def add_new(self, logs: DataFrame, headers: DataFrame, names: Collection[str] | None = None) -> list[BlockRange]:
-        """Store the logs that are not stored yet, of all event tables or of some, and return ranges that hold them.
-
-        Replaying logs, or a run that stopped halfway, is harmless.
-        """
-        feed = Feed(logs, headers, self.catalog)
-        return self._add_new(feed if names is None else feed.only(names))
-
-    def retry_quarantine(self, headers: DataFrame) -> list[BlockRange]:
-        """Judge again the logs that had no header yet, and return ranges that hold those which are now stored.
-
-        The quarantine is read only around the blocks of ``headers``, and rewritten only where one of them helps.
-        """
-        is_waiting = (F.col("reason") == "no_header") & F.col("table_name").isin(_destinations(self.catalog))
-        waiting = self.quarantine.read(*block_clusters(headers, self._bucket_blocks)).where(is_waiting)
-        answered = block_clusters(waiting.join(headers, "block_number", "left_semi"), self._bucket_blocks)
-        if answered == [NO_BLOCKS]:
-            return []
-        feed = Feed(waiting.drop("table_name", "reason"), headers, self.catalog)
-        self._add_new(feed.within(*answered))
-        for blocks in answered:
-            others = self.quarantine.read(blocks).where(~is_waiting)
-            self.quarantine.replace(others.unionByName(rejected_logs(feed.within(blocks))), blocks)
-        return answered
+        return gather_values(self._each_once(catalog.table_names, blocks), catalog)
+
+    def quarantine(self, *ranges: BlockRange) -> DataFrame:
+        """The listed logs that are not accepted, each with its current ``reason``, in some or all blocks."""
+        return unreleased_logs(self._all_written([QUARANTINE], *ranges))
+
+    def answered_logs(self, headers: DataFrame, *ranges: BlockRange) -> DataFrame:
+        """The logs in ``ranges`` that wait for one of ``headers``, with its ``canonical_hash`` and time."""
+        is_waiting = (F.col("reason") == NO_HEADER) & F.col("table_name").isin(self.catalog.table_names)
+        waiting = self.quarantine(*ranges).where(is_waiting).withColumn("reason", F.lit(None).cast(TEXT))
+        return waiting.join(canonical_headers(headers.where(in_blocks(*ranges))), "block_number")
+
+    def backfill(self, logs: DataFrame, headers: DataFrame, blocks: BlockRange = ALL_BLOCKS) -> LoadReport:
+        """Replace what batch jobs have stored for ``blocks`` by what ``logs`` hold. Other blocks are left alone."""
+        table, counts = self._loaded(), Observation()
+        rows = stored_rows(triaged_logs(Feed(logs, headers, self.catalog).within(blocks)), self.catalog)
+        table.replace(table.clustered(rows).observe(counts, *load_metrics(self.catalog)), blocks)
+        return LoadReport.of(counts.get)
+
+    def add_new(self, logs: DataFrame, headers: DataFrame, names: Collection[str] | None = None) -> None:
+        """Store the logs that are not stored yet, of all event tables or of some. Replaying logs is harmless."""
+        # Stored keys are read only around the delivered blocks, so one ancient replay stays cheap.
+        ranges = block_clusters(logs, self.bucket_blocks)
+        names = self.catalog.table_names if names is None else names
+        self._append_new(triaged_logs(Feed(logs, headers, self.catalog).only(names).within(*ranges)), names, ranges)
+
+    def retry_quarantine(self, headers: DataFrame) -> None:
+        """Judge again the logs that had no header yet. One write both stores and releases the accepted ones."""
+        answered = self.answered_logs(headers, *block_clusters(headers, self.bucket_blocks))
+        with scratch_folder(self.spark, "retry") as folder:
+            answered = materialized(answered, f"{folder}/logs")
+            if (ranges := block_clusters(answered, self.bucket_blocks)) != [NO_BLOCKS]:
+                judged = with_releases(judged_by_header(answered), has_waited=F.lit(True))
+                self._append_new(judged, self.catalog.table_names, ranges)
 
     def upgrade(
         self, contract_alias: str, declared: Iterable[Event], allowlist: Iterable[str], block: int
@@ -111,18 +113,18 @@ class EventStore:
         versions = catalog.versions(contract_alias)
         if catalog != self.catalog:
             rows = [(contract_alias, n, v.start_block, v.end_block, v.to_json()) for n, v in enumerate(versions)]
-            self._interfaces.upsert(literal_table(self.spark, rows, _INTERFACES))
+            others = self._interfaces.read().where(F.col("contract_alias") != contract_alias)
+            self._interfaces.replace(others.unionByName(literal_table(self.spark, rows, _INTERFACES)))
             self.catalog = self._with_additions(catalog)
-        changes = next(event_changes(old, new) for old, new in pairwise(versions) if new.start_block == block)
-        concurrently(self.spark, lambda name: self.table(name).create(), changes)
-        return changes
+        return next(event_changes(old, new) for old, new in pairwise(versions) if new.start_block == block)
 
-    def extend_allowlist(self, logs: DataFrame, headers: DataFrame, contract_alias: str, event_name: str) -> BlockTable:
-        """Keep one more declared event from now on, and fill its table without touching any other."""
+    def extend_allowlist(self, logs: DataFrame, headers: DataFrame, contract_alias: str, event_name: str) -> DataFrame:
+        """Keep one more declared event from now on, fill its table without touching any other, and return it."""
         name = event_table_name(contract_alias, event_name)
         self.catalog = self.catalog.allowing(contract_alias, event_name)
-        self._add_new(Feed(logs, headers, self.catalog).only([name]))
-        self._additions.upsert(literal_table(self.spark, [(contract_alias, event_name)], _ADDITIONS))
+        self.add_new(logs, headers, [name])
+        addition = literal_table(self.spark, [(contract_alias, event_name)], _ADDITIONS)
+        self._additions.replace(self._additions.read().unionByName(addition).distinct())
         return self.table(name)
 
     def _with_additions(self, catalog: Catalog) -> Catalog:
@@ -131,34 +133,36 @@ class EventStore:
                 catalog = catalog.allowing(contract_alias, event_name)
         return catalog
 
-    def _add_new(self, feed: Feed) -> list[BlockRange]:
-        # Stored keys are read only around the delivered blocks, so one ancient replay stays cheap.
-        ranges = block_clusters(feed.logs, self._bucket_blocks)
-        names = _destinations(feed.catalog)
-
-        def stored_keys(name: str) -> DataFrame:
-            return self.table(name).read(*ranges).selectExpr(*LOG_KEY, f"'{name}' AS {DESTINATION}")
-
-        stored = union_all(concurrently(self.spark, stored_keys, names))
-        new = decode_or_quarantine(feed.within(*ranges)).join(stored, [*LOG_KEY, DESTINATION], "left_anti")
-        with scratch_folder(self.spark, "ingest") as folder:
-            staging = Staging(new, f"{folder}/logs", self._bucket_blocks)
-
-            def store(name: str) -> None:
-                rows = staging.rows_for(name)
-                if rows is None:
-                    self.table(name).create()
-                else:
-                    self.table(name).append(self._typed(rows, name), spanning(ranges))
-
-            concurrently(self.spark, store, names)
-        return ranges
-
-    def _typed(self, staged: DataFrame, name: str) -> DataFrame:
-        if name == QUARANTINE:
-            return staged.select(self.quarantine.schema.names)
-        return to_event_table(staged, self.catalog.event(name))
-
-
-def _destinations(catalog: Catalog) -> list[str]:
-    return [*(event.table_name for event in catalog.listed), QUARANTINE]
+    def _loaded(self) -> BlockTable:
+        schema = stored_schema(self.catalog)
+        return BlockTable(self.spark, f"{self.folder}/events", schema, self.bucket_blocks, split_by=["table_name"])
+
+    def _written(self, names: Collection[str], *ranges: BlockRange) -> list[DataFrame]:
+        """Some partitions of what batch jobs wrote and, if the stream has run, of what that wrote."""
+        table = self._loaded()
+        written = [table.read(*ranges)]
+        if is_file_sink(self.spark, self.sink_path):
+            streamed = self.spark.read.schema(stored_schema(self.catalog).add(BUCKET, LONG)).parquet(self.sink_path)
+            written.append(streamed.where(in_buckets(self.bucket_blocks, *ranges or [ALL_BLOCKS])).drop(BUCKET))
+        return [rows.where(F.col("table_name").isin(list(names))) for rows in written]
+
+    def _all_written(self, names: Collection[str], *ranges: BlockRange) -> DataFrame:
+        loaded, *streamed = self._written(names, *ranges)
+        return loaded.unionByName(*streamed) if streamed else loaded
+
+    def _each_once(self, names: Collection[str], blocks: BlockRange) -> DataFrame:
+        """Keys are compared only in the blocks that a batch job and the stream have both reached."""
+        written = self._written(names, blocks)
+        if len(written) == 1 or not self._loaded().version():
+            return written[-1]
+        (loaded, streamed), spans = written, [block_span(rows) for rows in written]
+        in_both = in_blocks(BlockRange(max(span.first for span in spans), min(span.last for span in spans)))
+        missed = streamed.where(in_both).join(loaded.where(in_both), [*LOG_KEY, "table_name"], "left_anti")
+        return loaded.unionByName(missed).unionByName(streamed.where(~in_both))
+
+    def _append_new(self, judged: DataFrame, names: Collection[str], ranges: list[BlockRange]) -> None:
+        verdict = F.coalesce("rejected.reason", "table_name")
+        known = self._all_written([*names, QUARANTINE], *ranges).select(*LOG_KEY, verdict.alias("_verdict"))
+        rows = stored_rows(judged, self.catalog).withColumn("_verdict", verdict)
+        table = self._loaded()
+        table.append(table.clustered(rows.join(known, known.columns, "left_anti").drop("_verdict")), spanning(ranges))

@@ -17,12 +17,12 @@ from blockweir.ingest.tip import as_history_rows, decoded_for
 from blockweir.operators.combine import union_all
 from blockweir.operators.running import running_total, with_running
 from blockweir.session import concurrently
-from blockweir.sources.blocks import LAST_POSSIBLE_BLOCK, BlockRange, block_clusters
+from blockweir.sources.blocks import BUCKET_BLOCKS, LAST_POSSIBLE_BLOCK, BlockRange, block_clusters
 from blockweir.sources.catalog import Catalog
 from blockweir.sources.feed import Feed
 from blockweir.sources.schemas import HISTORY_TABLES, HistoryTable
 from blockweir.sources.scratch import scratch_folder, scratch_path
-from blockweir.sources.stored import BUCKET_BLOCKS, BlockTable
+from blockweir.sources.stored import BlockTable
 
 _NOTHING_SEALED = {"sealed_block": -1, "last_seq": -1, "is_imported": False}
 
@@ -34,7 +34,9 @@ class HistoryStore:
         self.spark = spark
         self._bucket_blocks = bucket_blocks
         self.tables = {
-            table: BlockTable(spark, f"{folder}/history/{table.name}", table.schema, bucket_blocks)
+            table: BlockTable(
+                spark, f"{folder}/history/{table.name}", table.schema, bucket_blocks, searched_by=table.searched_by
+            )
             for table in HISTORY_TABLES
         }
 

@@ -17,6 +17,7 @@ from blockweir.sources.blocks import ALL_BLOCKS, BlockRange
 from blockweir.sources.catalog import Catalog
 from blockweir.sources.dataset import Dataset
 from blockweir.sources.schemas import HISTORY_OF_EVENT_TABLE, HISTORY_TABLES, HistoryTable
+from blockweir.sources.scratch import scratch_path
 from blockweir.sources.stored import BlockTable
 
 
@@ -35,6 +36,7 @@ class LiveDataset(Dataset):
         super().__init__(spark, folder)
         self._history_store = history_store
         self._event_store = event_store
+        self._opened: dict[tuple[HistoryTable, bool], DataFrame] = {}
 
     @cached_property
     def catalog(self) -> Catalog:
@@ -42,9 +44,19 @@ class LiveDataset(Dataset):
 
     def history(self, table: HistoryTable, check_every_file: bool = False) -> DataFrame:
         """The sealed and the hot events of one family, told apart by ``tier``."""
-        sealed = self._sealed(table, check_every_file)
-        tip = self._decoded(table.event_tables, unsealed_blocks(sealed))
-        return with_tip(sealed, as_history_rows(tip, table, self.catalog))
+        if (table, check_every_file) not in self._opened:
+            sealed = self._sealed(table, check_every_file)
+            tip = self._decoded(table.event_tables, unsealed_blocks(sealed))
+            self._opened[table, check_every_file] = with_tip(sealed, as_history_rows(tip, table, self.catalog))
+        return self._opened[table, check_every_file]
+
+    def decoded_once(self) -> "LiveDataset":
+        """The same tables with the tip in an event store, for a query that reads many of them."""
+        if self._event_store:
+            return self
+        store = EventStore(self.spark, scratch_path(self.spark, "tip"), self.catalog)
+        store.backfill(self.logs, self.headers)
+        return LiveDataset(self.spark, self.folder, self._history_store, store.folder)
 
     def all_events(self) -> list[DataFrame]:
         """The live history tables, and the allowlisted events that none of them has a place for."""
@@ -74,7 +86,8 @@ class LiveDataset(Dataset):
         if not self._event_store:
             return None
         store = EventStore(self.spark, self._event_store, Catalog.read(self.spark, self.folder))
-        _existing(store.quarantine)
+        if not store.exists():
+            raise ConfigurationError(f"there is no table of events under {store.folder}")
         return store
 
     def _decoded(self, names: Collection[str], blocks: BlockRange) -> DataFrame:

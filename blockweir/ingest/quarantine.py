@@ -1,17 +1,23 @@
 """Where listed logs go that cannot be stored, with the reason and their original topics and data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from blockweir.functions.events import LOG_KEY, window_start
 from blockweir.ingest.decoding import damage, decoded_values, triaged_logs
 from blockweir.ingest.routing import route_logs, watched_logs
-from blockweir.ingest.staging import DESTINATION
+from blockweir.operators.ranking import top_per_key
 from blockweir.sources.blocks import ALL_BLOCKS, FETCH_WINDOW_BLOCKS, BlockRange
+from blockweir.sources.catalog import Catalog
+from blockweir.sources.event_tables import REJECTED, spread_values
 from blockweir.sources.feed import Feed
 from blockweir.sources.schemas import ENVELOPE, LONG, TEXT, struct
-from blockweir.sources.stored import BUCKET_BLOCKS, BlockTable
+from blockweir.sources.stored import BlockTable
+
+NO_HEADER = "no_header"
+REASONS = ("bad_topics", "bad_data", NO_HEADER, "orphaned")
+RELEASED = "released"
 
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = struct(
@@ -27,9 +33,9 @@ QUARANTINE_SCHEMA = struct(
 )
 
 
-def quarantine_table(spark: SparkSession, path: str, bucket_blocks: int = BUCKET_BLOCKS) -> BlockTable:
+def quarantine_table(spark: SparkSession, path: str) -> BlockTable:
     """The quarantine stored at ``path``."""
-    return BlockTable(spark, path, QUARANTINE_SCHEMA, bucket_blocks)
+    return BlockTable(spark, path, QUARANTINE_SCHEMA)
 
 
 def rejected_logs(feed: Feed) -> DataFrame:
@@ -72,7 +78,7 @@ def refetch_plan(feed: Feed, window_blocks: int = FETCH_WINDOW_BLOCKS) -> DataFr
 
 
 def decode_or_quarantine(feed: Feed) -> DataFrame:
-    """Every listed log with a ``destination``: decoded for its event table, or raw for the quarantine."""
+    """Every listed log with its decoded ``values`` or, if it has a ``reason``, with its raw topics and data."""
     accepted = F.col("reason").isNull()
     return triaged_logs(feed).select(
         *ENVELOPE,
@@ -82,5 +88,29 @@ def decode_or_quarantine(feed: Feed) -> DataFrame:
         F.when(accepted, decoded_values(feed.catalog)).alias("values"),
         F.when(~accepted, F.col("topics")).alias("topics"),
         F.when(~accepted, F.col("data")).alias("data"),
-        F.when(accepted, F.col("table_name")).otherwise(QUARANTINE).alias(DESTINATION),
     )
+
+
+def stored_rows(judged: DataFrame, catalog: Catalog) -> DataFrame:
+    """Listed logs as they are stored: decoded in their event's partition or, with a ``reason``, in the quarantine."""
+    accepted = F.col("reason").isNull()
+    decoded = judged.select(
+        *ENVELOPE,
+        F.when(accepted, decoded_values(catalog)).alias("values"),
+        F.when(~accepted, F.struct(*REJECTED.names)).alias("rejected"),
+        F.when(accepted, F.col("table_name")).otherwise(QUARANTINE).alias("table_name"),
+    )
+    return spread_values(decoded, catalog)
+
+
+def with_releases(judged: DataFrame, has_waited: Column) -> DataFrame:
+    """Repeat each accepted log that has waited with the reason ``RELEASED``, which ends its stay in the quarantine."""
+    reasons = F.when(has_waited & F.col("reason").isNull(), F.array("reason", F.lit(RELEASED)))
+    return judged.withColumn("reason", F.explode_outer(reasons.otherwise(F.array("reason"))))
+
+
+def unreleased_logs(stored: DataFrame) -> DataFrame:
+    """The quarantine, from the stored verdicts on its logs. Only one that had no header ever gets a second."""
+    verdicts = stored.select(*LOG_KEY, "tx_hash", "address", "rejected.*")
+    final = top_per_key(verdicts, LOG_KEY, [F.col("reason") == NO_HEADER, F.col("reason")], 1, "_rank")
+    return final.where(F.col("reason") != RELEASED).select(QUARANTINE_SCHEMA.names)

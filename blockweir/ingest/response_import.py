@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from blockweir.operators.combine import upserted
 from blockweir.sources.files import Folder
 from blockweir.sources.inputs import FILES_PER_BATCH, literal_table
 from blockweir.sources.node_responses import read_responses
 from blockweir.sources.schemas import LONG, SCHEMAS, TEXT, struct
 from blockweir.sources.scratch import materialized, scratch_folder
-from blockweir.sources.stored import KeyedTable
+from blockweir.sources.stored import Snapshot
 
 _FAILURE = struct(reason=TEXT, responses=LONG, detail=TEXT)
 _FILES = struct(file=TEXT, size=LONG, rows=LONG, failures=ArrayType(_FAILURE))
@@ -30,7 +31,7 @@ class ResponseImport:
         self._table = table
         self._target = Folder(spark, f"{folder}/{table}.parquet")
         self._records = f"{folder}/imports/{table}"
-        self._files = KeyedTable(spark, f"{self._records}/files", _FILES, ["file"])
+        self._files = Snapshot(spark, f"{self._records}/files", _FILES)
 
     def run(self, responses: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Import the files at or under ``responses`` that are new.
@@ -64,7 +65,7 @@ class ResponseImport:
             staged = f"staged-{uuid4().hex}"
             responses.select(F.inline("rows")).to(SCHEMAS[self._table]).write.parquet(f"{self._records}/{staged}")
             records = files.join(_outcomes(responses), "file", "left").fillna({"rows": 0})
-            self._files.upsert(records, {"staged": staged})
+            self._files.replace(upserted(self._files.read(), records, "file"), {"staged": staged})
         self._move_in()
 
     def _move_in(self) -> None:

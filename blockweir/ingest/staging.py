@@ -1,8 +1,8 @@
 """Decoding once for many tables.
 
-A Spark write has one schema, but a run of logs feeds dozens of tables. Writing the decoded rows
-first, partitioned by destination, lets each table read only its own, so that the raw logs are scanned
-and shuffled once rather than once per table.
+A Spark write has one schema, but sealing feeds seven tables and numbers the rows of each.
+Writing the decoded rows first, partitioned by destination, lets each table read only its own, so that the
+raw logs are scanned and shuffled once rather than once per table.
 """
 
 from pyspark.sql import DataFrame

@@ -10,10 +10,10 @@ from blockweir.errors import ConfigurationError
 from blockweir.functions.events import LOG_KEY, window_start
 from blockweir.ingest.event_store import EventStore
 from blockweir.ingest.routing import route_logs
-from blockweir.sources.blocks import FETCH_WINDOW_BLOCKS, LAST_POSSIBLE_BLOCK, BlockRange, in_blocks
+from blockweir.sources.blocks import BUCKET_BLOCKS, FETCH_WINDOW_BLOCKS, LAST_POSSIBLE_BLOCK, BlockRange, in_blocks
 from blockweir.sources.schemas import LONG, struct
 from blockweir.sources.scratch import materialized, scratch_folder
-from blockweir.sources.stored import BUCKET_BLOCKS, KeyedTable
+from blockweir.sources.stored import Snapshot
 
 _PROGRESS = struct(window_start=LONG, deliveries=LONG, logs=LONG, skipped=LONG)
 
@@ -21,7 +21,7 @@ _log = logging.getLogger(__name__)
 
 
 class WindowedBackfill:
-    """Backfills an event store window by window, recording each window once all its tables are written.
+    """Backfills an event store window by window, recording each window once its events are stored.
 
     A window that a stop left half-written has no record, so it is done again, which replaces it. So is a
     window for which more logs have been delivered since it was recorded.
@@ -37,9 +37,7 @@ class WindowedBackfill:
         self._headers = headers
         self._window_blocks = window_blocks
         self._window = window_start(window_blocks).alias("window_start")
-        self._progress = KeyedTable(
-            store.spark, f"{store.folder}/backfill_progress/{window_blocks}", _PROGRESS, ["window_start"]
-        )
+        self._progress = Snapshot(store.spark, f"{store.folder}/backfill_progress/{window_blocks}", _PROGRESS)
 
     def pending(self) -> DataFrame:
         """The ``window_start`` of every window that holds a log and is not finished."""
@@ -58,14 +56,15 @@ class WindowedBackfill:
             while remaining and (step := self._next_step(windows, from_block, min(windows_per_step, remaining))):
                 blocks, count = step
                 self._store.backfill(self._logs, self._headers, blocks)
-                self._progress.upsert(self._census(blocks))
+                others = self._progress.read().where(f"NOT ({blocks.as_sql('window_start')})")
+                self._progress.replace(others.unionByName(self._census(blocks)))
                 _log.info("finished %d windows, blocks %d to %d", count, blocks.first, blocks.last)
                 remaining, from_block = remaining - count, blocks.last + 1
 
     def summary(self) -> DataFrame:
         """For each finished window, its ``logs`` and how many were ``stored``, ``rejected`` and ``skipped``."""
         stored = self._store.events().groupBy(self._window).agg(F.count("*").alias("stored"))
-        rejected = self._store.quarantine.read().groupBy(self._window).agg(F.count("*").alias("rejected"))
+        rejected = self._store.quarantine().groupBy(self._window).agg(F.count("*").alias("rejected"))
         return (
             self._progress.read()
             .join(stored, "window_start", "left")

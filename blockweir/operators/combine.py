@@ -18,6 +18,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]), allowMissingColumns=True)
 
 
+def upserted(rows: DataFrame, changes: DataFrame, *keys: str) -> DataFrame:
+    """``changes``, and the ``rows`` with other keys. ``changes`` is read twice, so materialize it if it is costly."""
+    return rows.join(changes, list(keys), "left_anti").unionByName(changes)
+
+
 def row_diff(actual: DataFrame, expected: DataFrame) -> DataFrame:
     """Rows that one side has more often than the other, once for each surplus copy.
 

@@ -102,21 +102,39 @@ def allocation_states(allocations: DataFrame, rewards: DataFrame, fees: DataFram
     No event says in which epoch an allocation closed, so ``closed_at_epoch`` is that of its latest
     reward. ``signalled_tokens`` is the deployment's all-time net token flow and may be negative.
     """
-    created = allocations.where(is_creation())
-    closes = allocations.where(is_close()).select(
-        "allocation_id",
-        F.col("block_timestamp").alias("closed_at"),
-        F.col("block_number").alias("closed_at_block"),
-        "force_closed",
-    )
+    created = allocations.where(is_creation()).select("allocation_id", *opening_columns())
+    closes = allocations.where(is_close()).select("allocation_id", *closing_columns())
     activity = fold_allocation_facts(allocation_facts(allocations.where(is_resize()), rewards, fees))
-    rows = created.drop("force_closed").join(closes, "allocation_id", "left")
+    rows = created.join(closes, "allocation_id", "left")
     rows = rows.join(activity.select("allocation_id", "resize", "reward", "fees"), "allocation_id", "left")
-    return lookup(rows, deployment_token_flow(curation), "deployment_id").select(
+    return with_signalled_tokens(allocation_rows(rows), deployment_token_flow(curation))
+
+
+def opening_columns() -> list[str]:
+    """What ``allocation_rows`` needs of a creation."""
+    return ["indexer", "deployment_id", "tokens", "current_epoch", "block_timestamp", "block_number"]
+
+
+def closing_columns() -> list[Column]:
+    """What ``allocation_rows`` needs of a close."""
+    time, block = F.col("block_timestamp"), F.col("block_number")
+    return [time.alias("closed_at"), block.alias("closed_at_block"), F.col("force_closed")]
+
+
+def with_signalled_tokens(rows: DataFrame, flows: DataFrame) -> DataFrame:
+    """Complete ``allocation_rows`` with the ``net_tokens`` that ``flows`` has for each ``deployment_id``."""
+    leading = ["id", "indexer", "subgraph_deployment"]
+    flows = flows.select(F.col("deployment_id").alias("subgraph_deployment"), "net_tokens")
+    signalled = or_zero("net_tokens").alias("signalled_tokens")
+    return lookup(rows, flows, "subgraph_deployment").select(*leading, signalled, *rows.drop(*leading).columns)
+
+
+def allocation_rows(pairs: DataFrame) -> DataFrame:
+    """The published columns of a creation that is joined with a close, if any, and with its folded facts."""
+    return pairs.select(
         F.col("allocation_id").alias("id"),
         "indexer",
         F.col("deployment_id").alias("subgraph_deployment"),
-        or_zero("net_tokens").alias("signalled_tokens"),
         F.coalesce(amount("resize.tokens"), amount("tokens")).alias("allocated_tokens"),
         F.col("current_epoch").cast("long").alias("created_at_epoch"),
         F.col("block_timestamp").alias("created_at"),

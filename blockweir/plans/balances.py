@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from blockweir.errors import RefusedRequestError
 from blockweir.functions.amounts import amount, or_zero, total
 from blockweir.functions.basics import utc_day
-from blockweir.functions.events import ZERO_ADDRESS
+from blockweir.functions.events import POSITION, ZERO_ADDRESS
 from blockweir.operators.ranking import top_rows
+from blockweir.operators.running import running_total, with_running
 from blockweir.sources.inputs import literal_table
+from blockweir.sources.scratch import materialized
 
 TOP_HOLDERS = 100
 
@@ -58,14 +60,36 @@ def top_balances(transfers: DataFrame, limit: int = TOP_HOLDERS) -> DataFrame:
     return ranked.select("address", "holder_rank", "balance")
 
 
+def transfers_of(transfers: DataFrame, address: str) -> DataFrame:
+    """The transfers that name an address, given in any hex case. In stored history, Bloom filters skip the rest."""
+    if not _ADDRESS.fullmatch(address.lower()):
+        raise RefusedRequestError(f"{address!r} is not an address")
+    return transfers.where((F.col("from_address") == address.lower()) | (F.col("to_address") == address.lower()))
+
+
+def holder_statement(transfers: DataFrame, address: str | None = None) -> DataFrame:
+    """Each transfer of an address, by default the largest holder's, with the other party and the balance after it."""
+    if address is None:
+        largest = top_balances(transfers, 1).first()
+        address, transfers = (largest.address, transfers) if largest else (ZERO_ADDRESS, transfers.limit(0))
+    holder = F.lit(address.lower())
+    received, sent = (or_zero(F.when(F.col(f"{side}_address") == holder, amount("tokens"))) for side in ("to", "from"))
+    entries = transfers_of(transfers, address).select(
+        holder.alias("address"),
+        *POSITION,
+        "block_timestamp",
+        "tx_hash",
+        F.coalesce(F.nullif("from_address", holder), "to_address").alias("counterparty"),
+        (received - sent).alias("change"),
+    )
+    return with_running(materialized(entries), [], POSITION, balance=running_total(F.col("change")))
+
+
 def address_balances(transfers: DataFrame, addresses: DataFrame | str) -> DataFrame:
     """The balance of one address, or of each ``address`` of a table, in any hex case. An unseen one has 0."""
     if isinstance(addresses, str):
-        address = addresses.lower()
-        if not _ADDRESS.fullmatch(address):
-            raise RefusedRequestError(f"{addresses!r} is not an address")
-        transfers = transfers.where((F.col("from_address") == address) | (F.col("to_address") == address))
-        addresses = literal_table(transfers.sparkSession, [(address,)], "address string")
+        transfers = transfers_of(transfers, addresses)
+        addresses = literal_table(transfers.sparkSession, [(addresses,)], "address string")
     return (
         addresses.select(F.lower("address").alias("address"))
         .distinct()

@@ -13,18 +13,25 @@ from blockweir.operators.combine import union_all
 from blockweir.operators.ranking import newest_first, top_per_key, top_rows
 from blockweir.plans.allocations import unclosed_creations
 from blockweir.plans.disputes import unresolved_disputes
-from blockweir.sources.blocks import block_clusters, in_blocks
+from blockweir.sources.blocks import BUCKET_BLOCKS, block_clusters, in_blocks
 from blockweir.sources.catalog import Catalog, Event, configuration_rows
 from blockweir.sources.inputs import literal_table
 from blockweir.sources.schemas import HistoryTable, event_table_name
 from blockweir.sources.scratch import materialized
-from blockweir.sources.stored import BUCKET_BLOCKS
 
 RECENT_ROWS = 100
 
 # The ABI types whose text misleads in SQL: one sums and compares wrongly unless cast, the other is no boolean.
 MARKS = {"uint256": "big_int", "bool": "text_bool"}
 
+# The columns that say which row of a view it is, and its main amount.
+_HEADLINES = {
+    "deployment_signal": ("deployment_id", "net_signal"),
+    "allocation_states": ("id", "allocated_tokens"),
+    "epoch_totals": ("id", "query_fees_collected"),
+    "dispute_outcomes": ("id", "deposit"),
+    "escrow_ledger": ("id", "amount"),
+}
 _ENTITY_ID = r"\A([0-9]{12,})-([0-9]{6,})\z"
 
 
@@ -73,6 +80,17 @@ def table_catalog(catalog: Catalog, events: Iterable[DataFrame]) -> DataFrame:
     return marked.join(coverage, "table_name", "left").fillna({"n_rows": 0})
 
 
+def view_listing(views: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of some main views, by name, as one list of ``id``, ``status`` if they have one, and ``amount``."""
+
+    def headlines(name: str, rows: DataFrame) -> DataFrame:
+        key, amount = _HEADLINES[name]
+        status = F.col("status") if "status" in rows.columns else F.lit(None).cast("string")
+        return rows.select(F.lit(name), F.col(key).cast("string"), status, amount)
+
+    return union_all(headlines(*view).toDF("view_name", "id", "status", "amount") for view in views.items())
+
+
 def from_recent_blocks(events: DataFrame, possible_positions: DataFrame, limit: int) -> DataFrame:
     """``events`` from late enough blocks on to hold the ``limit`` newest of each ``event_name``.
 

@@ -32,6 +32,9 @@ REWARD_TOTALS = {
 # Totals of events that carry no epoch and are assigned to one by block.
 FLOW_TOTALS = ("signalled_tokens", "query_fees_collected", "curator_query_fees")
 
+# What is published of an epoch, after its number.
+TOTALS_COLUMNS = ("start_block", "end_block", "signalled_tokens", *REWARD_TOTALS, *FLOW_TOTALS[1:])
+
 
 def reported_epoch() -> Column:
     """The epoch that an event says it happened in, as a number."""
@@ -123,8 +126,7 @@ def with_flow_totals(epochs: DataFrame, assigned_flows: DataFrame) -> DataFrame:
 
 def as_epoch_totals(epochs: DataFrame) -> DataFrame:
     """The published columns of epochs that have all their totals, in order of epoch."""
-    columns = ["start_block", "end_block", "signalled_tokens", *REWARD_TOTALS, *FLOW_TOTALS[1:]]
-    return epochs.select(F.col("epoch").alias("id"), *columns).orderBy("id")
+    return epochs.select(F.col("epoch").alias("id"), *TOTALS_COLUMNS).orderBy("id")
 
 
 def epoch_totals(allocations: DataFrame, rewards: DataFrame, fees: DataFrame, curation: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from blockweir.operators.running import running_total, with_running
 from blockweir.plans.allocations import open_allocations
 from blockweir.plans.curation import curator_positions, signalled_deployments
 from blockweir.sources.scratch import materialized
-from blockweir.sources.stored import DELETED
 
 # In whole units of net signal. Most entries hold next to nothing, and the shortlist leaves those out.
 SHORTLIST_THRESHOLD = 1000
@@ -29,10 +28,10 @@ def queue_figures() -> list[Column]:
     return [*amounts, F.col("curators")]
 
 
-def queue_changes(deployments: DataFrame) -> DataFrame:
-    """From a deployment's sums and its ``open_allocations``, the update or the deletion of its stored entry."""
+def queue_entries(deployments: DataFrame) -> DataFrame:
+    """The queued ones of some deployments, given the sums of each and its number of ``open_allocations``."""
     is_queued = (F.col("net_signal") > 0) & (F.col("open_allocations") == 0)
-    return deployments.select("deployment_id", *queue_figures(), (~is_queued).alias(DELETED))
+    return deployments.where(is_queued).select("deployment_id", *queue_figures())
 
 
 def port_queue(curation: DataFrame, allocations: DataFrame) -> DataFrame:

@@ -9,9 +9,14 @@ from blockweir.ingest.event_store import EventStore
 from blockweir.ingest.history_store import HistoryStore
 from blockweir.ingest.reorg import UnfinalisedTip, with_remined_block
 from blockweir.ingest.windowed_backfill import WindowedBackfill
+from blockweir.plans.allocations import allocation_states
+from blockweir.plans.balances import holder_statement
 from blockweir.sources.blocks import FETCH_WINDOW_BLOCKS
+from blockweir.sources.bucketed import BucketedDataset, write_buckets
 from blockweir.sources.dataset import Dataset, Source
 from blockweir.sources.event_tables import event_listing, joined_values
+from blockweir.sources.inputs import literal_table
+from blockweir.sources.schemas import TRANSFERS
 from blockweir.sources.scratch import scratch_path
 
 
@@ -65,6 +70,13 @@ def backfill_event_tables(spark: SparkSession, source: Source) -> DataFrame:
     return event_listing(store.events())
 
 
+def backfill_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """What a backfill of every block counts while it writes: stored events, rejected logs and numbers too wide."""
+    data = Dataset.of(spark, source)
+    report = _new_event_store(data).backfill(data.logs, data.headers)
+    return literal_table(spark, report.rows(), "measure string, subject string, n bigint")
+
+
 def backfill_resume(spark: SparkSession, source: Source, window_blocks: int = FETCH_WINDOW_BLOCKS) -> DataFrame:
     """What became of each window's logs in a backfill that is stopped halfway and then started again."""
     data = Dataset.of(spark, source)
@@ -81,7 +93,7 @@ def allowlist_extension_backfill(
 ) -> DataFrame:
     """The new table of an event that is added to a contract's allowlist."""
     data = Dataset.of(spark, source)
-    rows = _new_event_store(data).extend_allowlist(data.logs, data.headers, contract_alias, event_name).read()
+    rows = _new_event_store(data).extend_allowlist(data.logs, data.headers, contract_alias, event_name)
     leading = [*POSITION, "block_timestamp", "tx_hash"]
     return rows.select(*leading, *rows.drop(*leading, "block_hash", "address").columns)
 
@@ -110,6 +122,21 @@ def reorg_rollback(spark: SparkSession, source: Source) -> DataFrame:
     return with_remined_block(tip.roll_back(data.headers), data.logs, data.headers)
 
 
+def stored_holder_statement(spark: SparkSession, source: Source, address: str | None = None) -> DataFrame:
+    """The statement of one address, looked up through the Bloom filters of a stored copy of the transfers."""
+    store = HistoryStore(spark, scratch_path(spark, "history"))
+    store.import_history({TRANSFERS: Dataset.of(spark, source).transfers.select(TRANSFERS.schema.names)})
+    return amounts_as_text(holder_statement(store.tables[TRANSFERS].read(), address))
+
+
+def bucketed_allocation_states(spark: SparkSession, source: Source, buckets: int | None = None) -> DataFrame:
+    """The state of every allocation, from a copy of sealed history that is bucketed by allocation."""
+    data, store = Dataset(spark, Dataset.of(spark, source).folder), scratch_path(spark, "buckets")
+    write_buckets(data, store, buckets)
+    copy = BucketedDataset(spark, data.folder, store)
+    return amounts_as_text(allocation_states(copy.allocations, copy.rewards, copy.fees, copy.curation))
+
+
 def _new_event_store(data: Dataset) -> EventStore:
     return EventStore(data.spark, scratch_path(data.spark, "events"), data.catalog)
 

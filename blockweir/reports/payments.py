@@ -44,3 +44,8 @@ def address_balance(spark: SparkSession, source: Source, address: str | None = N
 def daily_token_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Each holder's flows and closing balance for every day on which it moved tokens."""
     return amounts_as_text(balances.daily_token_balances(Dataset.of(spark, source).transfers))
+
+
+def holder_statement(spark: SparkSession, source: Source, address: str | None = None) -> DataFrame:
+    """Every transfer of one address, by default of the largest holder, with its balance after each."""
+    return amounts_as_text(balances.holder_statement(Dataset.of(spark, source).transfers, address))

@@ -23,6 +23,14 @@ SELECT history_table, block_number, log_index, event_name, tx_hash, block_timest
        params['poi'] AS poi,
        params['tokensRewards'] AS tokens_rewards,
        params['tokensCollected'] AS tokens_collected,
+       params['tokensCurators'] AS tokens_curators,
+       params['tokensIndexerRewards'] AS tokens_indexer_rewards,
+       params['tokensDelegationRewards'] AS tokens_delegation_rewards,
+       params['currentEpoch'] AS current_epoch,
+       params['forceClosed'] AS force_closed,
+       params['disputeId'] AS dispute_id,
+       params['fisherman'] AS fisherman,
+       params['stakeSnapshot'] AS stake_snapshot,
        params['curator'] AS curator,
        params['signal'] AS signal,
        params['payer'] AS payer,

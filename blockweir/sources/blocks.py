@@ -13,6 +13,10 @@ LAST_POSSIBLE_BLOCK = 2**63 - 1
 # The number of blocks that a log fetcher asks for at once; progress and reconciliation use the same windows.
 FETCH_WINDOW_BLOCKS = 81_920
 
+# Stored tables have a partition folder for about each month of blocks.
+BUCKET = "block_bucket"
+BUCKET_BLOCKS = 128 * FETCH_WINDOW_BLOCKS
+
 
 @dataclass(frozen=True)
 class BlockRange:
@@ -33,6 +37,10 @@ class BlockRange:
         """Whether the two ranges have a block in common."""
         return max(self.first, other.first) <= min(self.last, other.last)
 
+    def widened_to(self, unit: int) -> "BlockRange":
+        """The whole windows of ``unit`` blocks that the range reaches into."""
+        return BlockRange(self.first // unit * unit, min((self.last // unit + 1) * unit - 1, LAST_POSSIBLE_BLOCK))
+
     def without(self, other: "BlockRange") -> list["BlockRange"]:
         """What is left on either side of ``other``."""
         if not self.overlaps(other):
@@ -52,6 +60,18 @@ def in_blocks(*ranges: BlockRange) -> Column:
     return F.expr(" OR ".join(blocks.as_sql() for blocks in ranges))
 
 
+def with_bucket(rows: DataFrame, bucket_blocks: int) -> DataFrame:
+    """Add the column that partitions stored rows by block."""
+    return rows.selectExpr("*", f"block_number DIV {bucket_blocks} AS {BUCKET}")
+
+
+def in_buckets(bucket_blocks: int, *ranges: BlockRange) -> Column:
+    """``in_blocks`` for partitioned rows. A filter on blocks alone would not skip partition folders."""
+    if ALL_BLOCKS in ranges:
+        return F.lit(True)
+    return F.expr(" OR ".join(f"{blocks.as_sql(BUCKET, bucket_blocks)} AND {blocks.as_sql()}" for blocks in ranges))
+
+
 def spanning(ranges: Sequence[BlockRange]) -> BlockRange:
     """The shortest range that holds all of ``ranges``."""
     return BlockRange(min(blocks.first for blocks in ranges), max(blocks.last for blocks in ranges))

@@ -9,8 +9,9 @@ from dataclasses import asdict, astuple, dataclass, replace
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from blockweir.errors import ConfigurationError, RefusedRequestError
+from blockweir.functions.abi_types import abi_type
 from blockweir.session import concurrently
-from blockweir.sources.blocks import LAST_POSSIBLE_BLOCK
+from blockweir.sources.blocks import BUCKET, LAST_POSSIBLE_BLOCK
 from blockweir.sources.inputs import literal_table, read_input
 from blockweir.sources.schemas import ENVELOPE, SCHEMAS, event_table_name, snake_case
 
@@ -31,7 +32,8 @@ COLUMN_NAMES = {
     "to": "to_address",
 }
 
-_DECODABLE_TYPE = re.compile(r"address|bool|string|bytes\d*|uint\d+")
+# The columns that stored rows have besides their parameters.
+_TAKEN_NAMES = frozenset([*ENVELOPE, "rejected", "table_name", BUCKET, "part"])
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
@@ -70,7 +72,7 @@ class Event:
         names: list[str] = []
         for place, parameter in enumerate(self.parameters):
             name = COLUMN_NAMES.get(parameter.name) or snake_case(parameter.name).lstrip("_")
-            usable = _IDENTIFIER.fullmatch(name) and name not in ENVELOPE and name not in names
+            usable = _IDENTIFIER.fullmatch(name) and name not in _TAKEN_NAMES and name not in names
             names.append(name if usable else f"param_{place}")
         return names
 
@@ -123,8 +125,10 @@ class Catalog:
             if table_names[event.table_name] > 1 or not _IDENTIFIER.fullmatch(event.table_name):
                 raise ConfigurationError(f"{event.table_name!r} is not a unique, plain table name")
             for parameter in event.parameters:
-                if not _DECODABLE_TYPE.fullmatch(parameter.abi_type):
-                    raise ConfigurationError(f"{event.table_name} has the unsupported type {parameter.abi_type}")
+                try:
+                    abi_type(parameter.abi_type)
+                except ConfigurationError as error:
+                    raise ConfigurationError(f"{event.table_name} cannot be decoded: {error}") from error
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Catalog":
@@ -159,6 +163,11 @@ class Catalog:
         """Every event that is allowlisted in some version, once."""
         return list(dict.fromkeys(event for contract in self.contracts for event in contract.listed))
 
+    @property
+    def table_names(self) -> list[str]:
+        """The names of the tables of ``listed``."""
+        return [event.table_name for event in self.listed]
+
     def versions(self, contract_alias: str) -> list[Contract]:
         """The versions of one contract, oldest first."""
         versions = [contract for contract in self.contracts if contract.alias == contract_alias]

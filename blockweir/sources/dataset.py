@@ -13,7 +13,7 @@ from blockweir.sources.catalog import Catalog, Event
 from blockweir.sources.event_tables import DECODED_SCHEMA, to_event_table
 from blockweir.sources.feed import Feed
 from blockweir.sources.files import Folder
-from blockweir.sources.inputs import literal_table, read_input
+from blockweir.sources.inputs import follow_files, literal_table, read_input
 from blockweir.sources.schemas import (
     ALLOCATIONS,
     CURATION,
@@ -24,6 +24,7 @@ from blockweir.sources.schemas import (
     HISTORY_OF_EVENT_TABLE,
     HISTORY_TABLES,
     REWARDS,
+    SCHEMAS,
     TRANSFERS,
     HistoryTable,
 )
@@ -47,6 +48,10 @@ class Dataset:
         """The sealed events of one family."""
         return read_input(self.spark, self.folder, table.name, check_every_file)
 
+    def follow(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The files of an input table as a stream: those that it has, and then those that arrive."""
+        return follow_files(self.spark, f"{self.folder}/{name}.parquet", SCHEMAS[name], files_per_batch)
+
     def all_history(self) -> dict[HistoryTable, DataFrame]:
         """Every history table."""
         return {table: self.history(table) for table in HISTORY_TABLES}
@@ -60,9 +65,11 @@ class Dataset:
 
     def event_table_names(self) -> list[str]:
         """The names that ``event_table`` accepts: those of history, and every one that the catalog allows."""
-        has_catalog = Folder(self.spark, self.folder).has("contract_manifest.parquet")
-        listed = [event.table_name for event in self.catalog.listed] if has_catalog else []
-        return sorted({*HISTORY_OF_EVENT_TABLE, *listed})
+        return sorted({*HISTORY_OF_EVENT_TABLE, *(event.table_name for event in self.listed_events())})
+
+    def listed_events(self) -> list[Event]:
+        """The allowlisted events; none if the folder has no catalog."""
+        return self.catalog.listed if Folder(self.spark, self.folder).has("contract_manifest.parquet") else []
 
     def unsealable_events(self) -> dict[Event, DataFrame]:
         """The allowlisted events that no history table has a place for, each with its event table."""

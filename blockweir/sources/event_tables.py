@@ -1,51 +1,70 @@
-"""The typed table of one event: the envelope, then a named column for each parameter.
+"""The typed table of one event, and the shape in which the rows of all events share one write.
 
-Addresses and bytes are lower-case hex, flags are the text ``true`` or ``false``, and wide numbers are
-base-10 text. A ``uint8`` is an integer; should a log fill more of the word than an integer holds, the
-number is kept as text in the neighbouring ``<column>_overflow`` instead.
+A typed table has the envelope, then a named column for each parameter. Addresses and bytes are lower-case
+hex, flags are the text ``true`` or ``false``, and wide numbers are base-10 text. A ``uint8`` is an integer;
+should a log fill more of the word than an integer holds, the number is kept as text in the neighbouring
+``<column>_overflow`` instead.
+
+Stored rows have a text column for every parameter name in the catalog. Those of other events are null, which
+costs next to nothing in Parquet, so the partition of one event is its table and is read column by column.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from blockweir.functions.events import POSITION
-from blockweir.sources.catalog import Event
+from blockweir.sources.catalog import Catalog, Event
 from blockweir.sources.schemas import ENVELOPE, TEXT, struct
 
 # The one shape that the rows of all event tables have before they are spread over named columns.
 DECODED_SCHEMA = struct(**ENVELOPE, table_name=TEXT, event_name=TEXT, values=ArrayType(TEXT))
 
-
-def event_schema(event: Event) -> StructType:
-    """The schema of the event's table, derived from its declared parameters."""
-    columns = dict(ENVELOPE)
-    for name, is_integer in _columns(event):
-        columns.update({name: IntegerType(), f"{name}_overflow": TEXT} if is_integer else {name: TEXT})
-    return struct(**columns)
+# What a stored row holds of a log that is not accepted, in place of parameters.
+REJECTED = struct(table_name=TEXT, reason=TEXT, topics=ArrayType(TEXT), data=TEXT)
+
+
+def stored_schema(catalog: Catalog) -> StructType:
+    """The columns of stored rows. The last is the one that partitions them."""
+    parameters = {name: TEXT for event in catalog.listed for name in event.columns}
+    return struct(**ENVELOPE, **parameters, rejected=REJECTED, table_name=TEXT)
+
+
+def spread_values(decoded: DataFrame, catalog: Catalog) -> DataFrame:
+    """Rows with ``values``, ``rejected`` and ``table_name`` in the columns of :func:`stored_schema`."""
+    tables = defaultdict(lambda: defaultdict(list))
+    for event in catalog.listed:
+        for place, name in enumerate(event.columns):
+            tables[name][f"values[{place}]"].append(event.table_name)
+    parameters = (f"{_by_table(choices)} AS `{name}`" for name, choices in tables.items())
+    return decoded.selectExpr(*ENVELOPE, *parameters, "rejected", "table_name")
+
+
+def gather_values(stored: DataFrame, catalog: Catalog) -> DataFrame:
+    """The stored rows of the catalog's events in ``DECODED_SCHEMA`` again."""
+    names, arrays = defaultdict(list), defaultdict(list)
+    for event in catalog.listed:
+        names[f"'{event.name}'"].append(event.table_name)
+        arrays[f"array({', '.join(f'`{name}`' for name in event.columns)})"].append(event.table_name)
+    return stored.where(F.col("table_name").isin([event.table_name for event in catalog.listed])).selectExpr(
+        *ENVELOPE,
+        "table_name",
+        f"string({_by_table(names)}) AS event_name",
+        f"CAST({_by_table(arrays)} AS ARRAY<STRING>) AS values",
+    )
 
 
 def to_event_table(decoded: DataFrame, event: Event) -> DataFrame:
-    """Spread the decoded ``values`` over the event's columns."""
-    columns = []
-    for place, (name, is_integer) in enumerate(_columns(event)):
-        text = f"values[{place}]"
-        if is_integer:
-            number = f"try_cast({text} AS INT)"
-            columns += [f"{number} AS `{name}`", f"if({number} IS NULL, {text}, NULL) AS {name}_overflow"]
-        else:
-            columns.append(f"{text} AS `{name}`")
-    return decoded.selectExpr(*ENVELOPE, *columns)
+    """The typed table of an event, from its rows in ``DECODED_SCHEMA``."""
+    return _typed(decoded, event, (f"values[{place}]" for place in range(len(event.parameters))))
 
 
-def from_event_table(rows: DataFrame, event: Event) -> DataFrame:
-    """The inverse of ``to_event_table``, which gives the rows of all events one shape again."""
-    values = ", ".join(
-        f"coalesce(string(`{name}`), {name}_overflow)" if is_integer else f"`{name}`"
-        for name, is_integer in _columns(event)
-    )
-    labels = f"'{event.table_name}' AS table_name", f"'{event.name}' AS event_name"
-    return rows.selectExpr(*ENVELOPE, *labels, f"CAST(array({values}) AS ARRAY<STRING>) AS values")
+def stored_event_table(stored: DataFrame, event: Event) -> DataFrame:
+    """The typed table of an event, from its stored rows."""
+    return _typed(stored, event, (f"`{name}`" for name in event.columns))
 
 
 def joined_values() -> Column:
@@ -59,5 +78,18 @@ def event_listing(events: DataFrame) -> DataFrame:
     return events.select("table_name", *POSITION, *rest_of_envelope, joined_values())
 
 
-def _columns(event: Event) -> list[tuple[str, bool]]:
-    return [(name, parameter.abi_type == "uint8") for name, parameter in zip(event.columns, event.parameters)]
+def _typed(rows: DataFrame, event: Event, texts: Iterable[str]) -> DataFrame:
+    columns = []
+    for name, parameter, text in zip(event.columns, event.parameters, texts):
+        if parameter.abi_type == "uint8":
+            number = f"try_cast({text} AS INT)"
+            columns += [f"{number} AS `{name}`", f"if({number} IS NULL, {text}, NULL) AS {name}_overflow"]
+        else:
+            columns.append(f"{text} AS `{name}`")
+    return rows.selectExpr(*ENVELOPE, *columns)
+
+
+def _by_table(tables_by_value: dict[str, list[str]]) -> str:
+    """A choice between SQL expressions by ``table_name``, which is null for any other table."""
+    cases = (f"WHEN table_name IN ({', '.join(map(repr, own))}) THEN {sql}" for sql, own in tables_by_value.items())
+    return f"CASE {' '.join(cases)} END" if tables_by_value else "NULL"

@@ -22,6 +22,14 @@ class Folder:
         """The full path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._root).toString()
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._fs.mkdirs(self._root)
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        return self._fs.isFile(self._root)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._fs.exists(self._root):

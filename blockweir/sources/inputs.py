@@ -1,6 +1,7 @@
 """Reading input tables with their declared schemas."""
 
 from collections.abc import Iterable, Sequence
+from uuid import uuid4
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -43,9 +44,27 @@ def read_input(spark: SparkSession, folder: str, name: str, check_every_file: bo
 
 def follow_input(spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files arriving in ``path``, as a stream with the declared schema of table ``name``."""
+    return follow_files(spark, path, SCHEMAS[name], files_per_batch)
+
+
+def follow_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file or a growing folder of them as a stream. By default a batch takes all files that are new."""
     # By default Spark skips a file that is dated over a week before the newest one it has seen.
-    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
-    return reader.schema(SCHEMAS[name]).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Spark follows folders and patterns only, so a single file is named by a pattern.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_file() else path)
+
+
+def refresh_files(rows: DataFrame) -> None:
+    """Make every plan that is built on ``rows``, that of a running stream too, see the files written since."""
+    name, catalog = f"blockweir_{uuid4().hex}", rows.sparkSession.catalog
+    rows.createTempView(name)
+    try:
+        catalog.refreshTable(name)
+    finally:
+        catalog.dropTempView(name)
 
 
 def require_schema(subject: str, found: Iterable[StructField], declared: StructType) -> None:

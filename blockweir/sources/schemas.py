@@ -57,6 +57,7 @@ class HistoryTable:
     parameters: Mapping[str, str]  # column name to ABI type
     events: Mapping[str, tuple[str, ...]]  # event name to the columns that it fills
     main_amount: str = "tokens"
+    searched_by: tuple[str, ...] = ()  # the columns in which single values are looked up
 
     @property
     def schema(self) -> StructType:
@@ -219,6 +220,7 @@ TRANSFERS = HistoryTable(
     "token",
     parameters={"from_address": "address", "to_address": "address", "tokens": "uint256"},
     events={"Transfer": ("from_address", "to_address", "tokens")},
+    searched_by=("from_address", "to_address"),
 )
 
 HISTORY_TABLES = (ALLOCATIONS, REWARDS, FEES, CURATION, DISPUTES, ESCROW, TRANSFERS)

@@ -1,12 +1,9 @@
-"""Output tables that a job can stop writing at any moment.
+"""Output tables whose folders count only once they are finished.
 
 Every write is an ordinary Parquet write to a new folder, ``<table>/part=<name>``. It takes effect
-when a small record that lists the table's current parts appears in ``<table>/_versions``. So a
-half-written part is never read, a job may read the table that it is rewriting, and no file is ever
+when a small record that names the table's current folders appears in ``<table>/_versions``. So a
+half-written folder is never read, a job may read the table that it is rewriting, and no file is ever
 overwritten or removed. A table has one writer at a time.
-
-Small parts are merged as they pile up, but never into a part that is larger than they are together. So
-a table has few parts, and a write costs about as much as its own rows, however large the table is.
 """
 
 import json
@@ -17,31 +14,17 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StructType
+from pyspark.sql.types import DataType, StructType
 
 from blockweir.errors import ConfigurationError
-from blockweir.sources.blocks import ALL_BLOCKS, FETCH_WINDOW_BLOCKS, NO_BLOCKS, BlockRange, spanning
+from blockweir.sources.blocks import ALL_BLOCKS, BUCKET, BUCKET_BLOCKS, BlockRange, in_buckets, with_bucket
 from blockweir.sources.files import Folder
 from blockweir.sources.inputs import literal_table, require_schema
 from blockweir.sources.schemas import LONG, TEXT, struct
 
-# About a month of blocks per partition folder.
-BUCKET_BLOCKS = 128 * FETCH_WINDOW_BLOCKS
-
-KEY_BUCKETS = 4096
-PARTS_PER_MERGE = 16
-
-# Up to this size, reading a keyed table whole is quicker than finding out which buckets are needed.
-SMALL_TABLE_BYTES = 8 << 20
-
-BUCKET = "block_bucket"
-KEY_BUCKET = "key_bucket"
-DELETED = "is_deleted"
 _PART = "part"
-# Rows in block order gain nothing from being merged beyond this size.
-_FULL_PART_BYTES = 1 << 30
 
 _log = logging.getLogger(__name__)
 
@@ -54,7 +37,6 @@ class _Part:
     first: int = ALL_BLOCKS.first
     last: int = ALL_BLOCKS.last
     is_trimmed: bool = False  # whether the folder also holds blocks that were replaced since
-    size: int = 0
 
     @property
     def blocks(self) -> BlockRange:
@@ -66,6 +48,7 @@ class _Version:
     number: int = 0
     parts: Sequence[_Part] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
+    schema: StructType = field(default_factory=StructType)
 
 
 class StoredTable:
@@ -83,11 +66,17 @@ class StoredTable:
         return self._current().number
 
     def notes(self) -> Mapping[str, Any]:
-        """What writers recorded together with their rows, such as the last batch that they applied."""
+        """What writers recorded together with their rows, such as the highest sealed block."""
         return self._current().notes
 
+    def create(self) -> None:
+        """Publish the table with no rows, unless it exists."""
+        base = self._current()
+        if base.number == 0:
+            self._publish(base, [])
+
     def unused_folders(self) -> list[str]:
-        """Replaced and half-written parts, for a retention job to expire while no job is running."""
+        """Replaced and half-written folders, for a retention job to expire while no job is running."""
         used = {f"{_PART}={part.name}" for part in self._current().parts}
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name.startswith(_PART) and name not in used]
@@ -96,25 +85,31 @@ class StoredTable:
         record = _newest_record(self._versions)
         if record is None:
             return _Version()
-        require_schema(self.path, StructType.fromJson(record["schema"]), self.schema)
         if record["layout"] != self._layout:
             raise ConfigurationError(f"{self.path} was written with {record['layout']}, not {self._layout}")
-        return _Version(record["number"], [_Part(**part) for part in record["parts"]], record["notes"])
+        schema = StructType.fromJson(record["schema"])
+        if not self._layout.get("split_by"):
+            require_schema(self.path, schema, self.schema)
+        return _Version(record["number"], [_Part(**part) for part in record["parts"]], record["notes"], schema)
 
-    def _new_part(self, base: _Version, blocks: BlockRange = ALL_BLOCKS) -> _Part:
+    def _new_part(self, rows: DataFrame, base: _Version, blocks: BlockRange = ALL_BLOCKS) -> _Part:
+        require_schema(f"the input for {self.path}", rows.schema, self.schema)
         return _Part(f"{base.number + 1:010d}-{uuid4().hex[:12]}", blocks.first, blocks.last)
 
     def _folder(self, part: _Part) -> str:
         return f"{self.path}/{_PART}={part.name}"
 
-    def _sized(self, part: _Part) -> _Part:
-        return replace(part, size=Folder(self.spark, self._folder(part)).size())
-
     def _publish(self, base: _Version, parts: Sequence[_Part], notes: Mapping[str, Any] | None = None) -> None:
-        version = _Version(base.number + 1, parts, {**base.notes, **(notes or {})})
-        record = {**asdict(version), "layout": self._layout, "schema": self.schema.jsonValue()}
-        self._versions.publish_text(_record_name(version.number), json.dumps(record))
-        _log.info("%s is at version %d %s", self.path, version.number, notes or "")
+        columns = {column.name: column for column in [*base.schema, *self.schema]}
+        record = {
+            "number": base.number + 1,
+            "parts": [asdict(part) for part in parts],
+            "notes": {**base.notes, **(notes or {})},
+            "layout": self._layout,
+            "schema": StructType(list(columns.values())).jsonValue(),
+        }
+        self._versions.publish_text(_record_name(record["number"]), json.dumps(record))
+        _log.info("%s is at version %d %s", self.path, record["number"], notes or "")
 
     def _scan(self, parts: Sequence[_Part], **extra_columns: DataType) -> DataFrame:
         schema = StructType([*self.schema, *struct(**extra_columns, **{_PART: TEXT})])
@@ -124,169 +119,106 @@ class StoredTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
+class Snapshot(StoredTable):
+    """A table that is always written whole. Its newest folder is all that a reader needs."""
+
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later writes do not change the returned DataFrame."""
+        return self._scan(self._current().parts).drop(_PART)
+
+    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        base = self._current()
+        part = self._new_part(rows, base)
+        rows.select(self.schema.names).write.parquet(self._folder(part))
+        self._publish(base, [part], notes)
+
+
 class BlockTable(StoredTable):
-    """Rows with a ``block_number``, partitioned by block so that reading a range skips the rest."""
+    """Rows with a ``block_number``, partitioned by block so that reading a range skips the rest.
+
+    Rows of different kinds can share one write if ``split_by`` names their kind. Each kind gets a partition of
+    its own, and a later write may bring new columns. The columns in ``searched_by`` get Parquet Bloom filters, so
+    that a search for one value skips the row groups without it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, bucket_blocks: int = BUCKET_BLOCKS):
-        super().__init__(spark, path, schema, bucket_blocks=bucket_blocks)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        bucket_blocks: int = BUCKET_BLOCKS,
+        split_by: Sequence[str] = (),
+        searched_by: Sequence[str] = (),
+    ):
+        layout = {"bucket_blocks": bucket_blocks, "split_by": list(split_by), "searched_by": list(searched_by)}
+        super().__init__(spark, path, schema, **layout)
         self.bucket_blocks = bucket_blocks
+        self._partitions = [*split_by, BUCKET]
+        self._options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in searched_by}
+        self._options["parquet.bloom.filter.adaptive.enabled"] = "true"
 
     def read(self, *ranges: BlockRange) -> DataFrame:
         """The rows in any of ``ranges``, or all rows. Later writes do not change the returned DataFrame."""
         ranges = ranges or (ALL_BLOCKS,)
-        rows = self._rows_of([part for part in self._current().parts if any(map(part.blocks.overlaps, ranges))])
-        if ALL_BLOCKS not in ranges:
-            # A filter on blocks alone would not skip partition folders.
-            rows = rows.where(" OR ".join(f"{r.as_sql(BUCKET, self.bucket_blocks)} AND {r.as_sql()}" for r in ranges))
-        return rows.drop(BUCKET)
-
-    def create(self) -> None:
-        """Store the table with no rows, unless it exists."""
-        base = self._current()
-        if base.number == 0:
-            part = self._new_part(base, NO_BLOCKS)
-            literal_table(self.spark, [], self.schema).write.parquet(f"{self._folder(part)}/{BUCKET}=0")
-            self._publish(base, [part])
+        parts = [part for part in self._current().parts if any(map(part.blocks.overlaps, ranges))]
+        rows = self._scan(parts, **{BUCKET: LONG}).where(in_buckets(self.bucket_blocks, *ranges))
+        if trimmed := [part for part in parts if part.is_trimmed]:
+            is_whole = f"{_PART} NOT IN ({', '.join(repr(part.name) for part in trimmed)})"
+            # The condition on buckets alone skips the replaced files, and the one on blocks the replaced rows.
+            for axis in ((BUCKET, self.bucket_blocks), ()):
+                still_counts = (f"{_PART} = '{part.name}' AND {part.blocks.as_sql(*axis)}" for part in trimmed)
+                rows = rows.where(" OR ".join([is_whole, *still_counts]))
+        return rows.drop(_PART, BUCKET)
 
     def append(self, rows: DataFrame, blocks: BlockRange, notes: Mapping[str, Any] | None = None) -> None:
         """Add ``rows``, all of which lie in ``blocks``."""
         base = self._current()
-        parts = [*base.parts, self._write(rows, base, blocks)]
-        open_parts = [part for part in parts if part.size < _FULL_PART_BYTES]
-        if due := _due_for_merging(sorted(open_parts, key=lambda part: -part.size)):
-            rows = self.clustered(self._rows_of(due).drop(BUCKET))
-            span = spanning([part.blocks for part in due if part.blocks != NO_BLOCKS] or [NO_BLOCKS])
-            parts = [*(part for part in parts if part not in due), self._write(rows, base, span)]
-        self._publish(base, parts, notes)
+        self._publish(base, [*base.parts, self._write(rows, base, blocks)], notes)
 
     def replace(self, rows: DataFrame, blocks: BlockRange, notes: Mapping[str, Any] | None = None) -> None:
         """Make ``rows``, all of which lie in ``blocks``, the only rows there. No other block is rewritten."""
         base = self._current()
         self._publish(base, [*_outside(base.parts, blocks), self._write(rows, base, blocks)], notes)
 
-    def clear(self, blocks: BlockRange) -> None:
-        """Leave no row in ``blocks``."""
-        self.create()
-        base = self._current()
-        kept = _outside(base.parts, blocks)
-        if kept != base.parts:
-            self._publish(base, kept)
-
-    def compact(self, blocks: BlockRange = ALL_BLOCKS) -> None:
-        """Rewrite ``blocks`` into few files, after many small appends."""
-        self.replace(self.clustered(self.read(blocks)), blocks)
-
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle scattered rows by partition folder, so that writing them gives files of a good size."""
-        return clustered(rows, self.bucket_blocks)
-
-    def _rows_of(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = self._scan(parts, **{BUCKET: LONG})
-        if trimmed := [part for part in parts if part.is_trimmed]:
-            still_counts = " OR ".join(f"{_PART} = '{part.name}' AND {part.blocks.as_sql()}" for part in trimmed)
-            rows = rows.where(~F.col(_PART).isin([part.name for part in trimmed]) | F.expr(still_counts))
-        return rows.drop(_PART)
+        return clustered(rows, self.bucket_blocks, *self._partitions[:-1])
 
     def _write(self, rows: DataFrame, base: _Version, blocks: BlockRange) -> _Part:
-        require_schema(f"the input for {self.path}", rows.schema, self.schema)
-        part = self._new_part(base, blocks)
-        _with_bucket(rows, self.bucket_blocks).write.parquet(self._folder(part), partitionBy=BUCKET)
-        return self._sized(part)
-
-
-class KeyedTable(StoredTable):
-    """One row per key. An update writes only the changed rows, and the newest part wins on reading.
-
-    Rows are clustered by a bucket of their key's hash, so Parquet's own statistics skip the other buckets.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        super().__init__(spark, path, schema, keys=list(keys))
-        self.keys = list(keys)
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now, optionally only those whose key is in ``among``."""
-        parts = self._current().parts
-        rows = self._changes_in(parts)
-        if among is not None:
-            if sum(part.size for part in parts) > SMALL_TABLE_BYTES:
-                buckets = among.agg(F.array_join(F.collect_set(self._bucket().cast(TEXT)), ", ")).first()[0]
-                rows = rows.where(f"{KEY_BUCKET} IN ({buckets or 'NULL'}) OR {KEY_BUCKET} IS NULL")
-            rows = rows.join(among.select(self.keys).distinct(), self.keys, "left_semi")
-        return self._newest(rows, parts).where(~F.col(DELETED)).drop(DELETED)
-
-    def upsert(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Insert or update one row per key. Rows whose optional ``is_deleted`` column is true remove it."""
-        base = self._current()
-        parts = [*base.parts, self._write(changes, base)]
-        if due := _due_for_merging(parts):
-            older, merged = parts[: -len(due)], self._newest(self._changes_in(due), due)
-            # A deletion has to stay for as long as an older part may hold its key.
-            parts = [*older, self._write(merged if older else merged.where(~F.col(DELETED)), base)]
-        self._publish(base, parts, notes)
-
-    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        base = self._current()
-        self._publish(base, [self._write(rows, base)], notes)
-
-    def compact(self) -> None:
-        """Rewrite the table as one part."""
-        self.replace(self.read())
-
-    def _bucket(self) -> Column:
-        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
-        return F.pmod(F.xxhash64(*keys), KEY_BUCKETS)
-
-    def _changes_in(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._scan(parts, **{DELETED: BooleanType(), KEY_BUCKET: LONG})
-
-    def _newest(self, changes: DataFrame, parts: Sequence[_Part]) -> DataFrame:
-        if len(parts) > 1:
-            age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc(_PART)))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return changes.select(*self.schema.names, DELETED)
-
-    def _write(self, rows: DataFrame, base: _Version) -> _Part:
-        require_schema(f"the input for {self.path}", rows.drop(DELETED).schema, self.schema)
-        part = self._new_part(base)
-        marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        bucketed = marked.withColumn(KEY_BUCKET, self._bucket()).hint("rebalance", KEY_BUCKET)
-        bucketed.sortWithinPartitions(KEY_BUCKET).write.parquet(self._folder(part))
-        return self._sized(part)
+        part = self._new_part(rows, base, blocks)
+        in_order = with_bucket(rows, self.bucket_blocks).sortWithinPartitions(*self._partitions, "block_number")
+        in_order.write.options(**self._options).parquet(self._folder(part), partitionBy=self._partitions)
+        return part
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written at ``path``."""
+    """Whether a table has been published at ``path``."""
     return _newest_record(Folder(spark, f"{path}/_versions")) is not None
 
 
-def open_table(spark: SparkSession, path: str) -> BlockTable | KeyedTable:
+def open_table(spark: SparkSession, path: str) -> BlockTable | Snapshot:
     """An existing table, with the schema that it was written with."""
     record = _newest_record(Folder(spark, f"{path}/_versions"))
     if record is None:
         raise ConfigurationError(f"there is no table at {path}")
-    kind = KeyedTable if "keys" in record["layout"] else BlockTable
+    kind = BlockTable if record["layout"] else Snapshot
     return kind(spark, path, StructType.fromJson(record["schema"]), **record["layout"])
 
 
-def clustered(rows: DataFrame, bucket_blocks: int, *columns: str) -> DataFrame:
-    """Bring the rows of each block bucket together. Spark splits a bucket that is too large for one task."""
-    return _with_bucket(rows, bucket_blocks).hint("rebalance", *columns, BUCKET).drop(BUCKET)
+def is_file_sink(spark: SparkSession, path: str) -> bool:
+    """Whether a stream appends to ``path``. Spark then publishes the finished files itself."""
+    return Folder(spark, path).has("_spark_metadata")
 
 
-def _with_bucket(rows: DataFrame, bucket_blocks: int) -> DataFrame:
-    return rows.selectExpr("*", f"block_number DIV {bucket_blocks} AS {BUCKET}")
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of whatever a job has stored at ``path``."""
+    return spark.read.parquet(path) if is_file_sink(spark, path) else open_table(spark, path).read()
 
 
-def _due_for_merging(parts: list[_Part]) -> list[_Part]:
-    """The parts from the first that is no larger than all after it together, once there are enough of them."""
-    remaining = sum(part.size for part in parts)
-    for first, part in enumerate(parts):
-        remaining -= part.size
-        if part.size <= remaining:
-            return parts[first:] if len(parts) - first >= PARTS_PER_MERGE else []
-    return []
+def clustered(rows: DataFrame, bucket_blocks: int, *columns: str) -> DataFrame:
+    """Bring the rows of each block bucket together. Spark splits a bucket that is too large for one task."""
+    return with_bucket(rows, bucket_blocks).hint("rebalance", *columns, BUCKET).drop(BUCKET)
 
 
 def _outside(parts: Sequence[_Part], blocks: BlockRange) -> list[_Part]:

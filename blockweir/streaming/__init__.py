@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored results current.
 
-After every batch, a result equals the batch view of all events that have arrived, in whatever order
-they came. Signal, balances and allocations are cumulative, so no job has a watermark and no row is
-dropped as late. A job keeps its checkpoint and its tables in one folder, and resumes from there.
+After every batch, a result equals the batch view of the events that it has taken in, in whatever order
+they came. Sums, seen keys and events that wait for a partner live in Spark's state store. Signal, balances
+and allocations are cumulative, so no job has a watermark and no row is dropped as late. A job keeps its
+checkpoints and its tables in one folder, and resumes from there.
 """

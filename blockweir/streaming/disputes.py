@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.operators.combine import union_all
-from blockweir.operators.ranking import top_per_key
+from blockweir.operators.combine import union_all, upserted
 from blockweir.plans.disputes import UNDECIDED, dispute_creations, dispute_resolutions
-from blockweir.sources.stored import DELETED, KeyedTable
-from blockweir.streaming.runtime import LiveView, writer
+from blockweir.streaming.runtime import Job, LiveView, new_result
 
 # An outcome is identified by the positions of its two events; an undecided one has no resolution.
 _KEY = ["creation", "resolution"]
 
 
-def follow_dispute_outcomes(disputes: DataFrame, folder: str, interval: str | None = None) -> LiveView:
+def follow_dispute_outcomes(disputes: DataFrame, job: Job) -> LiveView:
     """Show each dispute as ``Undecided`` at once, and replace that row when a resolution arrives.
 
     An outer join of streams would hold undecided disputes back until a watermark passes. So creations
@@ -23,15 +21,13 @@ def follow_dispute_outcomes(disputes: DataFrame, folder: str, interval: str | No
     creations = dispute_creations(disputes)
     decided = creations.join(dispute_resolutions(disputes), "id")
     outcomes = union_all([decided, creations.withColumn("status", F.lit(UNDECIDED))])
-    result = KeyedTable(disputes.sparkSession, f"{folder}/result", outcomes.schema, _KEY)
+    result = new_result(job, outcomes)
 
-    query = writer(outcomes, folder, interval).foreachBatch(lambda batch, _: result.upsert(_changes(batch))).start()
-    return LiveView(query, lambda: result.read().drop(*_KEY))
+    def store(new: DataFrame) -> None:
+        stored, is_decided = result.read(), F.col("status") != UNDECIDED
+        undecided = upserted(stored.where(~is_decided), new.where(~is_decided), "creation")
+        undecided = undecided.join(new.where(is_decided), "creation", "left_anti")
+        result.replace(upserted(stored.where(is_decided), new.where(is_decided), *_KEY).unionByName(undecided))
 
-
-def _changes(outcomes: DataFrame) -> DataFrame:
-    """Each new outcome, and for a decided one also the deletion of its undecided row, which wins."""
-    flags = F.when(F.col("resolution").isNull(), F.lit([False])).otherwise(F.lit([False, True]))
-    changes = outcomes.withColumn(DELETED, F.explode(flags))
-    keyed = changes.withColumn("resolution", F.when(~F.col(DELETED), F.col("resolution")))
-    return top_per_key(keyed, _KEY, [F.desc(DELETED)], 1, "_rank").drop("_rank")
+    job.on_changes(outcomes, store, "append")
+    return LiveView(job, lambda: result.read().drop(*_KEY))

@@ -1,76 +1,80 @@
 """Live per-epoch totals, whose boundaries move as late sightings of an epoch arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.operators.combine import union_all
-from blockweir.operators.joins import range_join
+from blockweir.functions.amounts import total
+from blockweir.operators.combine import union_all, upserted
 from blockweir.plans.epochs import (
     FLOW_TOTALS,
-    as_epoch_totals,
+    REWARD_TOTALS,
+    TOTALS_COLUMNS,
+    assign_epochs,
     block_flows,
     epoch_observations,
     fold_observations,
-    sum_flows,
+    with_flow_totals,
 )
-from blockweir.sources.blocks import NO_BLOCKS, BlockRange, block_span
+from blockweir.sources.blocks import NO_BLOCKS, BlockRange, block_clusters, in_blocks
 from blockweir.sources.scratch import materialized, scratch_folder
-from blockweir.sources.stored import BlockTable, KeyedTable
-from blockweir.streaming.runtime import LiveView, batch_note, has_batch, writer
+from blockweir.sources.stored import BlockTable
+from blockweir.streaming.runtime import Job, LiveView, new_result
+
+_RANGE = ["epoch", "start_block", "end_block"]
 
 
 def follow_epoch_totals(
-    allocations: DataFrame,
-    rewards: DataFrame,
-    fees: DataFrame,
-    curation: DataFrame,
-    folder: str,
-    interval: str | None = None,
+    allocations: DataFrame, rewards: DataFrame, fees: DataFrame, curation: DataFrame, job: Job
 ) -> LiveView:
     """Keep ``epoch_totals`` current.
 
-    Fees and curation flow are stored by block, because the epoch that a block belongs to is never final.
-    An epoch whose range stays as it was just adds a batch's flows. One whose range moved is summed again
-    from the stored blocks.
+    Spark sums sightings and rewards by epoch. It sums fees and curation flow by block, because the epoch that a
+    block belongs to is never final. An epoch is added up again from its blocks only if its range has moved, or
+    if one of them may have changed.
     """
     spark = allocations.sparkSession
     observations, flows = epoch_observations(allocations, rewards), block_flows(fees, curation)
-    by_block = BlockTable(spark, f"{folder}/block_flows", flows.schema)
-    layout = fold_observations(observations).unionByName(flows.drop("block_number"), allowMissingColumns=True)
-    result = KeyedTable(spark, f"{folder}/result", layout.schema, ["epoch"])
+    folds = {"start_block": F.min, "last_seen": F.max} | dict.fromkeys([*REWARD_TOTALS, *FLOW_TOTALS], total)
+    sums = union_all([observations, flows]).groupBy("epoch", "block_number")
+    sums = sums.agg(*(fold(name).alias(name) for name, fold in folds.items()))
+    by_block = BlockTable(spark, f"{job.folder}/block_flows", flows.schema)
+    layout = sums.withColumnsRenamed({"epoch": "id", "block_number": "end_block"})
+    result = new_result(job, layout.select("id", *TOTALS_COLUMNS, "last_seen"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(result, batch_id):
-            return
+    def store(changed: DataFrame) -> None:
         is_flow = F.col("epoch").isNull()
-        with scratch_folder(spark, "epochs") as scratch:
-            new_flows = materialized(sum_flows(batch.where(is_flow), "block_number"), f"{scratch}/flows")
-            if not has_batch(by_block, batch_id):
-                by_block.append(by_block.clustered(new_flows), block_span(new_flows), batch_note(batch_id))
-            epochs = materialized(_with_new_ranges(result.read(), batch.where(~is_flow)), f"{scratch}/epochs")
-            result.replace(_with_new_flows(epochs, new_flows, by_block), batch_note(batch_id))
+        touched = _store_flows(by_block, changed.where(is_flow).select(flows.columns))
+        stored = result.read().withColumnRenamed("id", "epoch")
+        sighted = (rows.select(observations.columns) for rows in (stored, changed.where(~is_flow)))
+        epochs = fold_observations(upserted(*sighted, "epoch")).join(_untouched(stored, touched), _RANGE, "left")
+        with scratch_folder(spark, "epochs") as folder:
+            summed = _summed_again(materialized(epochs, f"{folder}/all"), by_block)
+            result.replace(summed.withColumnRenamed("epoch", "id"))
+
+    job.on_changes(sums, store)
+    return LiveView(job, lambda: result.read().drop("last_seen").orderBy("id"))
+
 
-    query = writer(union_all([observations, flows]), folder, interval).foreachBatch(apply).start()
-    return LiveView(query, lambda: as_epoch_totals(result.read()))
+def _store_flows(by_block: BlockTable, changed: DataFrame) -> list[BlockRange]:
+    """Rewrite the partitions that hold a changed block, and return the ranges of those blocks."""
+    touched = block_clusters(changed, by_block.bucket_blocks)
+    for blocks in (each.widened_to(by_block.bucket_blocks) for each in touched if each != NO_BLOCKS):
+        rows = upserted(by_block.read(blocks), changed.where(in_blocks(blocks)), "block_number")
+        by_block.replace(by_block.clustered(rows), blocks)
+    return touched
 
 
-def _with_new_ranges(stored: DataFrame, observations: DataFrame) -> DataFrame:
-    """The epochs after these sightings. One that ``has_moved``, or is new, has lost its flow totals."""
-    same_range = ["epoch", "start_block", "end_block"]
-    return (
-        fold_observations(union_all([stored, observations]))
-        .join(stored.select(*same_range, *FLOW_TOTALS), same_range, "left")
-        .withColumn("has_moved", F.col(FLOW_TOTALS[0]).isNull())
-    )
+def _untouched(epochs: DataFrame, touched: Sequence[BlockRange]) -> DataFrame:
+    apart = " AND ".join(f"(end_block < {blocks.first} OR start_block > {blocks.last})" for blocks in touched)
+    return epochs.where(apart).select(*_RANGE, *FLOW_TOTALS)
 
 
-def _with_new_flows(epochs: DataFrame, new_flows: DataFrame, by_block: BlockTable) -> DataFrame:
-    first, last = epochs.where("has_moved").agg(F.min("start_block"), F.max("end_block")).first()
-    all_flows = by_block.read(NO_BLOCKS if first is None else BlockRange(first, last))
-    candidates = union_all(
-        [all_flows.withColumn("for_moved", F.lit(True)), new_flows.withColumn("for_moved", F.lit(False))]
-    )
-    ranges = epochs.select("epoch", "start_block", "end_block", "has_moved")
-    assigned = range_join(candidates, ranges, "block_number", "start_block", "end_block")
-    totals = sum_flows(union_all([epochs, assigned.where(F.col("for_moved") == F.col("has_moved"))]), "epoch")
-    return epochs.drop("has_moved", *FLOW_TOTALS).join(totals, "epoch")
+def _summed_again(epochs: DataFrame, by_block: BlockTable) -> DataFrame:
+    """Fill in the flow totals of the epochs that have none."""
+    lacks_totals = F.col(FLOW_TOTALS[0]).isNull()
+    stale = epochs.where(lacks_totals).drop(*FLOW_TOTALS)
+    first, last = stale.agg(F.min("start_block"), F.max("end_block")).first()
+    flows = by_block.read(NO_BLOCKS if first is None else BlockRange(first, last))
+    return epochs.where(~lacks_totals).unionByName(with_flow_totals(stale, assign_epochs(flows, stale)))

@@ -1,114 +1,68 @@
-"""Following the raw logs: storing their events, and watching the health of the fetcher."""
-
-from collections.abc import Callable
-from urllib.parse import unquote
+"""Following the raw logs, and storing their events."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.functions.amounts import total
-from blockweir.functions.events import LOG_KEY
+from blockweir.functions.events import LOG_KEY, window_start
+from blockweir.ingest.decoding import canonical_headers, damage, judged_by_header
 from blockweir.ingest.event_store import EventStore
-from blockweir.ingest.routing import attach_block_timestamps
-from blockweir.sources.blocks import BlockRange, block_clusters, in_blocks, spanning
+from blockweir.ingest.load_report import load_metrics
+from blockweir.ingest.quarantine import NO_HEADER, QUARANTINE, QUARANTINE_SCHEMA, stored_rows, with_releases
+from blockweir.ingest.routing import listed_logs
+from blockweir.sources.blocks import BUCKET, FETCH_WINDOW_BLOCKS, block_clusters, with_bucket
+from blockweir.sources.dataset import Dataset
+from blockweir.sources.files import Folder
+from blockweir.sources.inputs import follow_files, read_input, refresh_files
 from blockweir.sources.schemas import LONG, TEXT, struct
-from blockweir.sources.scratch import materialized, scratch_folder
-from blockweir.sources.stored import BUCKET_BLOCKS, BlockTable, KeyedTable
-from blockweir.streaming.runtime import LiveView, batch_note, fold_batch, has_batch, writer
-
-LATE_AFTER_SECONDS = 600
-
-_SECONDS_PER_HOUR = 3600
-_SEEN = struct(hour_start=LONG, block_number=LONG, block_hash=TEXT, log_index=LONG, batch_id=LONG)
-_HOURLY = struct(hour_start=LONG, deliveries=LONG, logs=LONG, head_block=LONG, late_logs=LONG, max_lag_seconds=LONG)
-
-# Headers are opened anew for each batch, so that those written while the job runs are seen.
-OpenHeaders = Callable[[], DataFrame]
-
+from blockweir.streaming.runtime import Job, LiveView
 
-class LogIntake:
-    """Stores batches of logs, and retries the quarantine against the header files that came in between."""
+# The name under which each batch's progress has the figures of a ``LoadReport``.
+METRICS = "load"
 
-    def __init__(self, store: EventStore, open_headers: OpenHeaders):
-        self._store = store
-        self._open_headers = open_headers
-        self._known_files: set[str] = set()
+# One task writes an event's rows for this many blocks. So a batch at the tip gives a file per table, and a
+# backlog is spread out.
+_BLOCKS_PER_FILE = 16 * FETCH_WINDOW_BLOCKS
 
-    def add(self, logs: DataFrame) -> list[BlockRange]:
-        """Store a batch, and return ranges that hold every event which this added."""
-        headers = self._open_headers()
-        files = set(map(unquote, headers.inputFiles()))
-        released = []
-        if not self._known_files:
-            released = self._store.retry_quarantine(headers) if self._store.quarantine.version() else []
-        elif new_files := sorted(files - self._known_files):
-            released = self._store.retry_quarantine(self._store.spark.read.schema(headers.schema).parquet(*new_files))
-        self._known_files = files
-        return [*released, *self._store.add_new(logs, headers)]
-
-
-def follow_logs(logs: DataFrame, open_headers: OpenHeaders, store: EventStore, interval: str | None = None) -> LiveView:
-    """Add arriving logs to the event tables or the quarantine, each once.
-
-    Repeats are recognised against the stored tables rather than in streaming state. So state does not
-    grow, a replay may come at any time, and logs that a backfill has stored are recognised too. A log that
-    comes before its header waits in the quarantine, and is stored with the first batch after the header.
-    """
-    intake = LogIntake(store, open_headers)
+_WITH_HEADER = struct(**{f.name: f.dataType for f in QUARANTINE_SCHEMA}, canonical_hash=TEXT, block_timestamp=LONG)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        intake.add(batch)
 
-    return LiveView(writer(logs, f"{store.folder}/ingest", interval).foreachBatch(apply).start(), store.events)
+def follow_logs(logs: DataFrame, data: Dataset, store: EventStore, job: Job) -> LiveView:
+    """Add arriving logs to the event tables or the quarantine, each once. The headers are those of ``data``."""
+    store_logs(logs, data, store, job)
+    return LiveView(job, store.events)
 
 
-def follow_fetch_lag(logs: DataFrame, open_headers: OpenHeaders, folder: str, interval: str | None = None) -> LiveView:
-    """Keep, per UTC hour of fetching, the deliveries, distinct and late logs, worst lag and highest block.
+def store_logs(logs: DataFrame, data: Dataset, store: EventStore, job: Job) -> DataFrame:
+    """Start storing ``logs``, and return the stored rows as a stream.
 
-    The logs seen so far are listed in a table, of which a batch reads only the blocks around its own.
+    Spark remembers the key and verdict of every log, with no watermark, so a replay may come at any time. One
+    write to a file sink, partitioned by table, stores a batch. A log that comes before its header waits in the
+    quarantine. Once the header is there, the log is put back into the stream together with it: whenever the job
+    starts and, if it has an interval, as soon as both have arrived.
     """
-    spark = logs.sparkSession
-    seen = BlockTable(spark, f"{folder}/seen", _SEEN)
-    result = KeyedTable(spark, f"{folder}/result", _HOURLY, ["hour_start"])
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        ranges = block_clusters(batch, BUCKET_BLOCKS)
-        earlier = seen.read(*ranges).where(F.col("batch_id") < batch_id)
-        with scratch_folder(spark, "lag") as scratch:
-            fetches = materialized(_fetches(batch, earlier), f"{scratch}/fetches")
-            if not has_batch(seen, batch_id):
-                new = fetches.where("is_new").withColumn("batch_id", F.lit(batch_id).cast("long"))
-                seen.append(new.select(_SEEN.names), spanning(ranges), batch_note(batch_id))
-            timed = attach_block_timestamps(fetches, open_headers().where(in_blocks(*ranges)))
-            fold_batch(result, _lag_figures(timed), batch_id, _by_hour)
-
-    return LiveView(writer(logs, folder, interval).foreachBatch(apply).start(), result.read)
-
-
-def _fetches(deliveries: DataFrame, earlier: DataFrame) -> DataFrame:
-    """One row per hour and log, which ``is_new`` unless an earlier batch had it."""
-    second = F.unix_seconds("fetched_at")
-    return (
-        deliveries.groupBy((second - F.pmod(second, _SECONDS_PER_HOUR)).alias("hour_start"), *LOG_KEY)
-        .agg(F.count("*").alias("deliveries"), F.min(second).alias("fetched"))
-        .join(earlier, ["hour_start", *LOG_KEY], "left")
-        .withColumn("is_new", F.col("batch_id").isNull())
-    )
-
-
-def _lag_figures(fetches: DataFrame) -> DataFrame:
-    lag, is_new = F.col("fetched") - F.col("block_timestamp"), F.col("is_new")
-    return fetches.select(
-        "hour_start",
-        "deliveries",
-        is_new.cast("long").alias("logs"),
-        F.col("block_number").alias("head_block"),
-        (is_new & (lag > LATE_AFTER_SECONDS)).cast("long").alias("late_logs"),
-        lag.alias("max_lag_seconds"),
-    )
-
-
-def _by_hour(figures: DataFrame) -> DataFrame:
-    sums = [total(name).alias(name) for name in ("deliveries", "logs", "late_logs")]
-    peaks = [F.max(name).alias(name) for name in ("head_block", "max_lag_seconds")]
-    return figures.groupBy("hour_start").agg(*sums, *peaks)
+    headers = read_input(store.spark, data.folder, "block_headers")
+    retries = Folder(store.spark, f"{job.folder}/retries")
+    retries.create()
+
+    def retry_around(arrivals: DataFrame) -> None:
+        refresh_files(headers)
+        answered = store.answered_logs(headers, *block_clusters(arrivals, store.bucket_blocks))
+        if not answered.isEmpty():
+            answered.write.parquet(retries.path, mode="append")
+
+    if store.exists():
+        retry_around(headers)
+    checked = listed_logs(logs, store.catalog).withColumn("reason", damage(store.catalog))
+    first_tries = checked.join(canonical_headers(headers), "block_number", "left").select(_WITH_HEADER.names)
+    second_tries = follow_files(store.spark, retries.path, _WITH_HEADER).withColumn("has_waited", F.lit(True))
+    judged = judged_by_header(first_tries.unionByName(second_tries, allowMissingColumns=True))
+    verdicts = with_releases(judged, F.col("has_waited")).dropDuplicates([*LOG_KEY, "reason"])
+    rows = stored_rows(verdicts, store.catalog).repartition("table_name", window_start(_BLOCKS_PER_FILE))
+    rows = with_bucket(rows.observe(METRICS, *load_metrics(store.catalog)), store.bucket_blocks)
+    stored = job.append(rows, store.sink_path, ["table_name", BUCKET])
+
+    if job.interval:
+        waiting = stored.where((F.col("table_name") == QUARANTINE) & (F.col("rejected.reason") == NO_HEADER))
+        arrivals = waiting.select("block_number").union(data.follow("block_headers").select("block_number"))
+        job.on_changes(arrivals, retry_around, "append")
+    return stored

@@ -3,69 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.ingest.event_store import EventStore
-from blockweir.ingest.live_queue import QUEUE_TABLES
-from blockweir.ingest.queue_store import QueueStore
 from blockweir.operators.combine import union_all
 from blockweir.plans.allocations import is_close, is_creation
 from blockweir.plans.curation import sum_by_deployment
-from blockweir.plans.queue import queue_changes, queue_figures
-from blockweir.sources.blocks import ALL_BLOCKS, BlockRange
-from blockweir.sources.dataset import Dataset
-from blockweir.sources.scratch import materialized, scratch_folder
-from blockweir.sources.stored import KeyedTable
-from blockweir.streaming.ingest import LogIntake, OpenHeaders
-from blockweir.streaming.runtime import LiveView, fold_batch, writer
+from blockweir.plans.queue import queue_entries
+from blockweir.streaming.runtime import Job, LiveView, keep_aggregate
 from blockweir.streaming.views import signal_increments
 
 
-def follow_logs_to_queue(
-    logs: DataFrame, open_headers: OpenHeaders, sealed: Dataset, folder: str, interval: str | None = None
-) -> LiveView:
-    """Start from sealed history, and keep the queue current from arriving raw logs.
-
-    The curation and allocation logs go to event tables and a quarantine under ``folder``, each once. The
-    queue then takes the events that are new to it from those tables, around the blocks of the batch.
-    """
-    store = EventStore(sealed.spark, folder, sealed.catalog.only(QUEUE_TABLES))
-    queue = QueueStore(sealed.spark, folder, store.catalog)
-    queue.start(sealed.curation, sealed.allocations)
-    intake = LogIntake(store, open_headers)
-
-    def count_events(*ranges: BlockRange) -> None:
-        queue.add(store.events(QUEUE_TABLES, *ranges), ranges, store.quarantine.version())
-
-    def apply(batch: DataFrame, _: int) -> None:
-        count_events(*intake.add(batch))
-
-    if queue.journal.source_version() != store.quarantine.version():
-        # A stop may have fallen between releasing a quarantined log, of any block, and counting it.
-        count_events(ALL_BLOCKS)
-    return LiveView(writer(logs, folder, interval).foreachBatch(apply).start(), queue.read)
-
-
-def follow_port_queue(
-    curation: DataFrame, allocations: DataFrame, folder: str, interval: str | None = None
-) -> LiveView:
+def follow_port_queue(curation: DataFrame, allocations: DataFrame, job: Job) -> LiveView:
     """Keep the queue current, adding deployments that lose their indexers and removing those that gain one.
 
-    Each event becomes an increment of its deployment's figures. A batch adds its increments to the stored
-    figures, and only the deployments that it touched are judged again.
+    Spark joins streams only in append mode, and emits running sums only in update mode. So one query turns each
+    event into an increment of its deployment's figures and appends it to a file sink, and a second sums those.
+    Only the deployments whose sums changed are judged again.
     """
-    spark = curation.sparkSession
     increments = union_all([signal_increments(curation), _service_increments(allocations)])
-    sums = sum_by_deployment(increments)
-    key = ["deployment_id"]
-    figures = KeyedTable(spark, f"{folder}/deployments", sums.schema, key)
-    result = KeyedTable(spark, f"{folder}/result", sums.select(*key, *queue_figures()).schema, key)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with scratch_folder(spark, "queue") as scratch:
-            touched = materialized(sum_by_deployment(batch), f"{scratch}/increments")
-            fold_batch(figures, touched, batch_id, sum_by_deployment)
-            result.upsert(queue_changes(figures.read(among=touched)))
-
-    return LiveView(writer(increments, folder, interval).foreachBatch(apply).start(), result.read)
+    sums = sum_by_deployment(job.append(increments, f"{job.folder}/increments"))
+    return keep_aggregate(sums, "deployment_id", job, shown=queue_entries)
 
 
 def _service_increments(allocations: DataFrame) -> DataFrame:

@@ -1,54 +1,125 @@
-"""What all streaming jobs share: starting a query, and applying a batch to a table exactly once."""
+"""What all streaming jobs share: running a chain of queries, and storing what an aggregate emits."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from blockweir.sources.stored import KeyedTable, StoredTable
+from blockweir.sources.inputs import follow_files
+from blockweir.sources.scratch import scratch_folder
+from blockweir.sources.stored import Snapshot
+
+# How often a query looks for the output of the one before it.
+_CHAINED_INTERVAL = "250 milliseconds"
+
+
+@dataclass(frozen=True)
+class Job:
+    """Streaming queries with their checkpoints and tables under ``folder``. Leaving a ``with`` block stops them.
+
+    The first query looks for input every ``interval``, or without one ends when it has caught up. Each later one
+    follows the output of an earlier one. It takes that in whole batches, so it never sees half of one.
+    """
+
+    folder: str
+    interval: str | None = None
+    queries: list[StreamingQuery] = field(default_factory=list)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for query in self.queries:
+            query.stop()
+
+    @property
+    def result_path(self) -> str:
+        """Where the job stores its result."""
+        return f"{self.folder}/result"
+
+    def within(self, name: str) -> Self:
+        """The same job, for queries that keep their files in a subfolder."""
+        return replace(self, folder=f"{self.folder}/{name}")
+
+    def append(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` to a file sink, each exactly once, and return them as a stream for further queries."""
+        self._start(rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by), "append")
+        layout = rows.select(*rows.drop(*partition_by).columns, *partition_by)
+        return follow_files(rows.sparkSession, path, layout.schema)
+
+    def on_changes(self, rows: DataFrame, store: Callable[[DataFrame], None], output_mode: str = "update") -> None:
+        """Pass each batch that has rows to ``store``, which after a stop may get its last batch again.
+
+        A batch is written out first. So it updates the state once however often ``store`` reads it, and Spark knows
+        whether it is small enough to broadcast.
+        """
+        spark = rows.sparkSession
+
+        def pass_on(batch: DataFrame, _: int) -> None:
+            with scratch_folder(spark, "batch") as folder:
+                batch.write.parquet(f"{folder}/rows")
+                written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+                if not written.isEmpty():
+                    store(written)
+
+        self._start(rows.writeStream.outputMode(output_mode).foreachBatch(pass_on), "changes")
+
+    def catch_up(self) -> None:
+        """Wait until all input so far has passed through all queries, and raise the error of any that fails."""
+        for query in self.queries:
+            query.processAllAvailable()
+            if not self.interval and query is self.queries[0]:
+                query.awaitTermination()
+
+    def run(self) -> None:
+        """Go on until a query ends or, without an interval, until the job has caught up. Then stop all queries."""
+        with self:
+            if not self.interval:
+                return self.catch_up()
+            while not any(query.awaitTermination(1) for query in self.queries):
+                pass
+
+    def _start(self, writer: DataStreamWriter, name: str) -> None:
+        interval = _CHAINED_INTERVAL if self.queries else self.interval
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        self.queries.append(writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}"))
 
 
 @dataclass(frozen=True)
 class LiveView:
-    """A running query, and a way to read the result that it has stored so far."""
+    """A running job, and a way to read the result that it has stored so far."""
 
-    query: StreamingQuery
+    job: Job
     read: Callable[[], DataFrame]
 
     def caught_up(self) -> DataFrame:
-        """Wait for a job that was started without an interval to finish, and return its result."""
-        self.query.awaitTermination()
+        """Let the job work through its input, stop it, and return its result."""
+        with self.job:
+            self.job.catch_up()
         return self.read()
 
 
-def writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
-    """A writer that looks for input every ``interval``, or without one stops when it has caught up."""
-    checkpointed = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    return checkpointed.trigger(processingTime=interval) if interval else checkpointed.trigger(availableNow=True)
+def new_result(job: Job, layout: DataFrame) -> Snapshot:
+    """The job's result table, with the columns of ``layout``. It can be read, empty, before the first batch."""
+    result = Snapshot(layout.sparkSession, job.result_path, layout.schema)
+    result.create()
+    return result
 
 
-def keep_aggregate(aggregate: DataFrame, key: str, folder: str, interval: str | None) -> LiveView:
-    """Store a streaming aggregate. Spark holds the state and emits the keys that each batch changed.
+def keep_aggregate(
+    aggregate: DataFrame, key: str, job: Job, shown: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> LiveView:
+    """Store what ``shown`` makes of a streaming aggregate's rows. It may leave some out.
 
-    The emitted rows are whole values, not differences, so writing a batch twice does no harm.
+    Spark holds the state and emits the whole values of the keys that a batch changed, so storing a batch twice
+    does no harm. The other rows are copied over from the last result, which takes no shuffle while changes are few.
     """
-    result = KeyedTable(aggregate.sparkSession, f"{folder}/result", aggregate.schema, [key])
-    updates = writer(aggregate, folder, interval).outputMode("update")
-    return LiveView(updates.foreachBatch(lambda changed, _: result.upsert(changed)).start(), result.read)
-
-
-def batch_note(batch_id: int) -> dict[str, int]:
-    """The note to publish with a batch's rows, so that ``has_batch`` recognises a replay."""
-    return {"last_batch": batch_id}
-
-
-def has_batch(table: StoredTable, batch_id: int) -> bool:
-    """Whether the batch reached the table before a stop, although Spark had not yet marked it as done."""
-    return batch_id <= table.notes().get("last_batch", -1)
+    result = new_result(job, shown(aggregate))
 
+    def store(changed: DataFrame) -> None:
+        result.replace(result.read().join(changed, key, "left_anti").unionByName(shown(changed)))
 
-def fold_batch(table: KeyedTable, partial: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame]) -> None:
-    """Combine a batch's partial aggregates with the stored rows of the same keys, once."""
-    if not has_batch(table, batch_id):
-        table.upsert(fold(table.read(among=partial).unionByName(partial)), batch_note(batch_id))
+    job.on_changes(aggregate, store)
+    return LiveView(job, result.read)

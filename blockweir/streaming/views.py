@@ -4,38 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.operators.combine import union_all
-from blockweir.plans.allocations import allocation_facts, allocation_summaries, fold_allocation_facts
 from blockweir.plans.balances import holder_balances
 from blockweir.plans.curation import is_mint, signal_amounts, sum_by_deployment
 from blockweir.plans.escrow import escrow_ledger
-from blockweir.streaming.runtime import LiveView, keep_aggregate, writer
+from blockweir.streaming.runtime import Job, LiveView, keep_aggregate
 
 
-def follow_escrow_ledger(escrow: DataFrame, folder: str, interval: str | None = None) -> LiveView:
+def follow_escrow_ledger(escrow: DataFrame, job: Job) -> LiveView:
     """Append each arriving escrow event to the ledger once. The file sink's own log guarantees that."""
     ledger = escrow_ledger(escrow)
-    path = f"{folder}/result"
-    query = writer(ledger, folder, interval).start(path, format="parquet")
-    return LiveView(query, lambda: escrow.sparkSession.read.schema(ledger.schema).parquet(path))
+    job.append(ledger, job.result_path)
+    return LiveView(job, lambda: escrow.sparkSession.read.schema(ledger.schema).parquet(job.result_path))
 
 
-def follow_token_balances(transfers: DataFrame, folder: str, interval: str | None = None) -> LiveView:
+def follow_token_balances(transfers: DataFrame, job: Job) -> LiveView:
     """Keep every holder's balance current."""
-    return keep_aggregate(holder_balances(transfers), "address", folder, interval)
+    return keep_aggregate(holder_balances(transfers), "address", job)
 
 
-def follow_allocation_states(
-    allocations: DataFrame, rewards: DataFrame, fees: DataFrame, folder: str, interval: str | None = None
-) -> LiveView:
-    """Keep each allocation's size, status, proof and fees current. Events wait in state for their creation."""
-    states = allocation_summaries(fold_allocation_facts(allocation_facts(allocations, rewards, fees)))
-    return keep_aggregate(states.drop("updated_block"), "allocation_id", folder, interval)
-
-
-def follow_deployment_signal(curation: DataFrame, folder: str, interval: str | None = None) -> LiveView:
+def follow_deployment_signal(curation: DataFrame, job: Job) -> LiveView:
     """Keep every deployment's net signal and exact curator count current."""
     signal = sum_by_deployment(signal_increments(curation)).where(F.col("curators") > 0)
-    return keep_aggregate(signal, "deployment_id", folder, interval)
+    return keep_aggregate(signal, "deployment_id", job)
 
 
 def signal_increments(curation: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -23,3 +24,11 @@ def stopped_at(table: str, after_publishing: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Folder, "publish_text", publish_or_stop)
         yield
+
+
+def take_back_last_entry(*logs: Path) -> None:
+    """Leave a stream's logs, of its checkpoint or its file sink, as if it had stopped before their last entry."""
+    for log in logs:
+        last = max(int(entry.name) for entry in log.iterdir() if entry.name.isdigit())
+        for name in (str(last), f"{last}.crc", f".{last}.crc"):
+            (log / name).unlink(missing_ok=True)

@@ -1,6 +1,9 @@
 """The batch jobs: what they store, and that repeating or interrupting them does no harm."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from blockweir.errors import ConfigurationError
@@ -8,16 +11,19 @@ from blockweir.ingest.allocation_store import AllocationStore
 from blockweir.ingest.event_store import EventStore
 from blockweir.ingest.history_store import HistoryStore
 from blockweir.ingest.live import LiveDataset
+from blockweir.ingest.load_report import LoadReport
 from blockweir.ingest.reorg import UnfinalisedTip, with_remined_block
 from blockweir.ingest.windowed_backfill import WindowedBackfill
 from blockweir.reports.index import index_status, recent_rows
 from blockweir.reports.queue import port_queue_from_logs
 from blockweir.sources.blocks import BlockRange
+from blockweir.sources.dataset import Dataset
 from blockweir.sources.schemas import CURATION, ESCROW, FEES, TRANSFERS
 from blockweir.sources.stored import open_table
 from tests.support.chain import GENESIS_TIME, UNIT, address, word
 from tests.support.compare import rows_of
 from tests.support.failures import stopped_at
+from tests.support.sessions import physical_plan, session_with
 
 
 @pytest.fixture
@@ -41,17 +47,40 @@ def test_backfill_writes_a_typed_table_for_every_event_and_quarantines_the_rest(
     chain.logged("Collected", 9)
     data = chain.dataset()
     store = EventStore(spark, folder, data.catalog)
-    store.backfill(data.logs, data.headers)
+    overflows = {"escrow__escrow_collected.tokens": 1, "escrow__escrow_collected.paymentType": 1}
+    assert store.backfill(data.logs, data.headers) == LoadReport(2, {"bad_data": 1}, overflows)
 
-    collected = store.table("escrow__escrow_collected").read()
+    collected = store.table("escrow__escrow_collected")
     assert rows_of(collected, "block_timestamp", "payment_type", "payment_type_overflow", "payer", "tokens") == [
         (GENESIS_TIME + 7, 2, None, address(1), str(2**256 - 1)),
         (GENESIS_TIME + 8, None, str(2**200), address(0), "0"),
     ]
-    assert rows_of(store.quarantine.read(), "reason", "topics", "data") == [("bad_data", garbled["topics"], "0xNotHex")]
-    assert all(store.table(event.table_name).version() == 1 for event in data.catalog.listed)
-    never_fired = spark.read.parquet(f"{folder}/events/epochs__epoch_run")
-    assert never_fired.select("block_number", "epoch", "caller").collect() == []
+    assert rows_of(store.quarantine(), "reason", "topics", "data") == [("bad_data", garbled["topics"], "0xNotHex")]
+    assert store.table("epochs__epoch_run").select("block_number", "epoch", "caller").collect() == []
+
+
+def test_backfill_scans_and_writes_once_and_a_table_reads_only_its_own_partition(spark, chain, folder, monkeypatch):
+    for event in ("Transfer", "Deposit", "Signalled"):
+        chain.logged(event, 1, tokens=5)
+    chain.logged("Deposit", 2, header=False)
+    data = Dataset(session_with(spark, {"spark.sql.adaptive.enabled": "false"}), chain.dataset().folder)
+    store, feed, actions = EventStore(data.spark, folder, data.catalog), data.feed, []
+
+    def record(owner, name):
+        action = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *args, **options: actions.append(name) or action(*args, **options))
+
+    for name in ("parquet", "save"):
+        record(DataFrameWriter, name)
+    for name in ("collect", "count", "isEmpty"):
+        record(type(feed.logs), name)
+    assert store.backfill(feed.logs, feed.headers) == LoadReport(3, {"no_header": 1}, {})
+    assert actions == ["parquet"]
+
+    deposits = store.table("escrow__deposit").select("tokens")
+    assert deposits.collect() == [("5",)] and "ReadSchema: struct<tokens:string>" in physical_plan(deposits)
+    scan = deposits._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
 
 
 def test_a_rerun_replaces_its_range_and_leaves_other_blocks_alone(chain, folder):
@@ -63,17 +92,17 @@ def test_a_rerun_replaces_its_range_and_leaves_other_blocks_alone(chain, folder)
     store = small_store(data, folder)
     store.backfill(data.logs, data.headers)
     store.backfill(data.logs, data.headers)
-    assert (stored_blocks(store), store.quarantine.read().count()) == ([1, 4, 5, 9], 1)
+    assert (stored_blocks(store), store.quarantine().count()) == ([1, 4, 5, 9], 1)
 
     chain.tables["raw_logs"] = [late]
     chain.header(6)
     chain.logged("Transfer", 20)
     refetched = chain.dataset()
     store.backfill(refetched.logs, refetched.headers, BlockRange(2, 8))
-    assert (stored_blocks(store), store.quarantine.read().count()) == ([1, 6, 9], 0)
+    assert (stored_blocks(store), store.quarantine().count()) == ([1, 6, 9], 0)
 
 
-@pytest.mark.parametrize("stop", ["events/token__transfer", "backfill_progress"])
+@pytest.mark.parametrize("stop", ["store/events", "backfill_progress"])
 def test_a_windowed_backfill_skips_finished_windows_and_redoes_half_written_ones(chain, folder, stop):
     for block in (5, 15, 35):
         chain.logged("Transfer", block)
@@ -123,10 +152,12 @@ def test_extending_the_allowlist_touches_no_other_table_and_is_remembered(chain,
     data = chain.dataset()
     store = small_store(data, folder)
     store.backfill(data.logs, data.headers)
+    transfer_files = set(Path(folder).rglob("*token__transfer/**/*.parquet"))
     for _ in range(2):
         table = store.extend_allowlist(data.logs, data.headers, "curation", "Collected")
-        assert rows_of(table.read(), "deployment_id", "tokens") == [(word(4), "5")]
-    assert (store.table("token__transfer").version(), store.quarantine.read().count()) == (1, 1)
+        assert rows_of(table, "deployment_id", "tokens") == [(word(4), "5")]
+    assert set(Path(folder).rglob("*token__transfer/**/*.parquet")) == transfer_files
+    assert (len(transfer_files), store.quarantine().count()) == (1, 1)
     assert stored_blocks(small_store(data, folder)) == [1, 3]
     for unknown in (("curation", "Minted"), ("staking", "Collected")):
         with pytest.raises(ConfigurationError):
@@ -145,7 +176,7 @@ def test_quarantined_logs_are_released_once_their_header_arrives(chain, folder):
     for _ in range(2):
         store.retry_quarantine(chain.dataset().headers)
         assert stored_blocks(store) == [1]
-        reasons = rows_of(store.quarantine.read(), "block_number", "reason")
+        reasons = rows_of(store.quarantine(), "block_number", "reason")
         assert reasons == [(2, "orphaned"), (3, "bad_data"), (4, "no_header")]
 
 
@@ -274,13 +305,10 @@ def test_a_merge_decodes_only_where_something_has_arrived(spark, chain, folder):
     data = chain.dataset()
     store = AllocationStore(spark, folder)
     store.build(data.allocations, data.rewards, data.fees)
-    for _ in range(2):
-        store.merge(data.feed)
+    assert [len(store.merge(data.feed)) for _ in range(2)] == [2, 0]
     chain.header(400_000_000)
-    store.merge(chain.dataset().feed)
-
-    notes = open_table(spark, f"{folder}/allocation_journal").notes()
-    assert notes["step"] == 2 and all(first > merged["block_number"] for first, _ in notes["ranges"])
+    (decoded,) = store.merge(chain.dataset().feed)
+    assert decoded.first > merged["block_number"]
     assert rows_of(store.read(), "query_fees_collected") == [(3,)]
 
 

@@ -1,17 +1,17 @@
-"""Stored tables: replacing, updating, and being stopped halfway."""
+"""Stored tables: replacing them, and being stopped halfway."""
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from blockweir.errors import ConfigurationError, SchemaDriftError
-from blockweir.sources import stored
+from blockweir.operators.combine import upserted
 from blockweir.sources.blocks import ALL_BLOCKS, BlockRange
 from blockweir.sources.inputs import literal_table
 from blockweir.sources.schemas import LONG, TEXT, struct
-from blockweir.sources.stored import BlockTable, KeyedTable, open_table
+from blockweir.sources.stored import BlockTable, Snapshot, open_table
 from tests.support.compare import rows_of
-from tests.support.sessions import physical_plan, session_with
+from tests.support.sessions import physical_plan
 
 SCHEMA = struct(block_number=LONG, note=TEXT)
 
@@ -36,7 +36,7 @@ def test_replacing_a_range_leaves_other_blocks_and_all_files_alone(table, rows,
     snapshot = table.read()
     table.replace(rows(range(5, 13), "b"), BlockRange(5, 12))
     table.replace(rows([11], "c"), BlockRange(10, 15))
-    table.clear(BlockRange(0, 1))
+    table.replace(rows([], ""), BlockRange(0, 1))
     assert notes_by_block(table) == "aaabbbbbcaaaa"
     assert notes_by_block(table, BlockRange(4, 5), BlockRange(11, 16)) == "abca"
     assert files <= set(tmp_path.rglob("*.parquet"))
@@ -61,7 +61,7 @@ def test_compacting_keeps_the_rows_and_frees_the_old_parts(spark, table, rows):
     for block in range(3):
         table.append(rows([block], "a"), BlockRange(block, block))
     reopened = open_table(spark, table.path)
-    reopened.compact()
+    reopened.replace(reopened.clustered(reopened.read()), ALL_BLOCKS)
     assert notes_by_block(table) == "aaa"
     assert len(table.read().inputFiles()) == 1
     assert len(table.unused_folders()) == 3
@@ -70,7 +70,7 @@ def test_compacting_keeps_the_rows_and_frees_the_old_parts(spark, table, rows):
 def test_the_newest_of_many_versions_is_found(table, rows):
     table.append(rows(range(40), "a"), ALL_BLOCKS)
     for block in range(35):
-        table.clear(BlockRange(block, block))
+        table.replace(rows([], ""), BlockRange(block, block))
         assert table.version() == block + 2
     assert notes_by_block(table) == "aaaaa"
 
@@ -87,45 +87,22 @@ def test_another_schema_or_layout_is_refused(spark, table, rows):
         open_table(spark, f"{table.path}-elsewhere")
 
 
-def test_a_keyed_table_updates_deletes_and_compacts_itself(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "PARTS_PER_MERGE", 4)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["block_number"])
+def test_a_snapshot_is_one_plain_folder_and_can_be_made_from_itself(spark, rows, tmp_path):
+    table = Snapshot(spark, str(tmp_path), SCHEMA)
     assert table.read().collect() == []
-    table.upsert(rows([1, 2, 3], "a"))
-    table.upsert(rows([2, 3, 4], "b").withColumn("is_deleted", F.col("block_number") == 3))
-    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (4, "b")]
-    assert rows_of(table.read(among=rows([2, 2, 3], "?"))) == [(2, "b")]
-    table.upsert(rows([3], "c"))
-    table.upsert(rows([1], "d").withColumn("is_deleted", F.lit(True)))
-    assert rows_of(table.read()) == [(2, "b"), (3, "c"), (4, "b")]
-    assert len(table.unused_folders()) == 4
-
-
-def test_a_one_key_batch_reads_one_bucket_and_never_rewrites_the_table(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "PARTS_PER_MERGE", 3)
-    monkeypatch.setattr(stored, "SMALL_TABLE_BYTES", 0)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["block_number"])
-    table.replace(spark.range(1_000_000).selectExpr("id AS block_number", "'a' AS note"))
-    base_files = set(table.read().inputFiles())
-    table.upsert(rows([7], "gone").withColumn("is_deleted", F.lit(True)))
-    for note in "bcdef":
-        table.upsert(rows([5], note))
-    assert base_files < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= len(base_files) + 3
-    assert table.read().count() == 999_999
-
-    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
-    found = open_table(session, table.path).read(among=rows([5], "?"))
-    assert found.collect() == [(5, "f")]
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < scan.metrics().apply("numOutputRows").value() < 50_000 * len(base_files) < 1_000_000
-
-
-def test_parts_stay_few_over_many_appends(table, rows, monkeypatch):
-    monkeypatch.setattr(stored, "PARTS_PER_MERGE", 3)
-    table.create()
-    table.append(rows([0, 1], "x"), BlockRange(0, 1))
-    table.clear(BlockRange(0, 0))
-    for block in range(2, 20):
-        table.append(rows([block], "a"), BlockRange(block, block))
-        assert len({file.split("/")[-3] for file in table.read().inputFiles()}) <= 4
-    assert notes_by_block(table) == "x" + "a" * 18
+    table.replace(rows([1, 2, 3], "a"))
+    before = table.read()
+    table.replace(upserted(table.read(), rows([3, 4], "b"), "block_number"))
+    older, newest = sorted(map(str, tmp_path.glob("part=*")))
+    assert notes_by_block(open_table(spark, str(tmp_path))) == "aabb" and before.count() == 3
+    assert rows_of(spark.read.parquet(newest)) == rows_of(table.read()) and table.unused_folders() == [older]
+
+
+def test_a_later_write_to_a_split_table_may_bring_columns_and_loses_none(spark, rows, tmp_path):
+    for note, column in (("a", "first"), ("b", "second")):
+        own = rows([1], note).withColumn(column, F.lit("x"))
+        BlockTable(spark, str(tmp_path), own.schema, split_by=["note"]).append(own, ALL_BLOCKS)
+    assert rows_of(open_table(spark, str(tmp_path)).read(), "note", "first", "second") == [
+        ("a", "x", None),
+        ("b", None, "x"),
+    ]

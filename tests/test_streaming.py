@@ -1,97 +1,43 @@
 """Streams equal their batch views after every delivery, whatever the order, and across stops."""
 
-from pathlib import Path
-from random import Random
-
 import pytest
 
-from blockweir.ingest.event_store import EventStore
 from blockweir.reports.sql import sql_for
-from blockweir.sources.event_tables import event_listing
-from blockweir.sources.inputs import follow_input
-from blockweir.sources.stored import open_table
-from blockweir.streaming.disputes import follow_dispute_outcomes
-from blockweir.streaming.epochs import follow_epoch_totals
-from blockweir.streaming.ingest import follow_fetch_lag, follow_logs
-from blockweir.streaming.queue import follow_logs_to_queue, follow_port_queue
-from blockweir.streaming.views import (
-    follow_allocation_states,
-    follow_deployment_signal,
-    follow_escrow_ledger,
-    follow_token_balances,
-)
-from tests.support.chain import UNIT, Chain, word, write_table
+from blockweir.streaming.fetch_lag import follow_fetch_lag
+from blockweir.streaming.live import VIEWS
+from blockweir.streaming.queue import follow_port_queue
+from blockweir.streaming.runtime import Job
+from tests.support.chain import UNIT, word
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.failures import stopped_at
+from tests.support.failures import stopped_at, take_back_last_entry
+from tests.support.inbox import Inbox
 from tests.support.sessions import session_with
 from tests.support.unruly import fill_unruly
 
-ALLOCATION_TABLES = ["allocation_events", "reward_events", "fee_events"]
-
-# Each job by the name of the SQL that states its result, with the tables that it follows.
-JOBS = {
-    "escrow_ledger": (follow_escrow_ledger, ["escrow_events"]),
-    "holder_balances": (follow_token_balances, ["token_transfers"]),
-    "deployment_signal": (follow_deployment_signal, ["curation_events"]),
-    "current_allocations": (follow_allocation_states, ALLOCATION_TABLES),
-    "port_queue": (follow_port_queue, ["curation_events", "allocation_events"]),
-    "dispute_outcomes": (follow_dispute_outcomes, ["dispute_events"]),
-    "epoch_totals": (follow_epoch_totals, [*ALLOCATION_TABLES, "curation_events"]),
-}
-
-
-class Inbox:
-    """Holds back some tables of a chain, and delivers their rows in random order."""
-
-    def __init__(self, spark, chain: Chain, folder: Path, tables: list[str]):
-        self._spark = spark
-        self._chain = chain
-        self._folder = folder
-        self._waiting = {name: Random(5).sample(chain.tables[name], len(chain.tables[name])) for name in tables}
-        for name in tables:
-            chain.tables[name] = []
-            (folder / name).mkdir(parents=True)
-
-    def deliver(self, share: float) -> None:
-        for name, rows in self._waiting.items():
-            cut = int(len(rows) * share)
-            self.send(name, rows[:cut])
-            self._chain.tables[name] += rows[:cut]
-            self._waiting[name] = rows[cut:]
-
-    def send(self, name: str, rows: list[dict]) -> None:
-        folder = self._folder / name
-        # A stream ignores a file whose name starts with a dot, so it never sees a half-written one.
-        write_table(folder / ".arriving", name, rows)
-        (folder / ".arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
-
-    def streams(self) -> list:
-        return [follow_input(self._spark, str(self._folder / name), name, files_per_batch=1) for name in self._waiting]
-
 
 @pytest.fixture(scope="module")
 def spark(spark):
     return session_with(spark, {"spark.sql.shuffle.partitions": "2"})
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", VIEWS)
 def test_a_live_view_equals_the_batch_view_of_what_has_arrived(spark, chain, tmp_path, name):
-    follow, tables = JOBS[name]
-    inbox = Inbox(spark, fill_unruly(chain, seed=2), tmp_path / "inbox", tables)
+    follow, tables = VIEWS[name]
+    inbox = Inbox(spark, fill_unruly(chain, seed=2), tmp_path / "inbox", [table.name for table in tables])
+    folder = tmp_path / "job"
 
     def run():
-        return follow(*inbox.streams(), str(tmp_path / "job")).caught_up()
+        return follow(*inbox.streams(), Job(str(folder))).caught_up()
 
     assert run().collect() == []
     inbox.deliver(0.3)
     assert_matches_sql(run(), chain.dataset().folder, sql_for(name))
     inbox.deliver(0.6)
-    if follow is follow_escrow_ledger:
-        # The file sink publishes for itself, so a stop is staged by taking back its last log entries.
-        for logs in (["checkpoint/commits", "result/_spark_metadata"], ["checkpoint/commits"]):
+    if name == "escrow_ledger":
+        commits = folder / "checkpoints/append/commits"
+        for logs in ([commits, folder / "result/_spark_metadata"], [commits]):
             run()
-            for entry in (entry for log in logs for entry in (tmp_path / "job" / log).glob("*1*")):
-                entry.unlink()
+            take_back_last_entry(*logs)
     else:
         for after_publishing in (False, True):
             with stopped_at("job/result", after_publishing):
@@ -103,111 +49,42 @@ def test_a_live_view_equals_the_batch_view_of_what_has_arrived(spark, chain, tmp
 
 def test_an_entry_leaves_and_rejoins_the_queue_of_a_running_job(spark, chain, tmp_path):
     inbox = Inbox(spark, chain, tmp_path / "inbox", ["curation_events", "allocation_events"])
-    view = follow_port_queue(*inbox.streams(), str(tmp_path / "job"), interval="100 milliseconds")
+    inbox.send("curation_events", [chain.sealed("Burned", deployment_id=other, signal=1) for other in range(1, 500)])
     steps = [
         ("curation_events", chain.sealed("Signalled", 1, signal=5 * UNIT), [(word(0), 5)]),
         ("allocation_events", chain.sealed("AllocationCreated", 2), []),
         ("allocation_events", chain.sealed("AllocationClosed", 3), [(word(0), 5)]),
         ("curation_events", chain.sealed("Burned", 4, signal=5 * UNIT), []),
     ]
-    try:
+    with Job(str(tmp_path / "job"), "100 milliseconds") as job:
+        view = follow_port_queue(*inbox.streams(), job)
         for table, event, expected in steps:
             inbox.send(table, [event])
-            view.query.processAllAvailable()
+            job.catch_up()
             assert rows_of(view.read(), "deployment_id", "net_signal") == expected
-    finally:
-        view.query.stop()
+    last_batch = [progress for progress in job.queries[-1].recentProgress if progress.numInputRows][-1]
+    assert [(sums.numRowsTotal, sums.numRowsUpdated) for sums in last_batch.stateOperators] == [(500, 1)]
+    assert not any(query.isActive for query in job.queries)
+
+
+def test_a_failing_query_ends_the_whole_running_job(spark, chain, tmp_path):
+    inbox = Inbox(spark, chain, tmp_path / "inbox", ["curation_events", "allocation_events"])
+    inbox.send("curation_events", [chain.sealed("Signalled", signal=2**255)])
+    job = follow_port_queue(*inbox.streams(), Job(str(tmp_path / "job"), "100 milliseconds")).job
+    with pytest.raises(Exception, match="at most 38 digits"):
+        job.run()
+    assert not any(query.isActive for query in job.queries)
 
 
-def test_fetch_lag_counts_a_log_once_however_its_repeats_are_batched(spark, chain, tmp_path):
-    inbox = Inbox(spark, fill_unruly(chain, seed=2), tmp_path / "inbox", ["raw_logs"])
-    data = chain.dataset()
+def test_fetch_lag_counts_a_log_once_however_its_repeats_and_headers_are_batched(spark, chain, tmp_path):
+    inbox = Inbox(spark, fill_unruly(chain, seed=2), tmp_path / "inbox", ["raw_logs", "block_headers"])
 
     def run():
-        return follow_fetch_lag(*inbox.streams(), lambda: data.headers, str(tmp_path / "job")).caught_up()
+        return follow_fetch_lag(*inbox.streams(), Job(str(tmp_path / "job"))).caught_up()
 
+    assert run().collect() == []
     inbox.deliver(0.5)
     with stopped_at("job/result", after_publishing=True):
         run()
     inbox.deliver(1)
     assert_matches_sql(run(), chain.dataset().folder, sql_for("fetch_lag"))
-
-
-def test_ingest_stores_each_log_once_despite_a_backfill_a_stop_and_a_full_replay(spark, chain, tmp_path):
-    inbox = Inbox(spark, fill_unruly(chain, seed=2), tmp_path / "inbox", ["raw_logs"])
-    inbox.deliver(0.4)
-    data = chain.dataset()
-    store = EventStore(spark, str(tmp_path / "store"), data.catalog)
-    store.backfill(data.logs.where("block_number < 300000"), data.headers)
-
-    def run():
-        return follow_logs(*inbox.streams(), lambda: data.headers, store).caught_up()
-
-    with stopped_at("token__transfer"):
-        run()
-    inbox.deliver(1)
-    inbox.send("raw_logs", chain.tables["raw_logs"])
-    folder = chain.dataset().folder
-    assert_matches_sql(event_listing(run()), folder, sql_for("backfill_event_tables"))
-    assert_matches_sql(store.quarantine.read().drop("address", "topics", "data"), folder, sql_for("log_rejects"))
-
-
-def test_raw_logs_reach_the_stored_queue_despite_shuffling_stops_and_a_replay(spark, chain, tmp_path):
-    fill_unruly(chain, seed=2)
-    for deployment in (60, 61, 62):
-        chain.logged("Signalled", 300_000, deployment_id=deployment, signal=UNIT)
-        chain.logged("AllocationCreated", 301_000, allocation_id=deployment, deployment_id=deployment)
-    for allocation in (60, 61):
-        chain.logged("AllocationClosed", 302_000, allocation_id=allocation)
-    inbox = Inbox(spark, chain, tmp_path / "inbox", ["raw_logs"])
-    data = chain.dataset()
-
-    def run():
-        return follow_logs_to_queue(*inbox.streams(), lambda: data.headers, data, str(tmp_path / "job")).caught_up()
-
-    inbox.deliver(0.5)
-    assert_matches_sql(run(), chain.dataset().folder, sql_for("port_queue_from_logs"))
-    inbox.deliver(1)
-    for table, after_publishing in (("curation__burned", True), ("job/deployments", True), ("job/curators", False)):
-        with stopped_at(table, after_publishing):
-            run()
-    inbox.send("raw_logs", chain.tables["raw_logs"])
-    run()
-    stored = open_table(spark, str(tmp_path / "job/result")).read()
-    assert_matches_sql(stored, chain.dataset().folder, sql_for("port_queue_from_logs"))
-
-
-def test_a_log_that_outruns_its_header_is_stored_with_a_later_batch(spark, chain, tmp_path):
-    inbox = Inbox(spark, chain, tmp_path / "inbox", ["raw_logs"])
-    store = EventStore(spark, str(tmp_path / "store"), chain.dataset().catalog.only(["token__transfer"]))
-
-    def stored_after(log):
-        inbox.send("raw_logs", [log])
-        view = follow_logs(*inbox.streams(), lambda: chain.dataset().headers, store)
-        return rows_of(view.caught_up(), "block_number"), store.quarantine.read().count()
-
-    assert stored_after(chain.logged("Transfer", 1, header=False)) == ([], 1)
-    chain.header(1)
-    assert stored_after(chain.logged("Transfer", 2)) == ([(1,), (2,)], 0)
-
-
-def test_a_released_log_reaches_the_queue_despite_a_stop_right_after_its_release(spark, chain, tmp_path):
-    inbox = Inbox(spark, chain, tmp_path / "inbox", ["raw_logs"])
-    sealed = chain.dataset()
-
-    def start(interval=None):
-        folder = str(tmp_path / "job")
-        return follow_logs_to_queue(*inbox.streams(), lambda: chain.dataset().headers, sealed, folder, interval)
-
-    view = start("100 milliseconds")
-    try:
-        inbox.send("raw_logs", [chain.logged("Signalled", 1, deployment_id=1, signal=UNIT, header=False)])
-        view.query.processAllAvailable()
-        assert view.read().collect() == []
-        chain.header(1)
-        with stopped_at("job/quarantine", after_publishing=True):
-            inbox.send("raw_logs", [chain.logged("Signalled", 400_000_000, deployment_id=2, signal=UNIT)])
-            view.query.processAllAvailable()
-    finally:
-        view.query.stop()
-    assert rows_of(start().caught_up(), "deployment_id") == [(word(1),), (word(2),)]

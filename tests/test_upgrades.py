@@ -35,8 +35,10 @@ def test_every_block_is_decoded_by_the_interface_then_in_force(spark, chain, tmp
     }
 
     open_store().backfill(data.logs, data.headers, BlockRange(last=9))
+    event_files = set((tmp_path / "store/events").rglob("*"))
     assert open_store().upgrade(*upgrade, block=10) == expected_changes
-    assert [open_store().table(name).version() for name in expected_changes] == [1] * 5
+    assert set((tmp_path / "store/events").rglob("*")) == event_files
+    assert [open_store().table(name).count() for name in expected_changes] == [1, 1, 0, 1, 0]
     files = set(tmp_path.rglob("*"))
     assert open_store().upgrade(*upgrade, block=10) == expected_changes
     assert set(tmp_path.rglob("*")) == files
