@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from blockweir.adhoc.views import in_session, view_scope
 from blockweir.errors import BrokenViewError, RefusedRequestError
 from blockweir.sources.dataset import Dataset
+from blockweir.sources.files import Folder
+
+# View files may lie on this machine, in a package, or on any file system that Spark can reach.
+ViewFolder = Traversable | Folder
 
 EXAMPLE_VIEWS = files("blockweir.adhoc") / "example_views"
 
@@ -23,7 +27,7 @@ _STATEMENT = re.compile(rf"(?:{_QUOTED}|[^;])+", re.DOTALL)
 _CREATE_VIEW = re.compile(r"CREATE\s+(?:OR\s+REPLACE\s+)?(?:TEMP(?:ORARY)?\s+)?VIEW\s", re.IGNORECASE)
 
 
-def run_sql(data: Dataset, query: str, views_folder: Traversable | None = None) -> DataFrame:
+def run_sql(data: Dataset, query: str, views_folder: ViewFolder | None = None) -> DataFrame:
     """The result of one read-only ``query``, which may use the views defined in ``views_folder``."""
     statements = _statements(query)
     if len(statements) != 1:
@@ -36,19 +40,14 @@ def run_sql(data: Dataset, query: str, views_folder: Traversable | None = None)
         raise RefusedRequestError(f"not a read-only query: {error}") from error
 
 
-def load_views(data: Dataset, folder: Traversable | None, for_query: str = "") -> SparkSession:
+def load_views(data: Dataset, folder: ViewFolder | None, for_query: str = "") -> SparkSession:
     """A new session with the views that ``folder`` defines, and whatever built-in ones they or ``for_query`` name.
 
     The ``*.sql`` files hold ``CREATE VIEW`` statements. They are loaded in order of file name, as temporary
     views, so later ones can build on earlier ones. The caller's session neither gains views nor lends its own.
     """
-    entries = sorted(folder.iterdir(), key=lambda entry: entry.name) if folder else []
-    definitions = [
-        (entry.name, statement)
-        for entry in entries
-        if entry.name.endswith(".sql")
-        for statement in _statements(entry.read_text())
-    ]
+    sources = _view_files(folder) if folder else []
+    definitions = [(file_name, statement) for file_name, text in sources for statement in _statements(text)]
     scope = view_scope(data, mentioned_in=" ".join([for_query, *(statement for _, statement in definitions)]))
     for file_name, statement in definitions:
         opening = _CREATE_VIEW.match(statement)
@@ -61,6 +60,13 @@ def load_views(data: Dataset, folder: Traversable | None, for_query: str = "") -
     return scope
 
 
+def _view_files(folder: ViewFolder) -> list[tuple[str, str]]:
+    """The name and text of each ``*.sql`` file, in order of name."""
+    if isinstance(folder, Folder):
+        return [(name, folder.read_text(name)) for name in folder.names() if name.endswith(".sql")]
+    return sorted((entry.name, entry.read_text()) for entry in folder.iterdir() if entry.name.endswith(".sql"))
+
+
 def _statements(text: str) -> list[str]:
     """``text`` without its comments, split at the semicolons that are not inside quotes."""
     bare = _COMMENT.sub(lambda match: match.group(1) or " ", text)

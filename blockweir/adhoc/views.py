@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blockweir.adhoc.declared import sql_columns, with_declared_names
 from blockweir.errors import RefusedRequestError
 from blockweir.plans import allocations, balances, curation, disputes, epochs, escrow, queue
 from blockweir.plans.browse import MARKS
@@ -31,8 +32,14 @@ BUILT_IN_VIEWS: dict[str, Callable[[Dataset], DataFrame]] = {
 
 def relations(data: Dataset) -> dict[str, Callable[[], DataFrame]]:
     """Every event table, history table and built-in view by name, each opened only when it is called."""
+    events = {event.table_name: event for event in data.listed_events()}
+
+    def event_table(name: str) -> DataFrame:
+        rows = data.event_table(name)
+        return with_declared_names(rows, events[name]) if name in events else rows
+
     return {
-        **{name: partial(data.event_table, name) for name in data.event_table_names()},
+        **{name: partial(event_table, name) for name in data.event_table_names()},
         **{table.name: partial(data.history, table) for table in HISTORY_TABLES},
         **{name: partial(view, data) for name, view in BUILT_IN_VIEWS.items()},
     }
@@ -45,18 +52,23 @@ def marked_columns(data: Dataset, name: str) -> list[tuple[str, str, str | None]
         raise RefusedRequestError(f"there is no table or view {name!r}")
     histories = {table.name: table for table in HISTORY_TABLES} | HISTORY_OF_EVENT_TABLE
     abi_types = dict(histories[name].parameters) if name in histories else {}
-    if name not in histories and name not in BUILT_IN_VIEWS:
-        event = data.catalog.event(name)
-        abi_types = {column: parameter.abi_type for column, parameter in zip(event.columns, event.parameters)}
+    for event in data.listed_events():
+        if event.table_name == name:
+            abi_types = {column: event.parameters[place].abi_type for column, place in sql_columns(event).items()}
     return [(column, data_type, MARKS.get(abi_types.get(column))) for column, data_type in known[name]().dtypes]
 
 
 def view_scope(data: Dataset, mentioned_in: str) -> SparkSession:
-    """A session with the caller's settings whose only views are the relations that a SQL text names."""
+    """A session with the caller's settings whose only views are the relations that a SQL text names.
+
+    As in standard SQL, double quotes there enclose a name, and only single ones a text.
+    """
     scope = data.spark.newSession()
     for key, value in data.spark.conf.getAll.items() - scope.conf.getAll.items():
         if scope.conf.isModifiable(key):
             scope.conf.set(key, value)
+    for key in ("spark.sql.ansi.enabled", "spark.sql.ansi.doubleQuotedIdentifiers"):
+        scope.conf.set(key, "true")
     words = set(re.findall(r"\w+", mentioned_in.lower()))
     for name, relation in relations(data).items():
         if name.lower() in words:

@@ -16,7 +16,7 @@ from blockweir.session import build_session
 from blockweir.sources.scratch import scratch_scope
 
 # The commands that need no writable folder.
-_READ_ONLY = (querying.sql, querying.tables)
+_READ_ONLY = (querying.sql, querying.tables, querying.describe)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -8,6 +8,8 @@ from typing import Any, get_args
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import SparkSession
 
+from blockweir.adhoc import descriptions
+from blockweir.adhoc.declared import write_starter_views
 from blockweir.adhoc.query import run_sql
 from blockweir.adhoc.views import marked_columns, relations
 from blockweir.cli.common import add_command, emit, open_dataset, output_options, source_options
@@ -15,6 +17,7 @@ from blockweir.models.pickup import score_queue, train_pickup_model
 from blockweir.plans.browse import entity_lookup
 from blockweir.reports import Report, all_reports
 from blockweir.sources.blocks import block_span
+from blockweir.sources.files import Folder
 
 
 def add_commands(commands: Any) -> None:
@@ -38,6 +41,14 @@ def add_commands(commands: Any) -> None:
     parser.add_argument("name", nargs="?", help="a table or view")
     parser.add_argument("--columns", action="store_true", help="list the columns of each")
 
+    parser = add_command(commands, describe, source_options)
+    parser.add_argument("name", nargs="?", help="a table or view")
+    parser.add_argument("--descriptions", type=Path, metavar="FILE", help="your own descriptions, in TOML")
+    parser.add_argument("--views", type=Path, metavar="FOLDER", help="your own view files")
+
+    add_command(commands, seed_descriptions, source_options).add_argument("file", type=Path, help="a TOML file")
+    add_command(commands, starter_views, source_options).add_argument("folder", type=Path, help="for the view files")
+
     wanted = add_command(commands, entity, source_options, output_options).add_mutually_exclusive_group(required=True)
     wanted.add_argument("--id", help="an entity id such as 000380000000-000012")
     wanted.add_argument("--ids-from", metavar="PATH", help="text with one entity id on each line")
@@ -71,6 +82,23 @@ def tables(spark: SparkSession, args: Namespace) -> None:
         print("\n".join(f"{name}: {', '.join(columns(name))}" if args.columns else name for name in relations(data)))
 
 
+def describe(spark: SparkSession, args: Namespace) -> None:
+    """Say what every table and view means, or what one of them and its columns mean."""
+    described = descriptions.describe(open_dataset(spark, args), args.name, args.descriptions, args.views)
+    for *subject, text in described.collect():
+        print(" ".join(filter(None, subject)) + (f": {text}" if text else ""))
+
+
+def seed_descriptions(spark: SparkSession, args: Namespace) -> None:
+    """Add to a file of descriptions those that it lacks, from the interfaces. Your own are kept."""
+    print(f"{descriptions.seed_descriptions(open_dataset(spark, args), args.file)} descriptions added")
+
+
+def starter_views(spark: SparkSession, args: Namespace) -> None:
+    """Write view files that select every parameter of every event table by its declared name."""
+    write_starter_views(open_dataset(spark, args).catalog, Folder(spark, f"file://{args.folder.resolve()}"))
+
+
 def entity(spark: SparkSession, args: Namespace) -> None:
     """Fetch events by entity id."""
     ids = spark.read.text(args.ids_from).toDF("entity_id") if args.ids_from else args.id

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockweir.adhoc.declared import ALL_EVENTS_VIEW, write_starter_views
 from blockweir.adhoc.query import EXAMPLE_VIEWS, run_sql
 from blockweir.functions.amounts import amounts_as_text
 from blockweir.functions.events import POSITION
@@ -11,7 +12,9 @@ from blockweir.plans import browse, sketches
 from blockweir.plans.escrow import ACCOUNT
 from blockweir.sources.blocks import LAST_POSSIBLE_BLOCK, BlockRange
 from blockweir.sources.dataset import Dataset, Source
+from blockweir.sources.files import Folder
 from blockweir.sources.schemas import ESCROW
+from blockweir.sources.scratch import scratch_folder
 
 
 def index_status(spark: SparkSession, source: Source) -> DataFrame:
@@ -68,6 +71,15 @@ def adhoc_sql(spark: SparkSession, source: Source, query: str = "SELECT * FROM q
     return amounts_as_text(run_sql(Dataset.of(spark, source), query, EXAMPLE_VIEWS))
 
 
+def declared_name_sql(spark: SparkSession, source: Source, query: str = f"TABLE {ALL_EVENTS_VIEW}") -> DataFrame:
+    """A SQL query with the starter views loaded; by default, every live event with its parameters as declared."""
+    data = LiveDataset.of(spark, source).decoded_once()
+    with scratch_folder(spark, "views") as path:
+        views = Folder(spark, path)
+        write_starter_views(data.catalog, views)
+        return run_sql(data, query, views)
+
+
 def approx_active_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct addresses in each role, per month and over all time."""
     data = Dataset.of(spark, source)

@@ -70,15 +70,16 @@ def test_tables_outside_history_are_marked_and_searched(run, chain):
 def test_an_upgrade_backfills_only_its_new_table(run, chain, tmp_path):
     for block in (4, 5):
         chain.logged("Transfer", block, tokens=7000 + block)
+        chain.logged("Approval", block)
     chain.tables["contract_manifest"] = [chain.contract("token") | {"event_names": ["Approval"]}]
     chain.tables["abi_events"] = [row for row in chain.tables["abi_events"] if row["event_name"] == "Approval"]
     folders = "--data", chain.dataset().folder, "--store", tmp_path / "store"
     run("backfill", *folders)
     changes = run("upgrade", *folders, "token", write_project(tmp_path, 'events = ["Transfer"]'), "--at-block", 5)
     assert "removed token__approval\nadded token__transfer" in changes
-    shown = run("show", tmp_path / "store/events/token__transfer")
+    shown = run("events", *folders, "token__transfer")
     assert "|7005" in shown and "|7004" not in shown
-    assert len(list((tmp_path / "store/events/token__approval/_versions").glob("*.json"))) == 1
+    assert len(list((tmp_path / "store/events").rglob("*token__approval"))) == 1
 
 
 def test_the_life_of_a_store(run, data, tmp_path):
@@ -89,7 +90,7 @@ def test_the_life_of_a_store(run, data, tmp_path):
         return queued(run("sql", "--data", data, "--history-from", store, "--tip-from", store, "TABLE port_queue"))
 
     run("import-history", *folders)
-    run("backfill", *folders, "--from-block", 20)
+    assert "stored events: 1\nrejected orphaned: 1" in run("backfill", *folders, "--from-block", 20)
     assert current_queue() == [1, 4]
     run("seal", *folders, "--through-block", 10)
     assert queued(run("repair", *folders)) == [2]
@@ -99,8 +100,11 @@ def test_the_life_of_a_store(run, data, tmp_path):
     run("retry-quarantine", *folders)
     run("allow", *folders, "curation", "Collected")
     assert "4242" in run("sql", "--data", data, "--tip-from", store, "SELECT tokens FROM curation__collected")
-    assert "part=" in run("compact", store / "events/curation__signalled")
-    assert queued(run("show", store / "events/curation__signalled")) == [2, 3, 4]
+    assert "part=" in run("compact", store / "events")
+    assert queued(run("events", *folders, "curation__signalled")) == [2, 3, 4]
+    assert "orphaned" in run("events", *folders, "quarantine")
+    run("bucket-history", *folders, "--buckets", 2)
+    assert address(7) in run("report", "allocation_states", "--data", data, "--buckets-from", store)
     assert word(666) in run("roll-back", *folders)
     assert address(7) in run("merge-allocations", *folders)
 
@@ -111,8 +115,21 @@ def test_following_files(run, chain, data, tmp_path):
         write_table(inbox / f"{name}.parquet" / "first.parquet", name, rows)
     for job in ("logs", "deployment_signal"):
         run("follow", job, "--data", inbox, "--store", store)
-    assert queued(run("show", store / "events/curation__signalled")) == [2, 3, 4]
+    assert queued(run("events", "--data", inbox, "--store", store, "curation__signalled")) == [2, 3, 4]
     assert queued(run("show", store / "live/deployment_signal/result")) == [1]
+    run("follow", "logs_to_views", "--data", inbox, "--store", store, "--views", "deployment_signal", "escrow_ledger")
+    assert queued(run("view", "deployment_signal", "--store", store)) == [1, 3, 4]
+    assert "collector" in run("view", "escrow_ledger", "--store", store)
+
+
+def test_starter_views_and_descriptions(run, data, tmp_path):
+    views, file = tmp_path / "views", tmp_path / "descriptions.toml"
+    run("starter-views", "--data", data, views)
+    assert f"subgraphDeploymentID={word(1)}" in run("sql", "--data", data, "--views", views, "TABLE all_events")
+    assert "descriptions added" in run("seed-descriptions", "--data", data, file)
+    file.write_text(file.read_text().replace("One row for each Transfer", "Our payments"))
+    assert "token__transfer: Our payments" in run("describe", "--data", data, "--descriptions", file)
+    assert "value string big_int: The uint256" in run("describe", "--data", data, "token__transfer")
 
 
 def test_a_project_can_start_from_raw_logs_alone(spark, run, chain, tmp_path):
