@@ -13,6 +13,9 @@ from blockweir.sources.scratch import materialized
 
 EXAMPLE_ROWS = 6_000
 
+# This share of the numbers that a word introduces is written in groups of any size.
+_REGROUPED_SHARE = 0.4
+
 # In a template, each of these signs stands for one random character.
 _ALPHABETS = {
     "#": string.digits,
@@ -30,6 +33,7 @@ _PERSONAL = {
         "???é?.?????@??????.fr",
         "ü????.##@????#.???????.de",
         "????? @ ??????.com",
+        "??? [at] ???? [dot] ?? [dot] ????? [dot] ??? [dot] ?? [dot] ???? [dot] ??",
     ],
     "device": ["2001:~~~:~~~~::~~~", "2a0~:~~~~:~~~:~~~~:~~~~:~~:~~~~:~~~~", "~~:~~:~~:~~:~~:~~", "1##.%#.1##.%#"],
     "account": [
@@ -51,6 +55,7 @@ _PERSONAL = {
         "0%##/#######",
         "0% ## ## ## ##",
         "0%# #### ####",
+        "00%# %## ######",
     ],
     "identity": ["%##-##-####", "1##-##-####", "0##-##-####"],
     "secret": ["??_" + "*" * 28, "???-" + "*" * 44, "*" * 40],
@@ -87,6 +92,7 @@ _HARMLESS = [
     "????????? at ??????.com",
     "?????-??-???-???????-20##",
 ]
+_NUMBERS = {*_PERSONAL["telephone"], *_AMBIGUOUS["telephone"], "%###############", "%### #### #### ####"}
 _FILLER = "the of and to in is was for with my your our please here see new und der die de la le et el y que".split()
 _INTRODUCTIONS = ["{} ", "{}: ", "{} is ", "{} no. ", "{} number: ", '{} = "', "{}=", "{} me on "]
 _EXAMPLE = pa.struct({"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
@@ -112,6 +118,8 @@ def _example(random: Random) -> tuple[str, list[tuple[int, int]]]:
             text += random.choice(_INTRODUCTIONS).format(random.choice([cue, cue.title(), cue.upper()]))
         closing = '"' if text.endswith('"') else ""
         value = _with_check_digits(_fill(template, random), random)
+        if cues and template in _NUMBERS and random.random() < _REGROUPED_SHARE:
+            value = _regrouped(value, random)
         if is_personal:
             spans.append((len(text), len(text) + len(value)))
         text += value + closing + random.choice([" ", " ", " ", ", ", ". ", "\n", "! "]) + _words(random)
@@ -142,6 +150,16 @@ def _with_check_digits(value: str, random: Random) -> str:
     return value
 
 
+def _regrouped(number: str, random: Random) -> str:
+    digits, groups = "".join(filter(str.isdigit, number)), []
+    sizes = random.choice([[1], [2], [1, 2, 2], [2, 3, 4]])
+    while digits:
+        size = random.choice(sizes)
+        groups.append(digits[:size])
+        digits = digits[size:]
+    return random.choice("   .-").join(groups)
+
+
 def _fill(template: str, random: Random) -> str:
     return "".join(random.choice(_ALPHABETS.get(sign, sign)) for sign in template)
 

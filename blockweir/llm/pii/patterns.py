@@ -18,14 +18,15 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 _NUMERIC_STRETCH = re.compile(r"[0-9][0-9 ()./-]{6,}")
 _DOT = r"(?:\.| dot | ?[\[(]dot[\])] ?)"
-_MAILBOX = re.compile(rf"(?<![\w.%+-])[\w.%+-]++(?: ?@ ?| at | ?[\[(]at[\])] ?)[\w-]++(?:{_DOT}[\w-]++){{1,5}}+(?!@)")
+_MAILBOX = re.compile(rf"(?<![\w.%+-])[\w.%+-]++(?: ?@ ?| at | ?[\[(]at[\])] ?)[\w-]++(?:{_DOT}[\w-]++)++(?!@)")
 _MAILBOX_SIGNS = ("@", "[at]", "(at)", " dot ", "[dot]", "(dot)")
 _HEX_ADDRESS = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
 _IBAN = re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b")
 _LONG_TOKEN = re.compile(r"(?<![\w+-])[A-Za-z0-9_+-]{20,}+={0,2}")
 _ASSIGNED = re.compile(r"""[:=] ?["']?([^\s"':=]{6,})""")
 _DATE_SHAPES = ([4, 2, 2], [2, 2, 4])
-_MAX_NUMBER_GROUPS = 6
+# No card, account or telephone number has more digits, and so none has more groups of them.
+_MAX_DIGITS = 19
 
 
 class Span(NamedTuple):
@@ -108,9 +109,9 @@ def _numbers(text: str, groups: list[tuple[int, int]]) -> Iterator[Span]:
     """Every run of neighbouring digit groups that has as many digits as some personal number."""
     for first, (start, _) in enumerate(groups):
         shape = []
-        for group_start, end in groups[first : first + _MAX_NUMBER_GROUPS]:
+        for group_start, end in groups[first : first + _MAX_DIGITS]:
             shape.append(end - group_start)
-            if sum(shape) > 19 or end - start - sum(shape) > 2 * len(shape):
+            if sum(shape) > _MAX_DIGITS or end - start - sum(shape) > 2 * len(shape):
                 break
             if sum(shape) >= 7:
                 opens = text[start - 1 : start] == "(" and ")" in text[start:end] or text[start - 1 : start] == "+"

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -19,6 +20,27 @@ from tests.support.sessions import sample_folder
 PIECES = ["a", "@", ".", "-", "_", " ", "+", "(", ")", "/", "0", "1", "25", "256", "1.2", "4111", "1111", "b@c.d", "é"]
 PIECES += ["4111111111111111", "1.2.3.4", "+4930123456"]
 
+# Forms that the training examples do not have, each after words of its own. ``#`` is a digit and ``?`` a letter.
+UNSEEN_PERSONAL = [
+    ("Mobile: ", "07### ######"),
+    ("Telefon ", "(0##) ### ## ##"),
+    ("son portable est le ", "06.##.##.##.##"),
+    ("call us on ", "00 44 2# ## ## ## ##"),
+    ("her card is ", "5# ## ## ## ## ## ## ##"),
+    ("write to ", "????_???[at]???[dot]ac[dot]uk"),
+    ("born on ", "1#-0#-19##"),
+    ("host ", "fe80::###:##ff:fe##:####"),
+    ("password: ", "????-##-????"),
+]
+UNSEEN_HARMLESS = [
+    ("invoice ", "20##/######"),
+    ("version ", "1#.#.#####.###"),
+    ("a total of ", "## ### ###.##"),
+    ("pages ", "1###-1###"),
+    ("updated ", "1#-0#-20##"),
+    ("the scores were ", "# # # # # # # # #"),
+]
+
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     def digits(match: str) -> list[int]:
@@ -38,6 +60,10 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: span[1])
 
 
+def covered(spans: list) -> set[int]:
+    return {at for span in spans for at in range(span.start, span.end)}
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_span_model(made_up_examples(spark))
@@ -54,6 +80,9 @@ def test_base_spans_equal_the_plain_patterns(text):
     [
         ("You can call me on (212) 555-0187 tomorrow.", ["(212) 555-0187"]),
         ("Write to ada.byron [at] example [dot] org instead.", ["ada.byron [at] example [dot] org"]),
+        ("phone: 00 33 6 12 34 56 78", ["00 33 6 12 34 56 78"]),
+        ("phone: 0 6 1 2 3 4 5 6 7 8", ["0 6 1 2 3 4 5 6 7 8"]),
+        (f"mail ada [at] a{' [dot] bc' * 9} please", [f"ada [at] a{' [dot] bc' * 9}"]),
         ("Her SSN is 219-09-9999, she was born 1984-03-12.", ["219-09-9999", "1984-03-12"]),
         ("IBAN: DE89 3704 0044 0532 0130 00 bitte", ["DE89 3704 0044 0532 0130 00"]),
         ('api_key = "9f8a7c6b5d4e3f2a1b0c9d8e7f6a5b4c" # made up', ["9f8a7c6b5d4e3f2a1b0c9d8e7f6a5b4c"]),
@@ -68,16 +97,27 @@ def test_the_model_tells_personal_data_from_look_alikes(model, text, personal):
     assert [text[span.start : span.end] for span in select_spans([text], model)[0]] == personal
 
 
-def test_held_out_precision_and_recall(spark, model):
-    def covered(spans: list) -> set[int]:
-        return {at for span in spans for at in range(span.start, span.end)}
-
+def test_precision_and_recall_on_new_values_of_the_training_forms(spark, model):
     rows = find_personal_data(made_up_examples(spark, 1000, seed=7).toDF("text", "truth"), model).collect()
     right = sum(len(covered(row.truth) & covered(row.spans)) for row in rows)
     assert right / sum(len(covered(row.truth)) for row in rows) > 0.97
     assert right / sum(len(covered(row.spans)) for row in rows) > 0.88
 
 
+def test_precision_and_recall_on_unseen_forms_planted_in_sample_documents(model):
+    random, texts, truths = Random(0), [], []
+    for text in [row["text"] for row in sample_rows("documents", "sf0.01") if not re.search("[0-9@]", row["text"])]:
+        lead, form = chosen = random.choice(UNSEEN_PERSONAL + UNSEEN_HARMLESS)
+        value = "".join(random.choice({"#": "0123456789", "?": "aeiklmnorstu"}.get(sign, sign)) for sign in form)
+        at = text.rfind(" ", 0, random.randrange(len(text))) + 1
+        texts.append(f"{text[:at]}{lead}{value} {text[at:]}")
+        truths.append({at + len(lead) + step for step in range(len(value)) if chosen in UNSEEN_PERSONAL})
+    found = [covered(spans) for spans in select_spans(texts, model)]
+    right = sum(len(truth & own) for truth, own in zip(truths, found))
+    assert right / sum(map(len, truths)) > 0.9
+    assert right / sum(map(len, found)) > 0.9
+
+
 def test_sample_spans(spark):
     texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
     result = rows_of(personal_data_spans(spark, str(sample_folder("sf0.001"))))
