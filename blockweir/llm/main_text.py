@@ -3,25 +3,40 @@
 Every paragraph earns points for its length and its commas, and passes them to its ancestors, less to each
 higher one. A container's score is discounted by the share of its text that is links. The best container
 is kept, together with those of its siblings that look like more of the same.
+
+Names and shapes that suggest something else only lower the points below them. An element is left out for its
+name alone if that speaks of nothing but furniture, and the element has too little prose to outweigh it.
 """
 
 import re
-from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from blockweir.llm.frames import text_or_empty
-from blockweir.llm.page_tree import HEADINGS, Block, Element, parse_page
+from blockweir.llm.page_tree import (
+    HEADINGS,
+    Block,
+    Doubt,
+    Element,
+    opening_blocks,
+    parse_page,
+    totals_below,
+    with_descendants,
+)
+from blockweir.llm.reader_comments import signed_posts, without_headed_comments
 from blockweir.llm.workers import column_function
 
 # The share of a paragraph's points that goes to its container, to the one above, and so on.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _LONG_PARAGRAPH_CHARS = 80
+_SENTENCE_POINTS = 2
 _CONTENT_BONUS = 25
+# What is left of the points below a doubtful name and in a possible post, and how many outweigh a strong doubt.
+_NAME_WEIGHTS = {Doubt.NONE: 1, Doubt.SOME: 0.5, Doubt.STRONG: 0.1}
 _POST_WEIGHT = 0.1
-_SIGNATURE_CHARS = 60
+_OUTWEIGHING_POINTS = 25
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 10
 _PROSE_LINK_DENSITY = 0.25
@@ -30,11 +45,9 @@ _MENU_LINK_DENSITY = 0.5
 # Elements that are a paragraph or a part of the text's flow, and so never its container.
 _FLOW = HEADINGS | frozenset("address blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
 _LANDMARKS = frozenset("article h1 main".split())
-_POST_TAGS = frozenset("article div li".split())
 _LINK_HOLDERS = frozenset("div dl ol section table ul".split())
 _CONTENT_NAME = re.compile(r"(?<![a-z])(article|body|content|entry|main|post|story)(?![a-z])")
 _COMMENTS_NAME = re.compile(r"comment|disqus|repl(y|ies)|respond")
-_COMMENTS_HEADING = re.compile(r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?:?", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
@@ -55,30 +68,34 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", text_column:
 def main_text(html: str) -> str:
     """The article of one page."""
     elements, blocks = parse_page(html)
-    blocks = _outside(elements, blocks, _furniture(elements, blocks))
-    tree = _ScoredTree(elements, blocks)
+    doubts, furniture = _judge_names(elements, blocks)
+    blocks = without_headed_comments(elements, _outside(elements, blocks, furniture))
+    tree = _ScoredTree(elements, blocks, doubts)
     if max(tree.scores) <= 0:
         return ""
     best = tree.best_container()
-    kept = _with_descendants(elements, {best, *tree.siblings_like(best)})
+    kept = with_descendants(elements, {best, *tree.siblings_like(best)})
     clutter = {at for at in kept if elements[at].parent in kept and tree.is_clutter(at)}
     return "\n".join(block.text for block in _outside(elements, blocks, clutter) if block.owner in kept)
 
 
 class _ScoredTree:
-    def __init__(self, elements: list[Element], blocks: list[Block]):
-        self.elements = elements
-        self.chars = _totals(elements, [(block.owner, len(block.text)) for block in blocks])
-        link_chars = _totals(elements, [(block.owner, block.link_chars) for block in blocks])
+    def __init__(self, elements: list[Element], blocks: list[Block], doubts: list[Doubt]):
+        self.elements, self.doubts = elements, doubts
+        self.chars = totals_below(elements, [(block.owner, len(block.text)) for block in blocks])
+        link_chars = totals_below(elements, [(block.owner, block.link_chars) for block in blocks])
         self.link_density = [links / max(chars, 1) for links, chars in zip(link_chars, self.chars)]
-        self.posts = _with_descendants(elements, _signed_posts(elements, blocks))
+        posts = signed_posts(elements, blocks)
+        self.posts = with_descendants(elements, set(posts))
+        self.sure_posts = with_descendants(elements, {at for at in posts if posts[at] is Doubt.STRONG})
 
-        containers = [0] * len(elements)
+        containers, weights = [0] * len(elements), [1.0] * len(elements)
         for at, element in enumerate(elements):
+            weights[at] = min(weights[element.parent], _POST_WEIGHT if at in posts else _NAME_WEIGHTS[doubts[at]])
             containers[at] = containers[element.parent] if element.tag in _FLOW else at
         points = [0.0] * len(elements)
         for block in blocks:
-            at, earned = containers[block.owner], _points(block) * (_POST_WEIGHT if block.owner in self.posts else 1)
+            at, earned = containers[block.owner], _points(block) * weights[block.owner]
             for share in _SHARES:
                 points[at] += share * earned
                 if at == 0:
@@ -87,7 +104,7 @@ class _ScoredTree:
         holds_paragraphs = {containers[block.owner] for block in blocks}
         for at, element in enumerate(elements):
             is_declared = element.tag == "article" or at in holds_paragraphs and _is_named_content(element)
-            points[at] += _CONTENT_BONUS * (is_declared and points[at] > 0 and at not in self.posts)
+            points[at] += _CONTENT_BONUS * weights[at] * (is_declared and points[at] > 0 and at not in self.posts)
         self.scores = [own * (1 - density) for own, density in zip(points, self.link_density)]
         self.top = self.scores.index(max(self.scores))
 
@@ -129,29 +146,9 @@ class _ScoredTree:
 
     def is_clutter(self, at: int) -> bool:
         """Whether an element is a list of links, or a reader's post, unless the best text itself lies in one."""
-        is_menu = self.elements[at].tag in _LINK_HOLDERS and self.link_density[at] > _MENU_LINK_DENSITY
-        return is_menu or at in self.posts and self.top not in self.posts
-
-
-def _signed_posts(elements: list[Element], blocks: list[Block]) -> set[int]:
-    """Reader comments by their build: like siblings that each open with a short line which is not prose."""
-    openings: dict[int, Block] = {}
-    for block in blocks:
-        at = block.owner
-        while at > 0 and at not in openings:
-            openings[at], at = block, elements[at].parent
-    block_counts = _totals(elements, [(block.owner, 1) for block in blocks])
-
-    def is_signed(at: int) -> bool:
-        owner, text, link_chars = openings[at]
-        is_prose = not link_chars and (elements[owner].tag in _FLOW or text.endswith((".", "!", "?")))
-        return block_counts[at] > 1 and len(text) <= _SIGNATURE_CHARS and not is_prose
-
-    like_siblings = defaultdict(list)
-    for at in openings:
-        if elements[at].tag in _POST_TAGS:
-            like_siblings[elements[at].parent, elements[at].tag, elements[at].classes].append(at)
-    return {at for group in like_siblings.values() if len(group) > 1 and all(map(is_signed, group)) for at in group}
+        most_links = _PROSE_LINK_DENSITY if self.doubts[at] else _MENU_LINK_DENSITY
+        is_menu = self.elements[at].tag in _LINK_HOLDERS and self.link_density[at] > most_links
+        return is_menu or at in self.sure_posts and self.top not in self.sure_posts
 
 
 def _points(block: Block) -> float:
@@ -167,46 +164,41 @@ def _is_named_content(element: Element) -> bool:
     return element.tag in ("article", "main") or _CONTENT_NAME.search(element.names) is not None
 
 
-def _furniture(elements: list[Element], blocks: list[Block]) -> set[int]:
-    """The elements that look like furniture and are neither an article's own header nor a frame around the page."""
-    prose = _totals(elements, [(each.owner, _points(each)) for each in blocks if elements[each.owner].tag == "p"])
-    landmarks = _totals(elements, [(at, 1) for at, each in enumerate(elements) if each.tag in _LANDMARKS])
-    in_article = _with_descendants(elements, {at for at, each in enumerate(elements) if each.tag == "article"})
+def _judge_names(elements: list[Element], blocks: list[Block]) -> tuple[list[Doubt], set[int]]:
+    """The doubt that remains of each element's names, and the elements that they rule out.
 
-    def is_exempt(at: int, element: Element) -> bool:
-        if _COMMENTS_NAME.search(element.names):
-            return False
+    None remains for an article's own header or a frame around the page. An id that repeats the words of the
+    element's heading is an anchor, and says nothing of its role if prose follows.
+    """
+    prose = totals_below(elements, ((each.owner, _points(each)) for each in blocks if elements[each.owner].tag == "p"))
+    landmarks = totals_below(elements, ((at, 1) for at, each in enumerate(elements) if each.tag in _LANDMARKS))
+    titles = totals_below(elements, ((at, 1) for at, each in enumerate(elements) if each.tag == "h1"))
+    in_article = with_descendants(elements, {at for at, each in enumerate(elements) if each.tag == "article"})
+    openings = opening_blocks(elements, blocks)
+
+    def is_anchor(at: int) -> bool:
+        owner, text, _ = blocks[openings[at]]
+        is_headed = elements[owner].tag in HEADINGS and (owner == at or prose[at] > _SENTENCE_POINTS)
+        return is_headed and all(word in text.lower() for word in elements[at].id_words)
+
+    doubts, furniture = [Doubt.NONE] * len(elements), set()
+    for at in openings:
+        element = elements[at]
+        if not (doubt := max(element.class_doubt, element.id_doubt)):
+            continue
+        is_comments = doubt is Doubt.STRONG and _COMMENTS_NAME.search(element.names) and not titles[at]
         is_title = at in in_article and (element.tag == "header" or "header" in element.names)
-        return landmarks[at] > 0 and (is_title or prose[at] > prose[0] / 2)
-
-    furniture = {at for at, each in enumerate(elements) if each.looks_like_furniture and not is_exempt(at, each)}
-    for owner, text, _ in blocks:
-        opens_section = elements[owner].tag in HEADINGS and elements[owner].parent == owner - 1 > 0
-        if opens_section and not landmarks[owner - 1] and _COMMENTS_HEADING.fullmatch(text):
-            furniture.add(owner - 1)
-    return furniture
-
-
-def _totals(elements: list[Element], amounts: list[tuple[int, float]]) -> list[float]:
-    """Per element, the sum of the amounts at or below it."""
-    totals = [0.0] * len(elements)
-    for at, amount in amounts:
-        totals[at] += amount
-    for at in range(len(elements) - 1, 0, -1):
-        totals[elements[at].parent] += totals[at]
-    return totals
-
-
-def _with_descendants(elements: list[Element], roots: set[int]) -> set[int]:
-    found = set(roots)
-    for at, element in enumerate(elements):
-        if element.parent in found:
-            found.add(at)
-    return found
+        if is_comments:
+            furniture.add(at)
+        elif not (landmarks[at] and (is_title or prose[at] > prose[0] / 2)):
+            doubts[at] = element.class_doubt if is_anchor(at) else doubt
+            if doubts[at] is Doubt.STRONG and prose[at] < _OUTWEIGHING_POINTS:
+                furniture.add(at)
+    return doubts, furniture
 
 
 def _outside(elements: list[Element], blocks: list[Block], roots: set[int]) -> list[Block]:
-    excluded = _with_descendants(elements, roots)
+    excluded = with_descendants(elements, roots)
     return [block for block in blocks if block.owner not in excluded]
 
 

@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from enum import IntEnum
 from typing import NamedTuple
 
 from blockweir.llm.markup import tokens
@@ -33,17 +35,32 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Words in a class or id that name page furniture, and the state classes that merely mention some.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(ads?|adsense|adslot|advert[a-z]*|alert|banner|breadcrumbs?|byline|comments?|consent|cookies?|"
+# Words in a class or id that name page furniture, those that only say where or in what it stands, and the state
+# classes that merely mention some.
+_FURNITURE_WORD = re.compile(
+    r"ads?|adsense|adslot|advert[a-z]*|alert|banner|breadcrumbs?|byline|comments?|consent|cookies?|"
     r"copyright|disqus|foot|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|"
     r"pagination|popup|promo[a-z]*|related|replies|reply|respond|share|sharing|side|sidebar|signup|social|"
-    r"sponsor[a-z]*|subscribe|toolbar|topbar|widgets?)(?![a-z])"
+    r"sponsor[a-z]*|subscribe|toolbar|topbar|widgets?"
+)
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box buttons column container content entry form global inline inner "
+    "item left links list main outer page panel post posts primary right secondary section site slot text thread top "
+    "unit wrap wrapper".split()
 )
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|is|no|with|without|category|tag)[-_]\S*")
+_NAME_WORD = re.compile("[a-z]+")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
+class Doubt(IntEnum):
+    """How much an element looks like something other than the article."""
+
+    NONE = 0
+    SOME = 1
+    STRONG = 2
+
+
 @dataclass(slots=True)
 class Element:
     """A block element. ``parent`` is a position in the page's list, always before the element's own."""
@@ -52,7 +69,9 @@ class Element:
     parent: int
     classes: str = ""
     names: str = ""
-    looks_like_furniture: bool = False
+    class_doubt: Doubt = Doubt.NONE
+    id_doubt: Doubt = Doubt.NONE
+    id_words: tuple[str, ...] = ()
 
 
 class Block(NamedTuple):
@@ -142,19 +161,36 @@ class _TreeBuilder:
         _, owner, is_sealed, is_muted, is_link = self._stack[-1]
         is_sealed = is_sealed or tag in _NEVER_CONTENT
         is_muted = is_muted or is_sealed or _is_hidden(attributes)
-        classes, names = attributes.get("class", ""), ""
-        if not is_muted and (classes or "id" in attributes):
-            names = _STATE_NAME.sub("", _CAMEL_HUMP.sub("-", f"{classes} {attributes.get('id', '')}").lower())
-        is_furniture = tag in ("form", "header") or bool(names and _FURNITURE_NAME.search(names))
+        classes, own_id = ("" if is_muted else _plain_names(attributes.get(key, "")) for key in ("class", "id"))
+        class_doubt = Doubt.STRONG if tag in ("form", "header") else _doubt_in(classes)
         if tag in _BLOCKS and not is_sealed:
-            self.elements.append(Element(tag, owner, classes, names, is_furniture))
+            by_id = _doubt_in(own_id), tuple(_NAME_WORD.findall(own_id))
+            names = f"{classes} {own_id}"
+            self.elements.append(Element(tag, owner, attributes.get("class", ""), names, class_doubt, *by_id))
             owner = len(self.elements) - 1
-        else:
-            is_muted = is_muted or is_furniture and not (self._open_tags["pre"] or self._open_tags["code"])
-        self._stack.append(_Open(tag, owner, is_sealed, is_muted, is_link or tag == "a" and "href" in attributes))
+        elif class_doubt is Doubt.STRONG and not (self._open_tags["pre"] or self._open_tags["code"]):
+            is_muted = True
+        # A heading's link to a place in the page is only its own anchor.
+        is_anchor = self.elements[owner].tag in HEADINGS and attributes.get("href", "").startswith("#")
+        is_link = is_link or tag == "a" and "href" in attributes and not is_anchor
+        self._stack.append(_Open(tag, owner, is_sealed, is_muted, is_link))
         self._open_tags[tag] += 1
 
 
+def _plain_names(names: str) -> str:
+    return names and _STATE_NAME.sub("", _CAMEL_HUMP.sub("-", names).lower())
+
+
+def _doubt_in(names: str) -> Doubt:
+    """Strong for a name that speaks only of furniture, like ``site-footer``. ``side-effects`` may be a subject."""
+    doubt = Doubt.NONE
+    for name in names.split():
+        matches = [_FURNITURE_WORD.fullmatch(word) for word in _NAME_WORD.findall(name) if word not in _LAYOUT_WORDS]
+        if any(matches):
+            doubt = max(doubt, Doubt.STRONG if all(matches) else Doubt.SOME)
+    return doubt
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return bool(attributes) and (
         "hidden" in attributes
@@ -162,3 +198,32 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
         or attributes.get("role") in _FURNITURE_ROLES
         or _HIDING_STYLE.search(attributes.get("style", "")) is not None
     )
+
+
+def totals_below(elements: list[Element], amounts: Iterable[tuple[int, float]]) -> list[float]:
+    """Per element, the sum of the amounts at or below it."""
+    totals = [0.0] * len(elements)
+    for at, amount in amounts:
+        totals[at] += amount
+    for at in range(len(elements) - 1, 0, -1):
+        totals[elements[at].parent] += totals[at]
+    return totals
+
+
+def with_descendants(elements: list[Element], roots: set[int]) -> set[int]:
+    """The positions of some elements and of all below them."""
+    found = set(roots)
+    for at, element in enumerate(elements):
+        if element.parent in found:
+            found.add(at)
+    return found
+
+
+def opening_blocks(elements: list[Element], blocks: list[Block]) -> dict[int, int]:
+    """For each element that holds text, the position of its first block."""
+    openings: dict[int, int] = {}
+    for place, block in enumerate(blocks):
+        at = block.owner
+        while at > 0 and at not in openings:
+            openings[at], at = place, elements[at].parent
+    return openings

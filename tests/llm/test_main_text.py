@@ -17,6 +17,10 @@ ONE, TWO, OTHER = (prose(seed, 60, words_per_line=10).replace("\n", ", ") for se
 LINKS = "".join(f'<li><a href="/{number}">Section number {number}, and more</a>' for number in range(12))
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
 POST = f'<div class="c"><div><a href="/u">ada</a> 3 May</div><div class="content"><p>{OTHER}</p></div></div>'
+TEXTS = ONE, TWO
+HARMLESS_NAMES = st.sampled_from(
+    "intro comments-open side-effects market-share related-work social-impact cookieRecipe ad-hoc notice-period".split()
+)
 MARKUP = ["<a href>", *"</a> <p> </p> <div> </div> <li> <td> <nav> <br> <![x <!-- < & text,".split()]
 
 LAYOUTS = {
@@ -27,6 +31,12 @@ LAYOUTS = {
     "long comments": f'<main><div>{BODY}</div><div id="comments">{f"<article><p>{OTHER}</article>" * 9}</div></main>',
     "headed comments": f"<div>{BODY}</div><section><h3>3 Comments</h3>{f'<p>{OTHER}</p>' * 3}</section>",
     "signed comments": f'<div class="a">{BODY}</div><h3>Stimmen</h3><div class="b">{POST * 9}</div>',
+    "one signed comment": f"<div>{BODY}</div>{POST}",
+    "one signed comment in a twin": f'<main><div class="c">{BODY}</div>{POST}</main>',
+    "late comments heading": f"<div>{BODY}<h2>Comments</h2>{f'<p>{OTHER}</p>' * 3}</div>",
+    "wrapped comments heading": f"<article>{BODY}<div><h3>2 Responses</h3></div><h4>Hm</h4><p>{OTHER}</p></article>",
+    "open for comments": f'<article class="post comments-open">{BODY}</article><div id="comments"><p>{OTHER}</div>',
+    "wordy sidebar": f'<div>{BODY}</div><div class="sidebar">{f"<p>{OTHER}</p>" * 6}</div>',
     "inner comments": f"<article>{BODY}<div>{POST * 2}</div></article>",
     "bare blocks": f"<div><h1>Title</h1><div>{ONE}</div><div>Short.</div><div>{TWO}</div></div><p>© Us</p>",
     "loose notice": f"<p>{OTHER}</p><article>{BODY}</article><div><p>{OTHER}</p><p>{OTHER}</p></div>",
@@ -44,6 +54,38 @@ def test_the_article_is_found_in_every_layout(layout):
     assert main_text(LAYOUTS[layout]) == f"Title\n{ONE}\nShort.\n{TWO}"
 
 
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div>{}</div>"])
+@pytest.mark.parametrize(
+    ("part", "headings"),
+    [
+        ('<section id="{slug}"><h2>{heading}</h2><p>{text}</p></section>', ["Side effects", "Market share"]),
+        ('<section id="{slug}"><h2>{heading}</h2><p>{text}</p></section>', ["Navigation", "Cookies"]),
+        ('<h2 id="{slug}">{heading}</h2><p>{text}</p>', ["Advertising", "Copyright"]),
+        ('<div class="section"><h2><a href="#{slug}">{heading}</a></h2><p>{text}</p></div>', ["Roots", "Leaves"]),
+        ('<div class="step"><div>{heading}</div><p>{text}</p></div>', ["Step 1", "Step 2"]),
+        ('<div class="day"><div>{heading}</div><p>{text}</p></div>', ["3 May 1920", "4 May 1920"]),
+        ("<section><h2>{heading}</h2><p>{text}</p></section>", ["Responses", "Replies"]),
+    ],
+)
+def test_parts_of_an_article_stay_although_they_resemble_something_else(frame, part, headings):
+    slugs = [heading.lower().replace(" ", "-") for heading in headings]
+    parts = [part.format(slug=slug, heading=heading, text=text) for slug, heading, text in zip(slugs, headings, TEXTS)]
+    page = f"<ul>{LINKS}</ul>" + frame.format(f"<h1>Title</h1><p>{OTHER}</p>{''.join(parts)}")
+    assert main_text(page) == "\n".join(["Title", OTHER, headings[0], ONE, headings[1], TWO])
+
+
+@given(st.lists(st.builds('{}="{}"'.format, st.sampled_from(["class", "id"]), HARMLESS_NAMES), min_size=8, max_size=8))
+def test_harmless_names_on_the_parts_of_an_article_never_change_its_text(names):
+    parts = f"<h1 {{}}>Title</h1><section {{}}><p {{}}>{ONE}</p><div {{}}><b {{}}>Short.</b></div></section>"
+    page = f"<article {{}}>{parts}<div {{}}><p {{}}>{TWO}</p></div></article><div>About us.</div>"
+    assert main_text(page.format(*names)) == f"Title\n{ONE}\nShort.\n{TWO}"
+
+
+def test_much_prose_inside_the_article_outweighs_any_name():
+    page = f'<article>{BODY}<div class="notice">{f"<p>{OTHER}</p>" * 3}</div></article>'
+    assert main_text(page).endswith(f"{TWO}\n{OTHER}\n{OTHER}\n{OTHER}")
+
+
 def test_references_white_space_and_inline_markup():
     page = '<title>No</title><script>"</p><p>no"</script><p> A&amp;B\n\t&lt;p&gt; <b>bo</b>ld<br>&#233; <!-- no --><p>x'
     assert main_text(page) == "A&B <p> bold\né\nx"
