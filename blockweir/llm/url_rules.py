@@ -18,6 +18,7 @@ from blockweir.errors import ConfigurationError
 from blockweir.functions.basics import spare_name
 from blockweir.llm.frames import text_or_empty
 from blockweir.operators.joins import lookup
+from blockweir.session import shuffle_partitions
 from blockweir.sources.scratch import materialized
 
 VERDICTS = ("allow", "block")
@@ -25,11 +26,12 @@ VERDICTS = ("allow", "block")
 # Rules are broadcast while their regular expressions take up to this many bytes, and shuffled beyond.
 MAX_BROADCAST_BYTES = 16 << 20
 
+_TILES_PER_PARTITION = 8
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = "[A-Za-z0-9]+"
 # Next to a wildcard, a token of the rule may be only a part of the URL's token.
 _WHOLE_TOKEN = r"(?<![A-Za-z0-9*])[A-Za-z0-9]++(?!\*)"
-# Every URL has this token, and rules without one of their own are filed under it.
+# Rules without a token of their own are filed under this one. If there are any, every URL gets it.
 _ANY = ""
 
 
@@ -67,23 +69,48 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
 def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``address`` (host, path and query) with the ``token``, ``rule``, ``verdict`` and ``pattern`` to try."""
     compiled = _compiled(rules)
-    size, unknown = compiled.agg(
+    size, unknown, without_token = compiled.agg(
         F.coalesce(F.sum(F.octet_length("pattern")), F.lit(0)),
         F.count("*") - F.count_if(F.col("verdict").isin(*VERDICTS)),
+        F.count_if(F.size("tokens") == 0),
     ).first()
     if unknown:
         raise ConfigurationError(f"{unknown} rules have a verdict other than {' or '.join(VERDICTS)}")
 
-    def shared(table: DataFrame) -> DataFrame:
-        return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else materialized(table)
-
     own_tokens = F.array_distinct(F.regexp_extract_all("address", F.lit(_TOKEN), 0))
-    tokens = addresses.select("address", F.explode(F.array_append(own_tokens, _ANY)).alias("token"))
+    token = F.explode(F.array_append(own_tokens, _ANY) if without_token else own_tokens).alias("token")
     options = compiled.withColumn("token", F.explode_outer("tokens")).fillna(_ANY, "token")
-    usage = tokens.join(shared(options.select("token").distinct()), "token", "left_semi").groupBy("token").count()
+    if size <= MAX_BROADCAST_BYTES:
+        tokens = addresses.select("address", token)
+        usage = tokens.join(F.broadcast(options.select("token").distinct()), "token", "left_semi").groupBy("token")
+        return tokens.join(F.broadcast(_filed(options, usage.count())), "token")
+    tokens = addresses.select("address").distinct().select("address", token)
+    usage = materialized(tokens.groupBy("token").count())
+    return _spread_join(tokens, materialized(_filed(options, usage)), usage)
+
+
+def _filed(options: DataFrame, usage: DataFrame) -> DataFrame:
+    """Each rule with the one of its tokens that has the lowest ``count``."""
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
-    index = options.join(usage, "token", "left").groupBy("rule", "verdict", "pattern")
-    return tokens.join(shared(index.agg(F.min_by("token", rarity).alias("token"))), "token")
+    rules = options.join(usage, "token", "left").groupBy("rule", "verdict", "pattern")
+    return rules.agg(F.min_by("token", rarity).alias("token"))
+
+
+def _spread_join(tokens: DataFrame, index: DataFrame, usage: DataFrame) -> DataFrame:
+    """Deal the addresses of a token such as ``www`` into tiles, and give its rules to each of them.
+
+    There are fewer such tokens than ``_TILES_PER_PARTITION`` times the partitions, so their list is broadcast.
+    """
+    tile_count = _TILES_PER_PARTITION * shuffle_partitions(tokens.sparkSession)
+    tile_rows = 1 + (usage.agg(F.sum("count")).first()[0] or 0) // tile_count
+    hot = usage.select("token", F.ceil(F.col("count") / tile_rows).alias("tiles")).where("tiles > 1")
+    tiles = F.coalesce("tiles", F.lit(1))
+
+    def with_tile(rows: DataFrame, tile: Column) -> DataFrame:
+        return rows.join(F.broadcast(hot), "token", "left").withColumn("tile", tile).drop("tiles")
+
+    dealt = with_tile(tokens, F.pmod(F.xxhash64("address"), tiles))
+    return dealt.join(with_tile(index, F.explode(F.sequence(F.lit(0), tiles - 1))), ["token", "tile"]).drop("tile")
 
 
 def _compiled(rules: DataFrame) -> DataFrame:

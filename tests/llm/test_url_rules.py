@@ -1,10 +1,12 @@
 """URL rules, against trying every rule on every URL."""
 
+import re
 from fnmatch import fnmatchcase
 from itertools import product
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from blockweir.errors import ConfigurationError
 from blockweir.llm import url_rules
@@ -12,7 +14,7 @@ from blockweir.llm.queries import URL_VERDICTS_SQL, url_verdicts
 from blockweir.llm.url_rules import candidate_rules, judge_urls
 from tests.llm.corpus import sample_rows, table, with_extras
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.sessions import physical_plan
+from tests.support.sessions import NO_BROADCAST, physical_plan, session_with
 
 PAGES, RULES = "page_id long, url string", "rule string, verdict string"
 
@@ -100,6 +102,19 @@ def test_only_rules_filed_under_a_token_of_the_url_are_tried(spark):
     assert tried == [(f"www.site{n}.com/news/", f"site{n}") for n in range(100, 200)]
 
 
+def test_without_broadcasts_no_task_reads_a_row_for_every_url(spark, monkeypatch):
+    plans, materialized = [], url_rules.materialized
+    monkeypatch.setattr(url_rules, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(url_rules, "materialized", lambda rows: plans.append(physical_plan(rows)) or materialized(rows))
+    settings = NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    session = session_with(spark, settings)
+    addresses = session.range(20_000).selectExpr("'www.site' || id || '.com/' AS address")
+    tried = candidate_rules(addresses, table(session, [("com/", "block"), ("*bet*", "block")], RULES))
+    rows_by_task = [rows for _, rows in tried.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_by_task) == 2 * 20_000 and max(rows_by_task) < 20_000 / 3
+    assert re.findall(r"Exchange hashpartitioning\(token.*\n.*?(\w+)\(keys", plans[0]) == ["HashAggregate"]
+
+
 def test_empty_tables_and_unknown_verdicts(spark):
     pages = table(spark, [(1, "http://a.net/")], PAGES)
     assert rows_of(judge_urls(pages, table(spark, [], RULES)), "rule", "verdict") == [(None, "allow")]
