@@ -72,7 +72,8 @@ def embedding_groups(
         nodes = nodes.agg(F.sum("links").alias("n_links"), F.min("component_id").alias("component_id"))
         groups = materialized(with_group_minimum(nodes, links, "component_id"))
     component = F.coalesce("component_id", "id")
-    return lookup(rows.select("id", "node"), groups, "node").select(
+    linked = lookup(rows.where(_is_usable()).select("id", "node"), groups, "node")
+    return linked.unionByName(rows.where(~_is_usable()).select("id"), allowMissingColumns=True).select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -119,17 +120,18 @@ def _exact_matches(batches: Iterable[pa.RecordBatch], queries: pa.Table, min_cos
 def _keyed(vectors: DataFrame, id_column: str, vector_column: str, label_column: str | None) -> DataFrame:
     label = F.col(label_column) if label_column else F.lit(0)
     rows = vectors.select(F.col(id_column).alias("id"), label.alias("label"), F.col(vector_column).alias("vector"))
-    return rows.withColumn("node", _digest("label", "vector"))
+    return rows.withColumn("node", _digest(F.col("label"), F.array_size("vector"), F.col("vector")))
 
 
 def _is_usable() -> Column:
     is_finite = F.forall("vector", lambda part: F.abs(part) < float("inf"))
-    return F.col("label").isNotNull() & is_finite & F.exists("vector", lambda part: part != 0)
+    has_direction = is_finite & F.exists("vector", lambda part: part != 0)
+    return F.col("label").isNotNull() & F.coalesce(has_direction, F.lit(False))
 
 
-def _digest(*names: str) -> Column:
+def _digest(*values: Column) -> Column:
     """128 bits that stand for the values, so that joins need not carry whole vectors."""
-    return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), *names)), 16, "0") for seed in (0, 1))))
+    return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in (0, 1))))
 
 
 def _fit_index(distinct: DataFrame, min_cosine: float, target_recall: float, sample_rows: int) -> MultiIndex:

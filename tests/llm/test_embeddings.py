@@ -6,7 +6,8 @@ import pytest
 from blockweir.errors import ConfigurationError
 from blockweir.llm.embeddings import embedding_groups, link_recall
 from blockweir.llm.multi_index import fit_multi_index, multi_sequence
-from tests.llm.corpus import smallest_reachable, table, with_extras
+from blockweir.llm.queries import embedding_duplicates
+from tests.llm.corpus import sample_rows, smallest_reachable, table, with_extras
 from tests.support.compare import rows_of
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -69,6 +70,28 @@ def test_odd_rows(spark):
     assert rows_of(result) == [*alone, (30, 3, 30, True), (30, 3, 30, True), (31, 3, 30, False), (None, 3, 30, False)]
 
 
+def test_a_null_never_makes_a_row_the_copy_of_a_shorter_vector(spark):
+    rows = [(0, [1.0, None, 2.0, 3.0], 0), (1, [1.0, 2.0, 3.0], 0), (2, [1.0, 2.0, 3.0], 0)]
+    vectors = table(spark, [*rows, (3, [0.0, 1.0, 2.0, 3.0], None)], "vec_id long, embedding array<float>, label int")
+    assert rows_of(embedding_groups(vectors)) == [(0, 0, 0, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
+def test_the_query_against_all_pairs_of_the_sample_with_planted_links(spark, tmp_path):
+    sample, random = sample_rows("embeddings", "sf0.1"), np.random.default_rng(0)
+    origins = np.concatenate([np.arange(len(sample)), random.integers(300, size=900)])
+    vectors = unit(np.array([sample[origin]["embedding"] for origin in origins]))
+    vectors[len(sample) :] += random.uniform(0, 0.22, (900, 1)) * unit(random.standard_normal((900, vectors.shape[1])))
+    labels = np.array([sample[origin]["label"] for origin in origins])
+    rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
+    table(spark, rows, VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
+
+    linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(vectors), dtype=bool)
+    lowest = smallest_reachable(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
+    ids, n_links, components, _ = map(np.array, zip(*rows_of(embedding_duplicates(spark, str(tmp_path)))))
+    assert (n_links <= linked.sum(axis=1)).all() and n_links.sum() >= 0.99 * linked.sum() > 2000
+    assert (components == [lowest[number] for number in ids]).mean() >= 0.995
+
+
 def test_empty_table_and_impossible_settings(spark):
     assert embedding_groups(table(spark, [], VECTORS), label_column=None).collect() == []
     with pytest.raises(ConfigurationError):
