@@ -3,7 +3,7 @@
 Low-quality documents go first, then near copies and repeated passages. Personal data is redacted from the
 rest, which is then tokenised and packed. Each stage takes a session, the documents that the stage before
 it kept, and the corpus folder. All but the last return the columns that they were given, extra ones
-included. Every stage turns an empty table into an empty table.
+included. Every stage turns an empty table into an empty table, and takes texts of any length whole.
 """
 
 import argparse
@@ -25,31 +25,44 @@ from blockweir.sources.scratch import materialized, scratch_folder, scratch_scop
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed rules, or those learned from ``labels``, reject. That includes null and empty texts."""
+    """Drop what the fixed rules, or those learned from ``labels``, reject. That includes null and empty texts.
+
+    Each row is judged by itself, so repeated rows stay or go together. A text exactly on a limit stays.
+    """
     return drop_low_quality(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and a repeated row once."""
+    """Keep the document with the smallest id of each group of near copies, and a repeated row once.
+
+    Null, empty and blank texts are copies of each other, so one of them stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out text that occurred earlier. A document of which the cuts leave nothing goes; a null text stays."""
+    """Cut out text that occurred earlier. A document of which the cuts leave nothing goes; a null text stays.
+
+    Of equal texts, the one with the smallest id stays, and so do rows that repeat it with that id.
+    """
     cuts = spare_name("_cuts", docs)
     docs = remove_repeats(docs, cuts_column=cuts)
     return _recounted(docs.where((F.size(cuts) == 0) | (F.col("text") != "")).drop(cuts))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every row stays, and a null text stays null."""
+    """Replace personal data by placeholders. Every row stays, a repeated one too, and a null text stays null.
+
+    Spans that overlap share the placeholder of the first.
+    """
     return _recounted(redact_personal_data(docs, fit_span_model(made_up_examples(spark))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each document, with its token ids and its place. A null text counts as empty.
 
-    ``packing.assemble`` joins the pieces into one row per sequence.
+    A text that is longer than a sequence gives several pieces. Repeated rows and pieces of equal length each get a
+    place of their own. ``packing.assemble`` joins the pieces into one row per sequence.
     """
     encoded = bpe.encode(docs.select("doc_id", "text"), bpe.Vocabulary.load())
     return packing.pack(packing.cut_pieces(encoded, END_OF_DOCUMENT_ID))
