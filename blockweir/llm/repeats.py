@@ -3,25 +3,27 @@
 Every unit is normalised and hashed. The digests are grouped over the whole corpus, the earliest
 occurrence of each stays, and the others are cut out of their documents.
 
-A passage that was pasted into the middle of a line changes that line's digest. To catch it as well, some
-stretches of words count as units too. They are picked by their content alone, so that two copies of a
-long passage always share one (Schleimer et al., "Winnowing", 2003). Each such seed is compared together
-with its margins, the words on either side that the next seed may fail to cover. Where the occurrences of a
-seed differ in a margin, a second pass grows it into that one word by word, to the true end of each match.
+A passage that was pasted into the middle of a line changes that line's digest. To catch it as well, every
+window of a passage's length counts as a unit too. Shuffling them all would take many times the corpus. So
+neighbouring windows that share their *seed*, the few words in them with the lowest hash, travel as one *stretch*
+(Schleimer et al., "Winnowing", 2003). Equal windows have equal seeds. A stretch that occurred earlier is cut whole.
+Only where different stretches share a seed does a second pass split them into their windows. The result is exactly
+that of comparing all windows.
 """
 
+import math
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import NamedTuple
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
@@ -36,20 +38,13 @@ _SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
 _WORD = re.compile(r"[^\x20\x09-\x0d]+")
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
 
-# What is known of a unit, or of a seed with one margin: nothing yet, that it occurs earlier, or that the seed
-# has to be grown. A whole unit stands where a seed's right side does, and its left side is absent.
-_UNDECIDED, _LATER, _TO_GROW, _ABSENT = range(4)
+# What is known of a range of words: that it is a unit or a stretch that has yet to meet the others of its
+# digest, that it occurs earlier, or that it has to be split into windows.
+_UNIT, _STRETCH, _LATER, _TO_SPLIT = range(4)
 
-# The 64-bit digests and the numbers in the rows of either pass. Ranges count from ``start``, so they compress well.
-_UNIT_COLUMNS = ("core", "left", "right"), ("start", "before", "after", "left_state", "right_state")
-_STEP_COLUMNS = ("high", "low"), ("first", "stop", "state")
-
-
-class _Seeds(NamedTuple):
-    """The words in a seed and in each of its margins. A seed and one margin make a passage."""
-
-    length: int
-    margin: int
+_EARLIEST_FIRST = ("id", "text_hash", "first")
+_KEY_AND_DIGEST = dict.fromkeys(["id", "text_hash", "high", "low"], pa.int64())
+_RANGES = pa.struct(_KEY_AND_DIGEST | dict.fromkeys(["first", "words", "state"], pa.int32()))
 
 
 def remove_repeats(
@@ -66,10 +61,9 @@ def remove_repeats(
     ``unit`` is ``line``, or ``paragraph`` for text between blank lines. Units are compared without regard
     to case, Unicode composition and the amount of white space. The occurrence with the smallest id, and
     then the smallest offset, stays. Every other goes, however short, and adjacent repeats make one cut. A
-    caller who wants to keep headings and stock phrases can spare cuts of under ``min_words`` words. Any
-    repeated passage of ``passage_words`` words is cut from end to end wherever it starts, and so is a match
-    of two thirds as many if it holds a seed; None compares whole units only. Offsets count code points, the
-    end excluded.
+    caller who wants to keep headings and stock phrases can spare cuts of under ``min_words`` words. Every
+    later occurrence of ``passage_words`` consecutive words is cut too, wherever it starts, so periodic text keeps
+    its first period; None compares whole units only. Offsets count code points, the end excluded.
 
     A null text stays null, and like an empty or blank one has no cuts. A text that is all repeats becomes
     empty. Texts of any length count whole. Rows that repeat an id and a text are one document and get equal
@@ -82,147 +76,120 @@ def remove_repeats(
         raise ConfigurationError("a passage needs at least two words")
     key, repeats, cut = (spare_name(name, docs) for name in ("_key", "_repeats", "_cut"))
     keyed = docs.withColumn(key, document_key(id_column, text_column))
-    seeds = _Seeds(passage_words - passage_words // 3, passage_words // 3) if passage_words else None
-    # Both joins then read the same columns of a plain corpus, and share one shuffle of its texts.
-    key_and_text = document_key(id_column, text_column), text_or_empty(text_column)
-    units = map_batches(
-        docs.select(*key_and_text).toDF("key", "text"),
-        partial(_hash_units, unit=unit, seeds=seeds),
-        _row_type(*_UNIT_COLUMNS),
-    )
-    grown = map_batches(
-        keyed.join(_matches(units).toDF(key, repeats), key).select(*key_and_text, repeats).toDF("key", "text", "found"),
-        partial(_grow_matches, unit=unit, seeds=seeds),
-        _row_type(*_STEP_COLUMNS),
-    )
+    key_and_text = document_key(id_column, text_column).alias("key"), text_or_empty(text_column).alias("text")
+    settings = {"unit": unit, "passage_words": passage_words}
+    ranges = map_batches(docs.select(*key_and_text), partial(_units_and_stretches, **settings), _RANGES)
+    # Touching every column makes both joins read the same ones, so they share one shuffle of the documents.
+    every_column = F.array(*(docs[place].isNull() for place in range(len(docs.columns)))).alias("unused")
+    suspects = keyed.join(_suspect_ranges(ranges).toDF(key, repeats), key)
+    suspects = suspects.select(*key_and_text, F.col(repeats).alias("ranges"), every_column)
+    windows = map_batches(suspects, partial(_split_into_windows, **settings), _RANGES)
     apply_cuts = column_function(docs.sparkSession, partial(_cut_texts, min_words=min_words), _CUT)
     # Only the texts that hold a repeat are sent to Python a second time.
     affected_text = F.when(F.col(repeats).isNotNull(), text_or_empty(text_column))
     return (
-        keyed.join(_later_occurrences(grown).toDF(key, repeats), key, "left")
+        keyed.join(_later_ranges(windows).toDF(key, repeats), key, "left")
         .withColumn(cut, apply_cuts(affected_text, repeats))
         .withColumns({text_column: F.coalesce(F.col(cut)["text"], text_column), cuts_column: F.col(cut)["removed"]})
         .drop(key, repeats, cut)
     )
 
 
-def _matches(units: DataFrame) -> DataFrame:
-    """Per document key, the units that occur earlier somewhere, and the seeds that occur with other margins.
+def _suspect_ranges(ranges: DataFrame) -> DataFrame:
+    """Per document key, the ranges that occur earlier, and the first occurrences of stretches that must be split.
 
-    A unit that was decided inside its own batch is dealt out by its document. At most three occurrences per
-    batch meet the others of their digest, so a line or passage that is everywhere makes no large group.
+    The high half of a stretch's digest is that of its seed. At most two stretches per batch meet the others of
+    their seed, so a line or passage that is everywhere makes no large group.
     """
-    decided = (F.col("left_state") != _UNDECIDED) & (F.col("right_state") != _UNDECIDED)
-    salt = F.when(decided, F.col("id").bitwiseXOR(F.col("text_hash")))
-    salt = salt.when(F.col("left_state") == _ABSENT, F.col("right"))
-    in_order = Window.partitionBy("core", salt).orderBy("id", "text_hash", "start")
-    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    states = {
-        f"{side}_state": F.when(F.col(f"{side}_state") != _UNDECIDED, F.col(f"{side}_state"))
-        .when(F.min(side).over(group) != F.max(side).over(group), _TO_GROW)
-        .when(F.rank().over(in_order) > 1, _LATER)
-        for side in ("left", "right")
-    }
-    return (
-        units.withColumns(states)
-        .where(F.col("left_state").isin(_LATER, _TO_GROW) | F.col("right_state").isin(_LATER, _TO_GROW))
-        .groupBy(F.struct("id", "text_hash"))
-        .agg(F.collect_set(F.struct("start", "before", "after", *states)))
-    )
+    state = F.col("state")
+    dealt = ranges.withColumn("salt", F.coalesce(_salt_if_decided(), F.when(state == _UNIT, F.col("low"))))
+    of_seed = Window.partitionBy("high", "salt").orderBy("low", *_EARLIEST_FIRST)
+    of_seed = of_seed.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = dealt.withColumn("differ", F.min("low").over(of_seed) != F.max("low").over(of_seed))
+    verdict = F.when(state >= _LATER, state).when(_is_outranked(), _LATER).when(F.col("differ"), _TO_SPLIT)
+    return _by_document(compared.withColumn("state", verdict).dropna(subset="state"), "first", "words", "state")
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """Per document key, the word ranges that occur earlier somewhere. One occurrence per batch meets the others."""
-    outranked = F.col("state") == _LATER
-    salt = F.when(outranked, F.hash("id", "text_hash"))
-    rank = F.rank().over(Window.partitionBy("high", "low", salt).orderBy("id", "text_hash", "stop"))
-    return (
-        units.withColumn("rank", rank)
-        .where(outranked | (F.col("rank") > 1))
-        .groupBy(F.struct("id", "text_hash"))
-        .agg(F.collect_set(F.struct("first", "stop")))
-    )
+def _later_ranges(ranges: DataFrame) -> DataFrame:
+    """Per document key, the ranges that occur earlier somewhere. One occurrence per batch meets the others."""
+    ranked = ranges.withColumn("salt", _salt_if_decided()).withColumn("is_outranked", _is_outranked())
+    return _by_document(ranked.where((F.col("state") == _LATER) | F.col("is_outranked")), "first", "words")
+
+
+def _salt_if_decided() -> Column:
+    """A range that was decided inside its own batch is dealt out by its document."""
+    return F.when(F.col("state") >= _LATER, F.col("id").bitwiseXOR(F.col("text_hash")))
+
+
+def _is_outranked() -> Column:
+    return F.rank().over(Window.partitionBy("high", "salt", "low").orderBy(*_EARLIEST_FIRST)) > 1
+
 
+def _by_document(ranges: DataFrame, *fields: str) -> DataFrame:
+    return ranges.groupBy(F.struct("id", "text_hash")).agg(F.collect_set(F.struct(*fields)))
 
-def _hash_units(batches: Iterable[pa.RecordBatch], unit: str, seeds: _Seeds | None) -> Iterator[pa.RecordBatch]:
-    """One row for each unit and each seed, with what its own batch can tell of it."""
+
+class _BatchRanges:
+    """The ranges of one batch, taken earliest first. Repeats within it are settled here, and merged."""
+
+    def __init__(self):
+        self._seen: set[bytes] = set()
+        self._stretches: Counter[bytes] = Counter()
+        self._later: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self._digests: list[bytes] = []
+        self._places: list[int] = []
+
+    def add(self, row: int, first: int, stop: int, digest: bytes, seed: bytes = b"") -> None:
+        """A unit with a digest of 16 bytes, or a stretch with one of 8 and that of its seed."""
+        digest, state = seed + digest, _UNIT
+        if digest in self._seen:
+            return self.add_later(row, first, stop)
+        if seed:
+            # Two stretches are enough to show the other batches that those of this seed differ.
+            self._stretches[seed] += 1
+            state = _STRETCH if self._stretches[seed] <= 2 else _TO_SPLIT
+        self._seen.add(digest)
+        self._digests.append(digest)
+        self._places += row, first, stop - first, state
+
+    def add_later(self, row: int, first: int, stop: int) -> None:
+        """A range that is known to occur earlier."""
+        self._later[row].append((first, stop))
+
+    def rows(self, keys: pa.Array) -> pa.RecordBatch:
+        """All ranges, each with the key that ``keys`` has for its row."""
+        later = [(row, first, stop - first, _LATER) for row, own in self._later.items() for first, stop in _merged(own)]
+        digests = np.frombuffer(b"".join(self._digests) + bytes(16 * len(later)), np.int64).reshape(-1, 2)
+        rows, *numbers = np.array([*self._places, *chain.from_iterable(later)], np.int32).reshape(-1, 4).T
+        return pa.record_batch([*keys.take(rows).flatten(), *digests.T, *numbers], names=_RANGES.names)
+
+
+def _units_and_stretches(
+    batches: Iterable[pa.RecordBatch], unit: str, passage_words: int | None
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        earlier: set[bytes] = set()
-        lefts: dict[bytes, set[bytes]] = {}
-        rights: dict[bytes, set[bytes]] = {}
-        digests, places = [], []
-        for row, words, ranges in _documents(batch, unit):
-            for first, stop in ranges:
-                digest = xxh3_128_digest(b" ".join(words[first:stop]))
-                digests += digest[:8], bytes(8), digest[8:]
-                places += row, first, 0, stop - first, _ABSENT, _LATER if digest in earlier else _UNDECIDED
-                earlier.add(digest)
-            for core, left, right, start, before, after in _hashed_seeds(words, seeds):
-                digests += core, left, right
-                places += row, start, before, after, _note_margin(lefts, core, left), _note_margin(rights, core, right)
-        yield _rows(batch, digests, places, *_UNIT_COLUMNS)
-
-
-def _hashed_seeds(words: list[bytes], seeds: _Seeds | None) -> Iterator[tuple[bytes, bytes, bytes, int, int, int]]:
-    """Each seed's digests, alone and with either margin, its start, and the words it can cut before and after that."""
-    if seeds is None or len(words) < sum(seeds):
-        return
-    length, margin = seeds
-    own_starts: dict[bytes, int] = {}
-    for start in _winnowed_starts(words, length, length + margin):
-        first, end, stop = max(start - margin, 0), start + length, min(start + length + margin, len(words))
-        core = xxh3_64_digest(b" ".join(words[start:end]))
-        left, right = xxh3_64_digest(b" ".join(words[first:end]), 1), xxh3_64_digest(b" ".join(words[start:stop]), 1)
-        # In periodic text a seed can overlap its own first occurrence, which it must not cut.
-        if (earliest := own_starts.setdefault(core, start)) < start:
-            first = max(first, earliest + length)
-        yield core, left, right, start, start - first, stop - start
-
-
-def _note_margin(seen: dict[bytes, set[bytes]], core: bytes, margin: bytes) -> int:
-    """The state of one side of a seed. Two margins are enough to show the other batches that they differ."""
-    known = seen.setdefault(core, set())
-    if margin in known:
-        return _LATER
-    known.add(margin)
-    return _UNDECIDED if len(known) <= 2 else _TO_GROW
-
-
-def _grow_matches(batches: Iterable[pa.RecordBatch], unit: str, seeds: _Seeds | None) -> Iterator[pa.RecordBatch]:
-    """The runs that are known to occur earlier, and one row for each step by which a match may go on."""
+        found = _BatchRanges()
+        for row, words, units in _documents(batch, unit):
+            for first, stop in units:
+                found.add(row, first, stop, xxh3_128_digest(b" ".join(words[first:stop])))
+            for first, stop, seed in _stretches(words, passage_words) if passage_words else ():
+                found.add(row, first, stop, xxh3_64_digest(b" ".join(words[first:stop])), xxh3_64_digest(seed))
+        yield found.rows(batch["key"])
+
+
+def _split_into_windows(
+    batches: Iterable[pa.RecordBatch], unit: str, passage_words: int | None
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        earlier: set[bytes] = set()
-        digests, places = [], []
+        found, suspects = _BatchRanges(), batch["ranges"].to_pylist()
         for row, words, _ in _documents(batch, unit):
-            later = []
-            for match in sorted(batch["found"][row].as_py(), key=lambda each: each["start"]):
-                start, lowest = match["start"], match["start"] - match["before"]
-                if match["left_state"] == _LATER:
-                    later.append({"first": lowest, "stop": start + seeds.length})
-                if match["right_state"] == _LATER:
-                    later.append({"first": max(start, lowest), "stop": start + match["after"]})
-                for first, stop in _steps(match, len(words), seeds):
-                    # With the seed's place in its digest, a range grown from two seeds is no repeat of itself.
-                    digest = xxh3_128_digest(b" ".join(words[first:stop]), start - first)
-                    if digest in earlier:
-                        later.append({"first": max(first, lowest), "stop": stop})
-                    else:
-                        earlier.add(digest)
-                        digests.append(digest)
-                        places += row, max(first, lowest), stop, _UNDECIDED
-            for first, stop in _merged(later):
-                digests.append(bytes(16))
-                places += row, first, stop, _LATER
-        yield _rows(batch, digests, places, *_STEP_COLUMNS)
-
-
-def _steps(match: dict[str, int], word_count: int, seeds: _Seeds | None) -> Iterator[tuple[int, int]]:
-    """The ranges of a seed with more and more words of each margin into which it has to be grown."""
-    start = match["start"]
-    if match["left_state"] == _TO_GROW:
-        yield from ((first, start + seeds.length) for first in range(max(start - seeds.margin, 0), start))
-    if match["right_state"] == _TO_GROW:
-        yield from ((start, stop) for stop in range(start + seeds.length, min(start + sum(seeds), word_count) + 1))
+            for start, count, state in sorted(tuple(suspect.values()) for suspect in suspects[row]):
+                if state == _LATER:
+                    found.add_later(row, start, start + count)
+                else:
+                    for first, stop in enumerate(range(start + passage_words, start + count + 1), start):
+                        found.add(row, first, stop, xxh3_128_digest(b" ".join(words[first:stop])))
+        yield found.rows(batch["key"])
 
 
 def _documents(batch: pa.RecordBatch, unit: str) -> Iterator[tuple[int, list[bytes], list[tuple[int, int]]]]:
@@ -240,32 +207,27 @@ def _documents(batch: pa.RecordBatch, unit: str) -> Iterator[tuple[int, list[byt
         yield row, words, ranges
 
 
-def _row_type(hashes: Sequence[str], numbers: Sequence[str]) -> pa.StructType:
-    return pa.struct(dict.fromkeys(["id", "text_hash", *hashes], pa.int64()) | dict.fromkeys(numbers, pa.int32()))
-
-
-def _rows(
-    batch: pa.RecordBatch, digests: list[bytes], places: list[int], hashes: Sequence[str], numbers: Sequence[str]
-) -> pa.RecordBatch:
-    """Per result, ``digests`` holds 8 bytes for each of ``hashes``, and ``places`` its row and its ``numbers``."""
-    hash_columns = np.frombuffer(b"".join(digests), np.int64).reshape(-1, len(hashes)).T
-    rows, *number_columns = np.array(places, np.int32).reshape(-1, len(numbers) + 1).T
-    columns = [*batch["key"].take(rows).flatten(), *hash_columns, *number_columns]
-    return pa.record_batch(columns, names=["id", "text_hash", *hashes, *numbers])
-
-
-def _winnowed_starts(words: list[bytes], length: int, passage_words: int) -> list[int]:
-    """Of the stretches of ``length`` words inside each possible passage, where the one with the lowest hash starts."""
+def _stretches(words: list[bytes], window: int) -> Iterator[tuple[int, int, bytes]]:
+    """The range of each run of windows that share their seed, and that seed. Of equal hashes the first is the seed."""
+    if len(words) < window:
+        return
+    length = math.ceil(window / 3)
     sums = np.cumulative_sum(np.fromiter(map(crc32, words), np.uint32), dtype=np.uint32, include_initial=True)
-    choices = sliding_window_view(sums[length:] - sums[:-length], passage_words - length + 1)
-    starts = choices.argmin(axis=1) + np.arange(len(choices))
-    return [int(starts[0]), *starts[1:][starts[1:] != starts[:-1]].tolist()]
+    lowest = (sums[length:] - sums[:-length]).astype(np.int64) << 31 | np.arange(len(words) - length + 1)
+    # Each step up to doubles the number of possible seeds that an entry is the lowest of.
+    covered, choices = 1, window - length + 1
+    while step := min(covered, choices - covered):
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    firsts = [0, *(1 + np.flatnonzero(lowest[1:] != lowest[:-1])).tolist()]
+    for first, following, seed in zip(firsts, [*firsts[1:], len(lowest)], (lowest[firsts] % 2**31).tolist()):
+        yield first, following + window - 1, b" ".join(words[seed : seed + length])
 
 
 def _cut_texts(texts: pa.Array, repeats: pa.Array, min_words: int) -> pa.Array:
     results = []
     for text, ranges in zip(texts.to_pylist(), repeats.to_pylist()):
-        runs = [(first, stop) for first, stop in _merged(ranges or []) if stop - first >= min_words]
+        merged = _merged((each["first"], each["first"] + each["words"]) for each in ranges or [])
+        runs = [(first, stop) for first, stop in merged if stop - first >= min_words]
         cuts = _character_ranges(text, runs) if runs else []
         edges = [0, *(edge for cut in cuts for edge in cut), None]
         kept = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])) if cuts else None
@@ -273,9 +235,9 @@ def _cut_texts(texts: pa.Array, repeats: pa.Array, min_words: int) -> pa.Array:
     return pa.array(results, _CUT)
 
 
-def _merged(ranges: list[dict[str, int]]) -> list[list[int]]:
+def _merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
     runs: list[list[int]] = []
-    for first, stop in sorted((each["first"], each["stop"]) for each in ranges):
+    for first, stop in sorted(ranges):
         if runs and first <= runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], stop)
         else:

@@ -1,5 +1,6 @@
 """Removing repeated lines, paragraphs and passages."""
 
+from itertools import accumulate, pairwise
 from random import Random
 
 import pytest
@@ -10,7 +11,7 @@ from blockweir.llm.queries import repeated_text
 from blockweir.llm.repeats import remove_repeats
 from tests.llm.corpus import prose, sample_rows, table, with_extras
 from tests.support.compare import rows_of
-from tests.support.sessions import sample_folder, session_with
+from tests.support.sessions import NO_BROADCAST, physical_plan, sample_folder, session_with
 
 
 def windows(text: str, size: int = 50) -> set[tuple[str, ...]]:
@@ -18,6 +19,50 @@ def windows(text: str, size: int = 50) -> set[tuple[str, ...]]:
     return {tuple(words[at : at + size]) for at in range(len(words) - size + 1)}
 
 
+def plain_pass(rows: list[tuple[int, str]], size: int = 50) -> list[tuple[int, list[str]]]:
+    """The words that stay of each text, if every line and every window that was seen before goes."""
+    seen, results = set(), []
+    for doc, text in sorted(rows):
+        words, gone = text.casefold().split(), set()
+        line_ends = accumulate((len(line.split()) for line in text.split("\n")), initial=0)
+        all_windows = [(at, at + size) for at in range(len(words) - size + 1)]
+        for kind, ranges in (("line", pairwise(line_ends)), ("window", all_windows)):
+            for first, stop in ranges:
+                if (unit := (kind, *words[first:stop])) in seen:
+                    gone.update(range(first, stop))
+                seen.add(unit)
+        results.append((doc, [word for at, word in enumerate(text.split()) if at not in gone]))
+    return results
+
+
+def test_the_query_cuts_no_more_and_no_less_than_a_plain_pass(spark):
+    result = rows_of(repeated_text(spark, str(sample_folder("sf0.01"))), "doc_id", "text")
+    rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents", "sf0.01")]
+    assert [(doc, text.split()) for doc, text in result] == plain_pass(rows)
+
+
+@pytest.mark.parametrize(("size", "batch_rows"), [(2, "3"), (13, "7"), (13, "10000"), (50, "5")])
+def test_matches_of_every_length_equal_a_plain_pass(spark, size, batch_rows):
+    random, words, rows = Random(size), [], []
+    for doc in range(120):
+        start = random.randrange(len(words) + 1)
+        pasted = words[start : start + random.randrange(2 * size)]
+        own = [*random.choices("ab", k=30), *pasted, *random.choices("ab", k=9)]
+        rows.append((doc, "".join(word + random.choice(" " * 20 + "\n") for word in own)))
+        words += own
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    result = remove_repeats(table(session, random.sample(rows, len(rows))), passage_words=size)
+    assert [(doc, text.split()) for doc, text in rows_of(result, "doc_id", "text")] == plain_pass(rows, size)
+
+
+def test_documents_and_their_ranges_are_each_shuffled_once(spark):
+    docs = session_with(spark, NO_BROADCAST).read.parquet(str(sample_folder("sf0.001") / "documents.parquet"))
+    result = remove_repeats(docs)
+    result.collect()
+    steps = "FileScan", "ReusedExchange", "- Exchange hashpartitioning(high"
+    assert [physical_plan(result).count(step) for step in steps] == [2, 1, 2]
+
+
 def test_the_earliest_line_stays_and_offsets_are_those_of_the_original(spark):
     docs = table(spark, [(2, "😀 own\n  BUY   now\nlast"), (3, "buy now"), (1, "Buy now\nmine\nbuy NOW")])
     assert rows_of(remove_repeats(docs, min_words=1)) == [
@@ -98,11 +143,11 @@ def test_a_match_grows_as_far_as_any_earlier_occurrence_agrees(spark, batch_rows
 
 
 @pytest.mark.parametrize("batch_rows", ["1", "10000"])
-def test_periodic_text_keeps_its_beginning_and_no_tail(spark, batch_rows):
+def test_periodic_text_keeps_its_first_period_and_no_tail(spark, batch_rows):
     period = prose(1, 60, words_per_line=60)
     rows = [(1, " ".join(["ha"] * 200)), (2, f"own {'ha ' * 90}end"), (3, " ".join([period] * 4))]
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
-    expected = [(1, " ".join(["ha"] * 34)), (2, "own end"), (3, period)]
+    expected = [(1, "ha"), (2, "own end"), (3, period)]
     assert rows_of(remove_repeats(table(session, rows)), "doc_id", "text") == expected
 
 
