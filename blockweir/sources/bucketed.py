@@ -62,7 +62,8 @@ class BucketedDataset(Dataset):
                 f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet "
                 f"CLUSTERED BY ({_KEY}) SORTED BY ({_KEY}) INTO {self._buckets} BUCKETS LOCATION '{location}'"
             )
-            return self.spark.table(name)
+            # A union keeps the buckets of its inputs only if the key no longer carries the name of its table.
+            return self.spark.table(name).withMetadata(_KEY, {"buckets": self._buckets})
 
 
 def _finished_copies(spark: SparkSession, store: str) -> Folder:
