@@ -40,7 +40,8 @@ class LoadReport:
 
 def load_metrics(catalog: Catalog) -> list[Column]:
     """The aggregates to observe on rows that are about to be stored."""
-    conditions = {"stored": "rejected IS NULL"} | {f"rejected {each}": f"rejected.reason = '{each}'" for each in REASONS}
+    conditions = {"stored": "rejected IS NULL"}
+    conditions |= {f"rejected {reason}": f"rejected.reason = '{reason}'" for reason in REASONS}
     for event in catalog.listed:
         for column, parameter in zip(event.columns, event.parameters):
             if parameter.abi_type.rstrip("0123456789") in ("int", "uint"):

@@ -13,6 +13,7 @@ def write_project(folder: Path, events: str) -> Path:
     interface = [
         {"type": "function", "name": "mint", "inputs": []},
         {"type": "event", "name": "Batch", "inputs": [batch]},
+        {"type": "event", "name": "Priced", "inputs": [{"name": "rate", "type": "fixed128x18", "indexed": False}]},
         {"type": "event", "name": "Transfer", "inputs": [dict(zip(("name", "type", "indexed"), p)) for p in transfer]},
     ]
     (folder / "token.json").write_text(json.dumps(interface))

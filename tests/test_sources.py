@@ -110,9 +110,10 @@ def test_a_project_loads_from_toml_and_abi_files(sample_catalog, tmp_path):
     assert contract.address == address(10)
     assert contract.listed == [sample_catalog.event("token__transfer")]
     assert contract.declared[0].topic0 == topic_of("Batch((address,bool)[])")
+    assert load_project(write_project(tmp_path, 'events = ["Batch"]')).table_names == ["token__batch"]
 
 
-@pytest.mark.parametrize("events", ['events = ["Batch"]', 'events = ["Mint"]', "events = ["])
+@pytest.mark.parametrize("events", ['events = ["Priced"]', 'events = ["Mint"]', "events = ["])
 def test_a_project_that_cannot_be_decoded_is_refused(tmp_path, events):
     with pytest.raises(ConfigurationError):
         load_project(write_project(tmp_path, events))
