@@ -71,7 +71,8 @@ def test_roots_and_proofs_equal_those_of_plain_trees_on_odd_rows(spark, monkeypa
 
     root, expected = plain_manifest(rows, arity)
     proof = F.col("proof")
-    found = manifest.proofs().select("doc_id", "leaf", "subroot", proof_digest(proof), folded_root(F.col("leaf"), proof))
+    digests = proof_digest(proof), folded_root(F.col("leaf"), proof)
+    found = manifest.proofs().select("doc_id", "leaf", "subroot", *digests)
     assert manifest.root == root
     assert_same_rows(
         found.collect(), [(row[0], plain_leaf(row), top, plain_proof_digest(own), root) for row, top, own in expected]

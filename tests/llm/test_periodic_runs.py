@@ -52,8 +52,8 @@ def test_a_fibonacci_text_has_all_its_squares():
 
 
 def test_collapsing_keeps_one_period_and_the_layout(spark):
-    docs = table(spark, [(1, "Title\n\nbuy now buy now buy\tnow buy now buy\nEnd  é é é é é é"), (2, "no no no no no")])
-    result = collapse_periodic_runs(docs)
+    stuffed = "Title\n\nbuy now buy now buy\tnow buy now buy\nEnd  é é é é é é"
+    result = collapse_periodic_runs(table(spark, [(1, stuffed), (2, "no no no no no")]))
     assert rows_of(result) == [(1, "Title\n\nbuy now\nEnd  é", [(1, 9, 2), (11, 6, 1)]), (2, "no no no no no", [])]
     assert "Exchange" not in physical_plan(result)
 

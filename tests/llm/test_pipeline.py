@@ -3,11 +3,12 @@
 import pytest
 
 import corpus_pipeline
-from blockweir.llm.bpe import Vocabulary, decode
+from blockweir.llm.bpe import Vocabulary, decode, encode
 from tests.llm.corpus import prose, table, with_extras
 from tests.support.compare import rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+ODD_ROWS = [(1, None), (2, ""), (4, prose(1, 80)), (3, prose(1, 80)), (3, prose(1, 80)), (5, prose(2, 120_000))]
 
 
 def documents(spark, rows):
@@ -57,3 +58,25 @@ def test_rewriting_stages_keep_columns_and_recount(spark, stage, kept):
     rows = result.collect()
     assert result.dtypes == docs.dtypes and len(rows) == kept
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.keep_quality, [3, 3, 4, 5]),
+        (corpus_pipeline.keep_one_copy, [1, 3, 5]),
+        (corpus_pipeline.cut_repeats, [1, 2, 3, 3, 5]),
+        (corpus_pipeline.redact, [1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_cleaning_stages_on_null_empty_tied_repeated_and_very_long_texts(spark, tmp_path, stage, kept):
+    table(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    result = stage(spark, documents(spark, ODD_ROWS), str(tmp_path))
+    assert rows_of(result, "doc_id", "text") == [(doc, dict(ODD_ROWS)[doc]) for doc in kept]
+
+
+def test_packing_keeps_every_token_of_null_empty_tied_repeated_and_very_long_texts(spark):
+    docs = documents(spark, ODD_ROWS)
+    packed = corpus_pipeline.pack(spark, docs, "").groupBy("doc_id").sum("length")
+    encoded = encode(docs, Vocabulary.load()).selectExpr("doc_id", "size(ids) + 1 AS length")
+    assert rows_of(packed) == rows_of(encoded.groupBy("doc_id").sum("length"))

@@ -109,7 +109,7 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
 
 
 def test_odd_rows(spark, model):
-    rows = [(1, None), (2, ""), (3, " ?! "), (4, insulting(900, 40)), (4, insulting(900, 40)), (None, "quimp " * 99_999)]
+    rows = [(1, None), (2, ""), (3, " ?! "), *[(4, insulting(900, 40))] * 2, (None, "quimp " * 99_999)]
     docs = with_extras(table(spark, rows), "_verdict", "score", "passages")
     result = score_toxicity(docs, model)
     found = rows_of(result)
