@@ -11,40 +11,35 @@ Only where different stretches share a seed does a second pass split them into t
 that of comparing all windows.
 """
 
-import math
-import re
-import unicodedata
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import partial
-from itertools import chain
-from zlib import crc32
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from blockweir.errors import ConfigurationError
 from blockweir.functions.basics import spare_name
 from blockweir.llm.frames import document_key, text_or_empty
+from blockweir.llm.repeat_ranges import (
+    LATER,
+    RANGES,
+    SEPARATORS,
+    TO_SPLIT,
+    UNIT,
+    split_into_windows,
+    units_and_stretches,
+    word_edges,
+)
 from blockweir.llm.workers import column_function, map_batches
 
 PASSAGE_WORDS = 50
 
-_SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
-_WORD = re.compile(r"[^\x20\x09-\x0d]+")
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
-
-# What is known of a range of words: that it is a unit or a stretch that has yet to meet the others of its
-# digest, that it occurs earlier, or that it has to be split into windows.
-_UNIT, _STRETCH, _LATER, _TO_SPLIT = range(4)
-
 _EARLIEST_FIRST = ("id", "text_hash", "first")
-_KEY_AND_DIGEST = dict.fromkeys(["id", "text_hash", "high", "low"], pa.int64())
-_RANGES = pa.struct(_KEY_AND_DIGEST | dict.fromkeys(["first", "words", "state"], pa.int32()))
 
 
 def remove_repeats(
@@ -70,20 +65,20 @@ def remove_repeats(
     results. A null id ranks last, and a hash of the text breaks ties. An empty table gives no rows. Other
     columns pass through, except that one named ``cuts_column`` is replaced.
     """
-    if unit not in _SEPARATORS:
-        raise ConfigurationError(f"the unit must be one of {', '.join(_SEPARATORS)}")
+    if unit not in SEPARATORS:
+        raise ConfigurationError(f"the unit must be one of {', '.join(SEPARATORS)}")
     if passage_words is not None and passage_words < 2:
         raise ConfigurationError("a passage needs at least two words")
     key, repeats, cut = (spare_name(name, docs) for name in ("_key", "_repeats", "_cut"))
     keyed = docs.withColumn(key, document_key(id_column, text_column))
     key_and_text = document_key(id_column, text_column).alias("key"), text_or_empty(text_column).alias("text")
-    settings = {"unit": unit, "passage_words": passage_words}
-    ranges = map_batches(docs.select(*key_and_text), partial(_units_and_stretches, **settings), _RANGES)
+    texts = docs.select(*key_and_text)
+    ranges = map_batches(texts, partial(units_and_stretches, unit=unit, window=passage_words), RANGES)
     # Touching every column makes both joins read the same ones, so they share one shuffle of the documents.
     every_column = F.array(*(docs[place].isNull() for place in range(len(docs.columns)))).alias("unused")
     suspects = keyed.join(_suspect_ranges(ranges).toDF(key, repeats), key)
     suspects = suspects.select(*key_and_text, F.col(repeats).alias("ranges"), every_column)
-    windows = map_batches(suspects, partial(_split_into_windows, **settings), _RANGES)
+    windows = map_batches(suspects, partial(split_into_windows, window=passage_words), RANGES)
     apply_cuts = column_function(docs.sparkSession, partial(_cut_texts, min_words=min_words), _CUT)
     # Only the texts that hold a repeat are sent to Python a second time.
     affected_text = F.when(F.col(repeats).isNotNull(), text_or_empty(text_column))
@@ -102,23 +97,23 @@ def _suspect_ranges(ranges: DataFrame) -> DataFrame:
     their seed, so a line or passage that is everywhere makes no large group.
     """
     state = F.col("state")
-    dealt = ranges.withColumn("salt", F.coalesce(_salt_if_decided(), F.when(state == _UNIT, F.col("low"))))
+    dealt = ranges.withColumn("salt", F.coalesce(_salt_if_decided(), F.when(state == UNIT, F.col("low"))))
     of_seed = Window.partitionBy("high", "salt").orderBy("low", *_EARLIEST_FIRST)
     of_seed = of_seed.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     compared = dealt.withColumn("differ", F.min("low").over(of_seed) != F.max("low").over(of_seed))
-    verdict = F.when(state >= _LATER, state).when(_is_outranked(), _LATER).when(F.col("differ"), _TO_SPLIT)
+    verdict = F.when(state >= LATER, state).when(_is_outranked(), LATER).when(F.col("differ"), TO_SPLIT)
     return _by_document(compared.withColumn("state", verdict).dropna(subset="state"), "first", "words", "state")
 
 
 def _later_ranges(ranges: DataFrame) -> DataFrame:
     """Per document key, the ranges that occur earlier somewhere. One occurrence per batch meets the others."""
     ranked = ranges.withColumn("salt", _salt_if_decided()).withColumn("is_outranked", _is_outranked())
-    return _by_document(ranked.where((F.col("state") == _LATER) | F.col("is_outranked")), "first", "words")
+    return _by_document(ranked.where((F.col("state") == LATER) | F.col("is_outranked")), "first", "words")
 
 
 def _salt_if_decided() -> Column:
     """A range that was decided inside its own batch is dealt out by its document."""
-    return F.when(F.col("state") >= _LATER, F.col("id").bitwiseXOR(F.col("text_hash")))
+    return F.when(F.col("state") >= LATER, F.col("id").bitwiseXOR(F.col("text_hash")))
 
 
 def _is_outranked() -> Column:
@@ -129,105 +124,11 @@ def _by_document(ranges: DataFrame, *fields: str) -> DataFrame:
     return ranges.groupBy(F.struct("id", "text_hash")).agg(F.collect_set(F.struct(*fields)))
 
 
-class _BatchRanges:
-    """The ranges of one batch, taken earliest first. Repeats within it are settled here, and merged."""
-
-    def __init__(self):
-        self._seen: set[bytes] = set()
-        self._stretches: Counter[bytes] = Counter()
-        self._later: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        self._digests: list[bytes] = []
-        self._places: list[int] = []
-
-    def add(self, row: int, first: int, stop: int, digest: bytes, seed: bytes = b"") -> None:
-        """A unit with a digest of 16 bytes, or a stretch with one of 8 and that of its seed."""
-        digest, state = seed + digest, _UNIT
-        if digest in self._seen:
-            return self.add_later(row, first, stop)
-        if seed:
-            # Two stretches are enough to show the other batches that those of this seed differ.
-            self._stretches[seed] += 1
-            state = _STRETCH if self._stretches[seed] <= 2 else _TO_SPLIT
-        self._seen.add(digest)
-        self._digests.append(digest)
-        self._places += row, first, stop - first, state
-
-    def add_later(self, row: int, first: int, stop: int) -> None:
-        """A range that is known to occur earlier."""
-        self._later[row].append((first, stop))
-
-    def rows(self, keys: pa.Array) -> pa.RecordBatch:
-        """All ranges, each with the key that ``keys`` has for its row."""
-        later = [(row, first, stop - first, _LATER) for row, own in self._later.items() for first, stop in _merged(own)]
-        digests = np.frombuffer(b"".join(self._digests) + bytes(16 * len(later)), np.int64).reshape(-1, 2)
-        rows, *numbers = np.array([*self._places, *chain.from_iterable(later)], np.int32).reshape(-1, 4).T
-        return pa.record_batch([*keys.take(rows).flatten(), *digests.T, *numbers], names=_RANGES.names)
-
-
-def _units_and_stretches(
-    batches: Iterable[pa.RecordBatch], unit: str, passage_words: int | None
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = _BatchRanges()
-        for row, words, units in _documents(batch, unit):
-            for first, stop in units:
-                found.add(row, first, stop, xxh3_128_digest(b" ".join(words[first:stop])))
-            for first, stop, seed in _stretches(words, passage_words) if passage_words else ():
-                found.add(row, first, stop, xxh3_64_digest(b" ".join(words[first:stop])), xxh3_64_digest(seed))
-        yield found.rows(batch["key"])
-
-
-def _split_into_windows(
-    batches: Iterable[pa.RecordBatch], unit: str, passage_words: int | None
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found, suspects = _BatchRanges(), batch["ranges"].to_pylist()
-        for row, words, _ in _documents(batch, unit):
-            for start, count, state in sorted(tuple(suspect.values()) for suspect in suspects[row]):
-                if state == _LATER:
-                    found.add_later(row, start, start + count)
-                else:
-                    for first, stop in enumerate(range(start + passage_words, start + count + 1), start):
-                        found.add(row, first, stop, xxh3_128_digest(b" ".join(words[first:stop])))
-        yield found.rows(batch["key"])
-
-
-def _documents(batch: pa.RecordBatch, unit: str) -> Iterator[tuple[int, list[bytes], list[tuple[int, int]]]]:
-    """Each document once, earliest first: its row, its normalised words, and its units as ranges of them."""
-    keys, previous = batch["key"].to_pylist(), None
-    for row in pc.sort_indices(batch["key"], [("id", "ascending"), ("text_hash", "ascending")]).to_pylist():
-        if keys[row] == previous:
-            continue
-        previous, words, ranges = keys[row], [], []
-        text = unicodedata.normalize("NFC", batch["text"][row].as_py().casefold())
-        for part in _SEPARATORS[unit].split(text.encode()):
-            if own := part.split():
-                ranges.append((len(words), len(words) + len(own)))
-                words += own
-        yield row, words, ranges
-
-
-def _stretches(words: list[bytes], window: int) -> Iterator[tuple[int, int, bytes]]:
-    """The range of each run of windows that share their seed, and that seed. Of equal hashes the first is the seed."""
-    if len(words) < window:
-        return
-    length = math.ceil(window / 3)
-    sums = np.cumulative_sum(np.fromiter(map(crc32, words), np.uint32), dtype=np.uint32, include_initial=True)
-    lowest = (sums[length:] - sums[:-length]).astype(np.int64) << 31 | np.arange(len(words) - length + 1)
-    # Each step up to doubles the number of possible seeds that an entry is the lowest of.
-    covered, choices = 1, window - length + 1
-    while step := min(covered, choices - covered):
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    firsts = [0, *(1 + np.flatnonzero(lowest[1:] != lowest[:-1])).tolist()]
-    for first, following, seed in zip(firsts, [*firsts[1:], len(lowest)], (lowest[firsts] % 2**31).tolist()):
-        yield first, following + window - 1, b" ".join(words[seed : seed + length])
-
-
 def _cut_texts(texts: pa.Array, repeats: pa.Array, min_words: int) -> pa.Array:
-    results = []
-    for text, ranges in zip(texts.to_pylist(), repeats.to_pylist()):
-        merged = _merged((each["first"], each["first"] + each["words"]) for each in ranges or [])
-        runs = [(first, stop) for first, stop in merged if stop - first >= min_words]
+    firsts, counts = (field.to_numpy() for field in repeats.flatten().flatten())
+    ranges, results = zip(firsts.tolist(), (firsts + counts).tolist()), []
+    for text, own in zip(texts.to_pylist(), pc.list_value_length(repeats).fill_null(0).to_numpy()):
+        runs = [(first, stop) for first, stop in _merged(islice(ranges, own)) if stop - first >= min_words]
         cuts = _character_ranges(text, runs) if runs else []
         edges = [0, *(edge for cut in cuts for edge in cut), None]
         kept = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])) if cuts else None
@@ -247,15 +148,15 @@ def _merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
 
 def _character_ranges(text: str, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Each run of words with the white space on one side of it, so that the stronger of its two breaks remains."""
-    words = [match.span() for match in _WORD.finditer(text)]
+    starts, ends = word_edges(np.frombuffer(text.encode("utf-32-le"), np.uint32))
     cuts = []
     for first, stop in runs:
-        start, end = words[first][0], words[stop - 1][1]
-        before = words[first - 1][1] if first else 0
-        after = words[stop][0] if stop < len(words) else len(text)
-        if stop - first == len(words):
+        start, end = starts[first], ends[stop - 1]
+        before = ends[first - 1] if first else 0
+        after = starts[stop] if stop < len(starts) else len(text)
+        if stop - first == len(starts):
             cuts.append((before, after))
-        elif stop == len(words) or first and text.count("\n", before, start) < text.count("\n", end, after):
+        elif stop == len(starts) or first and text.count("\n", before, start) < text.count("\n", end, after):
             cuts.append((before, end))
         else:
             cuts.append((start, after))
