@@ -22,8 +22,11 @@ MIN_COSINE = 0.98
 TARGET_RECALL = 0.999
 SAMPLE_ROWS = 32_768
 TILE_ROWS = 1024
+REGION_CELLS = 32
 RECALL_QUERIES = 4096
 
+_FOUND = "node binary, links long, root binary"
+
 
 def embedding_groups(
     vectors: DataFrame,
@@ -61,9 +64,10 @@ def embedding_groups(
         distinct = materialized(distinct, f"{folder}/distinct")
         index = _fit_index(distinct, min_cosine, target_recall, sample_rows)
         cells = column_function(spark, partial(_cells, index=index), "array<long>")
-        placed = materialized(distinct.withColumn("cells", cells("vector")), f"{folder}/placed")
-        tiles = _tiled_visits(placed, tile_rows).groupBy("place", "tile")
-        found = tiles.applyInArrow(lambda tile: _verify(tile, min_cosine), "node binary, links long, root binary")
+        placed = distinct.select("node", "label", F.size("vector").alias("width"), cells("vector").alias("cells"))
+        trips = _trips(materialized(placed, f"{folder}/placed"), tile_rows, folder)
+        regions = trips.join(distinct.select("node", "vector", "copies"), "node").groupBy("region")
+        found = regions.applyInArrow(lambda region: _verify(region, index, min_cosine), _FOUND)
         found = materialized(found, f"{folder}/found")
 
         links = found.where("node != root").select(F.col("node").alias("one"), F.col("root").alias("other"))
@@ -146,59 +150,70 @@ def _cells(vectors: pa.Array, index: MultiIndex) -> pa.Array:
     return pa.array(index.cells(_unit_rows(vectors, index.width)), pa.list_(pa.int64()))
 
 
-def _tiled_visits(placed: DataFrame, tile_rows: int) -> DataFrame:
-    """Each vector once for every tile in which it takes part, as a resident, as a visitor or as both.
+def _trips(placed: DataFrame, tile_rows: int, folder: str) -> DataFrame:
+    """Each ``node`` once for every ``region`` that it goes to, with the cells where it ``lives`` and ``visits``.
 
-    The residents of a cell are dealt into rows and its visitors, residents included, into columns. A tile is
-    where a row and a column cross, so every visitor meets every resident exactly once.
+    Ordinary cells that follow each other in the grid share one half's codeword, and so many of their visitors.
+    ``REGION_CELLS`` of them make a region, to which a vector travels once. The residents of a crowded cell are dealt
+    into rows and its visitors, residents included, into columns. Each crossing is then a region, so there too
+    every visitor meets every resident exactly once.
     """
-    place = F.struct("label", F.size("vector").alias("width"), "cell")
-    visits = placed.select("*", F.posexplode("cells").alias("step", "cell")).withColumn("place", place)
+    place = ["label", "width", "cell"]
+    visits = placed.select("node", "label", "width", F.posexplode("cells").alias("step", "cell"))
     at_home = F.col("step") == 0
     grids = (
-        visits.groupBy("place")
+        visits.groupBy(place)
         .agg(F.count_if(at_home).alias("residents"), F.count("*").alias("visitors"))
         .where("residents > 0 AND visitors > 1")
-        .withColumn("rows", F.ceil(F.col("residents") / tile_rows))
-        .withColumn("columns", F.ceil(F.col("visitors") / tile_rows))
+        .select(*place, *(F.ceil(F.col(name) / tile_rows) for name in ("residents", "visitors")))
+        .toDF(*place, "rows", "columns")
     )
-    rows, columns = F.col("rows"), F.col("columns")
+    rows, columns, cell, tile = map(F.col, ("rows", "columns", "cell", "tile"))
     own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
     as_resident = F.when(at_home, F.sequence(own_row * columns, (own_row + 1) * columns - 1)).otherwise(F.array())
-    as_visitor = F.sequence(own_column, rows * columns - 1, columns)
-    own_tiles = F.array_union(as_resident, as_visitor)
-    tiled = lookup(visits, grids, "place", "inner").withColumn("tile", F.explode(own_tiles))
-    is_resident = at_home & (F.call_function("div", "tile", columns) == own_row)
-    is_visitor = F.col("tile") % columns == own_column
-    roles = is_resident.alias("is_resident"), is_visitor.alias("is_visitor")
-    return tiled.select("place", "tile", "node", "vector", "copies", "cells", *roles)
-
-
-def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Per linked vector, the rows that this tile links it with, and a root that it is connected to."""
-    units = _unit_rows(tile["vector"].combine_chunks(), len(tile["vector"][0]))
-    visitors, residents = (np.flatnonzero(tile[name].to_numpy()) for name in ("is_visitor", "is_resident"))
-    linked = (units[visitors] @ units[residents].T >= min_cosine) & (visitors[:, None] != residents)
-    links, forest = np.zeros(len(units), np.int64), Forest(len(units))
-    if linked.any():
-        copies = tile["copies"].to_numpy()
-        links[visitors] += linked @ copies[residents]
-        # A resident that returns the visit counts this link there, as the visitor.
-        links[residents] += copies[visitors] @ (linked & ~_returns_visit(tile["cells"], visitors, residents))
-        visitor, resident = linked.nonzero()
-        forest.join(visitors[visitor], residents[resident])
-    return pa.table({"node": tile["node"], "links": links, "root": tile["node"].take(forest.roots)}).filter(
-        (links > 0) | (forest.roots != np.arange(len(units)))
+    own_tiles = F.array_union(as_resident, F.sequence(own_column, rows * columns - 1, columns))
+    tiled = visits.join(materialized(grids, f"{folder}/grids"), place).withColumn("tile", F.explode(own_tiles))
+    first_cell = F.when(columns > 1, cell).otherwise(cell - cell % REGION_CELLS)
+    region = F.struct("label", "width", first_cell.alias("cell"), F.when(columns > 1, tile).alias("tile"))
+    lives = F.max(F.when(at_home & (F.call_function("div", tile, columns) == own_row), cell))
+    visited = F.collect_list(F.when(tile % columns == own_column, cell))
+    by_node = tiled.repartition("node").groupBy("node", region.alias("region"))
+    return by_node.agg(lives.alias("lives"), visited.alias("visits"))
+
+
+def _verify(region: pa.Table, index: MultiIndex, min_cosine: float) -> pa.Table:
+    """Per linked vector, the rows that this region links it with, and a root that it is connected to."""
+    vectors, visits = (region[name].combine_chunks() for name in ("vector", "visits"))
+    homes, copies = region["lives"].fill_null(-1).to_numpy(), region["copies"].to_numpy()
+    visited_cells, visiting_rows = visits.flatten().to_numpy(), pc.list_parent_indices(visits).to_numpy()
+    links, forest = np.zeros(len(region), np.int64), Forest(len(region))
+    for cell in np.intersect1d(homes, visited_cells):
+        visitors, residents = visiting_rows[visited_cells == cell], np.flatnonzero(homes == cell)
+        guests, hosts = (_unit_rows(vectors.take(rows), len(vectors[0])) for rows in (visitors, residents))
+        visitor, resident = ((guests @ hosts.T >= min_cosine) & (visitors[:, None] != residents)).nonzero()
+        if len(visitor):
+            visitor, resident = visitors[visitor], residents[resident]
+            np.add.at(links, visitor, copies[resident])
+            # A resident that returns the visit counts this link there, as the visitor.
+            np.add.at(links, resident, copies[visitor] * ~_returns_visit(vectors, index, visitor, resident))
+            forest.join(visitor, resident)
+    return pa.table({"node": region["node"], "links": links, "root": region["node"].take(forest.roots)}).filter(
+        (links > 0) | (forest.roots != np.arange(len(region)))
     )
 
 
-def _returns_visit(cells: pa.ChunkedArray, visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:
-    """For each visitor and resident, whether the visitor's home is among the cells that the resident visits."""
-    names, codes = np.unique(pc.list_flatten(cells).to_numpy(), return_inverse=True)
+def _returns_visit(vectors: pa.Array, index: MultiIndex, visitor: np.ndarray, resident: np.ndarray) -> np.ndarray:
+    """For each linked pair, whether the visitor's home is among the cells that the resident visits.
+
+    Finding the cells of the few linked vectors again spares shuffling those of all.
+    """
+    is_linked = np.zeros(len(vectors), bool)
+    is_linked[visitor] = is_linked[resident] = True
+    cells, places = _cells(vectors.filter(is_linked), index), np.cumsum(is_linked) - 1
+    names, codes = np.unique(cells.flatten().to_numpy(), return_inverse=True)
     visits = np.zeros((len(names), len(cells)), bool)
     visits[codes, pc.list_parent_indices(cells).to_numpy()] = True
-    homes = np.searchsorted(names, pc.list_element(cells, 0).to_numpy())
-    return visits[np.ix_(homes[visitors], residents)]
+    return visits[codes[cells.offsets.to_numpy()[places[visitor]]], places[resident]]
 
 
 def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:

@@ -33,7 +33,7 @@ class MultiIndex:
         return sum(codebook.shape[1] for codebook in self.codebooks)
 
     def cells(self, vectors: np.ndarray) -> list[list[int]]:
-        """The cells that each vector visits, its home first."""
+        """The cells that each vector visits, its home first. They do not depend on the other vectors."""
         visited = []
         for block in _blocks(vectors, len(self.codebooks[0])):
             for left, right in zip(*self._excess(block)):
@@ -52,7 +52,7 @@ class MultiIndex:
     def _excess(self, vectors: np.ndarray) -> list[np.ndarray]:
         """Per half, how much farther each codeword is than the nearest."""
         halves = np.hsplit(vectors, [self.codebooks[0].shape[1]])
-        distances = [_distances(half, codebook) for half, codebook in zip(halves, self.codebooks)]
+        distances = [_distances(_rounded(half), _rounded(codebook)) for half, codebook in zip(halves, self.codebooks)]
         return [own - own.min(axis=1, keepdims=True) for own in distances]
 
     def _nearest(self, excess: np.ndarray) -> list[tuple[float, int]]:
@@ -134,5 +134,10 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres**2).sum(axis=1) - 2 * points @ centres.T
 
 
+def _rounded(points: np.ndarray) -> np.ndarray:
+    """To 20 binary places. Products of such numbers add up exactly, in any order and so on any machine."""
+    return np.rint(points * 2**20) / 2**20
+
+
 def _blocks(rows: np.ndarray, distances_per_row: int) -> list[np.ndarray]:
     return np.array_split(rows, 1 + len(rows) * distances_per_row // _DISTANCES_PER_STEP)
