@@ -15,6 +15,7 @@ from blockweir.functions.events import LOG_KEY
 from blockweir.ingest.decoding import canonical_headers, judged_by_header, triaged_logs
 from blockweir.ingest.load_report import LoadReport, load_metrics
 from blockweir.ingest.quarantine import NO_HEADER, QUARANTINE, stored_rows, unreleased_logs, with_releases
+from blockweir.operators.combine import union_all
 from blockweir.sources.blocks import (
     ALL_BLOCKS,
     BUCKET,
@@ -70,10 +71,11 @@ class EventStore:
 
     def quarantine(self, *ranges: BlockRange) -> DataFrame:
         """The listed logs that are not accepted, each with its current ``reason``, in some or all blocks."""
-        return unreleased_logs(self._all_written([QUARANTINE], *ranges))
+        return unreleased_logs(union_all(self._written([QUARANTINE], *ranges)))
 
-    def answered_logs(self, headers: DataFrame, *ranges: BlockRange) -> DataFrame:
-        """The logs in ``ranges`` that wait for one of ``headers``, with its ``canonical_hash`` and time."""
+    def answered_logs(self, headers: DataFrame, around: DataFrame) -> DataFrame:
+        """The logs near the blocks of ``around`` that wait for one of ``headers``, with its hash and time."""
+        ranges = block_clusters(around, self.bucket_blocks)
         is_waiting = (F.col("reason") == NO_HEADER) & F.col("table_name").isin(self.catalog.table_names)
         waiting = self.quarantine(*ranges).where(is_waiting).withColumn("reason", F.lit(None).cast(TEXT))
         return waiting.join(canonical_headers(headers.where(in_blocks(*ranges))), "block_number")
@@ -94,9 +96,8 @@ class EventStore:
 
     def retry_quarantine(self, headers: DataFrame) -> None:
         """Judge again the logs that had no header yet. One write both stores and releases the accepted ones."""
-        answered = self.answered_logs(headers, *block_clusters(headers, self.bucket_blocks))
         with scratch_folder(self.spark, "retry") as folder:
-            answered = materialized(answered, f"{folder}/logs")
+            answered = materialized(self.answered_logs(headers, around=headers), f"{folder}/logs")
             if (ranges := block_clusters(answered, self.bucket_blocks)) != [NO_BLOCKS]:
                 judged = with_releases(judged_by_header(answered), has_waited=F.lit(True))
                 self._append_new(judged, self.catalog.table_names, ranges)
@@ -139,17 +140,12 @@ class EventStore:
 
     def _written(self, names: Collection[str], *ranges: BlockRange) -> list[DataFrame]:
         """Some partitions of what batch jobs wrote and, if the stream has run, of what that wrote."""
-        table = self._loaded()
-        written = [table.read(*ranges)]
+        written = [self._loaded().read(*ranges)]
         if is_file_sink(self.spark, self.sink_path):
             streamed = self.spark.read.schema(stored_schema(self.catalog).add(BUCKET, LONG)).parquet(self.sink_path)
             written.append(streamed.where(in_buckets(self.bucket_blocks, *ranges or [ALL_BLOCKS])).drop(BUCKET))
         return [rows.where(F.col("table_name").isin(list(names))) for rows in written]
 
-    def _all_written(self, names: Collection[str], *ranges: BlockRange) -> DataFrame:
-        loaded, *streamed = self._written(names, *ranges)
-        return loaded.unionByName(*streamed) if streamed else loaded
-
     def _each_once(self, names: Collection[str], blocks: BlockRange) -> DataFrame:
         """Keys are compared only in the blocks that a batch job and the stream have both reached."""
         written = self._written(names, blocks)
@@ -162,7 +158,7 @@ class EventStore:
 
     def _append_new(self, judged: DataFrame, names: Collection[str], ranges: list[BlockRange]) -> None:
         verdict = F.coalesce("rejected.reason", "table_name")
-        known = self._all_written([*names, QUARANTINE], *ranges).select(*LOG_KEY, verdict.alias("_verdict"))
+        known = union_all(self._written([*names, QUARANTINE], *ranges)).select(*LOG_KEY, verdict.alias("_verdict"))
         rows = stored_rows(judged, self.catalog).withColumn("_verdict", verdict)
         table = self._loaded()
         table.append(table.clustered(rows.join(known, known.columns, "left_anti").drop("_verdict")), spanning(ranges))

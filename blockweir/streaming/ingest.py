@@ -9,7 +9,7 @@ from blockweir.ingest.event_store import EventStore
 from blockweir.ingest.load_report import load_metrics
 from blockweir.ingest.quarantine import NO_HEADER, QUARANTINE, QUARANTINE_SCHEMA, stored_rows, with_releases
 from blockweir.ingest.routing import listed_logs
-from blockweir.sources.blocks import BUCKET, FETCH_WINDOW_BLOCKS, block_clusters, with_bucket
+from blockweir.sources.blocks import BUCKET, FETCH_WINDOW_BLOCKS, block_span, with_bucket
 from blockweir.sources.dataset import Dataset
 from blockweir.sources.files import Folder
 from blockweir.sources.inputs import follow_files, read_input, refresh_files
@@ -39,6 +39,9 @@ def store_logs(logs: DataFrame, data: Dataset, store: EventStore, job: Job) -> D
     write to a file sink, partitioned by table, stores a batch. A log that comes before its header waits in the
     quarantine. Once the header is there, the log is put back into the stream together with it: whenever the job
     starts and, if it has an interval, as soon as both have arrived.
+
+    A job with an interval has many small batches. So it joins them only to the headers from about a month before the
+    newest event that was stored when it started. An older log finds its header by way of the quarantine.
     """
     headers = read_input(store.spark, data.folder, "block_headers")
     retries = Folder(store.spark, f"{job.folder}/retries")
@@ -46,14 +49,17 @@ def store_logs(logs: DataFrame, data: Dataset, store: EventStore, job: Job) -> D
 
     def retry_around(arrivals: DataFrame) -> None:
         refresh_files(headers)
-        answered = store.answered_logs(headers, *block_clusters(arrivals, store.bucket_blocks))
+        answered = store.answered_logs(headers, arrivals)
         if not answered.isEmpty():
             answered.write.parquet(retries.path, mode="append")
 
+    recent = headers
     if store.exists():
         retry_around(headers)
+        if job.interval:
+            recent = headers.where(F.col("block_number") >= block_span(store.events()).last - store.bucket_blocks)
     checked = listed_logs(logs, store.catalog).withColumn("reason", damage(store.catalog))
-    first_tries = checked.join(canonical_headers(headers), "block_number", "left").select(_WITH_HEADER.names)
+    first_tries = checked.join(canonical_headers(recent), "block_number", "left").select(_WITH_HEADER.names)
     second_tries = follow_files(store.spark, retries.path, _WITH_HEADER).withColumn("has_waited", F.lit(True))
     judged = judged_by_header(first_tries.unionByName(second_tries, allowMissingColumns=True))
     verdicts = with_releases(judged, F.col("has_waited")).dropDuplicates([*LOG_KEY, "reason"])

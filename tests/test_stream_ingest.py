@@ -111,6 +111,21 @@ def test_a_running_job_sees_new_headers_and_releases_a_log_without_waiting_for_m
     assert verdicts == [(1, "no_header"), (1, "released"), (1, None), (2, None)]
 
 
+def test_a_running_job_joins_only_recent_headers_and_still_stores_an_old_log_once(spark, chain, tmp_path, folder):
+    known, late, _, new = (chain.logged("Transfer", block) for block in (1, 2, 400_000_000, 400_000_001))
+    inbox = Inbox(spark, chain, tmp_path / "inbox", [])
+    store = EventStore(spark, str(tmp_path / "store"), inbox.data.catalog.only(["token__transfer"]))
+    store.backfill(inbox.data.logs.where("block_number IN (1, 400000000)"), inbox.data.headers)
+    inbox.send("raw_logs", [known, late, new])
+    with Job(str(folder), "100 milliseconds") as job:
+        follow_logs(inbox.data.follow("raw_logs"), inbox.data, store, job)
+        for _ in ("first tries", "second tries"):
+            job.catch_up()
+    assert rows_of(store.events(), "block_number") == [(1,), (2,), (400_000_000,), (400_000_001,)]
+    waited = spark.read.parquet(store.sink_path).where("rejected.reason = 'no_header'")
+    assert rows_of(waited, "block_number") == [(1,), (2,)] and store.quarantine().count() == 0
+
+
 def test_raw_logs_reach_the_stored_queue_despite_shuffling_stops_and_a_replay(spark, chain, tmp_path, folder):
     fill_unruly(chain, seed=2)
     for deployment in (60, 61, 62):
