@@ -11,8 +11,9 @@ from importlib.resources.abc import Traversable
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from blockweir.adhoc.views import in_session, view_scope
+from blockweir.adhoc.views import view_scope
 from blockweir.errors import BrokenViewError, RefusedRequestError
+from blockweir.session import in_session
 from blockweir.sources.dataset import Dataset
 from blockweir.sources.files import Folder
 

@@ -3,7 +3,6 @@
 import re
 from collections.abc import Callable
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +10,7 @@ from blockweir.adhoc.declared import sql_columns, with_declared_names
 from blockweir.errors import RefusedRequestError
 from blockweir.plans import allocations, balances, curation, disputes, epochs, escrow, queue
 from blockweir.plans.browse import MARKS
+from blockweir.session import in_session, session_like
 from blockweir.sources.dataset import Dataset
 from blockweir.sources.schemas import HISTORY_OF_EVENT_TABLE, HISTORY_TABLES
 
@@ -63,10 +63,7 @@ def view_scope(data: Dataset, mentioned_in: str) -> SparkSession:
 
     As in standard SQL, double quotes there enclose a name, and only single ones a text.
     """
-    scope = data.spark.newSession()
-    for key, value in data.spark.conf.getAll.items() - scope.conf.getAll.items():
-        if scope.conf.isModifiable(key):
-            scope.conf.set(key, value)
+    scope = session_like(data.spark)
     for key in ("spark.sql.ansi.enabled", "spark.sql.ansi.doubleQuotedIdentifiers"):
         scope.conf.set(key, "true")
     words = set(re.findall(r"\w+", mentioned_in.lower()))
@@ -74,13 +71,3 @@ def view_scope(data: Dataset, mentioned_in: str) -> SparkSession:
         if name.lower() in words:
             in_session(relation(), scope).createTempView(name)
     return scope
-
-
-def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
-    """The same plan as a DataFrame of another session."""
-    name = f"blockweir_{uuid4().hex}"
-    rows.createGlobalTempView(name)
-    try:
-        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
-    finally:
-        session.catalog.dropGlobalTempView(name)

@@ -16,6 +16,7 @@ from blockweir.ingest.decoding import canonical_headers, judged_by_header, triag
 from blockweir.ingest.load_report import LoadReport, load_metrics
 from blockweir.ingest.quarantine import NO_HEADER, QUARANTINE, stored_rows, unreleased_logs, with_releases
 from blockweir.operators.combine import union_all
+from blockweir.session import in_session, session_like
 from blockweir.sources.blocks import (
     ALL_BLOCKS,
     BUCKET,
@@ -84,7 +85,9 @@ class EventStore:
         """Replace what batch jobs have stored for ``blocks`` by what ``logs`` hold. Other blocks are left alone."""
         table, counts = self._loaded(), Observation()
         rows = stored_rows(triaged_logs(Feed(logs, headers, self.catalog).within(blocks)), self.catalog)
-        table.replace(table.clustered(rows).observe(counts, *load_metrics(self.catalog)), blocks)
+        # A session that has observed anything cannot be serialised any more, which Spark's ML models need.
+        rows = in_session(table.clustered(rows), session_like(self.spark))
+        table.replace(rows.observe(counts, *load_metrics(self.catalog)), blocks)
         return LoadReport.of(counts.get)
 
     def add_new(self, logs: DataFrame, headers: DataFrame, names: Collection[str] | None = None) -> None:

@@ -3,6 +3,8 @@
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -83,6 +85,13 @@ def test_backfill_scans_and_writes_once_and_a_table_reads_only_its_own_partition
     assert scan.metrics().apply("numFiles").value() == 1
 
 
+def test_a_model_can_be_applied_in_a_session_that_has_backfilled(spark, chain, folder):
+    data = chain.dataset()
+    assert small_store(data, folder).backfill(data.logs, data.headers) == LoadReport(0, {}, {})
+    examples = spark.range(2).select(F.col("id").alias("label"), array_to_vector(F.array("id")).alias("features"))
+    assert rows_of(LogisticRegression(maxIter=3).fit(examples).transform(examples), "prediction") == [(0,), (1,)]
+
+
 def test_a_rerun_replaces_its_range_and_leaves_other_blocks_alone(chain, folder):
     for block in (1, 5, 9):
         chain.logged("Transfer", block)
