@@ -67,7 +67,7 @@ class Job:
         self._start(rows.writeStream.outputMode(output_mode).foreachBatch(pass_on), "changes")
 
     def catch_up(self) -> None:
-        """Wait until all input so far has passed through all queries, and raise the error of any that fails."""
+        """Wait for each query in turn to work through its input so far, and raise the error of any that fails."""
         for query in self.queries:
             query.processAllAvailable()
             if not self.interval and query is self.queries[0]:
