@@ -20,11 +20,11 @@ BUILT_IN_VIEWS: dict[str, Callable[[Dataset], DataFrame]] = {
     "open_allocations": lambda data: allocations.open_allocations(data.allocations),
     "port_queue": lambda data: queue.port_queue(data.curation, data.allocations),
     "allocation_states": lambda data: allocations.allocation_states(
-        data.allocations, data.rewards, data.fees, data.curation
+        data.allocations, data.rewards, data.fees, data.curation, lazy=True
     ),
     "epoch_boundaries": lambda data: epochs.epoch_boundaries(data.allocations, data.rewards),
     "epoch_totals": lambda data: epochs.lazy_epoch_totals(data.allocations, data.rewards, data.fees, data.curation),
-    "dispute_outcomes": lambda data: disputes.dispute_outcomes(data.disputes),
+    "dispute_outcomes": lambda data: disputes.dispute_outcomes(data.disputes, lazy=True),
     "escrow_ledger": lambda data: escrow.escrow_ledger(data.escrow),
     "holder_balances": lambda data: balances.holder_balances(data.transfers),
 }

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.functions.basics import floor_div, spare_name
+from blockweir.operators.combine import union_all
 from blockweir.session import shuffle_partitions
 from blockweir.sources.scratch import materialized, scratch_folder
 
@@ -57,6 +58,45 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return spread.join(copied.drop("_tiles"), [key, "_tile"]).drop("_tile")
 
 
+def has_crowded_key(rows: DataFrame, key: str) -> bool:
+    """Whether any key has more rows than fit a tile. This runs a job, which shuffles only hashes and counts."""
+    return not rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > TILE_ROWS).isEmpty()
+
+
+def grid_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join in which a key may be crowded on either side or on both. It starts no job while it is planned.
+
+    Each side of a crowded key is dealt into tiles, and every pair of tiles is a cell of its grid, joined by
+    itself. Other keys have one cell, so their rows are not copied.
+    """
+    down, across, cell, matched = (spare_name(name, left, right) for name in ("_down", "_across", "_cell", "_matched"))
+    sides = union_all(side.select(key, F.lit(1).alias(name)) for side, name in ((left, down), (right, across)))
+    grids = sides.groupBy(key).agg(*(F.ceil(F.count(name) / TILE_ROWS).alias(name) for name in (down, across)))
+    grids = grids.where(F.greatest(down, across) > 1)
+    sized = (lookup(side, grids, key) for side in (left, right.withColumn(matched, F.lit(True))))
+    placed = in_cells(*sized, F.greatest(down, F.lit(1)), F.greatest(across, F.lit(1)), cell)
+    # A fixed number of partitions keeps Spark from merging cells, whose input is small but whose output is not.
+    left, right = (side.repartition(shuffle_partitions(side.sparkSession), key, cell) for side in placed)
+    pairs = left.join(right.drop(down, across), [key, cell], "left")
+    # A right tile that chance left empty does not make its left rows unmatched.
+    return pairs.where(F.col(matched) | (F.coalesce(across, F.lit(0)) == 0)).drop(down, across, cell, matched)
+
+
+def in_cells(left: DataFrame, right: DataFrame, down: Column, across: Column, cell: str) -> tuple[DataFrame, DataFrame]:
+    """Copy left rows along one row of a grid and right rows along one column, so that each pair shares one ``cell``.
+
+    A row's place follows from its content, so it is the same in a task that is run again, and in any batch of a stream.
+    """
+
+    def own(side: DataFrame, tiles: Column) -> Column:
+        return F.pmod(F.xxhash64(*side.columns), tiles)
+
+    first_in_row, first_in_column = own(left, down) * across, own(right, across)
+    along_row = F.sequence(first_in_row, first_in_row + across - 1)
+    along_column = F.sequence(first_in_column, down * across - 1, across)
+    return left.withColumn(cell, F.explode(along_row)), right.withColumn(cell, F.explode(along_column))
+
+
 @contextmanager
 def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that inner-joins ``rows`` to one table after another, while they are shuffled and sorted only once.

@@ -10,13 +10,15 @@ from blockweir.functions.amounts import amount, or_zero, total
 from blockweir.functions.basics import SECONDS_PER_DAY, floor_div
 from blockweir.functions.events import POSITION, at_position, is_event
 from blockweir.operators.combine import union_all
-from blockweir.operators.joins import lookup, with_key_not_in
+from blockweir.operators.joins import grid_left_join, has_crowded_key, lookup, with_key_not_in
 from blockweir.operators.running import next_value, previous_value, running_total, with_running
 from blockweir.plans.curation import deployment_token_flow, signal_change
 from blockweir.sources.scratch import materialized
 
 STALE_AFTER_DAYS = 28
 
+_OPENING_COLUMNS = ("indexer", "deployment_id", "tokens", "current_epoch", "block_timestamp", "block_number")
+
 
 def is_creation() -> Column:
     """Whether an event opens an allocation."""
@@ -96,40 +98,51 @@ def allocation_summaries(folded: DataFrame) -> DataFrame:
     )
 
 
-def allocation_states(allocations: DataFrame, rewards: DataFrame, fees: DataFrame, curation: DataFrame) -> DataFrame:
+def allocation_states(
+    allocations: DataFrame, rewards: DataFrame, fees: DataFrame, curation: DataFrame, lazy: bool = False
+) -> DataFrame:
     """Each creation with each close of its id, its current size, its latest reward and all its fees.
 
     No event says in which epoch an allocation closed, so ``closed_at_epoch`` is that of its latest
     reward. ``signalled_tokens`` is the deployment's all-time net token flow and may be negative.
+    ``lazy`` is as for ``paired_allocations``.
     """
-    created = allocations.where(is_creation()).select("allocation_id", *opening_columns())
-    closes = allocations.where(is_close()).select("allocation_id", *closing_columns())
     activity = fold_allocation_facts(allocation_facts(allocations.where(is_resize()), rewards, fees))
-    rows = created.join(closes, "allocation_id", "left")
-    rows = rows.join(activity.select("allocation_id", "resize", "reward", "fees"), "allocation_id", "left")
-    return with_signalled_tokens(allocation_rows(rows), deployment_token_flow(curation))
+    rows = paired_allocations(creations_and_closes(allocations), activity, lazy)
+    return with_signalled_tokens(rows, deployment_token_flow(curation))
+
 
+def creations_and_closes(allocations: DataFrame) -> DataFrame:
+    """The events that ``allocation_states`` shows one by one, with the columns that it needs of them."""
+    columns = "allocation_id", "event_name", *_OPENING_COLUMNS, "log_index", "force_closed"
+    return allocations.where(is_creation() | is_close()).select(*columns)
 
-def opening_columns() -> list[str]:
-    """What ``allocation_rows`` needs of a creation."""
-    return ["indexer", "deployment_id", "tokens", "current_epoch", "block_timestamp", "block_number"]
 
+def paired_allocations(events: DataFrame, activity: DataFrame, lazy: bool = False) -> DataFrame:
+    """Each creation among ``events`` with each close of its id, and with the id's folded ``activity``.
 
-def closing_columns() -> list[Column]:
-    """What ``allocation_rows`` needs of a close."""
-    time, block = F.col("block_timestamp"), F.col("block_number")
-    return [time.alias("closed_at"), block.alias("closed_at_block"), F.col("force_closed")]
+    An id with very many of either is spread over the cluster. That takes more shuffles, so a job first looks whether
+    there is one. ``lazy`` starts no job, and always takes those shuffles. The rows are the same either way.
+    """
+    key = "allocation_id"
+    closing = F.col("block_timestamp").alias("closed_at"), F.col("block_number").alias("closed_at_block")
+    created = events.where(is_creation()).select(key, *_OPENING_COLUMNS)
+    closes = events.where(is_close()).select(key, *closing, "force_closed")
+    activity = activity.select(key, "resize", "reward", "fees")
+    if lazy or has_crowded_key(events, key):
+        return _allocation_rows(grid_left_join(lookup(created, activity, key), closes, key))
+    return _allocation_rows(created.join(closes, key, "left").join(activity, key, "left"))
 
 
 def with_signalled_tokens(rows: DataFrame, flows: DataFrame) -> DataFrame:
-    """Complete ``allocation_rows`` with the ``net_tokens`` that ``flows`` has for each ``deployment_id``."""
+    """Complete ``paired_allocations`` with the ``net_tokens`` that ``flows`` has for each ``deployment_id``."""
     leading = ["id", "indexer", "subgraph_deployment"]
     flows = flows.select(F.col("deployment_id").alias("subgraph_deployment"), "net_tokens")
     signalled = or_zero("net_tokens").alias("signalled_tokens")
     return lookup(rows, flows, "subgraph_deployment").select(*leading, signalled, *rows.drop(*leading).columns)
 
 
-def allocation_rows(pairs: DataFrame) -> DataFrame:
+def _allocation_rows(pairs: DataFrame) -> DataFrame:
     """The published columns of a creation that is joined with a close, if any, and with its folded facts."""
     return pairs.select(
         F.col("allocation_id").alias("id"),

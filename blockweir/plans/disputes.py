@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blockweir.functions.amounts import amount, or_zero, total
 from blockweir.functions.events import POSITION, at_position, is_event, label_of_event, position
 from blockweir.operators.graphs import connected_components
-from blockweir.operators.joins import lookup, with_key_in, with_key_not_in
+from blockweir.operators.joins import grid_left_join, has_crowded_key, lookup, with_key_in, with_key_not_in
 from blockweir.sources.scratch import materialized
 
 # Labels by event name. The standard view knows neither legacy disputes nor cancellations.
@@ -47,14 +47,18 @@ def dispute_resolutions(disputes: DataFrame) -> DataFrame:
     )
 
 
-def dispute_outcomes(disputes: DataFrame) -> DataFrame:
-    """Each indexing and query dispute with each of its resolutions. A cancelled one reads ``Undecided``."""
-    return (
-        dispute_creations(disputes)
-        .join(dispute_resolutions(disputes), "id", "left")
-        .fillna({"status": UNDECIDED})
-        .drop("creation", "resolution")
-    )
+def dispute_outcomes(disputes: DataFrame, lazy: bool = False) -> DataFrame:
+    """Each indexing and query dispute with each of its resolutions. A cancelled one reads ``Undecided``.
+
+    An id with very many events is spread over the cluster. A job first looks whether there is one, unless ``lazy``
+    asks for the plan that allows for it in any case.
+    """
+    creations, resolutions = dispute_creations(disputes), dispute_resolutions(disputes)
+    if lazy or has_crowded_key(disputes, "dispute_id"):
+        pairs = grid_left_join(creations, resolutions, "id")
+    else:
+        pairs = creations.join(resolutions, "id", "left")
+    return pairs.fillna({"status": UNDECIDED}).drop("creation", "resolution")
 
 
 def unresolved_disputes(disputes: DataFrame) -> DataFrame:

@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.functions.amounts import total
+from blockweir.functions.events import POSITION
 from blockweir.operators.combine import union_all, upserted
+from blockweir.operators.joins import with_key_in, with_key_not_in
 from blockweir.plans.allocations import (
     allocation_facts,
-    allocation_rows,
     allocation_summaries,
-    closing_columns,
+    creations_and_closes,
     fold_allocation_facts,
-    is_close,
-    is_creation,
-    is_resize,
-    opening_columns,
+    paired_allocations,
     with_signalled_tokens,
 )
 from blockweir.plans.curation import token_change
+from blockweir.sources.inputs import literal_table
 from blockweir.sources.stored import Snapshot
 from blockweir.streaming.runtime import Job, LiveView, keep_aggregate, new_result
 
@@ -34,35 +33,33 @@ def follow_allocation_states(
     """Keep ``allocation_states`` current, with all its columns.
 
     One aggregate has a key for each allocation and one for each deployment, so both advance in the same batch.
-    An allocation's state lists its creations and closes, since the view shows each of them. Its resizes, rewards
-    and fees are folded, however many they are.
+    Resizes, rewards and fees are folded there, however many they are. Creations and closes cannot be folded, since
+    the view shows each of them. They pass by the aggregate into a table, so no state row ever grows. A batch pairs
+    them again only for the ids that it touched, a crowded id in tiles.
     """
-    facts = [
-        allocations.where(is_creation()).select("allocation_id", F.struct(*opening_columns()).alias("openings")),
-        allocations.where(is_close()).select("allocation_id", F.struct(*closing_columns()).alias("closings")),
-        allocation_facts(allocations.where(is_resize()), rewards, fees),
-        curation.select("deployment_id", token_change().alias("net_tokens")),
-    ]
-    folds = {"openings": F.collect_list, "closings": F.collect_list, "resize": F.max, "reward": F.max}
-    folds |= {"fees": total, "net_tokens": total}
-    state = union_all(facts).groupBy("allocation_id", "deployment_id")
-    state = state.agg(*(fold(name).alias(name) for name, fold in folds.items()))
-    flows = Snapshot(state.sparkSession, f"{job.folder}/token_flows", _flows_in(state).schema)
-    result = new_result(job, with_signalled_tokens(_allocations_in(state), flows.read()))
+    spark = allocations.sparkSession
+    token_changes = curation.select("deployment_id", token_change().alias("net_tokens"))
+    facts = union_all([allocation_facts(allocations, rewards, fees), token_changes])
+    folds = {"resize": F.max, "reward": F.max, "fees": total, "net_tokens": total}
+    state = facts.groupBy("allocation_id", "deployment_id").agg(*(how(name).alias(name) for name, how in folds.items()))
+    arrivals = creations_and_closes(allocations)
+    events = Snapshot(spark, f"{job.folder}/creations_and_closes", arrivals.schema)
+    flows = Snapshot(spark, f"{job.folder}/token_flows", _flows_in(state).schema)
+    layout = paired_allocations(events.read(), literal_table(spark, [], state.schema), lazy=True)
+    result = new_result(job, with_signalled_tokens(layout, flows.read()))
 
     def store(changed: DataFrame) -> None:
+        events.replace(upserted(events.read(), changed.where(F.col("event").isNotNull()).select("event.*"), *POSITION))
         flows.replace(upserted(flows.read(), _flows_in(changed), "deployment_id"))
-        rows = upserted(result.read().drop("signalled_tokens"), _allocations_in(changed), "id")
-        result.replace(with_signalled_tokens(rows, flows.read()))
+        # A creation or a close is a fact too, so the aggregate has emitted the state of its id.
+        activity = changed.where(F.col("allocation_id").isNotNull())
+        paired = paired_allocations(with_key_in(events.read(), activity, "allocation_id"), activity)
+        others = with_key_not_in(result.read(), activity.withColumnRenamed("allocation_id", "id"), "id")
+        result.replace(with_signalled_tokens(others.drop("signalled_tokens").unionByName(paired), flows.read()))
 
-    job.on_changes(state, store)
+    job.on_changes(union_all([state, arrivals.select(F.struct("*").alias("event"))]), store)
     return LiveView(job, result.read)
 
 
 def _flows_in(state: DataFrame) -> DataFrame:
-    return state.where(F.col("allocation_id").isNull()).select("deployment_id", "net_tokens")
-
-
-def _allocations_in(state: DataFrame) -> DataFrame:
-    pairs = state.withColumn("opening", F.explode("openings")).withColumn("closing", F.explode_outer("closings"))
-    return allocation_rows(pairs.select("allocation_id", "opening.*", "closing.*", "resize", "reward", "fees"))
+    return state.where(F.col("deployment_id").isNotNull()).select("deployment_id", "net_tokens")

@@ -4,22 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.operators.combine import union_all, upserted
+from blockweir.operators.joins import in_cells
 from blockweir.plans.disputes import UNDECIDED, dispute_creations, dispute_resolutions
 from blockweir.streaming.runtime import Job, LiveView, new_result
 
 # An outcome is identified by the positions of its two events; an undecided one has no resolution.
 _KEY = ["creation", "resolution"]
 
+# The state holds each event this many times. It is part of the checkpoint's layout, so a change needs a new job.
+_GRID_SIDE = 8
+
 
 def follow_dispute_outcomes(disputes: DataFrame, job: Job) -> LiveView:
     """Show each dispute as ``Undecided`` at once, and replace that row when a resolution arrives.
 
     An outer join of streams would hold undecided disputes back until a watermark passes. So creations
     are emitted on their own, and an inner join, which keeps either side until the other comes, emits
-    the decided rows.
+    the decided rows. A stream cannot know which ids will become crowded, so every id is joined in a fixed grid.
     """
     creations = dispute_creations(disputes)
-    decided = creations.join(dispute_resolutions(disputes), "id")
+    raised, resolved = in_cells(creations, dispute_resolutions(disputes), F.lit(_GRID_SIDE), F.lit(_GRID_SIDE), "cell")
+    decided = raised.join(resolved, ["id", "cell"]).drop("cell")
     outcomes = union_all([decided, creations.withColumn("status", F.lit(UNDECIDED))])
     result = new_result(job, outcomes)
 
