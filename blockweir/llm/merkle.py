@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from blockweir.errors import ConfigurationError
 from blockweir.operators.combine import union_all
-from blockweir.operators.joins import lookup
+from blockweir.operators.joins import lookup, with_key_in
 from blockweir.operators.running import running_total, with_running
 from blockweir.sources.files import Folder
 from blockweir.sources.scratch import materialized, scratch_folder, scratch_path
@@ -83,7 +83,7 @@ class Manifest:
         Each row gets its id, the recorded ``leaf``, ``subroot``, ``root`` and ``proof``, the ``folded_root`` that its
         own content gives with that proof, and whether it is ``verified``. It is held against the first recorded
         row with its content, or else with its id. If there is neither, it has no proof and is not verified. A
-        row that the copy lacks gives no result.
+        row that the copy lacks gives no result; :meth:`changes_since` finds those.
         """
         leaves, place = self._shards.level(0), F.min(F.struct("shard", "index", F.col("digest").alias("leaf")))
         given = rows.select(F.col(self.layout.id_column).alias("id"), self.layout.leaf().alias("digest"))
@@ -100,6 +100,30 @@ class Manifest:
         )
         return checked.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Each id whose rows differ from those of an ``earlier`` version, from the two manifests alone.
+
+        ``rows_added`` and ``rows_removed`` count its rows that only one version has, repeats included. ``change`` is
+        ``added``, ``removed`` or, if there are both, ``changed``. Null ids count as one id, and equal versions give
+        no rows. The leaves of a shard whose subroot has not changed are not compared.
+        """
+        if self.layout != earlier.layout or self.layout.id_column not in self.layout.columns:
+            raise ConfigurationError("only manifests with the same layout, whose leaves cover the id, can be compared")
+
+        def suspects(own: Manifest, other: Manifest, sign: int) -> DataFrame:
+            shards = own._top.level(0).join(other._top.level(0), ["id", "digest"], "left_anti")
+            leaves = with_key_in(own._shards.level(0), shards.select(F.col("id").alias("shard")), "shard")
+            return leaves.select("shard", "id", "digest", F.lit(sign).alias("surplus"))
+
+        surplus, added, removed = F.col("surplus"), F.col("rows_added"), F.col("rows_removed")
+        signed = suspects(self, earlier, 1).unionByName(suspects(earlier, self, -1))
+        unequal = signed.groupBy("shard", "id", "digest").agg(F.sum(surplus).alias("surplus")).where(surplus != 0)
+        ids = unequal.groupBy(F.col("id").alias(self.layout.id_column)).agg(
+            F.sum(F.greatest(surplus, F.lit(0))).alias("rows_added"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("rows_removed"),
+        )
+        return ids.withColumn("change", F.when(removed == 0, "added").when(added == 0, "removed").otherwise("changed"))
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         no_steps = F.array().cast("array<struct<before: array<string>, after: array<string>>>")
         shards = self._top.with_proofs(self._top.level(0), self._top.tops().withColumn("proof", no_steps))

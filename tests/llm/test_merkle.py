@@ -106,6 +106,28 @@ def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark):
     assert empty.verify(docs.limit(0)).collect() == []
 
 
+def test_two_manifests_show_which_rows_came_went_or_changed(spark):
+    def manifest_of(rows: list[tuple], layout: Layout = Layout()) -> Manifest:
+        docs = table(spark, [(doc, "web", lang, 1, text) for doc, lang, text in rows], DOCUMENTS)
+        return write_manifest(docs, layout=layout)
+
+    same = [(1, "fr", "a"), (2, "en", "b"), (3, "en", "twice, later thrice"), (3, "en", "twice, later thrice")]
+    old = manifest_of([*same, (4, "en", None), (5, "en", "moves"), (6, None, "goes"), (None, "en", "x")])
+    new = manifest_of([*same, same[-1], (4, "en", ""), (5, "de", "moves"), (0, "en", "shifts all other leaves")])
+    assert rows_of(new.changes_since(old)) == [
+        (0, 1, 0, "added"),
+        (3, 1, 0, "added"),
+        (4, 1, 1, "changed"),
+        (5, 1, 1, "changed"),
+        (6, 0, 1, "removed"),
+        (None, 0, 1, "removed"),
+    ]
+    assert new.changes_since(new).collect() == []
+    assert rows_of(manifest_of([]).changes_since(old).groupBy("change").sum("rows_removed")) == [("removed", 8)]
+    with pytest.raises(ConfigurationError):
+        new.changes_since(manifest_of([], Layout(arity=2)))
+
+
 def test_impossible_layouts_and_unfinished_manifests_are_refused(spark, tmp_path):
     with pytest.raises(ConfigurationError):
         Layout(arity=1)
