@@ -14,6 +14,8 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,12 @@ _WORD = re.compile(rb"\S+")
 _RUN = pa.struct({"start": pa.int64(), "length": pa.int64(), "period": pa.int64()})
 _RESULT = pa.struct({"runs": pa.list_(_RUN), "text": pa.string()})
 
-# The ascending starts of an interval's occurrences, by the word before them.
-_Classes = dict[int, list[int]]
+# The ascending starts of an interval's occurrences, by the word before them. A list is held in chunks, so that
+# inserting into the middle of a long one moves few starts.
+_Chunks = list[list[int]]
+_Classes = dict[int, _Chunks]
+_CHUNK_STARTS = 1024
+_first_start = itemgetter(0)
 
 
 @dataclass(frozen=True)
@@ -119,7 +125,7 @@ def _close_maximal_pairs(symbols: np.ndarray, limits: RunLimits) -> Iterator[tup
     before = np.roll(symbols, 1)
     open_intervals: list[tuple[int, int, _Classes]] = []
     for start, left, next_shared in zip(starts.tolist(), before[starts].tolist(), [*shared[1:].tolist(), 0]):
-        size, classes = 1, {left: [start]}
+        size, classes = 1, {left: [[start]]}
         # This suffix is the last of every interval that is longer than what it shares with the next.
         while open_intervals and open_intervals[-1][0] >= next_shared:
             length, other_size, others = open_intervals.pop()
@@ -138,26 +144,42 @@ def _nearest_partners(fewer: _Classes, more: _Classes, reach: int, before: np.nd
 
     A farther one cannot be a smallest period away, as the one in between would show a smaller period.
     """
-    for own_word, starts in fewer.items():
-        for start in starts:
+    for own_word, chunks in fewer.items():
+        for start in chain.from_iterable(chunks):
             # Where there are more lists than words within reach, those words say which lists to open.
             words = more if len(more) <= 2 * reach else before[max(start - reach, 0) : start + reach + 1].tolist()
             for word in words:
                 if word != own_word and (others := more.get(word)):
-                    place = bisect_left(others, start)
-                    for other in others[max(place - 1, 0) : place + 1]:
+                    for other in _neighbours(others, start):
                         if abs(other - start) <= reach:
                             yield start, other
 
 
 def _pour(fewer: _Classes, more: _Classes) -> None:
     """Always moving the smaller side means that an occurrence moves only logarithmically often."""
-    for word, starts in fewer.items():
+    for word, chunks in fewer.items():
         if word in more:
-            for start in starts:
-                insort(more[word], start)
+            for start in chain.from_iterable(chunks):
+                _insert(more[word], start)
         else:
-            more[word] = starts
+            more[word] = chunks
+
+
+def _neighbours(chunks: _Chunks, start: int) -> list[int]:
+    following = bisect_left(chunks, start, 1, key=_first_start)
+    chunk = chunks[following - 1]
+    place = bisect_left(chunk, start)
+    if place == len(chunk) and following < len(chunks):
+        return [chunk[-1], chunks[following][0]]
+    return chunk[max(place - 1, 0) : place + 1]
+
+
+def _insert(chunks: _Chunks, start: int) -> None:
+    at = bisect_left(chunks, start, 1, key=_first_start) - 1
+    chunk = chunks[at]
+    insort(chunk, start)
+    if len(chunk) > _CHUNK_STARTS:
+        chunks[at : at + 1] = chunk[: len(chunk) // 2], chunk[len(chunk) // 2 :]
 
 
 def _search(texts: pa.Array, limits: RunLimits) -> pa.Array:

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from blockweir.errors import ConfigurationError
+from blockweir.llm import periodic_runs
 from blockweir.llm.periodic_runs import RunLimits, collapse_periodic_runs, find_runs, strongest_run
 from tests.llm.corpus import prose, sample_rows, table, with_extras
 from tests.support.compare import rows_of
@@ -43,6 +44,19 @@ def test_runs_equal_those_of_trying_every_period(texts, limits):
     assert found == [plain_runs(words, limits) for words in texts]
 
 
+@settings(max_examples=300, deadline=None)
+@given(LOOPS, st.integers(1, 3))
+def test_no_run_is_lost_at_the_edge_of_a_chunk(words, chunk_starts):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(periodic_runs, "_CHUNK_STARTS", chunk_starts)
+        assert find_runs(pa.array([" ".join(words)]), RunLimits(2, 2)) == [plain_runs(words, RunLimits(2, 2))]
+
+
+def test_several_long_loops_of_one_word():
+    loop = "a " * 50_000
+    assert find_runs(pa.array([f"{loop}b {loop}c {loop}"])) == [[(50_001 * nth, 50_000, 1) for nth in range(3)]]
+
+
 def test_a_fibonacci_text_has_all_its_squares():
     shorter, words = ["a"], ["a", "b"]
     while len(words) < 600:
