@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.errors import ConfigurationError
-from blockweir.operators.combine import union_all
+from blockweir.operators.combine import row_diff, union_all
 from blockweir.operators.joins import lookup, with_key_in
 from blockweir.operators.running import running_total, with_running
 from blockweir.sources.files import Folder
+from blockweir.sources.inputs import literal_table
 from blockweir.sources.scratch import materialized, scratch_folder, scratch_path
 
 ARITY = 8
@@ -53,6 +54,10 @@ class Layout:
         name = F.col(self.shard_column).cast("string") if self.shard_column else F.lit(None)
         return F.coalesce(F.concat(F.lit(":"), name), F.lit(""))
 
+    def leaves(self, rows: DataFrame) -> DataFrame:
+        """The ``shard``, ``id`` and leaf ``digest`` of each row."""
+        return rows.select(self.shard(), self.id_column, self.leaf()).toDF("shard", "id", "digest")
+
 
 class Manifest:
     """A manifest that :func:`write_manifest` has written. ``root`` is None for a dataset without rows."""
@@ -69,8 +74,7 @@ class Manifest:
 
     def subroots(self) -> DataFrame:
         """Each ``shard`` as text with its ``rows`` and ``subroot``. Equal subroots mean equal shards."""
-        name = F.when(F.col("id") != "", F.substr("id", F.lit(2)))
-        return self._top.level(0).select(name.alias("shard"), "rows", F.col("digest").alias("subroot"))
+        return self._top.level(0).select(_shard_name("id").alias("shard"), "rows", F.col("digest").alias("subroot"))
 
     def proofs(self) -> DataFrame:
         """For each recorded row its id, ``leaf``, ``subroot`` and ``proof``, which :func:`folded_root` takes."""
@@ -124,6 +128,33 @@ class Manifest:
         )
         return ids.withColumn("change", F.when(removed == 0, "added").when(added == 0, "removed").otherwise("changed"))
 
+    def updated(self, rows: DataFrame, removed: DataFrame | None = None, folder: str | None = None) -> "Manifest":
+        """The manifest of the next version, under a new ``folder``, without reading the rows that stay.
+
+        ``rows`` take the place of all recorded rows with their ids, and the ids in ``removed`` go unless ``rows`` has
+        them. Null ids count as one id, and unknown ones in ``removed`` change nothing. Only ``rows`` are hashed. The
+        trees are built again from digests, and the root is the one that :func:`write_manifest` gives that version.
+        """
+        new, old = materialized(self.layout.leaves(rows)), self._shards.level(0)
+        gone = new.select("id") if removed is None else new.select("id").union(removed.select(self.layout.id_column))
+        kept = old.join(gone.toDF("gone"), F.col("id").eqNullSafe(F.col("gone")), "left_anti")
+        return _write_trees(kept.select(new.columns).unionByName(new), folder, self.layout)
+
+    def faults(self) -> DataFrame:
+        """The nodes at which the stored manifest contradicts itself, by ``tree``, ``shard``, ``height`` and ``index``.
+
+        Every node must be listed once by its parent, and every parent be the hash of its list, up to the root. That
+        shows altered, lost and surplus nodes, so run it on a copied manifest before :meth:`changes_since` or
+        :meth:`updated` rely on its leaves. Whether a leaf belongs to a row and its id is for :meth:`verify` to say.
+        ``tree`` is ``shards``, or ``top`` for the tree over the subroots. An intact manifest gives no rows.
+        """
+        subroots = self._top.level(0).select(F.col("id").alias("shard"), "digest")
+        root = literal_table(self._top.spark, [("", self.root)] if self.root else [], "shard string, digest string")
+        return union_all(
+            trees.faults(tops).select(F.lit(name).alias("tree"), _shard_name("shard").alias("shard"), "height", "index")
+            for name, trees, tops in (("shards", self._shards, subroots), ("top", self._top, root))
+        )
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         no_steps = F.array().cast("array<struct<before: array<string>, after: array<string>>>")
         shards = self._top.with_proofs(self._top.level(0), self._top.tops().withColumn("proof", no_steps))
@@ -142,9 +173,12 @@ def write_manifest(rows: DataFrame, folder: str | None = None, layout: Layout =
     first. Equal ids are ordered by their leaves, and each repeated row is a leaf. An empty table has no root.
     Columns outside ``layout`` are ignored. The order and partitioning of ``rows`` change nothing.
     """
-    spark = rows.sparkSession
+    return _write_trees(layout.leaves(rows), folder, layout)
+
+
+def _write_trees(leaves: DataFrame, folder: str | None, layout: Layout) -> Manifest:
+    spark = leaves.sparkSession
     folder = folder or scratch_path(spark, "manifest")
-    leaves = rows.select(layout.shard(), layout.id_column, layout.leaf()).toDF("shard", "id", "digest")
     shards = _Trees.build(leaves, f"{folder}/shards", layout.arity)
     subroots = shards.tops().join(shards.level(0).groupBy("shard").agg(F.count("*").alias("rows")), "shard")
     subroots = subroots.withColumnsRenamed({"shard": "id", "subroot": "digest"}).withColumn("shard", F.lit(""))
@@ -204,6 +238,19 @@ class _Trees:
         highest = F.max("height").alias("height"), F.max_by("digest", "height").alias("subroot")
         return firsts.groupBy("shard").agg(*highest)
 
+    def faults(self, tops: DataFrame) -> DataFrame:
+        """The places whose node differs from what its children, its parent or the ``digest`` in ``tops`` say of it."""
+        place = ["shard", "height", "index"]
+        levels = [self.level(height).withColumn("height", F.lit(height)) for height in range(self.height + 1)]
+        nodes = union_all([literal_table(self.spark, [], _PARENT), *levels])
+        children = nodes.select(*place, F.posexplode("children").alias("slot", "digest")).withColumns(
+            {"height": F.col("height") - 1, "index": F.col("index") * self.arity + F.col("slot")}
+        )
+        tops = tops.join(self.tops(), "shard", "left").withColumn("index", F.lit(0))
+        unlisted = row_diff(nodes.select(*place, "digest"), union_all([children, tops]).select(*place, "digest"))
+        miscomputed = nodes.where((F.col("height") > 0) & (F.col("digest") != _hash_of("children")))
+        return unlisted.select(place).union(miscomputed.select(place)).distinct()
+
     def with_proofs(self, leaves: DataFrame, tops: DataFrame) -> DataFrame:
         """Hand the ``subroot`` and ``proof`` of ``tops`` down, adding a step at each level.
 
@@ -248,6 +295,10 @@ def _parents(nodes: DataFrame, arity: int) -> DataFrame:
     )
 
 
+def _shard_name(key: str) -> Column:
+    return F.when(F.col(key) != "", F.substr(key, F.lit(2)))
+
+
 def _hash_of(*parts: Column | str) -> Column:
     """The SHA-256 of texts and arrays of texts, one after the other. Nulls add nothing."""
     return F.sha2(F.concat_ws("", *parts), 256)

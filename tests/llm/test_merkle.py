@@ -2,8 +2,11 @@
 
 from hashlib import sha256
 from itertools import batched, groupby
+from pathlib import Path
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +107,8 @@ def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark):
     assert rows_of(lone.verify(docs), "proof", "verified") == [([], True)]
     assert rows_of(empty.verify(docs), "proof", "verified") == [(None, False)]
     assert empty.verify(docs.limit(0)).collect() == []
+    assert lone.faults().collect() == empty.faults().collect() == []
+    assert empty.updated(docs).root == lone.updated(docs.limit(0)).root == lone.root
 
 
 def test_two_manifests_show_which_rows_came_went_or_changed(spark):
@@ -128,6 +133,48 @@ def test_two_manifests_show_which_rows_came_went_or_changed(spark):
         new.changes_since(manifest_of([], Layout(arity=2)))
 
 
+def test_an_update_gives_the_root_of_the_whole_new_version(spark):
+    rows = [*documents({"en": 12, "de": 1, None: 2}), (None, "web", "en", 1, "no id")]
+    moved, returning = (rows[0][0], "web", "fr", 1, None), (rows[1][0], "web", "en", 0, "")
+    changed = [moved, returning, *[(-99, None, "en", 1, "twice")] * 2]
+    removed = table(spark, [(doc, "ignored") for doc in (rows[1][0], rows[12][0], rows[12][0], None, 99_999)])
+    old = write_manifest(table(spark, [*rows, rows[0], rows[2]], DOCUMENTS))
+    new = old.updated(with_extras(table(spark, changed, DOCUMENTS), "id", "gone"), with_extras(removed, "id"))
+    assert new.root == plain_manifest([*changed, *rows[2:12], rows[2], *rows[13:15]])[0]
+
+
+def test_altered_lost_and_surplus_nodes_of_a_copied_manifest_are_located(spark, tmp_path):
+    original, copy = tmp_path / "original", tmp_path / "copy"
+    manifest = write_manifest(table(spark, documents({"en": 20, "de": 1, None: 2}), DOCUMENTS), str(original))
+    assert manifest.faults().collect() == []
+
+    # The damage is made up for the test.
+    def damaged(level: Path, node: dict) -> list[dict]:
+        return {
+            ("shards/level-0", ":en", 3): [node | {"digest": digest("forged")}],
+            ("shards/level-0", ":en", 9): [],
+            ("shards/level-0", ":en", 19): [node, node | {"index": 45}],
+            ("shards/level-0", ":de", 0): [],
+            ("shards/level-1", "", 0): [node | {"children": node.get("children", [])[:1]}],
+        }.get((level.as_posix(), node["shard"], node["index"]), [node])
+
+    for level in (folder.relative_to(original) for folder in original.glob("*/level-*")):
+        nodes = pq.read_table(original / level)
+        (copy / level).mkdir(parents=True)
+        altered = [each for node in nodes.to_pylist() for each in damaged(level, node)]
+        pq.write_table(pa.Table.from_pylist(altered, nodes.schema), copy / level / "nodes.parquet")
+    (copy / "manifest.json").write_text((original / "manifest.json").read_text().replace(manifest.root, digest("")))
+    assert rows_of(Manifest(spark, str(copy)).faults()) == [
+        ("shards", "de", None, 0),
+        ("shards", "en", 0, 3),
+        ("shards", "en", 0, 9),
+        ("shards", "en", 0, 45),
+        ("shards", None, 0, 1),
+        ("shards", None, 1, 0),
+        ("top", None, 1, 0),
+    ]
+
+
 def test_impossible_layouts_and_unfinished_manifests_are_refused(spark, tmp_path):
     with pytest.raises(ConfigurationError):
         Layout(arity=1)
