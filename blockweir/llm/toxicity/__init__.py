@@ -5,7 +5,16 @@ extension improves. How often harmless text holds such a stretch by chance is me
 long text is not flagged for being long, and one bad paragraph is not diluted by the pages around it.
 """
 
+from blockweir.llm.toxicity.evaluation import threshold_curve
 from blockweir.llm.toxicity.scoring import ToxicityModel, score_toxicity
+from blockweir.llm.toxicity.storage import load_toxicity_model, save_toxicity_model
 from blockweir.llm.toxicity.training import fit_toxicity_model
 
-__all__ = ["ToxicityModel", "fit_toxicity_model", "score_toxicity"]
+__all__ = [
+    "ToxicityModel",
+    "fit_toxicity_model",
+    "load_toxicity_model",
+    "save_toxicity_model",
+    "score_toxicity",
+    "threshold_curve",
+]

@@ -13,7 +13,13 @@ from hypothesis import strategies as st
 
 from blockweir.errors import ConfigurationError
 from blockweir.llm.queries import toxicity_scores
-from blockweir.llm.toxicity import fit_toxicity_model, score_toxicity
+from blockweir.llm.toxicity import (
+    fit_toxicity_model,
+    load_toxicity_model,
+    save_toxicity_model,
+    score_toxicity,
+    threshold_curve,
+)
 from blockweir.llm.toxicity.segments import ChanceModel, maximal_segments
 from tests.llm.corpus import prose, sample_rows, table, with_extras
 from tests.support.compare import rows_of
@@ -108,6 +114,40 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     assert results[0] == results[1]
 
 
+def test_a_saved_model_judges_alike_and_is_never_replaced(spark, model, tmp_path):
+    with pytest.raises(ConfigurationError):
+        load_toxicity_model(spark, str(tmp_path))
+    save_toxicity_model(spark, model, str(tmp_path))
+    docs = table(spark, [(1, insulting(700, 90)), (2, prose(701, 90)), (3, None)])
+    loaded = load_toxicity_model(spark, str(tmp_path))
+    assert rows_of(score_toxicity(docs, loaded)) == rows_of(score_toxicity(docs, model))
+    with pytest.raises(FileExistsError):
+        save_toxicity_model(spark, model, str(tmp_path))
+
+
+def test_the_threshold_curve_equals_filtering_at_each_threshold(spark):
+    random = Random(3)
+    scores = [(doc, doc / 100) for doc in range(101)] + [(doc, random.random()) for doc in range(101, 200)]
+    scores += [scores[57], (None, 0.9), (300, None)]
+    labels = [(doc, int(random.random() < score)) for doc, score in scores[:150]]
+    labels += [labels[3], (4, 1 - labels[4][1]), (160, None), (None, 1), (300, 1), (999, 1)]
+
+    def flagged(threshold: float, label: int | None = None) -> int:
+        docs = [doc for doc, score in scores if score is not None and score >= threshold]
+        return len(docs) if label is None else sum(doc is not None and (doc, label) in labels for doc in docs)
+
+    def plain_row(threshold: float) -> tuple:
+        caught, alarms = flagged(threshold, 1), flagged(threshold, 0)
+        return threshold, flagged(threshold), caught / (caught + alarms), caught / flagged(0, 1), alarms / flagged(0, 0)
+
+    scored = with_extras(table(spark, scores, "doc_id long, score double"), "id", "step", "toxic")
+    known = with_extras(table(spark, labels, LABELS), "id", "score", "harmless")
+    assert rows_of(threshold_curve(scored, known, steps=100)) == [plain_row(step / 100) for step in range(101)]
+    assert rows_of(threshold_curve(scored.limit(0), known, steps=1)) == [(at, 0, None, None, None) for at in (0, 1)]
+    with pytest.raises(ConfigurationError):
+        threshold_curve(scored, known, steps=0)
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, " ?! "), *[(4, insulting(900, 40))] * 2, (None, "quimp " * 99_999)]
     docs = with_extras(table(spark, rows), "_verdict", "score", "passages")
