@@ -37,6 +37,9 @@ from blockweir.streaming.fetch_lag import follow_fetch_lag
 from blockweir.streaming.ingest import follow_logs
 from blockweir.streaming.live import MAIN_VIEWS, VIEWS, follow_logs_to_queue, follow_logs_to_views, read_view
 from blockweir.streaming.runtime import Job
+from blockweir.streaming.state import state_sizes
+
+_STREAMING_JOBS = ("logs", "logs_to_views", "logs_to_queue", "fetch_lag", *VIEWS)
 
 
 def add_commands(commands: Any) -> None:
@@ -69,10 +72,11 @@ def add_commands(commands: Any) -> None:
     parser.add_argument("--at-block", type=int, required=True, metavar="N", help="first block of the new interface")
 
     parser = add_command(commands, follow, *folders)
-    parser.add_argument("job", choices=["logs", "logs_to_views", "logs_to_queue", "fetch_lag", *VIEWS])
+    parser.add_argument("job", choices=_STREAMING_JOBS)
     parser.add_argument("--views", nargs="+", choices=VIEWS, default=MAIN_VIEWS, help="those of logs_to_views")
     parser.add_argument("--interval", help="such as '30 seconds'; without it the job stops when it has caught up")
     parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
+    add_command(commands, state, store_option, output_options).add_argument("job", choices=_STREAMING_JOBS)
 
     add_command(commands, import_history, *folders)
     parser = add_command(commands, seal, *folders)
@@ -174,6 +178,11 @@ def follow(spark: SparkSession, args: Namespace) -> None:
         job.run()
 
 
+def state(spark: SparkSession, args: Namespace) -> None:
+    """Count the entries that a streaming job holds in each state store, and in the largest partition of each."""
+    emit(state_sizes(spark, f"{args.store}/live/{args.job}"), args)
+
+
 def import_history(spark: SparkSession, args: Namespace) -> None:
     """Copy existing history tables into the store, as the base for sealing and repair."""
     HistoryStore(spark, args.store).import_history(Dataset(spark, args.data).all_history())

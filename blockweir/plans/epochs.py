@@ -51,28 +51,34 @@ def epoch_observations(allocations: DataFrame, rewards: DataFrame) -> DataFrame:
 
 
 def fold_observations(observations: DataFrame) -> DataFrame:
-    """Each observed epoch with its blocks and rewards. The result can be folded again with new sightings.
-
-    An epoch ends just before the next observed one starts, even if that is before its own start. The
-    highest epoch ends where it was last seen.
-    """
-    next_start = F.lead("start_block").over(Window.orderBy("epoch"))
-    return (
-        observations.groupBy("epoch")
-        .agg(
+    """Each observed epoch with its blocks and rewards. The result can be folded again with new sightings."""
+    return with_end_block(
+        observations.groupBy("epoch").agg(
             F.min("start_block").alias("start_block"),
             F.max("last_seen").alias("last_seen"),
             *(total(name).alias(name) for name in REWARD_TOTALS),
         )
-        .withColumn("end_block", F.coalesce(next_start - 1, "last_seen"))
     )
 
 
+def with_end_block(epochs: DataFrame) -> DataFrame:
+    """Add where each epoch ends, given one row for each observed epoch.
+
+    An epoch ends just before the next observed one starts, even if that is before its own start. The
+    highest epoch ends where it was last seen.
+    """
+    next_start = F.lead("start_block").over(Window.orderBy("epoch"))
+    return epochs.withColumn("end_block", F.coalesce(next_start - 1, "last_seen"))
+
+
+def as_epoch_boundaries(epochs: DataFrame) -> DataFrame:
+    """The published columns of epochs that have their ``end_block``."""
+    return epochs.select("epoch", "start_block", "end_block", "last_seen", F.lit("observed").alias("boundary_source"))
+
+
 def epoch_boundaries(allocations: DataFrame, rewards: DataFrame) -> DataFrame:
     """The block range of every observed epoch. The blocks of an unobserved one fall to the one before."""
-    return fold_observations(epoch_observations(allocations, rewards)).select(
-        "epoch", "start_block", "end_block", "last_seen", F.lit("observed").alias("boundary_source")
-    )
+    return as_epoch_boundaries(fold_observations(epoch_observations(allocations, rewards)))
 
 
 def epoch_coverage(allocations: DataFrame, rewards: DataFrame) -> DataFrame:

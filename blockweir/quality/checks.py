@@ -49,6 +49,20 @@ def check_port_queue(curation: DataFrame, allocations: DataFrame) -> DataFrame:
     )
 
 
+def check_figures(deployments: DataFrame) -> DataFrame:
+    """The figures of both checks in one row, from each deployment's signal, curators and open allocations."""
+    has_signal, is_served = F.col("net_signal") > 0, F.col("open_allocations") > 0
+    queued_signal = F.when(has_signal & ~is_served, whole_units(F.col("net_signal")))
+    return deployments.agg(
+        F.count_if(F.col("curators") > 0).alias("deployments_ever_signalled"),
+        F.count_if(has_signal).alias("still_signalled"),
+        F.count_if(is_served).alias("deployments_with_open_alloc"),
+        F.count(queued_signal).alias("unserved_signalled"),
+        F.count_if(queued_signal > SHORTLIST_THRESHOLD).alias(f"unserved_over_{SHORTLIST_THRESHOLD}"),
+        F.max(queued_signal).alias("largest_net_signal"),
+    )
+
+
 def built_in_checks(data: Dataset) -> dict[str, Check]:
     """The two standard checks, by the name of their pinned file."""
     return {

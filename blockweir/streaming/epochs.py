@@ -1,4 +1,4 @@
-"""Live per-epoch totals, whose boundaries move as late sightings of an epoch arrive."""
+"""Live epochs and their totals. Boundaries move as late sightings of an epoch arrive."""
 
 from collections.abc import Sequence
 
@@ -11,10 +11,12 @@ from blockweir.plans.epochs import (
     FLOW_TOTALS,
     REWARD_TOTALS,
     TOTALS_COLUMNS,
+    as_epoch_boundaries,
     assign_epochs,
     block_flows,
     epoch_observations,
     fold_observations,
+    with_end_block,
     with_flow_totals,
 )
 from blockweir.sources.blocks import NO_BLOCKS, BlockRange, block_clusters, in_blocks
@@ -25,6 +27,20 @@ from blockweir.streaming.runtime import Job, LiveView, new_result
 _RANGE = ["epoch", "start_block", "end_block"]
 
 
+def follow_epoch_boundaries(allocations: DataFrame, rewards: DataFrame, job: Job) -> LiveView:
+    """Keep ``epoch_boundaries`` current. An earlier sighting of an epoch also moves the end of the one before it."""
+    extremes = F.min("start_block").alias("start_block"), F.max("last_seen").alias("last_seen")
+    sighted = epoch_observations(allocations, rewards).groupBy("epoch").agg(*extremes)
+    result = new_result(job, as_epoch_boundaries(with_end_block(sighted)))
+
+    def store(changed: DataFrame) -> None:
+        epochs = upserted(result.read().select(changed.columns), changed, "epoch")
+        result.replace(as_epoch_boundaries(with_end_block(epochs)))
+
+    job.on_changes(sighted, store)
+    return LiveView(job, result.read)
+
+
 def follow_epoch_totals(
     allocations: DataFrame, rewards: DataFrame, fees: DataFrame, curation: DataFrame, job: Job
 ) -> LiveView:

@@ -24,10 +24,11 @@ from blockweir.sources.schemas import ALLOCATIONS, CURATION, DISPUTES, ESCROW, F
 from blockweir.sources.stored import read_stored
 from blockweir.streaming.allocations import follow_allocation_states, follow_current_allocations
 from blockweir.streaming.disputes import follow_dispute_outcomes
-from blockweir.streaming.epochs import follow_epoch_totals
+from blockweir.streaming.epochs import follow_epoch_boundaries, follow_epoch_totals
 from blockweir.streaming.ingest import store_logs
-from blockweir.streaming.queue import follow_port_queue
+from blockweir.streaming.queue import follow_check_figures, follow_port_queue
 from blockweir.streaming.runtime import Job, LiveView
+from blockweir.streaming.service import follow_open_allocations
 from blockweir.streaming.views import follow_deployment_signal, follow_escrow_ledger, follow_token_balances
 
 
@@ -45,6 +46,9 @@ VIEWS = {
     "dispute_outcomes": View(follow_dispute_outcomes, [DISPUTES]),
     "escrow_ledger": View(follow_escrow_ledger, [ESCROW]),
     "port_queue": View(follow_port_queue, [CURATION, ALLOCATIONS]),
+    "open_allocations": View(follow_open_allocations, [ALLOCATIONS]),
+    "epoch_boundaries": View(follow_epoch_boundaries, [ALLOCATIONS, REWARDS]),
+    "check_figures": View(follow_check_figures, [CURATION, ALLOCATIONS]),
     "current_allocations": View(follow_current_allocations, [ALLOCATIONS, REWARDS, FEES]),
     "holder_balances": View(follow_token_balances, [TRANSFERS]),
 }

@@ -1,33 +1,47 @@
-"""The live queue of unserved deployments."""
+"""The live queue of unserved deployments, and the figures that it is checked by."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from blockweir.operators.combine import union_all
-from blockweir.plans.allocations import is_close, is_creation
+from blockweir.operators.combine import union_all, upserted
 from blockweir.plans.curation import sum_by_deployment
 from blockweir.plans.queue import queue_entries
-from blockweir.streaming.runtime import Job, LiveView, keep_aggregate
+from blockweir.quality.checks import check_figures
+from blockweir.sources.stored import Snapshot
+from blockweir.streaming.runtime import Job, LiveView, keep_aggregate, new_result
+from blockweir.streaming.service import service_increments
 from blockweir.streaming.views import signal_increments
 
 
 def follow_port_queue(curation: DataFrame, allocations: DataFrame, job: Job) -> LiveView:
     """Keep the queue current, adding deployments that lose their indexers and removing those that gain one.
 
+    Only the deployments whose sums changed are judged again.
+    """
+    return keep_aggregate(_deployment_sums(curation, allocations, job), "deployment_id", job, shown=queue_entries)
+
+
+def follow_check_figures(curation: DataFrame, allocations: DataFrame, job: Job) -> LiveView:
+    """Keep the six figures of the built-in checks current, in one row. There is none before the first event.
+
+    They are counted from one stored row per deployment, so watching them never scans the events again.
+    """
+    sums = _deployment_sums(curation, allocations, job)
+    deployments = Snapshot(curation.sparkSession, f"{job.folder}/deployments", sums.schema)
+    result = new_result(job, check_figures(deployments.read()))
+
+    def store(changed: DataFrame) -> None:
+        deployments.replace(upserted(deployments.read(), changed, "deployment_id"))
+        result.replace(check_figures(deployments.read()))
+
+    job.on_changes(sums, store)
+    return LiveView(job, result.read)
+
+
+def _deployment_sums(curation: DataFrame, allocations: DataFrame, job: Job) -> DataFrame:
+    """The running signal, curators and open allocations of each deployment.
+
     Spark joins streams only in append mode, and emits running sums only in update mode. So one query turns each
     event into an increment of its deployment's figures and appends it to a file sink, and a second sums those.
-    Only the deployments whose sums changed are judged again.
     """
-    increments = union_all([signal_increments(curation), _service_increments(allocations)])
-    sums = sum_by_deployment(job.append(increments, f"{job.folder}/increments"))
-    return keep_aggregate(sums, "deployment_id", job, shown=queue_entries)
-
-
-def _service_increments(allocations: DataFrame) -> DataFrame:
-    """+1 for each creation, and -1 as soon as it and a close of its id have both arrived, in either order."""
-    created = allocations.where(is_creation()).select("allocation_id", "deployment_id")
-    closed_ids = allocations.where(is_close()).select("allocation_id").dropDuplicates()
-    return union_all(
-        rows.select("deployment_id", F.lit(step).alias("open_allocations"))
-        for rows, step in ((created, 1), (created.join(closed_ids, "allocation_id"), -1))
-    )
+    increments = union_all([signal_increments(curation), service_increments(allocations, "deployment_id")])
+    return sum_by_deployment(job.append(increments, f"{job.folder}/increments"))

@@ -120,6 +120,8 @@ def test_following_files(run, chain, data, tmp_path):
     run("follow", "logs_to_views", "--data", inbox, "--store", store, "--views", "deployment_signal", "escrow_ledger")
     assert queued(run("view", "deployment_signal", "--store", store)) == [1, 3, 4]
     assert "collector" in run("view", "escrow_ledger", "--store", store)
+    sizes = run("state", "logs_to_views", "--store", store)
+    assert "ingest/append" in sizes and "deployment_signal/changes" in sizes and "escrow_ledger" not in sizes
 
 
 def test_starter_views_and_descriptions(run, data, tmp_path):
