@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,9 @@ MAX_BROADCAST_BINS = 200_000
 # How many left rows of one key a task of a many-to-many join takes on.
 TILE_ROWS = 512
 
+# The most 64-bit words that a sieve broadcasts, however many keys it stands for.
+SIEVE_WORDS = 1 << 19
+
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``facts`` that were aggregated by that key.
@@ -44,6 +48,23 @@ def with_key_not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.join(others.select(key), key, "left_anti")
 
 
+def sieved(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those whose ``key`` may occur in ``others`` and all the rest.
+
+    So an exact join needs only the first part. The sieve is a broadcast Bloom filter of bounded size: more keys
+    let more needless rows into that part, but no match is ever missed. ``key`` has the same type on both sides.
+    """
+    word, mask = (spare_name(name, rows) for name in ("_word", "_mask"))
+    digest = F.xxhash64(key)
+    place = F.pmod(digest, F.lit(SIEVE_WORDS))
+    offsets = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), n) for n in offsets))
+    sieve = others.groupBy(place.alias(word)).agg(F.bit_or(bits).alias(mask))
+    marked = rows.withColumn(word, place).join(F.broadcast(sieve), word, "left")
+    may_occur = F.col(mask).bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(may_occur).drop(word, mask), marked.where(~may_occur).drop(word, mask)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join for keys that repeat on both sides, whose output can dwarf its input.
 

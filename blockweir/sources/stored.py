@@ -25,6 +25,12 @@ from blockweir.sources.schemas import LONG, TEXT, struct
 
 _PART = "part"
 
+# Most stored bytes are hex digits, which Zstandard halves and Snappy leaves as they are.
+COMPRESSION = "zstd"
+
+# A table that grows by a folder for each write is gathered into one when it has this many.
+MAX_FOLDERS = 32
+
 _log = logging.getLogger(__name__)
 
 
@@ -128,9 +134,25 @@ class Snapshot(StoredTable):
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the whole table."""
         base = self._current()
+        self._publish(base, [self._write(rows, base)], notes)
+
+    def _write(self, rows: DataFrame, base: _Version) -> _Part:
         part = self._new_part(rows, base)
-        rows.select(self.schema.names).write.parquet(self._folder(part))
-        self._publish(base, [part], notes)
+        rows.select(self.schema.names).write.parquet(self._folder(part), compression=COMPRESSION)
+        return part
+
+
+class GrowingTable(Snapshot):
+    """A snapshot that can also take more rows without being written again."""
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows``, and return them as they were stored."""
+        if len(self._current().parts) >= MAX_FOLDERS:
+            self.replace(self.read())
+        base = self._current()
+        part = self._write(rows, base)
+        self._publish(base, [*base.parts, part])
+        return self._scan([part]).drop(_PART)
 
 
 class BlockTable(StoredTable):

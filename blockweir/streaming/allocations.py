@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blockweir.functions.amounts import total
 from blockweir.functions.events import POSITION
 from blockweir.operators.combine import union_all, upserted
-from blockweir.operators.joins import with_key_in, with_key_not_in
+from blockweir.operators.joins import lookup, sieved, with_key_not_in
 from blockweir.plans.allocations import (
     allocation_facts,
     allocation_summaries,
@@ -17,7 +17,8 @@ from blockweir.plans.allocations import (
 )
 from blockweir.plans.curation import token_change
 from blockweir.sources.inputs import literal_table
-from blockweir.sources.stored import Snapshot
+from blockweir.sources.scratch import materialized, scratch_folder
+from blockweir.sources.stored import GrowingTable, Snapshot
 from blockweir.streaming.runtime import Job, LiveView, keep_aggregate, new_result
 
 
@@ -35,7 +36,8 @@ def follow_allocation_states(
     One aggregate has a key for each allocation and one for each deployment, so both advance in the same batch.
     Resizes, rewards and fees are folded there, however many they are. Creations and closes cannot be folded, since
     the view shows each of them. They pass by the aggregate into a table, so no state row ever grows. A batch pairs
-    them again only for the ids that it touched, a crowded id in tiles.
+    them again only for the ids that it touched, a crowded id in tiles. Stored rows are sieved before any join, so
+    a batch shuffles those of the allocations and deployments that it touched rather than all of them.
     """
     spark = allocations.sparkSession
     token_changes = curation.select("deployment_id", token_change().alias("net_tokens"))
@@ -43,23 +45,40 @@ def follow_allocation_states(
     folds = {"resize": F.max, "reward": F.max, "fees": total, "net_tokens": total}
     state = facts.groupBy("allocation_id", "deployment_id").agg(*(how(name).alias(name) for name, how in folds.items()))
     arrivals = creations_and_closes(allocations)
-    events = Snapshot(spark, f"{job.folder}/creations_and_closes", arrivals.schema)
+    events = GrowingTable(spark, f"{job.folder}/creations_and_closes", arrivals.schema)
     flows = Snapshot(spark, f"{job.folder}/token_flows", _flows_in(state).schema)
     layout = paired_allocations(events.read(), literal_table(spark, [], state.schema), lazy=True)
     result = new_result(job, with_signalled_tokens(layout, flows.read()))
 
     def store(changed: DataFrame) -> None:
-        events.replace(upserted(events.read(), changed.where(F.col("event").isNotNull()).select("event.*"), *POSITION))
-        flows.replace(upserted(flows.read(), _flows_in(changed), "deployment_id"))
+        arrived = changed.where(F.col("event").isNotNull()).select("event.*")
         # A creation or a close is a fact too, so the aggregate has emitted the state of its id.
         activity = changed.where(F.col("allocation_id").isNotNull())
-        paired = paired_allocations(with_key_in(events.read(), activity, "allocation_id"), activity)
-        others = with_key_not_in(result.read(), activity.withColumnRenamed("allocation_id", "id"), "id")
-        result.replace(with_signalled_tokens(others.drop("signalled_tokens").unionByName(paired), flows.read()))
+        with scratch_folder(spark, "allocations") as folder:
+            maybe_touched, _ = sieved(events.read(), activity, "allocation_id")
+            earlier = materialized(maybe_touched.join(activity, "allocation_id", "left_semi"), f"{folder}/earlier")
+            # A batch that comes again after a stop finds its own events among the earlier ones.
+            added = events.append(arrived.join(earlier, list(POSITION), "left_anti"))
+            new_flows = materialized(_flows_in(changed), f"{folder}/flows")
+            flows.replace(upserted(flows.read(), new_flows, "deployment_id"))
+            paired = with_signalled_tokens(paired_allocations(earlier.unionByName(added), activity), flows.read())
+            result.replace(_carried_over(result.read(), activity, new_flows).unionByName(paired))
 
     job.on_changes(union_all([state, arrivals.select(F.struct("*").alias("event"))]), store)
     return LiveView(job, result.read)
 
 
+def _carried_over(stored: DataFrame, activity: DataFrame, new_flows: DataFrame) -> DataFrame:
+    """The stored rows of allocations without ``activity``, with their deployment's new flow if it has one."""
+    touched = activity.select(F.col("allocation_id").alias("id"))
+    new_flows = new_flows.withColumnRenamed("deployment_id", "subgraph_deployment")
+    maybe_touched, untouched = sieved(stored, touched, "id")
+    maybe_stale, current = sieved(untouched, new_flows, "subgraph_deployment")
+    rows = maybe_stale.unionByName(with_key_not_in(maybe_touched, touched, "id"))
+    signalled = F.coalesce("net_tokens", "signalled_tokens")
+    refreshed = lookup(rows, new_flows, "subgraph_deployment").withColumn("signalled_tokens", signalled)
+    return current.unionByName(refreshed.drop("net_tokens"))
+
+
 def _flows_in(state: DataFrame) -> DataFrame:
     return state.where(F.col("deployment_id").isNotNull()).select("deployment_id", "net_tokens")

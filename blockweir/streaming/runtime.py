@@ -7,9 +7,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from blockweir.operators.combine import union_all
+from blockweir.operators.joins import sieved, with_key_not_in
 from blockweir.sources.inputs import follow_files
 from blockweir.sources.scratch import scratch_folder
-from blockweir.sources.stored import Snapshot
+from blockweir.sources.stored import COMPRESSION, Snapshot
 
 # How often a query looks for the output of the one before it.
 _CHAINED_INTERVAL = "250 milliseconds"
@@ -45,7 +47,8 @@ class Job:
 
     def append(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to a file sink, each exactly once, and return them as a stream for further queries."""
-        self._start(rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by), "append")
+        sink = rows.writeStream.format("parquet").options(path=path, compression=COMPRESSION)
+        self._start(sink.partitionBy(*partition_by), "append")
         layout = rows.select(*rows.drop(*partition_by).columns, *partition_by)
         return follow_files(rows.sparkSession, path, layout.schema)
 
@@ -59,7 +62,7 @@ class Job:
 
         def pass_on(batch: DataFrame, _: int) -> None:
             with scratch_folder(spark, "batch") as folder:
-                batch.write.parquet(f"{folder}/rows")
+                batch.write.parquet(f"{folder}/rows", compression=COMPRESSION)
                 written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
                 if not written.isEmpty():
                     store(written)
@@ -114,12 +117,13 @@ def keep_aggregate(
     """Store what ``shown`` makes of a streaming aggregate's rows. It may leave some out.
 
     Spark holds the state and emits the whole values of the keys that a batch changed, so storing a batch twice
-    does no harm. The other rows are copied over from the last result, which takes no shuffle while changes are few.
+    does no harm. The other rows are copied over from the last result; only those that may have changed are joined.
     """
     result = new_result(job, shown(aggregate))
 
     def store(changed: DataFrame) -> None:
-        result.replace(result.read().join(changed, key, "left_anti").unionByName(shown(changed)))
+        maybe_changed, unchanged = sieved(result.read(), changed, key)
+        result.replace(union_all([unchanged, with_key_not_in(maybe_changed, changed, key), shown(changed)]))
 
     job.on_changes(aggregate, store)
     return LiveView(job, result.read)
