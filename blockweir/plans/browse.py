@@ -21,6 +21,9 @@ from blockweir.sources.scratch import materialized
 
 RECENT_ROWS = 100
 
+# A lookup broadcasts its requests into the scans up to this many.
+MAX_BROADCAST_IDS = 500_000
+
 # The ABI types whose text misleads in SQL: one sums and compares wrongly unless cast, the other is no boolean.
 MARKS = {"uint256": "big_int", "bool": "text_bool"}
 
@@ -145,6 +148,7 @@ def entity_lookup(
     tables = [(table.name, table.parameters, rows) for table, rows in history.items()]
     for event, rows in (others or {}).items():
         tables.append((event.table_name, event.columns, rows.withColumn("event_name", F.lit(event.name))))
+    slots = [f"_parameters_{place}" for place in range(len(tables))]
     events = union_all(
         rows.where(near_requests).select(
             *POSITION,
@@ -152,13 +156,16 @@ def entity_lookup(
             "event_name",
             "tx_hash",
             "block_timestamp",
-            F.to_json(F.struct(*parameters)).alias("payload"),
+            F.struct(*parameters).alias(slot),
         )
-        for name, parameters, rows in tables
+        for slot, (name, parameters, rows) in zip(slots, tables, strict=True)
     )
-    # Few requests are broadcast into the scans, so that only their events are rendered and shuffled.
-    found = events.join(requests, list(POSITION), "left_semi")
-    return requests.join(found, list(POSITION), "left").fillna({"history_table": "none"}).drop(*POSITION)
+    # Spark repeats a semi join for each table of a union. With a broadcast, that keeps other events out of the
+    # shuffle. Without one it saves nothing, and makes each task hold two sorts for every table.
+    if requests.count() <= MAX_BROADCAST_IDS:
+        events = events.join(F.broadcast(requests), list(POSITION), "left_semi")
+    found = requests.join(events, list(POSITION), "left").withColumn("payload", F.coalesce(*map(F.to_json, slots)))
+    return found.fillna({"history_table": "none"}).drop(*POSITION, *slots)
 
 
 def _parsed_ids(ids: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.errors import PySparkException
 from blockweir.errors import RefusedRequestError
 from blockweir.plans import allocations, balances, browse, curation, disputes, epochs, escrow, queue, queue_history
 from blockweir.quality import checks
+from blockweir.sources.dataset import Dataset
 from tests.support.chain import GENESIS_TIME, UNIT, address, word
 from tests.support.compare import rows_of
+from tests.support.sessions import NO_BROADCAST, physical_plan, session_with
 
 
 @pytest.fixture
@@ -193,3 +195,19 @@ def test_an_entity_is_found_in_whichever_table_holds_it(spark, chain):
     for malformed in ("12-1", "000000000012-000001\n", "x00000000012-000001", f"{10**19}-000001"):
         with pytest.raises(RefusedRequestError):
             browse.entity_lookup(history, malformed)
+
+
+@pytest.mark.parametrize(("requests", "is_broadcast"), [(20, True), (600_000, False)])
+def test_a_lookup_sorts_its_requests_once_rather_than_for_each_table(spark, chain, requests, is_broadcast):
+    chain.sealed("Deposit", 12)
+    chain.sealed("Transfer", 12, from_address=1, to_address=2, tokens=3)
+    session = session_with(spark, NO_BROADCAST)
+    ids = session.range(requests).selectExpr("format_string('%012d-000001', id) AS entity_id")
+    found = browse.entity_lookup(Dataset(session, chain.dataset().folder).all_history(), ids)
+    plan = physical_plan(found)
+    assert plan.count("SortMergeJoin") == 1
+    assert ("BroadcastExchange" in plan) == is_broadcast
+    assert rows_of(found.groupBy("history_table", "payload").count()) == [
+        ("none", None, requests - 1),
+        ("token_transfers", f'{{"from_address":"{address(1)}","to_address":"{address(2)}","tokens":"3"}}', 1),
+    ]
